@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.functions.times import seconds_between, total_seconds
-from crosspaths.operators.events import distinct_seeds, identified, seed_events
+from crosspaths.operators.events import identified, seed_events
 from crosspaths.operators.interval_index import IntervalIndex
-from crosspaths.operators.joins import drop_matching, join_on
-from crosspaths.operators.meetings import as_case_intervals, case_meetings, meetings_with
-from crosspaths.operators.scan import ordered_scan
+from crosspaths.operators.joins import join_on
+from crosspaths.operators.meetings import as_case_intervals, case_meetings
+from crosspaths.operators.scan import ordered_scan, ready_for_slicing
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.operators.stays import counted_stays, one_row_per_copy, with_neighbours
 
@@ -30,26 +30,6 @@ def contact_pairs(events: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def top_spreaders(events: DataFrame, seeds: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` cases who met the most people that are not cases, and at how many stations."""
-    hot = find_hot_keys(events)
-    case_stays = counted_stays(identified(seed_events(events, seeds)), hot)
-    others = drop_matching(events, distinct_seeds(seeds), "person_id")
-    ranking = [F.desc("n_contacts"), F.asc("case_id")]
-    top = (
-        meetings_with(case_stays, others, hot)
-        .groupBy("case_id")
-        .agg(
-            F.count_distinct("person_id").alias("n_contacts"),
-            F.count_distinct("station_id").alias("n_stations"),
-        )
-        .orderBy(*ranking)
-        .limit(n)
-    )
-    place = F.row_number().over(Window.orderBy(*ranking))
-    return top.select("case_id", place.alias("place"), "n_contacts", "n_stations")
-
-
 def case_itineraries(events: DataFrame, seeds: DataFrame, stations: DataFrame) -> DataFrame:
     """Each case's stays in order, with the kind of place and the people present (``n_others``)."""
     hot = find_hot_keys(events)
@@ -74,7 +54,7 @@ def case_itineraries(events: DataFrame, seeds: DataFrame, stations: DataFrame) -
         .agg(F.count_if(newcomer).alias("n_others"))
     )
     numbered = ordered_scan(
-        legs,
+        ready_for_slicing(legs, hot.people),
         ["person_id"],
         ["from_ts", "to_ts", "station_id"],
         hot.people,

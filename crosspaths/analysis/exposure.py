@@ -5,29 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosspaths.functions.times import (
-    DAY,
-    MINUTE,
-    day_number,
-    shifted,
-    total_seconds,
-)
 from crosspaths.analysis.tracing import coverage_and_stays, exposed_stays, overlapping_visits
+from crosspaths.functions.times import DAY, MINUTE, day_number, shifted, total_seconds
 from crosspaths.operators.coverage import covered_spans
-from crosspaths.operators.events import TIMELINE, distinct_seeds, identified, seed_events
+from crosspaths.operators.events import (
+    TIMELINE,
+    identified,
+    of_non_cases,
+    seed_events,
+    with_case_flag,
+)
 from crosspaths.operators.interval_index import IntervalIndex
-from crosspaths.operators.joins import drop_matching, flag_matching, join_on
+from crosspaths.operators.joins import join_on
 from crosspaths.operators.meetings import clipped
-from crosspaths.operators.scan import ordered_scan
+from crosspaths.operators.scan import ordered_scan, ready_for_slicing
 from crosspaths.operators.skew import HotKeys, find_hot_keys
 
 
-def of_non_cases(rows: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The rows of known people who are not on the infected list."""
-    named = rows.where(F.col("person_id").isNotNull())
-    return drop_matching(named, distinct_seeds(seeds), "person_id")
-
-
 def with_district(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the ``district`` of each row's station, null if the register does not know it."""
     return join_on(rows, stations.select("station_id", "district"), ["station_id"], "left")
@@ -47,7 +41,7 @@ def contact_evidence(events: DataFrame, seeds: DataFrame) -> DataFrame:
         F.max("last_ts").alias("last_ts"),
         F.count("*").alias("n_stations"),
     )
-    return flag_matching(people, distinct_seeds(seeds), "person_id", name="is_case")
+    return with_case_flag(people, seeds)
 
 
 def contact_exposure_time(events: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -89,10 +83,10 @@ def _peak_exposure(exposed: DataFrame, within: int, hot: HotKeys) -> DataFrame:
         for end, sign in ((F.col("enter_ts"), 1), (F.col("exit_ts"), -1))
         for ts, front, rear in ((end, sign, 0), (shifted(end, within), 0, sign))
     ]
+    lasting = exposed.where(F.col("enter_ts") < F.col("exit_ts"))
+    turns = lasting.select("person_id", F.inline(F.array(*edge_crossings)))
     swept = ordered_scan(
-        exposed.where(F.col("enter_ts") < F.col("exit_ts")).select(
-            "person_id", F.inline(F.array(*edge_crossings))
-        ),
+        ready_for_slicing(turns, hot.people),
         ["person_id"],
         ["ts"],
         hot.people,
@@ -101,8 +95,9 @@ def _peak_exposure(exposed: DataFrame, within: int, hot: HotKeys) -> DataFrame:
     )
     slope = (F.col("under_front") > 0).cast("int") - (F.col("under_rear") > 0).cast("int")
     growth = F.coalesce(slope * F.try_subtract("next_ts", "ts"), F.lit(0))
+    changes = swept.select("person_id", "ts", growth.alias("growth")).where(F.col("growth") != 0)
     contents = ordered_scan(
-        swept.select("person_id", "ts", growth.alias("growth")).where(F.col("growth") != 0),
+        ready_for_slicing(changes, hot.people),
         ["person_id"],
         ["ts"],
         hot.people,

@@ -9,8 +9,7 @@ from crosspaths.functions.times import night_seconds, total_seconds
 from crosspaths.graphs.communities import modularity_communities
 from crosspaths.graphs.components import named_groups
 from crosspaths.graphs.pagerank import pagerank
-from crosspaths.operators.events import TIMELINE, distinct_seeds, identified
-from crosspaths.operators.joins import flag_matching
+from crosspaths.operators.events import TIMELINE, identified, with_case_flag
 from crosspaths.operators.moves import move_counts, moves
 from crosspaths.operators.scan import ordered_scan
 from crosspaths.operators.skew import find_hot_keys
@@ -46,11 +45,15 @@ def station_peak_occupancy(events: DataFrame) -> DataFrame:
         running={"n_remaining": "change"},
         one_row_per_time=True,
     )
-    present = F.col("n_remaining") + F.col("n_departing")
-    return swept.groupBy("station_id").agg(
-        F.max(present).alias("peak_people"),
-        F.min(F.struct(-present, "ts"))["ts"].alias("peak_ts"),
-        total_seconds(F.col("seconds")).alias("person_seconds"),
+    return (
+        swept.groupBy("station_id", (F.col("n_remaining") + F.col("n_departing")).alias("crowd"))
+        .agg(F.min("ts").alias("ts"), total_seconds(F.col("seconds")).alias("seconds"))
+        .groupBy("station_id")
+        .agg(
+            F.max("crowd").alias("peak_people"),
+            F.max_by("ts", "crowd").alias("peak_ts"),
+            total_seconds(F.col("seconds")).alias("person_seconds"),
+        )
     )
 
 
@@ -59,7 +62,7 @@ def station_flows(events: DataFrame, seeds: DataFrame) -> DataFrame:
     pair = ["from_station_id", "to_station_id"]
     per_person = moves(events).groupBy(*pair, "person_id").agg(F.count("*").alias("n_moves"))
     return (
-        flag_matching(per_person, distinct_seeds(seeds), "person_id", name="is_case")
+        with_case_flag(per_person, seeds)
         .groupBy(*pair)
         .agg(
             F.sum("n_moves").alias("n_moves"),

@@ -20,7 +20,7 @@ from crosspaths.operators.interval_index import IntervalIndex
 from crosspaths.operators.joins import drop_matching, join_on, keep_matching
 from crosspaths.operators.meetings import as_case_intervals, clipped, meetings, stays_of
 from crosspaths.operators.reports import case_records, confirmed_cases
-from crosspaths.operators.scan import ordered_scan
+from crosspaths.operators.scan import ordered_scan, ready_for_slicing
 from crosspaths.operators.skew import HotKeys, find_hot_keys
 from crosspaths.operators.stays import counted_stays
 from crosspaths.sources.scratch import materialize, materialize_with_count
@@ -109,10 +109,9 @@ def _gathering_links(stays: DataFrame, hot: HotKeys) -> DataFrame:
     That gives the same clusters as all meetings would, with at most one link per stay.
     """
     both_ends = F.stack(F.lit(2), "enter_ts", F.lit(1), "exit_ts", F.lit(-1))
+    turns = stays.select("station_id", "person_id", both_ends.alias("ts", "change"))
     swept = ordered_scan(
-        stays.select("station_id", "person_id", both_ends.alias("ts", "change")).withColumn(
-            "leaves", F.col("change") < 0
-        ),
+        ready_for_slicing(turns, hot.stations).withColumn("leaves", F.col("change") < 0),
         ["station_id"],
         ["ts", "leaves"],
         hot.stations,

@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosspaths.operators.events import TIMELINE, distinct_seeds, exposed_stations, seed_events
-from crosspaths.operators.joins import flag_matching
+from crosspaths.operators.events import (
+    TIMELINE,
+    exposed_stations,
+    named,
+    seed_events,
+    with_case_flag,
+)
 
 
 def preview(rows: DataFrame, n: int = 20, order_by: Sequence[str] = ()) -> DataFrame:
@@ -34,9 +39,7 @@ def _timeline_extents(events: DataFrame) -> DataFrame:
 
 def distinct_stations(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every station in the log with its rows, people and cases, and its first and last time."""
-    timelines = flag_matching(
-        _timeline_extents(events), distinct_seeds(seeds), "person_id", name="is_case"
-    )
+    timelines = with_case_flag(_timeline_extents(events), seeds)
     return timelines.groupBy("station_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("person_id").alias("n_people"),
@@ -52,7 +55,7 @@ def case_list_audit(events: DataFrame, seeds: DataFrame) -> DataFrame:
 
     A case with ``n_rows`` 0 cannot be traced, often because the number was typed with a blank.
     """
-    listed = seeds.dropna().groupBy("person_id").agg(F.count("*").alias("n_listed"))
+    listed = named(seeds).groupBy("person_id").agg(F.count("*").alias("n_listed"))
     seen = (
         _timeline_extents(seed_events(events, seeds))
         .groupBy("person_id")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosspaths.functions.csv_fields import is_blank, split_fields
+from crosspaths.functions.evaluation import evaluated_once
 from crosspaths.functions.parsing import is_known_kind, parse_kind, parse_time
 from crosspaths.functions.times import DAY, int_div, is_plausible, seconds_between, total_seconds
-from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, identified, normalize_events
+from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, identified, normalize_events, timed
 from crosspaths.operators.joins import flag_matching
 from crosspaths.operators.scan import ordered_scan
 from crosspaths.operators.skew import HotKeys, find_hot_keys
@@ -53,11 +54,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .when(parse_time(F.get(fields, 1)).isNull(), "bad_time")
         .when(~is_known_kind(parse_kind(F.get(fields, 2))), "bad_kind")
     )
-    # Behind a generator the split runs once; as a plain column it is copied into every test.
-    split_once = F.explode(F.array(split_fields(F.col("line"))))
     return (
         lines.where(~is_blank(F.col("line")))
-        .withColumn("fields", split_once)
+        .withColumn("fields", evaluated_once(split_fields(F.col("line"))))
         .withColumns({"problem": problem, "n_fields": F.size(fields)})
         .where(F.col("problem").isNotNull())
         .select("file_name", "line_no", "problem", "n_fields", "line")
@@ -71,7 +70,8 @@ def station_silences(events: DataFrame, longer_than: int = DAY) -> DataFrame:
     last time before anything is sorted.
     """
     periods = (
-        events.where(F.col("station_id").isNotNull() & is_plausible(F.col("ts")))
+        timed(events)
+        .where(F.col("station_id").isNotNull() & is_plausible(F.col("ts")))
         .groupBy("station_id", int_div(F.col("ts"), longer_than).alias("period"))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosspaths.analysis.exposure import contact_exposure_time, of_non_cases
+from crosspaths.analysis.exposure import contact_exposure_time
 from crosspaths.analysis.mobility import home_stations
 from crosspaths.analysis.tracing import coverage_and_stays
 from crosspaths.functions.times import DAY, MINUTE, floor_div, seconds_between
-from crosspaths.operators.events import entries, exposed_stations, seed_events
+from crosspaths.operators.events import entries, exposed_stations, of_non_cases, seed_events
 from crosspaths.operators.joins import flag_matching, join_on
 from crosspaths.operators.reports import case_records, confirmed_cases
 from crosspaths.sources.scratch import materialize

@@ -10,11 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosspaths.analysis.exposure import of_non_cases
 from crosspaths.analysis.screening import conclusive_tests, outcome_per_person
 from crosspaths.functions.times import DAY
 from crosspaths.operators.coverage import Coverage, boundary_events
-from crosspaths.operators.events import TIMELINE, seed_events
+from crosspaths.operators.events import TIMELINE, of_non_cases, seed_events
 from crosspaths.operators.joins import flag_matching, keep_matching
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.operators.stays import PAIRED, repaired_stays

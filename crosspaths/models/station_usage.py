@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.functions.times import hour_of_day
 from crosspaths.operators.events import entries
-from crosspaths.sources.scratch import materialize_with_count
+from crosspaths.sources.scratch import materialize_with_totals
 
 _HOURS = range(24)
 
+# A run ends once no centre moves further than this, half a percent of a day's arrivals.
+_SETTLED = 0.005
+
 
 def arrival_profiles(events: DataFrame, min_entries: int) -> DataFrame:
     """Per station with enough distinct entries: their share in each UTC hour, as ``profile``."""
@@ -34,15 +40,22 @@ def station_usage_clusters(
     events: DataFrame, n_clusters: int = 4, min_entries: int = 30, n_starts: int = 4
 ) -> DataFrame:
     """Add a ``cluster_no`` to the arrival profiles, by the best of several k-means runs."""
-    profiles, n_stations = materialize_with_count(arrival_profiles(events, min_entries), "profiles")
-    if n_stations == 0:
+    profiles, totals = materialize_with_totals(
+        arrival_profiles(events, min_entries),
+        "profiles",
+        differ=F.min("profile") != F.max("profile"),
+    )
+    if not totals["differ"]:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    runs = (
-        KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit(points)
-        for seed in range(n_starts)
-    )
-    best = min(runs, key=lambda model: model.summary.trainingCost)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=n_clusters, seed=seed, tol=_SETTLED, predictionCol="cluster_no").fit(points)
+
+    with ThreadPoolExecutor(n_starts) as pool:
+        in_this_job = inheritable_thread_target(events.sparkSession)
+        runs = [pool.submit(in_this_job(fit), seed) for seed in range(n_starts)]
+    best = min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 

@@ -17,12 +17,12 @@ from crosspaths.functions.parsing import ENTRY, EXIT
 from crosspaths.functions.times import LATEST
 from crosspaths.operators.events import crossings
 from crosspaths.operators.interval_index import IntervalIndex, cell_width, spread_over_cells
-from crosspaths.operators.scan import ordered_scan
+from crosspaths.operators.scan import ordered_scan, ready_for_slicing
 from crosspaths.operators.skew import HotKeys
 from crosspaths.operators.windows import MAIN_RULES, Rules, require_exits
 from crosspaths.sources.scratch import materialize
 
-_STEP_COLUMNS = ["from_ts", "to_ts", "next_ts", "depth", "is_first"]
+_STEP_COLUMNS = ["from_ts", "to_ts", "next_ts", "depth", "is_first", "is_hot"]
 _LENGTH_COLUMNS = ["covered_before", "weighted_before"]
 
 # Running lengths at a station with a wild clock outgrow 64 bits long before any one stay does.
@@ -47,8 +47,8 @@ class Coverage:
         *,
         with_lengths: bool = False,
     ) -> Coverage:
-        """The coverage of the cases' pooled windows; ``exposure_lengths`` needs ``with_lengths``."""
-        steps = coverage_steps(case_events, hot, rules)
+        """The cases' pooled windows; ``exposure_lengths`` needs them ``with_lengths``."""
+        steps = coverage_steps(case_events, hot, rules).drop("depth_before")
         if with_lengths:
             steps = _with_running_lengths(steps, hot)
         cells = materialize(spread_over_cells(steps, F.col("from_ts"), F.col("to_ts")), "coverage")
@@ -130,6 +130,8 @@ def coverage_steps(case_events: DataFrame, hot: HotKeys, rules: Rules = MAIN_RUL
         .agg(
             F.count_if(F.col("kind") == ENTRY).alias("enters"),
             F.count_if(F.col("kind") == EXIT).alias("exits"),
+            # As an aggregate, the flag picks hot rows from this shuffle instead of a second scan.
+            F.bool_or(F.lit(False) if hot.stations is None else hot.stations).alias("is_hot"),
         )
         .withColumn("one", F.lit(1))
     )
@@ -137,7 +139,7 @@ def coverage_steps(case_events: DataFrame, hot: HotKeys, rules: Rules = MAIN_RUL
         instants,
         ["station_id"],
         ["from_ts"],
-        hot.stations,
+        _hot_steps(hot),
         running={"entered": "enters", "exited": "exits"},
         total={"n_entries": "enters", "n_exits": "exits", "n_instants": "one"},
         following={"next_instant": "from_ts"},
@@ -165,27 +167,22 @@ def coverage_steps(case_events: DataFrame, hot: HotKeys, rules: Rules = MAIN_RUL
         F.coalesce(next_ts - 1, F.lit(LATEST)).alias("to_ts"),
         next_ts.alias("next_ts"),
         F.abs(starts - ends).alias("depth"),
+        F.abs(starts_before - ends_before).alias("depth_before"),
         (starts_before + ends_before == 0).alias("is_first"),
         cell_width(F.col("n_instants")).alias("cell_width"),
+        "is_hot",
     )
 
 
 def covered_spans(case_events: DataFrame, hot: HotKeys, rules: Rules = MAIN_RULES) -> DataFrame:
     """The windows merged into disjoint closed spans ``(station_id, from_ts, to_ts)``."""
-    steps = ordered_scan(
-        coverage_steps(case_events, hot, rules).select("station_id", "from_ts", "depth"),
-        ["station_id"],
-        ["from_ts"],
-        hot.stations,
-        previous={"depth_before": "depth"},
-        one_row_per_time=True,
-    )
-    opens, closes = F.coalesce("depth_before", F.lit(0)) == 0, F.col("depth") == 0
+    opens, closes = F.col("depth_before") == 0, F.col("depth") == 0
+    steps = coverage_steps(case_events, hot, rules).where(opens | closes)
     edges = ordered_scan(
-        steps.where(opens | closes),
+        ready_for_slicing(steps, hot.stations),
         ["station_id"],
         ["from_ts"],
-        hot.stations,
+        _hot_steps(hot),
         following={"next_edge": "from_ts"},
         one_row_per_time=True,
     )
@@ -193,6 +190,10 @@ def covered_spans(case_events: DataFrame, hot: HotKeys, rules: Rules = MAIN_RULE
     return edges.where(opens).select("station_id", "from_ts", to_ts.alias("to_ts"))
 
 
+def _hot_steps(hot: HotKeys) -> Column | None:
+    return None if hot.stations is None else F.col("is_hot")
+
+
 def _entry_instant() -> Column:
     """A stay's entry, moved up to the station's first step so that some step always holds it."""
     return F.greatest("enter_ts", "covered_from")
@@ -210,11 +211,12 @@ def _lengths_until(instant: Column) -> tuple[Column, Column]:
 
 def _with_running_lengths(steps: DataFrame, hot: HotKeys) -> DataFrame:
     covered, weighted = _lengths_in_step(F.coalesce("next_ts", "from_ts"))
+    steps = ready_for_slicing(steps, hot.stations)
     summed = ordered_scan(
         steps.withColumns({"covered": covered, "weighted": weighted}),
         ["station_id"],
         ["from_ts"],
-        hot.stations,
+        _hot_steps(hot),
         running={"covered_after": "covered", "weighted_after": "weighted"},
         one_row_per_time=True,
     )

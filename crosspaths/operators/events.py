@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosspaths.functions.evaluation import evaluated_once
 from crosspaths.functions.parsing import ENTRY, EXIT, is_known_kind, parse_kind, parse_time
-from crosspaths.operators.joins import keep_matching
+from crosspaths.operators.joins import drop_matching, flag_matching, keep_matching
 
 EVENT_COLUMNS = ["station_id", "ts", "kind", "person_id"]
 
@@ -32,6 +33,11 @@ def split_enter_exit(events: DataFrame) -> DataFrame:
     )
 
 
+def named(rows: DataFrame) -> DataFrame:
+    """The rows that name a person; in an infected list, a null is a blank line."""
+    return rows.where(F.col("person_id").isNotNull())
+
+
 def identified(events: DataFrame) -> DataFrame:
     """The rows that name both a station and a person."""
     return events.where(F.col("station_id").isNotNull() & F.col("person_id").isNotNull())
@@ -39,7 +45,7 @@ def identified(events: DataFrame) -> DataFrame:
 
 def timed(events: DataFrame) -> DataFrame:
     """The rows with a readable time, whatever their kind."""
-    return events.where(F.col("ts").isNotNull())
+    return events.withColumn("ts", evaluated_once(F.col("ts"))).where(F.col("ts").isNotNull())
 
 
 def crossings(events: DataFrame) -> DataFrame:
@@ -53,13 +59,23 @@ def entries(events: DataFrame) -> DataFrame:
 
 
 def distinct_seeds(seeds: DataFrame) -> DataFrame:
-    """Each listed id once; a null is a blank line and names nobody."""
-    return seeds.select("person_id").where(F.col("person_id").isNotNull()).distinct()
+    """Each listed id once."""
+    return named(seeds).select("person_id").distinct()
 
 
 def seed_events(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """The rows of the listed people."""
-    return keep_matching(events, distinct_seeds(seeds), "person_id")
+    return keep_matching(events, named(seeds), "person_id")
+
+
+def of_non_cases(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The rows of known people who are not listed."""
+    return drop_matching(named(rows), seeds, "person_id")
+
+
+def with_case_flag(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Add the never-null column ``is_case``."""
+    return flag_matching(rows, named(seeds), "person_id", name="is_case")
 
 
 def exposed_stations(case_events: DataFrame) -> DataFrame:

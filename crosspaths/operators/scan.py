@@ -8,8 +8,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crosspaths.functions.times import HOUR, MINUTE, int_div
+from crosspaths.sources.scratch import materialize
 
 _NONE: Mapping[str, str] = {}
+_KEY_HASH = "_key_hash"
+
+
+def sorted_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, WindowSpec]:
+    """Shuffle ``rows`` by ``keys`` and give the window along each group.
+
+    The window leads with a hash of the keys, because Spark's sort compares eight bytes of its
+    first column before it fetches whole rows, and ids often agree in those.
+    """
+    grouped = rows.repartition(*keys).withColumn(_KEY_HASH, F.xxhash64(*keys))
+    return grouped, Window.partitionBy(_KEY_HASH, *keys).orderBy(*order)
 
 
 def ordered_scan(
@@ -36,19 +50,20 @@ def ordered_scan(
     ``one_row_per_time`` within a key.
     """
     if hot is None:
-        along = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns(_window_columns(along, running, total, previous, following))
+        grouped, along = sorted_groups(rows, keys, order)
+        wanted = _window_columns(along, running, total, previous, following)
+        return grouped.withColumns(wanted).drop(_KEY_HASH)
 
     slice_no = int_div(F.col(order[0]), HOUR if one_row_per_time else MINUTE)
     sliced = rows.withColumn("_slice", F.when(hot, slice_no))
     carries = _slice_carries(sliced.where(hot), keys, order, running, total, previous, following)
 
     # A carry row has no time, so it sorts to the front of its slice.
-    along = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    local = _window_columns(along, running, total, previous, following)
-    scanned = sliced.unionByName(carries, allowMissingColumns=True).withColumns(
-        {**local, "_outside": F.first("_carry").over(_so_far(along))}
+    grouped, along = sorted_groups(
+        sliced.unionByName(carries, allowMissingColumns=True), [*keys, "_slice"], order
     )
+    local = _window_columns(along, running, total, previous, following)
+    scanned = grouped.withColumns({**local, "_outside": F.first("_carry").over(_so_far(along))})
     outside = F.col("_outside")
     completed = {
         **{name: F.col(name) + F.coalesce(outside[name], F.lit(0)) for name in running},
@@ -58,10 +73,15 @@ def ordered_scan(
     return (
         scanned.where(F.col("_carry").isNull())
         .withColumns(completed)
-        .drop("_slice", "_carry", "_outside")
+        .drop("_slice", "_carry", "_outside", _KEY_HASH)
     )
 
 
+def ready_for_slicing(rows: DataFrame, hot: Column | None) -> DataFrame:
+    """Write out rows that were costly to derive, if ``ordered_scan`` will read them twice."""
+    return rows if hot is None else materialize(rows, "scan-input")
+
+
 def _so_far(along: WindowSpec) -> WindowSpec:
     return along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.functions.parsing import ENTRY, EXIT
 from crosspaths.functions.times import MINUTE, int_div, seconds_between
 from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, crossings, identified, timed
-from crosspaths.operators.scan import ordered_scan
+from crosspaths.operators.scan import ordered_scan, sorted_groups
 from crosspaths.operators.skew import HotKeys, find_hot_keys, shuffle_partitions, without_hot_copies
 
 STAY_COLUMNS = [*TIMELINE, "stay_no", "enter_ts", "exit_ts"]
@@ -60,14 +60,15 @@ def counted_stays(
 
 
 def _pair_short_timelines(times: DataFrame) -> DataFrame:
-    along = Window.partitionBy(*TIMELINE).orderBy("enter_ts")
-    return (
-        times.withColumns(
-            {"place": F.row_number().over(along), "exit_ts": F.lead("enter_ts").over(along)}
-        )
-        .where(F.col("place") % 2 == 1)
-        .withColumns({"stay_no": int_div(F.col("place") + 1, 2), "copies": F.lit(1).cast("bigint")})
-        .drop("place")
+    grouped, along = sorted_groups(times, TIMELINE, ["enter_ts"])
+    numbered = grouped.withColumns(
+        {"place": F.row_number().over(along), "exit_ts": F.lead("enter_ts").over(along)}
+    )
+    return numbered.where(F.col("place") % 2 == 1).select(
+        *times.columns,
+        int_div(F.col("place") + 1, 2).alias("stay_no"),
+        "exit_ts",
+        F.lit(1).cast("bigint").alias("copies"),
     )
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosspaths.operators.joins import keep_matching
 from crosspaths.operators.reports import (
     RECORD_SCHEMA,
     case_records,
@@ -14,7 +13,7 @@ from crosspaths.operators.reports import (
 )
 from crosspaths.sources import schemas
 from crosspaths.sources.csv_files import write_seed_list
-from crosspaths.sources.id_lists import published
+from crosspaths.sources.filesystem import published
 from crosspaths.sources.stored_table import StoredTable
 
 
@@ -35,7 +34,7 @@ class CaseRegistry:
         notices that come again change nothing even under a new label.
         """
         self.rejected.upsert(label, reports.where(~is_usable_report()).distinct())
-        stored = keep_matching(self.records.read(), reports, "person_id")
+        stored = self.records.lookup(reports)
         merged = merge_records(case_records(reports).unionByName(stored))
         self.records.upsert(label, merged.subtract(stored))
 

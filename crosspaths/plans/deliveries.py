@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def feed_batches(feed: DataFrame) -> list[tuple[int, DataFrame]]:
-    """The feed's batches in ascending order, each with every ``record_id`` once."""
+@dataclass(frozen=True)
+class FeedBatch:
+    """One delivery of the feed, with every ``record_id`` once."""
+
+    number: int
+    messages: DataFrame
+
+    @property
+    def label(self) -> str:
+        """The name under which stored tables remember this batch."""
+        return f"batch-{self.number}"
+
+
+def feed_batches(feed: DataFrame) -> list[FeedBatch]:
+    """The feed's batches in ascending order."""
     numbers = sorted(row["batch_no"] for row in feed.select("batch_no").distinct().collect())
-    return [(number, feed.where(F.col("batch_no") == number).distinct()) for number in numbers]
+    return [FeedBatch(n, feed.where(F.col("batch_no") == n).distinct()) for n in numbers]
 
 
 def split_by_id(messages: DataFrame, id_column: str, n_parts: int) -> list[DataFrame]:

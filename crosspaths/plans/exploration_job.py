@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosspaths.analysis.profile import preview
-from crosspaths.operators.events import distinct_seeds, exposed_station_events, normalize_events
-from crosspaths.operators.joins import flag_matching
+from crosspaths.operators.events import (
+    distinct_seeds,
+    exposed_station_events,
+    normalize_events,
+    with_case_flag,
+)
 from crosspaths.sources.csv_files import read_presence_log, read_seed_list
-from crosspaths.sources.id_lists import published
+from crosspaths.sources.filesystem import published
 from crosspaths.sources.scratch import materialize, scratch_scope
 
 PREVIEW_ROWS = 5
@@ -48,7 +52,7 @@ def run_exploration_job(
 
 def _station_totals(events: DataFrame, cases: DataFrame) -> DataFrame:
     return (
-        flag_matching(events, cases, "person_id", name="is_case")
+        with_case_flag(events, cases)
         .groupBy("station_id")
         .agg(
             F.count("*").alias("n_rows"),

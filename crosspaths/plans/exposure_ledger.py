@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosspaths.analysis.tracing import exposed_stays
 from crosspaths.operators.coverage import Coverage
-from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, distinct_seeds, seed_events
+from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, seed_events
 from crosspaths.operators.joins import flag_matching, keep_matching
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.sources import schemas
@@ -32,7 +32,7 @@ class ExposureLedger:
     ) -> None:
         self.spark = spark
         self.history = history.select(EVENT_COLUMNS)
-        self.cases = distinct_seeds(seeds)
+        self.seeds = seeds
         self.appended = StoredTable(spark, f"{path}/events", schemas.EVENTS)
         self.exposures = StoredTable(
             spark,
@@ -46,7 +46,7 @@ class ExposureLedger:
         if self.exposures.has(HISTORY):
             return
         with scratch_scope(self.spark):
-            visits = exposed_stays(self.history, self.cases).groupBy(*TIMELINE)
+            visits = exposed_stays(self.history, self.seeds).groupBy(*TIMELINE)
             raised = visits.agg(F.min("first_ts").alias("first_ts"), F.lit(RAISED).alias("change"))
             self.exposures.upsert(HISTORY, raised)
 
@@ -64,13 +64,13 @@ class ExposureLedger:
         log = self.history.unionByName(self.appended.read())
 
         def affected(rows: DataFrame) -> DataFrame:
-            rows = flag_matching(rows, seed_events(fresh, self.cases), "station_id", name="_by_case")
-            rows = flag_matching(rows, fresh, *TIMELINE, name="_by_visitor")
-            return rows.where(F.col("_by_case") | F.col("_by_visitor"))
+            rows = flag_matching(rows, seed_events(fresh, self.seeds), "station_id", name="by_case")
+            rows = flag_matching(rows, fresh, *TIMELINE, name="by_visitor")
+            return rows.where(F.col("by_case") | F.col("by_visitor"))
 
         with scratch_scope(self.spark):
             hot = find_hot_keys(log)
-            case_events = keep_matching(seed_events(log, self.cases), fresh, "station_id")
+            case_events = keep_matching(seed_events(log, self.seeds), fresh, "station_id")
             coverage = Coverage.of_events(case_events, hot)
             now = coverage.first_exposure(coverage.index.located_stays(affected(log), hot))
             changes = _changes(affected(self.exposures.read()), now)

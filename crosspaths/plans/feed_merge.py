@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosspaths.functions.parsing import is_known_kind, parse_kind, parse_time
-from crosspaths.functions.times import utc_date
-from crosspaths.operators.events import EVENT_COLUMNS, normalize_events
-from crosspaths.operators.joins import keep_matching
-from crosspaths.plans.deliveries import feed_batches
+from crosspaths.operators.events import EVENT_COLUMNS
+from crosspaths.operators.validation import judged, unusable_rows, usable_rows
+from crosspaths.plans.deliveries import FeedBatch, feed_batches
 from crosspaths.sources import schemas
 from crosspaths.sources.scratch import materialize_with_totals, scratch_scope
 from crosspaths.sources.stored_table import StoredTable
@@ -32,62 +30,53 @@ class MergedEvents:
             key=EVENT_COLUMNS,
             partition_by=["event_date"],
         )
-        self.rejected = StoredTable(spark, f"{path}/rejected", f"batch_no int, {schemas.RAW_LOG}")
+        self.rejected = StoredTable(
+            spark, f"{path}/rejected", f"batch_no int, {schemas.RAW_LOG}, verdict string"
+        )
 
     def start(self, raw_log: DataFrame) -> None:
         """Fill the table from the exported log, as batch 0."""
         if self.events.commits and not self.events.has(_LOG):
             raise ValueError("the log must be loaded before the first batch is merged")
-        self._keep_rejected(_LOG, _LOG_BATCH_NO, raw_log)
-        self.events.replace(_LOG, _counted_events(raw_log, _LOG_BATCH_NO))
+        rows = judged(raw_log, allow_implausible=True)
+        self.rejected.append(_LOG, _rejected(rows, _LOG_BATCH_NO))
+        self.events.replace(_LOG, _combined(_sightings(rows, _LOG_BATCH_NO)))
 
     def merge_feed(self, feed: DataFrame) -> None:
         """Merge all batches in ascending order, going on with the first unfinished one."""
-        for batch_no, messages in feed_batches(feed):
-            self.merge(batch_no, messages)
+        for batch in feed_batches(feed):
+            self.merge(batch)
 
-    def merge(self, batch_no: int, messages: DataFrame) -> None:
+    def merge(self, batch: FeedBatch) -> None:
         """Insert one batch's new events and update the known ones; no event is too late."""
-        label = f"batch-{batch_no}"
-        if self.events.has(label):
+        if self.events.has(batch.label):
             return
-        self._keep_rejected(label, batch_no, messages)
         with scratch_scope(self.spark):
-            incoming, touched = materialize_with_totals(
-                _counted_events(messages, batch_no), "incoming", days=F.collect_set("event_date")
+            rows, touched = materialize_with_totals(
+                judged(batch.messages, allow_implausible=True).drop("record_id", "sent_at"),
+                "incoming",
+                days=F.collect_set("event_date"),
             )
+            self.rejected.append(batch.label, _rejected(rows, batch.number))
+            incoming = _sightings(rows, batch.number)
             on_those_days = F.col("event_date").isin(touched["days"]) | F.col("event_date").isNull()
-            known = keep_matching(self.events.read().where(on_those_days), incoming, *EVENT_COLUMNS)
-            merged = (
-                incoming.unionByName(known)
-                .groupBy(*EVENT_COLUMNS, "event_date")
-                .agg(
-                    F.min("first_batch").alias("first_batch"),
-                    F.max("last_batch").alias("last_batch"),
-                    F.sum("n_copies").alias("n_copies"),
-                )
-            )
-            self.events.upsert(label, merged)
+            known = self.events.lookup(incoming).where(on_those_days)
+            self.events.upsert(batch.label, _combined(incoming.unionByName(known)))
+
 
-    def _keep_rejected(self, label: str, batch_no: int, raw_rows: DataFrame) -> None:
-        rejected = raw_rows.where(~_is_event()).withColumn("batch_no", F.lit(batch_no))
-        self.rejected.append(label, rejected)
+def _rejected(judged_rows: DataFrame, batch_no: int) -> DataFrame:
+    return unusable_rows(judged_rows).withColumn("batch_no", F.lit(batch_no))
 
 
-def _is_event() -> Column:
-    return (
-        F.col("station_id").isNotNull()
-        & F.col("person_id").isNotNull()
-        & is_known_kind(parse_kind(F.col("kind")))
-        & parse_time(F.col("ts")).isNotNull()
+def _sightings(judged_rows: DataFrame, batch_no: int) -> DataFrame:
+    return usable_rows(judged_rows).withColumns(
+        {"first_batch": F.lit(batch_no), "last_batch": F.lit(batch_no), "n_copies": F.lit(1)}
     )
 
 
-def _counted_events(raw_rows: DataFrame, batch_no: int) -> DataFrame:
-    return (
-        normalize_events(raw_rows.where(_is_event()))
-        .groupBy(EVENT_COLUMNS)
-        .agg(F.count("*").alias("n_copies"))
-        .withColumns({"first_batch": F.lit(batch_no), "last_batch": F.lit(batch_no)})
-        .withColumn("event_date", utc_date(F.col("ts")))
+def _combined(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*EVENT_COLUMNS, "event_date").agg(
+        F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
+        F.sum("n_copies").alias("n_copies"),
     )

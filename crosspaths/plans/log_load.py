@@ -5,29 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosspaths.functions.parsing import is_known_kind, parse_kind, parse_time
-from crosspaths.functions.times import is_plausible, utc_date
-from crosspaths.operators.events import normalize_events
+from crosspaths.operators.validation import LOADED, judged, unusable_rows, usable_rows
 from crosspaths.sources import schemas
 from crosspaths.sources.csv_files import read_presence_log
 from crosspaths.sources.stored_table import StoredTable
 
-LOADED = "loaded"
-
-
-def verdict(ts: Column, kind: Column) -> Column:
-    """Why a row with this parsed time and kind cannot be used, or ``loaded`` if it can."""
-    return (
-        F.when(F.col("station_id").isNull(), "no_station")
-        .when(F.col("person_id").isNull(), "no_person")
-        .when(~is_plausible(ts), "bad_time")
-        .when(~is_known_kind(kind), "bad_kind")
-        .otherwise(LOADED)
-    )
-
 
 class LoadedLog:
     """The typed ``events`` and the ``quarantine`` of raw rows, in one folder.
@@ -52,8 +37,8 @@ class LoadedLog:
     def load(self, log_paths: str | Sequence[str]) -> None:
         """Take in those of the files that are new; repeated rows are kept."""
         files = [unquote(uri) for uri in read_presence_log(self.spark, log_paths).inputFiles()]
-        self._append_new(self.events, files, _usable_rows)
-        self._append_new(self.quarantine, files, _unusable_rows)
+        self._append_new(self.events, files, usable_rows)
+        self._append_new(self.quarantine, files, unusable_rows)
 
     def summary(self) -> DataFrame:
         """Rows and distinct people per ``verdict`` and ``event_date``, counted from storage."""
@@ -70,16 +55,5 @@ class LoadedLog:
     ) -> None:
         new_files = sorted(set(files).difference(*(commit.sources for commit in table.commits)))
         if new_files:
-            rows = pick(read_presence_log(self.spark, new_files))
+            rows = pick(judged(read_presence_log(self.spark, new_files)))
             table.append(f"load-{len(table.commits)}", rows, new_files)
-
-
-def _usable_rows(raw_log: DataFrame) -> DataFrame:
-    events = normalize_events(raw_log).where(verdict(F.col("ts"), F.col("kind")) == LOADED)
-    return events.withColumn("event_date", utc_date(F.col("ts")))
-
-
-def _unusable_rows(raw_log: DataFrame) -> DataFrame:
-    ts, kind = parse_time(F.col("ts")), parse_kind(F.col("kind"))
-    judged = raw_log.withColumns({"verdict": verdict(ts, kind), "event_date": utc_date(ts)})
-    return judged.where(F.col("verdict") != LOADED)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosspaths.operators.coverage import Coverage, is_exposed
-from crosspaths.operators.events import distinct_seeds, seed_events
-from crosspaths.operators.joins import flag_matching
+from crosspaths.operators.events import seed_events, with_case_flag
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.operators.stays import visitor_stays
 from crosspaths.sources import schemas
@@ -49,5 +48,5 @@ class StayArchive:
     def _evidence(self, stays: DataFrame, seeds: DataFrame) -> DataFrame:
         coverage = Coverage.of_events(seed_events(self.events, seeds), find_hot_keys(self.events))
         checked = coverage.last_covered(coverage.index.locate(stays, "left"))
-        flagged = flag_matching(checked, distinct_seeds(seeds), "person_id", name="is_case")
+        flagged = with_case_flag(checked, seeds)
         return flagged.where(F.col("is_case") | is_exposed()).select(stays.columns)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from crosspaths.analysis.tracing import colocated_events, contacts
 from crosspaths.operators.events import normalize_events
 from crosspaths.operators.windows import MAIN_RULES, Rules
 from crosspaths.sources import filesystem
 from crosspaths.sources.csv_files import read_presence_log, read_seed_list
-from crosspaths.sources.id_lists import published, write_id_list
+from crosspaths.sources.filesystem import published
+from crosspaths.sources.id_lists import write_id_list
 from crosspaths.sources.scratch import materialize, scratch_scope
 
 COLOCATED, CONTACTS = "colocated", "contacts"
@@ -56,8 +56,8 @@ def run_tracing_job(
     raw_log = read_presence_log(spark, log_paths, strict=strict)
     seeds = read_seed_list(spark, seeds_path)
     origin = {
-        "log": _fingerprint(raw_log, log_paths),
-        "seeds": _fingerprint(seeds, [seeds_path]),
+        "log": filesystem.fingerprint(raw_log, log_paths),
+        "seeds": filesystem.fingerprint(seeds, [seeds_path]),
         **asdict(rules),
     }
 
@@ -97,9 +97,3 @@ def _resumable_run(spark: SparkSession, path: str, name: str, origin: dict) -> i
     if (record["list"], record["origin"]) != (name, origin):
         raise FileExistsError(f"{path} holds a list made from other inputs or rules")
     return record["run_no"]
-
-
-def _fingerprint(rows: DataFrame, paths: Sequence[str]) -> str:
-    """A digest of the names and total size of the files behind ``rows``."""
-    size = sum(filesystem.total_bytes(rows.sparkSession, path) for path in paths)
-    return hashlib.sha256(json.dumps([sorted(rows.inputFiles()), size]).encode()).hexdigest()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosspaths.analysis import companions, encounters, outbreak
+from crosspaths.analysis import companions, encounters, outbreak, spreaders
 from crosspaths.queries.definitions import (
     KNOWN_STAYS_SQL,
     MEETINGS_SQL,
@@ -39,7 +39,7 @@ FROM counts QUALIFY place <= 100"""
 def top_spreaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred infected people who met the most others."""
     tables = Tables(spark, data_dir)
-    return encounters.top_spreaders(tables.events, tables.infected_list)
+    return spreaders.top_spreaders(tables.events, tables.infected_list)
 
 
 CASE_ITINERARIES_SQL = f"""WITH {MEETINGS_SQL}

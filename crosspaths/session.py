@@ -12,8 +12,17 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hub station's join partition is worth splitting even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every message id, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression costs more than planning small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat the same plans; these let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -29,6 +38,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(512 * 1024),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -6,9 +6,13 @@ delete a path that a user, a setting or the data named.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _own_folders: set[str] = set()
 
@@ -36,11 +40,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
-def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of everything that a path or glob pattern names."""
-    system, target = _resolve(spark, pattern)
-    matches = system.globStatus(target) or []
-    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+def fingerprint(rows: DataFrame, patterns: Sequence[str]) -> str:
+    """A digest of the names and total size of the files that ``rows`` reads from ``patterns``."""
+    size = 0
+    for pattern in patterns:
+        system, target = _resolve(rows.sparkSession, pattern)
+        for match in system.globStatus(target) or []:
+            size += system.getContentSummary(match.getPath()).getLength()
+    return hashlib.sha256(json.dumps([sorted(rows.inputFiles()), size]).encode()).hexdigest()
 
 
 def rename(spark: SparkSession, source: str, destination: str) -> None:
@@ -88,3 +95,17 @@ def discard(spark: SparkSession, path: str) -> bool:
     system.delete(target, True)
     _own_folders.discard(path)
     return True
+
+
+@contextmanager
+def published(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden folder beside ``path`` and move it there if the block succeeds.
+
+    A run that stops half-way leaves nothing at ``path``. An existing ``path`` is an error and is
+    left as it is.
+    """
+    require_absent(spark, path)
+    parent, _, name = qualified(spark, path).rpartition("/")
+    draft = new_folder(parent, f"_{name}.unfinished")
+    yield draft
+    rename(spark, draft, path)

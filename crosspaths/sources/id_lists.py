@@ -2,31 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crosspaths.operators.events import sorted_person_ids
-from crosspaths.sources import filesystem
 from crosspaths.sources.scratch import materialize
 
 
-@contextmanager
-def published(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a hidden folder beside ``path`` and move it there if the block succeeds.
-
-    A run that stops half-way leaves nothing at ``path``. An existing ``path`` is an error and is
-    left as it is.
-    """
-    filesystem.require_absent(spark, path)
-    parent, _, name = filesystem.qualified(spark, path).rpartition("/")
-    draft = filesystem.new_folder(parent, f"_{name}.unfinished")
-    yield draft
-    filesystem.rename(spark, draft, path)
-
-
 def write_id_list(people: DataFrame, path: str, *, single_file: bool = True) -> None:
     """Write the distinct ids of ``people`` in code-point order; null is an empty first line.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosspaths.operators.joins import join_on
+from crosspaths.operators.joins import join_on, keep_matching
 from crosspaths.sources import filesystem
 
 _APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
@@ -70,14 +70,19 @@ class StoredTable:
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those just before the change ``before`` if that is finished."""
         labels = [commit.label for commit in self.commits]
-        live = _live(self.commits[: labels.index(before)] if before in labels else self.commits)
-        rows = self._scan(live)
-        upserts = [commit for commit in live[1:] if commit.mode == _UPSERT]
-        if upserts:
-            newer = self._scan(upserts).select(*self.key, F.col("_commit_no").alias("_newer_no"))
-            outdated = F.col("_newer_no") > F.col("_commit_no")
-            rows = join_on(rows, newer, self.key, "left_anti", outdated)
-        return rows.where(~F.col("_removed")).select(self._columns)
+        commits = self.commits[: labels.index(before)] if before in labels else self.commits
+        return self._resolve(_live(commits), self._scan)
+
+    def lookup(self, wanted: DataFrame, *key_columns: str) -> DataFrame:
+        """The current rows whose key, or the given part of it, occurs in ``wanted``.
+
+        The stored rows are narrowed first, so only those that are wanted have to be reconciled.
+        """
+
+        def scan_wanted(commits: Sequence[Commit]) -> DataFrame:
+            return keep_matching(self._scan(commits), wanted, *(key_columns or self.key))
+
+        return self._resolve(_live(self.commits), scan_wanted)
 
     def changes(self, label: str | None = None) -> DataFrame:
         """The rows handed to one change, or to every upsert so far, removals included."""
@@ -116,6 +121,17 @@ class StoredTable:
     def _record_path(self, commit_no: int) -> str:
         return f"{self.path}/_commits/{commit_no:010d}.json"
 
+    def _resolve(
+        self, live: Sequence[Commit], scan: Callable[[Sequence[Commit]], DataFrame]
+    ) -> DataFrame:
+        rows = scan(live)
+        upserts = [commit for commit in live[1:] if commit.mode == _UPSERT]
+        if upserts:
+            newer = scan(upserts).select(*self.key, F.col("_commit_no").alias("_newer_no"))
+            outdated = F.col("_newer_no") > F.col("_commit_no")
+            rows = join_on(rows, newer.distinct(), self.key, "left_anti", outdated)
+        return rows.where(~F.col("_removed")).select(self._columns)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in self._file_schema]

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from crosspaths.analysis.exposure import of_non_cases
-from crosspaths.operators.events import EVENT_COLUMNS, normalize_events, timed
+from crosspaths.operators.events import EVENT_COLUMNS, normalize_events, of_non_cases, timed
 from crosspaths.plans.exposure_ledger import ExposureLedger
 from crosspaths.streaming.job import UpsertingJob, each_message_once
 

@@ -15,7 +15,7 @@ class LiveColocation(UpsertingJob):
     """Keeps ``(person_id, n_stations)`` for everyone seen at a station that a case was seen at.
 
     A visit is counted once: when it is first seen, if the station is already exposed, or else when
-    the first case shows up there.
+    the first case shows up there. Repeated messages are visits seen before, so no ids are kept.
     """
 
     def __init__(self, spark: SparkSession, path: str, seeds: DataFrame) -> None:
@@ -28,14 +28,15 @@ class LiveColocation(UpsertingJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*TIMELINE).dropDuplicates()
+        return stream.select(*TIMELINE)
 
     def apply(self, label: str, batch: DataFrame) -> None:
-        touched = exposed_stations(seed_events(batch, self.seeds))
+        self.visits.append(label, drop_matching(batch.distinct(), self.visits.read(), *TIMELINE))
+        first_seen = self.visits.changes(label)
+        touched = exposed_stations(seed_events(first_seen, self.seeds))
         self.exposed.append(label, drop_matching(touched, self.exposed.read(), "station_id"))
-        self.visits.append(label, batch)
 
-        new_visits = keep_matching(batch, self.exposed.read(), "station_id")
+        new_visits = keep_matching(first_seen, self.exposed.read(), "station_id")
         earlier_visits = keep_matching(
             self.visits.read(before=label), self.exposed.changes(label), "station_id"
         )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crosspaths.functions.times import HOUR
-from crosspaths.operators.events import EVENT_COLUMNS, normalize_events
-from crosspaths.plans.log_load import LOADED, verdict
+from crosspaths.operators.events import EVENT_COLUMNS
+from crosspaths.operators.validation import LOADED, judged
 from crosspaths.sources import schemas
 from crosspaths.streaming.job import StreamJob, each_message_once
 
@@ -17,20 +17,19 @@ LATE_AFTER = HOUR
 
 _ROUTED = (
     f"record_id bigint, sent_at timestamp, {schemas.EVENTS}, "
-    "reason string, raw_ts string, raw_kind string, route string"
+    "verdict string, raw_ts string, raw_kind string, route string"
 )
 
 
 def route_messages(feed: DataFrame) -> DataFrame:
-    """Parse messages and give each a ``route``; rejected ones keep a reason and their raw text."""
-    parsed = normalize_events(feed.withColumns({"raw_ts": F.col("ts"), "raw_kind": F.col("kind")}))
-    rejected = F.col("reason") != LOADED
+    """Parse messages and give each a ``route``; rejected ones keep their verdict and raw text."""
+    rejected = F.col("verdict") != LOADED
     late = F.unix_seconds("sent_at") - LATE_AFTER > F.col("ts")
-    return parsed.withColumn("reason", verdict(F.col("ts"), F.col("kind"))).select(
+    return judged(feed).select(
         "record_id",
         "sent_at",
         *EVENT_COLUMNS,
-        *(F.when(rejected, F.col(name)).alias(name) for name in ("reason", "raw_ts", "raw_kind")),
+        *(F.when(rejected, F.col(name)).alias(name) for name in ("verdict", "raw_ts", "raw_kind")),
         F.when(rejected, REJECTED).when(late, LATE).otherwise(ON_TIME).alias("route"),
     )
 

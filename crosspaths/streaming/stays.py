@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosspaths.operators.events import TIMELINE, normalize_events, timed
-from crosspaths.operators.joins import drop_matching, keep_matching
+from crosspaths.operators.joins import drop_matching
 from crosspaths.operators.stays import visitor_stays
 from crosspaths.sources import schemas
 from crosspaths.sources.scratch import materialize
@@ -29,7 +29,7 @@ class LiveStays(UpsertingJob):
         return timed(normalize_events(each_message_once(stream))).select(*TIMELINE, "ts")
 
     def apply(self, label: str, batch: DataFrame) -> None:
-        touched = materialize(keep_matching(self.stays.read(), batch, *TIMELINE), "touched-stays")
+        touched = materialize(self.stays.lookup(batch, *TIMELINE), "touched-stays")
         known_times = touched.select(*TIMELINE, F.explode(F.array("enter_ts", "exit_ts")))
         paired = visitor_stays(batch.union(known_times), keep_open=True)
         self.stays.upsert(label, drop_matching(paired, touched, *paired.columns))

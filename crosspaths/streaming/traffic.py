@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from crosspaths.functions.parsing import ENTRY, EXIT
 from crosspaths.functions.times import hour_number
-from crosspaths.operators.events import crossings, distinct_seeds, normalize_events
-from crosspaths.operators.joins import flag_matching
+from crosspaths.operators.events import crossings, normalize_events, with_case_flag
 from crosspaths.sources.stored_table import StoredTable
 from crosspaths.streaming.job import UpsertingJob, each_message_once
 
@@ -20,7 +19,7 @@ class StationTraffic(UpsertingJob):
 
     def __init__(self, spark: SparkSession, path: str, seeds: DataFrame) -> None:
         super().__init__(spark, path)
-        self.cases = distinct_seeds(seeds)
+        self.seeds = seeds
         self.hours = StoredTable(
             spark,
             f"{path}/hours",
@@ -33,7 +32,7 @@ class StationTraffic(UpsertingJob):
         events = crossings(normalize_events(each_message_once(stream)))
         is_entry = F.col("kind") == ENTRY
         return (
-            flag_matching(events, self.cases, "person_id", name="is_case")
+            with_case_flag(events, self.seeds)
             .groupBy("station_id", hour_number(F.col("ts")).alias("hour_no"))
             .agg(
                 F.count_if(is_entry).alias("n_entries"),
