@@ -9,7 +9,7 @@ from crosspaths.functions.times import day_number
 from crosspaths.operators.events import TIMELINE, identified, seed_events, timed
 from crosspaths.operators.joins import join_on, keep_matching
 from crosspaths.operators.stays import stay_length, visitor_stays
-from crosspaths.sources.scratch import materialize
+from crosspaths.sources.scratch import materialize, materialize_with_totals
 
 # 2**13 HyperLogLog registers: a standard error of about 1.1% in at most 4 kB.
 _SKETCH_BITS = 13
@@ -18,6 +18,9 @@ _SKETCH_BITS = 13
 _QUANTILE_ACCURACY = 1_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# The quantile sketch holds doubles. A clock that counts nanoseconds makes lengths beyond them.
+_INEXACT_FROM = 2**53
+
 
 def _people_sketch() -> Column:
     # The sketch would skip an empty string, which is an id like any other; its hash counts.
@@ -52,14 +55,31 @@ def approx_distinct_visitors(sketches: DataFrame) -> DataFrame:
 
 def approx_stay_quantiles(events: DataFrame) -> DataFrame:
     """Each station's number of stays and the median, 90th and 99th percentile of their lengths."""
-    quantiles = F.percentile_approx(stay_length(), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        visitor_stays(identified(events))
-        .groupBy("station_id")
-        .agg(
+    lengths = visitor_stays(identified(events)).select("station_id", stay_length().alias("length"))
+    quantiles = F.percentile_approx("length", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    estimates, totals = materialize_with_totals(
+        lengths.groupBy("station_id").agg(
             F.count("*").alias("n_stays"),
             *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)),
-        )
+        ),
+        "stay-quantiles",
+        n_inexact=F.count_if(F.greatest(*_QUANTILES) >= _INEXACT_FROM),
+    )
+    return _with_real_lengths(estimates, lengths) if totals["n_inexact"] else estimates
+
+
+def _with_real_lengths(estimates: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Replace estimates that lost digits in the sketch by the lengths that they stand for."""
+
+    def real_length(name: str) -> Column:
+        same = F.col("length").cast("double") == F.col(name).cast("double")
+        return F.coalesce(F.min(F.when(same, F.col("length"))), F.min(name)).alias(name)
+
+    huge = lengths.where(F.col("length") >= _INEXACT_FROM)
+    return (
+        join_on(estimates, huge, ["station_id"], "left")
+        .groupBy("station_id", "n_stays")
+        .agg(*map(real_length, _QUANTILES))
     )
 
 

@@ -155,9 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(
-        name: str, run: Callable[[SparkSession, Namespace], None], *paths: str, **choices: Sequence
+        word: str, run: Callable[[SparkSession, Namespace], None], *paths: str, **choices: Sequence
     ) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options = commands.add_parser(word, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for argument, values in choices.items():
             options.add_argument(argument, choices=values, metavar=argument, help="%(choices)s")

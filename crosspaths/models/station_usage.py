@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crosspaths.functions.times import hour_of_day
 from crosspaths.operators.events import entries
-from crosspaths.sources.scratch import materialize_with_totals
+from crosspaths.sources.scratch import materialize
 
 _HOURS = range(24)
 
@@ -40,17 +40,17 @@ def station_usage_clusters(
     events: DataFrame, n_clusters: int = 4, min_entries: int = 30, n_starts: int = 4
 ) -> DataFrame:
     """Add a ``cluster_no`` to the arrival profiles, by the best of several k-means runs."""
-    profiles, totals = materialize_with_totals(
-        arrival_profiles(events, min_entries),
-        "profiles",
-        differ=F.min("profile") != F.max("profile"),
-    )
-    if not totals["differ"]:
+    profiles = materialize(arrival_profiles(events, min_entries), "profiles")
+    # Spark's k-means fails if it starts with fewer centres than it was asked for. So ask for no
+    # more than there are profiles, and allow it one seeding step per centre.
+    k = profiles.select("profile").distinct().limit(n_clusters).count()
+    if k < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_clusters, seed=seed, tol=_SETTLED, predictionCol="cluster_no").fit(points)
+        kmeans = KMeans(k=k, initSteps=k, seed=seed, tol=_SETTLED, predictionCol="cluster_no")
+        return kmeans.fit(points)
 
     with ThreadPoolExecutor(n_starts) as pool:
         in_this_job = inheritable_thread_target(events.sparkSession)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from crosspaths.operators.validation import LOADED, judged, unusable_rows, usable_rows
 from crosspaths.sources import schemas
 from crosspaths.sources.csv_files import read_presence_log
+from crosspaths.sources.filesystem import literal_path
 from crosspaths.sources.stored_table import StoredTable
 
 
@@ -36,7 +36,7 @@ class LoadedLog:
 
     def load(self, log_paths: str | Sequence[str]) -> None:
         """Take in those of the files that are new; repeated rows are kept."""
-        files = [unquote(uri) for uri in read_presence_log(self.spark, log_paths).inputFiles()]
+        files = read_presence_log(self.spark, log_paths).inputFiles()
         self._append_new(self.events, files, usable_rows)
         self._append_new(self.quarantine, files, unusable_rows)
 
@@ -55,5 +55,5 @@ class LoadedLog:
     ) -> None:
         new_files = sorted(set(files).difference(*(commit.sources for commit in table.commits)))
         if new_files:
-            rows = pick(judged(read_presence_log(self.spark, new_files)))
-            table.append(f"load-{len(table.commits)}", rows, new_files)
+            raw_log = read_presence_log(self.spark, [literal_path(uri) for uri in new_files])
+            table.append(f"load-{len(table.commits)}", pick(judged(raw_log)), new_files)

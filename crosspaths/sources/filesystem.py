@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def literal_path(uri: str) -> str:
+    """The path under which a reader finds exactly this entry of ``inputFiles``, not a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 def fingerprint(rows: DataFrame, patterns: Sequence[str]) -> str:
     """A digest of the names and total size of the files that ``rows`` reads from ``patterns``."""
     size = 0

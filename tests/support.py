@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crosspaths.operators.events import normalize_events
-from crosspaths.sources import schemas
+from crosspaths.queries.catalog import sql_statement
+from crosspaths.sources import filesystem, schemas
 from tests.worlds import SCHEMAS
 
 
@@ -80,3 +85,24 @@ def snapshot(folder: Path) -> dict[Path, tuple[int, bytes]]:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after ``collect``, the one that adaptive execution settled on."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stop_before_commit(n: int) -> Iterator[None]:
+    """Make the block die with the data of its ``n``-th commit written but not yet recorded."""
+    write_text, calls = filesystem.write_text, count(1)
+
+    def failing(*arguments) -> None:
+        if next(calls) == n:
+            raise InterruptedError("stopped by the test")
+        write_text(*arguments)
+
+    with patch.object(filesystem, "write_text", failing):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def stated(query_name: str, folder: str) -> Counter:
+    """The rows that a query's SQL statement gives on the folder's tables."""
+    with duck(folder) as connection:
+        return bag(connection.sql(sql_statement(query_name)).fetchall())

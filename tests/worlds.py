@@ -58,13 +58,17 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 
 def awkward_world(seed: int) -> dict[str, list[tuple]]:
-    """A crowded little town with a hub, a restless phone and every kind of dirt."""
+    """A crowded little town with a hub, a wedding, a restless phone and every kind of dirt."""
     rng = random.Random(seed)
     people = [f"p{number}" for number in range(45)] + _ODD_IDS
     stations = [f"s{number}" for number in range(14)] + _ODD_IDS
     rows = _events(rng, people, stations)
     rng.shuffle(rows)
     log, feed, lines = rows[:-360], rows[-400:-80], rows[-100:]
+    reports = [_report(rng, n, people) for n in range(70)]
+    for n, guest in enumerate(people[3:10]):
+        fell_ill = date(2022, 3, 11 + n)
+        reports.append((100 + n, guest, "confirmed", fell_ill, MONDAY + timedelta(days=19)))
     return {
         "presence_log": log,
         "infected_list": [(who,) for who in [*people[:6], "p0", "7 ", "😀", None, "absent"]],
@@ -72,7 +76,7 @@ def awkward_world(seed: int) -> dict[str, list[tuple]]:
         "presence_feed": _with_repeats(
             rng, [(n, 1 + 3 * n // len(feed), _moment(rng), *row) for n, row in enumerate(feed)]
         ),
-        "case_reports": _with_repeats(rng, [_report(rng, n, people) for n in range(70)]),
+        "case_reports": _with_repeats(rng, reports),
         "test_results": _with_repeats(rng, [_test(rng, n, people) for n in range(120)]),
         "stations": [_station(rng, name) for name in stations[:-3] if name is not None],
     }
