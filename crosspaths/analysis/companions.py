@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosspaths.functions.times import MINUTE, floor_div, shifted
-from crosspaths.operators.events import TIMELINE, identified, seed_events
-from crosspaths.operators.joins import drop_matching, join_on, keep_matching
+from crosspaths.operators.events import (
+    TIMELINE,
+    exposed_station_events,
+    exposed_stations,
+    identified,
+    seed_events,
+)
+from crosspaths.operators.joins import drop_matching, join_on
 from crosspaths.operators.meetings import as_case_intervals
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.operators.stays import counted_stays
@@ -31,7 +37,8 @@ def travel_companions(
     hot = find_hot_keys(events)
     case_stays = counted_stays(identified(seed_events(events, seeds)), hot)
     case_intervals = materialize(as_case_intervals(case_stays), "case-stays")
-    stays = counted_stays(keep_matching(identified(events), case_intervals, "station_id"), hot)
+    nearby = exposed_station_events(identified(events), exposed_stations(case_intervals))
+    stays = counted_stays(nearby, hot)
 
     if hot.stations is None:
         matches = _count_matches(_matching_stays(case_intervals, stays, tolerance))

@@ -10,7 +10,7 @@ from crosspaths.operators.events import identified, seed_events
 from crosspaths.operators.interval_index import IntervalIndex
 from crosspaths.operators.joins import join_on
 from crosspaths.operators.meetings import as_case_intervals, case_meetings
-from crosspaths.operators.scan import ordered_scan, ready_for_slicing
+from crosspaths.operators.scan import RunningSum, ordered_scan, ready_for_slicing
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.operators.stays import counted_stays, one_row_per_copy, with_neighbours
 
@@ -58,7 +58,7 @@ def case_itineraries(events: DataFrame, seeds: DataFrame, stations: DataFrame) -
         ["person_id"],
         ["from_ts", "to_ts", "station_id"],
         hot.people,
-        running={"n_so_far": "copies"},
+        n_so_far=RunningSum("copies"),
     ).withColumn("seq_no", F.col("n_so_far") - F.col("copies") + 1)
     routes = one_row_per_copy(numbered, "seq_no", spread=hot.timelines is not None)
     return join_on(routes, stations, ["station_id"], "left").select(

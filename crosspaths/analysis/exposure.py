@@ -18,7 +18,7 @@ from crosspaths.operators.events import (
 from crosspaths.operators.interval_index import IntervalIndex
 from crosspaths.operators.joins import join_on
 from crosspaths.operators.meetings import clipped
-from crosspaths.operators.scan import ordered_scan, ready_for_slicing
+from crosspaths.operators.scan import Following, RunningSum, ordered_scan, ready_for_slicing
 from crosspaths.operators.skew import HotKeys, find_hot_keys
 
 
@@ -90,8 +90,9 @@ def _peak_exposure(exposed: DataFrame, within: int, hot: HotKeys) -> DataFrame:
         ["person_id"],
         ["ts"],
         hot.people,
-        running={"under_front": "front", "under_rear": "rear"},
-        following={"next_ts": "ts"},
+        under_front=RunningSum("front"),
+        under_rear=RunningSum("rear"),
+        next_ts=Following("ts"),
     )
     slope = (F.col("under_front") > 0).cast("int") - (F.col("under_rear") > 0).cast("int")
     growth = F.coalesce(slope * F.try_subtract("next_ts", "ts"), F.lit(0))
@@ -101,7 +102,7 @@ def _peak_exposure(exposed: DataFrame, within: int, hot: HotKeys) -> DataFrame:
         ["person_id"],
         ["ts"],
         hot.people,
-        running={"content": "growth"},
+        content=RunningSum("growth"),
         one_row_per_time=True,
     )
     return contents.groupBy("person_id").agg(F.max("content").alias("peak_seconds"))

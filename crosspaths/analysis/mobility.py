@@ -11,7 +11,7 @@ from crosspaths.graphs.components import named_groups
 from crosspaths.graphs.pagerank import pagerank
 from crosspaths.operators.events import TIMELINE, identified, with_case_flag
 from crosspaths.operators.moves import move_counts, moves
-from crosspaths.operators.scan import ordered_scan
+from crosspaths.operators.scan import RunningSum, ordered_scan
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.operators.stays import counted_stays, stay_length, with_neighbours
 
@@ -42,7 +42,7 @@ def station_peak_occupancy(events: DataFrame) -> DataFrame:
         ["station_id"],
         ["ts"],
         hot.stations,
-        running={"n_remaining": "change"},
+        n_remaining=RunningSum("change"),
         one_row_per_time=True,
     )
     return (

@@ -1,7 +1,7 @@
 """The shape of an outbreak: rings and chains of contacts, clusters of cases and their sources.
 
-The graph of who met whom is quadratic in a crowd and is never built. Reach is spread through the
-coverage of the people reached so far, and clusters through unbroken runs of presence.
+The graph of who met whom is quadratic in a crowd and is never built. Reach is spread by sweeps
+over each station's stays, and clusters through unbroken runs of presence.
 """
 
 from __future__ import annotations
@@ -14,48 +14,54 @@ from pyspark.sql import functions as F
 from crosspaths.functions.times import day_number, seconds_between, total_seconds
 from crosspaths.graphs.components import connected_components, named_groups
 from crosspaths.graphs.forests import describe_forest
-from crosspaths.operators.coverage import Coverage
-from crosspaths.operators.events import distinct_seeds, entries, identified, seed_events
+from crosspaths.operators.events import (
+    distinct_seeds,
+    entries,
+    identified,
+    seed_events,
+    with_case_flag,
+)
 from crosspaths.operators.interval_index import IntervalIndex
-from crosspaths.operators.joins import drop_matching, join_on, keep_matching
-from crosspaths.operators.meetings import as_case_intervals, clipped, meetings, stays_of
+from crosspaths.operators.joins import flag_matching, join_on
+from crosspaths.operators.meetings import (
+    as_case_intervals,
+    clipped,
+    first_meetings,
+    meetings,
+    stays_of,
+)
 from crosspaths.operators.reports import case_records, confirmed_cases
-from crosspaths.operators.scan import ordered_scan, ready_for_slicing
+from crosspaths.operators.scan import RunningSum, ordered_scan, ready_for_slicing
 from crosspaths.operators.skew import HotKeys, find_hot_keys
 from crosspaths.operators.stays import counted_stays
-from crosspaths.sources.scratch import materialize, materialize_with_count
+from crosspaths.sources.scratch import materialize, materialize_with_totals
 
 
-def _stored_stays(events: DataFrame, hot: HotKeys) -> DataFrame:
-    return materialize(counted_stays(identified(events), hot).drop("stay_no", "copies"), "stays")
-
-
-def _reached_from(sources: DataFrame, stays: DataFrame, hot: HotKeys) -> DataFrame:
-    """The stays that meet any of the ``sources``, with the first shared instant ``first_ts``."""
-    coverage = Coverage.of_stays(sources, hot)
-    return coverage.first_exposure(coverage.index.locate(stays))
+def _plain_stays(events: DataFrame, hot: HotKeys) -> DataFrame:
+    return counted_stays(identified(events), hot).drop("stay_no", "copies")
 
 
 def multi_hop_contacts(events: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Everyone whom a chain of meetings joins to a case, with the fewest ``hops`` it takes."""
+    """Everyone whom a chain of meetings joins to a case, with the fewest ``hops`` it takes.
+
+    Each hop sweeps the stays of the latest ring against those of the people not reached yet. Both
+    are written out, so the work shrinks as the rings spread.
+    """
     hot = find_hot_keys(events)
-    stays = _stored_stays(events, hot)
+    unreached = _plain_stays(events, hot)
     rings = [distinct_seeds(seeds)]
-    previous_size, pruned = 0, False
     while True:
-        frontier = keep_matching(stays, rings[-1], "person_id")
-        met = _reached_from(frontier, stays, hot).select("person_id").distinct()
-        # Meetings are mutual, so a ring can only touch itself, the one before and the next.
-        known = reduce(DataFrame.unionByName, rings[-2:])
-        ring, size = materialize_with_count(drop_matching(met, known, "person_id"), "ring")
-        if size == 0:
+        stays, counts = materialize_with_totals(
+            flag_matching(unreached, rings[-1], "person_id", name="in_ring"),
+            "stays",
+            n_in_ring=F.count_if("in_ring"),
+            n_unreached=F.count_if(~F.col("in_ring")),
+        )
+        if not all(counts.values()):
             break
-        if size < previous_size and not pruned:
-            # Past the widest ring most people are settled; the long tail need not scan them.
-            settled = reduce(DataFrame.unionByName, rings)
-            stays, pruned = materialize(drop_matching(stays, settled, "person_id"), "stays"), True
-        rings.append(ring)
-        previous_size = size
+        unreached = stays.where(~F.col("in_ring")).drop("in_ring")
+        met = first_meetings(unreached, stays.where("in_ring"), hot)
+        rings.append(materialize(met.select("person_id").distinct(), "ring"))
     numbered = [ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings)]
     return reduce(DataFrame.unionByName, numbered)
 
@@ -68,28 +74,30 @@ def earliest_exposure_chains(events: DataFrame, seeds: DataFrame, max_links: int
     achieve ``exposed_ts``.
     """
     hot = find_hot_keys(events)
-    stays = _stored_stays(events, hot)
-    cases = distinct_seeds(seeds)
-
-    def arrivals(infectious: DataFrame, n_links: int) -> DataFrame:
-        reached = (
-            _reached_from(infectious, stays, hot)
-            .groupBy("person_id")
-            .agg(F.min("first_ts").alias("exposed_ts"), F.lit(n_links).alias("n_links"))
+    all_stays = materialize(with_case_flag(_plain_stays(events, hot), seeds), "stays")
+    case_stays, stays = all_stays.where("is_case"), all_stays.where(~F.col("is_case"))
+
+    def arrivals(healthy: DataFrame, infectious: DataFrame, n_links: int) -> DataFrame:
+        met = first_meetings(healthy, infectious, hot)
+        return met.select(
+            "person_id", F.col("first_ts").alias("exposed_ts"), F.lit(n_links).alias("n_links")
+        )
+
+    def earliest(candidates: DataFrame) -> DataFrame:
+        # A longer chain is only ever a candidate if it ends earlier than all shorter ones.
+        return candidates.groupBy("person_id").agg(
+            F.min("exposed_ts").alias("exposed_ts"), F.max("n_links").alias("n_links")
         )
-        return drop_matching(reached, cases, "person_id")
 
-    best = arrivals(keep_matching(stays, cases, "person_id"), 1)
+    best = earliest(arrivals(stays, case_stays, 1))
     for n_links in range(2, max_links + 1):
         best = materialize(best, "arrivals")
-        improved = best.where(F.col("n_links") == n_links - 1)
-        infectious = clipped(join_on(stays, improved, ["person_id"]), F.col("exposed_ts"))
-        best = (
-            best.unionByName(arrivals(infectious, n_links))
-            .groupBy("person_id")
-            .agg(F.min(F.struct("exposed_ts", "n_links")).alias("best"))
-            .select("person_id", "best.*")
-        )
+        known = join_on(stays, best, ["person_id"], "left")
+        since = F.col("exposed_ts")
+        earlier = known.where(since.isNull() | (F.col("enter_ts") < since))
+        infectious = clipped(known.where(F.col("n_links") == n_links - 1), since)
+        still_healthy = clipped(earlier, end=F.try_subtract(since, F.lit(1)))
+        best = earliest(best.unionByName(arrivals(still_healthy, infectious, n_links)))
     return best
 
 
@@ -115,14 +123,14 @@ def _gathering_links(stays: DataFrame, hot: HotKeys) -> DataFrame:
         ["station_id"],
         ["ts", "leaves"],
         hot.stations,
-        running={"n_present": "change"},
+        n_present=RunningSum("change"),
     )
     members = ordered_scan(
         swept.where(~F.col("leaves")).withColumn("opens", (F.col("n_present") == 1).cast("int")),
         ["station_id"],
         ["ts", "n_present"],
         hot.stations,
-        running={"gathering_no": "opens"},
+        gathering_no=RunningSum("opens"),
     )
     gathering = ["station_id", "gathering_no"]
     members = materialize(members.select(*gathering, F.col("person_id").alias("source")), "members")

@@ -11,7 +11,7 @@ from crosspaths.functions.parsing import is_known_kind, parse_kind, parse_time
 from crosspaths.functions.times import DAY, int_div, is_plausible, seconds_between, total_seconds
 from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, identified, normalize_events, timed
 from crosspaths.operators.joins import flag_matching
-from crosspaths.operators.scan import ordered_scan
+from crosspaths.operators.scan import Following, RunningSum, ordered_scan
 from crosspaths.operators.skew import HotKeys, find_hot_keys
 from crosspaths.operators.stays import counted_stays
 
@@ -97,8 +97,8 @@ def double_presence(stays: DataFrame, hot: HotKeys) -> DataFrame:
         ["person_id"],
         ["ts"],
         hot.people,
-        running={"n_running": "change"},
-        following={"next_ts": "ts"},
+        n_running=RunningSum("change"),
+        next_ts=Following("ts"),
     )
     in_conflict = (F.col("n_running") >= 2) & (F.col("next_ts") > F.col("ts"))
     length = F.when(in_conflict, seconds_between(F.col("ts"), F.col("next_ts"))).otherwise(0)

@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.functions.times import day_number
-from crosspaths.operators.events import TIMELINE, identified, seed_events, timed
-from crosspaths.operators.joins import join_on, keep_matching
+from crosspaths.operators.events import (
+    TIMELINE,
+    exposed_station_events,
+    exposed_stations,
+    identified,
+    seed_events,
+    timed,
+)
+from crosspaths.operators.joins import join_on
 from crosspaths.operators.stays import stay_length, visitor_stays
 from crosspaths.sources.scratch import materialize, materialize_with_totals
 
@@ -91,7 +98,7 @@ def approx_case_reach(events: DataFrame, seeds: DataFrame) -> DataFrame:
     visits = identified(events).select(*TIMELINE)
     case_visits = materialize(seed_events(visits, seeds).distinct(), "case-visits")
     sketches = (
-        keep_matching(visits, case_visits.select("station_id").distinct(), "station_id")
+        exposed_station_events(visits, exposed_stations(case_visits))
         .groupBy("station_id")
         .agg(_people_sketch())
     )

@@ -11,7 +11,7 @@ from crosspaths.operators.events import identified, of_non_cases, seed_events
 from crosspaths.operators.interval_index import IntervalIndex
 from crosspaths.operators.joins import drop_matching, keep_matching
 from crosspaths.operators.meetings import as_case_intervals, meetings
-from crosspaths.operators.scan import ordered_scan
+from crosspaths.operators.scan import RunningSum, ordered_scan
 from crosspaths.operators.skew import HotKeys, find_hot_keys
 from crosspaths.operators.stays import counted_stays
 from crosspaths.sources.scratch import materialize, materialize_with_totals
@@ -105,7 +105,8 @@ def _meeting_counts(index: IntervalIndex, stays: DataFrame, hot: HotKeys) -> Dat
         ["station_id"],
         ["ts", "turn"],
         hot.stations,
-        running={"n_begun": "begin", "n_ended": "end"},
+        n_begun=RunningSum("begin"),
+        n_ended=RunningSum("end"),
     )
     met = when_kind(EXIT, F.col("n_begun")) - when_kind(ENTRY, F.col("n_ended"))
     return swept.dropna(subset="case_id").groupBy("case_id").agg(F.sum(met).alias("n_meetings"))

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from crosspaths.functions.parsing import ENTRY, EXIT
 from crosspaths.functions.times import LATEST
-from crosspaths.operators.events import crossings
 from crosspaths.operators.interval_index import IntervalIndex, cell_width, spread_over_cells
-from crosspaths.operators.scan import ordered_scan, ready_for_slicing
+from crosspaths.operators.scan import Following, RunningSum, ordered_scan, ready_for_slicing
 from crosspaths.operators.skew import HotKeys
-from crosspaths.operators.windows import MAIN_RULES, Rules, require_exits
+from crosspaths.operators.windows import MAIN_RULES, Rules, case_instants, require_exits
 from crosspaths.sources.scratch import materialize
 
-_STEP_COLUMNS = ["from_ts", "to_ts", "next_ts", "depth", "is_first", "is_hot"]
+_STEP_COLUMNS = ["from_ts", "to_ts", "next_ts", "depth", "is_first"]
 _LENGTH_COLUMNS = ["covered_before", "weighted_before"]
 
 # Running lengths at a station with a wild clock outgrow 64 bits long before any one stay does.
@@ -124,27 +123,7 @@ def coverage_steps(case_events: DataFrame, hot: HotKeys, rules: Rules = MAIN_RUL
     The i-th window lies between the i-th entry and the i-th exit, in either order. So it is open
     while exactly one of the two has happened, and the depth is the difference of the two counts.
     """
-    instants = (
-        crossings(case_events)
-        .groupBy("station_id", F.col("ts").alias("from_ts"))
-        .agg(
-            F.count_if(F.col("kind") == ENTRY).alias("enters"),
-            F.count_if(F.col("kind") == EXIT).alias("exits"),
-            # As an aggregate, the flag picks hot rows from this shuffle instead of a second scan.
-            F.bool_or(F.lit(False) if hot.stations is None else hot.stations).alias("is_hot"),
-        )
-        .withColumn("one", F.lit(1))
-    )
-    counted = ordered_scan(
-        instants,
-        ["station_id"],
-        ["from_ts"],
-        _hot_steps(hot),
-        running={"entered": "enters", "exited": "exits"},
-        total={"n_entries": "enters", "n_exits": "exits", "n_instants": "one"},
-        following={"next_instant": "from_ts"},
-        one_row_per_time=True,
-    )
+    counted = case_instants(case_events, hot)
     n_entries, n_exits = F.col("n_entries"), F.col("n_exits")
     if rules.missing_exits == "error":
         counted = require_exits(counted, n_exits < n_entries)
@@ -170,7 +149,6 @@ def coverage_steps(case_events: DataFrame, hot: HotKeys, rules: Rules = MAIN_RUL
         F.abs(starts_before - ends_before).alias("depth_before"),
         (starts_before + ends_before == 0).alias("is_first"),
         cell_width(F.col("n_instants")).alias("cell_width"),
-        "is_hot",
     )
 
 
@@ -182,18 +160,14 @@ def covered_spans(case_events: DataFrame, hot: HotKeys, rules: Rules = MAIN_RULE
         ready_for_slicing(steps, hot.stations),
         ["station_id"],
         ["from_ts"],
-        _hot_steps(hot),
-        following={"next_edge": "from_ts"},
+        hot.stations,
+        next_edge=Following("from_ts"),
         one_row_per_time=True,
     )
     to_ts = F.when(closes, F.col("from_ts")).otherwise(F.coalesce("next_edge", F.lit(LATEST)))
     return edges.where(opens).select("station_id", "from_ts", to_ts.alias("to_ts"))
 
 
-def _hot_steps(hot: HotKeys) -> Column | None:
-    return None if hot.stations is None else F.col("is_hot")
-
-
 def _entry_instant() -> Column:
     """A stay's entry, moved up to the station's first step so that some step always holds it."""
     return F.greatest("enter_ts", "covered_from")
@@ -216,8 +190,9 @@ def _with_running_lengths(steps: DataFrame, hot: HotKeys) -> DataFrame:
         steps.withColumns({"covered": covered, "weighted": weighted}),
         ["station_id"],
         ["from_ts"],
-        _hot_steps(hot),
-        running={"covered_after": "covered", "weighted_after": "weighted"},
+        hot.stations,
+        covered_after=RunningSum("covered"),
+        weighted_after=RunningSum("weighted"),
         one_row_per_time=True,
     )
     return summed.select(

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosspaths.operators.events import identified, seed_events
+from crosspaths.operators.events import TIMELINE, identified, seed_events
 from crosspaths.operators.interval_index import IntervalIndex
 from crosspaths.operators.joins import join_on
+from crosspaths.operators.scan import Following, RunningMax, ordered_scan
 from crosspaths.operators.skew import HotKeys, find_hot_keys
 from crosspaths.operators.stays import counted_stays
 
@@ -31,6 +32,32 @@ def clipped(stays: DataFrame, start: Column | None = None, end: Column | None =
     return stays.where(F.col("enter_ts") <= F.col("exit_ts"))
 
 
+def first_meetings(stays: DataFrame, others: DataFrame, hot: HotKeys) -> DataFrame:
+    """For each of ``stays`` that meets any of ``others``: ``(station_id, person_id, first_ts)``.
+
+    One sweep in order of arrival answers this without pairs, however many stays both sides have:
+    either one of the others is still there when a stay begins, or the next of them comes in time.
+    """
+    arrivals = others.select(
+        "station_id",
+        "enter_ts",
+        F.col("enter_ts").alias("other_enter_ts"),
+        F.col("exit_ts").alias("other_exit_ts"),
+    )
+    asked = stays.select(*TIMELINE, "enter_ts", "exit_ts")
+    swept = ordered_scan(
+        asked.unionByName(arrivals, allowMissingColumns=True),
+        ["station_id"],
+        ["enter_ts"],
+        hot.stations,
+        occupied_until=RunningMax("other_exit_ts"),
+        next_arrival=Following("other_enter_ts"),
+    )
+    on_arrival = F.when(F.col("occupied_until") >= F.col("enter_ts"), F.col("enter_ts"))
+    first_ts = F.coalesce(on_arrival, "next_arrival").alias("first_ts")
+    return swept.where(first_ts <= F.col("exit_ts")).select(*TIMELINE, first_ts)
+
+
 def as_case_intervals(case_stays: DataFrame, *carry: str) -> DataFrame:
     """Cases' distinct stays as ``(station_id, case_id, from_ts, to_ts, case_copies)``."""
     return case_stays.groupBy(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.operators.events import entries
-from crosspaths.operators.scan import ordered_scan
+from crosspaths.operators.scan import Following, ordered_scan
 from crosspaths.operators.skew import HotKeys, find_hot_keys, without_hot_copies
 
 
@@ -21,7 +21,8 @@ def moves(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         ["person_id"],
         ["ts", "station_id"],
         hot.people,
-        following={"to_station_id": "station_id", "to_ts": "ts"},
+        to_station_id=Following("station_id"),
+        to_ts=Following("ts"),
     )
     return route.where(F.col("to_station_id") != F.col("station_id")).select(
         "person_id",

@@ -1,8 +1,14 @@
-"""Window calculations along time that split a hot key over many tasks."""
+"""Window calculations along time that split a hot key over many tasks.
+
+A plain window sorts all rows of a key in one task. Here a hot key is cut into slices of time that
+are sorted independently, and one summary row per slice carries values across the cuts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,20 +16,95 @@ from pyspark.sql import functions as F
 from crosspaths.functions.times import HOUR, MINUTE, int_div
 from crosspaths.sources.scratch import materialize
 
-_NONE: Mapping[str, str] = {}
 _KEY_HASH = "_key_hash"
 
 
-def sorted_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, WindowSpec]:
-    """Shuffle ``rows`` by ``keys`` and give the window along each group.
+@dataclass(frozen=True)
+class Measure(ABC):
+    """Something worked out from the column ``source`` along a key's rows."""
 
-    The window leads with a hash of the keys, because Spark's sort compares eight bytes of its
-    first column before it fetches whole rows, and ids often agree in those.
-    """
-    grouped = rows.repartition(*keys).withColumn(_KEY_HASH, F.xxhash64(*keys))
-    return grouped, Window.partitionBy(_KEY_HASH, *keys).orderBy(*order)
+    source: str
+
+    @abstractmethod
+    def over(self, along: WindowSpec) -> Column:
+        """The value for a row, from the rows of its own window."""
+
+    @abstractmethod
+    def summary(self, position: Column) -> Column:
+        """The aggregate that stands for a whole slice, whose rows ``position`` orders."""
+
+    def carried(self, across: WindowSpec) -> Column:
+        """What the other slices contribute to a slice, when ``source`` holds their summaries."""
+        return self.over(across)
+
+    def combined(self, local: Column, carried: Column) -> Column:
+        """The value for a row, given that within its slice and what was carried, if anything."""
+        return F.coalesce(local, carried)
+
+
+class RunningSum(Measure):
+    """The sum up to and including the row, of a column without nulls."""
+
+    def over(self, along: WindowSpec) -> Column:
+        return F.sum(self.source).over(_up_to(along, Window.currentRow))
+
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.source)
+
+    def carried(self, across: WindowSpec) -> Column:
+        return F.sum(self.source).over(_up_to(across, -1))
+
+    def combined(self, local: Column, carried: Column) -> Column:
+        return local + F.coalesce(carried, F.lit(0))
+
+
+class RunningMax(Measure):
+    """The largest value up to and including the row."""
+
+    def over(self, along: WindowSpec) -> Column:
+        return F.max(self.source).over(_up_to(along, Window.currentRow))
+
+    def summary(self, position: Column) -> Column:
+        return F.max(self.source)
+
+    def carried(self, across: WindowSpec) -> Column:
+        return F.max(self.source).over(_up_to(across, -1))
+
+    def combined(self, local: Column, carried: Column) -> Column:
+        return F.greatest(local, carried)
+
+
+class Total(Measure):
+    """The sum over the whole key."""
+
+    def over(self, along: WindowSpec) -> Column:
+        return F.sum(self.source).over(_up_to(along, Window.unboundedFollowing))
+
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.source)
+
+    def combined(self, local: Column, carried: Column) -> Column:
+        return F.coalesce(carried, local)
+
+
+class Previous(Measure):
+    """The value in the row before, of a column without nulls."""
+
+    def over(self, along: WindowSpec) -> Column:
+        return F.lag(self.source).over(along)
+
+    def summary(self, position: Column) -> Column:
+        return F.max_by(self.source, position)
+
+
+class Following(Measure):
+    """The nearest later value that is not null."""
+
+    def over(self, along: WindowSpec) -> Column:
+        return F.expr(f"lead(`{self.source}`) IGNORE NULLS").over(along)
+
+    def summary(self, position: Column) -> Column:
+        return F.min_by(self.source, F.when(F.col(self.source).isNotNull(), position))
 
 
 def ordered_scan(
@@ -32,48 +113,38 @@ def ordered_scan(
     order: Sequence[str],
     hot: Column | None,
     *,
-    running: Mapping[str, str] = _NONE,
-    total: Mapping[str, str] = _NONE,
-    previous: Mapping[str, str] = _NONE,
-    following: Mapping[str, str] = _NONE,
     one_row_per_time: bool = False,
+    **measures: Measure,
 ) -> DataFrame:
-    """Add columns computed along each key's rows in ``order``, whose first column is a time.
+    """Add a column per measure, taken along each key's rows in ``order``.
 
-    Each mapping leads from a new column to the never-null column that it is taken from:
-    ``running`` sums up to and including the row, ``total`` sums over the whole key, and
-    ``previous`` and ``following`` read the neighbouring row (null at the ends).
-
-    Keys for which ``hot`` holds are cut into slices of time that are sorted independently. One
-    summary row per slice carries sums and neighbours across the cuts, so the result is that of a
-    plain window over the key. Slices last a minute, or an hour if the caller promises
-    ``one_row_per_time`` within a key.
+    The first column of ``order`` is a never-null time. Keys for which ``hot`` holds are sliced by
+    the minute, or by the hour if the caller promises ``one_row_per_time`` within a key. The result
+    is that of a plain window either way.
     """
     if hot is None:
         grouped, along = sorted_groups(rows, keys, order)
-        wanted = _window_columns(along, running, total, previous, following)
-        return grouped.withColumns(wanted).drop(_KEY_HASH)
+        values = {name: measure.over(along) for name, measure in measures.items()}
+        return grouped.withColumns(values).drop(_KEY_HASH)
 
     slice_no = int_div(F.col(order[0]), HOUR if one_row_per_time else MINUTE)
     sliced = rows.withColumn("_slice", F.when(hot, slice_no))
-    carries = _slice_carries(sliced.where(hot), keys, order, running, total, previous, following)
-
-    # A carry row has no time, so it sorts to the front of its slice.
+    carries = _slice_carries(sliced.where(hot), keys, order, measures)
     grouped, along = sorted_groups(
         sliced.unionByName(carries, allowMissingColumns=True), [*keys, "_slice"], order
     )
-    local = _window_columns(along, running, total, previous, following)
-    scanned = grouped.withColumns({**local, "_outside": F.first("_carry").over(_so_far(along))})
-    outside = F.col("_outside")
-    completed = {
-        **{name: F.col(name) + F.coalesce(outside[name], F.lit(0)) for name in running},
-        **{name: F.coalesce(outside[name], name) for name in total},
-        **{name: F.coalesce(name, outside[name]) for name in (*previous, *following)},
+    # A carry row has no time, so it sorts to the front of its slice.
+    carried = F.first("_carry").over(_up_to(along, Window.currentRow))
+    local = {name: measure.over(along) for name, measure in measures.items()}
+    values = {
+        name: measure.combined(F.col(name), F.col("_carried")[name])
+        for name, measure in measures.items()
     }
     return (
-        scanned.where(F.col("_carry").isNull())
-        .withColumns(completed)
-        .drop("_slice", "_carry", "_outside", _KEY_HASH)
+        grouped.withColumns({**local, "_carried": carried})
+        .where(F.col("_carry").isNull())
+        .withColumns(values)
+        .drop("_slice", "_carry", "_carried", _KEY_HASH)
     )
 
 
@@ -82,46 +153,33 @@ def ready_for_slicing(rows: DataFrame, hot: Column | None) -> DataFrame:
     return rows if hot is None else materialize(rows, "scan-input")
 
 
-def _so_far(along: WindowSpec) -> WindowSpec:
-    return along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def sorted_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, WindowSpec]:
+    """Shuffle ``rows`` by ``keys`` and give the window along each group.
+
+    The window leads with a hash of the keys, because Spark's sort compares eight bytes of its
+    first column before it fetches whole rows, and ids often agree in those.
+    """
+    grouped = rows.repartition(*keys).withColumn(_KEY_HASH, F.xxhash64(*keys))
+    return grouped, Window.partitionBy(_KEY_HASH, *keys).orderBy(*order)
 
 
-def _window_columns(
-    along: WindowSpec,
-    running: Mapping[str, str],
-    total: Mapping[str, str],
-    previous: Mapping[str, str],
-    following: Mapping[str, str],
-) -> dict[str, Column]:
-    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return {
-        **{name: F.sum(source).over(_so_far(along)) for name, source in running.items()},
-        **{name: F.sum(source).over(whole) for name, source in total.items()},
-        **{name: F.lag(source).over(along) for name, source in previous.items()},
-        **{name: F.lead(source).over(along) for name, source in following.items()},
-    }
+def _up_to(along: WindowSpec, last_row: int) -> WindowSpec:
+    return along.rowsBetween(Window.unboundedPreceding, last_row)
 
 
 def _slice_carries(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    running: Mapping[str, str],
-    total: Mapping[str, str],
-    previous: Mapping[str, str],
-    following: Mapping[str, str],
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
     """One row per slice, whose ``_carry`` holds what the key's other slices contribute."""
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = sliced.groupBy(*keys, "_slice").agg(
-        *(F.sum(source).alias(name) for name, source in {**running, **total}.items()),
-        *(F.max_by(source, position).alias(name) for name, source in previous.items()),
-        *(F.min_by(source, position).alias(name) for name, source in following.items()),
+        *(measure.summary(position).alias(name) for name, measure in measures.items())
     )
-    across = _window_columns(
-        Window.partitionBy(*keys).orderBy("_slice"),
-        *({name: name for name in wanted} for wanted in (running, total, previous, following)),
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    carried = (
+        replace(measure, source=name).carried(across).alias(name)
+        for name, measure in measures.items()
     )
-    across.update({name: across[name] - F.col(name) for name in running})
-    carry = F.struct(*(value.alias(name) for name, value in across.items()))
-    return summaries.select(*keys, "_slice", carry.alias("_carry"))
+    return summaries.select(*keys, "_slice", F.struct(*carried).alias("_carry"))

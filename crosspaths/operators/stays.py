@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crosspaths.functions.parsing import ENTRY, EXIT
 from crosspaths.functions.times import MINUTE, int_div, seconds_between
 from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, crossings, identified, timed
-from crosspaths.operators.scan import ordered_scan, sorted_groups
+from crosspaths.operators.scan import Following, Previous, RunningSum, ordered_scan, sorted_groups
 from crosspaths.operators.skew import HotKeys, find_hot_keys, shuffle_partitions, without_hot_copies
 
 STAY_COLUMNS = [*TIMELINE, "stay_no", "enter_ts", "exit_ts"]
@@ -83,8 +83,8 @@ def _pair_long_timelines(times: DataFrame) -> DataFrame:
         TIMELINE,
         ["enter_ts"],
         F.lit(True),
-        running={"n_so_far": "n_here"},
-        following={"next_ts": "enter_ts"},
+        n_so_far=RunningSum("n_here"),
+        next_ts=Following("enter_ts"),
         one_row_per_time=True,
     )
     n_before = F.col("n_so_far") - F.col("n_here")
@@ -127,8 +127,8 @@ def with_neighbours(stays: DataFrame, hot: HotKeys) -> DataFrame:
         TIMELINE,
         ["enter_ts", "stay_no"],
         hot.timelines,
-        previous={"previous_exit_ts": "exit_ts"},
-        following={"next_enter_ts": "enter_ts"},
+        previous_exit_ts=Previous("exit_ts"),
+        next_enter_ts=Following("enter_ts"),
     )
 
 
@@ -144,7 +144,7 @@ def merged_stays(events: DataFrame, max_gap: int = 5 * MINUTE) -> DataFrame:
         TIMELINE,
         ["enter_ts", "stay_no"],
         hot.timelines,
-        previous={"previous_exit_ts": "exit_ts"},
+        previous_exit_ts=Previous("exit_ts"),
     )
     gap = seconds_between(F.col("previous_exit_ts"), F.col("enter_ts"))
     starts_visit = F.col("previous_exit_ts").isNull() | (gap > max_gap)
@@ -153,7 +153,7 @@ def merged_stays(events: DataFrame, max_gap: int = 5 * MINUTE) -> DataFrame:
         TIMELINE,
         ["enter_ts", "stay_no"],
         hot.timelines,
-        running={"visit_no": "starts_visit"},
+        visit_no=RunningSum("starts_visit"),
     )
     return (
         numbered.groupBy(*TIMELINE, "visit_no")
@@ -179,8 +179,10 @@ def repaired_stays(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         TIMELINE,
         ["ts", "kind"],
         hot.timelines,
-        previous={"previous_ts": "ts", "previous_kind": "kind"},
-        following={"next_ts": "ts", "next_kind": "kind"},
+        previous_ts=Previous("ts"),
+        previous_kind=Previous("kind"),
+        next_ts=Following("ts"),
+        next_kind=Following("kind"),
     )
     # Equal events are neighbours: the last copy speaks for an entry, the first for an exit.
     is_entry = F.col("kind") == ENTRY

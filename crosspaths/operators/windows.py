@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from crosspaths.functions.parsing import ENTRY, EXIT
 from crosspaths.operators.events import crossings, split_enter_exit
-from crosspaths.operators.scan import ordered_scan
+from crosspaths.operators.scan import Following, RunningSum, Total, ordered_scan
 from crosspaths.operators.skew import HotKeys, find_hot_keys
+from crosspaths.operators.stays import one_row_per_copy
 
 MISSING_EXIT_CHOICES = ("open", "drop", "error")
 
@@ -51,6 +52,38 @@ def require_exits(rows: DataFrame, is_missing: Column) -> DataFrame:
     return rows.where(F.assert_true(~is_missing, message).isNull())
 
 
+def case_instants(case_events: DataFrame, hot: HotKeys) -> DataFrame:
+    """One row per station and instant ``from_ts`` at which cases entered or left it.
+
+    ``enters`` and ``exits`` count the instant's events, ``entered`` and ``exited`` all up to it,
+    and ``n_entries``, ``n_exits`` and ``n_instants`` those of the station. ``next_instant`` is
+    null on a station's last row.
+    """
+    instants = (
+        crossings(case_events)
+        .groupBy("station_id", F.col("ts").alias("from_ts"))
+        .agg(
+            F.count_if(F.col("kind") == ENTRY).alias("enters"),
+            F.count_if(F.col("kind") == EXIT).alias("exits"),
+            # As an aggregate, the flag picks hot rows from this shuffle instead of a second scan.
+            F.bool_or(F.lit(False) if hot.stations is None else hot.stations).alias("is_hot"),
+        )
+    )
+    return ordered_scan(
+        instants.withColumn("one", F.lit(1)),
+        ["station_id"],
+        ["from_ts"],
+        None if hot.stations is None else F.col("is_hot"),
+        entered=RunningSum("enters"),
+        exited=RunningSum("exits"),
+        n_entries=Total("enters"),
+        n_exits=Total("exits"),
+        n_instants=Total("one"),
+        next_instant=Following("from_ts"),
+        one_row_per_time=True,
+    )
+
+
 def exposure_windows(
     case_events: DataFrame, missing_exits: str = "open", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -61,39 +94,27 @@ def exposure_windows(
     """
     rules = Rules(missing_exits=missing_exits)
     hot = hot or find_hot_keys(case_events)
-    is_entry = F.col("kind") == ENTRY
-    marked = crossings(case_events).select(
-        "station_id",
-        "ts",
-        "kind",
-        is_entry.cast("int").alias("enters"),
-        (~is_entry).cast("int").alias("exits"),
-    )
-    numbered = ordered_scan(
-        marked,
-        ["station_id"],
-        ["ts"],
-        hot.stations,
-        running={"entry_no": "enters", "exit_no": "exits"},
-        total={"n_entries": "enters", "n_exits": "exits"},
-    )
-
-    def serves_as(column: str, window_no: Column) -> Column:
-        return F.struct(F.lit(column).alias("role"), window_no.alias("window_no"))
-
     surplus = F.greatest(F.col("n_exits") - F.col("n_entries"), F.lit(0))
-    roles = F.when(is_entry, F.array(serves_as("start_ts", F.col("entry_no")))).otherwise(
-        F.array(
-            serves_as("end_ts", F.col("exit_no")),
-            serves_as("trimmed_end_ts", F.col("exit_no") - surplus),
-        )
+    # For each bound: how many windows an instant supplies it to, and the number of the last one.
+    supplies = {
+        "start_ts": (F.col("enters"), F.col("entered")),
+        "end_ts": (F.col("exits"), F.col("exited")),
+        "trimmed_end_ts": (F.col("exits"), F.col("exited") - surplus),
+    }
+    runs = [
+        F.struct(F.lit(bound).alias("bound"), n.alias("copies"), (last - n + 1).alias("window_no"))
+        for bound, (n, last) in supplies.items()
+    ]
+    supplied = (
+        case_instants(case_events, hot)
+        .select("station_id", "from_ts", "n_entries", F.inline(F.array(*runs)))
+        .where(F.col("copies") > 0)
     )
     bounds = [
-        F.max(F.when(F.col("role") == column, F.col("ts"))).alias(column)
-        for column in ("start_ts", "end_ts", "trimmed_end_ts")
+        F.max(F.when(F.col("bound") == bound, F.col("from_ts"))).alias(bound) for bound in supplies
     ]
     windows = (
-        numbered.select("station_id", "ts", "n_entries", F.inline(roles))
+        one_row_per_copy(supplied, "window_no", spread=hot.stations is not None)
         .where(F.col("window_no").between(1, F.col("n_entries")))
         .groupBy("station_id", "window_no")
         .agg(*bounds)

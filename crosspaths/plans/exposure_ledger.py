@@ -70,7 +70,8 @@ class ExposureLedger:
 
         with scratch_scope(self.spark):
             hot = find_hot_keys(log)
-            case_events = keep_matching(seed_events(log, self.seeds), fresh, "station_id")
+            touched = fresh.select("station_id").distinct()
+            case_events = keep_matching(seed_events(log, self.seeds), touched, "station_id")
             coverage = Coverage.of_events(case_events, hot)
             now = coverage.first_exposure(coverage.index.located_stays(affected(log), hot))
             changes = _changes(affected(self.exposures.read()), now)

@@ -6,7 +6,7 @@ Each query returns what the job wrote, read back from the files.
 from __future__ import annotations
 
 from contextlib import suppress
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from crosspaths.queries.definitions import (
     tracing_sql,
 )
 from crosspaths.sources import csv_files, id_lists, schemas
-from crosspaths.sources.scratch import scratch_path
+from crosspaths.sources.scratch import scratch_path, scratch_scope
 from crosspaths.sources.tables import Tables
 
 
@@ -68,7 +68,9 @@ def _written_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def _trace_files(tables: Tables, rules: Rules) -> DataFrame:
     spark, paths = tables.spark, _list_paths(tables.spark)
-    run_tracing_job(spark, _log_files(tables), _seed_files(tables), *paths.values(), rules=rules)
+    with scratch_scope(spark):
+        inputs = _log_files(tables), _seed_files(tables)
+        run_tracing_job(spark, *inputs, *paths.values(), rules=rules)
     return _written_lines(spark, paths).drop("run_no")
 
 
@@ -149,10 +151,11 @@ def tracing_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             raise InterruptedError("stopped for the drill")
 
     tables, paths = Tables(spark, data_dir), _list_paths(spark)
-    run = partial(run_tracing_job, spark, _log_files(tables), _seed_files(tables), *paths.values())
-    with suppress(InterruptedError):
-        run(on_progress=stop_at_second_list)
-    run(resume=True)
+    with scratch_scope(spark):
+        inputs = _log_files(tables), _seed_files(tables)
+        with suppress(InterruptedError):
+            run_tracing_job(spark, *inputs, *paths.values(), on_progress=stop_at_second_list)
+        run_tracing_job(spark, *inputs, *paths.values(), resume=True)
     return _written_lines(spark, paths)
 
 
@@ -166,8 +169,9 @@ FROM colocated c"""
 def tracing_job_two_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both carriers' logs traced as one, so that a case on either exposes people on both."""
     tables, paths = Tables(spark, data_dir), _list_paths(spark)
-    logs = [_log_files(tables), _second_carrier_files(tables)]
-    run_tracing_job(spark, logs, _seed_files(tables), *paths.values())
+    with scratch_scope(spark):
+        logs = [_log_files(tables), _second_carrier_files(tables)]
+        run_tracing_job(spark, logs, _seed_files(tables), *paths.values())
     colocated, contacts = (id_lists.read_id_list(spark, path) for path in paths.values())
     return flag_matching(colocated, contacts, "person_id", name="is_contact")
 
@@ -184,4 +188,5 @@ FROM log"""
 def log_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the log's size and time extent and on how much of it the cases touch."""
     tables, out = Tables(spark, data_dir), f"{scratch_path(spark, 'exploration')}/findings"
-    return run_exploration_job(spark, _log_files(tables), _seed_files(tables), out)
+    with scratch_scope(spark):
+        return run_exploration_job(spark, _log_files(tables), _seed_files(tables), out)

@@ -16,6 +16,7 @@ from crosspaths.plans.health_codes import HealthCodes
 from crosspaths.plans.log_load import LoadedLog
 from crosspaths.plans.retention import StayArchive
 from crosspaths.queries.definitions import (
+    CASES_SQL,
     FEED_SQL,
     LOG_SQL,
     RECORDS_SQL,
@@ -25,7 +26,7 @@ from crosspaths.queries.definitions import (
     tracing_sql,
 )
 from crosspaths.sources.csv_files import write_presence_log
-from crosspaths.sources.scratch import scratch_path
+from crosspaths.sources.scratch import scratch_path, scratch_scope
 from crosspaths.sources.tables import Tables
 
 # 14 March 2022, 00:00 UTC: one week before the end of the exported log.
@@ -48,10 +49,11 @@ FROM dated GROUP BY ALL"""
 
 def log_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load of the CSV log stored and what it set aside, per verdict and day."""
-    files = scratch_path(spark, "log-csv")
-    write_presence_log(Tables(spark, data_dir).presence_log, files)
     loaded = LoadedLog(spark, scratch_path(spark, "loaded-log"))
-    loaded.load(files)
+    with scratch_scope(spark):
+        files = scratch_path(spark, "log-csv")
+        write_presence_log(Tables(spark, data_dir).presence_log, files)
+        loaded.load(files)
     return loaded.summary()
 
 
@@ -92,6 +94,25 @@ def case_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Every state of the log gets its own copy of the stations, so one trace covers all states.
+INCREMENTAL_CONTACTS_SQL = f"""WITH {LOG_SQL}, {FEED_SQL}, {CASES_SQL},
+states AS (
+  SELECT batch_no, row_number() OVER (ORDER BY batch_no NULLS FIRST) AS state
+  FROM (SELECT batch_no FROM feed UNION SELECT NULL)),
+copies AS (
+  SELECT struct_pack(state, station_id) AS station_id, ts, kind, person_id
+  FROM states s JOIN (FROM log UNION ALL BY NAME FROM feed) e
+    ON e.batch_no IS NULL OR e.batch_no <= s.batch_no),
+{tracing_sql("copies")},
+lists AS (SELECT DISTINCT station_id.state, person_id FROM hits),
+earlier_lists AS (SELECT state + 1 AS state, person_id FROM lists),
+changes AS (
+  SELECT *, 'added' AS change_type FROM (FROM lists EXCEPT FROM earlier_lists)
+  UNION ALL
+  SELECT *, 'removed' FROM (FROM earlier_lists EXCEPT FROM lists))
+SELECT batch_no, person_id, change_type FROM changes JOIN states USING (state) WHERE state > 1"""
+
+
 def incremental_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who joined or left the contact list with each batch of the feed."""
     tables, folder = Tables(spark, data_dir), scratch_path(spark, "contact-list")

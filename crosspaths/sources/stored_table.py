@@ -78,9 +78,10 @@ class StoredTable:
 
         The stored rows are narrowed first, so only those that are wanted have to be reconciled.
         """
+        keys = wanted.select(*(key_columns or self.key)).distinct()
 
         def scan_wanted(commits: Sequence[Commit]) -> DataFrame:
-            return keep_matching(self._scan(commits), wanted, *(key_columns or self.key))
+            return keep_matching(self._scan(commits), keys, *keys.columns)
 
         return self._resolve(_live(self.commits), scan_wanted)
 

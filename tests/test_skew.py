@@ -13,7 +13,14 @@ from crosspaths.analysis.tracing import contacts
 from crosspaths.functions.times import EARLIEST, LATEST
 from crosspaths.operators.interval_index import IntervalIndex
 from crosspaths.operators.moves import moves
-from crosspaths.operators.scan import ordered_scan
+from crosspaths.operators.scan import (
+    Following,
+    Previous,
+    RunningMax,
+    RunningSum,
+    Total,
+    ordered_scan,
+)
 from crosspaths.operators.skew import HOT_ROWS_SETTING, HotKeys, find_hot_keys
 from crosspaths.operators.stays import repaired_stays, visitor_stays
 from tests.support import bag, events_of, ids, physical_plan, seeds_of, table, visit
@@ -118,7 +125,8 @@ def test_a_sliced_scan_equals_a_plain_one(spark, hot_keys):
         times = [EARLIEST, *sorted(rng.sample(range(-400, 400), 40)), LATEST]
         values = [rng.randrange(-5, 6) for _ in times]
         rows += [(key, ts, value) for ts, value in zip(times, values)]
-        columns = zip(times, values, accumulate(values), [None, *values], [*times[1:], None])
+        running = accumulate(values), accumulate(values, max)
+        columns = zip(times, values, *running, [None, *values], [*times[1:], None])
         expected += [(key, *row, sum(values)) for row in columns]
 
     scanned = ordered_scan(
@@ -126,14 +134,14 @@ def test_a_sliced_scan_equals_a_plain_one(spark, hot_keys):
         ["key"],
         ["ts"],
         hot_keys and F.coalesce("key", F.lit("none")).isin(hot_keys),
-        running={"so_far": "value"},
-        total={"overall": "value"},
-        previous={"before": "value"},
-        following={"next_ts": "ts"},
+        so_far=RunningSum("value"),
+        highest=RunningMax("value"),
+        before=Previous("value"),
+        next_ts=Following("ts"),
+        overall=Total("value"),
     )
 
-    in_order = scanned.select("key", "ts", "value", "so_far", "before", "next_ts", "overall")
-    assert bag(in_order) == bag(expected)
+    assert bag(scanned) == bag(expected)
 
 
 def test_the_interval_join_reports_each_overlapping_pair_exactly_once(spark):

@@ -16,10 +16,9 @@ from crosspaths.plans.feed_merge import MergedEvents
 from crosspaths.plans.health_codes import HealthCodes
 from crosspaths.plans.log_load import LoadedLog
 from crosspaths.plans.retention import StayArchive
-from crosspaths.queries.definitions import CASES_SQL, FEED_SQL, LOG_SQL, tracing_sql
-from crosspaths.queries.upkeep import RETENTION_CUTOFF_TS, incremental_contacts
+from crosspaths.queries.upkeep import RETENTION_CUTOFF_TS
 from crosspaths.sources.tables import Tables
-from tests.support import bag, duck, raw_rows, snapshot, stated, stop_before_commit, visit
+from tests.support import bag, ids, raw_rows, snapshot, stated, stop_before_commit, visit
 from tests.worlds import MONDAY, write_tables
 
 
@@ -28,26 +27,6 @@ def tables(spark, awkward_tables) -> Tables:
     return Tables(spark, awkward_tables)
 
 
-def changes_by_full_traces(folder: str) -> tuple[list[tuple], set]:
-    """Trace the whole log anew after each batch; return the differences and the last list."""
-    with duck(folder) as connection:
-
-        def contacts_with(condition: str) -> set:
-            statement = f"""WITH {LOG_SQL}, {FEED_SQL}, {CASES_SQL},
-                so_far AS (FROM log UNION ALL BY NAME FROM feed WHERE {condition}),
-                {tracing_sql("so_far")} FROM contacts"""
-            return {person for (person,) in connection.sql(statement).fetchall()}
-
-        changes, before = [], contacts_with("false")
-        batches = connection.sql("SELECT DISTINCT batch_no FROM presence_feed ORDER BY 1")
-        for (batch_no,) in batches.fetchall():
-            after = contacts_with(f"batch_no <= {batch_no}")
-            changes += [(batch_no, person, "added") for person in after - before]
-            changes += [(batch_no, person, "removed") for person in before - after]
-            before = after
-    return changes, before
-
-
 def test_a_load_takes_in_each_file_once_even_across_a_stop(spark, tmp_path):
     # The unusable rows are made up for the test.
     inbox, store = tmp_path / "in box", str(tmp_path / "store")
@@ -104,12 +83,6 @@ def test_the_registry_ignores_the_order_and_repetition_of_deliveries(tables, tmp
     assert bag(registry.rejected.read()) == bag(unusable)
 
 
-def test_the_announced_changes_are_those_between_full_traces(spark, small_sample):
-    changes, _ = changes_by_full_traces(small_sample)
-
-    assert bag(incremental_contacts(spark, small_sample)) == bag(changes)
-
-
 def test_a_restart_of_the_contact_list_loses_and_repeats_no_change(spark, tmp_path):
     # Batch 1 closes the case's open window, batch 2 shifts a visitor's pairs, and batch 5 brings
     # the case to a station whose visitors are already in the history.
@@ -134,10 +107,16 @@ def test_a_restart_of_the_contact_list_loses_and_repeats_no_change(spark, tmp_pa
             update()
     contact_list = update()
 
-    changes, final = changes_by_full_traces(folder)
-    assert {(1, "p", "removed"), (1, None, "removed"), (2, "p", "added")} < set(changes)
-    assert bag(contact_list.changes()) == bag(changes)
-    assert bag(contact_list.current()) == bag(zip(final))
+    assert bag(contact_list.changes()) == bag(
+        [
+            (1, "s", "added"),
+            (1, "p", "removed"),
+            (1, None, "removed"),
+            (2, "p", "added"),
+            (5, "q", "added"),
+        ]
+    )
+    assert ids(contact_list.current()) == "p q s"
 
 
 def test_codes_survive_a_stop_and_a_second_update_changes_nothing(tables, tmp_path):
