@@ -22,7 +22,12 @@ from crosspaths.plans.tracing_job import run_tracing_job
 from crosspaths.queries.catalog import QUERIES
 from crosspaths.session import build_session
 from crosspaths.sources import filesystem, schemas
-from crosspaths.sources.csv_files import read_presence_log, read_seed_list, write_single_csv
+from crosspaths.sources.csv_files import (
+    LogFiles,
+    read_presence_log,
+    read_seed_list,
+    write_single_csv,
+)
 from crosspaths.sources.filesystem import published
 from crosspaths.sources.scratch import scratch_scope
 from crosspaths.sources.tables import Tables
@@ -65,32 +70,32 @@ def _trace(spark: SparkSession, args: Namespace) -> None:
     """Write the co-located list and the contact list."""
     run_tracing_job(
         spark,
-        [args.log, *args.also_log],
+        [LogFiles(path, args.strict, args.multiline) for path in (args.log, *args.also_log)],
         args.infected,
         args.colocated_out,
         args.contacts_out,
         rules=Rules(tolerant=args.tolerant, missing_exits=args.missing_exits),
         resume=args.resume,
-        strict=args.strict,
         single_file=not args.part_files,
     )
 
 
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Profile a log and extract the stations and rows that the cases touch."""
-    run_exploration_job(spark, args.log, args.infected, args.out, show_preview=args.preview).show()
+    log = LogFiles(args.log, args.strict, args.multiline)
+    run_exploration_job(spark, log, args.infected, args.out, show_preview=args.preview).show()
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the cases' log rows as one CSV file with a header."""
-    rows = seed_events(read_presence_log(spark, args.log), read_seed_list(spark, args.infected))
+    raw_log = read_presence_log(spark, args.log, strict=args.strict, multiline=args.multiline)
     with published(spark, args.out) as draft:
-        write_single_csv(rows, draft)
+        write_single_csv(seed_events(raw_log, read_seed_list(spark, args.infected)), draft)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load new log files into a typed table, setting unusable rows aside."""
-    LoadedLog(spark, args.store).load(args.log)
+    LoadedLog(spark, args.store).load(LogFiles(args.log, args.strict, args.multiline))
 
 
 def _merge_feed(spark: SparkSession, args: Namespace) -> None:
@@ -163,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(argument, choices=values, metavar=argument, help="%(choices)s")
         for path in paths:
             options.add_argument(path, help=_PATHS[path])
+        if "log" in paths:
+            options.add_argument("--strict", action="store_true", help="insist on four fields")
+            options.add_argument("--multiline", action="store_true", help="allow quoted newlines")
         return options
 
     trace = command("trace", _trace, "log", "infected", "colocated_out", "contacts_out")
@@ -175,7 +183,6 @@ def _parser() -> argparse.ArgumentParser:
         help="what becomes of a case's entry without an exit (default: %(default)s)",
     )
     trace.add_argument("--resume", action="store_true", help="keep a list that is already finished")
-    trace.add_argument("--strict", action="store_true", help="fail on a line without four fields")
     trace.add_argument("--part-files", action="store_true", help="write each list in parallel")
 
     explore = command("explore", _explore, "log", "infected", "out")

@@ -32,14 +32,14 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
 
     contracted, gained = ties, 0
     for level in count():
-        picks, totals = materialize_with_totals(
-            _picks(contracted, total_weight), "picks", gain=_exact_sum(F.col("gain"))
+        picks = materialize(_picks(contracted, total_weight), "picks")
+        mergers, totals = materialize_with_totals(
+            _mergers(picks, total_weight, level), "mergers", gain=_exact_sum(F.col("gain"))
         )
+        members = _relabelled(members, "group", mergers)
         gained += totals["gain"]
         if totals["gain"] <= _WORTHWHILE_SHARE * gained:
             break
-        mergers = materialize(_mergers(picks, total_weight, level), "mergers")
-        members = _relabelled(members, "group", mergers)
         contracted = _relabelled(_relabelled(contracted, "node", mergers), "other", mergers)
         contracted = materialize(_summed(contracted), "ties")
 
@@ -78,8 +78,8 @@ def _volumes(ties: DataFrame) -> DataFrame:
 
 
 def _relabelled(rows: DataFrame, column: str, mergers: DataFrame) -> DataFrame:
-    joined = join_on(rows, mergers.toDF(column, "_host"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_host", column)).drop("_host")
+    joined = join_on(rows, mergers.select(F.col("node").alias(column), "host"), [column], "left")
+    return joined.withColumn(column, F.coalesce("host", column)).drop("host")
 
 
 def _picks(ties: DataFrame, total_weight: float) -> DataFrame:
@@ -107,7 +107,7 @@ def _picks(ties: DataFrame, total_weight: float) -> DataFrame:
 
 
 def _mergers(picks: DataFrame, total_weight: float, level: int) -> DataFrame:
-    """Decide which picks are carried out, as ``(node, host)``.
+    """Decide which picks are carried out, as ``(node, host, gain)``.
 
     Mutual picks merge. Another node follows its pick if that is such a pair, if nobody follows
     the node itself, or if a coin says so, which breaks up long chains. It stays out if the other
@@ -128,7 +128,7 @@ def _mergers(picks: DataFrame, total_weight: float, level: int) -> DataFrame:
     crowding = F.col("volume") * (F.col("crowd") - F.col("volume")) / (2 * total_weight)
     host = F.when(joins_pair, F.least("other", "others_pick")).otherwise(F.col("other"))
     carried_out = mutual | ((joins_pair | free) & (F.col("gain") > crowding))
-    return context.where(carried_out).select("node", host.alias("host"))
+    return context.where(carried_out).select("node", host.alias("host"), "gain")
 
 
 def _best_groups(ties: DataFrame, members: DataFrame, total_weight: float) -> DataFrame:

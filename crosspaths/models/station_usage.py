@@ -37,7 +37,7 @@ def arrival_profiles(events: DataFrame, min_entries: int) -> DataFrame:
 
 
 def station_usage_clusters(
-    events: DataFrame, n_clusters: int = 4, min_entries: int = 30, n_starts: int = 4
+    events: DataFrame, n_clusters: int = 4, min_entries: int = 30, n_starts: int = 3
 ) -> DataFrame:
     """Add a ``cluster_no`` to the arrival profiles, by the best of several k-means runs."""
     profiles = materialize(arrival_profiles(events, min_entries), "profiles")

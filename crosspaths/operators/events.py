@@ -65,7 +65,7 @@ def distinct_seeds(seeds: DataFrame) -> DataFrame:
 
 def seed_events(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """The rows of the listed people."""
-    return keep_matching(events, named(seeds), "person_id")
+    return keep_matching(named(events), seeds, "person_id")
 
 
 def of_non_cases(rows: DataFrame, seeds: DataFrame) -> DataFrame:

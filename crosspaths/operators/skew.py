@@ -62,7 +62,8 @@ def find_hot_keys(events: DataFrame) -> HotKeys:
     )
 
     def predicate(column: str) -> Column | None:
-        if len(frequent) > _MAX_NAMED_KEYS and column >= frequent[-1]["column"]:
+        cut_short = len(frequent) > _MAX_NAMED_KEYS and column >= frequent[-1]["column"]
+        if cut_short:
             return F.lit(True)
         ids = [row["id"] for row in frequent if row["column"] == column]
         if not ids:

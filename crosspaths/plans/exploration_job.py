@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from crosspaths.operators.events import (
     normalize_events,
     with_case_flag,
 )
-from crosspaths.sources.csv_files import read_presence_log, read_seed_list
+from crosspaths.sources.csv_files import LogFiles, read_logs, read_seed_list
 from crosspaths.sources.filesystem import published
 from crosspaths.sources.scratch import materialize, scratch_scope
 
@@ -22,12 +20,7 @@ PREVIEW_ROWS = 5
 
 
 def run_exploration_job(
-    spark: SparkSession,
-    log_paths: str | Sequence[str],
-    seeds_path: str,
-    out: str,
-    *,
-    show_preview: bool = False,
+    spark: SparkSession, log: LogFiles, seeds_path: str, out: str, *, show_preview: bool = False
 ) -> DataFrame:
     """Profile a log in two scans, write the findings to the new folder ``out``, return the summary.
 
@@ -35,7 +28,7 @@ def run_exploration_job(
     ``exposed_rows`` (everyone's typed rows at those stations). Log rows hold phone numbers, so the
     first few are printed only with ``show_preview``.
     """
-    raw_log = read_presence_log(spark, log_paths)
+    raw_log = read_logs(spark, [log])
     events = normalize_events(raw_log)
     cases = distinct_seeds(read_seed_list(spark, seeds_path))
     with published(spark, out) as draft, scratch_scope(spark):

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosspaths.operators.validation import LOADED, judged, unusable_rows, usable_rows
 from crosspaths.sources import schemas
-from crosspaths.sources.csv_files import read_presence_log
+from crosspaths.sources.csv_files import LogFiles, read_presence_log
 from crosspaths.sources.filesystem import literal_path
 from crosspaths.sources.stored_table import StoredTable
 
@@ -34,11 +32,17 @@ class LoadedLog:
             spark, f"{path}/quarantine", f"{schemas.RAW_LOG}, verdict string, event_date date"
         )
 
-    def load(self, log_paths: str | Sequence[str]) -> None:
+    def load(self, log: LogFiles) -> None:
         """Take in those of the files that are new; repeated rows are kept."""
-        files = read_presence_log(self.spark, log_paths).inputFiles()
-        self._append_new(self.events, files, usable_rows)
-        self._append_new(self.quarantine, files, unusable_rows)
+        files = set(read_presence_log(self.spark, log.path).inputFiles())
+        for table, pick in ((self.events, usable_rows), (self.quarantine, unusable_rows)):
+            new_files = sorted(files.difference(*(commit.sources for commit in table.commits)))
+            if new_files:
+                paths = map(literal_path, new_files)
+                raw_log = read_presence_log(
+                    self.spark, *paths, strict=log.strict, multiline=log.multiline
+                )
+                table.append(f"load-{len(table.commits)}", pick(judged(raw_log)), new_files)
 
     def summary(self) -> DataFrame:
         """Rows and distinct people per ``verdict`` and ``event_date``, counted from storage."""
@@ -49,11 +53,3 @@ class LoadedLog:
             .groupBy("verdict", "event_date")
             .agg(F.count("*").alias("n_rows"), F.count_distinct("person_id").alias("n_people"))
         )
-
-    def _append_new(
-        self, table: StoredTable, files: Sequence[str], pick: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        new_files = sorted(set(files).difference(*(commit.sources for commit in table.commits)))
-        if new_files:
-            raw_log = read_presence_log(self.spark, [literal_path(uri) for uri in new_files])
-            table.append(f"load-{len(table.commits)}", pick(judged(raw_log)), new_files)

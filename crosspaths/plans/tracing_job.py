@@ -13,7 +13,7 @@ from crosspaths.analysis.tracing import colocated_events, contacts
 from crosspaths.operators.events import normalize_events
 from crosspaths.operators.windows import MAIN_RULES, Rules
 from crosspaths.sources import filesystem
-from crosspaths.sources.csv_files import read_presence_log, read_seed_list
+from crosspaths.sources.csv_files import LogFiles, read_logs, read_seed_list
 from crosspaths.sources.filesystem import published
 from crosspaths.sources.id_lists import write_id_list
 from crosspaths.sources.scratch import materialize, scratch_scope
@@ -32,14 +32,13 @@ def _log_progress(list_name: str, state: str) -> None:
 
 def run_tracing_job(
     spark: SparkSession,
-    log_paths: str | Sequence[str],
+    logs: Sequence[LogFiles],
     seeds_path: str,
     colocated_out: str,
     contacts_out: str,
     *,
     rules: Rules = MAIN_RULES,
     resume: bool = False,
-    strict: bool = False,
     single_file: bool = True,
     on_progress: Callable[[str, str], None] = _log_progress,
 ) -> None:
@@ -50,13 +49,12 @@ def run_tracing_job(
     earlier run finished from the same inputs and rules is kept and only the other is written.
     ``on_progress`` is told each list's name and whether it was drafted, finished or kept.
     """
-    log_paths = [log_paths] if isinstance(log_paths, str) else list(log_paths)
     if filesystem.qualified(spark, colocated_out) == filesystem.qualified(spark, contacts_out):
         raise ValueError("the two lists need different output paths")
-    raw_log = read_presence_log(spark, log_paths, strict=strict)
+    raw_log = read_logs(spark, logs)
     seeds = read_seed_list(spark, seeds_path)
     origin = {
-        "log": filesystem.fingerprint(raw_log, log_paths),
+        "log": filesystem.fingerprint(raw_log, [log.path for log in logs]),
         "seeds": filesystem.fingerprint(seeds, [seeds_path]),
         **asdict(rules),
     }

@@ -31,10 +31,8 @@ from crosspaths.sources.scratch import scratch_path, scratch_scope
 from crosspaths.sources.tables import Tables
 
 
-def _log_files(tables: Tables) -> str:
-    path = scratch_path(tables.spark, "log-csv")
-    csv_files.write_presence_log(tables.presence_log, path)
-    return path
+def _log_files(tables: Tables) -> csv_files.LogFiles:
+    return csv_files.write_presence_log(tables.presence_log, scratch_path(tables.spark, "log-csv"))
 
 
 def _seed_files(tables: Tables) -> str:
@@ -43,10 +41,10 @@ def _seed_files(tables: Tables) -> str:
     return path
 
 
-def _second_carrier_files(tables: Tables) -> str:
+def _second_carrier_files(tables: Tables) -> csv_files.LogFiles:
     path = scratch_path(tables.spark, "log-lines")
     csv_files.write_log_lines(tables.log_lines, path)
-    return path
+    return csv_files.LogFiles(path)
 
 
 def _list_paths(spark: SparkSession) -> dict[str, str]:
@@ -88,7 +86,7 @@ READ_PRESENCE_LOG_SQL = f"WITH {LINE_FIELDS_SQL} SELECT * FROM second_carrier"
 
 def read_presence_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder of raw log files as four text columns, whatever the shape of the lines."""
-    return csv_files.read_presence_log(spark, _second_carrier_files(Tables(spark, data_dir)))
+    return csv_files.read_presence_log(spark, _second_carrier_files(Tables(spark, data_dir)).path)
 
 
 READ_SEED_LIST_SQL = "SELECT person_id FROM infected_list WHERE person_id <> ''"

@@ -51,9 +51,8 @@ def log_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load of the CSV log stored and what it set aside, per verdict and day."""
     loaded = LoadedLog(spark, scratch_path(spark, "loaded-log"))
     with scratch_scope(spark):
-        files = scratch_path(spark, "log-csv")
-        write_presence_log(Tables(spark, data_dir).presence_log, files)
-        loaded.load(files)
+        raw_log = Tables(spark, data_dir).presence_log
+        loaded.load(write_presence_log(raw_log, scratch_path(spark, "log-csv")))
     return loaded.summary()
 
 

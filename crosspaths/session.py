@@ -6,10 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These have to be in place before the session starts.
+_AT_START = {
+    # Recording the Python call site of every expression costs more than planning small jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat the same plans; these let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has chosen otherwise.
 _DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A list of a few million cases is still far cheaper to broadcast than the log is to shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # A hub station's join partition is worth splitting even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember every message id, which is more than a heap should hold.
@@ -17,19 +27,17 @@ _DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression costs more than planning small jobs.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterations and micro-batches repeat the same plans; these let them share the compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, leaving master and resources to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
+    spark = builder.getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crosspaths.functions.times import int_div
+from crosspaths.operators.events import EVENT_COLUMNS
 from crosspaths.sources import schemas
 
 # Ids are opaque: blanks around them matter and a backslash is an ordinary character.
@@ -17,23 +20,50 @@ _VERBATIM = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_MULTILINE = {"multiLine": "true", "lineSep": "\n"}
+
+# Spark's parser fails on a line with more fields than this, even when told to be lenient.
+_MAX_FIELDS = 250_000
 
 _LINES_PER_FILE = 1_000_000
 
 
+@dataclass(frozen=True)
+class LogFiles:
+    """One carrier's log: a file, folder or pattern, with the options of ``read_presence_log``."""
+
+    path: str
+    strict: bool = False
+    multiline: bool = False
+
+
 def read_presence_log(
-    spark: SparkSession, paths: str | Sequence[str], *, strict: bool = False
+    spark: SparkSession, *paths: str, strict: bool = False, multiline: bool = False
 ) -> DataFrame:
     """Read headerless ``station,time,kind,person`` files as four text columns.
 
     Folders are searched to any depth. Blank lines are skipped, empty and missing fields are null
     and fields beyond the fourth are dropped. With ``strict``, a line of any other width fails the
-    action that reads it, whichever columns that action needs.
+    action that reads it, whichever columns that action needs. ``multiline`` allows line breaks in
+    quoted fields; each file is then read in one piece, and its rows must end in a bare line feed.
     """
-    reader = spark.read.schema(schemas.RAW_LOG).options(**_VERBATIM, recursiveFileLookup=True)
+    reader = spark.read.schema(schemas.RAW_LOG).options(
+        **_VERBATIM, recursiveFileLookup=True, maxColumns=_MAX_FIELDS
+    )
+    if multiline:
+        reader = reader.options(**_MULTILINE)
     if strict:
         reader = reader.options(mode="FAILFAST", columnPruning=False)
-    return reader.csv([paths] if isinstance(paths, str) else list(paths))
+    return reader.csv(list(paths))
+
+
+def read_logs(spark: SparkSession, logs: Sequence[LogFiles]) -> DataFrame:
+    """The rows of several carriers' logs together."""
+    each = (
+        read_presence_log(spark, log.path, strict=log.strict, multiline=log.multiline)
+        for log in logs
+    )
+    return reduce(DataFrame.unionByName, each)
 
 
 def read_seed_list(spark: SparkSession, path: str) -> DataFrame:
@@ -41,9 +71,13 @@ def read_seed_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ID_LIST).options(**_VERBATIM).csv(path)
 
 
-def write_presence_log(raw_log: DataFrame, path: str) -> None:
-    """Write a log, in parallel, as the files that ``read_presence_log`` reads."""
-    raw_log.select("station_id", "ts", "kind", "person_id").write.options(**_VERBATIM).csv(path)
+def write_presence_log(raw_log: DataFrame, path: str) -> LogFiles:
+    """Write a log as CSV, in parallel, and say how to read the same rows back."""
+    seen = Observation()
+    text = F.concat_ws("", *EVENT_COLUMNS)
+    n_broken = F.count_if(text.contains("\n") | text.contains("\r")).alias("n_broken")
+    raw_log.select(EVENT_COLUMNS).observe(seen, n_broken).write.options(**_VERBATIM).csv(path)
+    return LogFiles(path, multiline=seen.get["n_broken"] > 0)
 
 
 def write_seed_list(people: DataFrame, path: str) -> None:
@@ -75,4 +109,4 @@ def write_single_csv(rows: DataFrame, path: str) -> None:
 
 def read_single_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back an export of ``write_single_csv``, line breaks inside values included."""
-    return spark.read.schema(schema).options(**_VERBATIM, header=True, multiLine=True).csv(path)
+    return spark.read.schema(schema).options(**_VERBATIM, **_MULTILINE, header=True).csv(path)

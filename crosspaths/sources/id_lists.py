@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crosspaths.operators.events import sorted_person_ids
-from crosspaths.sources.scratch import materialize
 
 
 def write_id_list(people: DataFrame, path: str, *, single_file: bool = True) -> None:
@@ -32,23 +31,18 @@ def read_numbered_id_list(spark: SparkSession, path: str) -> DataFrame:
     Each file split numbers its own lines, and the splits' sizes give their offsets.
     """
     lines = read_id_list(spark, path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
         "person_id",
+        F.regexp_replace("_metadata.file_path", "[^/]*$", "").alias("folder"),
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
     )
-    lines = materialize(lines, "list-lines")
-    earlier_splits = (
-        Window.partitionBy(F.lit(path))
-        .orderBy("file_name", "split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = (
-        lines.groupBy("file_name", "split_start")
-        .agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
-        .withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier_splits), F.lit(0)))
-    )
-    line_no = F.col("lines_before") + F.col("position") - F.col("first_position") + 1
-    return lines.join(offsets, ["file_name", "split_start"]).select(
-        line_no.alias("line_no"), "person_id"
+    split = ["folder", "file_name", "file_block_start"]
+    lines_so_far = F.sum("count").over(Window.partitionBy("folder").orderBy(*split))
+    offsets = lines.groupBy(split).count().withColumn("offset", lines_so_far - F.col("count"))
+    place_in_split = F.row_number().over(Window.partitionBy(split).orderBy("position"))
+    return (
+        lines.withColumn("place", place_in_split)
+        .join(offsets, split)
+        .select((F.col("offset") + F.col("place")).alias("line_no"), "person_id")
     )

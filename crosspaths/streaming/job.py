@@ -18,8 +18,8 @@ from crosspaths.sources.scratch import materialize, scratch_scope
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that are dropped into ``folder``."""
-    reader = spark.readStream.schema(schema)
+    """Stream the Parquet files that are dropped into ``folder``, however old they are."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crosspaths.sources import filesystem
 from crosspaths.sources.csv_files import (
+    read_logs,
     read_presence_log,
     read_seed_list,
     read_single_csv,
@@ -34,7 +35,7 @@ def lines_of(folder: Path) -> list[str]:
 def test_the_log_reader_tolerates_every_shape_of_line(spark, tmp_path):
     (tmp_path / "day one").mkdir()
     (tmp_path / "day one" / "a.txt").write_text('A,1\n\n \t\n"A,B","2",1,""\n')
-    (tmp_path / "b.txt").write_text("# note\n A ,03,1,p,extra\r\n,,,\n")
+    (tmp_path / "b.txt").write_text("# note\n A ,03,1,p,extra\r\n,,,\n" + "7," * 50_000)
 
     assert bag(read_presence_log(spark, str(tmp_path))) == bag(
         [
@@ -43,6 +44,7 @@ def test_the_log_reader_tolerates_every_shape_of_line(spark, tmp_path):
             ("# note", None, None, None),
             (" A ", "03", "1", "p"),
             (None, None, None, None),
+            ("7", "7", "7", "7"),
         ]
     )
 
@@ -57,18 +59,20 @@ def test_strict_reading_fails_on_the_wrong_width_whichever_columns_are_used(spar
         read_presence_log(spark, str(tmp_path), strict=True).select("station_id").collect()
 
 
-def test_logs_and_infected_lists_survive_being_written_and_read(spark, tmp_path):
-    rows = [(name, " 1", None, name) for name in [*AWKWARD_IDS, None]]
+@pytest.mark.parametrize("time_text", [" 1", "1\n", "\r\n1\r"])
+def test_logs_and_infected_lists_survive_being_written_and_read(spark, tmp_path, time_text):
+    rows = [(name, time_text, None, name) for name in [*AWKWARD_IDS, None]]
     log = table(spark, rows, RAW_LOG)
 
-    write_presence_log(log, f"{tmp_path}/log")
+    files = write_presence_log(log, f"{tmp_path}/log")
     write_seed_list(log, f"{tmp_path}/seeds")
 
-    assert bag(read_presence_log(spark, f"{tmp_path}/log")) == bag(rows)
+    assert files.multiline == (time_text != " 1")
+    assert bag(read_logs(spark, [files])) == bag(rows)
     assert bag(read_seed_list(spark, f"{tmp_path}/seeds").dropna()) == bag(zip(AWKWARD_IDS))
 
 
-@pytest.mark.parametrize("names", [[*AWKWARD_IDS, "two\nlines", None], []])
+@pytest.mark.parametrize("names", [[*AWKWARD_IDS, "two\nlines", "\r\n\r", None], []])
 def test_an_export_is_one_file_with_one_header(spark, tmp_path, names):
     header = ("station_id", "ts", "kind", "person_id")
     rows = [row for name in names for row in [(name, "1", "2", name), header]]

@@ -17,6 +17,7 @@ from crosspaths.plans.health_codes import HealthCodes
 from crosspaths.plans.log_load import LoadedLog
 from crosspaths.plans.retention import StayArchive
 from crosspaths.queries.upkeep import RETENTION_CUTOFF_TS
+from crosspaths.sources.csv_files import LogFiles
 from crosspaths.sources.tables import Tables
 from tests.support import bag, ids, raw_rows, snapshot, stated, stop_before_commit, visit
 from tests.worlds import MONDAY, write_tables
@@ -33,12 +34,12 @@ def test_a_load_takes_in_each_file_once_even_across_a_stop(spark, tmp_path):
     inbox.mkdir()
     (inbox / "day [1].txt").write_text("A,1646611200,1,p\nA,1646611200,1,p\nA,n/a,1,p\n")
     with stop_before_commit(2):
-        LoadedLog(spark, store).load(str(inbox))
+        LoadedLog(spark, store).load(LogFiles(str(inbox)))
     (inbox / "day 2%.txt").write_text("A,1646697600,2,p\n,5,1,p\n")
 
-    LoadedLog(spark, store).load(str(inbox))
+    LoadedLog(spark, store).load(LogFiles(str(inbox)))
     before = snapshot(tmp_path)
-    LoadedLog(spark, store).load(str(inbox))
+    LoadedLog(spark, store).load(LogFiles(str(inbox)))
 
     loaded = LoadedLog(spark, store)
     assert snapshot(tmp_path) == before
