@@ -18,7 +18,13 @@ from crosspaths.functions.times import LATEST
 from crosspaths.operators.interval_index import IntervalIndex, cell_width, spread_over_cells
 from crosspaths.operators.scan import Following, RunningSum, ordered_scan, ready_for_slicing
 from crosspaths.operators.skew import HotKeys
-from crosspaths.operators.windows import MAIN_RULES, Rules, case_instants, require_exits
+from crosspaths.operators.windows import (
+    MAIN_RULES,
+    Rules,
+    case_instants,
+    require_exits,
+    surplus_exits,
+)
 from crosspaths.sources.scratch import materialize
 
 _STEP_COLUMNS = ["from_ts", "to_ts", "next_ts", "depth", "is_first"]
@@ -128,7 +134,7 @@ def coverage_steps(case_events: DataFrame, hot: HotKeys, rules: Rules = MAIN_RUL
     if rules.missing_exits == "error":
         counted = require_exits(counted, n_exits < n_entries)
     n_windows = F.least(n_entries, n_exits) if rules.missing_exits == "drop" else n_entries
-    n_trimmed = F.greatest(n_exits - n_entries, F.lit(0)) if rules.tolerant else F.lit(0)
+    n_trimmed = surplus_exits() if rules.tolerant else F.lit(0)
 
     def window_ends_passed(entered: Column, exited: Column) -> tuple[Column, Column]:
         kept_exits = F.greatest(exited - n_trimmed, F.lit(0))

@@ -84,6 +84,11 @@ def case_instants(case_events: DataFrame, hot: HotKeys) -> DataFrame:
     )
 
 
+def surplus_exits() -> Column:
+    """For a row of ``case_instants``: by how many the station's exits outnumber its entries."""
+    return F.greatest(F.col("n_exits") - F.col("n_entries"), F.lit(0))
+
+
 def exposure_windows(
     case_events: DataFrame, missing_exits: str = "open", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -94,12 +99,11 @@ def exposure_windows(
     """
     rules = Rules(missing_exits=missing_exits)
     hot = hot or find_hot_keys(case_events)
-    surplus = F.greatest(F.col("n_exits") - F.col("n_entries"), F.lit(0))
     # For each bound: how many windows an instant supplies it to, and the number of the last one.
     supplies = {
         "start_ts": (F.col("enters"), F.col("entered")),
         "end_ts": (F.col("exits"), F.col("exited")),
-        "trimmed_end_ts": (F.col("exits"), F.col("exited") - surplus),
+        "trimmed_end_ts": (F.col("exits"), F.col("exited") - surplus_exits()),
     }
     runs = [
         F.struct(F.lit(bound).alias("bound"), n.alias("copies"), (last - n + 1).alias("window_no"))
@@ -141,10 +145,19 @@ def station_seed_times(case_events: DataFrame) -> DataFrame:
     )
 
 
-def trim_surplus_exits(seed_times: DataFrame) -> DataFrame:
-    """Drop each station's earliest ``ends`` until they no longer outnumber its ``starts``."""
-    surplus = F.greatest(F.size("ends") - F.size("starts"), F.lit(0))
-    return seed_times.withColumn("ends", F.slice("ends", surplus + 1, F.size("starts")))
+def trim_surplus_exits(case_events: DataFrame) -> DataFrame:
+    """The exits of cases that the tolerant rules keep and drop, per station and instant.
+
+    Returns ``(station_id, exit_ts, n_kept, n_dropped)``. A station loses its earliest exits until
+    they no longer outnumber its entries.
+    """
+    n_kept = F.greatest(F.least("exits", F.col("exited") - surplus_exits()), F.lit(0))
+    return (
+        case_instants(case_events, find_hot_keys(case_events))
+        .where(F.col("exits") > 0)
+        .select("station_id", "from_ts", n_kept, F.col("exits") - n_kept)
+        .toDF("station_id", "exit_ts", "n_kept", "n_dropped")
+    )
 
 
 def unbalanced_stations(case_events: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def _written_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def _trace_files(tables: Tables, rules: Rules) -> DataFrame:
     spark, paths = tables.spark, _list_paths(tables.spark)
     with scratch_scope(spark):
-        inputs = _log_files(tables), _seed_files(tables)
+        inputs = [_log_files(tables)], _seed_files(tables)
         run_tracing_job(spark, *inputs, *paths.values(), rules=rules)
     return _written_lines(spark, paths).drop("run_no")
 
@@ -150,7 +150,7 @@ def tracing_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tables, paths = Tables(spark, data_dir), _list_paths(spark)
     with scratch_scope(spark):
-        inputs = _log_files(tables), _seed_files(tables)
+        inputs = [_log_files(tables)], _seed_files(tables)
         with suppress(InterruptedError):
             run_tracing_job(spark, *inputs, *paths.values(), on_progress=stop_at_second_list)
         run_tracing_job(spark, *inputs, *paths.values(), resume=True)

@@ -50,7 +50,7 @@ def missing_exit_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped by their daily rhythm of arrivals."""
     clustered = station_usage.station_usage_clusters(Tables(spark, data_dir).events)
-    profiles_path = scratch_path(spark, "mean-profiles")
+    profiles_path = scratch_path(spark, "mean-profiles", keep=True)
     station_usage.mean_profiles(clustered).write.parquet(profiles_path)
     logger.info("the groups' mean profiles are in %s", profiles_path)
     return clustered.drop("profile")

@@ -73,14 +73,15 @@ def station_seed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.station_seed_times(Tables(spark, data_dir).case_events)
 
 
-TRIM_SURPLUS_EXITS_SQL = f"""
-SELECT station_id, starts, ends[greatest(len(ends) - len(starts), 0) + 1:] AS ends
-FROM ({STATION_SEED_TIMES_SQL})"""
+TRIM_SURPLUS_EXITS_SQL = f"""WITH {TRACED_LOG_SQL}
+SELECT station_id, ts AS exit_ts, count(*) FILTER (i > surplus) AS n_kept,
+       count(*) FILTER (i <= surplus) AS n_dropped
+FROM case_times WHERE kind = 2 GROUP BY ALL"""
 
 
 def trim_surplus_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exposed station's case times after the tolerant rules dropped surplus exits."""
-    return windows.trim_surplus_exits(station_seed_times(spark, data_dir))
+    """Which exits of infected people the tolerant rules keep, and which they drop as surplus."""
+    return windows.trim_surplus_exits(Tables(spark, data_dir).case_events)
 
 
 VISITOR_TIMELINES_SQL = f"""WITH {TRACED_LOG_SQL}

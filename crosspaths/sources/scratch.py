@@ -40,10 +40,10 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
+def scratch_path(spark: SparkSession, label: str, *, keep: bool = False) -> str:
+    """A new path in the shared folder; with ``keep``, it outlasts any ``scratch_scope``."""
     path = filesystem.new_folder(_shared_folder(spark), f"crosspaths-{label}")
-    if _scopes.stack:
+    if _scopes.stack and not keep:
         _scopes.stack[-1].append(path)
     return path
 
