@@ -1 +1 @@
-"""Estimates learned from the log, each with a way to judge it on data it has not seen."""
+"""Estimates learned from the log, each with a way to test it on data it has not seen."""

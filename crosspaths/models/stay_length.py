@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosspaths.functions.times import LATEST
 from crosspaths.operators.events import TIMELINE
 from crosspaths.operators.joins import join_on
-from crosspaths.operators.stays import NO_ENTRY, NO_EXIT, PAIRED, repaired_stays, stay_length
+from crosspaths.operators.stays import NO_ENTRY, NO_EXIT, PAIRED, stay_length
 from crosspaths.sources.scratch import materialize, materialize_with_totals
 
 # Lengths are binned on a log scale, about 5% apart. A median of bins is exact and repeatable, and
@@ -47,8 +48,8 @@ class StayLengths:
         return report.first().asDict()
 
 
-def estimate_missing_exits(events: DataFrame, train_before_ts: int) -> StayLengths:
-    """Estimate the stays without an exit, and the complete ones from ``train_before_ts`` on.
+def estimate_stay_lengths(repaired: DataFrame, train_before_ts: int = LATEST) -> StayLengths:
+    """Estimate those ``repaired_stays`` that lack an exit or begin from ``train_before_ts`` on.
 
     Training uses the complete stays that ended before that time. The estimate starts at their
     overall median and moves towards the median at the station and then that of the person there,
@@ -60,9 +61,7 @@ def estimate_missing_exits(events: DataFrame, train_before_ts: int) -> StayLengt
     )
     median = F.median("bin") / _BINS_PER_LOG_UNIT
     stays, overall = materialize_with_totals(
-        repaired_stays(events)
-        .where(F.col("status") != NO_ENTRY)
-        .select(
+        repaired.where(F.col("status") != NO_ENTRY).select(
             *TIMELINE,
             "enter_ts",
             "status",

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crosspaths.functions.times import HOUR
 from crosspaths.models import station_usage, unusual_phones
 from crosspaths.models.infection_risk import infection_risk
-from crosspaths.models.stay_length import estimate_missing_exits
+from crosspaths.models.stay_length import estimate_stay_lengths
 from crosspaths.models.traffic_forecast import forecast_station_traffic
+from crosspaths.operators.stays import repaired_stays
 from crosspaths.sources.scratch import scratch_path
 from crosspaths.sources.tables import Tables
 
@@ -42,7 +43,8 @@ def infection_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_exit_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely length of stays whose exit was lost, and of held-out complete ones."""
-    lengths = estimate_missing_exits(Tables(spark, data_dir).events, MOVEMENTS_HELD_OUT_FROM_TS)
+    stays = repaired_stays(Tables(spark, data_dir).events)
+    lengths = estimate_stay_lengths(stays, MOVEMENTS_HELD_OUT_FROM_TS)
     logger.info("stay lengths on held-out stays: %s", lengths.evaluate())
     return lengths.estimates
 

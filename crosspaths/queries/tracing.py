@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosspaths.analysis import tracing
+from crosspaths.analysis import lost_exits, tracing
 from crosspaths.operators import events, stays, windows
 from crosspaths.queries.definitions import CASES_SQL, LOG_SQL, REPAIRED_SQL, TRACED_LOG_SQL
 from crosspaths.sources.tables import Tables
@@ -198,3 +198,26 @@ def contact_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which treatments of unpaired events make each co-located person a contact."""
     tables = Tables(spark, data_dir)
     return tracing.contact_rule_comparison(tables.events, tables.infected_list)
+
+
+OPEN_WINDOW_IMPACT_SQL = f"""WITH {TRACED_LOG_SQL},
+people AS (
+  SELECT station_id, bool_and(endless) AS doubtful FROM hits GROUP BY station_id, person_id),
+open_windows AS (
+  SELECT station_id, count(*) AS n_open, min(start_ts) AS open_since
+  FROM windows WHERE end_ts IS NULL GROUP BY station_id)
+SELECT w.*, count(doubtful) AS n_contacts, count(*) FILTER (doubtful) AS n_doubtful
+FROM open_windows w LEFT JOIN people p ON p.station_id IS NOT DISTINCT FROM w.station_id
+GROUP BY ALL"""
+
+
+def open_window_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations where a case's exit was lost, and how many contacts rest on that alone."""
+    tables = Tables(spark, data_dir)
+    return lost_exits.open_window_impact(tables.events, tables.infected_list)
+
+
+def contacts_estimated_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contacts when lost exits get a learned time instead of leaving windows open."""
+    tables = Tables(spark, data_dir)
+    return lost_exits.contacts_estimated_exits(tables.events, tables.infected_list)

@@ -18,8 +18,6 @@ _AT_START = {
 
 # These apply unless the cluster or the caller has chosen otherwise.
 _DEFAULTS = {
-    # A list of a few million cases is still far cheaper to broadcast than the log is to shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # A hub station's join partition is worth splitting even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember every message id, which is more than a heap should hold.

@@ -32,7 +32,7 @@ def read_numbered_id_list(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = read_id_list(spark, path).select(
         "person_id",
-        F.regexp_replace("_metadata.file_path", "[^/]*$", "").alias("folder"),
+        F.replace("_metadata.file_path", "_metadata.file_name").alias("folder"),
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("position"),

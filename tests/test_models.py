@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean, median
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crosspaths.analysis.lost_exits import contacts_estimated_exits
 from crosspaths.analysis.screening import conclusive_tests
-from crosspaths.functions.times import DAY, HOUR
+from crosspaths.analysis.tracing import colocated_events
+from crosspaths.functions.times import DAY, HOUR, LATEST
 from crosspaths.models.infection_risk import RiskScores, infection_risk
 from crosspaths.models.station_usage import mean_profiles, station_usage_clusters
-from crosspaths.models.stay_length import estimate_missing_exits
+from crosspaths.models.stay_length import estimate_stay_lengths
 from crosspaths.models.traffic_forecast import forecast_station_traffic
 from crosspaths.models.unusual_phones import unusual_phone_scores
+from crosspaths.operators.stays import repaired_stays
 from crosspaths.queries.learning import (
     LOG_STARTS_TS,
     MOVEMENTS_HELD_OUT_FROM_TS,
@@ -30,7 +34,7 @@ from tests.brute_force import (
     distinct_entries,
     within_group_spread,
 )
-from tests.support import bag, events_of, stated, table, visit
+from tests.support import bag, events_of, seeds_of, stated, table, visit
 from tests.worlds import MONDAY_TS
 
 TRAINING_HOURS = range(LOG_STARTS_TS // HOUR, MOVEMENTS_HELD_OUT_FROM_TS // HOUR)
@@ -94,7 +98,8 @@ def test_stay_lengths_beat_the_training_median(spark, medium_sample):
         elif status == "paired" and enter >= MOVEMENTS_HELD_OUT_FROM_TS:
             truth[station, person, enter] = math.log1p(leave - enter)
 
-    model = estimate_missing_exits(Tables(spark, medium_sample).events, MOVEMENTS_HELD_OUT_FROM_TS)
+    stays = repaired_stays(Tables(spark, medium_sample).events)
+    model = estimate_stay_lengths(stays, MOVEMENTS_HELD_OUT_FROM_TS)
 
     rows = model.estimates.collect()
     assert bag(row[:4] for row in rows) == bag((*key, key in truth) for key in [*lost, *truth])
@@ -117,7 +122,7 @@ def test_a_stay_length_comes_from_the_closest_training_stays_and_from_no_later_o
 
     def estimates(held_out_length: int) -> dict:
         log = training + visit("shop", "p", 12 * DAY, 12 * DAY + held_out_length) + lost
-        model = estimate_missing_exits(events_of(spark, log), 10 * DAY)
+        model = estimate_stay_lengths(repaired_stays(events_of(spark, log)), 10 * DAY)
         return dict(model.estimates.select("person_id", "predicted_seconds").collect())
 
     found = estimates(held_out_length=1)
@@ -126,6 +131,40 @@ def test_a_stay_length_comes_from_the_closest_training_stays_and_from_no_later_o
     assert estimates(held_out_length=80_000) == found
 
 
+def test_an_estimated_exit_spares_those_who_came_long_after_a_case(spark):
+    usual = "".join(visit("shop", f"regular{n}", n * DAY, n * DAY + 600) for n in range(9))
+    noon = 20 * DAY
+    log = (
+        f"{usual} shop,{noon},1,s"
+        + visit("shop", "soon", noon + 300, noon + 900)
+        + visit("shop", "tomorrow", noon + DAY, noon + DAY + 600)
+        + visit("home", "s", 0, 9)
+        + visit("home", "partner", 9, 20)
+    )
+
+    found = contacts_estimated_exits(events_of(spark, log), seeds_of(spark, "s"))
+
+    assert bag(found) == bag([("soon", noon + 300, True), ("partner", 9, False)])
+
+
+def test_a_trace_with_estimated_exits_equals_comparing_all_stays(cluster_like, awkward_tables):
+    tables = Tables(cluster_like, awkward_tables)
+    cases = {case for (case,) in stated("distinct_seeds", awkward_tables)}
+    repaired = repaired_stays(colocated_events(tables.events, tables.infected_list))
+    stays = [(*row[:4], False) for row in repaired.collect() if row["status"] == "paired"]
+    for station, person, enter, _, seconds in estimate_stay_lengths(repaired).estimates.collect():
+        stays.append((station, person, enter, enter + min(math.ceil(seconds), LATEST), True))
+    met = defaultdict(list)
+    for own, other in product(stays, stays):
+        start, end = max(own[2], other[2]), min(own[3], other[3])
+        if own[0] == other[0] and own[1] not in cases and other[1] in cases and start <= end:
+            met[own[1]].append((start, own[4] or other[4]))
+
+    found = contacts_estimated_exits(tables.events, tables.infected_list)
+
+    assert bag(found) == bag((person, *map(min, zip(*times))) for person, times in met.items())
+
+
 def test_station_clusters_are_about_as_tight_as_the_best_of_ten_kmeans_runs(spark, medium_sample):
     arrivals = defaultdict(lambda: np.zeros(24))
     for _, ts, station in distinct_entries(medium_sample):
