@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crosspaths.analysis.tracing import coverage_and_stays
 from crosspaths.functions.times import DAY, MINUTE, floor_div, seconds_between
 from crosspaths.operators.coverage import Coverage, covered_spans
-from crosspaths.operators.events import identified, seed_events
-from crosspaths.operators.joins import drop_matching, join_on, keep_matching
+from crosspaths.operators.events import exposed_station_events, identified, seed_events
+from crosspaths.operators.joins import drop_matching, join_on
 from crosspaths.operators.meetings import clipped, stays_of
 from crosspaths.operators.reports import case_records, confirmed_cases
 from crosspaths.operators.skew import HotKeys, find_hot_keys
@@ -67,66 +67,62 @@ def contacts_nearby_stations(
 ) -> DataFrame:
     """People whose stay met a window of a station up to ``radius_m`` metres away.
 
-    ``distance_m`` is the smallest such distance, 0 for a direct contact. Stations at one position
-    are treated as one site, so a default position in the register cannot multiply the work.
+    ``distance_m`` is the smallest such distance, 0 for a direct contact. The windows of stations at
+    one position are merged first, so a default position in the register cannot multiply the work.
     """
     hot = find_hot_keys(events)
-    sites = materialize(_sites(stations), "sites")
-    spans = _at_sites(covered_spans(seed_events(events, seeds), hot), sites).select(
-        F.col("site_id").alias("station_id"),
+    sites = materialize(_sites(stations, radius_m), "sites")
+    spans = covered_spans(seed_events(events, seeds), hot)
+    site_spans = join_on(spans, sites, ["station_id"], "left").select(
+        F.coalesce("site_id", "station_id").alias("station_id"),
         F.col("from_ts").alias("enter_ts"),
         F.col("to_ts").alias("exit_ts"),
     )
     # A site can be hot although none of its stations is.
-    coverage = Coverage.of_stays(spans, HotKeys(stations=F.lit(True)))
-    reach = materialize(_sites_in_reach(coverage.index.stations, sites, radius_m), "reach")
+    coverage = Coverage.of_stays(site_spans, HotKeys(stations=F.lit(True)))
+    reach = materialize(_within_reach(coverage.index.stations, sites, radius_m), "reach")
 
-    in_reach = keep_matching(_at_sites(events, sites), reach, "site_id")
-    stays = counted_stays(in_reach, hot, carry=["site_id"]).drop("station_id")
+    watched = reach.select(F.col("nearby_id").alias("station_id")).distinct()
+    stays = counted_stays(exposed_station_events(events, watched), hot)
+    at_each_site = join_on(stays.withColumnRenamed("station_id", "nearby_id"), reach, ["nearby_id"])
     return (
-        coverage.first_exposure(join_on(stays, reach, ["site_id"]))
+        coverage.first_exposure(at_each_site)
         .groupBy("person_id")
         .agg(F.min("distance_m").alias("distance_m"))
     )
 
 
-def _sites(stations: DataFrame) -> DataFrame:
-    """The stations that have a position, with the smallest id at that position as ``site_id``."""
+def _sites(stations: DataFrame, radius_m: int) -> DataFrame:
+    """The stations that have a position, and their square on a grid as wide as the radius.
+
+    ``site_id`` is the smallest id at the same position.
+    """
     placed = stations.select("station_id", "x_m", "y_m").dropna()
     names = placed.groupBy("x_m", "y_m").agg(F.min("station_id").alias("site_id"))
-    return join_on(placed, names, ["x_m", "y_m"])
-
-
-def _at_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add ``site_id``; a station that shares its position with no other is its own site."""
-    renamed = sites.where(F.col("station_id") != F.col("site_id")).select("station_id", "site_id")
-    return join_on(rows, renamed, ["station_id"], "left").withColumn(
-        "site_id", F.coalesce("site_id", "station_id")
+    return (
+        join_on(placed, names, ["x_m", "y_m"])
+        .withColumn("square_x", floor_div(F.col("x_m"), radius_m))
+        .withColumn("square_y", floor_div(F.col("y_m"), radius_m))
     )
 
 
-def _sites_in_reach(exposed: DataFrame, sites: DataFrame, radius_m: int) -> DataFrame:
-    """Repeat each exposed site for every ``site_id`` within the radius, itself included.
+def _within_reach(exposed_sites: DataFrame, sites: DataFrame, radius_m: int) -> DataFrame:
+    """Repeat each exposed site for every station ``nearby_id`` within the radius, itself included.
 
-    On a grid of squares as wide as the radius, only the nine squares around a site can hold one.
+    Only the nine squares around a site can hold such a station.
     """
-    squares = (
-        sites.where(F.col("station_id") == F.col("site_id"))
-        .drop("station_id")
-        .withColumn("square_x", floor_div(F.col("x_m"), radius_m))
-        .withColumn("square_y", floor_div(F.col("y_m"), radius_m))
-    )
-    centres = squares.withColumnsRenamed({"site_id": "station_id", "x_m": "x0", "y_m": "y0"})
-    around = join_on(exposed, centres, ["station_id"])
+    around = join_on(exposed_sites, sites, ["station_id"])
     for square in ("square_x", "square_y"):
-        around = around.withColumn(
-            square, F.explode(F.sequence(F.col(square) - 1, F.col(square) + 1))
-        )
-    dx, dy = F.try_subtract("x_m", "x0").cast("double"), F.try_subtract("y_m", "y0").cast("double")
+        beside = F.sequence(F.col(square) - 1, F.col(square) + 1)
+        around = around.withColumn(square, F.explode(beside))
+    nearby = sites.drop("site_id").withColumnsRenamed(
+        {"station_id": "nearby_id", "x_m": "nearby_x_m", "y_m": "nearby_y_m"}
+    )
+    dx, dy = (F.try_subtract(axis, f"nearby_{axis}").cast("double") for axis in ("x_m", "y_m"))
     others = (
-        join_on(around, squares, ["square_x", "square_y"])
-        .select(*exposed.columns, "site_id", F.sqrt(dx * dx + dy * dy).alias("distance_m"))
-        .where((F.col("distance_m") > 0) & (F.col("distance_m") <= radius_m))
+        join_on(around, nearby, ["square_x", "square_y"])
+        .select(*exposed_sites.columns, "nearby_id", F.sqrt(dx * dx + dy * dy).alias("distance_m"))
+        .where((F.col("nearby_id") != F.col("station_id")) & (F.col("distance_m") <= radius_m))
     )
-    itself = exposed.withColumns({"site_id": F.col("station_id"), "distance_m": F.lit(0.0)})
+    itself = exposed_sites.withColumns({"nearby_id": F.col("station_id"), "distance_m": F.lit(0.0)})
     return itself.unionByName(others)

@@ -7,6 +7,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from crosspaths.operators.events import seed_events
@@ -218,7 +219,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (FileExistsError, ValueError) as error:
+    except (AnalysisException, FileExistsError, ValueError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -63,6 +63,12 @@ def distinct_seeds(seeds: DataFrame) -> DataFrame:
     return named(seeds).select("person_id").distinct()
 
 
+def changed_seeds(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ids that are on only one of two lists."""
+    listings = distinct_seeds(before).union(distinct_seeds(after)).groupBy("person_id").count()
+    return listings.where(F.col("count") == 1).select("person_id")
+
+
 def seed_events(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """The rows of the listed people."""
     return keep_matching(named(events), seeds, "person_id")

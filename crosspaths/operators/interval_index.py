@@ -21,12 +21,18 @@ from crosspaths.operators.stays import counted_stays
 from crosspaths.sources.scratch import materialize
 
 _PERIOD = 2**20
-_INTERVALS_PER_CELL = 8
 
+# An instant lies in one cell, so fine cells only save comparisons. A stay is repeated for every
+# cell that it touches, which costs more than comparing, so overlaps get coarser ones.
+_PER_CELL_FOR_INSTANTS = 8
+_PER_CELL_FOR_OVERLAPS = 64
 
-def cell_width(n_intervals: Column, mean_length: Column | int = 1) -> Column:
-    """A power of two that puts a few intervals in a cell and an average interval in a few cells."""
-    wanted = F.greatest(_PERIOD * _INTERVALS_PER_CELL / n_intervals, F.lit(mean_length), F.lit(1))
+
+def cell_width(
+    n_intervals: Column, per_cell: int = _PER_CELL_FOR_INSTANTS, at_least: Column | int = 1
+) -> Column:
+    """A power of two that puts about ``per_cell`` of a station's intervals in a cell."""
+    wanted = F.greatest(_PERIOD * per_cell / n_intervals, F.lit(at_least), F.lit(1))
     return F.pow(2.0, F.floor(F.log2(F.least(wanted, F.lit(_PERIOD + 1))))).cast("bigint")
 
 
@@ -74,7 +80,7 @@ class IntervalIndex:
         start, end = F.col("from_ts"), F.col("to_ts")
         mean_length = F.sum(_length_in_period(start, end)) / F.count("*")
         widths = intervals.groupBy("station_id").agg(
-            cell_width(F.count("*"), mean_length).alias("cell_width")
+            cell_width(F.count("*"), _PER_CELL_FOR_OVERLAPS, mean_length).alias("cell_width")
         )
         sized = join_on(intervals, widths, ["station_id"])
         cells = materialize(spread_over_cells(sized, start, end), "intervals")

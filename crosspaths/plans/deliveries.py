@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class FeedBatch:
-    """One delivery of the feed, with every ``record_id`` once."""
+    """One complete delivery of the feed, with every ``record_id`` once."""
 
     number: int
     messages: DataFrame

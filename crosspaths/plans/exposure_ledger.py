@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosspaths.analysis.tracing import exposed_stays
 from crosspaths.operators.coverage import Coverage
-from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, seed_events
+from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, changed_seeds, seed_events
 from crosspaths.operators.joins import flag_matching, keep_matching
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.sources import schemas
@@ -23,8 +23,8 @@ class ExposureLedger:
 
     ``exposures`` holds ``(station_id, person_id, first_ts)``. Its changes are the exposures that
     each delivery ``raised``, ``revised`` or ``withdrawn``: a late event can shift a visitor's pairs
-    or close a case's window. The history is read where it lies, and the same history and cases
-    must be given whenever the ledger is opened.
+    or close a case's window. The history is read where it lies and must stay the same. Opening the
+    ledger with other cases than it was started with is refused.
     """
 
     def __init__(
@@ -33,6 +33,7 @@ class ExposureLedger:
         self.spark = spark
         self.history = history.select(EVENT_COLUMNS)
         self.seeds = seeds
+        self.cases = StoredTable(spark, f"{path}/cases", schemas.ID_LIST)
         self.appended = StoredTable(spark, f"{path}/events", schemas.EVENTS)
         self.exposures = StoredTable(
             spark,
@@ -40,11 +41,14 @@ class ExposureLedger:
             "station_id string, person_id string, first_ts bigint, change string",
             key=TIMELINE,
         )
+        if self.cases.commits and not changed_seeds(self.cases.read(), seeds).isEmpty():
+            raise ValueError(f"{path} was started from another infected list")
 
     def start(self) -> None:
         """Raise the exposures that the history alone shows."""
         if self.exposures.has(HISTORY):
             return
+        self.cases.replace(HISTORY, self.seeds)
         with scratch_scope(self.spark):
             visits = exposed_stays(self.history, self.seeds).groupBy(*TIMELINE)
             raised = visits.agg(F.min("first_ts").alias("first_ts"), F.lit(RAISED).alias("change"))

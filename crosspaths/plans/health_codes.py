@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosspaths.analysis.tracing import colocated_people
 from crosspaths.operators.coverage import Coverage
-from crosspaths.operators.events import distinct_seeds, seed_events
+from crosspaths.operators.events import changed_seeds, distinct_seeds, seed_events
 from crosspaths.operators.joins import drop_matching, flag_matching, keep_matching
 from crosspaths.operators.reports import CONFIRMED, WITHDRAWN, case_records
 from crosspaths.operators.skew import find_hot_keys
@@ -81,7 +81,7 @@ class HealthCodes:
         withdrawn = records.where(F.col("status") == WITHDRAWN)
         still_listed = drop_matching(self.cases.changes(_LIST), withdrawn, "person_id")
         cases = still_listed.union(confirmed).distinct()
-        if not _in_one_only(cases, self.cases.read()).isEmpty():
+        if not changed_seeds(self.cases.read(), cases).isEmpty():
             label = f"update-{len(self.cases.commits)}"
             self.cases.replace(label, cases)
             self._recode(label)
@@ -91,14 +91,9 @@ class HealthCodes:
         if self.codes.has(label):
             return
         cases = self.cases.changes(label)
-        changed_cases = _in_one_only(cases, self.cases.read(before=label))
+        changed_cases = changed_seeds(self.cases.read(before=label), cases)
         with scratch_scope(self.spark):
             affected = materialize(colocated_people(self.events, changed_cases), "affected")
             stored = self.codes.read().withColumnRenamed("code", "stored_code")
             recoded = health_codes(self.events, cases, affected).join(stored, "person_id")
             self.codes.upsert(label, recoded.where(F.col("code") != F.col("stored_code")))
-
-
-def _in_one_only(people: DataFrame, others: DataFrame) -> DataFrame:
-    counts = people.union(others).groupBy("person_id").count()
-    return counts.where(F.col("count") == 1).select("person_id")

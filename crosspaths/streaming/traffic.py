@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosspaths.functions.parsing import ENTRY, EXIT
+from crosspaths.functions.parsing import ENTRY
 from crosspaths.functions.times import hour_number
-from crosspaths.operators.events import crossings, normalize_events, with_case_flag
+from crosspaths.operators.events import EVENT_COLUMNS, crossings, normalize_events, with_case_flag
 from crosspaths.sources.stored_table import StoredTable
 from crosspaths.streaming.job import UpsertingJob, each_message_once
 
+_HOUR_AT_STATION = ["station_id", "hour_no"]
+
 
 class StationTraffic(UpsertingJob):
-    """Keeps hourly counts by event time, so that a late event corrects its own hour."""
+    """Keeps hourly counts by event time, so that a late event corrects its own hour.
 
-    output_mode = "update"
+    No hour is ever final, so the counts live in the stored table and not in the stream's state.
+    """
 
     def __init__(self, spark: SparkSession, path: str, seeds: DataFrame) -> None:
         super().__init__(spark, path)
@@ -25,24 +28,29 @@ class StationTraffic(UpsertingJob):
             f"{path}/hours",
             "station_id string, hour_no bigint, "
             "n_entries bigint, n_exits bigint, n_case_entries bigint",
-            key=["station_id", "hour_no"],
+            key=_HOUR_AT_STATION,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = crossings(normalize_events(each_message_once(stream)))
-        is_entry = F.col("kind") == ENTRY
-        return (
-            with_case_flag(events, self.seeds)
-            .groupBy("station_id", hour_number(F.col("ts")).alias("hour_no"))
-            .agg(
-                F.count_if(is_entry).alias("n_entries"),
-                F.count_if(F.col("kind") == EXIT).alias("n_exits"),
-                F.count_if(is_entry & F.col("is_case")).alias("n_case_entries"),
-            )
-        )
+        return crossings(normalize_events(each_message_once(stream))).select(EVENT_COLUMNS)
 
     def apply(self, label: str, batch: DataFrame) -> None:
-        self.hours.upsert(label, batch)
+        is_entry = F.col("kind") == ENTRY
+        counted = {
+            "n_entries": is_entry,
+            "n_exits": ~is_entry,
+            "n_case_entries": is_entry & F.col("is_case"),
+        }
+        events = batch.withColumn("hour_no", hour_number(F.col("ts")))
+        increments = with_case_flag(events, self.seeds).select(
+            *_HOUR_AT_STATION, *(test.cast("bigint").alias(name) for name, test in counted.items())
+        )
+        totals = (
+            increments.unionByName(self.hours.lookup(events))
+            .groupBy(*_HOUR_AT_STATION)
+            .agg(*(F.sum(name).alias(name) for name in counted))
+        )
+        self.hours.upsert(label, totals)
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -75,6 +75,11 @@ def test_trace_leaves_a_foreign_output_alone_and_writes_nothing(
     assert snapshot(tmp_path) == before
 
 
+def test_trace_reports_a_missing_input_and_writes_nothing(inputs, outputs, tmp_path):
+    assert run("trace", tmp_path / "nowhere", inputs[1], *outputs) == 1
+    assert not outputs[0].parent.exists()
+
+
 def test_a_stopped_trace_resumes_without_rewriting_the_finished_list(spark, inputs, outputs):
     with stop_before_commit(2):
         run("trace", *inputs, *outputs)
@@ -154,3 +159,9 @@ def test_query_writes_parquet(spark, small_sample, tmp_path):
 
     expected = QUERIES["time_extent"](spark, small_sample)
     assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(expected)
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

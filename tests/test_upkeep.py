@@ -12,6 +12,7 @@ from crosspaths.operators.stays import STAY_COLUMNS
 from crosspaths.plans.case_registry import CaseRegistry
 from crosspaths.plans.contact_list import ContactList
 from crosspaths.plans.deliveries import split_by_id
+from crosspaths.plans.exposure_ledger import ExposureLedger
 from crosspaths.plans.feed_merge import MergedEvents
 from crosspaths.plans.health_codes import HealthCodes
 from crosspaths.plans.log_load import LoadedLog
@@ -19,7 +20,17 @@ from crosspaths.plans.retention import StayArchive
 from crosspaths.queries.upkeep import RETENTION_CUTOFF_TS
 from crosspaths.sources.csv_files import LogFiles
 from crosspaths.sources.tables import Tables
-from tests.support import bag, ids, raw_rows, snapshot, stated, stop_before_commit, visit
+from tests.support import (
+    bag,
+    events_of,
+    ids,
+    raw_rows,
+    seeds_of,
+    snapshot,
+    stated,
+    stop_before_commit,
+    visit,
+)
 from tests.worlds import MONDAY, write_tables
 
 
@@ -120,6 +131,15 @@ def test_a_restart_of_the_contact_list_loses_and_repeats_no_change(spark, tmp_pa
     assert ids(contact_list.current()) == "p q s"
 
 
+def test_a_ledger_refuses_another_infected_list(spark, tmp_path):
+    history = events_of(spark, visit("A", "s", 1, 2))
+    ExposureLedger(spark, str(tmp_path), history, seeds_of(spark, "s t")).start()
+
+    ExposureLedger(spark, str(tmp_path), history, seeds_of(spark, "t s s"))
+    with pytest.raises(ValueError, match="another infected list"):
+        ExposureLedger(spark, str(tmp_path), history, seeds_of(spark, "s"))
+
+
 def test_codes_survive_a_stop_and_a_second_update_changes_nothing(tables, tmp_path):
     def update() -> HealthCodes:
         store = HealthCodes(tables.spark, str(tmp_path), tables.events)
