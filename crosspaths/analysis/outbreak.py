@@ -34,7 +34,7 @@ from crosspaths.operators.reports import case_records, confirmed_cases
 from crosspaths.operators.scan import RunningSum, ordered_scan, ready_for_slicing
 from crosspaths.operators.skew import HotKeys, find_hot_keys
 from crosspaths.operators.stays import counted_stays
-from crosspaths.sources.scratch import materialize, materialize_with_totals
+from crosspaths.sources.scratch import materialize, materialize_with_totals, release
 
 
 def _plain_stays(events: DataFrame, hot: HotKeys) -> DataFrame:
@@ -48,20 +48,24 @@ def multi_hop_contacts(events: DataFrame, seeds: DataFrame) -> DataFrame:
     are written out, so the work shrinks as the rings spread.
     """
     hot = find_hot_keys(events)
-    unreached = _plain_stays(events, hot)
     rings = [distinct_seeds(seeds)]
-    while True:
-        stays, counts = materialize_with_totals(
-            flag_matching(unreached, rings[-1], "person_id", name="in_ring"),
+
+    def with_latest_ring(candidates: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        return materialize_with_totals(
+            flag_matching(candidates, rings[-1], "person_id", name="in_ring"),
             "stays",
             n_in_ring=F.count_if("in_ring"),
             n_unreached=F.count_if(~F.col("in_ring")),
         )
-        if not all(counts.values()):
-            break
-        unreached = stays.where(~F.col("in_ring")).drop("in_ring")
-        met = first_meetings(unreached, stays.where("in_ring"), hot)
+
+    stays, counts = with_latest_ring(_plain_stays(events, hot))
+    while all(counts.values()):
+        swept = stays
+        unreached = swept.where(~F.col("in_ring")).drop("in_ring")
+        met = first_meetings(unreached, swept.where("in_ring"), hot)
         rings.append(materialize(met.select("person_id").distinct(), "ring"))
+        stays, counts = with_latest_ring(unreached)
+        release(swept)
     numbered = [ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings)]
     return reduce(DataFrame.unionByName, numbered)
 

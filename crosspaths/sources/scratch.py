@@ -12,6 +12,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ class _OpenScopes(threading.local):
 
 
 _scopes = _OpenScopes()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -67,7 +69,14 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     spark = reader or rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[written] = path
+    return written
+
+
+def release(written: DataFrame) -> None:
+    """Remove a result of ``materialize`` early, once everything derived from it is written too."""
+    filesystem.discard(written.sparkSession, _table_paths.pop(written))
 
 
 def materialize_with_totals(

@@ -20,7 +20,13 @@ from crosspaths.sources.csv_files import (
 )
 from crosspaths.sources.id_lists import read_numbered_id_list, write_id_list
 from crosspaths.sources.schemas import ID_LIST, RAW_LOG
-from crosspaths.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
+from crosspaths.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    release,
+    scratch_path,
+    scratch_scope,
+)
 from crosspaths.sources.stored_table import StoredTable
 from tests.support import bag, snapshot, stop_before_commit, table
 
@@ -112,6 +118,8 @@ def test_scratch_goes_to_the_shared_folder_and_a_scope_removes_only_its_own(spar
 
     assert [path.name.split("-")[1] for path in tmp_path.iterdir()] == ["outer"]
     assert outer.count() == 3
+    release(outer)
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
