@@ -16,7 +16,7 @@ from crosspaths.operators.skew import HotKeys, find_hot_keys
 from crosspaths.operators.stays import counted_stays
 from crosspaths.sources.scratch import materialize, materialize_with_totals
 
-# Bounding costs about as much as counting this many times the wanted number of cases at hubs.
+# Bounds take an extra sweep, so use them only if the cases at hubs outnumber the places this much.
 _BOUNDS_PAY_FROM = 3
 
 
@@ -78,7 +78,8 @@ def _counts_of_contenders(
 def _meeting_counts(index: IntervalIndex, stays: DataFrame, hot: HotKeys) -> DataFrame:
     """Each case's ``n_meetings`` without any pairs.
 
-    A case's stay meets all stays begun by its end, less those that ended before its start.
+    A case's stay meets all stays begun by its end, less those that ended before its start. At one
+    instant, others' entries take their ``turn`` before the cases are looked at, and exits after.
     """
 
     def when_kind(kind: int, value: Column) -> Column:

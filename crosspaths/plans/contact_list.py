@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosspaths.operators.events import (
-    EVENT_COLUMNS,
-    exposed_station_events,
-    exposed_stations,
-    normalize_events,
-    seed_events,
-)
+from crosspaths.operators.events import normalize_events
 from crosspaths.operators.joins import join_on
 from crosspaths.plans.deliveries import feed_batches
 from crosspaths.plans.exposure_ledger import HISTORY, RAISED, WITHDRAWN, ExposureLedger
-from crosspaths.sources.scratch import materialize, scratch_scope
+from crosspaths.sources.scratch import scratch_scope
 from crosspaths.sources.stored_table import StoredTable
 
 ADDED, REMOVED = "added", "removed"
@@ -28,9 +22,7 @@ class ContactList:
         self, spark: SparkSession, path: str, history: DataFrame, seeds: DataFrame
     ) -> None:
         self.spark = spark
-        self.path = path
-        self.history = history.select(EVENT_COLUMNS)
-        self.seeds = seeds
+        self.ledger = ExposureLedger(spark, path, history, seeds)
         self.people = StoredTable(
             spark,
             f"{path}/contacts",
@@ -47,17 +39,12 @@ class ContactList:
         if self.people.has(HISTORY) and not pending:
             return
         with scratch_scope(self.spark):
-            # Each batch consults the history, so first cut it down to the stations that can matter.
-            log = self.history.unionByName(normalize_events(feed).select(EVENT_COLUMNS))
-            stations = materialize(exposed_stations(seed_events(log, self.seeds)), "stations")
-            history = materialize(exposed_station_events(self.history, stations), "working-set")
-            ledger = ExposureLedger(self.spark, self.path, history, self.seeds)
-
+            ledger = self.ledger.narrowed_for(normalize_events(feed))
             ledger.start()
-            self._follow(ledger, HISTORY, None)
+            self._follow_ledger(HISTORY, None)
             for batch in pending:
                 ledger.append(batch.label, normalize_events(batch.messages))
-                self._follow(ledger, batch.label, batch.number)
+                self._follow_ledger(batch.label, batch.number)
 
     def current(self) -> DataFrame:
         """The contacts of the log so far."""
@@ -68,10 +55,10 @@ class ContactList:
         announced = self.people.changes().dropna(subset=["batch_no", "change_type"])
         return announced.select("batch_no", "person_id", "change_type")
 
-    def _follow(self, ledger: ExposureLedger, label: str, batch_no: int | None) -> None:
+    def _follow_ledger(self, label: str, batch_no: int | None) -> None:
         change = F.col("change")
         gains = (
-            ledger.exposures.changes(label)
+            self.ledger.exposures.changes(label)
             .groupBy("person_id")
             .agg((F.count_if(change == RAISED) - F.count_if(change == WITHDRAWN)).alias("gain"))
             .where(F.col("gain") != 0)

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosspaths.analysis.tracing import exposed_stays
 from crosspaths.operators.coverage import Coverage
-from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, changed_seeds, seed_events
+from crosspaths.operators.events import (
+    EVENT_COLUMNS,
+    TIMELINE,
+    changed_seeds,
+    exposed_station_events,
+    exposed_stations,
+    seed_events,
+)
 from crosspaths.operators.joins import flag_matching, keep_matching
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.sources import schemas
-from crosspaths.sources.scratch import scratch_scope
+from crosspaths.sources.scratch import materialize, scratch_scope
 from crosspaths.sources.stored_table import StoredTable
 
 RAISED, REVISED, WITHDRAWN = "raised", "revised", "withdrawn"
@@ -44,6 +53,18 @@ class ExposureLedger:
         if self.cases.commits and not changed_seeds(self.cases.read(), seeds).isEmpty():
             raise ValueError(f"{path} was started from another infected list")
 
+    def narrowed_for(self, upcoming: DataFrame) -> ExposureLedger:
+        """The same ledger, for appending a backlog of events in several steps.
+
+        Every step consults the history, so this one reads a scratch copy of just the stations that
+        a case has touched or is about to touch.
+        """
+        log = self._log().unionByName(upcoming.select(EVENT_COLUMNS))
+        stations = materialize(exposed_stations(seed_events(log, self.seeds)), "exposed-stations")
+        ledger = copy(self)
+        ledger.history = materialize(exposed_station_events(self.history, stations), "working-set")
+        return ledger
+
     def start(self) -> None:
         """Raise the exposures that the history alone shows."""
         if self.exposures.has(HISTORY):
@@ -65,7 +86,7 @@ class ExposureLedger:
             return
         self.appended.append(label, new_events)
         fresh = self.appended.changes(label)
-        log = self.history.unionByName(self.appended.read())
+        log = self._log()
 
         def affected(rows: DataFrame) -> DataFrame:
             rows = flag_matching(rows, seed_events(fresh, self.seeds), "station_id", name="by_case")
@@ -81,6 +102,9 @@ class ExposureLedger:
             changes = _changes(affected(self.exposures.read()), now)
             self.exposures.upsert(label, changes, remove=F.col("change") == WITHDRAWN)
 
+    def _log(self) -> DataFrame:
+        return self.history.unionByName(self.appended.read())
+
 
 def _changes(stored: DataFrame, exposed_now: DataFrame) -> DataFrame:
     old, new = F.col("old_ts"), F.col("new_ts")

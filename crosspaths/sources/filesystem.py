@@ -42,6 +42,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that a glob pattern matches."""
+    system, target = _resolve(spark, pattern)
+    return sorted(match.getPath().getName() for match in system.globStatus(target) or [])
+
+
 def literal_path(uri: str) -> str:
     """The path under which a reader finds exactly this entry of ``inputFiles``, not a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

@@ -15,6 +15,7 @@ from crosspaths.operators.joins import join_on, keep_matching
 from crosspaths.sources import filesystem
 
 _APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
+_COMPACTION = "compaction"
 
 
 @dataclass(frozen=True)
@@ -104,20 +105,24 @@ class StoredTable:
             raise ValueError(f"{self.path} has no key to upsert by")
         self._commit(label, _UPSERT, rows, F.lit(False) if remove is None else remove)
         if len(_live(self.commits)) > self.compact_after:
-            self.replace(f"compaction-{len(self.commits)}", self.read())
+            self._compact()
 
     def drop_superseded(self) -> list[str]:
-        """Remove the folders that no longer count and that this process wrote.
+        """Remove the replaced and unfinished folders that this process wrote.
 
-        Returns the superseded folders of earlier runs, which are left for their owner to delete.
+        Returns those of earlier runs, which are left for their owner to delete.
         """
-        superseded = self.commits[: len(self.commits) - len(_live(self.commits))]
-        folders = [f"{self.path}/{commit.folder}" for commit in superseded]
-        return [
-            folder
-            for folder in folders
-            if not filesystem.discard(self.spark, folder) and filesystem.exists(self.spark, folder)
-        ]
+        live = {commit.folder for commit in _live(self.commits)}
+        names = filesystem.matching_names(self.spark, f"{self.path}/commit=*")
+        unused = [f"{self.path}/{name}" for name in names if name not in live]
+        return [folder for folder in unused if not filesystem.discard(self.spark, folder)]
+
+    def _compact(self) -> None:
+        self.replace(f"{_COMPACTION}-{len(self.commits)}", self.read())
+        copies = [commit for commit in self.commits if commit.label.startswith(_COMPACTION)]
+        # The copy before the new one stays, since a reader may still be using it.
+        for outdated in copies[:-2]:
+            filesystem.discard(self.spark, f"{self.path}/{outdated.folder}")
 
     def _record_path(self, commit_no: int) -> str:
         return f"{self.path}/_commits/{commit_no:010d}.json"

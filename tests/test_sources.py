@@ -175,6 +175,8 @@ class TestStoredTable:
         assert bag(open_table().read()) == bag([("a", 1)])
         open_table().upsert("second", rows(("a", 2)))
         assert bag(open_table().read()) == bag([("a", 2)])
+        assert open_table().drop_superseded() == []
+        assert len(list(Path(open_table().path).glob("commit=*"))) == 2
 
     def test_compaction_keeps_the_rows_and_bounds_what_a_read_touches(self, open_table, rows):
         stored = open_table()
@@ -186,3 +188,12 @@ class TestStoredTable:
         assert bag(current) == bag([("a", 7), ("new 0", 6), ("new 1", 7)])
         assert len({Path(name).parent for name in current.inputFiles()}) <= 3
         assert open_table().has("change-0")
+
+    def test_a_long_run_keeps_its_changes_but_only_two_full_copies(self, open_table, rows):
+        stored = open_table()
+        for value in range(13):
+            stored.upsert(f"change-{value}", rows(("a", value)))
+
+        assert bag(stored.read()) == bag([("a", 12)])
+        assert stored.changes().count() == 13
+        assert len(list(Path(stored.path).glob("commit=*"))) == 13 + 2

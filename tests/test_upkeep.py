@@ -19,6 +19,7 @@ from crosspaths.plans.log_load import LoadedLog
 from crosspaths.plans.retention import StayArchive
 from crosspaths.queries.upkeep import RETENTION_CUTOFF_TS
 from crosspaths.sources.csv_files import LogFiles
+from crosspaths.sources.schemas import FEED
 from crosspaths.sources.tables import Tables
 from tests.support import (
     bag,
@@ -29,6 +30,7 @@ from tests.support import (
     snapshot,
     stated,
     stop_before_commit,
+    table,
     visit,
 )
 from tests.worlds import MONDAY, write_tables
@@ -131,6 +133,16 @@ def test_a_restart_of_the_contact_list_loses_and_repeats_no_change(spark, tmp_pa
     assert ids(contact_list.current()) == "p q s"
 
 
+def test_the_contact_list_can_be_given_only_the_newest_batch(spark, tmp_path):
+    history, seeds = events_of(spark, "B,5,1,q"), seeds_of(spark, "s")
+
+    for batch_no, row in enumerate(raw_rows("B,1,1,s B,9,2,q"), 1):
+        contact_list = ContactList(spark, str(tmp_path), history, seeds)
+        contact_list.update(table(spark, [(batch_no, batch_no, MONDAY, *row)], FEED))
+
+    assert bag(contact_list.changes()) == bag([(2, "q", "added")])
+
+
 def test_a_ledger_refuses_another_infected_list(spark, tmp_path):
     history = events_of(spark, visit("A", "s", 1, 2))
     ExposureLedger(spark, str(tmp_path), history, seeds_of(spark, "s t")).start()
