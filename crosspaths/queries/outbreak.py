@@ -60,12 +60,12 @@ def case_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     return encounters.case_itineraries(tables.events, tables.infected_list, tables.stations)
 
 
-TRAVEL_COMPANIONS_SQL = f"""WITH {KNOWN_STAYS_SQL}
+TRAVEL_COMPANIONS_SQL = f"""WITH {KNOWN_STAYS_SQL},
+case_stays AS MATERIALIZED (FROM known_stays WHERE person_id IN (FROM cases))
 SELECT a.person_id AS case_id, b.person_id, count(DISTINCT a.station_id) AS n_stations,
        count(*) AS n_matches
-FROM known_stays a JOIN known_stays b ON a.station_id = b.station_id AND a.person_id <> b.person_id
-WHERE a.person_id IN (FROM cases)
-  AND abs(CAST(a.enter_ts AS HUGEINT) - b.enter_ts) <= 60
+FROM case_stays a JOIN known_stays b ON a.station_id = b.station_id AND a.person_id <> b.person_id
+WHERE abs(CAST(a.enter_ts AS HUGEINT) - b.enter_ts) <= 60
   AND abs(CAST(a.exit_ts AS HUGEINT) - b.exit_ts) <= 60
 GROUP BY ALL HAVING n_stations >= 3"""
 
