@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from crosspaths.functions.times import hour_number
 from crosspaths.operators.events import identified, timed
 from crosspaths.operators.joins import join_on
-from crosspaths.operators.skew import find_hot_keys, shuffle_partitions, without_hot_copies
+from crosspaths.operators.skew import find_hot_keys, without_hot_copies
+from crosspaths.session import shuffle_partitions
 from crosspaths.sources.scratch import materialize, materialize_with_count
 
 _STOP = ["station_id", "hour_no"]

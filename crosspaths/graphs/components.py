@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.operators.joins import join_on
-from crosspaths.sources.scratch import materialize, materialize_with_totals
+from crosspaths.sources.scratch import materialize_with_count, materialize_with_totals, release
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give every ``node`` the smallest node that undirected links join it to, as ``group``."""
-    edges = materialize(
+    edges, n_unsettled = materialize_with_count(
         links.where(F.col("source") != F.col("target"))
         .select(
             F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
@@ -23,16 +23,17 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         .distinct(),
         "edges",
     )
-    while True:
+    while n_unsettled:
+        earlier = edges
         edges, totals = materialize_with_totals(
-            _small_star(_large_star(edges)), "edges", n_moved=F.count_if("moved")
+            _small_star(_large_star(edges.select("high", "low"))),
+            "edges",
+            n_moved=F.count_if("moved"),
         )
-        edges = edges.drop("moved")
-        if totals["n_moved"] == 0:
-            break
-    return nodes.join(edges.toDF("node", "group"), "node", "left").withColumn(
-        "group", F.coalesce("group", "node")
-    )
+        release(earlier)
+        n_unsettled = totals["n_moved"]
+    stars = edges.select(F.col("high").alias("node"), F.col("low").alias("group"))
+    return nodes.join(stars, "node", "left").withColumn("group", F.coalesce("group", "node"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosspaths.session import shuffle_partitions
+
 
 def join_on(
     left: DataFrame,
@@ -46,3 +48,17 @@ def flag_matching(rows: DataFrame, members: DataFrame, *keys: str, name: str) ->
     """Add the never-null column ``name``: whether the row's keys occur in ``members``."""
     marked = members.select(*keys).distinct().withColumn(name, F.lit(True))
     return join_on(rows, marked, keys, "left").withColumn(name, F.col(name).isNotNull())
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Join a ``table`` with one row per key to ``rows``, of which any key may hold very many.
+
+    The rows of a key are dealt over all tasks by ``spread_by``, and its table row is copied only to
+    the tasks that got some. ``rows`` is read twice.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
+    salted = rows.withColumn("_salt", salt)
+    copies = join_on(salted.select(*keys, "_salt").distinct(), table, keys)
+    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -37,11 +37,6 @@ def hot_key_rows(rows: DataFrame) -> int:
     return max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), 1)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The full width of a shuffle, for few rows that are about to become many."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def find_hot_keys(events: DataFrame) -> HotKeys:
     """Estimate from a thin sample which ids have at least ``spark.crosspaths.hotKeyRows`` rows.
 

@@ -11,7 +11,8 @@ from crosspaths.functions.parsing import ENTRY, EXIT
 from crosspaths.functions.times import MINUTE, int_div, seconds_between
 from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, crossings, identified, timed
 from crosspaths.operators.scan import Following, Previous, RunningSum, ordered_scan, sorted_groups
-from crosspaths.operators.skew import HotKeys, find_hot_keys, shuffle_partitions, without_hot_copies
+from crosspaths.operators.skew import HotKeys, find_hot_keys, without_hot_copies
+from crosspaths.session import shuffle_partitions
 
 STAY_COLUMNS = [*TIMELINE, "stay_no", "enter_ts", "exit_ts"]
 

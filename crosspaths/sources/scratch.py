@@ -64,19 +64,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.discard(spark, path)
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame,
+    label: str,
+    reader: SparkSession | None = None,
+    *,
+    compression: str | None = None,
+) -> DataFrame:
     """Write ``rows`` to scratch now and read them back, in ``reader`` if one is given."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     written = spark.read.schema(rows.schema).parquet(path)
     _table_paths[written] = path
     return written
 
 
-def release(written: DataFrame) -> None:
-    """Remove a result of ``materialize`` early, once everything derived from it is written too."""
-    filesystem.discard(written.sparkSession, _table_paths.pop(written))
+def release(*written: DataFrame) -> None:
+    """Remove results of ``materialize`` early, once everything derived from them is written too."""
+    for table in written:
+        filesystem.discard(table.sparkSession, _table_paths.pop(table))
 
 
 def materialize_with_totals(
