@@ -63,6 +63,23 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+URL_RULE_MATCHES_SQL = f"""
+WITH parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), rules(verdict, rule_host, rule_path) AS (VALUES {", ".join(map(repr, URL_RULES))})
+SELECT page_id, host, path,
+       arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
+       arg_max(verdict, length(rule_host || rule_path)) AS verdict
+FROM parts LEFT JOIN rules
+  ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+GROUP BY page_id, host, path
+"""
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, whether it fails on those alone, and whether it is kept."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

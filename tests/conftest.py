@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from crosspaths.operators.skew import HOT_ROWS_SETTING
 from crosspaths.session import local_session
 from crosspaths.sources.scratch import CHECKPOINT_SETTING, scratch_scope
+from tests.support import recording_writer
 from tests.worlds import awkward_world, write_tables
 
 
@@ -25,7 +27,8 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
-    yield session
+    with patch.object(type(session.range(0)), "write", property(recording_writer)):
+        yield session
     session.stop()
 
 
@@ -54,19 +57,25 @@ def clean_scratch(spark):
         yield
 
 
+def _sample(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(folder, name)
+
+
 @pytest.fixture(scope="session")
 def small_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

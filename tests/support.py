@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -87,6 +88,26 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+_recording = threading.local()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the plan of every table that this thread writes inside the block."""
+    _recording.plans = []
+    try:
+        yield _recording.plans
+    finally:
+        del _recording.plans
+
+
+def recording_writer(rows: DataFrame) -> DataFrameWriter:
+    """What ``DataFrame.write`` is replaced with, so that ``recorded_plans`` sees every write."""
+    if hasattr(_recording, "plans"):
+        _recording.plans.append(physical_plan(rows))
+    return DataFrameWriter(rows)
+
+
 @contextmanager
 def stop_before_commit(n: int) -> Iterator[None]:
     """Make the block die with the data of its ``n``-th commit written but not yet recorded."""
