@@ -37,7 +37,7 @@ class Cipher:
         """An unrelated cipher for one kind of value."""
         return Cipher.from_secret(f"{self.key}|{purpose}")
 
-    def permute_number(self, number: Column, high: int, low: int) -> Column:
+    def permute_number(self, number: Column, high: Column | int, low: Column | int) -> Column:
         """The image of ``number`` under a permutation of 0 to ``high * low - 1``."""
 
         def step(value: Column, step_no: Column) -> Column:
@@ -50,17 +50,18 @@ class Cipher:
 
         return F.aggregate(_step_numbers(), number.cast("long"), step)
 
-    def permute_characters(self, text: Column) -> Column:
+    def permute_characters(self, text: Column, n_letters: Column | int = 26) -> Column:
         """The image of a short text in which digits stay digits and ASCII letters keep their case.
 
         Every other character stays as it is. Neither those nor the case influence the image, so
-        two spellings of one value get two spellings of one pseudonym.
+        two spellings of one value get two spellings of one pseudonym. Text and image use only the
+        first ``n_letters`` of the alphabet.
         """
 
         def permuted(codes: Column) -> Column:
             def step(values: Column, step_no: Column) -> Column:
                 def moved(value: Column, at: Column, other_half: Column) -> Column:
-                    radix = F.when(_first_of_class(codes[at]) == ord("0"), 10).otherwise(26)
+                    radix = F.when(codes[at] <= ord("9"), 10).otherwise(n_letters)
                     shifted = (value + self._hash(step_no, at, other_half)) % radix
                     return F.when(at % 2 == step_no % 2, shifted).otherwise(value)
 
@@ -72,7 +73,7 @@ class Cipher:
 
             ranks = F.transform(codes, lambda code: (code - _first_of_class(code)).cast("long"))
             images = F.aggregate(_step_numbers(), ranks, step)
-            return F.zip_with(codes, images, lambda code, rank: F.char(_first_of_class(code) + rank))
+            return F.zip_with(codes, images, lambda code, new: F.char(_first_of_class(code) + new))
 
         characters = F.regexp_extract_all(text, F.lit(ALPHANUMERIC), 0)
         codes = F.transform(characters, lambda character: F.ascii(character))

@@ -55,6 +55,9 @@ _DATE_LAYOUTS = {
     rf"\d\d? {_MONTH} \d{{4}}": "d MMMM yyyy",
 }
 
+# How an access key is introduced in code and in settings.
+_KEY_LABEL = r"""(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?"""
+
 # The years 1900 to 2099 have 17 * 4297 days.
 _FIRST_DAY, _DAY_FACTORS = date(1900, 1, 1), (17, 4297)
 
@@ -124,27 +127,38 @@ def _social_security_number(value: Column, cipher: Cipher) -> Column:
 
 
 def _north_american_phone(value: Column, cipher: Cipher) -> Column:
-    """Valid with an area code and an exchange from 200 to 999. A leading 1 stays."""
+    """Valid after ``+1``, or else with an area code and an exchange that can be assigned.
+
+    Those are the codes from 200 up. Each code stays on its side of 200, and a leading 1 stays.
+    """
     prefix, area, exchange, line = (
         F.regexp_extract(_digits(value), r"^(1?)(...)(...)(....)$", group) for group in (1, 2, 3, 4)
     )
-    area, exchange = area.cast("long") - 200, exchange.cast("long") - 200
-    rank = (area * 800 + exchange) * 10_000 + line.cast("long")
+    codes = area, exchange = area.cast("long"), exchange.cast("long")
+    first_area, first_exchange = (F.when(code < 200, 0).otherwise(200) for code in codes)
+    n_areas, n_exchanges = (F.when(code < 200, 200).otherwise(800) for code in codes)
+    code_rank = (area - first_area) * n_exchanges + exchange - first_exchange
 
     def written(image: Column) -> Column:
-        codes = F.floor(image / 10_000)
-        parts = (F.floor(codes / 800) + 200, codes % 800 + 200, image % 10_000)
-        return _laid_out_like(value, F.format_string("%s%d%d%04d", prefix, *parts))
-
-    image = let(cipher.permute_number(rank, 80_000, 80_000), written)
-    return F.when((area >= 0) & (exchange >= 0), image)
+        new_rank = F.floor(image / 10_000)
+        new_area = F.floor(new_rank / n_exchanges) + first_area
+        new_exchange = new_rank % n_exchanges + first_exchange
+        digits = F.format_string("%s%03d%03d%04d", prefix, new_area, new_exchange, image % 10_000)
+        return _laid_out_like(value, digits)
+
+    rank = code_rank * 10_000 + line.cast("long")
+    image = let(
+        F.array(100 * n_areas, 100 * n_exchanges),
+        lambda sizes: let(cipher.permute_number(rank, sizes[0], sizes[1]), written),
+    )
+    return F.when(value.startswith("+") | (F.least(*codes) >= 200), image)
 
 
 def _international_phone(value: Column, cipher: Cipher) -> Column:
     """Valid with 8 to 15 digits after the plus sign. The first two stay."""
     digits = _digits(value)
-    image = F.concat(F.left(digits, F.lit(2)), cipher.permute_characters(F.substr(digits, F.lit(3))))
-    return _laid_out_like(value, image)
+    country, number = F.left(digits, F.lit(2)), F.substr(digits, F.lit(3))
+    return _laid_out_like(value, F.concat(country, cipher.permute_characters(number)))
 
 
 def _ip_address(value: Column, cipher: Cipher) -> Column:
@@ -153,7 +167,8 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda total, octet: total * 256 + octet)
 
     def written(image: Column) -> Column:
-        return F.format_string("%d.%d.%d.%d", *(F.shiftright(image, n) % 256 for n in (24, 16, 8, 0)))
+        new_octets = (F.shiftright(image, bits) % 256 for bits in (24, 16, 8, 0))
+        return F.format_string("%d.%d.%d.%d", *new_octets)
 
     image = let(cipher.permute_number(number, 1 << 16, 1 << 16), written)
     return F.when(F.array_max(octets) <= 255, image)
@@ -170,6 +185,14 @@ def _date(layout: str, value: Column, cipher: Cipher) -> Column:
     return let(F.datediff(F.try_to_date(value, layout), F.lit(_FIRST_DAY)), written)
 
 
+def _access_key(value: Column, cipher: Cipher) -> Column:
+    """Valid with a digit in the key. The label stays, and a hexadecimal key stays hexadecimal."""
+    label, key = (F.regexp_extract(value, f"^({_KEY_LABEL})(.*)", group) for group in (1, 2))
+    n_letters = F.when(key.rlike("[G-Zg-z]"), 26).otherwise(6)
+    image = let(n_letters, lambda n: cipher.permute_characters(key, n))
+    return F.when(key.rlike(r"\d"), F.concat(label, image))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
@@ -194,7 +217,7 @@ FORMATS = (
     Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban),
     Format(
         "card",
-        r"(?<!\d\.)[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        r"(?<!\d\.)[1-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
         _card,
     ),
     Format("social_security_number", r"\d{3}-\d\d-\d{4}", _social_security_number),
@@ -206,4 +229,5 @@ FORMATS = (
     Format("phone", r"\+[2-9](?:\)?[ .-]?\(?\d){7,14}", _international_phone),
     Format("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
     *(Format("date", pattern, partial(_date, layout)) for pattern, layout in _DATE_LAYOUTS.items()),
+    Format("access_key", rf"{_KEY_LABEL}[0-9A-Za-z_+/-]{{16,256}}+", _access_key),
 )

@@ -41,9 +41,12 @@ VALUES = {
     "GB82WEST12345698765432": ("iban", passes_mod_97),
     "123-45-6789": ("social_security_number", re.compile(r"(?!000|666|9)...-(?!00)").match),
     "+1 (212) 555-0142": ("phone", re.compile(r"\+1 \([2-9]..\) [2-9]").match),
+    "+1 (017) 555-0142": ("phone", re.compile(r"\+1 \([01]..\) [2-9]").match),
     "212.555.0142": ("phone", re.compile(r"[2-9]...[2-9]").match),
     "+44 20 7946 0958": ("phone", re.compile(r"\+44 ").match),
     "Jo.Doe+81@mail7.example.com": ("email", re.compile(r".*\.com$").match),
+    'token = "00112233445566aabbccddeeff': ("access_key", re.compile('token = "[0-9a-f]+$').match),
+    "API_KEY:made_up-Key0123456789": ("access_key", re.compile("API_KEY:").match),
 }
 
 
@@ -90,6 +93,7 @@ def test_invalid_candidates_and_ordinary_numbers_stay(spark):
         "256.1.1.1 1.2.3.4.5 Version 2.0. version 3.",
         "2021-02-30 1899-12-31 13/13/2020 0000-00-00 February 30, 2021",
         "user@localhost @handle +49 12 in 2021, 1,000,000",
+        "1 secret: incomprehensibilities; token = 12; commit 00112233445566aabbccddeeff",
     ]
 
     assert [row[1:] for row in replaced(spark, texts)] == [(text, []) for text in texts]
