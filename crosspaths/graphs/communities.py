@@ -14,50 +14,78 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.operators.joins import join_on
-from crosspaths.sources.scratch import materialize, materialize_with_totals
+from crosspaths.sources.scratch import materialize, materialize_with_totals, release
 
-# Merging and moving stop once they promise less than this share of the modularity reached.
-_WORTHWHILE_SHARE = 0.01
-_MAX_SWEEPS = 20
 
+def modularity_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Divide the nodes of a loop-free graph, read as undirected, into ``(node, group)``.
 
-def modularity_communities(edges: DataFrame) -> DataFrame:
-    """Divide the nodes of a loop-free graph, read as undirected, into ``(node, group)``."""
+    Merging and moving each go on until they promise no more than the share ``tolerance`` of the
+    modularity reached. With 0, no single node can improve the result by moving.
+    """
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "other")
     ties, totals = materialize_with_totals(
         _summed(edges.select(both_ways, "weight")), "ties", weight=F.sum("weight")
     )
     total_weight = float(totals["weight"] or 1)
-    members = _volumes(ties).withColumn("group", F.col("node"))
+    merged = _merge_groups(ties, total_weight, tolerance)
+    settled = _move_nodes(ties, merged, total_weight, tolerance)
+    release(ties, merged)
+    return settled.select("node", "group")
+
 
-    contracted, gained = ties, 0
+def _merge_groups(ties: DataFrame, total_weight: float, tolerance: float) -> DataFrame:
+    """Contract the graph level by level, and write out each node's ``volume`` and ``group``."""
+    members = _volumes(ties).withColumn("group", F.col("node"))
+    contracted, gained, earlier = ties, 0, []
     for level in count():
         picks = materialize(_picks(contracted, total_weight), "picks")
         mergers, totals = materialize_with_totals(
             _mergers(picks, total_weight, level), "mergers", gain=_exact_sum(F.col("gain"))
         )
-        members = _relabelled(members, "group", mergers)
+        members = materialize(_relabelled(members, "group", mergers), "members")
         gained += totals["gain"]
-        if totals["gain"] <= _WORTHWHILE_SHARE * gained:
-            break
+        if totals["gain"] <= tolerance * gained:
+            release(picks, mergers, *earlier)
+            return members
         contracted = _relabelled(_relabelled(contracted, "node", mergers), "other", mergers)
         contracted = materialize(_summed(contracted), "ties")
+        release(picks, mergers, *earlier)
+        earlier = [members, contracted]
+
 
-    members = materialize(members, "members")
-    for sweep in range(_MAX_SWEEPS):
-        options, totals = materialize_with_totals(
+def _move_nodes(
+    ties: DataFrame, members: DataFrame, total_weight: float, tolerance: float
+) -> DataFrame:
+    """Move nodes to the best group around them, until that promises too little.
+
+    If all moved at once, neighbours would keep swapping places, so a sweep moves one in ``odds``.
+    A sweep that does not raise the modularity is taken back and the next moves fewer. The
+    modularity therefore only rises, and the search must end.
+    """
+
+    def assessed(members: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+        return materialize_with_totals(
             _best_groups(ties, members, total_weight),
             "options",
             fit=_exact_sum(F.col("fit")),
             gain=_exact_sum(F.col("best_fit") - F.col("fit")),
+            n_restless=F.count_if(F.col("best_fit") > F.col("fit")),
         )
-        if totals["gain"] <= _WORTHWHILE_SHARE * totals["fit"]:
-            break
-        # If all nodes moved at once, neighbours would keep swapping places.
-        moves = (F.col("best_fit") > F.col("fit")) & _coin("node", sweep)
+
+    (options, totals), odds = assessed(members), 2
+    for sweep in count():
+        if totals["gain"] <= tolerance * max(totals["fit"], 0):
+            return options
+        moves = (F.col("best_fit") > F.col("fit")) & (F.xxhash64("node", F.lit(sweep)) % odds == 0)
         group = F.when(moves, F.col("best_group")).otherwise(F.col("group"))
-        members = options.select("node", "volume", group.alias("group"))
-    return members.select("node", "group")
+        tried, outcome = assessed(options.select("node", "volume", group.alias("group")))
+        if outcome["fit"] > totals["fit"]:
+            release(options)
+            options, totals, odds = tried, outcome, 2
+        else:
+            release(tried)
+            odds = min(2 * odds, totals["n_restless"])
 
 
 def _exact_sum(value: Column) -> Column:

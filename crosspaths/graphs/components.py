@@ -1,7 +1,8 @@
 """Connected components by alternating star operations.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-needs a number of passes logarithmic in the size of a component, and never adds edges.
+needs a number of passes logarithmic in the size of a component, and never adds edges. A node with
+very many neighbours, such as the centre of a large component, is split over many tasks.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosspaths.operators.joins import join_on
+from crosspaths.operators.joins import salted_lookup
 from crosspaths.sources.scratch import materialize_with_count, materialize_with_totals, release
 
 
@@ -39,7 +40,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that node's own smallest neighbour."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lower")
-    return join_on(edges, smallest, ["low"], "left").select(
+    return salted_lookup(edges, smallest, ["low"], F.col("high"), "left").select(
         "high", F.coalesce("lower", "low").alias("low"), F.col("lower").isNotNull().alias("moved")
     )
 
@@ -49,7 +50,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     handed_over = F.col("low") != F.col("lowest")
     return (
-        join_on(edges, smallest, ["high"])
+        salted_lookup(edges, smallest, ["high"], F.col("low"))
         .select(
             F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("lowest").alias("low"),
@@ -63,4 +64,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def named_groups(members: DataFrame) -> DataFrame:
     """Turn ``(node, group)`` into ``(node, name, size)``; a group's name is its smallest node."""
     groups = members.groupBy("group").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    return join_on(members, groups, ["group"]).select("node", "name", "size")
+    return salted_lookup(members, groups, ["group"], F.col("node")).select("node", "name", "size")

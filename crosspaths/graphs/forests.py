@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.operators.joins import join_on
-from crosspaths.sources.scratch import materialize_with_totals
+from crosspaths.sources.scratch import materialize_with_totals, release
 
 
 def describe_forest(parents: DataFrame) -> DataFrame:
@@ -23,12 +23,14 @@ def describe_forest(parents: DataFrame) -> DataFrame:
         F.col("parent").isNotNull().cast("int").alias("depth"),
         F.lit(1).cast("bigint").alias("n_in_sight"),
     )
+    earlier = []
     while True:
         state, totals = materialize_with_totals(state, "forest", n_climbing=F.count("jump"))
+        release(*earlier)
         if totals["n_climbing"] == 0:
             n_descendants = (F.col("n_in_sight") - 1).alias("n_descendants")
             return state.select("node", "parent", "root", "depth", n_descendants)
-        state = _double_sight(state)
+        state, earlier = _double_sight(state), [state]
 
 
 def _double_sight(state: DataFrame) -> DataFrame:

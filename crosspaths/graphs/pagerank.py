@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.operators.joins import join_on
-from crosspaths.sources.scratch import materialize, materialize_with_totals
+from crosspaths.sources.scratch import materialize, materialize_with_totals, release
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -31,7 +31,9 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     transitions = materialize(
         _transitions(edges, nodes, even_share, totals["n_dead_ends"] > 0), "transitions"
     )
+    release(edges, nodes)
 
+    earlier = []
     scores = transitions.groupBy("target").agg(F.sum("restart")).toDF("source", "score")
     inflow = (1 - damping) * F.col("restart") + damping * F.col("share") * F.col("score")
     for iteration in range(1, iterations + 1):
@@ -39,6 +41,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         scores = passed_on.groupBy("target").agg(F.sum(inflow)).toDF("source", "score")
         if iteration % _ITERATIONS_PER_WRITE == 0 and iteration < iterations:
             scores = materialize(scores, "scores")
+            release(*earlier)
+            earlier = [scores]
     return scores.where(F.col("source").isNotNull()).toDF("node", "score")
 
 
