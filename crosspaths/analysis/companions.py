@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosspaths.functions.times import MINUTE, floor_div, shifted
-from crosspaths.operators.events import (
-    TIMELINE,
-    exposed_station_events,
-    exposed_stations,
-    identified,
-    seed_events,
-)
+from crosspaths.operators.case_scan import CaseScan
+from crosspaths.operators.events import TIMELINE, identified
 from crosspaths.operators.joins import drop_matching, join_on
 from crosspaths.operators.meetings import as_case_intervals
-from crosspaths.operators.skew import find_hot_keys
 from crosspaths.operators.stays import counted_stays
 from crosspaths.sources.scratch import materialize
 
@@ -34,16 +28,16 @@ def travel_companions(
     than the case's ``min_stations - 1`` busiest hubs, so those hubs are searched only for the
     pairs found elsewhere. No pair is lost that way.
     """
-    hot = find_hot_keys(events)
-    case_stays = counted_stays(identified(seed_events(events, seeds)), hot)
-    case_intervals = materialize(as_case_intervals(case_stays), "case-stays")
-    nearby = exposed_station_events(identified(events), exposed_stations(case_intervals))
-    stays = counted_stays(nearby, hot)
+    known = identified(events)
+    cases = CaseScan.of(known, seeds)
+    hot = cases.hot
+    case_intervals = materialize(as_case_intervals(counted_stays(cases.events, hot)), "case-stays")
+    stays = cases.stays_nearby(known)
 
     if hot.stations is None:
         matches = _count_matches(_matching_stays(case_intervals, stays, tolerance))
     else:
-        hub_stays = materialize(stays.where(hot.stations), "hub-stays")
+        hub_stays = materialize(stays.where(hot.stations.rows), "hub-stays")
         hubs = materialize(_busiest_hubs(case_intervals, hub_stays, min_stations - 1), "hubs")
         off_hubs = drop_matching(case_intervals, hubs, "case_id", "station_id")
         found = materialize(_count_matches(_matching_stays(off_hubs, stays, tolerance)), "matches")

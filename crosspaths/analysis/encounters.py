@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.functions.times import seconds_between, total_seconds
-from crosspaths.operators.events import identified, seed_events
-from crosspaths.operators.interval_index import IntervalIndex
-from crosspaths.operators.joins import join_on
+from crosspaths.operators.case_scan import CaseScan
+from crosspaths.operators.crowds import each_person_once, sums_during
+from crosspaths.operators.events import identified
+from crosspaths.operators.joins import lookup
 from crosspaths.operators.meetings import as_case_intervals, case_meetings
 from crosspaths.operators.scan import RunningSum, ordered_scan, ready_for_slicing
-from crosspaths.operators.skew import find_hot_keys
-from crosspaths.operators.stays import counted_stays, one_row_per_copy, with_neighbours
+from crosspaths.operators.stays import counted_stays, one_row_per_copy
 
 
 def contact_pairs(events: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -32,27 +32,14 @@ def contact_pairs(events: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def case_itineraries(events: DataFrame, seeds: DataFrame, stations: DataFrame) -> DataFrame:
     """Each case's stays in order, with the kind of place and the people present (``n_others``)."""
-    hot = find_hot_keys(events)
-    case_stays = counted_stays(identified(seed_events(events, seeds)), hot)
-    index = IntervalIndex.build(as_case_intervals(case_stays))
-    stays = with_neighbours(index.located_stays(identified(events), hot), hot)
-
-    # Counting a person only at the first of their stays that meets the case's needs no shuffle of
-    # the pairs. Every stay meets itself, so a case who met nobody keeps the row.
-    newcomer = (F.col("person_id") != F.col("case_id")) & (
-        F.col("previous_exit_ts").isNull() | (F.col("previous_exit_ts") < F.col("from_ts"))
-    )
-    legs = (
-        index.overlapping(stays)
-        .groupBy(
-            F.col("case_id").alias("person_id"),
-            "station_id",
-            "from_ts",
-            "to_ts",
-            F.col("case_copies").alias("copies"),
-        )
-        .agg(F.count_if(newcomer).alias("n_others"))
+    known = identified(events)
+    cases = CaseScan.of(known, seeds)
+    hot = cases.hot
+    case_stays = as_case_intervals(counted_stays(cases.events, hot)).withColumnsRenamed(
+        {"case_id": "person_id", "case_copies": "copies"}
     )
+    everyone = each_person_once(cases.stays_nearby(known), hot, "n_present")
+    legs = sums_during(case_stays, everyone, ["n_present"], hot)
     numbered = ordered_scan(
         ready_for_slicing(legs, hot.people),
         ["person_id"],
@@ -61,7 +48,7 @@ def case_itineraries(events: DataFrame, seeds: DataFrame, stations: DataFrame) -
         n_so_far=RunningSum("copies"),
     ).withColumn("seq_no", F.col("n_so_far") - F.col("copies") + 1)
     routes = one_row_per_copy(numbered, "seq_no", spread=hot.timelines is not None)
-    return join_on(routes, stations, ["station_id"], "left").select(
+    return lookup(routes, stations, "station_id", "left", hot).select(
         F.col("person_id").alias("case_id"),
         "seq_no",
         "station_id",
@@ -69,5 +56,5 @@ def case_itineraries(events: DataFrame, seeds: DataFrame, stations: DataFrame) -
         "site_type",
         F.col("from_ts").alias("enter_ts"),
         F.col("to_ts").alias("exit_ts"),
-        "n_others",
+        (F.col("n_present") - 1).alias("n_others"),
     )

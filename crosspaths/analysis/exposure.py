@@ -5,26 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosspaths.analysis.tracing import coverage_and_stays, exposed_stays, overlapping_visits
+from crosspaths.analysis.tracing import coverage_and_stays, exposed_stays
 from crosspaths.functions.times import DAY, MINUTE, day_number, shifted, total_seconds
+from crosspaths.operators.case_scan import CaseScan
 from crosspaths.operators.coverage import covered_spans
-from crosspaths.operators.events import (
-    TIMELINE,
-    identified,
-    of_non_cases,
-    seed_events,
-    with_case_flag,
-)
+from crosspaths.operators.events import TIMELINE, identified, of_non_cases, with_case_flag
 from crosspaths.operators.interval_index import IntervalIndex
-from crosspaths.operators.joins import join_on
+from crosspaths.operators.joins import lookup
 from crosspaths.operators.meetings import clipped
 from crosspaths.operators.scan import Following, RunningSum, ordered_scan, ready_for_slicing
-from crosspaths.operators.skew import HotKeys, find_hot_keys
+from crosspaths.operators.skew import HotKeys
 
 
 def with_district(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the ``district`` of each row's station, null if the register does not know it."""
-    return join_on(rows, stations.select("station_id", "district"), ["station_id"], "left")
+    return lookup(rows, stations.select("station_id", "district"), "station_id", "left")
 
 
 def contact_evidence(events: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -65,10 +60,11 @@ def close_contacts(
     ``peak_seconds`` is the most that any such span holds. An instant counts once, however many
     stations or windows cover it.
     """
-    hot = find_hot_keys(events)
-    spans = IntervalIndex.build(covered_spans(seed_events(events, seeds), hot))
-    stays = spans.located_stays(of_non_cases(events, seeds), hot)
-    exposed = clipped(spans.overlapping(stays), F.col("from_ts"), F.col("to_ts"))
+    cases = CaseScan.of(events, seeds)
+    hot = cases.hot
+    spans = IntervalIndex(covered_spans(cases.events, hot), hot)
+    overlaps = of_non_cases(spans.overlapping(spans.located_stays(events)), seeds, hot)
+    exposed = clipped(overlaps, F.col("from_ts"), F.col("to_ts"))
     return _peak_exposure(exposed, within, hot).where(F.col("peak_seconds") >= at_least)
 
 
@@ -103,7 +99,6 @@ def _peak_exposure(exposed: DataFrame, within: int, hot: HotKeys) -> DataFrame:
         ["ts"],
         hot.people,
         content=RunningSum("growth"),
-        one_row_per_time=True,
     )
     return contents.groupBy("person_id").agg(F.max("content").alias("peak_seconds"))
 
@@ -112,16 +107,15 @@ def station_hotspots(
     events: DataFrame, seeds: DataFrame, stations: DataFrame, per_district: int = 3
 ) -> DataFrame:
     """The stations in each district where the most people, cases aside, were exposed."""
+    known = identified(events)
+    cases = CaseScan.of(known, seeds)
+    exposed = cases.coverage().last_exposure(cases.stays_nearby(known))
     n_contacts = (
-        of_non_cases(identified(overlapping_visits(events, seeds)), seeds)
+        of_non_cases(exposed.select(*TIMELINE).distinct(), seeds, cases.hot)
         .groupBy("station_id")
         .agg(F.count("*").alias("n_contacts"))
     )
-    n_cases = (
-        seed_events(events, seeds)
-        .groupBy("station_id")
-        .agg(F.count_distinct("person_id").alias("n_cases"))
-    )
+    n_cases = cases.events.groupBy("station_id").agg(F.count_distinct("person_id").alias("n_cases"))
     # Spark applies the limit on a row number before the shuffle too, so a large district is cheap.
     ranking = Window.partitionBy("district").orderBy(F.desc("n_contacts"), "station_id")
     return (

@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosspaths.analysis.tracing import colocated_events
 from crosspaths.functions.times import LATEST
 from crosspaths.models.stay_length import estimate_stay_lengths
+from crosspaths.operators.case_scan import CaseScan
 from crosspaths.operators.coverage import Coverage, is_exposed
-from crosspaths.operators.events import TIMELINE, of_non_cases, seed_events
-from crosspaths.operators.joins import join_on, keep_matching
+from crosspaths.operators.events import TIMELINE, exposed_station_events, of_non_cases, seed_events
+from crosspaths.operators.joins import join_on
 from crosspaths.operators.meetings import first_meetings
-from crosspaths.operators.skew import find_hot_keys
-from crosspaths.operators.stays import PAIRED, counted_stays, repaired_stays
+from crosspaths.operators.stays import PAIRED, repaired_stays, stays_at
 from crosspaths.operators.windows import Rules, case_instants
 from crosspaths.sources.scratch import materialize
 
@@ -28,21 +27,20 @@ def open_window_impact(events: DataFrame, seeds: DataFrame) -> DataFrame:
     ``n_open`` windows never close, the first of them from ``open_since``. Of the ``n_contacts``
     people exposed at the station, ``n_doubtful`` would not be without those windows.
     """
-    hot = find_hot_keys(events)
-    case_events = materialize(seed_events(events, seeds), "case-events")
+    cases = CaseScan.of(events, seeds)
+    hot = cases.hot
     endless = materialize(
-        case_instants(case_events, hot)
+        case_instants(cases.events, hot)
         .where(F.col("entered") > F.col("n_exits"))
         .groupBy("station_id", (F.col("n_entries") - F.col("n_exits")).alias("n_open"))
         .agg(F.min("from_ts").alias("open_since")),
         "endless-windows",
     )
     closed = Coverage.of_events(
-        keep_matching(case_events, endless, "station_id"), hot, Rules(missing_exits="drop")
+        exposed_station_events(cases.events, endless, hot), hot, Rules(missing_exits="drop")
     )
-    stays = counted_stays(join_on(events, endless, ["station_id"]), hot, carry=["open_since"])
     people = (
-        closed.last_covered(closed.index.locate(stays, "left"))
+        closed.last_covered(stays_at(events, endless, hot))
         .where(is_exposed() | (F.col("exit_ts") >= F.col("open_since")))
         .groupBy(*TIMELINE)
         .agg(F.bool_or(is_exposed()).alias("certain"))
@@ -58,8 +56,9 @@ def contacts_estimated_exits(events: DataFrame, seeds: DataFrame) -> DataFrame:
     Returns ``(person_id, first_ts, estimated)``. ``estimated`` is true if each of the person's
     meetings with a case involves a stay whose exit was lost.
     """
-    hot = find_hot_keys(events)
-    stays = materialize(repaired_stays(colocated_events(events, seeds), hot), "repaired-stays")
+    cases = CaseScan.of(events, seeds)
+    hot = cases.hot
+    stays = materialize(repaired_stays(cases.events_nearby(events), hot), "repaired-stays")
     observed = stays.where(F.col("status") == PAIRED).drop("status")
     likely_exit = F.coalesce(F.try_add("enter_ts", F.ceil("predicted_seconds")), F.lit(LATEST))
     completed = observed.union(
@@ -67,7 +66,7 @@ def contacts_estimated_exits(events: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
     def met_a_case(among: DataFrame, *, estimated: bool) -> DataFrame:
-        met = first_meetings(of_non_cases(among, seeds), seed_events(among, seeds), hot)
+        met = first_meetings(of_non_cases(among, seeds, hot), seed_events(among, seeds, hot), hot)
         return met.withColumn("estimated", F.lit(estimated))
 
     return (

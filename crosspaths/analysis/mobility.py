@@ -43,7 +43,6 @@ def station_peak_occupancy(events: DataFrame) -> DataFrame:
         ["ts"],
         hot.stations,
         n_remaining=RunningSum("change"),
-        one_row_per_time=True,
     )
     return (
         swept.groupBy("station_id", (F.col("n_remaining") + F.col("n_departing")).alias("crowd"))

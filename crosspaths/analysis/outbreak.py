@@ -14,13 +14,8 @@ from pyspark.sql import functions as F
 from crosspaths.functions.times import day_number, seconds_between, total_seconds
 from crosspaths.graphs.components import connected_components, named_groups
 from crosspaths.graphs.forests import describe_forest
-from crosspaths.operators.events import (
-    distinct_seeds,
-    entries,
-    identified,
-    seed_events,
-    with_case_flag,
-)
+from crosspaths.operators.case_scan import CaseScan
+from crosspaths.operators.events import distinct_seeds, entries, identified, with_case_flag
 from crosspaths.operators.interval_index import IntervalIndex
 from crosspaths.operators.joins import flag_matching, join_on
 from crosspaths.operators.meetings import (
@@ -78,7 +73,7 @@ def earliest_exposure_chains(events: DataFrame, seeds: DataFrame, max_links: int
     achieve ``exposed_ts``.
     """
     hot = find_hot_keys(events)
-    all_stays = materialize(with_case_flag(_plain_stays(events, hot), seeds), "stays")
+    all_stays = materialize(with_case_flag(_plain_stays(events, hot), seeds, hot), "stays")
     case_stays, stays = all_stays.where("is_case"), all_stays.where(~F.col("is_case"))
 
     def arrivals(healthy: DataFrame, infectious: DataFrame, n_links: int) -> DataFrame:
@@ -107,10 +102,9 @@ def earliest_exposure_chains(events: DataFrame, seeds: DataFrame, max_links: int
 
 def case_clusters(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """Group cases who met directly or through other cases; a cluster takes its smallest id."""
-    hot = find_hot_keys(events)
-    case_stays = counted_stays(identified(seed_events(events, seeds)), hot)
-    cases = distinct_seeds(seeds).toDF("node")
-    clusters = named_groups(connected_components(cases, _gathering_links(case_stays, hot)))
+    cases = CaseScan.of(events, seeds)
+    links = _gathering_links(counted_stays(identified(cases.events), cases.hot), cases.hot)
+    clusters = named_groups(connected_components(distinct_seeds(seeds).toDF("node"), links))
     return clusters.toDF("case_id", "cluster_id", "cluster_size")
 
 
@@ -148,12 +142,11 @@ def transmission_trees(events: DataFrame, reports: DataFrame) -> DataFrame:
     The source is the case with an earlier onset who shared the most time with them before their
     own onset. Returns ``(case_id, source_id, root_id, generation, n_descendants)``.
     """
-    hot = find_hot_keys(events)
     confirmed = confirmed_cases(case_records(reports)).select("person_id", "onset_ts")
-    stays = materialize(stays_of(events, confirmed, hot), "case-stays")
-    sources = IntervalIndex.build(
-        as_case_intervals(stays.withColumnRenamed("onset_ts", "source_onset_ts"), "source_onset_ts")
-    )
+    cases = CaseScan.of(events, confirmed)
+    stays = materialize(stays_of(cases.events, confirmed, cases.hot), "case-stays")
+    source_stays = stays.withColumnRenamed("onset_ts", "source_onset_ts")
+    sources = IntervalIndex(as_case_intervals(source_stays, "source_onset_ts"), cases.hot)
     before_onset = sources.locate(clipped(stays, end=F.col("onset_ts")))
     likeliest = (
         meetings(sources, before_onset)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from crosspaths.analysis.exposure import contact_exposure_time
 from crosspaths.analysis.mobility import home_stations
-from crosspaths.analysis.tracing import coverage_and_stays
+from crosspaths.analysis.tracing import coverage_and_stays, written_exposed_stations
 from crosspaths.functions.times import DAY, MINUTE, floor_div, seconds_between
-from crosspaths.operators.events import entries, exposed_stations, of_non_cases, seed_events
-from crosspaths.operators.joins import flag_matching, join_on
+from crosspaths.operators.events import entries, of_non_cases, with_exposed_flag
+from crosspaths.operators.joins import join_on, lookup
 from crosspaths.operators.reports import case_records, confirmed_cases
 from crosspaths.sources.scratch import materialize
 
@@ -61,11 +61,10 @@ def positivity_by_exposure(
 
     If tracing works, positivity falls from band to band. Cases are left out.
     """
-    stations = materialize(exposed_stations(seed_events(events, seeds)), "exposed-stations")
     people = (
-        flag_matching(events, stations, "station_id", name="colocated")
+        with_exposed_flag(events, written_exposed_stations(events, seeds))
         .groupBy("person_id")
-        .agg(F.bool_or("colocated").alias("colocated"))
+        .agg(F.bool_or("exposed").alias("colocated"))
         .join(contact_exposure_time(events, seeds), "person_id", "left")
         .join(outcome_per_person(conclusive_tests(tests)), "person_id", "left")
     )
@@ -93,7 +92,7 @@ def isolation_breaches(events: DataFrame, reports: DataFrame, days: int = 7) ->
     isolated = confirmed_cases(case_records(reports)).select(
         "person_id", first_whole_second.alias("isolated_from")
     )
-    case_events = materialize(join_on(events, isolated, ["person_id"]), "case-events")
+    case_events = materialize(lookup(events, isolated, "person_id"), "case-events")
     homes = home_stations(case_events).select(
         "person_id", F.col("station_id").alias("home_station_id")
     )

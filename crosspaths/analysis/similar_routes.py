@@ -16,7 +16,7 @@ from crosspaths.operators.events import identified, timed
 from crosspaths.operators.joins import join_on
 from crosspaths.operators.skew import find_hot_keys, without_hot_copies
 from crosspaths.session import shuffle_partitions
-from crosspaths.sources.scratch import materialize, materialize_with_count
+from crosspaths.sources.scratch import materialize
 
 _STOP = ["station_id", "hour_no"]
 
@@ -27,19 +27,23 @@ _ROUTES_PER_BLOCK = 256
 
 
 def approx_similar_routes(
-    events: DataFrame, min_similarity: float = 0.6, min_stops: int = 10
+    events: DataFrame, min_similarity: float = 0.6, min_stops: int = 10, band_length: int = 4
 ) -> DataFrame:
     """Pairs ``(person_a, person_b, similarity)`` whose routes reach a Jaccard similarity.
 
     Every reported pair qualifies and carries its true similarity; about one in a hundred of the
     borderline pairs is missed. Phones with equal routes are searched for once and share the finds.
+
+    Routes become candidates by agreeing in ``band_length`` min-hashes. Longer bands keep apart
+    more strangers who share a few hours at a hub, which pays in a large population. The number of
+    bands grows with their length, so that the share of missed pairs stays the same.
     """
     stops = materialize(_stops(events), "stops")
-    phones, n_phones = materialize_with_count(_phones_by_route(stops, min_stops), "phones")
+    phones = materialize(_phones_by_route(stops, min_stops), "phones")
     routes = phones.where(F.col("person_id") == F.col("route")).select("route", "n_stops")
     route_stops = join_on(stops.withColumnRenamed("person_id", "route"), routes, ["route"])
 
-    buckets = materialize(_buckets(route_stops, n_phones, min_similarity), "buckets")
+    buckets = materialize(_buckets(route_stops, band_length, min_similarity), "buckets")
     candidates = materialize(_candidates(buckets, min_similarity), "candidates")
     similar = _similarities(candidates, stops).where(F.col("similarity") >= min_similarity)
 
@@ -64,7 +68,7 @@ def _stops(events: DataFrame) -> DataFrame:
     seen = timed(identified(events)).select(
         "person_id", "station_id", hour_number(F.col("ts")).alias("hour_no")
     )
-    salt = F.lit(0) if hot.people is None else F.when(hot.people, F.hash(*_STOP))
+    salt = F.lit(0) if hot.people is None else F.when(hot.people.rows, F.hash(*_STOP))
     return (
         without_hot_copies(seen, hot.people)
         .withColumn("shard", F.hash("person_id", salt))
@@ -92,13 +96,8 @@ def _phones_by_route(stops: DataFrame, min_stops: int) -> DataFrame:
     return join_on(phones, names, fingerprint).select("person_id", "route", "n_stops")
 
 
-def _buckets(route_stops: DataFrame, n_routes: int, min_similarity: float) -> DataFrame:
-    """One ``bucket`` per route and band of its MinHash signature.
-
-    Bands get longer with the population, so that strangers who share only a few hours at a hub
-    stay apart, and more numerous with it, so that similar routes still meet.
-    """
-    band_length = max(4, math.ceil(math.log10(max(n_routes, 1)) / 1.5))
+def _buckets(route_stops: DataFrame, band_length: int, min_similarity: float) -> DataFrame:
+    """One ``bucket`` per route and band of its MinHash signature."""
     band_fails = max(1 - min_similarity**band_length, _MISS_RATE)
     n_passes = math.ceil(math.log(_MISS_RATE) / math.log(band_fails) / _BANDS_PER_PASS)
 

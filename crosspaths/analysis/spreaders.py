@@ -2,112 +2,112 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosspaths.functions.parsing import ENTRY, EXIT
-from crosspaths.operators.coverage import boundary_events
-from crosspaths.operators.events import identified, of_non_cases, seed_events
+from crosspaths.operators.case_scan import CaseScan
+from crosspaths.operators.coverage import Coverage
+from crosspaths.operators.crowds import each_person_once, sums_during
+from crosspaths.operators.events import identified, of_non_cases
 from crosspaths.operators.interval_index import IntervalIndex
-from crosspaths.operators.joins import drop_matching, keep_matching
+from crosspaths.operators.joins import drop_matching, keep_matching, lookup
 from crosspaths.operators.meetings import as_case_intervals, meetings
-from crosspaths.operators.scan import RunningSum, ordered_scan
-from crosspaths.operators.skew import HotKeys, find_hot_keys
-from crosspaths.operators.stays import counted_stays
+from crosspaths.operators.skew import HotKeys
+from crosspaths.operators.stays import counted_stays, with_neighbours
 from crosspaths.sources.scratch import materialize, materialize_with_totals
 
-# Bounds take an extra sweep, so use them only if the cases at hubs outnumber the places this much.
-_BOUNDS_PAY_FROM = 3
-
 
 def top_spreaders(events: DataFrame, seeds: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` cases who met the most people that are not cases, and at how many stations.
 
-    Counting a case's contacts exactly means listing their meetings, a crowd each time they pass a
-    hub. If many cases do, that is done only for those whose number of meetings, which is cheap to
-    get, could still earn them a place. The ranking is the same either way.
+    Sweeps count the stations, and the people who were exposed in a single stay, without any pairs.
+    For the regulars, who were exposed in several, sweeps give bounds. Their meetings are listed
+    only for a case whose bounds differ and who could still earn a place: first the ``n`` with the
+    highest bounds, then those who could beat the last of these.
     """
-    hot = find_hot_keys(events)
-    case_stays = counted_stays(identified(seed_events(events, seeds)), hot)
-    index = IntervalIndex.build(as_case_intervals(case_stays))
-    stays = index.located_stays(identified(of_non_cases(events, seeds)), hot)
-    if _cases_at_hubs(index, hot) > _BOUNDS_PAY_FROM * n:
-        counts = _counts_of_contenders(index, materialize(stays, "stays"), n, hot)
-    else:
-        counts = _contact_counts(index, stays)
+    known = identified(events)
+    cases = CaseScan.of(known, seeds)
+    hot = cases.hot
+    case_stays = materialize(with_neighbours(counted_stays(cases.events, hot), hot), "case-stays")
+    exposed = materialize(
+        Coverage.of_stays(case_stays, hot).last_exposure(cases.stays_nearby(known)), "exposed-stays"
+    )
+    people = exposed.groupBy("person_id").agg((F.count("*") > 1).alias("is_regular"))
+    met = materialize(lookup(exposed, of_non_cases(people, seeds, hot), "person_id", hot=hot), "met")
+    regulars = met.where("is_regular")
+    bounds = materialize(
+        _bounds(case_stays, met.where(~F.col("is_regular")), regulars, hot), "bounds"
+    )
+
+    favourites = bounds.orderBy(F.desc("at_most"), "case_id").limit(n)
+    counted, totals = materialize_with_totals(
+        _exact_counts(favourites, case_stays, regulars, hot),
+        "favourites",
+        last=F.max(F.struct((-F.col("n_contacts")).alias("shortfall"), "case_id")),
+    )
+    last = F.struct(*map(F.lit, totals["last"] or (0, ""))).cast("struct<n: bigint, id: string>")
+    could_place = F.struct((-F.col("at_most")).alias("n"), F.col("case_id").alias("id")) < last
+    challengers = drop_matching(bounds.where(could_place), counted, "case_id")
+    counts = counted.unionByName(_exact_counts(challengers, case_stays, regulars, hot))
+
     ranking = [F.desc("n_contacts"), F.asc("case_id")]
     place = F.row_number().over(Window.orderBy(*ranking)).alias("place")
     return counts.orderBy(*ranking).limit(n).select("case_id", place, "n_contacts", "n_stations")
 
 
-def _cases_at_hubs(index: IntervalIndex, hot: HotKeys) -> int:
-    if hot.stations is None:
-        return 0
-    return index.cells.where(hot.stations).select("case_id").distinct().count()
-
+def _bounds(
+    case_stays: DataFrame, one_timers: DataFrame, regulars: DataFrame, hot: HotKeys
+) -> DataFrame:
+    """Per case who met anybody: ``n_stations``, ``n_once`` and the bounds ``at_least, at_most``.
 
-def _contact_counts(index: IntervalIndex, stays: DataFrame) -> DataFrame:
+    A one-time visitor whose stay reaches back to the case's previous one was counted there, so a
+    backward span over each pause takes those visitors off again.
+    """
+    stay_and_pause = F.stack(F.lit(2), "exit_ts", F.lit(1), "previous_exit_ts", F.lit(-1))
+    spans = case_stays.select(
+        "station_id",
+        F.col("person_id").alias("case_id"),
+        F.col("enter_ts").alias("from_ts"),
+        stay_and_pause.alias("to_ts", "sign"),
+    ).dropna()
+    weights = ["n_once", "n_regulars"]
+    weighted = (
+        one_timers.select("station_id", "enter_ts", "exit_ts", F.lit(1).alias("n_once"))
+        .unionByName(each_person_once(regulars, hot, "n_regulars"), allowMissingColumns=True)
+        .fillna(0, weights)
+    )
+    regulars_met = F.when(F.col("sign") > 0, F.col("n_regulars"))
     return (
-        meetings(index, stays)
+        sums_during(spans, weighted, weights, hot)
+        .groupBy("case_id", "station_id")
+        .agg(
+            F.sum(F.col("sign") * F.col("n_once")).alias("n_once"),
+            F.max(regulars_met).alias("in_one_stay"),
+            F.sum(regulars_met).alias("in_all_stays"),
+        )
+        .where(F.col("n_once") + F.col("in_one_stay") > 0)
         .groupBy("case_id")
         .agg(
-            F.count_distinct("person_id").alias("n_contacts"),
-            F.count_distinct("station_id").alias("n_stations"),
+            F.count("*").alias("n_stations"),
+            F.sum("n_once").alias("n_once"),
+            (F.sum("n_once") + F.max("in_one_stay")).alias("at_least"),
+            (F.sum("n_once") + F.sum("in_all_stays")).alias("at_most"),
         )
     )
 
 
-def _counts_of_contenders(
-    index: IntervalIndex, stays: DataFrame, n: int, hot: HotKeys
+def _exact_counts(
+    bounds: DataFrame, case_stays: DataFrame, regulars: DataFrame, hot: HotKeys
 ) -> DataFrame:
-    """Count the ``n`` cases with the most meetings, then all who could match the least of them."""
-
-    def counts_of(cases: DataFrame) -> DataFrame:
-        cells = materialize(keep_matching(index.cells, cases, "case_id"), "contenders")
-        return _contact_counts(IntervalIndex(cells, index.stations), stays)
-
-    bounds = materialize(_meeting_counts(index, stays, hot), "meeting-counts")
-    favourites = bounds.orderBy(F.desc("n_meetings"), "case_id").limit(n)
-    counted, totals = materialize_with_totals(
-        counts_of(favourites), "favourites", fewest=F.min("n_contacts")
-    )
-    challengers = bounds.where(F.col("n_meetings") >= (totals["fewest"] or 1))
-    return counted.unionByName(counts_of(drop_matching(challengers, favourites, "case_id")))
-
-
-def _meeting_counts(index: IntervalIndex, stays: DataFrame, hot: HotKeys) -> DataFrame:
-    """Each case's ``n_meetings`` without any pairs.
-
-    A case's stay meets all stays begun by its end, less those that ended before its start. At one
-    instant, others' entries take their ``turn`` before the cases are looked at, and exits after.
-    """
-
-    def when_kind(kind: int, value: Column) -> Column:
-        return F.when(F.col("kind") == kind, value).otherwise(0)
-
-    traffic = (
-        boundary_events(stays)
-        .groupBy("station_id", "ts", "kind")
-        .count()
-        .select(
-            "station_id",
-            "ts",
-            when_kind(EXIT, F.lit(2)).alias("turn"),
-            when_kind(ENTRY, F.col("count")).alias("begin"),
-            when_kind(EXIT, F.col("count")).alias("end"),
-        )
-    )
-    both_ends = F.stack(F.lit(2), "from_ts", F.lit(ENTRY), "to_ts", F.lit(EXIT))
-    probes = index.cells.where("starts_here").select(
-        "station_id", "case_id", both_ends.alias("ts", "kind"), F.lit(1).alias("turn")
+    """``(case_id, n_contacts, n_stations)`` for the given cases."""
+    unsettled = bounds.where(F.col("at_least") < F.col("at_most"))
+    index = IntervalIndex(keep_matching(as_case_intervals(case_stays), unsettled, "case_id"), hot)
+    regulars_met = (
+        meetings(index, index.locate(regulars))
+        .groupBy("case_id")
+        .agg(F.count_distinct("person_id").alias("n_regulars"))
     )
-    swept = ordered_scan(
-        traffic.unionByName(probes, allowMissingColumns=True).fillna(0, ["begin", "end"]),
-        ["station_id"],
-        ["ts", "turn"],
-        hot.stations,
-        n_begun=RunningSum("begin"),
-        n_ended=RunningSum("end"),
+    n_contacts = F.coalesce(F.col("n_once") + F.col("n_regulars"), "at_most")
+    return bounds.join(regulars_met, "case_id", "left").select(
+        "case_id", n_contacts.alias("n_contacts"), "n_stations"
     )
-    met = when_kind(EXIT, F.col("n_begun")) - when_kind(ENTRY, F.col("n_ended"))
-    return swept.dropna(subset="case_id").groupBy("case_id").agg(F.sum(met).alias("n_meetings"))

@@ -10,15 +10,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosspaths.operators.case_scan import CaseScan
 from crosspaths.operators.coverage import Coverage, is_exposed
 from crosspaths.operators.events import (
     TIMELINE,
     exposed_station_events,
     exposed_stations,
     seed_events,
+    with_exposed_flag,
 )
-from crosspaths.operators.joins import flag_matching
-from crosspaths.operators.skew import HotKeys, find_hot_keys
 from crosspaths.operators.stays import (
     PAIRED,
     STAY_COLUMNS,
@@ -31,10 +31,14 @@ from crosspaths.operators.windows import MAIN_RULES, TOLERANT_RULES, Rules
 from crosspaths.sources.scratch import materialize
 
 
+def written_exposed_stations(events: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The stations that a case touched, written out so that Spark plans with their true size."""
+    return materialize(exposed_stations(seed_events(events, seeds)), "exposed-stations")
+
+
 def colocated_events(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """Everyone's rows at the stations that a case touched: all that a trace needs of the log."""
-    stations = materialize(exposed_stations(seed_events(events, seeds)), "exposed-stations")
-    return exposed_station_events(events, stations)
+    return exposed_station_events(events, written_exposed_stations(events, seeds))
 
 
 def colocated_people(events: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -43,17 +47,11 @@ def colocated_people(events: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def coverage_and_stays(
-    events: DataFrame,
-    seeds: DataFrame,
-    rules: Rules = MAIN_RULES,
-    *,
-    hot: HotKeys | None = None,
-    with_lengths: bool = False,
+    events: DataFrame, seeds: DataFrame, rules: Rules = MAIN_RULES, *, with_lengths: bool = False
 ) -> tuple[Coverage, DataFrame]:
-    """The cases' coverage, and everyone's counted stays at the stations that it touches."""
-    hot = hot or find_hot_keys(events)
-    coverage = Coverage.of_events(seed_events(events, seeds), hot, rules, with_lengths=with_lengths)
-    return coverage, coverage.index.located_stays(events, hot)
+    """The cases' coverage, and everyone's counted stays at the exposed stations."""
+    cases = CaseScan.of(events, seeds)
+    return cases.coverage(rules, with_lengths=with_lengths), cases.stays_nearby(events)
 
 
 def exposed_stays(events: DataFrame, seeds: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
@@ -64,10 +62,10 @@ def exposed_stays(events: DataFrame, seeds: DataFrame, rules: Rules = MAIN_RULES
 
 def overlapping_stays(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """The rows of ``visitor_stays`` that meet a window."""
-    hot = find_hot_keys(events)
-    coverage, stays = coverage_and_stays(events, seeds, hot=hot)
-    exposed = coverage.first_exposure(stays).select(*STAY_COLUMNS, "copies")
-    return one_row_per_copy(exposed, "stay_no", spread=hot.timelines is not None)
+    cases = CaseScan.of(events, seeds)
+    exposed = cases.coverage().last_exposure(cases.stays_nearby(events))
+    spread = cases.hot.timelines is not None
+    return one_row_per_copy(exposed.select(*STAY_COLUMNS, "copies"), "stay_no", spread=spread)
 
 
 def overlapping_visits(events: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -77,25 +75,19 @@ def overlapping_visits(events: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def contacts(events: DataFrame, seeds: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
     """Everyone with a stay that shares an instant with a window of the same station."""
-    if not rules.tolerant:
-        return exposed_stays(events, seeds, rules).select("person_id").distinct()
-    hot = find_hot_keys(events)
-    case_events = materialize(seed_events(events, seeds), "case-events")
-    working_set = exposed_station_events(events, exposed_stations(case_events))
-    stays = counted_stays(working_set, hot, keep_open=True)
-    coverage = Coverage.of_events(case_events, hot, rules)
-    return _exposed_or_open(coverage, stays).select("person_id").distinct()
+    cases = CaseScan.of(events, seeds)
+    stays = cases.stays_nearby(events, keep_open=rules.tolerant)
+    return exposed_or_open(cases.coverage(rules), stays).select("person_id").distinct()
 
 
-def _exposed_or_open(coverage: Coverage, stays: DataFrame) -> DataFrame:
-    checked = coverage.last_covered(coverage.index.locate(stays, "left"))
-    return checked.where(F.col("exit_ts").isNull() | is_exposed())
+def exposed_or_open(coverage: Coverage, stays: DataFrame) -> DataFrame:
+    """The stays that make their owner a contact; only the tolerant rules pass in open ones."""
+    return coverage.last_covered(stays).where(F.col("exit_ts").isNull() | is_exposed())
 
 
 def unpaired_visits_with_exposure(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """All odd timelines, marked ``exposed`` where the tolerant rules list them as contacts."""
-    stations = materialize(exposed_stations(seed_events(events, seeds)), "exposed-stations")
-    return flag_matching(unpaired_visits(events), stations, "station_id", name="exposed")
+    return with_exposed_flag(unpaired_visits(events), written_exposed_stations(events, seeds))
 
 
 def contact_rule_comparison(events: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -105,29 +97,19 @@ def contact_rule_comparison(events: DataFrame, seeds: DataFrame) -> DataFrame:
     ``by_tolerant`` and ``by_repaired`` (everyone's events are paired by kind). Flags that disagree
     point to a verdict that rests on dirty data.
     """
-    hot = find_hot_keys(events)
-    case_events = materialize(seed_events(events, seeds), "case-events")
-    working_set = materialize(
-        exposed_station_events(events, exposed_stations(case_events)), "working-set"
-    )
-    stays = materialize(counted_stays(working_set, hot, keep_open=True), "stays")
-
-    def exposed(coverage: Coverage, candidates: DataFrame) -> DataFrame:
-        return coverage.first_exposure(coverage.index.locate(candidates))
+    cases = CaseScan.of(events, seeds)
+    working_set = materialize(cases.events_nearby(events), "working-set")
+    stays = materialize(counted_stays(working_set, cases.hot, keep_open=True), "stays")
 
     def paired_by_kind(rows: DataFrame) -> DataFrame:
-        return repaired_stays(rows, hot).where(F.col("status") == PAIRED)
+        return repaired_stays(rows, cases.hot).where(F.col("status") == PAIRED)
 
-    closed_only = Rules(missing_exits="drop")
+    repaired = Coverage.of_stays(paired_by_kind(cases.events), cases.hot)
     verdicts = {
-        "by_main": exposed(Coverage.of_events(case_events, hot), stays),
-        "by_closed_windows": exposed(Coverage.of_events(case_events, hot, closed_only), stays),
-        "by_tolerant": _exposed_or_open(
-            Coverage.of_events(case_events, hot, TOLERANT_RULES), stays
-        ),
-        "by_repaired": exposed(
-            Coverage.of_stays(paired_by_kind(case_events), hot), paired_by_kind(working_set)
-        ),
+        "by_main": cases.coverage().first_exposure(stays),
+        "by_closed_windows": cases.coverage(Rules(missing_exits="drop")).first_exposure(stays),
+        "by_tolerant": exposed_or_open(cases.coverage(TOLERANT_RULES), stays),
+        "by_repaired": repaired.first_exposure(paired_by_kind(working_set)),
     }
     votes = [
         rows.select("person_id", F.lit(rule).alias("rule"))

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.analysis.tracing import coverage_and_stays
-from crosspaths.functions.times import DAY, MINUTE, floor_div, seconds_between
+from crosspaths.functions.times import DAY, MINUTE, seconds_between
+from crosspaths.operators.case_scan import CaseScan
 from crosspaths.operators.coverage import Coverage, covered_spans
-from crosspaths.operators.events import exposed_station_events, identified, seed_events
-from crosspaths.operators.joins import drop_matching, join_on
+from crosspaths.operators.events import identified
+from crosspaths.operators.joins import drop_matching, join_on, lookup
 from crosspaths.operators.meetings import clipped, stays_of
+from crosspaths.operators.positions import positions, within_radius
 from crosspaths.operators.reports import case_records, confirmed_cases
-from crosspaths.operators.skew import HotKeys, find_hot_keys
-from crosspaths.operators.stays import counted_stays
+from crosspaths.operators.skew import find_hot_keys
+from crosspaths.operators.stays import stays_at
 from crosspaths.sources.scratch import materialize
 
 
@@ -41,15 +43,15 @@ def contacts_infectious_period(
 
     Returns ``(person_id, first_ts, last_ts, n_stays)`` for those who are not confirmed themselves.
     """
-    hot = find_hot_keys(events)
     confirmed = confirmed_cases(case_records(reports)).select("person_id", "onset_ts")
+    cases = CaseScan.of(events, confirmed)
     infectious = clipped(
-        stays_of(events, confirmed, hot),
+        stays_of(cases.events, confirmed, cases.hot),
         F.col("onset_ts") - days_before * DAY,
         F.col("onset_ts") + days_after * DAY,
     )
-    coverage = Coverage.of_stays(infectious, hot)
-    stays = coverage.index.located_stays(identified(events), hot)
+    coverage = Coverage.of_stays(materialize(infectious, "infectious-stays"), cases.hot)
+    stays = cases.stays_nearby(identified(events))
     exposed = (
         coverage.last_exposure(coverage.first_exposure(stays))
         .groupBy("person_id")
@@ -70,59 +72,43 @@ def contacts_nearby_stations(
     ``distance_m`` is the smallest such distance, 0 for a direct contact. The windows of stations at
     one position are merged first, so a default position in the register cannot multiply the work.
     """
-    hot = find_hot_keys(events)
-    sites = materialize(_sites(stations, radius_m), "sites")
-    spans = covered_spans(seed_events(events, seeds), hot)
-    site_spans = join_on(spans, sites, ["station_id"], "left").select(
-        F.coalesce("site_id", "station_id").alias("station_id"),
-        F.col("from_ts").alias("enter_ts"),
-        F.col("to_ts").alias("exit_ts"),
+    cases = CaseScan.of(events, seeds)
+    placed = positions(stations)
+    names = placed.groupBy("x_m", "y_m").agg(F.min("station_id").alias("site_id"))
+    sites = materialize(join_on(placed, names, ["x_m", "y_m"]), "sites")
+    spans = lookup(covered_spans(cases.events, cases.hot), sites, "station_id", "left", cases.hot)
+    site_spans = materialize(
+        spans.select(
+            F.coalesce("site_id", "station_id").alias("station_id"),
+            F.col("from_ts").alias("enter_ts"),
+            F.col("to_ts").alias("exit_ts"),
+        ),
+        "site-spans",
+    )
+    reach = materialize(_within_reach(site_spans, placed, radius_m), "reach")
+
+    watched = materialize(reach.select("station_id").distinct(), "watched")
+    at_each_site = materialize(
+        lookup(stays_at(events, watched, cases.hot), reach, "station_id", hot=cases.hot)
+        .drop("station_id")
+        .withColumnRenamed("site_id", "station_id"),
+        "stays-by-site",
     )
     # A site can be hot although none of its stations is.
-    coverage = Coverage.of_stays(site_spans, HotKeys(stations=F.lit(True)))
-    reach = materialize(_within_reach(coverage.index.stations, sites, radius_m), "reach")
-
-    watched = reach.select(F.col("nearby_id").alias("station_id")).distinct()
-    stays = counted_stays(exposed_station_events(events, watched), hot)
-    at_each_site = join_on(stays.withColumnRenamed("station_id", "nearby_id"), reach, ["nearby_id"])
+    by_site = at_each_site.unionByName(site_spans, allowMissingColumns=True)
+    hot_sites = find_hot_keys(by_site.withColumn("ts", F.col("enter_ts")))
     return (
-        coverage.first_exposure(at_each_site)
+        Coverage.of_stays(site_spans, hot_sites)
+        .first_exposure(at_each_site)
         .groupBy("person_id")
         .agg(F.min("distance_m").alias("distance_m"))
     )
 
 
-def _sites(stations: DataFrame, radius_m: int) -> DataFrame:
-    """The stations that have a position, and their square on a grid as wide as the radius.
-
-    ``site_id`` is the smallest id at the same position.
-    """
-    placed = stations.select("station_id", "x_m", "y_m").dropna()
-    names = placed.groupBy("x_m", "y_m").agg(F.min("station_id").alias("site_id"))
-    return (
-        join_on(placed, names, ["x_m", "y_m"])
-        .withColumn("square_x", floor_div(F.col("x_m"), radius_m))
-        .withColumn("square_y", floor_div(F.col("y_m"), radius_m))
-    )
-
-
-def _within_reach(exposed_sites: DataFrame, sites: DataFrame, radius_m: int) -> DataFrame:
-    """Repeat each exposed site for every station ``nearby_id`` within the radius, itself included.
-
-    Only the nine squares around a site can hold such a station.
-    """
-    around = join_on(exposed_sites, sites, ["station_id"])
-    for square in ("square_x", "square_y"):
-        beside = F.sequence(F.col(square) - 1, F.col(square) + 1)
-        around = around.withColumn(square, F.explode(beside))
-    nearby = sites.drop("site_id").withColumnsRenamed(
-        {"station_id": "nearby_id", "x_m": "nearby_x_m", "y_m": "nearby_y_m"}
-    )
-    dx, dy = (F.try_subtract(axis, f"nearby_{axis}").cast("double") for axis in ("x_m", "y_m"))
-    others = (
-        join_on(around, nearby, ["square_x", "square_y"])
-        .select(*exposed_sites.columns, "nearby_id", F.sqrt(dx * dx + dy * dy).alias("distance_m"))
-        .where((F.col("nearby_id") != F.col("station_id")) & (F.col("distance_m") <= radius_m))
-    )
-    itself = exposed_sites.withColumns({"nearby_id": F.col("station_id"), "distance_m": F.lit(0.0)})
-    return itself.unionByName(others)
+def _within_reach(site_spans: DataFrame, placed: DataFrame, radius_m: int) -> DataFrame:
+    """``(site_id, station_id, distance_m)`` around each exposed site, which reaches itself too."""
+    exposed = site_spans.select("station_id").distinct()
+    centres = join_on(exposed, placed, ["station_id"]).withColumnRenamed("station_id", "site_id")
+    others = within_radius(centres, placed, radius_m).where(F.col("site_id") != F.col("station_id"))
+    itself = exposed.withColumns({"site_id": F.col("station_id"), "distance_m": F.lit(0.0)})
+    return itself.unionByName(others.select(itself.columns))

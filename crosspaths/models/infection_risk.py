@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from crosspaths.analysis.screening import conclusive_tests, outcome_per_person
 from crosspaths.functions.times import DAY
+from crosspaths.operators.case_scan import CaseScan
 from crosspaths.operators.coverage import Coverage, boundary_events
-from crosspaths.operators.events import TIMELINE, of_non_cases, seed_events
-from crosspaths.operators.joins import flag_matching, keep_matching
-from crosspaths.operators.skew import find_hot_keys
+from crosspaths.operators.events import TIMELINE, of_non_cases, with_exposed_flag
 from crosspaths.operators.stays import PAIRED, repaired_stays
 from crosspaths.sources.scratch import materialize, materialize_with_totals
 
@@ -62,18 +61,17 @@ def exposure_features(events: DataFrame, seeds: DataFrame, as_of_ts: int) -> Dat
     Stays are paired by kind here: under the tracing rules one lost exit exposes all later
     visitors, which is cautious for a list but drowns the signal that a model needs.
     """
-    hot = find_hot_keys(events)
-    case_events = materialize(seed_events(events, seeds), "case-events")
+    cases = CaseScan.of(events, seeds)
+    hot = cases.hot
 
     def paired(rows: DataFrame) -> DataFrame:
         return repaired_stays(rows, hot).where(F.col("status") == PAIRED)
 
-    coverage = Coverage.of_events(boundary_events(paired(case_events)), hot, with_lengths=True)
-    stays = paired(keep_matching(events, coverage.index.stations, "station_id"))
+    coverage = Coverage.of_events(boundary_events(paired(cases.events)), hot, with_lengths=True)
     age = F.greatest(as_of_ts - F.col("first_ts").cast("double"), F.lit(0.0))
     recent = F.col("exposure_seconds") * F.pow(0.5, age / _RECENT_HALF_LIFE)
     exposure = (
-        coverage.exposure_lengths(coverage.index.locate(stays))
+        coverage.exposure_lengths(paired(cases.events_nearby(events)))
         .groupBy("person_id")
         .agg(
             F.count("*").alias("n_exposed_stays"),
@@ -84,7 +82,7 @@ def exposure_features(events: DataFrame, seeds: DataFrame, as_of_ts: int) -> Dat
     )
     visits = events.groupBy(*TIMELINE).count()
     movement = (
-        flag_matching(visits, case_events, "station_id", name="exposed")
+        with_exposed_flag(visits, cases.stations, hot)
         .groupBy("person_id")
         .agg(
             F.sum("count").alias("n_events"),

@@ -1,9 +1,10 @@
 """When each station was exposed, as a step function that stays are looked up in.
 
 Testing every stay against every window is quadratic at a busy station. Instead the windows are
-reduced to steps: from ``from_ts`` until ``next_ts`` exactly ``depth`` windows are open, and the
-instant ``from_ts`` itself is always covered. Whatever a trace asks about a stay follows from the
-step that holds its entry or its exit, so the work is one lookup per stay, or two.
+reduced to steps: from ``from_ts`` to ``to_ts`` exactly ``depth`` windows are open, and the instant
+``from_ts`` itself is always covered. Whatever a trace asks about a stay follows from the step that
+holds its entry or its exit, which one sweep over stays and steps together finds. Times are only
+compared, so their unit does not matter.
 """
 
 from __future__ import annotations
@@ -14,9 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.functions.parsing import ENTRY, EXIT
-from crosspaths.functions.times import LATEST
-from crosspaths.operators.interval_index import IntervalIndex, cell_width, spread_over_cells
-from crosspaths.operators.scan import Following, RunningSum, ordered_scan, ready_for_slicing
+from crosspaths.functions.times import EARLIEST, LATEST
+from crosspaths.operators.scan import (
+    Following,
+    RunningSum,
+    ordered_scan,
+    ready_for_slicing,
+    step_at,
+)
 from crosspaths.operators.skew import HotKeys
 from crosspaths.operators.windows import (
     MAIN_RULES,
@@ -27,7 +33,7 @@ from crosspaths.operators.windows import (
 )
 from crosspaths.sources.scratch import materialize
 
-_STEP_COLUMNS = ["from_ts", "to_ts", "next_ts", "depth", "is_first"]
+_STEP_COLUMNS = ["from_ts", "to_ts", "depth"]
 _LENGTH_COLUMNS = ["covered_before", "weighted_before"]
 
 # Running lengths at a station with a wild clock outgrow 64 bits long before any one stay does.
@@ -36,12 +42,10 @@ _WIDE = "decimal(38,0)"
 
 @dataclass(frozen=True)
 class Coverage:
-    """The exposed times of every station that has any.
-
-    The lookups take stays that ``index.locate`` or ``index.located_stays`` has prepared.
-    """
+    """The exposed times of every station that has any."""
 
-    index: IntervalIndex
+    steps: DataFrame
+    hot: HotKeys
 
     @classmethod
     def of_events(
@@ -52,15 +56,14 @@ class Coverage:
         *,
         with_lengths: bool = False,
     ) -> Coverage:
-        """The cases' pooled windows; ``exposure_lengths`` needs them ``with_lengths``."""
-        steps = coverage_steps(case_events, hot, rules).drop("depth_before")
+        """The cases' pooled windows; ``exposure_lengths`` needs them ``with_lengths``.
+
+        Every lookup reads ``case_events``, so pass a written table if there will be several.
+        """
+        steps = coverage_steps(case_events, hot, rules)
         if with_lengths:
-            steps = _with_running_lengths(steps, hot)
-        cells = materialize(spread_over_cells(steps, F.col("from_ts"), F.col("to_ts")), "coverage")
-        stations = cells.where(F.col("is_first") & F.col("starts_here")).select(
-            "station_id", "cell_width", F.col("from_ts").alias("covered_from")
-        )
-        return cls(IntervalIndex(cells, stations))
+            steps = materialize(_with_running_lengths(steps, hot), "coverage")
+        return cls(_with_lead_ins(steps), hot)
 
     @classmethod
     def of_stays(cls, stays: DataFrame, hot: HotKeys) -> Coverage:
@@ -68,19 +71,18 @@ class Coverage:
         return cls.of_events(boundary_events(stays), hot)
 
     def last_covered(self, stays: DataFrame) -> DataFrame:
-        """Add ``last_ts``: the latest covered instant up to the stay's exit, or null."""
-        leave = F.col("exit_ts")
+        """Add ``last_ts``: the latest covered instant up to the stay's last time, or null."""
+        leave = F.coalesce("exit_ts", "enter_ts")
         latest = F.when(F.col("depth") > 0, leave).otherwise(F.col("from_ts"))
-        found = self.index.containing(stays, leave, "left")
-        return found.withColumn("last_ts", latest).drop(*_STEP_COLUMNS, *_LENGTH_COLUMNS)
+        return self._step_at(stays, leave).select(*stays.columns, latest.alias("last_ts"))
 
     def last_exposure(self, stays: DataFrame) -> DataFrame:
         """The stays that hold a covered instant, with the latest one as ``last_ts``."""
         return self.last_covered(stays).where(is_exposed())
 
     def first_exposure(self, stays: DataFrame) -> DataFrame:
-        """The stays that hold a covered instant, with the earliest one as ``first_ts``."""
-        return self._exposed_with_entry_step(stays).drop(*_STEP_COLUMNS, *_LENGTH_COLUMNS)
+        """The closed stays that hold a covered instant, with the earliest one as ``first_ts``."""
+        return self._exposed_with_entry_step(stays).select(*stays.columns, "first_ts")
 
     def exposure_lengths(self, stays: DataFrame) -> DataFrame:
         """The rows of ``first_exposure`` with two lengths.
@@ -88,26 +90,30 @@ class Coverage:
         ``exposure_seconds`` is the part of the stay that any window covers, and ``case_seconds``
         counts each second once for every window that is open.
         """
-        covered, weighted = _lengths_until(_entry_instant())
+        names = ("exposure_seconds", "case_seconds")
         entered = (
-            self._exposed_with_entry_step(stays)
-            .withColumns({"exposure_seconds": covered, "case_seconds": weighted})
-            .drop(*_STEP_COLUMNS, *_LENGTH_COLUMNS)
+            self._exposed_with_entry_step(stays, *_LENGTH_COLUMNS)
+            .withColumns(dict(zip(names, _lengths_until(F.col("enter_ts")))))
+            .select(*stays.columns, "first_ts", *names)
         )
-        at_exit = zip(("exposure_seconds", "case_seconds"), _lengths_until(F.col("exit_ts")))
         lengths = {
             name: F.least(until_exit - F.col(name), F.lit(LATEST)).cast("bigint")
-            for name, until_exit in at_exit
+            for name, until_exit in zip(names, _lengths_until(F.col("exit_ts")))
         }
-        found = self.index.containing(entered, F.col("exit_ts"))
-        return found.withColumns(lengths).drop(*_STEP_COLUMNS, *_LENGTH_COLUMNS)
+        found = self._step_at(entered, F.col("exit_ts"), *_LENGTH_COLUMNS)
+        return found.withColumns(lengths).select(entered.columns)
+
+    def _step_at(self, stays: DataFrame, instant: Column, *further: str) -> DataFrame:
+        wanted = {name: name for name in (*_STEP_COLUMNS, *further)}
+        return step_at(stays, instant, self.steps, self.hot.stations, **wanted)
 
-    def _exposed_with_entry_step(self, stays: DataFrame) -> DataFrame:
-        instant = _entry_instant()
-        covered_now = (F.col("depth") > 0) | (instant == F.col("from_ts"))
+    def _exposed_with_entry_step(self, stays: DataFrame, *further: str) -> DataFrame:
+        enter = F.col("enter_ts")
+        covered_now = (F.col("depth") > 0) | (enter == F.col("from_ts"))
+        next_step = F.try_add("to_ts", F.lit(1))
         return (
-            self.index.containing(stays, instant)
-            .withColumn("first_ts", F.when(covered_now, instant).otherwise(F.col("next_ts")))
+            self._step_at(stays, enter, *further)
+            .withColumn("first_ts", F.when(covered_now, enter).otherwise(next_step))
             .where(F.col("first_ts") <= F.col("exit_ts"))
         )
 
@@ -154,7 +160,6 @@ def coverage_steps(case_events: DataFrame, hot: HotKeys, rules: Rules = MAIN_RUL
         F.abs(starts - ends).alias("depth"),
         F.abs(starts_before - ends_before).alias("depth_before"),
         (starts_before + ends_before == 0).alias("is_first"),
-        cell_width(F.col("n_instants")).alias("cell_width"),
     )
 
 
@@ -168,19 +173,26 @@ def covered_spans(case_events: DataFrame, hot: HotKeys, rules: Rules = MAIN_RULE
         ["from_ts"],
         hot.stations,
         next_edge=Following("from_ts"),
-        one_row_per_time=True,
     )
     to_ts = F.when(closes, F.col("from_ts")).otherwise(F.coalesce("next_edge", F.lit(LATEST)))
     return edges.where(opens).select("station_id", "from_ts", to_ts.alias("to_ts"))
 
 
-def _entry_instant() -> Column:
-    """A stay's entry, moved up to the station's first step so that some step always holds it."""
-    return F.greatest("enter_ts", "covered_from")
+def _with_lead_ins(steps: DataFrame) -> DataFrame:
+    """Put before each station's first step one without a start, in which nothing is covered."""
+    start, leads_in = F.col("from_ts"), F.col("leads_in")
+    copies = F.when(F.col("is_first") & (start > EARLIEST), F.lit([True, False]))
+    return steps.withColumn("leads_in", F.explode(copies.otherwise(F.lit([False])))).withColumns(
+        {
+            "from_ts": F.when(~leads_in, start),
+            "to_ts": F.when(leads_in, start - 1).otherwise(F.col("to_ts")),
+            "depth": F.when(leads_in, 0).otherwise(F.col("depth")),
+        }
+    )
 
 
 def _lengths_in_step(until: Column) -> tuple[Column, Column]:
-    elapsed = until.cast(_WIDE) - F.col("from_ts")
+    elapsed = until.cast(_WIDE) - F.coalesce("from_ts", until)
     return elapsed * F.least("depth", F.lit(1)), elapsed * F.col("depth")
 
 
@@ -199,7 +211,6 @@ def _with_running_lengths(steps: DataFrame, hot: HotKeys) -> DataFrame:
         hot.stations,
         covered_after=RunningSum("covered"),
         weighted_after=RunningSum("weighted"),
-        one_row_per_time=True,
     )
     return summed.select(
         *steps.columns,

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from crosspaths.functions.evaluation import evaluated_once
 from crosspaths.functions.parsing import ENTRY, EXIT, is_known_kind, parse_kind, parse_time
-from crosspaths.operators.joins import drop_matching, flag_matching, keep_matching
+from crosspaths.operators.joins import lookup
+from crosspaths.operators.skew import HotKeys
 
 EVENT_COLUMNS = ["station_id", "ts", "kind", "person_id"]
 
@@ -69,19 +70,29 @@ def changed_seeds(before: DataFrame, after: DataFrame) -> DataFrame:
     return listings.where(F.col("count") == 1).select("person_id")
 
 
-def seed_events(events: DataFrame, seeds: DataFrame) -> DataFrame:
+def seed_events(events: DataFrame, seeds: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows of the listed people."""
-    return keep_matching(named(events), seeds, "person_id")
+    return lookup(named(events), seeds.select("person_id"), "person_id", "left_semi", hot)
 
 
-def of_non_cases(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+def of_non_cases(rows: DataFrame, seeds: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows of known people who are not listed."""
-    return drop_matching(named(rows), seeds, "person_id")
+    return lookup(named(rows), seeds.select("person_id"), "person_id", "left_anti", hot)
 
 
-def with_case_flag(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+def with_case_flag(rows: DataFrame, seeds: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the never-null column ``is_case``."""
-    return flag_matching(rows, named(seeds), "person_id", name="is_case")
+    return _with_flag(rows, distinct_seeds(seeds), "is_case", hot)
+
+
+def with_exposed_flag(rows: DataFrame, stations: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add the never-null column ``exposed``: whether the row is at one of distinct ``stations``."""
+    return _with_flag(rows, stations.select("station_id"), "exposed", hot)
+
+
+def _with_flag(rows: DataFrame, ids: DataFrame, name: str, hot: HotKeys | None) -> DataFrame:
+    flagged = lookup(rows, ids.withColumn(name, F.lit(True)), *ids.columns, "left", hot)
+    return flagged.withColumn(name, F.col(name).isNotNull())
 
 
 def exposed_stations(case_events: DataFrame) -> DataFrame:
@@ -89,9 +100,11 @@ def exposed_stations(case_events: DataFrame) -> DataFrame:
     return case_events.select("station_id").distinct()
 
 
-def exposed_station_events(events: DataFrame, stations: DataFrame) -> DataFrame:
+def exposed_station_events(
+    events: DataFrame, stations: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Everyone's rows at the given stations."""
-    return keep_matching(events, stations, "station_id")
+    return lookup(events, stations.select("station_id"), "station_id", "left_semi", hot)
 
 
 def sorted_person_ids(rows: DataFrame) -> DataFrame:

@@ -1,125 +1,128 @@
-"""Joins on a station and a time range, as equi-joins on cells of time.
+"""Joining stays with the intervals that they overlap, in work that follows input plus output.
 
-Joining on the station alone would test every visitor of a hub against every interval there. So
-each station's time is cut into cells, finer the more intervals it has, and only rows in the same
-cell are compared. The cells repeat with a period of about twelve days, like the marks of a clock
-face: an endless interval or a wild timestamp then costs at most one row per cell.
+At a quiet station every stay is compared with the few intervals there. At a busy one that would be
+quadratic, so its time is cut into cells, and only rows in the same cell are compared. The cuts are
+chosen by rank among the intervals' own starts and ends. A cell is a single instant or holds only a
+few of those, whatever the unit of time and however stray or bunched the times are.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.functions.intervals import intervals_overlap
-from crosspaths.functions.times import int_div, seconds_between
-from crosspaths.operators.joins import join_on
+from crosspaths.functions.times import LATEST
+from crosspaths.operators.joins import join_on, lookup
+from crosspaths.operators.scan import Following, RunningSum, ordered_scan, step_at
 from crosspaths.operators.skew import HotKeys
-from crosspaths.operators.stays import counted_stays
-from crosspaths.sources.scratch import materialize
-
-_PERIOD = 2**20
-
-# An instant lies in one cell, so fine cells only save comparisons. A stay is repeated for every
-# cell that it touches, which costs more than comparing, so overlaps get coarser ones.
-_PER_CELL_FOR_INSTANTS = 8
-_PER_CELL_FOR_OVERLAPS = 64
-
-
-def cell_width(
-    n_intervals: Column, per_cell: int = _PER_CELL_FOR_INSTANTS, at_least: Column | int = 1
-) -> Column:
-    """A power of two that puts about ``per_cell`` of a station's intervals in a cell."""
-    wanted = F.greatest(_PERIOD * per_cell / n_intervals, F.lit(at_least), F.lit(1))
-    return F.pow(2.0, F.floor(F.log2(F.least(wanted, F.lit(_PERIOD + 1))))).cast("bigint")
-
-
-def _cell_of(ts: Column) -> Column:
-    return int_div(F.pmod(ts, F.lit(_PERIOD)), F.col("cell_width"))
+from crosspaths.operators.stays import stays_at
+from crosspaths.sources.scratch import materialize, materialize_with_totals
 
+_ENDS_PER_CELL = 512
 
-def _length_in_period(start: Column, end: Column) -> Column:
-    return F.least(seconds_between(start, end), F.lit(_PERIOD))
+_CELL = ["station_id", "cell", "starts_here"]
 
 
-def spread_over_cells(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Repeat each row for every ``cell`` that its interval touches, flagging ``starts_here``."""
-    width = F.col("cell_width")
-    n_cells = int_div(F.lit(_PERIOD), width)
-    n_further = F.least(
-        int_div(F.pmod(start, width) + _length_in_period(start, end), width), n_cells - 1
-    )
-    return (
-        rows.withColumn("_further", F.explode(F.sequence(F.lit(0), n_further)))
-        .withColumns(
-            {
-                "cell": (_cell_of(start) + F.col("_further")) % n_cells,
-                "starts_here": F.col("_further") == 0,
-            }
-        )
-        .drop("_further")
-    )
-
-
-@dataclass(frozen=True)
 class IntervalIndex:
-    """Closed intervals ``from_ts`` to ``to_ts`` at stations, written out cell by cell.
+    """Closed intervals ``from_ts`` to ``to_ts`` at a ``station_id``, with any further columns.
 
-    ``cells`` is the result of ``spread_over_cells``. ``stations`` has one row per station, with
-    its ``cell_width`` and whatever else a probing row should know about the station.
+    ``stations`` lists the stations that have intervals, and whether each ``is_busy``.
     """
 
-    cells: DataFrame
-    stations: DataFrame
-
-    @classmethod
-    def build(cls, intervals: DataFrame) -> IntervalIndex:
-        """Index rows with ``station_id``, ``from_ts``, ``to_ts`` and any further columns."""
-        start, end = F.col("from_ts"), F.col("to_ts")
-        mean_length = F.sum(_length_in_period(start, end)) / F.count("*")
-        widths = intervals.groupBy("station_id").agg(
-            cell_width(F.count("*"), _PER_CELL_FOR_OVERLAPS, mean_length).alias("cell_width")
+    def __init__(
+        self, intervals: DataFrame, hot: HotKeys, ends_per_cell: int = _ENDS_PER_CELL
+    ) -> None:
+        self._hot = hot
+        intervals = materialize(intervals, "intervals")
+        is_hub = F.lit(False) if hot.stations is None else hot.stations.rows
+        is_busy = is_hub | (2 * F.count("*") > ends_per_cell)
+        self.stations, totals = materialize_with_totals(
+            intervals.groupBy("station_id").agg(is_busy.alias("is_busy")),
+            "interval-stations",
+            n_busy=F.count_if("is_busy"),
         )
-        sized = join_on(intervals, widths, ["station_id"])
-        cells = materialize(spread_over_cells(sized, start, end), "intervals")
-        return cls(cells, cells.select("station_id", "cell_width").distinct())
+        self._quiet, self._busy = intervals, None
+        if totals["n_busy"]:
+            self._quiet, busy = _quiet_and_busy(self.locate(intervals))
+            self._cuts = materialize(_cuts(busy, hot, ends_per_cell), "cuts")
+            self._busy = self._over_cells(busy, "from_ts", "to_ts")
 
-    def locate(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the columns of ``stations``, which the joins below need, to rows at a station.
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """The rows at stations with intervals, prepared for ``overlapping``."""
+        return lookup(rows, self.stations, "station_id", hot=self._hot)
 
-        The inner form also drops the rows of stations without intervals.
-        """
-        return join_on(rows, self.stations, ["station_id"], how)
-
-    def located_stays(self, events: DataFrame, hot: HotKeys) -> DataFrame:
-        """Pair only the events at indexed stations into counted stays, ready for the joins."""
-        carry = [column for column in self.stations.columns if column != "station_id"]
-        return counted_stays(self.locate(events), hot, carry=carry)
-
-    def containing(self, located: DataFrame, instant: Column, how: str = "inner") -> DataFrame:
-        """Join each row with the intervals at its station that contain ``instant``."""
-        return join_on(
-            located.withColumn("cell", _cell_of(instant)),
-            self.cells.drop("cell_width", "starts_here"),
-            ["station_id", "cell"],
-            how,
-            instant.between(F.col("from_ts"), F.col("to_ts")),
-        ).drop("cell")
+    def located_stays(self, events: DataFrame) -> DataFrame:
+        """Pair only the events at those stations into counted stays, prepared likewise."""
+        return stays_at(events, self.stations, self._hot)
 
     def overlapping(self, located_stays: DataFrame) -> DataFrame:
         """Join each stay, once, with each interval at its station that it shares an instant with.
 
         A pair is reported in the cell where the later of the two starts. A stay that only passes
-        through a cell is therefore compared with just the intervals that start in it.
+        through a cell is therefore compared with just the intervals that start in it. The stays in
+        a hub's cell are divided further, and each part gets a copy of the cell's intervals.
         """
-        enter, leave = F.col("enter_ts"), F.col("exit_ts")
-        probes = spread_over_cells(located_stays, enter, leave)
+        meet = intervals_overlap(*map(F.col, ("from_ts", "to_ts", "enter_ts", "exit_ts")))
+
+        def at_quiet_stations(stays: DataFrame) -> DataFrame:
+            return join_on(stays, self._quiet, ["station_id"], "inner", meet)
+
+        if self._busy is None:
+            return at_quiet_stations(located_stays.drop("is_busy"))
+        quiet, busy = _quiet_and_busy(materialize(located_stays, "stays"))
+        hubs = self._hot.stations
+        part = hubs.slice_of(F.col("enter_ts"), F.spark_partition_id()) if hubs else F.lit(0)
+        probes = materialize(
+            self._over_cells(busy, "enter_ts", "exit_ts").withColumn("part", part), "probes"
+        )
         met_by = F.when(F.col("starts_here"), F.lit([True, False])).otherwise(F.lit([True]))
-        targets = self.cells.withColumn("starts_here", F.explode(met_by)).drop("cell_width")
-        meet_here = intervals_overlap(F.col("from_ts"), F.col("to_ts"), enter, leave) & (
-            _cell_of(F.greatest(enter, "from_ts")) == F.col("cell")
+        targets = join_on(
+            probes.select(*_CELL, "part").distinct(),
+            self._busy.withColumn("starts_here", F.explode(met_by)),
+            _CELL,
+        )
+        at_busy_stations = join_on(probes, targets, [*_CELL, "part"], "inner", meet)
+        return at_quiet_stations(quiet).unionByName(at_busy_stations.drop(*_CELL[1:], "part"))
+
+    def _over_cells(self, rows: DataFrame, start: str, end: str) -> DataFrame:
+        """Repeat each row for every ``cell`` from its start to its end, flagging ``starts_here``.
+
+        The n-th cut is the cell 2n - 1, and the time up to the next cut is the cell 2n.
+        """
+        for bound, name in ((start, "first_cell"), (end, "last_cell")):
+            cut = {"cut_no": "cut_no", "cut_ts": "from_ts"}
+            on_cut = (F.col("cut_ts") == F.col(bound)).cast("int")
+            rows = (
+                step_at(rows, F.col(bound), self._cuts, self._hot.stations, **cut)
+                .withColumn(name, F.coalesce(2 * F.col("cut_no") - on_cut, F.lit(0)))
+                .drop(*cut)
+            )
+        return (
+            rows.withColumn("cell", F.explode(F.sequence("first_cell", "last_cell")))
+            .withColumn("starts_here", F.col("cell") == F.col("first_cell"))
+            .drop("first_cell", "last_cell")
         )
-        keys = ["station_id", "cell", "starts_here"]
-        return join_on(probes, targets, keys, "inner", meet_here).drop("cell", "starts_here")
+
+
+def _quiet_and_busy(located: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_busy = F.col("is_busy")
+    return located.where(~is_busy).drop("is_busy"), located.where(is_busy).drop("is_busy")
+
+
+def _cuts(intervals: DataFrame, hot: HotKeys, ends_per_cell: int) -> DataFrame:
+    """The instants at which a station's count of starts and ends fills another cell, as steps."""
+    instants = (
+        intervals.select("station_id", F.explode(F.array("from_ts", "to_ts")).alias("from_ts"))
+        .groupBy("station_id", "from_ts")
+        .count()
+    )
+    along = ["station_id"], ["from_ts"], hot.stations
+    cuts = (
+        ordered_scan(instants, *along, so_far=RunningSum("count"))
+        .where(F.col("so_far") % ends_per_cell < F.col("count"))
+        .select("station_id", "from_ts", F.lit(1).alias("one"))
+    )
+    numbered = ordered_scan(cuts, *along, cut_no=RunningSum("one"), next_ts=Following("from_ts"))
+    to_ts = F.coalesce(F.col("next_ts") - 1, F.lit(LATEST))
+    return numbered.select("station_id", "from_ts", to_ts.alias("to_ts"), "cut_no")

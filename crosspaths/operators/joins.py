@@ -1,7 +1,7 @@
 """Equi-joins on ids, where a missing id equals a missing id.
 
-Spark shuffles such a join on expressions derived from the keys, so no later grouping inherits
-its partitioning. That leaves adaptive execution free to split a hub station's partition.
+Nothing here forces a broadcast. Where one id may hold a large part of the rows, ``lookup`` and
+``salted_lookup`` split it themselves, and adaptive execution may split the parts further.
 """
 
 from __future__ import annotations
@@ -13,7 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosspaths.session import shuffle_partitions
+from crosspaths.operators.skew import HotKeys
+from crosspaths.session import fits_broadcast, shuffle_partitions
+
+LANE = "_lane"
+
+# A list of ids is a thousand times smaller than the log, so this many copies of it cost little.
+_LANES_FOR_ANY_ID = 64
 
 
 def join_on(
@@ -50,6 +56,37 @@ def flag_matching(rows: DataFrame, members: DataFrame, *keys: str, name: str) ->
     return join_on(rows, marked, keys, "left").withColumn(name, F.col(name).isNotNull())
 
 
+def lookup(
+    rows: DataFrame, listed: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join a list of stations or people to a log, in which any id may hold very many rows.
+
+    Spark broadcasts a list that is small enough. Beyond that, the rows of an id are dealt into
+    lanes: as many as it needs if the ``hot`` keys are known, and otherwise a fixed number.
+    """
+    if fits_broadcast(listed):
+        return join_on(rows, listed, [key], how)
+    n_lanes = hot.n_parts(key) if hot else F.lit(min(_LANES_FOR_ANY_ID, shuffle_partitions(rows)))
+    return join_in_lanes(rows, listed, key, how, n_lanes, F.spark_partition_id()).drop(LANE)
+
+
+def join_in_lanes(
+    rows: DataFrame, listed: DataFrame, key: str, how: str, n_lanes: Column, spread_by: Column
+) -> DataFrame:
+    """Deal each id's rows into ``n_lanes`` by a number, and join each lane to a copy of its entry.
+
+    The result is partitioned by its column ``LANE``, which a later step can build on.
+    """
+
+    def lane(number: Column) -> Column:
+        return F.concat_ws(":", key, number.cast("string"))
+
+    copies = listed.withColumn(LANE, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return rows.withColumn(LANE, lane(F.pmod(spread_by, n_lanes))).join(
+        copies.withColumn(LANE, lane(F.col(LANE))).drop(key).hint("shuffle_hash"), LANE, how
+    )
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
 ) -> DataFrame:

@@ -9,18 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosspaths.operators.events import TIMELINE, identified, seed_events
+from crosspaths.operators.case_scan import CaseScan
+from crosspaths.operators.events import TIMELINE, identified
 from crosspaths.operators.interval_index import IntervalIndex
-from crosspaths.operators.joins import join_on
+from crosspaths.operators.joins import lookup
 from crosspaths.operators.scan import Following, RunningMax, ordered_scan
-from crosspaths.operators.skew import HotKeys, find_hot_keys
+from crosspaths.operators.skew import HotKeys
 from crosspaths.operators.stays import counted_stays
 
 
 def stays_of(events: DataFrame, people: DataFrame, hot: HotKeys) -> DataFrame:
     """The counted stays of ``people``, one row per person, with that table's other columns."""
-    carry = [column for column in people.columns if column != "person_id"]
-    return counted_stays(join_on(identified(events), people, ["person_id"]), hot, carry=carry)
+    own_events = lookup(identified(events), people, "person_id", hot=hot)
+    return counted_stays(own_events, hot, carry=people.drop("person_id").columns)
 
 
 def clipped(stays: DataFrame, start: Column | None = None, end: Column | None = None) -> DataFrame:
@@ -80,13 +81,9 @@ def meetings(case_index: IntervalIndex, located_stays: DataFrame) -> DataFrame:
     )
 
 
-def meetings_with(case_stays: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
-    """The meetings of everyone in the log with the given stays of cases."""
-    index = IntervalIndex.build(as_case_intervals(case_stays))
-    return meetings(index, index.located_stays(identified(events), hot))
-
-
-def case_meetings(events: DataFrame, seeds: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def case_meetings(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """The meetings of everyone in the log with the listed cases."""
-    hot = hot or find_hot_keys(events)
-    return meetings_with(counted_stays(identified(seed_events(events, seeds)), hot), events, hot)
+    known = identified(events)
+    cases = CaseScan.of(known, seeds)
+    index = IntervalIndex(as_case_intervals(counted_stays(cases.events, cases.hot)), cases.hot)
+    return meetings(index, index.located_stays(known))

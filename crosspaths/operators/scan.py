@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crosspaths.functions.times import HOUR, MINUTE, int_div
+from crosspaths.operators.skew import Split
 from crosspaths.sources.scratch import materialize
 
 _KEY_HASH = "_key_hash"
@@ -108,18 +108,11 @@ class Following(Measure):
 
 
 def ordered_scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    hot: Column | None,
-    *,
-    one_row_per_time: bool = False,
-    **measures: Measure,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Split | None, **measures: Measure
 ) -> DataFrame:
     """Add a column per measure, taken along each key's rows in ``order``.
 
-    The first column of ``order`` is a never-null time. Keys for which ``hot`` holds are sliced by
-    the minute, or by the hour if the caller promises ``one_row_per_time`` within a key. The result
+    The first column of ``order`` is a never-null time, by which ``hot`` keys are sliced. The result
     is that of a plain window either way.
     """
     if hot is None:
@@ -127,9 +120,9 @@ def ordered_scan(
         values = {name: measure.over(along) for name, measure in measures.items()}
         return grouped.withColumns(values).drop(_KEY_HASH)
 
-    slice_no = int_div(F.col(order[0]), HOUR if one_row_per_time else MINUTE)
-    sliced = rows.withColumn("_slice", F.when(hot, slice_no))
-    carries = _slice_carries(sliced.where(hot), keys, order, measures)
+    tiebreak = F.hash(*rows.columns) if len(order) == 1 else None
+    sliced = rows.withColumn("_slice", hot.slice_of(F.col(order[0]), tiebreak))
+    carries = _slice_carries(sliced.where(hot.rows), keys, order, measures)
     grouped, along = sorted_groups(
         sliced.unionByName(carries, allowMissingColumns=True), [*keys, "_slice"], order
     )
@@ -148,21 +141,54 @@ def ordered_scan(
     )
 
 
-def ready_for_slicing(rows: DataFrame, hot: Column | None) -> DataFrame:
+def step_at(
+    rows: DataFrame, instant: Column, steps: DataFrame, hot: Split | None, **wanted: str
+) -> DataFrame:
+    """Add to each row the ``wanted`` columns of its station's step that holds ``instant``.
+
+    A station's steps run from ``from_ts`` to ``to_ts``, without gaps and until the end of time.
+    Only the first may hold nulls, and if its start is null it has none. Rows and steps are sorted
+    together, so the work is linear and each input is read once. A step of a ``hot`` station is
+    repeated in each slice that it reaches into, which adds about one row per slice.
+    """
+    keys = ["station_id"]
+    asking = rows.withColumns({"_at": instant, "_asks": F.lit(True)})
+    if hot is not None:
+        keys.append("_slice")
+        asking = asking.withColumn("_slice", hot.slice_of(F.col("_at"), F.spark_partition_id()))
+        steps = steps.withColumn("_slice", F.explode(hot.slices_of(F.col("from_ts"), F.col("to_ts"))))
+    answers = steps.select(
+        *keys,
+        F.col("from_ts").alias("_at"),
+        F.lit(False).alias("_asks"),
+        *(F.col(source).alias(name) for name, source in wanted.items()),
+    )
+    grouped, along = sorted_groups(
+        asking.unionByName(answers, allowMissingColumns=True), keys, ["_at", "_asks"]
+    )
+    so_far = _up_to(along, Window.currentRow)
+    latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in wanted}
+    return grouped.withColumns(latest).where("_asks").select(*rows.columns, *wanted)
+
+
+def ready_for_slicing(rows: DataFrame, hot: Split | None) -> DataFrame:
     """Write out rows that were costly to derive, if ``ordered_scan`` will read them twice."""
     return rows if hot is None else materialize(rows, "scan-input")
 
 
 def sorted_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], shuffled_by: Sequence[str] = ()
 ) -> tuple[DataFrame, WindowSpec]:
-    """Shuffle ``rows`` by ``keys`` and give the window along each group.
+    """Bring each key's rows together and give the window along each group.
+
+    No shuffle is needed if they were ``shuffled_by`` columns that are constant within a key.
 
     The window leads with a hash of the keys, because Spark's sort compares eight bytes of its
     first column before it fetches whole rows, and ids often agree in those.
     """
-    grouped = rows.repartition(*keys).withColumn(_KEY_HASH, F.xxhash64(*keys))
-    return grouped, Window.partitionBy(_KEY_HASH, *keys).orderBy(*order)
+    grouped = rows if shuffled_by else rows.repartition(*keys)
+    along = Window.partitionBy(_KEY_HASH, *keys, *shuffled_by).orderBy(*order)
+    return grouped.withColumn(_KEY_HASH, F.xxhash64(*keys)), along
 
 
 def _up_to(along: WindowSpec, last_row: int) -> WindowSpec:

@@ -1,76 +1,176 @@
-"""Finding the stations and phones that hold too many rows to be sorted by one task."""
+"""Finding the stations and phones that hold too many rows for one task, and dividing their rows."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+import operator
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosspaths.session import shuffle_partitions
+
 HOT_ROWS_SETTING = "spark.crosspaths.hotKeyRows"
 DEFAULT_HOT_ROWS = 200_000
 
+_ID_COLUMNS = ("station_id", "person_id")
+
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-_MAX_NAMED_KEYS = 1_000
+_SAMPLED_TIMES_PER_CUT = 4
+
+# Hot keys are cut into parts so small that the whole log would make this many.
+_PARTS_PER_TASK, _MIN_PARTS = 4, 1_000
+
+
+@dataclass(frozen=True)
+class Split:
+    """How to divide the rows of hot keys, for which the never-null predicate ``rows`` holds.
+
+    A join deals a key's rows into ``n_parts``, which is 1 for other keys. A sort slices them at the
+    ascending times ``cuts``. Those are quantiles of the hot rows' own times, so they suit any unit
+    of time and lie close together in a burst.
+    """
+
+    rows: Column
+    n_parts: Column
+    cuts: Sequence[int]
+
+    def slice_of(self, ts: Column, tiebreak: Column | None = None) -> Column:
+        """The row's slice, which never falls as ``ts`` rises.
+
+        An instant with many rows is several cuts at once. A ``tiebreak`` deals its rows over the
+        slices between those.
+        """
+
+        def dealt(first: Column) -> Column:
+            n_tied = self._count_cuts(lambda cut: cut <= ts) - first
+            is_cut = F.get(self._cut_array(), first) == ts
+            return first + F.when(is_cut, F.pmod(F.hash(tiebreak), n_tied + 1)).otherwise(0)
+
+        found = self._count_cuts(lambda cut: cut < ts, None if tiebreak is None else dealt)
+        return F.when(self.rows, found).otherwise(0)
+
+    def slices_of(self, start: Column, end: Column) -> Column:
+        """All slices that hold a time from ``start`` to ``end``; a null start lies before all."""
+        first = self._count_cuts(lambda cut: cut < start)
+        last = self._count_cuts(lambda cut: cut <= end)
+        return F.when(self.rows, F.sequence(first, last)).otherwise(F.lit([0]))
+
+    def _cut_array(self) -> Column:
+        return F.split(F.lit(",".join(map(str, self.cuts))), ",").try_cast("array<bigint>")
+
+    def _count_cuts(
+        self, precedes: Callable[[Column], Column], then: Callable[[Column], Column] | None = None
+    ) -> Column:
+        """For how many of the first cuts ``precedes`` holds, by binary search."""
+
+        def step(found: Column, stride: Column) -> Column:
+            cut = F.get(self._cut_array(), found + stride - 1)
+            return F.when(precedes(cut), found + stride).otherwise(found)
+
+        strides = [1 << bit for bit in range(len(self.cuts).bit_length(), -1, -1)]
+        return F.aggregate(F.lit(strides), F.lit(0), step, then)
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Never-null predicates for the rows of hot stations and hot people; ``None`` if none is.
+    """The splits of hot stations and of hot people; ``None`` if none is hot.
 
-    They only choose how work is divided. Results are the same for any predicates on those ids.
+    They only choose how work is divided. Results are the same for any splits on those ids.
     """
 
-    stations: Column | None = None
-    people: Column | None = None
+    stations: Split | None = None
+    people: Split | None = None
 
     @property
-    def timelines(self) -> Column | None:
+    def timelines(self) -> Split | None:
         """The rows of one person at one station can only be many if both are hot."""
         if self.stations is None or self.people is None:
             return None
-        return self.stations & self.people
+        return replace(self.people, rows=self.stations.rows & self.people.rows)
 
+    def n_parts(self, id_column: str) -> Column:
+        """Into how many parts a join on ``id_column`` should deal the rows of a row's id."""
+        split = dict(zip(_ID_COLUMNS, (self.stations, self.people)))[id_column]
+        return F.lit(1) if split is None else split.n_parts
 
-def hot_key_rows(rows: DataFrame) -> int:
-    """The number of rows from which the session of ``rows`` considers a key hot."""
-    return max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), 1)
+
+def sampled_share(events: DataFrame) -> float:
+    """The share of the rows that is enough to tell hot keys from others."""
+    return min(_SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(events), 1.0)
+
+
+def thin_sample(events: DataFrame) -> DataFrame:
+    """The ids and times of that share of the events."""
+    return events.select(*_ID_COLUMNS, "ts").sample(fraction=sampled_share(events), seed=0)
 
 
 def find_hot_keys(events: DataFrame) -> HotKeys:
-    """Estimate from a thin sample which ids have at least ``spark.crosspaths.hotKeyRows`` rows.
+    """Scan the events once for their hot keys."""
+    sample = thin_sample(events).persist()
+    try:
+        return hot_keys_in(sample)
+    finally:
+        sample.unpersist()
+
+
+def hot_keys_in(sample: DataFrame) -> HotKeys:
+    """The hot keys of a log, given its ``thin_sample``.
 
-    If there are too many to name, every station or every person is treated as hot.
+    An id is hot if it has ``spark.crosspaths.hotKeyRows`` rows and also fills a whole part of the
+    log. So the number of parts bounds the ids and times that are collected, however large the log.
     """
-    hot_rows = hot_key_rows(events)
-    sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    n_parts = max(_PARTS_PER_TASK * shuffle_partitions(sample), _MIN_PARTS)
     frequent = (
-        events.select("station_id", "person_id")
-        .sample(fraction=sampled_rows / hot_rows, seed=0)
-        .unpivot([], ["station_id", "person_id"], "column", "id")
+        sample.withColumn("any_id", F.lit(""))
+        .unpivot([], ["any_id", *_ID_COLUMNS], "column", "id")
         .groupBy("column", "id")
         .count()
-        .where(F.col("count") >= sampled_rows)
-        .orderBy("column")
-        .limit(_MAX_NAMED_KEYS + 1)
+        .where(F.col("count") >= min(_hot_key_rows(sample), _SAMPLED_ROWS_PER_HOT_KEY))
+        .orderBy(F.desc("count"))
+        .limit(1 + len(_ID_COLUMNS) * n_parts)
         .collect()
     )
-
-    def predicate(column: str) -> Column | None:
-        cut_short = len(frequent) > _MAX_NAMED_KEYS and column >= frequent[-1]["column"]
-        if cut_short:
-            return F.lit(True)
-        ids = [row["id"] for row in frequent if row["column"] == column]
-        if not ids:
-            return None
-        named = F.col(column).isin([value for value in ids if value is not None])
-        return F.when(F.col(column).isNull(), None in ids).otherwise(named)
-
-    return HotKeys(stations=predicate("station_id"), people=predicate("person_id"))
+    part_rows = frequent[0]["count"] / n_parts if frequent else 0
+    ids_by_parts = defaultdict(lambda: defaultdict(list))
+    for column, value, count in frequent:
+        if column in _ID_COLUMNS and count >= part_rows:
+            ids_by_parts[column][1 << math.ceil(math.log2(count / part_rows))].append(value)
+    if not ids_by_parts:
+        return HotKeys()
+
+    splits = {column: _uncut_split(column, ids) for column, ids in ids_by_parts.items()}
+    times = (
+        sample.where(reduce(operator.or_, (split.rows for split in splits.values())))
+        .select("ts")
+        .dropna()
+        .sample(fraction=min(_SAMPLED_TIMES_PER_CUT / part_rows, 1.0), seed=0)
+    )
+    cuts = sorted(row["ts"] for row in times.collect())[::_SAMPLED_TIMES_PER_CUT]
+    splits = {column: replace(split, cuts=cuts) for column, split in splits.items()}
+    return HotKeys(*map(splits.get, _ID_COLUMNS))
 
 
-def without_hot_copies(rows: DataFrame, hot: Column | None) -> DataFrame:
+def without_hot_copies(rows: DataFrame, hot: Split | None) -> DataFrame:
     """Drop repeated rows of hot keys only, for steps that repeats slow down but do not change."""
     if hot is None:
         return rows
-    return rows.where(~hot).unionByName(rows.where(hot).distinct())
+    return rows.where(~hot.rows).unionByName(rows.where(hot.rows).distinct())
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), 1)
+
+
+def _uncut_split(column: str, ids_by_parts: dict[int, list[str | None]]) -> Split:
+    def is_among(ids: list[str | None]) -> Column:
+        named = F.col(column).isin([value for value in ids if value is not None])
+        return F.when(F.col(column).isNull(), None in ids).otherwise(named)
+
+    n_parts = (F.when(is_among(ids), parts) for parts, ids in ids_by_parts.items())
+    every_id = [value for ids in ids_by_parts.values() for value in ids]
+    return Split(is_among(every_id), F.coalesce(*n_parts, F.lit(1)), cuts=())

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from crosspaths.functions.parsing import ENTRY, EXIT
 from crosspaths.functions.times import MINUTE, int_div, seconds_between
 from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, crossings, identified, timed
+from crosspaths.operators.joins import LANE, join_in_lanes, join_on
 from crosspaths.operators.scan import Following, Previous, RunningSum, ordered_scan, sorted_groups
-from crosspaths.operators.skew import HotKeys, find_hot_keys, without_hot_copies
-from crosspaths.session import shuffle_partitions
+from crosspaths.operators.skew import HotKeys, Split, find_hot_keys, without_hot_copies
+from crosspaths.session import fits_broadcast, shuffle_partitions
 
 STAY_COLUMNS = [*TIMELINE, "stay_no", "enter_ts", "exit_ts"]
 
@@ -40,28 +41,54 @@ def visitor_stays(
 
 
 def counted_stays(
-    events: DataFrame, hot: HotKeys, *, keep_open: bool = False, carry: Sequence[str] = ()
+    events: DataFrame,
+    hot: HotKeys,
+    *,
+    keep_open: bool = False,
+    carry: Sequence[str] = (),
+    shuffled_by: Sequence[str] = (),
 ) -> DataFrame:
     """The stays of ``visitor_stays`` in compact form, for steps that only aggregate them.
 
     A row stands for ``copies`` equal stays numbered from ``stay_no``. Only stays of no length can
     be equal, and counting them keeps an endlessly repeated log row from multiplying later joins.
-    ``carry`` names columns that are constant within a timeline and are wanted in the result.
+    ``carry`` names columns that are constant within a timeline and are wanted in the result, and
+    ``shuffled_by`` those by which the events of ordinary timelines already lie together.
     """
-    times = timed(events).select(*TIMELINE, *carry, F.col("ts").alias("enter_ts"))
+    times = timed(events).select(*TIMELINE, *carry, *shuffled_by, F.col("ts").alias("enter_ts"))
     if hot.timelines is None:
-        stays = _pair_short_timelines(times)
+        stays = _pair_short_timelines(times, shuffled_by)
     else:
-        stays = _pair_short_timelines(times.where(~hot.timelines)).unionByName(
-            _pair_long_timelines(times.where(hot.timelines))
+        stays = _pair_short_timelines(times.where(~hot.timelines.rows), shuffled_by).unionByName(
+            _pair_long_timelines(times.where(hot.timelines.rows).drop(*shuffled_by), hot.timelines),
+            allowMissingColumns=True,
         )
     if not keep_open:
         stays = stays.where(F.col("exit_ts").isNotNull())
     return stays.select(*STAY_COLUMNS, "copies", *carry)
 
 
-def _pair_short_timelines(times: DataFrame) -> DataFrame:
-    grouped, along = sorted_groups(times, TIMELINE, ["enter_ts"])
+def stays_at(
+    events: DataFrame, stations: DataFrame, hot: HotKeys, *, keep_open: bool = False
+) -> DataFrame:
+    """The counted stays at the given distinct ``stations``, with that table's other columns.
+
+    The events are shuffled once either way. A small list is broadcast and filters them first. A
+    large one is joined in lanes that keep timelines together, and the pairing reuses those.
+    """
+    options = {"keep_open": keep_open, "carry": stations.drop("station_id").columns}
+    if fits_broadcast(stations):
+        return counted_stays(join_on(events, stations, ["station_id"]), hot, **options)
+    spread_by = F.hash("person_id")
+    if hot.timelines is not None:
+        spread_by = F.when(hot.timelines.rows, F.spark_partition_id()).otherwise(spread_by)
+    n_lanes = hot.n_parts("station_id")
+    laned = join_in_lanes(events, stations, "station_id", "inner", n_lanes, spread_by)
+    return counted_stays(laned, hot, shuffled_by=[LANE], **options)
+
+
+def _pair_short_timelines(times: DataFrame, shuffled_by: Sequence[str]) -> DataFrame:
+    grouped, along = sorted_groups(times, TIMELINE, ["enter_ts"], shuffled_by)
     numbered = grouped.withColumns(
         {"place": F.row_number().over(along), "exit_ts": F.lead("enter_ts").over(along)}
     )
@@ -73,7 +100,7 @@ def _pair_short_timelines(times: DataFrame) -> DataFrame:
     )
 
 
-def _pair_long_timelines(times: DataFrame) -> DataFrame:
+def _pair_long_timelines(times: DataFrame, hot: Split) -> DataFrame:
     """Pair from the number of events per instant, so that no task sorts a whole timeline.
 
     Of an instant's events, one may close the stay before it, one may open a stay that lasts until
@@ -83,10 +110,9 @@ def _pair_long_timelines(times: DataFrame) -> DataFrame:
         times.groupBy(times.columns).agg(F.count("*").alias("n_here")),
         TIMELINE,
         ["enter_ts"],
-        F.lit(True),
+        hot,
         n_so_far=RunningSum("n_here"),
         next_ts=Following("enter_ts"),
-        one_row_per_time=True,
     )
     n_before = F.col("n_so_far") - F.col("n_here")
     within_instant = F.struct(

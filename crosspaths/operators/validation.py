@@ -32,12 +32,13 @@ def judged(raw_rows: DataFrame, *, allow_implausible: bool = False) -> DataFrame
     return parsed.withColumns({"verdict": verdict, "event_date": utc_date(F.col("ts"))})
 
 
-def usable_rows(judged_rows: DataFrame) -> DataFrame:
-    """The typed events that passed, with their ``event_date``."""
-    return judged_rows.where(F.col("verdict") == LOADED).select(*EVENT_COLUMNS, "event_date")
+def usable_rows(judged_rows: DataFrame, *carry: str) -> DataFrame:
+    """The typed events that passed, with their ``event_date`` and the columns to ``carry``."""
+    passed = judged_rows.where(F.col("verdict") == LOADED)
+    return passed.select(*EVENT_COLUMNS, "event_date", *carry)
 
 
-def unusable_rows(judged_rows: DataFrame) -> DataFrame:
+def unusable_rows(judged_rows: DataFrame, *carry: str) -> DataFrame:
     """The other rows as the text that they came as, with their ``verdict`` and ``event_date``."""
     return judged_rows.where(F.col("verdict") != LOADED).select(
         "station_id",
@@ -46,4 +47,5 @@ def unusable_rows(judged_rows: DataFrame) -> DataFrame:
         "person_id",
         "verdict",
         "event_date",
+        *carry,
     )

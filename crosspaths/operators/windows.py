@@ -6,7 +6,7 @@ On complete data this covers exactly the instants at which some case is present.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +56,8 @@ def case_instants(case_events: DataFrame, hot: HotKeys) -> DataFrame:
     """One row per station and instant ``from_ts`` at which cases entered or left it.
 
     ``enters`` and ``exits`` count the instant's events, ``entered`` and ``exited`` all up to it,
-    and ``n_entries``, ``n_exits`` and ``n_instants`` those of the station. ``next_instant`` is
-    null on a station's last row.
+    and ``n_entries`` and ``n_exits`` those of the station. ``next_instant`` is null on a station's
+    last row.
     """
     instants = (
         crossings(case_events)
@@ -66,21 +66,19 @@ def case_instants(case_events: DataFrame, hot: HotKeys) -> DataFrame:
             F.count_if(F.col("kind") == ENTRY).alias("enters"),
             F.count_if(F.col("kind") == EXIT).alias("exits"),
             # As an aggregate, the flag picks hot rows from this shuffle instead of a second scan.
-            F.bool_or(F.lit(False) if hot.stations is None else hot.stations).alias("is_hot"),
+            F.bool_or(hot.stations.rows if hot.stations else F.lit(False)).alias("is_hot"),
         )
     )
     return ordered_scan(
-        instants.withColumn("one", F.lit(1)),
+        instants,
         ["station_id"],
         ["from_ts"],
-        None if hot.stations is None else F.col("is_hot"),
+        hot.stations and replace(hot.stations, rows=F.col("is_hot")),
         entered=RunningSum("enters"),
         exited=RunningSum("exits"),
         n_entries=Total("enters"),
         n_exits=Total("exits"),
-        n_instants=Total("one"),
         next_instant=Following("from_ts"),
-        one_row_per_time=True,
     )
 
 

@@ -54,3 +54,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 def shuffle_partitions(rows: DataFrame) -> int:
     """The full width of a shuffle, for few rows that are about to become many."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, going by its own estimate and limit, would broadcast ``table`` in a join."""
+    n_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(n_bytes)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
