@@ -5,13 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD_AND_COMMA = r'("[^"]*+"(?:"[^"]*+")*+|[^,]*+),'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD_AND_COMMA = rf'("{_INSIDE_QUOTES}"|[^,]*+),'
 _ENCLOSED = r'(?s)\A"(.*)"\z'
 
 
 def is_blank(line: Column) -> Column:
     """True for a line that is null, empty or only white space."""
-    return F.coalesce(~line.rlike(r"\S"), F.lit(True))
+    return F.coalesce(~(line.contains(",") | line.rlike(r"\S")), F.lit(True))
+
+
+def has_line_break(text: Column) -> Column:
+    """True for a value that one line cannot hold."""
+    return text.contains("\n") | text.contains("\r")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """True for a line whose first field opens a quotation that the line never closes."""
+    return line.rlike(rf'\A"{_INSIDE_QUOTES}\z')
+
+
+def field_at(line: Column, number: int) -> Column:
+    """The field of this number from 0, null if empty or missing. Later fields are not looked at.
+
+    A field wholly enclosed in double quotes loses them, and may hold commas and doubled quotes.
+    """
+    padded = F.concat(line, F.lit("," * (number + 1)))
+    plain = F.substring_index(F.substring_index(padded, ",", number + 1), ",", -1)
+    raw = F.regexp_extract(padded, rf"\A(?:{_FIELD_AND_COMMA}){{{number + 1}}}", 1)
+    inner = F.replace(F.regexp_extract(raw, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+    value = F.when(~line.contains('"'), plain).when(raw.rlike(_ENCLOSED), inner).otherwise(raw)
+    return F.nullif(value, F.lit(""))
 
 
 def split_fields(line: Column) -> Column:

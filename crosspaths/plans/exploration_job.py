@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +14,21 @@ from crosspaths.operators.events import (
     normalize_events,
     with_case_flag,
 )
-from crosspaths.sources.csv_files import LogFiles, read_logs, read_seed_list
+from crosspaths.sources.csv_files import ListFiles, LogFiles, read_logs
 from crosspaths.sources.filesystem import published
+from crosspaths.sources.id_lists import read_id_list, write_id_list
 from crosspaths.sources.scratch import materialize, scratch_scope
 
 PREVIEW_ROWS = 5
 
 
 def run_exploration_job(
-    spark: SparkSession, log: LogFiles, seeds_path: str, out: str, *, show_preview: bool = False
+    spark: SparkSession,
+    logs: Sequence[LogFiles],
+    infected: ListFiles,
+    out: str,
+    *,
+    show_preview: bool = False,
 ) -> DataFrame:
     """Profile a log in two scans, write the findings to the new folder ``out``, return the summary.
 
@@ -28,15 +36,16 @@ def run_exploration_job(
     ``exposed_rows`` (everyone's typed rows at those stations). Log rows hold phone numbers, so the
     first few are printed only with ``show_preview``.
     """
-    raw_log = read_logs(spark, [log])
+    raw_log = read_logs(spark, logs)
     events = normalize_events(raw_log)
-    cases = distinct_seeds(read_seed_list(spark, seeds_path))
+    cases = distinct_seeds(infected.read(spark))
     with published(spark, out) as draft, scratch_scope(spark):
         if show_preview:
             preview(raw_log, PREVIEW_ROWS).show(truncate=False)
         stations = materialize(_station_totals(events, cases), "station-totals")
         exposed = stations.where(F.col("n_case_rows") > 0).select("station_id")
-        exposed.orderBy("station_id").write.text(f"{draft}/exposed_stations")
+        write_id_list(exposed.toDF("person_id"), f"{draft}/exposed_stations", single_file=False)
+        exposed = read_id_list(spark, f"{draft}/exposed_stations").toDF("station_id")
         exposed_station_events(events, exposed).write.parquet(f"{draft}/exposed_rows")
         summary = _summary(stations, cases)
         summary.write.parquet(f"{draft}/summary")

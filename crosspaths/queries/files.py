@@ -31,14 +31,12 @@ from crosspaths.sources.scratch import scratch_path, scratch_scope
 from crosspaths.sources.tables import Tables
 
 
-def _log_files(tables: Tables) -> csv_files.LogFiles:
+def _log_files(tables: Tables) -> list[csv_files.LogFiles]:
     return csv_files.write_presence_log(tables.presence_log, scratch_path(tables.spark, "log-csv"))
 
 
-def _seed_files(tables: Tables) -> str:
-    path = scratch_path(tables.spark, "seeds-csv")
-    csv_files.write_seed_list(tables.infected_list, path)
-    return path
+def _seed_files(tables: Tables) -> csv_files.ListFiles:
+    return csv_files.write_seed_list(tables.infected_list, scratch_path(tables.spark, "seeds-csv"))
 
 
 def _second_carrier_files(tables: Tables) -> csv_files.LogFiles:
@@ -67,7 +65,7 @@ def _written_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def _trace_files(tables: Tables, rules: Rules) -> DataFrame:
     spark, paths = tables.spark, _list_paths(tables.spark)
     with scratch_scope(spark):
-        inputs = [_log_files(tables)], _seed_files(tables)
+        inputs = _log_files(tables), _seed_files(tables)
         run_tracing_job(spark, *inputs, *paths.values(), rules=rules)
     return _written_lines(spark, paths).drop("run_no")
 
@@ -94,7 +92,7 @@ READ_SEED_LIST_SQL = "SELECT person_id FROM infected_list WHERE person_id <> ''"
 
 def read_seed_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in the infected list's file, repeats and padding intact, without blank lines."""
-    return csv_files.read_seed_list(spark, _seed_files(Tables(spark, data_dir))).dropna()
+    return _seed_files(Tables(spark, data_dir)).read(spark).dropna()
 
 
 WRITE_ID_LIST_SQL = f"""WITH {TRACED_LOG_SQL}
@@ -150,7 +148,7 @@ def tracing_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tables, paths = Tables(spark, data_dir), _list_paths(spark)
     with scratch_scope(spark):
-        inputs = [_log_files(tables)], _seed_files(tables)
+        inputs = _log_files(tables), _seed_files(tables)
         with suppress(InterruptedError):
             run_tracing_job(spark, *inputs, *paths.values(), on_progress=stop_at_second_list)
         run_tracing_job(spark, *inputs, *paths.values(), resume=True)
@@ -168,7 +166,7 @@ def tracing_job_two_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both carriers' logs traced as one, so that a case on either exposes people on both."""
     tables, paths = Tables(spark, data_dir), _list_paths(spark)
     with scratch_scope(spark):
-        logs = [_log_files(tables), _second_carrier_files(tables)]
+        logs = [*_log_files(tables), _second_carrier_files(tables)]
         run_tracing_job(spark, logs, _seed_files(tables), *paths.values())
     colocated, contacts = (id_lists.read_id_list(spark, path) for path in paths.values())
     return flag_matching(colocated, contacts, "person_id", name="is_contact")

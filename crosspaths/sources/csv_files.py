@@ -6,9 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crosspaths.functions.csv_fields import (
+    ends_inside_quotes,
+    field_at,
+    has_line_break,
+    is_blank,
+    split_fields,
+)
+from crosspaths.functions.evaluation import evaluated_once
 from crosspaths.functions.times import int_div
 from crosspaths.operators.events import EVENT_COLUMNS
 from crosspaths.sources import schemas
@@ -22,9 +30,6 @@ _VERBATIM = {
 }
 _MULTILINE = {"multiLine": "true", "lineSep": "\n"}
 
-# Spark's parser fails on a line with more fields than this, even when told to be lenient.
-_MAX_FIELDS = 250_000
-
 _LINES_PER_FILE = 1_000_000
 
 
@@ -37,24 +42,48 @@ class LogFiles:
     multiline: bool = False
 
 
+@dataclass(frozen=True)
+class ListFiles:
+    """An infected list: a file or folder, with the option of ``read_seed_list``."""
+
+    path: str
+    multiline: bool = False
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The listed ids."""
+        return read_seed_list(spark, self.path, multiline=self.multiline)
+
+
 def read_presence_log(
-    spark: SparkSession, *paths: str, strict: bool = False, multiline: bool = False
+    spark: SparkSession,
+    *paths: str,
+    strict: bool = False,
+    multiline: bool = False,
+    with_file: bool = False,
 ) -> DataFrame:
-    """Read headerless ``station,time,kind,person`` files as four text columns.
+    """Read headerless ``station,time,kind,person`` files as four text columns, and their ``file``.
 
     Folders are searched to any depth. Blank lines are skipped, empty and missing fields are null
-    and fields beyond the fourth are dropped. With ``strict``, a line of any other width fails the
-    action that reads it, whichever columns that action needs. ``multiline`` allows line breaks in
-    quoted fields; each file is then read in one piece, and its rows must end in a bare line feed.
+    and any number of further fields is dropped. With ``strict``, a line of another width fails the
+    action that reads it, whichever columns that action needs.
+
+    ``multiline`` is for well-formed files with line breaks in quoted fields. Spark's CSV parser
+    then reads each file in one piece, and rows must end in a bare line feed.
     """
-    reader = spark.read.schema(schemas.RAW_LOG).options(
-        **_VERBATIM, recursiveFileLookup=True, maxColumns=_MAX_FIELDS
-    )
+    reader, width = spark.read.option("recursiveFileLookup", True), len(EVENT_COLUMNS)
+    file = [F.col("_metadata.file_path").alias("file")] if with_file else []
     if multiline:
-        reader = reader.options(**_MULTILINE)
+        checks = {"mode": "FAILFAST", "columnPruning": False} if strict else {}
+        reader = reader.schema(schemas.RAW_LOG).options(**_VERBATIM, **_MULTILINE, **checks)
+        return reader.csv(list(paths)).select(*EVENT_COLUMNS, *file)
+
+    line = F.col("value")
+    lines = reader.text(list(paths)).where(~is_blank(line))
     if strict:
-        reader = reader.options(mode="FAILFAST", columnPruning=False)
-    return reader.csv(list(paths))
+        problem = f"[MALFORMED_RECORD] a line does not have {width} fields"
+        lines = _insisting(lines, F.size(split_fields(line)) == width, problem)
+    fields = (field_at(line, number).alias(name) for number, name in enumerate(EVENT_COLUMNS))
+    return lines.select(*fields, *file)
 
 
 def read_logs(spark: SparkSession, logs: Sequence[LogFiles]) -> DataFrame:
@@ -66,35 +95,55 @@ def read_logs(spark: SparkSession, logs: Sequence[LogFiles]) -> DataFrame:
     return reduce(DataFrame.unionByName, each)
 
 
-def read_seed_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read the infected list: one id per line, no header, repeats allowed."""
-    return spark.read.schema(schemas.ID_LIST).options(**_VERBATIM).csv(path)
+def read_seed_list(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+    """Read the infected list: one id per line, no header, repeats allowed.
 
+    Without ``multiline``, a quoted id that goes on in the next line is an error, never a lost case.
+    """
+    if multiline:
+        return spark.read.schema(schemas.ID_LIST).options(**_VERBATIM, **_MULTILINE).csv(path)
+    line = F.col("value")
+    problem = "a listed id holds a line break, which needs the multiline option"
+    lines = _insisting(spark.read.text(path), ~ends_inside_quotes(line), problem)
+    return lines.where(~is_blank(line)).select(evaluated_once(field_at(line, 0)).alias("person_id"))
 
-def write_presence_log(raw_log: DataFrame, path: str) -> LogFiles:
-    """Write a log as CSV, in parallel, and say how to read the same rows back."""
-    seen = Observation()
-    text = F.concat_ws("", *EVENT_COLUMNS)
-    n_broken = F.count_if(text.contains("\n") | text.contains("\r")).alias("n_broken")
-    raw_log.select(EVENT_COLUMNS).observe(seen, n_broken).write.options(**_VERBATIM).csv(path)
-    return LogFiles(path, multiline=seen.get["n_broken"] > 0)
 
+def write_presence_log(raw_log: DataFrame, path: str) -> list[LogFiles]:
+    """Write a log as CSV, in parallel, and say how to read the same rows back.
 
-def write_seed_list(people: DataFrame, path: str) -> None:
-    """Write ids as ``read_seed_list`` reads them; quotes keep an all-blank id from vanishing."""
-    people.select("person_id").write.options(**_VERBATIM, quoteAll=True).csv(path)
+    Any rows with a line break get a folder of their own, so that all other files can be split.
+    """
+    rows, seen = raw_log.select(EVENT_COLUMNS), Observation()
+    is_broken = has_line_break(F.concat_ws("", *EVENT_COLUMNS))
+    plain, broken = LogFiles(f"{path}/plain"), LogFiles(f"{path}/multiline", multiline=True)
+    counted = rows.withColumn("is_broken", is_broken).observe(seen, F.bool_or("is_broken"))
+    counted.where("NOT is_broken").drop("is_broken").write.options(**_VERBATIM).csv(plain.path)
+    if not any(seen.get.values()):
+        return [plain]
+    rows.where(is_broken).write.options(**_VERBATIM).csv(broken.path)
+    return [plain, broken]
+
+
+def write_seed_list(people: DataFrame, path: str) -> ListFiles:
+    """Write ids and say how to read them back; quotes keep an all-blank id from vanishing."""
+    seen = Observation()
+    ids = people.select("person_id").observe(seen, F.bool_or(has_line_break(F.col("person_id"))))
+    ids.write.options(**_VERBATIM, quoteAll=True).csv(path)
+    return ListFiles(path, multiline=any(seen.get.values()))
 
 
 def write_log_lines(lines: DataFrame, path: str) -> None:
     """Restore a table of raw lines to text files, in line order under one folder per file name.
 
-    A file of over a million lines is written in pieces by several tasks.
+    Folders are called by a hash of the name, since readers skip names that look temporary. A file
+    of over a million lines is written in pieces by several tasks.
     """
     (
-        lines.repartition("file_name", int_div(F.col("line_no"), _LINES_PER_FILE))
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
-        .write.partitionBy("file_name")
+        lines.withColumn("file", F.md5("file_name"))
+        .repartition("file", int_div(F.col("line_no"), _LINES_PER_FILE))
+        .sortWithinPartitions("file", "line_no")
+        .select("file", "line")
+        .write.partitionBy("file")
         .text(path)
     )
 
@@ -110,3 +159,9 @@ def write_single_csv(rows: DataFrame, path: str) -> None:
 def read_single_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back an export of ``write_single_csv``, line breaks inside values included."""
     return spark.read.schema(schema).options(**_VERBATIM, **_MULTILINE, header=True).csv(path)
+
+
+def _insisting(lines: DataFrame, is_sound: Column, problem: str) -> DataFrame:
+    """Make any action on ``lines`` fail, naming the file, at a line that is not sound."""
+    message = F.concat(F.lit(f"{problem}: "), "_metadata.file_path")
+    return lines.where(F.assert_true(is_sound, message).isNull())

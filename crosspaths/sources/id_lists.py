@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crosspaths.functions.csv_fields import has_line_break
 from crosspaths.operators.events import sorted_person_ids
 
+_ENCODED = "url-encoded:"
+
 
 def write_id_list(people: DataFrame, path: str, *, single_file: bool = True) -> None:
     """Write the distinct ids of ``people`` in code-point order; null is an empty first line.
@@ -14,15 +17,23 @@ def write_id_list(people: DataFrame, path: str, *, single_file: bool = True) ->
     One file needs one writer, which streams through the sorted ranges in turn. For a list too long
     for that, ``single_file=False`` writes the ranges in parallel as files whose names sort in list
     order. Fails if ``path`` exists.
+
+    An id with a line break is written URL-encoded after ``url-encoded:``, and so is an id that
+    starts like that itself. Every id thus takes exactly one line.
     """
-    ids = sorted_person_ids(people)
+    person = F.col("person_id")
+    needs_encoding = has_line_break(person) | person.startswith(_ENCODED)
+    line = F.when(needs_encoding, F.concat(F.lit(_ENCODED), F.url_encode(person))).otherwise(person)
+    ids = sorted_person_ids(people).select(line)
     (ids.coalesce(1) if single_file else ids).write.text(path)
 
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a list back as ``person_id``, with null for an empty line."""
-    lines = spark.read.text(path, lineSep="\n")
-    return lines.select(F.nullif("value", F.lit("")).alias("person_id"))
+    line = F.col("value")
+    decoded = F.url_decode(F.substr(line, F.lit(len(_ENCODED) + 1)))
+    person = F.when(line.startswith(_ENCODED), decoded).when(line != "", line)
+    return spark.read.text(path, lineSep="\n").select(person.alias("person_id"))
 
 
 def read_numbered_id_list(spark: SparkSession, path: str) -> DataFrame:
