@@ -7,7 +7,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from crosspaths.operators.events import seed_events
@@ -22,13 +22,9 @@ from crosspaths.plans.retention import StayArchive
 from crosspaths.plans.tracing_job import run_tracing_job
 from crosspaths.queries.catalog import QUERIES
 from crosspaths.session import build_session
-from crosspaths.sources import filesystem, schemas
-from crosspaths.sources.csv_files import (
-    LogFiles,
-    read_presence_log,
-    read_seed_list,
-    write_single_csv,
-)
+from crosspaths.sources import schemas
+from crosspaths.sources.csv_files import ListFiles, LogFiles, read_presence_log, write_single_csv
+from crosspaths.sources.digests import content_digest
 from crosspaths.sources.filesystem import published
 from crosspaths.sources.scratch import scratch_scope
 from crosspaths.sources.tables import Tables
@@ -43,6 +39,8 @@ from crosspaths.streaming.traffic import StationTraffic
 
 logger = logging.getLogger(__name__)
 
+SUCCEEDED, FAILED, ERASURE_UNFINISHED = 0, 1, 3
+
 # For each stream: its job, the schema of its messages and the stored tables that it needs.
 _STREAMS = {
     "ingest": (FeedIngest, schemas.FEED, ()),
@@ -72,7 +70,7 @@ def _trace(spark: SparkSession, args: Namespace) -> None:
     run_tracing_job(
         spark,
         [LogFiles(path, args.strict, args.multiline) for path in (args.log, *args.also_log)],
-        args.infected,
+        ListFiles(args.infected, args.multiline),
         args.colocated_out,
         args.contacts_out,
         rules=Rules(tolerant=args.tolerant, missing_exits=args.missing_exits),
@@ -83,24 +81,26 @@ def _trace(spark: SparkSession, args: Namespace) -> None:
 
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Profile a log and extract the stations and rows that the cases touch."""
-    log = LogFiles(args.log, args.strict, args.multiline)
-    run_exploration_job(spark, log, args.infected, args.out, show_preview=args.preview).show()
+    logs = [LogFiles(args.log, args.strict, args.multiline)]
+    infected = ListFiles(args.infected, args.multiline)
+    run_exploration_job(spark, logs, infected, args.out, show_preview=args.preview).show()
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the cases' log rows as one CSV file with a header."""
     raw_log = read_presence_log(spark, args.log, strict=args.strict, multiline=args.multiline)
+    seeds = ListFiles(args.infected, args.multiline).read(spark)
     with published(spark, args.out) as draft:
-        write_single_csv(seed_events(raw_log, read_seed_list(spark, args.infected)), draft)
+        write_single_csv(seed_events(raw_log, seeds), draft)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load new log files into a typed table, setting unusable rows aside."""
+    """Load new and changed log files into a typed table, setting unusable rows aside."""
     LoadedLog(spark, args.store).load(LogFiles(args.log, args.strict, args.multiline))
 
 
 def _merge_feed(spark: SparkSession, args: Namespace) -> None:
-    """Merge the feed's new batches into a table of distinct events."""
+    """Merge the feed's new messages into a table of distinct events."""
     tables, merged = Tables(spark, args.tables), MergedEvents(spark, args.store)
     merged.start(tables.presence_log)
     merged.merge_feed(tables.presence_feed)
@@ -110,13 +110,13 @@ def _apply_reports(spark: SparkSession, args: Namespace) -> None:
     """Apply a delivery of the health office's notices to the case registry."""
     registry = CaseRegistry(spark, args.store)
     reports = spark.read.schema(schemas.CASE_REPORTS).parquet(args.reports)
-    registry.apply(filesystem.fingerprint(reports, [args.reports]), reports)
+    registry.apply(content_digest(reports), reports)
     if args.infected_out:
         registry.write_infected_list(args.infected_out)
 
 
 def _update_contacts(spark: SparkSession, args: Namespace) -> None:
-    """Update the stored contact list with the feed's new batches."""
+    """Update the stored contact list with the feed's new messages."""
     tables = Tables(spark, args.tables)
     contact_list = ContactList(spark, args.store, tables.events, tables.infected_list)
     contact_list.update(tables.presence_feed)
@@ -124,20 +124,20 @@ def _update_contacts(spark: SparkSession, args: Namespace) -> None:
 
 
 def _update_codes(spark: SparkSession, args: Namespace) -> None:
-    """Update every phone's colour code with the notices so far."""
+    """Update every phone's colour code with the infected list and the notices so far."""
     tables = Tables(spark, args.tables)
-    store = HealthCodes(spark, args.store, tables.events)
-    store.start(tables.infected_list)
-    store.update(tables.case_reports)
+    HealthCodes(spark, args.store, tables.events).update(tables.infected_list, tables.case_reports)
 
 
-def _purge(spark: SparkSession, args: Namespace) -> None:
+def _purge(spark: SparkSession, args: Namespace) -> int:
     """Delete stored stays that are neither recent nor evidence of an exposure."""
     tables = Tables(spark, args.tables)
     archive = StayArchive(spark, args.store, tables.events)
     archive.start()
-    for folder in archive.purge(tables.infected_list, args.cutoff):
+    left_over = archive.purge(tables.infected_list, args.cutoff)
+    for folder in left_over:
         logger.warning("an earlier run left purged stays in %s; delete that folder", folder)
+    return ERASURE_UNFINISHED if left_over else SUCCEEDED
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(
-        word: str, run: Callable[[SparkSession, Namespace], None], *paths: str, **choices: Sequence
+        word: str, run: Callable[..., int | None], *paths: str, **choices: Sequence
     ) -> argparse.ArgumentParser:
         options = commands.add_parser(word, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
@@ -218,8 +218,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session("crosspaths")
     try:
         with scratch_scope(spark):
-            args.run(spark, args)
-    except (AnalysisException, FileExistsError, ValueError) as error:
+            return args.run(spark, args) or SUCCEEDED
+    except (AnalysisException, SparkRuntimeException, FileExistsError, ValueError) as error:
         logger.error("%s", error)
-        return 1
-    return 0
+        return FAILED

@@ -22,7 +22,9 @@ class CaseRegistry:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.records = StoredTable(spark, f"{path}/records", RECORD_SCHEMA, key=["person_id"])
+        self.records = StoredTable(
+            spark, f"{path}/records", RECORD_SCHEMA, key=["person_id"], bucket_by=["person_id"]
+        )
         self.rejected = StoredTable(
             spark, f"{path}/rejected", schemas.CASE_REPORTS, key=["report_id"]
         )

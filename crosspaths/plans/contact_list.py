@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from crosspaths.operators.events import normalize_events
 from crosspaths.operators.joins import join_on
-from crosspaths.plans.deliveries import feed_batches
+from crosspaths.plans.deliveries import FeedJournal
 from crosspaths.plans.exposure_ledger import HISTORY, RAISED, WITHDRAWN, ExposureLedger
-from crosspaths.sources.scratch import scratch_scope
 from crosspaths.sources.stored_table import StoredTable
 
 ADDED, REMOVED = "added", "removed"
@@ -21,30 +20,27 @@ class ContactList:
     def __init__(
         self, spark: SparkSession, path: str, history: DataFrame, seeds: DataFrame
     ) -> None:
-        self.spark = spark
-        self.ledger = ExposureLedger(spark, path, history, seeds)
+        self.history = history
+        self._journal = FeedJournal(spark, f"{path}/messages")
+        self.ledger = ExposureLedger(spark, path, seeds)
         self.people = StoredTable(
             spark,
             f"{path}/contacts",
             "person_id string, n_stations bigint, batch_no int, change_type string",
             key=["person_id"],
+            bucket_by=["person_id"],
         )
 
     def update(self, feed: DataFrame) -> None:
-        """Store the history's list, then apply the feed's batches in ascending order.
+        """Store the history's list, then apply the feed's new messages by ascending batch.
 
         Steps that an earlier run finished are skipped, so a restart loses and repeats no change.
         """
-        pending = [batch for batch in feed_batches(feed) if not self.people.has(batch.label)]
-        if self.people.has(HISTORY) and not pending:
-            return
-        with scratch_scope(self.spark):
-            ledger = self.ledger.narrowed_for(normalize_events(feed))
-            ledger.start()
-            self._follow_ledger(HISTORY, None)
-            for batch in pending:
-                ledger.append(batch.label, normalize_events(batch.messages))
-                self._follow_ledger(batch.label, batch.number)
+        self.ledger.start(self.history)
+        self._follow_ledger(HISTORY, None)
+        for delivery in self._journal.deliveries(feed):
+            self.ledger.append(delivery.label, normalize_events(delivery.messages))
+            self._follow_ledger(delivery.label, delivery.batch_no)
 
     def current(self) -> DataFrame:
         """The contacts of the log so far."""
@@ -56,6 +52,8 @@ class ContactList:
         return announced.select("batch_no", "person_id", "change_type")
 
     def _follow_ledger(self, label: str, batch_no: int | None) -> None:
+        if self.people.has(label):
+            return
         change = F.col("change")
         gains = (
             self.ledger.exposures.changes(label)
@@ -65,7 +63,7 @@ class ContactList:
         )
         before = F.coalesce("n_stations", F.lit(0))
         after = before + F.col("gain")
-        updated = join_on(gains, self.people.read(), ["person_id"], "left").select(
+        updated = join_on(gains, self.people.near(gains), ["person_id"], "left").select(
             "person_id",
             after.alias("n_stations"),
             F.lit(batch_no).cast("int").alias("batch_no"),

@@ -2,29 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosspaths.operators.joins import drop_matching
+from crosspaths.sources import schemas
+from crosspaths.sources.scratch import materialize_with_totals, release
+from crosspaths.sources.stored_table import StoredTable
+
 
 @dataclass(frozen=True)
-class FeedBatch:
-    """One complete delivery of the feed, with every ``record_id`` once."""
+class Delivery:
+    """New messages of one batch, and the label under which stored tables remember them."""
 
-    number: int
+    label: str
+    batch_no: int
     messages: DataFrame
 
-    @property
-    def label(self) -> str:
-        """The name under which stored tables remember this batch."""
-        return f"batch-{self.number}"
 
+class FeedJournal:
+    """The messages that a job has accepted, so that it applies each ``record_id`` exactly once."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._accepted = StoredTable(spark, path, schemas.FEED, partition_by="batch_no")
+
+    def deliveries(self, feed: DataFrame) -> Iterator[Delivery]:
+        """The feed's unseen messages, by ascending batch, even those of a batch that came before.
+
+        Each delivery is stored before it is handed out, and must be applied before the next is
+        asked for. The last one of the previous run comes first, in case that run was stopped.
+        """
+        if self._accepted.n_changes:
+            yield self._last_delivery()
+        unseen, totals = materialize_with_totals(
+            drop_matching(feed.distinct(), self._accepted.near(feed), "record_id"),
+            "unseen-messages",
+            batches=F.collect_set("batch_no"),
+        )
+        for batch_no in sorted(totals["batches"]):
+            label = f"delivery-{self._accepted.n_changes + 1}"
+            self._accepted.append(label, unseen.where(F.col("batch_no") == batch_no))
+            yield Delivery(label, batch_no, self._accepted.changes(label))
+        release(unseen)
 
-def feed_batches(feed: DataFrame) -> list[FeedBatch]:
-    """The feed's batches in ascending order."""
-    numbers = sorted(row["batch_no"] for row in feed.select("batch_no").distinct().collect())
-    return [FeedBatch(n, feed.where(F.col("batch_no") == n).distinct()) for n in numbers]
+    def _last_delivery(self) -> Delivery:
+        label = f"delivery-{self._accepted.n_changes}"
+        messages = self._accepted.changes(label)
+        return Delivery(label, messages.first()["batch_no"], messages)
 
 
 def split_by_id(messages: DataFrame, id_column: str, n_parts: int) -> list[DataFrame]:

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from copy import copy
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosspaths.analysis.tracing import exposed_stays
-from crosspaths.operators.coverage import Coverage
+from crosspaths.operators.case_scan import MARKED_EVENTS, CaseScan, marked_events
 from crosspaths.operators.events import (
     EVENT_COLUMNS,
     TIMELINE,
     changed_seeds,
-    exposed_station_events,
-    exposed_stations,
-    seed_events,
+    timed,
+    with_case_flag,
 )
-from crosspaths.operators.joins import flag_matching, keep_matching
-from crosspaths.operators.skew import find_hot_keys
+from crosspaths.operators.joins import flag_matching, keep_matching, lookup
+from crosspaths.operators.stays import counted_stays
 from crosspaths.sources import schemas
 from crosspaths.sources.scratch import materialize, scratch_scope
 from crosspaths.sources.stored_table import StoredTable
@@ -32,79 +28,70 @@ class ExposureLedger:
 
     ``exposures`` holds ``(station_id, person_id, first_ts)``. Its changes are the exposures that
     each delivery ``raised``, ``revised`` or ``withdrawn``: a late event can shift a visitor's pairs
-    or close a case's window. The history is read where it lies and must stay the same. Opening the
-    ledger with other cases than it was started with is refused.
+    or close a case's window. The events, and apart from them the cases' events with a sample for
+    the hot keys, are stored in buckets of stations, so a delivery reads only the buckets that it
+    touches. Going on with another history or other cases than at the start is refused.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, history: DataFrame, seeds: DataFrame
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, seeds: DataFrame) -> None:
         self.spark = spark
-        self.history = history.select(EVENT_COLUMNS)
         self.seeds = seeds
+        by_station = {"bucket_by": ["station_id"]}
         self.cases = StoredTable(spark, f"{path}/cases", schemas.ID_LIST)
-        self.appended = StoredTable(spark, f"{path}/events", schemas.EVENTS)
+        self.events = StoredTable(spark, f"{path}/events", schemas.EVENTS, **by_station)
+        self.marked = StoredTable(spark, f"{path}/marked_events", MARKED_EVENTS, **by_station)
         self.exposures = StoredTable(
             spark,
             f"{path}/exposures",
             "station_id string, person_id string, first_ts bigint, change string",
             key=TIMELINE,
+            **by_station,
         )
-        if self.cases.commits and not changed_seeds(self.cases.read(), seeds).isEmpty():
+        if self.cases.n_changes and not changed_seeds(self.cases.read(), seeds).isEmpty():
             raise ValueError(f"{path} was started from another infected list")
 
-    def narrowed_for(self, upcoming: DataFrame) -> ExposureLedger:
-        """The same ledger, for appending a backlog of events in several steps.
-
-        Every step consults the history, so this one reads a scratch copy of just the stations that
-        a case has touched or is about to touch.
-        """
-        log = self._log().unionByName(upcoming.select(EVENT_COLUMNS))
-        stations = materialize(exposed_stations(seed_events(log, self.seeds)), "exposed-stations")
-        ledger = copy(self)
-        ledger.history = materialize(exposed_station_events(self.history, stations), "working-set")
-        return ledger
-
-    def start(self) -> None:
-        """Raise the exposures that the history alone shows."""
+    def start(self, history: DataFrame) -> None:
+        """Store the history, and raise the exposures that it alone shows."""
+        self.cases.replace(HISTORY, self.seeds)
+        self.events.fill(HISTORY, timed(history).select(EVENT_COLUMNS))
         if self.exposures.has(HISTORY):
             return
-        self.cases.replace(HISTORY, self.seeds)
+        self.marked.replace(HISTORY, marked_events(self.events.read(), self.seeds))
         with scratch_scope(self.spark):
-            visits = exposed_stays(self.history, self.seeds).groupBy(*TIMELINE)
-            raised = visits.agg(F.min("first_ts").alias("first_ts"), F.lit(RAISED).alias("change"))
-            self.exposures.upsert(HISTORY, raised)
+            cases = CaseScan(self.marked.read())
+            exposed = cases.coverage().first_exposure(cases.stays_nearby(self.events.read()))
+            self.exposures.upsert(HISTORY, _changes(self.exposures.read(), exposed))
 
     def append(self, label: str, new_events: DataFrame) -> None:
-        """Add typed events and record what they change.
+        """Add typed events to a started ledger and record what they change.
 
         A visitor's event can change only that visitor's timeline, and a case's event only that
         station, so nothing else is paired or compared again.
         """
-        self.start()
         if self.exposures.has(label):
             return
-        self.appended.append(label, new_events)
-        fresh = self.appended.changes(label)
-        log = self._log()
-
-        def affected(rows: DataFrame) -> DataFrame:
-            rows = flag_matching(rows, seed_events(fresh, self.seeds), "station_id", name="by_case")
-            rows = flag_matching(rows, fresh, *TIMELINE, name="by_visitor")
-            return rows.where(F.col("by_case") | F.col("by_visitor"))
-
+        self.events.append(label, timed(new_events))
+        fresh = self.events.changes(label)
+        self.marked.append(label, marked_events(fresh, self.seeds))
         with scratch_scope(self.spark):
-            hot = find_hot_keys(log)
-            touched = fresh.select("station_id").distinct()
-            case_events = keep_matching(seed_events(log, self.seeds), touched, "station_id")
-            coverage = Coverage.of_events(case_events, hot)
-            now = coverage.first_exposure(coverage.index.located_stays(affected(log), hot))
-            changes = _changes(affected(self.exposures.read()), now)
+            cases = CaseScan(self.marked.near(fresh))
+            stations = materialize(
+                with_case_flag(fresh, self.seeds, cases.hot)
+                .groupBy("station_id")
+                .agg(F.bool_or("is_case").alias("by_case"))
+                .transform(keep_matching, cases.events.select("station_id").distinct(), "station_id"),
+                "affected-stations",
+            )
+
+            def affected(table: StoredTable) -> DataFrame:
+                rows = lookup(table.near(stations), stations, "station_id", hot=cases.hot)
+                rows = flag_matching(rows, fresh, *TIMELINE, name="by_visitor")
+                return rows.where(F.col("by_case") | F.col("by_visitor"))
+
+            now = cases.coverage().first_exposure(counted_stays(affected(self.events), cases.hot))
+            changes = _changes(affected(self.exposures), now)
             self.exposures.upsert(label, changes, remove=F.col("change") == WITHDRAWN)
 
-    def _log(self) -> DataFrame:
-        return self.history.unionByName(self.appended.read())
-
 
 def _changes(stored: DataFrame, exposed_now: DataFrame) -> DataFrame:
     old, new = F.col("old_ts"), F.col("new_ts")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from crosspaths.operators.events import EVENT_COLUMNS
 from crosspaths.operators.validation import judged, unusable_rows, usable_rows
-from crosspaths.plans.deliveries import FeedBatch, feed_batches
+from crosspaths.plans.deliveries import Delivery, FeedJournal
 from crosspaths.sources import schemas
-from crosspaths.sources.scratch import materialize_with_totals, scratch_scope
 from crosspaths.sources.stored_table import StoredTable
 
 _LOG, _LOG_BATCH_NO = "log", 0
@@ -22,46 +21,39 @@ class MergedEvents:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+        self._journal = FeedJournal(spark, f"{path}/messages")
         self.events = StoredTable(
             spark,
             f"{path}/events",
             f"{schemas.EVENTS}, first_batch int, last_batch int, n_copies bigint, event_date date",
             key=EVENT_COLUMNS,
-            partition_by=["event_date"],
+            partition_by="event_date",
         )
         self.rejected = StoredTable(
-            spark, f"{path}/rejected", f"batch_no int, {schemas.RAW_LOG}, verdict string"
+            spark,
+            f"{path}/rejected",
+            f"batch_no int, {schemas.RAW_LOG}, verdict string",
+            partition_by="batch_no",
         )
 
     def start(self, raw_log: DataFrame) -> None:
-        """Fill the table from the exported log, as batch 0."""
-        if self.events.commits and not self.events.has(_LOG):
-            raise ValueError("the log must be loaded before the first batch is merged")
+        """Fill the table from the exported log, as batch 0. Another log than before is refused."""
         rows = judged(raw_log, allow_implausible=True)
+        self.events.fill(_LOG, _combined(_sightings(rows, _LOG_BATCH_NO)))
         self.rejected.append(_LOG, _rejected(rows, _LOG_BATCH_NO))
-        self.events.replace(_LOG, _combined(_sightings(rows, _LOG_BATCH_NO)))
 
     def merge_feed(self, feed: DataFrame) -> None:
-        """Merge all batches in ascending order, going on with the first unfinished one."""
-        for batch in feed_batches(feed):
-            self.merge(batch)
-
-    def merge(self, batch: FeedBatch) -> None:
-        """Insert one batch's new events and update the known ones; no event is too late."""
-        if self.events.has(batch.label):
-            return
-        with scratch_scope(self.spark):
-            rows, touched = materialize_with_totals(
-                judged(batch.messages, allow_implausible=True).drop("record_id", "sent_at"),
-                "incoming",
-                days=F.collect_set("event_date"),
-            )
-            self.rejected.append(batch.label, _rejected(rows, batch.number))
-            incoming = _sightings(rows, batch.number)
-            on_those_days = F.col("event_date").isin(touched["days"]) | F.col("event_date").isNull()
-            known = self.events.lookup(incoming).where(on_those_days)
-            self.events.upsert(batch.label, _combined(incoming.unionByName(known)))
+        """Merge every message that is new, batch by batch; no message or event is too late."""
+        for delivery in self._journal.deliveries(feed):
+            if not self.events.has(delivery.label):
+                self._merge(delivery)
+
+    def _merge(self, delivery: Delivery) -> None:
+        rows = judged(delivery.messages, allow_implausible=True)
+        self.rejected.append(delivery.label, _rejected(rows, delivery.batch_no))
+        incoming = _sightings(rows, delivery.batch_no)
+        merged = _combined(incoming.unionByName(self.events.lookup(incoming)))
+        self.events.upsert(delivery.label, merged)
 
 
 def _rejected(judged_rows: DataFrame, batch_no: int) -> DataFrame:

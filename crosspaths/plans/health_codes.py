@@ -2,98 +2,93 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosspaths.analysis.tracing import colocated_people
-from crosspaths.operators.coverage import Coverage
-from crosspaths.operators.events import changed_seeds, distinct_seeds, seed_events
-from crosspaths.operators.joins import drop_matching, flag_matching, keep_matching
+from crosspaths.operators.case_scan import CaseScan
+from crosspaths.operators.coverage import Coverage, is_exposed
+from crosspaths.operators.events import distinct_seeds, named, with_case_flag
+from crosspaths.operators.joins import drop_matching, lookup
 from crosspaths.operators.reports import CONFIRMED, WITHDRAWN, case_records
-from crosspaths.operators.skew import find_hot_keys
-from crosspaths.sources import schemas
+from crosspaths.operators.stays import stays_at
+from crosspaths.sources.digests import content_digest, files_digest
 from crosspaths.sources.scratch import materialize, scratch_scope
 from crosspaths.sources.stored_table import StoredTable
 
 CODES = ["green", "yellow", "red"]
 
-_LIST = "infected-list"
+_GREEN, _YELLOW, _RED = range(len(CODES))
+_FIRST_LIST = "infected-list"
 
 
-def health_codes(events: DataFrame, seeds: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """The ``code`` of every phone in the log, or ``only`` of the given people.
+def health_codes(events: DataFrame, **case_lists: DataFrame) -> DataFrame:
+    """Every phone in the log, with a column of codes for each named list of cases.
 
-    Cases and contacts are red, other co-located people yellow and the rest green.
+    Cases and contacts are red, other co-located people yellow and the rest green. All lists share
+    three scans of the log and one pairing of its stays.
     """
-    hot = find_hot_keys(events)
-    case_events = materialize(seed_events(events, seeds), "case-events")
-    coverage = Coverage.of_events(case_events, hot)
-
-    def wanted(rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col("person_id").isNotNull())
-        return rows if only is None else keep_matching(rows, only, "person_id")
-
-    exposed = coverage.first_exposure(coverage.index.located_stays(wanted(events), hot))
-    red = exposed.select("person_id").union(wanted(case_events).select("person_id"))
-    everyone = flag_matching(wanted(events), case_events, "station_id", name="colocated")
+    anyone = reduce(DataFrame.union, (seeds.select("person_id") for seeds in case_lists.values()))
+    cases = CaseScan.of(events, anyone)
+    hot, case_events = cases.hot, cases.events
+    for name, seeds in case_lists.items():
+        case_events = with_case_flag(case_events, seeds, hot).withColumnRenamed("is_case", name)
+    case_events = materialize(case_events, "case-events")
+
+    def levels(rows: DataFrame, level: int) -> DataFrame:
+        flagged = (F.when(F.col(name), level).otherwise(_GREEN).alias(name) for name in case_lists)
+        return rows.select("person_id", *flagged)
+
+    touched = (F.bool_or(name).alias(name) for name in case_lists)
+    stations = materialize(case_events.groupBy("station_id").agg(*touched), "exposed-stations")
+    stays = stays_at(named(events), stations.select("station_id"), hot)
+    for name in case_lists:
+        checked = Coverage.of_events(case_events.where(name), hot).last_covered(stays)
+        stays = checked.withColumn(name, is_exposed()).drop("last_ts")
     return (
-        everyone.select("person_id", F.col("colocated").cast("int").alias("level"))
-        .unionByName(red.withColumn("level", F.lit(CODES.index("red"))))
+        levels(lookup(named(events), stations, "station_id", "left", hot), _YELLOW)
+        .union(levels(stays, _RED))
+        .union(levels(case_events, _RED))
         .groupBy("person_id")
-        .agg(F.get(F.lit(CODES), F.max("level")).alias("code"))
+        .agg(*(F.get(F.lit(CODES), F.max(name)).alias(name) for name in case_lists))
     )
 
 
 class HealthCodes:
-    """The stored ``codes`` of one log, and the sets of ``cases`` that they were worked out from.
+    """The stored ``codes`` of a log's phones.
 
-    ``old_code`` is the code under the original infected list and ``code`` the current one.
+    ``old_code`` is the code under the infected list alone, and ``code`` the one after the notices.
     """
 
     def __init__(self, spark: SparkSession, path: str, events: DataFrame) -> None:
         self.spark = spark
         self.events = events
-        self.cases = StoredTable(spark, f"{path}/cases", schemas.ID_LIST)
         self.codes = StoredTable(
             spark,
             f"{path}/codes",
             "person_id string, old_code string, code string",
             key=["person_id"],
+            bucket_by=["person_id"],
         )
 
-    def start(self, seeds: DataFrame) -> None:
-        """Write the codes that follow from the infected list."""
-        if self.codes.has(_LIST):
-            return
-        self.cases.replace(_LIST, distinct_seeds(seeds))
-        with scratch_scope(self.spark):
-            codes = health_codes(self.events, self.cases.changes(_LIST))
-            self.codes.replace(_LIST, codes.withColumn("old_code", F.col("code")))
-
-    def update(self, reports: DataFrame) -> None:
-        """Apply all notices so far to the infected list and upsert the codes that change."""
-        if not self.codes.has(_LIST):
-            raise ValueError("the codes must be started from an infected list first")
-        self._recode(self.cases.commits[-1].label)
+    def update(self, seeds: DataFrame, reports: DataFrame) -> None:
+        """Bring the codes in line with the infected list and all notices so far.
 
+        The first run writes the table from the list. From then on, only the codes that notices, a
+        changed list or a longer log alter are written. With unchanged inputs nothing is done.
+        """
+        listed = distinct_seeds(seeds)
         records = case_records(reports)
         confirmed = records.where(F.col("status") == CONFIRMED).select("person_id")
         withdrawn = records.where(F.col("status") == WITHDRAWN)
-        still_listed = drop_matching(self.cases.changes(_LIST), withdrawn, "person_id")
-        cases = still_listed.union(confirmed).distinct()
-        if not changed_seeds(self.cases.read(), cases).isEmpty():
-            label = f"update-{len(self.cases.commits)}"
-            self.cases.replace(label, cases)
-            self._recode(label)
-
-    def _recode(self, label: str) -> None:
-        """Follow one change of cases; only people co-located with those it names can be hit."""
-        if self.codes.has(label):
-            return
-        cases = self.cases.changes(label)
-        changed_cases = changed_seeds(self.cases.read(before=label), cases)
         with scratch_scope(self.spark):
-            affected = materialize(colocated_people(self.events, changed_cases), "affected")
-            stored = self.codes.read().withColumnRenamed("code", "stored_code")
-            recoded = health_codes(self.events, cases, affected).join(stored, "person_id")
-            self.codes.upsert(label, recoded.where(F.col("code") != F.col("stored_code")))
+            cases = materialize(
+                drop_matching(listed, withdrawn, "person_id").union(confirmed).distinct(), "cases"
+            )
+            inputs = [content_digest(listed), content_digest(cases), files_digest(self.events)]
+            if self.events.inputFiles() and self.codes.has(f"{self.codes.n_changes - 1} {inputs}"):
+                return
+            codes = materialize(health_codes(self.events, old_code=listed, code=cases), "codes")
+            self.codes.replace(_FIRST_LIST, codes.withColumn("code", F.col("old_code")))
+            self.codes.upsert(f"{self.codes.n_changes} {inputs}", codes.subtract(self.codes.read()))

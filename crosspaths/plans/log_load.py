@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosspaths.operators.joins import drop_matching, flag_matching, lookup
 from crosspaths.operators.validation import LOADED, judged, unusable_rows, usable_rows
 from crosspaths.sources import schemas
 from crosspaths.sources.csv_files import LogFiles, read_presence_log
+from crosspaths.sources.digests import FILE_STATES, file_states
 from crosspaths.sources.filesystem import literal_path
 from crosspaths.sources.stored_table import StoredTable
 
@@ -15,34 +17,58 @@ from crosspaths.sources.stored_table import StoredTable
 class LoadedLog:
     """The typed ``events`` and the ``quarantine`` of raw rows, in one folder.
 
-    Each of the two tables remembers the files that it has taken in. Pointing the load at the same
-    folder every day therefore reads only the new files, and a load that stopped between the two
-    writes is completed by the next.
+    ``files`` remembers the length and time of every file taken in. Pointing the load at the same
+    folder every day therefore reads only the files that are new or have changed. A load notes its
+    files first, so one that was stopped is completed by the next.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
+        origin = "file string, event_date date"
         self.events = StoredTable(
-            spark,
-            f"{path}/events",
-            f"{schemas.EVENTS}, event_date date",
-            partition_by=["event_date"],
+            spark, f"{path}/events", f"{schemas.EVENTS}, {origin}", partition_by="event_date"
         )
         self.quarantine = StoredTable(
-            spark, f"{path}/quarantine", f"{schemas.RAW_LOG}, verdict string, event_date date"
+            spark,
+            f"{path}/quarantine",
+            f"{schemas.RAW_LOG}, verdict string, {origin}",
+            bucket_by=["file"],
+        )
+        self.files = StoredTable(
+            spark,
+            f"{path}/files",
+            f"{FILE_STATES}, multiline boolean, loaded_before boolean",
+            key=["file"],
         )
 
     def load(self, log: LogFiles) -> None:
-        """Take in those of the files that are new; repeated rows are kept."""
-        files = set(read_presence_log(self.spark, log.path).inputFiles())
+        """Take in the new files, and replace the rows of changed ones; repeated rows are kept."""
+        self._finish_last_load(log.strict)
+        found, known = file_states(self.spark, log.path), self.files.read()
+        due = flag_matching(
+            drop_matching(found, known, *found.columns), known, "file", name="loaded_before"
+        )
+        if not due.isEmpty():
+            label = f"load-{self.files.n_changes + 1}"
+            self.files.upsert(label, due.withColumn("multiline", F.lit(log.multiline)))
+            self._finish_last_load(log.strict)
+
+    def _finish_last_load(self, strict: bool) -> None:
+        label = f"load-{self.files.n_changes}"
+        if not self.files.n_changes or self.quarantine.has(label):
+            return
+        files = self.files.changes(label)
+        listed = files.collect()
+        paths = (literal_path(row["file"]) for row in listed)
+        raw_log = read_presence_log(
+            self.spark, *paths, strict=strict, multiline=listed[0]["multiline"], with_file=True
+        )
         for table, pick in ((self.events, usable_rows), (self.quarantine, unusable_rows)):
-            new_files = sorted(files.difference(*(commit.sources for commit in table.commits)))
-            if new_files:
-                paths = map(literal_path, new_files)
-                raw_log = read_presence_log(
-                    self.spark, *paths, strict=log.strict, multiline=log.multiline
-                )
-                table.append(f"load-{len(table.commits)}", pick(judged(raw_log)), new_files)
+            rows = pick(judged(raw_log), "file")
+            if any(row["loaded_before"] for row in listed):
+                _replace_files(table, label, files.select("file"), rows)
+            else:
+                table.append(label, rows)
 
     def summary(self) -> DataFrame:
         """Rows and distinct people per ``verdict`` and ``event_date``, counted from storage."""
@@ -53,3 +79,11 @@ class LoadedLog:
             .groupBy("verdict", "event_date")
             .agg(F.count("*").alias("n_rows"), F.count_distinct("person_id").alias("n_people"))
         )
+
+
+def _replace_files(table: StoredTable, label: str, files: DataFrame, rows: DataFrame) -> None:
+    """Swap the stored rows of ``files`` for ``rows``, rewriting only the buckets that hold either."""
+    outdated = lookup(table.read(), files, "file", "left_semi")
+    buckets = table.buckets_of(outdated.unionByName(rows))
+    others = lookup(table.read(buckets), files, "file", "left_anti")
+    table.replace(label, others.unionByName(rows), buckets)

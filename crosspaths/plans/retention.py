@@ -2,51 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crosspaths.operators.coverage import Coverage, is_exposed
-from crosspaths.operators.events import seed_events, with_case_flag
-from crosspaths.operators.skew import find_hot_keys
+from crosspaths.functions.times import DAY, utc_date
+from crosspaths.operators.case_scan import CaseScan
+from crosspaths.operators.coverage import is_exposed
+from crosspaths.operators.events import with_case_flag
 from crosspaths.operators.stays import visitor_stays
 from crosspaths.sources import schemas
-from crosspaths.sources.scratch import scratch_scope
+from crosspaths.sources.scratch import materialize, scratch_scope
 from crosspaths.sources.stored_table import StoredTable
 
 _LOG = "log"
 
 
 class StayArchive:
-    """Everyone's ``stays`` in one log."""
+    """Everyone's ``stays`` in one log, divided by the ``exit_date`` on which they ended."""
 
     def __init__(self, spark: SparkSession, path: str, events: DataFrame) -> None:
         self.spark = spark
         self.events = events
-        self.stays = StoredTable(spark, path, schemas.STAYS)
+        self.stays = StoredTable(
+            spark, path, f"{schemas.STAYS}, exit_date date", partition_by="exit_date"
+        )
 
     def start(self) -> None:
         """Write all stays of the log."""
         if not self.stays.has(_LOG):
-            self.stays.replace(_LOG, visitor_stays(self.events))
+            stays = visitor_stays(self.events)
+            self.stays.replace(_LOG, stays.withColumn("exit_date", utc_date(F.col("exit_ts"))))
 
     def purge(self, seeds: DataFrame, cutoff_ts: int) -> list[str]:
         """Delete stays that ended before the cutoff, except a case's and those meeting a window.
 
-        The table switches to the purged rows in one commit, and the files that held the old rows
-        are erased if this process wrote them. Folders that earlier runs wrote are returned
-        instead: no reader sees them any more, but they hold personal data until they are deleted.
+        Only the days before the cutoff are read, and only those that lose a stay are rewritten, all
+        in one commit. The files that held their old rows are erased if this process wrote them.
+        Folders that earlier runs wrote are returned instead: no reader sees them any more, but they
+        hold personal data until they are deleted.
         """
-        label = f"purge-{cutoff_ts}"
-        if not self.stays.has(label):
-            with scratch_scope(self.spark):
-                stays = self.stays.read()
-                expired = F.col("exit_ts") < cutoff_ts
-                evidence = self._evidence(stays.where(expired), seeds)
-                self.stays.replace(label, stays.where(~expired).unionByName(evidence))
+        midnight = F.unix_date("exit_date").cast("bigint") * DAY
+        early = self.stays.read().where(midnight.isNull() | (midnight < cutoff_ts))
+        with scratch_scope(self.spark):
+            cases = CaseScan.of(self.events, seeds)
+            checked = with_case_flag(cases.coverage().last_covered(early), seeds, cases.hot)
+            is_kept = (F.col("exit_ts") >= cutoff_ts) | F.col("is_case") | is_exposed()
+            losses = Observation()
+            thinned = F.collect_set(F.when(~is_kept, self.stays.bucket)).alias("days")
+            kept = materialize(checked.observe(losses, thinned).where(is_kept), "kept-stays")
+            if days := losses.get.get("days"):
+                self.stays.replace(f"purge-{self.stays.n_changes}", kept, days)
         return self.stays.drop_superseded()
-
-    def _evidence(self, stays: DataFrame, seeds: DataFrame) -> DataFrame:
-        coverage = Coverage.of_events(seed_events(self.events, seeds), find_hot_keys(self.events))
-        checked = coverage.last_covered(coverage.index.locate(stays, "left"))
-        flagged = with_case_flag(checked, seeds)
-        return flagged.where(F.col("is_case") | is_exposed()).select(stays.columns)

@@ -9,11 +9,14 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from crosspaths.analysis.tracing import colocated_events, contacts
+from crosspaths.analysis.tracing import exposed_or_open
+from crosspaths.operators.case_scan import CaseScan
 from crosspaths.operators.events import normalize_events
+from crosspaths.operators.stays import counted_stays
 from crosspaths.operators.windows import MAIN_RULES, Rules
 from crosspaths.sources import filesystem
-from crosspaths.sources.csv_files import LogFiles, read_logs, read_seed_list
+from crosspaths.sources.csv_files import ListFiles, LogFiles, read_logs
+from crosspaths.sources.digests import content_digest, file_states
 from crosspaths.sources.filesystem import published
 from crosspaths.sources.id_lists import write_id_list
 from crosspaths.sources.scratch import materialize, scratch_scope
@@ -33,7 +36,7 @@ def _log_progress(list_name: str, state: str) -> None:
 def run_tracing_job(
     spark: SparkSession,
     logs: Sequence[LogFiles],
-    seeds_path: str,
+    infected: ListFiles,
     colocated_out: str,
     contacts_out: str,
     *,
@@ -42,22 +45,20 @@ def run_tracing_job(
     single_file: bool = True,
     on_progress: Callable[[str, str], None] = _log_progress,
 ) -> None:
-    """Trace the cases in ``seeds_path`` through one or more logs and write both lists.
+    """Trace the ``infected`` people through one or more logs and write both lists.
 
     Each list is drafted beside its path and moved there once it is complete. An existing output
     is an error, raised before anything is written, unless ``resume`` is set: then a list that an
     earlier run finished from the same inputs and rules is kept and only the other is written.
+    The same inputs are the same ids on the list, and log files of unchanged length and time.
     ``on_progress`` is told each list's name and whether it was drafted, finished or kept.
     """
     if filesystem.qualified(spark, colocated_out) == filesystem.qualified(spark, contacts_out):
         raise ValueError("the two lists need different output paths")
-    raw_log = read_logs(spark, logs)
-    seeds = read_seed_list(spark, seeds_path)
-    origin = {
-        "log": filesystem.fingerprint(raw_log, [log.path for log in logs]),
-        "seeds": filesystem.fingerprint(seeds, [seeds_path]),
-        **asdict(rules),
-    }
+    events, seeds = normalize_events(read_logs(spark, logs)), infected.read(spark)
+    log_files = file_states(spark, *(log.path for log in logs))
+    inputs = content_digest(log_files.unionByName(seeds, allowMissingColumns=True))
+    origin = {"inputs": inputs, **asdict(rules)}
 
     pending, run_no = {}, 1
     for name, path in ((COLOCATED, colocated_out), (CONTACTS, contacts_out)):
@@ -71,12 +72,14 @@ def run_tracing_job(
         return
 
     with scratch_scope(spark):
-        working_set = materialize(colocated_events(normalize_events(raw_log), seeds), "working-set")
+        cases = CaseScan.of(events, seeds)
+        working_set = materialize(cases.events_nearby(events).drop("kind"), "working-set")
+        stays = counted_stays(working_set, cases.hot, keep_open=rules.tolerant)
+        people = {COLOCATED: working_set, CONTACTS: exposed_or_open(cases.coverage(rules), stays)}
         for name, path in pending.items():
-            people = working_set if name == COLOCATED else contacts(working_set, seeds, rules)
             record = json.dumps({"list": name, "run_no": run_no, "origin": origin})
             with published(spark, path) as draft:
-                write_id_list(people, draft, single_file=single_file)
+                write_id_list(people[name], draft, single_file=single_file)
                 on_progress(name, DRAFTED)
                 filesystem.write_text(spark, f"{draft}/{_RUN_RECORD}", record)
             on_progress(name, FINISHED)

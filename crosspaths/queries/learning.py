@@ -1,11 +1,10 @@
 """The learned estimates, set up for the outbreak of March 2022.
 
-Where part of the data is held out, the model's error on it goes to this module's logger.
+Where part of the data is held out, the model's error on it is written as a side result.
 """
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +15,9 @@ from crosspaths.models.infection_risk import infection_risk
 from crosspaths.models.stay_length import estimate_stay_lengths
 from crosspaths.models.traffic_forecast import forecast_station_traffic
 from crosspaths.operators.stays import repaired_stays
-from crosspaths.sources.scratch import scratch_path
+from crosspaths.sources.side_results import write_figures, write_side_table
 from crosspaths.sources.tables import Tables
 
-logger = logging.getLogger(__name__)
-
 
 def _march_2022(day: int) -> int:
     return int(datetime(2022, 3, day, tzinfo=timezone.utc).timestamp())
@@ -37,7 +34,7 @@ def infection_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     risks = infection_risk(
         tables.events, tables.infected_list, tables.test_results, TESTS_HELD_OUT_FROM_TS
     )
-    logger.info("infection risk on held-out people: %s", risks.evaluate())
+    write_figures(spark, "infection-risk-accuracy", risks.evaluate())
     return risks.scores
 
 
@@ -45,16 +42,14 @@ def missing_exit_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely length of stays whose exit was lost, and of held-out complete ones."""
     stays = repaired_stays(Tables(spark, data_dir).events)
     lengths = estimate_stay_lengths(stays, MOVEMENTS_HELD_OUT_FROM_TS)
-    logger.info("stay lengths on held-out stays: %s", lengths.evaluate())
+    write_figures(spark, "stay-length-error", lengths.evaluate())
     return lengths.estimates
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped by their daily rhythm of arrivals."""
     clustered = station_usage.station_usage_clusters(Tables(spark, data_dir).events)
-    profiles_path = scratch_path(spark, "mean-profiles", keep=True)
-    station_usage.mean_profiles(clustered).write.parquet(profiles_path)
-    logger.info("the groups' mean profiles are in %s", profiles_path)
+    write_side_table(station_usage.mean_profiles(clustered), "mean-profiles")
     return clustered.drop("profile")
 
 
@@ -63,7 +58,7 @@ def station_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     events = Tables(spark, data_dir).events
     training_hours = range(LOG_STARTS_TS // HOUR, MOVEMENTS_HELD_OUT_FROM_TS // HOUR)
     traffic = forecast_station_traffic(events, training_hours)
-    logger.info("forecast on held-out hours: %s", traffic.evaluate(events))
+    write_figures(spark, "forecast-error", traffic.evaluate(events))
     return traffic.forecasts
 
 

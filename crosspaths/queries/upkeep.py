@@ -52,7 +52,8 @@ def log_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = LoadedLog(spark, scratch_path(spark, "loaded-log"))
     with scratch_scope(spark):
         raw_log = Tables(spark, data_dir).presence_log
-        loaded.load(write_presence_log(raw_log, scratch_path(spark, "log-csv")))
+        for files in write_presence_log(raw_log, scratch_path(spark, "log-csv")):
+            loaded.load(files)
     return loaded.summary()
 
 
@@ -137,8 +138,7 @@ def health_code_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phone's colour code under the infected list, and after the notices changed it."""
     tables = Tables(spark, data_dir)
     store = HealthCodes(spark, scratch_path(spark, "health-codes"), tables.events)
-    store.start(tables.infected_list)
-    store.update(tables.case_reports)
+    store.update(tables.infected_list, tables.case_reports)
     return store.codes.read()
 
 
@@ -154,4 +154,4 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = StayArchive(spark, scratch_path(spark, "stay-archive"), tables.events)
     archive.start()
     archive.purge(tables.infected_list, RETENTION_CUTOFF_TS)
-    return archive.stays.read()
+    return archive.stays.read().drop("exit_date")

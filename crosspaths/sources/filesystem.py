@@ -6,15 +6,13 @@ delete a path that a user, a setting or the data named.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _own_folders: set[str] = set()
 
@@ -42,10 +40,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last part of each path that a glob pattern matches."""
-    system, target = _resolve(spark, pattern)
-    return sorted(match.getPath().getName() for match in system.globStatus(target) or [])
+def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The names in a folder that start with ``prefix``; none if the folder is missing."""
+    system, target = _resolve(spark, folder)
+    children = system.listStatus(target) if system.exists(target) else []
+    names = (child.getPath().getName() for child in children)
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    system, target = _resolve(spark, path)
+    if not system.mkdirs(target):
+        raise OSError(f"could not create {path}")
 
 
 def literal_path(uri: str) -> str:
@@ -53,16 +60,6 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
-def fingerprint(rows: DataFrame, patterns: Sequence[str]) -> str:
-    """A digest of the names and total size of the files that ``rows`` reads from ``patterns``."""
-    size = 0
-    for pattern in patterns:
-        system, target = _resolve(rows.sparkSession, pattern)
-        for match in system.globStatus(target) or []:
-            size += system.getContentSummary(match.getPath()).getLength()
-    return hashlib.sha256(json.dumps([sorted(rows.inputFiles()), size]).encode()).hexdigest()
-
-
 def rename(spark: SparkSession, source: str, destination: str) -> None:
     """Move ``source`` to a ``destination`` that must not exist yet."""
     require_absent(spark, destination)
@@ -101,8 +98,8 @@ def new_folder(parent: str, prefix: str) -> str:
 
 
 def discard(spark: SparkSession, path: str) -> bool:
-    """Remove a folder if it came from ``new_folder``; say whether it did."""
-    if path not in _own_folders:
+    """Remove a folder if it or its parent came from ``new_folder``; say whether it did."""
+    if _own_folders.isdisjoint([path, path.rpartition("/")[0]]):
         return False
     system, target = _resolve(spark, path)
     system.delete(target, True)
@@ -114,11 +111,14 @@ def discard(spark: SparkSession, path: str) -> bool:
 def published(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden folder beside ``path`` and move it there if the block succeeds.
 
-    A run that stops half-way leaves nothing at ``path``. An existing ``path`` is an error and is
-    left as it is.
+    A run that stops half-way leaves nothing at ``path``, and removes its draft if it still can. An
+    existing ``path`` is an error and is left as it is.
     """
     require_absent(spark, path)
     parent, _, name = qualified(spark, path).rpartition("/")
     draft = new_folder(parent, f"_{name}.unfinished")
-    yield draft
-    rename(spark, draft, path)
+    try:
+        yield draft
+        rename(spark, draft, path)
+    finally:
+        discard(spark, draft)

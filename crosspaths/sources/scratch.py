@@ -1,16 +1,18 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table survives the loss of any executor, cuts the lineage of iterative jobs and tells
-the optimizer its true size. That size is what decides between a broadcast and a shuffle: the
-library never forces a broadcast.
+the optimizer its true size. That size is what decides between a broadcast and a shuffle.
 """
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -20,6 +22,9 @@ from pyspark.sql import functions as F
 from crosspaths.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RESULTS_SETTING = "spark.crosspaths.sideResultsDir"
+
+_SCRATCH, _RESULT = "crosspaths", "result"
 
 
 class _OpenScopes(threading.local):
@@ -38,18 +43,36 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="crosspaths-"))
+    own_folder = tempfile.mkdtemp(prefix=f"{_SCRATCH}-")
+    atexit.register(_remove_scratch_tables, Path(own_folder))
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str, *, keep: bool = False) -> str:
-    """A new path in the shared folder; with ``keep``, it outlasts any ``scratch_scope``."""
-    path = filesystem.new_folder(_shared_folder(spark), f"crosspaths-{label}")
-    if _scopes.stack and not keep:
+def _remove_scratch_tables(own_folder: Path) -> None:
+    """Empty the folder that this process made for itself, except for results that are to be kept."""
+    has_results = any(own_folder.glob(f"*/{_RESULT}-*"))
+    for path in own_folder.glob(f"*/{_SCRATCH}-*") if has_results else [own_folder]:
+        shutil.rmtree(path, ignore_errors=True)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder."""
+    path = filesystem.new_folder(_shared_folder(spark), f"{_SCRATCH}-{label}")
+    if _scopes.stack:
         _scopes.stack[-1].append(path)
     return path
 
 
+def side_result_path(spark: SparkSession, label: str) -> str:
+    """A new path for something that a query delivers beside its rows, which is never removed.
+
+    It lies in the folder ``spark.crosspaths.sideResultsDir``, by default the shared one.
+    """
+    parent = spark.conf.get(RESULTS_SETTING, None) or _shared_folder(spark)
+    return filesystem.new_folder(parent, f"{_RESULT}-{label}")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, the scratch folders that this thread made inside the block.

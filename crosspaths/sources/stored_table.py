@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
+import dataclasses
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,29 +12,28 @@ from pyspark.sql.types import StructType
 
 from crosspaths.operators.joins import join_on, keep_matching
 from crosspaths.sources import filesystem
+from crosspaths.sources.commit_log import Commit, CommitLog, Layer
+from crosspaths.sources.digests import content_digest, files_digest
 
-_APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
-_COMPACTION = "compaction"
+BUCKETS_SETTING = "spark.crosspaths.storeBuckets"
 
-
-@dataclass(frozen=True)
-class Commit:
-    """One finished change: its name, how it applies, its folder and the files it came from."""
-
-    label: str
-    mode: str
-    folder: str
-    sources: Sequence[str] = ()
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
     """A table made of one Parquet folder per change, for a single writer at a time.
 
-    A change counts once its small record is in ``_commits``, so a stop at any moment leaves the
+    A change counts once its record is in the commit log, so a stop at any moment leaves the
     previous state readable. Every change has a label, and a label that is already there is
     skipped, which makes replays harmless. An upsert writes only the rows that it changes; readers
-    drop the older rows of those keys with one anti join, and after ``compact_after`` upserts the
-    current rows are written afresh so that reads stay cheap.
+    drop the older rows of those keys with one anti join.
+
+    The rows lie in buckets, so that a small change reads and writes little: one for each date or
+    number in the column ``partition_by``, or by a hash of the columns ``bucket_by``. All rows of a
+    key must share a bucket. A new table gets ``spark.crosspaths.storeBuckets`` hash buckets, by
+    default one per core of the cluster. A bucket that more than ``compact_after`` changes wrote to
+    is written afresh, a quarter of the buckets at most with any one change.
     """
 
     def __init__(
@@ -45,125 +43,209 @@ class StoredTable:
         schema: str,
         *,
         key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        partition_by: str | None = None,
         compact_after: int = 16,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self.partition_by = list(partition_by)
-        self.compact_after = compact_after
+        self._compact_after = compact_after
+        self._log = CommitLog(spark, self.path)
+        self._own_copies: list[str] = []
         self._file_schema = StructType.fromDDL(f"{schema}, _commit_no int, _removed boolean")
         self._columns = self._file_schema.names[:-2]
 
-    @cached_property
-    def commits(self) -> list[Commit]:
-        """The finished changes, oldest first."""
-        found: list[Commit] = []
-        while filesystem.exists(self.spark, record := self._record_path(len(found))):
-            found.append(Commit(**json.loads(filesystem.read_text(self.spark, record))))
-        return found
+        wanted = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+        self._n_hash_buckets = self._log.latest.n_hash_buckets if self._log.latest else wanted
+        self._bucket_column = partition_by or "bucket"
+        if partition_by:
+            self._bucket_value = F.col(partition_by)
+        else:
+            self._file_schema.add(self._bucket_column, "integer")
+            hashed = F.xxhash64(*bucket_by) if bucket_by else F.lit(0)
+            self._bucket_value = F.pmod(hashed, F.lit(self._n_hash_buckets)).cast("int")
+
+    @property
+    def bucket(self) -> Column:
+        """The name of the bucket that a row belongs in."""
+        value = F.coalesce(self._bucket_value.cast("string"), F.lit(_NULL_FOLDER))
+        return F.concat(F.lit(f"{self._bucket_column}="), value)
+
+    @property
+    def n_changes(self) -> int:
+        """How many labelled changes are finished."""
+        return self._log.latest.n_changes if self._log.latest else 0
 
     def has(self, label: str) -> bool:
         """Whether the change of this name is finished."""
-        return any(commit.label == label for commit in self.commits)
+        return self._log.find(label) is not None
+
+    def buckets_of(self, rows: DataFrame) -> set[str]:
+        """The buckets that ``rows`` belong in."""
+        return {name for (name,) in rows.select(self.bucket).distinct().collect()}
+
+    def read(
+        self, buckets: Collection[str] | None = None, *, before: str | None = None
+    ) -> DataFrame:
+        """The current rows, or those just before the change ``before`` if that is finished.
+
+        With ``buckets``, only those are read.
+        """
+        commit = self._log.latest
+        if before is not None and (change := self._log.find(before)):
+            commit = self._log.read(change.number - 1) if change.number else None
+        return self._resolve(_layers(commit, buckets), self._scan)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or those just before the change ``before`` if that is finished."""
-        labels = [commit.label for commit in self.commits]
-        commits = self.commits[: labels.index(before)] if before in labels else self.commits
-        return self._resolve(_live(commits), self._scan)
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the buckets that ``rows`` belong in."""
+        return self.read(self.buckets_of(rows) if self.n_changes else ())
 
     def lookup(self, wanted: DataFrame, *key_columns: str) -> DataFrame:
         """The current rows whose key, or the given part of it, occurs in ``wanted``.
 
-        The stored rows are narrowed first, so only those that are wanted have to be reconciled.
+        Only their buckets are read, and only the rows that are wanted have to be reconciled.
         """
         keys = wanted.select(*(key_columns or self.key)).distinct()
 
-        def scan_wanted(commits: Sequence[Commit]) -> DataFrame:
-            return keep_matching(self._scan(commits), keys, *keys.columns)
+        def scan_wanted(layers: Sequence[Layer]) -> DataFrame:
+            return keep_matching(self._scan(layers), keys, *keys.columns)
 
-        return self._resolve(_live(self.commits), scan_wanted)
+        buckets = self.buckets_of(wanted) if self.n_changes else ()
+        return self._resolve(_layers(self._log.latest, buckets), scan_wanted)
 
     def changes(self, label: str | None = None) -> DataFrame:
         """The rows handed to one change, or to every upsert so far, removals included."""
-        chosen = [c for c in self.commits if (c.label == label if label else c.mode == _UPSERT)]
+        if label is None:
+            written = (self._log.read(number).layers[-1] for number in range(len(self._log)))
+            chosen = [layer for layer in written if layer.is_upsert]
+        else:
+            chosen = change.layers[-1:] if (change := self._log.find(label)) else []
         return self._scan(chosen).select(self._columns)
 
-    def append(self, label: str, rows: DataFrame, sources: Sequence[str] = ()) -> None:
-        """Add rows, noting the input files that they came from."""
-        self._commit(label, _APPEND, rows, F.lit(False), sources)
+    def fill(self, label: str, rows: DataFrame) -> None:
+        """Write the table's first content, or make sure that an earlier run wrote the same.
 
-    def replace(self, label: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._commit(label, _REPLACE, rows, F.lit(False))
+        The rows are compared only if they do not come from the same unchanged files as before.
+        """
+        origin = f"{self.path}/_origins/{files_digest(rows)}"
+        if not self.has(label):
+            if self.n_changes:
+                raise ValueError(f"{self.path} must be filled before it is changed")
+            self.replace(label, rows)
+        elif rows.inputFiles() and filesystem.exists(self.spark, origin):
+            return
+        elif content_digest(rows.select(self._columns)) != content_digest(self.changes(label)):
+            raise ValueError(f"{self.path} was started from another log")
+        filesystem.make_folder(self.spark, origin)
+
+    def append(self, label: str, rows: DataFrame) -> None:
+        """Add rows."""
+        self._commit(label, rows)
+        self._compact()
+
+    def replace(self, label: str, rows: DataFrame, buckets: Collection[str] | None = None) -> None:
+        """Make ``rows`` the content of the whole table, or of just the given ``buckets``."""
+        if buckets is None:
+            self._commit(label, rows, replaced=self._depths())
+        else:
+            self._commit(label, rows.where(self.bucket.isin(list(buckets))), replaced=buckets)
 
     def upsert(self, label: str, rows: DataFrame, remove: Column | None = None) -> None:
         """Replace all stored rows of the keys in ``rows``; where ``remove`` holds, with nothing."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        self._commit(label, _UPSERT, rows, F.lit(False) if remove is None else remove)
-        if len(_live(self.commits)) > self.compact_after:
-            self._compact()
+        self._commit(label, rows, is_upsert=True, remove=remove)
+        self._compact()
 
     def drop_superseded(self) -> list[str]:
         """Remove the replaced and unfinished folders that this process wrote.
 
         Returns those of earlier runs, which are left for their owner to delete.
         """
-        live = {commit.folder for commit in _live(self.commits)}
-        names = filesystem.matching_names(self.spark, f"{self.path}/commit=*")
-        unused = [f"{self.path}/{name}" for name in names if name not in live]
+        live = {layer.folder: layer.buckets for layer in _layers(self._log.latest)}
+        unused = []
+        for folder in filesystem.child_names(self.spark, self.path, "commit="):
+            path = f"{self.path}/{folder}"
+            names = filesystem.child_names(self.spark, path, f"{self._bucket_column}=")
+            if folder in live:
+                unused += [f"{path}/{name}" for name in names if name not in live[folder]]
+            elif names or not filesystem.exists(self.spark, f"{path}/_SUCCESS"):
+                unused.append(path)
         return [folder for folder in unused if not filesystem.discard(self.spark, folder)]
 
-    def _compact(self) -> None:
-        self.replace(f"{_COMPACTION}-{len(self.commits)}", self.read())
-        copies = [commit for commit in self.commits if commit.label.startswith(_COMPACTION)]
-        # The copy before the new one stays, since a reader may still be using it.
-        for outdated in copies[:-2]:
-            filesystem.discard(self.spark, f"{self.path}/{outdated.folder}")
+    def _depths(self) -> Counter[str]:
+        """For each bucket, the number of layers that a read of it has to open."""
+        return Counter(name for layer in _layers(self._log.latest) for name in layer.buckets)
 
-    def _record_path(self, commit_no: int) -> str:
-        return f"{self.path}/_commits/{commit_no:010d}.json"
+    def _compact(self) -> None:
+        depths = self._depths()
+        deepest = depths.most_common((len(depths) + 3) // 4)
+        if due := {name for name, depth in deepest if depth > self._compact_after}:
+            # Copies that counted until now stay, since a reader may still be using them.
+            in_use = {layer.folder for layer in _layers(self._log.latest)}
+            self._commit(None, self.read(due), replaced=due)
+            for outdated in set(self._own_copies) - in_use:
+                filesystem.discard(self.spark, f"{self.path}/{outdated}")
+                self._own_copies.remove(outdated)
+            self._own_copies.append(self._log.latest.layers[-1].folder)
 
     def _resolve(
-        self, live: Sequence[Commit], scan: Callable[[Sequence[Commit]], DataFrame]
+        self, layers: Sequence[Layer], scan: Callable[[Sequence[Layer]], DataFrame]
     ) -> DataFrame:
-        rows = scan(live)
-        upserts = [commit for commit in live[1:] if commit.mode == _UPSERT]
-        if upserts:
+        rows = scan(layers)
+        if upserts := [layer for layer in layers[1:] if layer.is_upsert]:
             newer = scan(upserts).select(*self.key, F.col("_commit_no").alias("_newer_no"))
             outdated = F.col("_newer_no") > F.col("_commit_no")
             rows = join_on(rows, newer.distinct(), self.key, "left_anti", outdated)
         return rows.where(~F.col("_removed")).select(self._columns)
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
+    def _scan(self, layers: Sequence[Layer]) -> DataFrame:
+        paths = []
+        for layer in (layer for layer in layers if layer.buckets):
+            parts = [""] if len(layer.buckets) == layer.n_written else layer.buckets
+            paths += [f"{self.path}/{layer.folder}/{part}" for part in parts]
+        if not paths:
             empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in self._file_schema]
             return self.spark.range(0).select(empty).limit(0)
-        reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+        return self.spark.read.schema(self._file_schema).option("basePath", self.path).parquet(*paths)
 
     def _commit(
-        self, label: str, mode: str, rows: DataFrame, removed: Column, sources: Sequence[str] = ()
+        self,
+        label: str | None,
+        rows: DataFrame,
+        *,
+        is_upsert: bool = False,
+        remove: Column | None = None,
+        replaced: Collection[str] = (),
     ) -> None:
-        if self.has(label):
+        if label is not None and self.has(label):
             return
-        commit_no = len(self.commits)
-        folder = filesystem.new_folder(self.path, f"commit={commit_no:010d}")
-        rows = rows.select(
-            *self._columns, F.lit(commit_no).alias("_commit_no"), removed.alias("_removed")
-        ).to(self._file_schema)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(folder)
-        commit = Commit(label, mode, folder.rpartition("/")[2], list(sources))
-        filesystem.write_text(self.spark, self._record_path(commit_no), json.dumps(asdict(commit)))
-        self.commits.append(commit)
-
-
-def _live(commits: Sequence[Commit]) -> Sequence[Commit]:
-    """The commits from the last full replacement on."""
-    start = max((i for i, commit in enumerate(commits) if commit.mode == _REPLACE), default=0)
-    return commits[start:]
+        number = len(self._log)
+        path = filesystem.new_folder(self.path, f"commit={number:010d}")
+        stamps = {
+            "_commit_no": F.lit(number),
+            "_removed": F.lit(False) if remove is None else remove,
+            self._bucket_column: self._bucket_value,
+        }
+        stamped = rows.withColumns(stamps).select(self._file_schema.names).to(self._file_schema)
+        by_bucket = stamped.hint("rebalance", self._bucket_column)
+        by_bucket.write.partitionBy(self._bucket_column).parquet(path)
+
+        buckets = filesystem.child_names(self.spark, path, f"{self._bucket_column}=")
+        layer = Layer(path.rpartition("/")[2], is_upsert, buckets, len(buckets))
+        kept = _layers(self._log.latest, set(self._depths()).difference(replaced))
+        n_changes = self.n_changes + (label is not None)
+        self._log.add(Commit(number, label, n_changes, self._n_hash_buckets, [*kept, layer]))
+
+
+def _layers(commit: Commit | None, buckets: Collection[str] | None = None) -> list[Layer]:
+    """The commit's layers, reduced to the given buckets, without those that are then empty."""
+    layers = commit.layers if commit else []
+    if buckets is not None:
+        wanted = set(buckets)
+        layers = [
+            dataclasses.replace(layer, buckets=sorted(wanted.intersection(layer.buckets)))
+            for layer in layers
+        ]
+    return [layer for layer in layers if layer.buckets]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from crosspaths.operators.events import EVENT_COLUMNS, normalize_events, of_non_cases, timed
+from crosspaths.operators.events import EVENT_COLUMNS, normalize_events, of_non_cases
 from crosspaths.plans.exposure_ledger import ExposureLedger
 from crosspaths.streaming.job import UpsertingJob, each_message_once
 
@@ -20,15 +20,16 @@ class ContactAlerts(UpsertingJob):
         self, spark: SparkSession, path: str, history: DataFrame, seeds: DataFrame
     ) -> None:
         super().__init__(spark, path)
+        self.history = history
         self.seeds = seeds
-        self.ledger = ExposureLedger(spark, path, history, seeds)
+        self.ledger = ExposureLedger(spark, path, seeds)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        self.ledger.start()
+        self.ledger.start(self.history)
         return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed(normalize_events(each_message_once(stream))).select(EVENT_COLUMNS)
+        return normalize_events(each_message_once(stream)).select(EVENT_COLUMNS)
 
     def apply(self, label: str, batch: DataFrame) -> None:
         self.ledger.append(label, batch)

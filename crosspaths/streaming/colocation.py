@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosspaths.operators.events import TIMELINE, exposed_stations, seed_events
-from crosspaths.operators.joins import drop_matching, join_on, keep_matching
+from crosspaths.operators.events import (
+    TIMELINE,
+    exposed_station_events,
+    exposed_stations,
+    seed_events,
+    with_exposed_flag,
+)
+from crosspaths.operators.joins import drop_matching, flag_matching, join_on
+from crosspaths.sources.scratch import materialize
 from crosspaths.sources.stored_table import StoredTable
 from crosspaths.streaming.job import UpsertingJob
 
@@ -21,27 +28,37 @@ class LiveColocation(UpsertingJob):
     def __init__(self, spark: SparkSession, path: str, seeds: DataFrame) -> None:
         super().__init__(spark, path)
         self.seeds = seeds
-        self.visits = StoredTable(spark, f"{path}/visits", "station_id string, person_id string")
-        self.exposed = StoredTable(spark, f"{path}/exposed_stations", "station_id string")
+        by_station = {"bucket_by": ["station_id"]}
+        self.visits = StoredTable(
+            spark, f"{path}/visits", "station_id string, person_id string", **by_station
+        )
+        self.exposed = StoredTable(spark, f"{path}/exposed", "station_id string", **by_station)
         self.people = StoredTable(
-            spark, f"{path}/people", "person_id string, n_stations bigint", key=["person_id"]
+            spark,
+            f"{path}/people",
+            "person_id string, n_stations bigint",
+            key=["person_id"],
+            bucket_by=["person_id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*TIMELINE)
 
     def apply(self, label: str, batch: DataFrame) -> None:
-        self.visits.append(label, drop_matching(batch.distinct(), self.visits.read(), *TIMELINE))
-        first_seen = self.visits.changes(label)
-        touched = exposed_stations(seed_events(first_seen, self.seeds))
-        self.exposed.append(label, drop_matching(touched, self.exposed.read(), "station_id"))
-
-        new_visits = keep_matching(first_seen, self.exposed.read(), "station_id")
-        earlier_visits = keep_matching(
-            self.visits.read(before=label), self.exposed.changes(label), "station_id"
-        )
-        gains = new_visits.unionByName(earlier_visits).groupBy("person_id").count()
-        totals = join_on(gains, self.people.read(), ["person_id"], "left").withColumn(
+        touched = exposed_stations(seed_events(batch, self.seeds))
+        self.exposed.append(label, drop_matching(touched, self.exposed.near(batch), "station_id"))
+
+        # One pass over the batch's buckets finds the visits that it repeats or newly exposes.
+        stored = self.visits.read(self.visits.buckets_of(batch), before=label)
+        stored = with_exposed_flag(stored, self.exposed.changes(label))
+        stored = flag_matching(stored, batch, *TIMELINE, name="repeated")
+        known = materialize(stored.where(F.col("exposed") | F.col("repeated")), "known-visits")
+        self.visits.append(label, drop_matching(batch.distinct(), known, *TIMELINE))
+
+        new_visits = exposed_station_events(self.visits.changes(label), self.exposed.near(batch))
+        counted = new_visits.unionByName(known.where("exposed").select(*TIMELINE))
+        gains = materialize(counted.groupBy("person_id").count(), "gains")
+        totals = join_on(gains, self.people.near(gains), ["person_id"], "left").withColumn(
             "n_stations", F.coalesce("n_stations", F.lit(0)) + F.col("count")
         )
         self.people.upsert(label, totals)

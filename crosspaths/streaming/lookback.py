@@ -2,43 +2,62 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from crosspaths.functions.times import DAY
-from crosspaths.operators.meetings import clipped, meetings_with, stays_of
+from crosspaths.operators.events import identified
+from crosspaths.operators.interval_index import IntervalIndex
+from crosspaths.operators.joins import lookup
+from crosspaths.operators.meetings import as_case_intervals, clipped, meetings
 from crosspaths.operators.reports import confirmed_cases
-from crosspaths.operators.skew import HotKeys, find_hot_keys
+from crosspaths.operators.skew import HotKeys, hot_keys_in, thin_sample
+from crosspaths.operators.stays import counted_stays
 from crosspaths.plans.case_registry import CaseRegistry
+from crosspaths.sources import schemas
 from crosspaths.sources.stored_table import StoredTable
 from crosspaths.streaming.job import UpsertingJob
 
 DAYS_BEFORE_ONSET = 2
 
+_LOG = "log"
+
 
 class CaseLookback(UpsertingJob):
     """Keeps ``(case_id, person_id, last_ts)`` for whom each confirmed case met in a stored log.
 
     The lookback runs from two days before onset until the notice. Only people whose record a batch
     changes are looked up: their pairs are replaced, or removed if they are no longer confirmed.
+    The log is paired once, and its stays are stored in buckets of people and again in buckets of
+    stations, so a batch reads only the buckets of its cases and of the stations that they visited.
     """
 
     def __init__(self, spark: SparkSession, path: str, events: DataFrame) -> None:
         super().__init__(spark, path)
         self.events = events
+        self._hot = HotKeys()
+        stays = f"{schemas.STAYS}, copies bigint"
+        self._by_person = StoredTable(spark, f"{path}/by_person", stays, bucket_by=["person_id"])
+        self._by_station = StoredTable(spark, f"{path}/by_station", stays, bucket_by=["station_id"])
+        self._sample = StoredTable(
+            spark, f"{path}/sample", "station_id string, person_id string, ts bigint"
+        )
         self.registry = CaseRegistry(spark, f"{path}/registry")
         self.pairs = StoredTable(
             spark,
             f"{path}/pairs",
             "case_id string, person_id string, last_ts bigint",
             key=["case_id"],
+            bucket_by=["case_id"],
         )
 
-    @cached_property
-    def _hot(self) -> HotKeys:
-        return find_hot_keys(self.events)
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._sample.replace(_LOG, thin_sample(self.events))
+        self._hot = hot_keys_in(self._sample.read())
+        self._by_station.fill(_LOG, counted_stays(identified(self.events), self._hot))
+        self._by_person.replace(_LOG, self._by_station.read())
+        return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -46,16 +65,18 @@ class CaseLookback(UpsertingJob):
     def apply(self, label: str, batch: DataFrame) -> None:
         self.registry.apply(label, batch)
         changed = self.registry.records.changes(label)
+        if self.pairs.has(label) or changed.isEmpty():
+            return
         periods = confirmed_cases(changed).select(
             "person_id",
             (F.col("onset_ts") - DAYS_BEFORE_ONSET * DAY).alias("since_ts"),
             F.unix_seconds("reported_at").alias("until_ts"),
         )
-        case_stays = clipped(
-            stays_of(self.events, periods, self._hot), F.col("since_ts"), F.col("until_ts")
-        )
+        own_stays = lookup(self._by_person.near(periods), periods, "person_id", hot=self._hot)
+        case_stays = clipped(own_stays, F.col("since_ts"), F.col("until_ts"))
+        index = IntervalIndex(as_case_intervals(case_stays), self._hot)
         found = (
-            meetings_with(case_stays, self.events, self._hot)
+            meetings(index, index.locate(self._by_station.near(index.stations)))
             .groupBy("case_id", "person_id")
             .agg(F.max("parted_ts").alias("last_ts"))
         )

@@ -27,6 +27,7 @@ class CurrentPresence(UpsertingJob):
             f"{path}/phones",
             "person_id string, station_id string, last_ts bigint, inside boolean",
             key=["person_id"],
+            bucket_by=["person_id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -23,7 +23,13 @@ class LiveStays(UpsertingJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.stays = StoredTable(spark, f"{path}/stays", schemas.STAYS, key=[*TIMELINE, "stay_no"])
+        self.stays = StoredTable(
+            spark,
+            f"{path}/stays",
+            schemas.STAYS,
+            key=[*TIMELINE, "stay_no"],
+            bucket_by=["station_id"],
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed(normalize_events(each_message_once(stream))).select(*TIMELINE, "ts")

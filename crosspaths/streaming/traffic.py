@@ -29,6 +29,7 @@ class StationTraffic(UpsertingJob):
             "station_id string, hour_no bigint, "
             "n_entries bigint, n_exits bigint, n_case_entries bigint",
             key=_HOUR_AT_STATION,
+            bucket_by=["station_id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from crosspaths.queries.catalog import QUERIES, sql_statement
 from crosspaths.sources.scratch import scratch_scope
-from tests.support import bag, duck, physical_plan
+from tests.support import bag, duck, physical_plan, recorded_plans
 
 # The session in which each set of tables is queried.
 SESSIONS = {"small_sample": "spark", "awkward_tables": "cluster_like", "empty_tables": "spark"}
@@ -28,9 +28,10 @@ class Outcome:
 
 
 def run_query(session, name: str, folder: str) -> Outcome:
-    with scratch_scope(session):
+    """The query's rows, and the plans of its result and of every table that it writes on the way."""
+    with scratch_scope(session), recorded_plans() as plans:
         result = QUERIES[name](session, folder)
-        plan = physical_plan(result)
+        plan = "\n".join([*plans, physical_plan(result)])
         return Outcome(bag(result), result.dtypes, plan)
 
 

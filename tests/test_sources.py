@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from crosspaths.sources.csv_files import (
     read_presence_log,
     read_seed_list,
     read_single_csv,
+    write_log_lines,
     write_presence_log,
     write_seed_list,
     write_single_csv,
 )
 from crosspaths.sources.id_lists import read_numbered_id_list, write_id_list
-from crosspaths.sources.schemas import ID_LIST, RAW_LOG
+from crosspaths.sources.schemas import ID_LIST, LOG_LINES, RAW_LOG
 from crosspaths.sources.scratch import (
     CHECKPOINT_SETTING,
     materialize,
@@ -27,7 +29,7 @@ from crosspaths.sources.scratch import (
     scratch_path,
     scratch_scope,
 )
-from crosspaths.sources.stored_table import StoredTable
+from crosspaths.sources.stored_table import BUCKETS_SETTING, StoredTable
 from tests.support import bag, snapshot, stop_before_commit, table
 
 # These ids and the broken lines below are made up for the tests.
@@ -41,7 +43,8 @@ def lines_of(folder: Path) -> list[str]:
 def test_the_log_reader_tolerates_every_shape_of_line(spark, tmp_path):
     (tmp_path / "day one").mkdir()
     (tmp_path / "day one" / "a.txt").write_text('A,1\n\n \t\n"A,B","2",1,""\n')
-    (tmp_path / "b.txt").write_text("# note\n A ,03,1,p,extra\r\n,,,\n" + "7," * 50_000)
+    (tmp_path / "b.txt").write_text("# note\n A ,03,1,p,extra\r\n,,,\n" + "7," * 260_000)
+    (tmp_path / "c.txt").write_text('\x01\n"open,1,1,p\n"q",' + '"8",' * 260_000)
 
     assert bag(read_presence_log(spark, str(tmp_path))) == bag(
         [
@@ -51,10 +54,22 @@ def test_the_log_reader_tolerates_every_shape_of_line(spark, tmp_path):
             (" A ", "03", "1", "p"),
             (None, None, None, None),
             ("7", "7", "7", "7"),
+            ("\x01", None, None, None),
+            ('"open', "1", "1", "p"),
+            ("q", "8", "8", "8"),
         ]
     )
 
 
+def test_no_file_name_hides_the_lines_laid_out_under_it(spark, tmp_path):
+    names = ["day.csv._COPYING_", "_day", ".day", "a/b", "", "long" * 100]
+    lines = table(spark, [(name, 1, f"A,{at}") for at, name in enumerate(names)], LOG_LINES)
+
+    write_log_lines(lines, f"{tmp_path}/log")
+
+    assert read_presence_log(spark, f"{tmp_path}/log").count() == len(names)
+
+
 @pytest.mark.parametrize("line", ["A,2,1", "A,2,1,p,extra"])
 def test_strict_reading_fails_on_the_wrong_width_whichever_columns_are_used(spark, tmp_path, line):
     (tmp_path / "good.txt").write_text("A,1,1,\n\n")
@@ -71,11 +86,27 @@ def test_logs_and_infected_lists_survive_being_written_and_read(spark, tmp_path,
     log = table(spark, rows, RAW_LOG)
 
     files = write_presence_log(log, f"{tmp_path}/log")
-    write_seed_list(log, f"{tmp_path}/seeds")
+    listed = write_seed_list(log, f"{tmp_path}/seeds")
+
+    assert [part.multiline for part in files] == [False, True][: 1 + (time_text != " 1")]
+    assert bag(read_logs(spark, files)) == bag(rows)
+    assert bag(listed.read(spark).dropna()) == bag(zip(AWKWARD_IDS))
+
+
+def test_a_listed_id_with_a_line_break_is_read_whole_or_refused(spark, tmp_path):
+    listed = write_seed_list(table(spark, zip(["a\nb", "c"]), ID_LIST), f"{tmp_path}/seeds")
 
-    assert files.multiline == (time_text != " 1")
-    assert bag(read_logs(spark, [files])) == bag(rows)
-    assert bag(read_seed_list(spark, f"{tmp_path}/seeds").dropna()) == bag(zip(AWKWARD_IDS))
+    assert bag(listed.read(spark)) == bag(zip(["a\nb", "c"]))
+    with pytest.raises(Exception, match="needs the multiline option"):
+        read_seed_list(spark, listed.path).collect()
+
+
+def test_a_failed_publication_leaves_no_draft(spark, tmp_path):
+    with pytest.raises(InterruptedError), filesystem.published(spark, f"{tmp_path}/out") as draft:
+        spark.range(1).write.parquet(draft)
+        raise InterruptedError
+
+    assert list(tmp_path.iterdir()) == []
 
 
 @pytest.mark.parametrize("names", [[*AWKWARD_IDS, "two\nlines", "\r\n\r", None], []])
@@ -197,3 +228,34 @@ class TestStoredTable:
         assert bag(stored.read()) == bag([("a", 12)])
         assert stored.changes().count() == 13
         assert len(list(Path(stored.path).glob("commit=*"))) == 13 + 2
+
+    def test_opening_a_table_reads_the_same_few_records_however_long_its_past(self, open_table, rows):
+        stored = open_table()
+        for value in range(7):
+            stored.append(f"change-{value}", rows(("a", value)))
+
+        with patch.object(filesystem, "read_text", wraps=filesystem.read_text) as reading:
+            reopened = open_table()
+            assert reopened.has("change-2") and not reopened.has("change-7")
+            assert reopened.read().count() == reopened.n_changes == 7
+
+        assert reading.call_count == 2
+
+    def test_lookups_and_compactions_keep_to_the_buckets_concerned(self, spark, tmp_path):
+        session = spark.newSession()
+        session.conf.set(BUCKETS_SETTING, "5")
+        options = {"key": ["name"], "bucket_by": ["name"], "compact_after": 2}
+        everyone = table(session, [(f"name {n}", n) for n in range(100)], self.SCHEMA)
+        StoredTable(session, str(tmp_path), self.SCHEMA, **options).replace("all", everyone)
+
+        stored = StoredTable(spark, str(tmp_path), self.SCHEMA, **options)
+        first_files = set(stored.read().inputFiles())
+        for value in (-1, -2):
+            changed = table(spark, [("name 7", value)], self.SCHEMA)
+            stored.upsert(f"change{value}", changed)
+
+        files = set(stored.read().inputFiles())
+        assert (len(files), len(files & first_files)) == (5, 4)
+        assert set(stored.lookup(changed).inputFiles()) == files - first_files
+        assert bag(stored.lookup(changed)) == bag([("name 7", -2)])
+        assert stored.read().count() == 100

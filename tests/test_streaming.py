@@ -63,10 +63,10 @@ def deliver(job: StreamJob, inbox, first_id: int, text: str) -> None:
     [
         ("stream_colocated_people", 6),
         ("stream_stays", 2),
-        ("stream_contact_alerts", 5),
+        ("stream_contact_alerts", 10),
         ("stream_station_traffic", 2),
         ("stream_current_presence", 2),
-        ("stream_case_lookback", 6),
+        ("stream_case_lookback", 9),
     ],
 )
 def test_a_crash_in_the_second_batch_loses_and_doubles_nothing(

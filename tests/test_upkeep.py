@@ -19,12 +19,13 @@ from crosspaths.plans.log_load import LoadedLog
 from crosspaths.plans.retention import StayArchive
 from crosspaths.queries.upkeep import RETENTION_CUTOFF_TS
 from crosspaths.sources.csv_files import LogFiles
-from crosspaths.sources.schemas import FEED
+from crosspaths.sources.schemas import CASE_REPORTS, FEED
 from crosspaths.sources.tables import Tables
 from tests.support import (
     bag,
     events_of,
     ids,
+    raw_log_of,
     raw_rows,
     seeds_of,
     snapshot,
@@ -46,7 +47,7 @@ def test_a_load_takes_in_each_file_once_even_across_a_stop(spark, tmp_path):
     inbox, store = tmp_path / "in box", str(tmp_path / "store")
     inbox.mkdir()
     (inbox / "day [1].txt").write_text("A,1646611200,1,p\nA,1646611200,1,p\nA,n/a,1,p\n")
-    with stop_before_commit(2):
+    with stop_before_commit(3):
         LoadedLog(spark, store).load(LogFiles(str(inbox)))
     (inbox / "day 2%.txt").write_text("A,1646697600,2,p\n,5,1,p\n")
 
@@ -61,6 +62,39 @@ def test_a_load_takes_in_each_file_once_even_across_a_stop(spark, tmp_path):
     assert bag(quarantined) == bag([("n/a", "bad_time"), ("5", "no_station")])
 
 
+def test_a_file_that_grew_or_was_corrected_is_loaded_in_its_new_form(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    (inbox / "steady.txt").write_text("A,1646611200,1,steady\n")
+    (inbox / "grows.txt").write_text("A,1646611200,1,p\n")
+    (inbox / "corrected.txt").write_text("A,1646697600,9,q\n")
+    LoadedLog(spark, store).load(LogFiles(str(inbox)))
+
+    (inbox / "grows.txt").write_text("A,1646611200,1,p\nA,1646611201,2,p\nA,1646784000,1,p\n")
+    (inbox / "corrected.txt").write_text("A,1646697600,1,q\n")
+    loaded = LoadedLog(spark, store)
+    loaded.load(LogFiles(str(inbox)))
+
+    assert ids(loaded.events.read()) == "p p p q steady"
+    assert loaded.quarantine.read().isEmpty()
+
+
+def test_a_late_message_of_a_batch_that_came_before_is_applied_once(spark, tmp_path):
+    log, seeds = visit("A", "s", 1, 9), seeds_of(spark, "s")
+    messages = [(at, 1, MONDAY, *row) for at, row in enumerate(raw_rows(visit("A", "p", 2, 3)))]
+
+    for feed in (table(spark, messages[:1], FEED), table(spark, messages * 2, FEED)):
+        merged = MergedEvents(spark, f"{tmp_path}/merged")
+        merged.start(raw_log_of(spark, log))
+        merged.merge_feed(feed)
+        contact_list = ContactList(spark, f"{tmp_path}/contacts", events_of(spark, log), seeds)
+        contact_list.update(feed)
+
+    copies = merged.events.read().select("person_id", "n_copies")
+    assert bag(copies) == bag([("s", 1), ("p", 1)] * 2)
+    assert bag(contact_list.changes()) == bag([(1, "p", "added")])
+
+
 def test_a_stopped_merge_leaves_the_previous_state_and_goes_on_from_there(tables, tmp_path):
     def merge_all() -> MergedEvents:
         merged = MergedEvents(tables.spark, str(tmp_path))
@@ -68,7 +102,7 @@ def test_a_stopped_merge_leaves_the_previous_state_and_goes_on_from_there(tables
         merged.merge_feed(tables.presence_feed)
         return merged
 
-    with stop_before_commit(6):
+    with stop_before_commit(8):
         merge_all()
     halfway = MergedEvents(tables.spark, str(tmp_path)).events.read()
     assert halfway.agg(F.max("last_batch")).first()[0] == 1
@@ -116,7 +150,7 @@ def test_a_restart_of_the_contact_list_loses_and_repeats_no_change(spark, tmp_pa
         contact_list.update(inputs.presence_feed)
         return contact_list
 
-    for commit_no in (4, 2, 2):
+    for commit_no in (4, 4, 3, 3):
         with stop_before_commit(commit_no):
             update()
     contact_list = update()
@@ -143,23 +177,25 @@ def test_the_contact_list_can_be_given_only_the_newest_batch(spark, tmp_path):
     assert bag(contact_list.changes()) == bag([(2, "q", "added")])
 
 
-def test_a_ledger_refuses_another_infected_list(spark, tmp_path):
+def test_a_ledger_refuses_another_history_or_infected_list(spark, tmp_path):
     history = events_of(spark, visit("A", "s", 1, 2))
-    ExposureLedger(spark, str(tmp_path), history, seeds_of(spark, "s t")).start()
+    ExposureLedger(spark, str(tmp_path), seeds_of(spark, "s t")).start(history)
 
-    ExposureLedger(spark, str(tmp_path), history, seeds_of(spark, "t s s"))
+    ledger = ExposureLedger(spark, str(tmp_path), seeds_of(spark, "t s s"))
+    ledger.start(history)
+    with pytest.raises(ValueError, match="another log"):
+        ledger.start(events_of(spark, visit("A", "s", 1, 3)))
     with pytest.raises(ValueError, match="another infected list"):
-        ExposureLedger(spark, str(tmp_path), history, seeds_of(spark, "s"))
+        ExposureLedger(spark, str(tmp_path), seeds_of(spark, "s"))
 
 
 def test_codes_survive_a_stop_and_a_second_update_changes_nothing(tables, tmp_path):
     def update() -> HealthCodes:
         store = HealthCodes(tables.spark, str(tmp_path), tables.events)
-        store.start(tables.infected_list)
-        store.update(tables.case_reports)
+        store.update(tables.infected_list, tables.case_reports)
         return store
 
-    with stop_before_commit(4):
+    with stop_before_commit(2):
         update()
     store = update()
     before = snapshot(tmp_path)
@@ -170,11 +206,27 @@ def test_codes_survive_a_stop_and_a_second_update_changes_nothing(tables, tmp_pa
     assert store.codes.changes().where("code = old_code").isEmpty()
 
 
+def test_codes_follow_a_changed_infected_list(spark, tmp_path):
+    log = visit("A", "s", 1, 2) + visit("A", "p", 2, 3) + visit("A", "q", 8, 9) + " B,5,1,t"
+    events = Tables(spark, write_tables(tmp_path, presence_log=raw_rows(log))).events
+
+    def codes_under(cases: str) -> list[str]:
+        store = HealthCodes(spark, f"{tmp_path}/store", events)
+        store.update(seeds_of(spark, cases), table(spark, [], CASE_REPORTS))
+        return [row["code"] for row in sorted(store.codes.read().collect())]
+
+    assert codes_under("s") == ["red", "yellow", "red", "green"]
+    assert codes_under("t") == ["green", "green", "green", "red"]
+    assert codes_under("s") == ["red", "yellow", "red", "green"]
+
+
 def test_a_purge_leaves_no_expired_stay_on_disk_and_can_be_repeated(tables, tmp_path):
     archive = StayArchive(tables.spark, str(tmp_path), tables.events)
     archive.start()
+    recent_days = {day: snapshot(day) for day in tmp_path.glob("*/exit_date=2022-03-1[4-9]")}
 
     assert archive.purge(tables.infected_list, RETENTION_CUTOFF_TS) == []
+    assert len(recent_days) == 6 and {day: snapshot(day) for day in recent_days} == recent_days
     before = snapshot(tmp_path)
     assert archive.purge(tables.infected_list, RETENTION_CUTOFF_TS) == []
 
@@ -187,8 +239,14 @@ def test_a_purge_names_the_files_of_earlier_runs_instead_of_deleting_them(tables
     StayArchive(tables.spark, f"{tmp_path}/first", tables.events).start()
     shutil.copytree(tmp_path / "first", tmp_path / "inherited")
     (old_folder,) = tmp_path.glob("inherited/commit=*")
+    before = snapshot(old_folder)
     archive = StayArchive(tables.spark, f"{tmp_path}/inherited", tables.events)
 
-    assert archive.purge(tables.infected_list, RETENTION_CUTOFF_TS) == [str(old_folder)]
-    assert old_folder.exists()
-    assert bag(archive.stays.read()) == stated("retention_purge", tables.folder)
+    left_over = archive.purge(tables.infected_list, RETENTION_CUTOFF_TS)
+
+    expected = stated("retention_purge", tables.folder)
+    assert snapshot(old_folder) == before
+    assert bag(archive.stays.read().select(STAY_COLUMNS)) == expected
+    remaining = (path for path in tmp_path.glob("inherited/*/exit*") if str(path) not in left_over)
+    files = [str(file) for folder in remaining for file in folder.glob("*.parquet")]
+    assert bag(tables.spark.read.parquet(*files).select(STAY_COLUMNS)) == expected
