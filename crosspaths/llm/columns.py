@@ -31,9 +31,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as one struct, in which their names cannot clash with an operator's own."""
+    return F.struct(*map(_named, rows.columns))
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns, whatever their types."""
+    return F.xxhash64(*(_named(name).cast("string") for name in rows.columns))
 
 
 def document_key() -> Column:
@@ -46,3 +51,8 @@ def document_key() -> Column:
 def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on ``values``."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
+def _named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

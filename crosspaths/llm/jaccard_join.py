@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crosspaths.graphs.components import connected_components
 from crosspaths.llm.batches import map_blocks
-from crosspaths.llm.columns import document_key, named, or_empty
+from crosspaths.llm.columns import document_key, or_empty, whole_row
 from crosspaths.llm.minhash import Banding, ngram_sets, overlaps
 from crosspaths.operators.joins import salted_lookup
 from crosspaths.session import shuffle_partitions
@@ -92,7 +92,7 @@ class JaccardJoin:
     def one_per_class(self) -> DataFrame:
         """The input row with the smallest ``doc_id`` of each class, with all its columns."""
         leaders = self._classified().where(F.col("key") == F.col("leader")).select("key")
-        row = F.struct(*map(named, self._docs.columns))
+        row = whole_row(self._docs)
         return (
             self._docs.select(document_key().alias("key"), row.alias("row"))
             .join(leaders, "key", "left_semi")

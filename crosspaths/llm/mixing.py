@@ -19,7 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crosspaths.llm.columns import BLANK, WORD, let, named, uniform, words
+from crosspaths.llm.columns import BLANK, WORD, let, row_hash, uniform, whole_row, words
 from crosspaths.llm.offsets import with_offsets
 from crosspaths.sources.scratch import materialize, release
 
@@ -88,7 +88,7 @@ class Mix:
             .groupBy("key", "origin", "epoch", "run", "size")
             .agg(F.min("start").alias("start"), F.sum("length").alias("length"))
         )
-        row = F.struct(*map(named, self._docs.columns))
+        row = whole_row(self._docs)
         originals = self._docs.select(_row_key(self._docs).alias("key"), row.alias("row"))
         spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G{BLANK}*+{WORD}"), 0)
         part = F.array_join(F.slice(spaced_words, (start + 1).cast("int"), _int("length")), "")
@@ -136,8 +136,7 @@ def mix_sources(
     source_no = F.coalesce(F.array_position(sources, F.col("source")), F.lit(len(shares))) - 1
     streams = with_offsets(
         sized.withColumn("source_no", source_no.cast("int")),
-        "origin",
-        F.col("size"),
+        origin=F.col("size"),
         order=[F.xxhash64(F.lit(layout.seed), "key.doc_id", "size"), "key"],
         keys=["source_no"],
     )
@@ -301,7 +300,7 @@ def _bisect(bounds: list[int], value: Column) -> Column:
 
 
 def _row_key(docs: DataFrame) -> Column:
-    return F.struct("doc_id", F.xxhash64(*map(named, docs.columns)).alias("row_hash"))
+    return F.struct("doc_id", row_hash(docs).alias("row_hash"))
 
 
 def _of_source(values: list, kind: str) -> Column:

@@ -12,32 +12,30 @@ from crosspaths.sources.scratch import materialize
 
 
 def with_offsets(
-    rows: DataFrame,
-    name: str,
-    size: Column,
-    order: Sequence[Column | str],
-    keys: Sequence[str] = (),
+    rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = (), **sizes: Column
 ) -> DataFrame:
-    """Add the column ``name``: the sum of ``size`` over the earlier rows with the same ``keys``.
+    """Add a column for each of ``sizes``: its sum over the earlier rows with the same ``keys``.
 
     The rows are cut into ranges that are summed side by side, so a key that holds most of them
-    fills many tasks. Only one total per range is passed on. ``rows`` is read twice, first to choose
-    the ranges. Rows that tie in ``order`` follow each other in no particular order.
+    fills many tasks. Only each range's totals are passed on. ``rows`` is read twice, first to
+    choose the ranges. Rows that tie in ``order`` follow each other in no particular order.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges"
-    )
+    by_range = rows.repartitionByRange(*keys, *order)
+    ranged = materialize(by_range.withColumn("_range", F.spark_partition_id()), "ranges")
     ranges = [*keys, "_range"]
     across = Window.partitionBy(*keys).orderBy("_range")
+    within = Window.partitionBy(*ranges).orderBy(*order)
+
+    earlier_ranges = F.struct(*(_sum_before(F.col(name), across).alias(name) for name in sizes))
     carried = (
         ranged.groupBy(*ranges)
-        .agg(F.sum(size).alias("_total"))
-        .select(*ranges, _sum_before(F.col("_total"), across).alias("_carried"))
+        .agg(*(F.sum(size).alias(name) for name, size in sizes.items()))
+        .select(*ranges, earlier_ranges.alias("_carried"))
     )
-    within = ranged.withColumn(name, _sum_before(size, Window.partitionBy(*ranges).orderBy(*order)))
+    local = ranged.withColumns({name: _sum_before(size, within) for name, size in sizes.items()})
     return (
-        join_on(within, carried, ranges)
-        .withColumn(name, F.col(name) + F.col("_carried"))
+        join_on(local, carried, ranges)
+        .withColumns({name: F.col(name) + F.col("_carried")[name] for name in sizes})
         .drop("_range", "_carried")
     )
 

@@ -82,7 +82,7 @@ def write_token_files(
         )
         shards = materialize(written, "shards")
         release(tokens)
-        index = with_offsets(shards, "first_token", F.col("n_tokens"), ["file"])
+        index = with_offsets(shards, ["file"], first_token=F.col("n_tokens"))
         index.write.parquet(f"{draft}/index")
 
 

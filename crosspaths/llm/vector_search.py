@@ -71,7 +71,7 @@ def top_inner_products(
         return max(min(tile_values // width, -(-n_rows // math.isqrt(shuffle_partitions(asked)))), 1)
 
     shard_rows, n_blocks = max(side(n_candidates), 2 * k), max(-(-n_queries // side(n_queries)), 1)
-    by_length = with_offsets(offered, "place", F.lit(1), [F.desc("norm"), "vec_id"])
+    by_length = with_offsets(offered, [F.desc("norm"), "vec_id"], place=F.lit(1))
     shards = materialize(by_length.withColumn("shard", F.expr(f"place div {shard_rows}")), "shards")
     release(offered)
     blocks = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
