@@ -62,7 +62,7 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     share_library(queries.sparkSession)
     asked, n_queries, query_width = _prepare(queries.select("vec_id", "vector").distinct())
-    offered, n_candidates, candidate_width = _prepare(candidates)
+    offered, n_candidates, candidate_width = _prepare(_first_copies(candidates, k + 1))
     width = max(query_width, candidate_width)
     basis = queries.sparkSession.sparkContext.broadcast(_singular_basis(offered, width, energy))
 
@@ -105,6 +105,16 @@ def top_inner_products(
     )
 
 
+def _first_copies(vectors: DataFrame, n_ids: int) -> DataFrame:
+    """Each distinct vector under its ``n_ids`` smallest ids; further copies lose every tie.
+
+    Spark applies such a limit before the shuffle too, so a much-copied vector fills no task.
+    """
+    by_id = Window.partitionBy("vector").orderBy(F.asc_nulls_last("vec_id"))
+    ranked = vectors.select("vec_id", "vector", F.dense_rank().over(by_id).alias("rank"))
+    return ranked.where(F.col("rank") <= n_ids)
+
+
 def _prepare(vectors: DataFrame) -> tuple[DataFrame, int, int]:
     """The usable rows with their ``norm``, their number, and the most components that one has."""
     vector = F.col("vector").cast("array<long>")
