@@ -56,9 +56,10 @@ FROM scored QUALIFY rank <= 20
 """
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, folder: str, redirects: DataFrame | None = None) -> DataFrame:
     """Whether each page is allowed, by its own rule or by a block on one of its aliases."""
-    return filter_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES)).select(
+    pages = read_table(spark, folder, "pages")
+    return filter_urls(pages, rule_table(spark, URL_RULES), redirects).select(
         "page_id", "host", "path", "rule", "verdict", "blocked_alias"
     )
 

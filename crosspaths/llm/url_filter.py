@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from crosspaths.graphs.components import connected_components
 from crosspaths.llm.columns import or_empty
 from crosspaths.llm.urls import declared_targets, url_address, url_host, url_path
-from crosspaths.operators.joins import salted_lookup
-from crosspaths.sources.scratch import materialize, materialize_with_totals
+from crosspaths.operators.joins import lookup, salted_lookup
+from crosspaths.sources.scratch import materialize, materialize_with_totals, release
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -70,9 +70,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 def _blocked_classes(links: DataFrame, rulebook: _Rulebook) -> DataFrame:
     """``(node, blocked_alias)`` for every address in a class with a blocked member."""
-    edges = links.select(
-        url_address(F.col("url")).alias("source"), url_address(F.col("target")).alias("target")
-    ).where(F.col("source") != F.col("target"))
+    ends = links.select(*map(url_address, map(F.col, ("url", "target")))).toDF("source", "target")
+    edges = materialize(ends.where(F.col("source") != F.col("target")), "alias-links")
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     classes = materialize(connected_components(nodes, edges), "alias-classes")
     culprits = (
@@ -82,14 +81,17 @@ def _blocked_classes(links: DataFrame, rulebook: _Rulebook) -> DataFrame:
         .agg(F.regexp_replace(F.min("node"), "^://", "").alias("blocked_alias"))
     )
     members = salted_lookup(classes, culprits, ["group"], F.col("node"))
-    return materialize(members.select("node", "blocked_alias"), "blocked-aliases")
+    blocked = materialize(members.select("node", "blocked_alias"), "blocked-aliases")
+    release(edges, classes)
+    return blocked
 
 
 class _Rulebook:
     """The rules of each host, looked up once per number of labels that a rule's host has.
 
     That is a handful of joins on host suffixes, and it neither multiplies nor regroups the URLs.
-    The rules are written out so that Spark can tell from their true size whether to broadcast them.
+    The rules are written out, and broadcast only if their true size allows it. Otherwise the URLs
+    of each suffix are dealt over many tasks.
     """
 
     def __init__(self, rules: DataFrame) -> None:
@@ -124,9 +126,9 @@ class _Rulebook:
         judged = urls.withColumns({"host": url_host(url), "path": url_path(url), "best": no_entry})
         for depth in self._depths:
             hosts = self._by_host.where(F.col("depth") == depth).select("suffix", "entries")
+            suffixed = judged.withColumn("suffix", F.substring_index("host", ".", -depth))
             judged = (
-                judged.withColumn("suffix", F.substring_index("host", ".", -depth))
-                .join(hosts, "suffix", "left")
+                lookup(suffixed, hosts, "suffix", "left")
                 .withColumn("best", F.greatest(best, F.array_max(F.filter("entries", fits))))
                 .drop("suffix", "entries")
             )
