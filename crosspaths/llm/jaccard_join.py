@@ -2,9 +2,10 @@
 
 1. Documents with the same set of n-grams are reduced to one representative, however many they are.
 2. The representatives are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Candidates are gathered into blocks of bounded size, neighbours together where possible.
-4. Two blocks that share a bucket make a tile. A task verifies a tile's candidate pairs on their
-   full n-gram sets. Every pair lies in exactly one tile, whatever the number of bands it shares.
+3. Only the candidates' texts are fetched. They are gathered into blocks of bounded size, and
+   ``families`` settles what it can of a crowd by comparing each member with a common template.
+4. Two blocks with open pairs make a tile. A task verifies a tile's candidate pairs on their full
+   n-gram sets. Every pair lies in one tile at most, whatever the number of bands it shares.
 
 No bucket is capped and no candidate pair ever becomes a row: a crowded bucket just spans more
 blocks, and a tile reports one row per document.
@@ -13,37 +14,25 @@ blocks, and a tile reports one row per document.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosspaths.graphs.components import connected_components
 from crosspaths.llm.batches import map_blocks
-from crosspaths.llm.columns import document_key, or_empty, whole_row
-from crosspaths.llm.minhash import Banding, ngram_sets, overlaps
+from crosspaths.llm.columns import document_key, or_empty, row_hash, whole_row
+from crosspaths.llm.families import CORE, block_visits, place_in_blocks, with_families
+from crosspaths.llm.minhash import Similarity, ngram_sets, overlaps
+from crosspaths.llm.sieve import sift
 from crosspaths.operators.joins import salted_lookup
 from crosspaths.session import shuffle_partitions
 from crosspaths.sources.scratch import materialize, release
 
-
-@dataclass(frozen=True)
-class Similarity:
-    """Which documents are linked, and how surely a pair right at the threshold is found."""
-
-    ngram_words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 192
-
-    @property
-    def banding(self) -> Banding:
-        """The band and row counts that reach the recall."""
-        return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
+_TILE = ["low_block", "high_block"]
 
 
 class JaccardJoin:
@@ -70,11 +59,15 @@ class JaccardJoin:
         texts = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
         self._signed = materialize(_sign(texts, similarity), "signatures")
         self._sets = materialize(_distinct_sets(self._signed), "ngram-sets")
-        candidates = materialize(_candidates(self._sets), "candidates")
         load = F.greatest(F.col("n_bytes") / block_bytes, F.lit(1 / block_docs))
-        placed = materialize(_place_in_blocks(candidates.withColumn("load", load)), "blocks")
+        candidates = materialize(
+            _candidates(self._sets).withColumn("load", load.cast("decimal(20, 9)")), "candidates"
+        )
+        doubtful, _ = sift(texts, candidates, "key")
+        own_texts = doubtful.repartition("key").dropDuplicates(["key"])
+        self._members = materialize(own_texts.join(with_families(candidates), "key"), "members")
+        self._placed = materialize(place_in_blocks(self._members, similarity), "blocks")
         release(candidates)
-        self._tiles = _fill_tiles(placed, texts)
 
     def classes(self) -> DataFrame:
         """Per document: ``doc_id, class_id, class_size, n_links``.
@@ -90,15 +83,31 @@ class JaccardJoin:
         )
 
     def one_per_class(self) -> DataFrame:
-        """The input row with the smallest ``doc_id`` of each class, with all its columns."""
-        leaders = self._classified().where(F.col("key") == F.col("leader")).select("key")
-        row = whole_row(self._docs)
-        return (
-            self._docs.select(document_key().alias("key"), row.alias("row"))
-            .join(leaders, "key", "left_semi")
-            .dropDuplicates(["key"])
-            .select("row.*")
+        """The input row with the smallest ``doc_id`` of each class, with all its columns.
+
+        Rows that are nobody's copy pass through without being shuffled.
+        """
+        leads = F.col("leads")
+        in_company = materialize(
+            self._classified()
+            .where(F.col("class_size") > 1)
+            .select("key", (F.col("key") == F.col("leader")).alias("leads"))
+            .distinct(),
+            "copies",
+        )
+        rows = self._docs.select(
+            document_key().alias("key"),
+            row_hash(self._docs).alias("row_hash"),
+            whole_row(self._docs).alias("row"),
         )
+        doubtful, alone = sift(rows, in_company, "key")
+        checked = (
+            doubtful.join(in_company, "key", "left")
+            .where(leads.isNull() | leads)
+            .withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy("row_hash")))
+            .where(leads.isNull() | (F.col("turn") == 1))
+        )
+        return alone.select("row.*").union(checked.select("row.*"))
 
     def pairs(self) -> DataFrame:
         """Every link between representatives, as ``doc_id <= other_id`` with their ``jaccard``."""
@@ -107,35 +116,49 @@ class JaccardJoin:
             ids = tile["doc_id"]
             return pa.table([ids.take(left), ids.take(right), jaccard], ["one", "other", "jaccard"])
 
-        return self._verified(listed, "one long, other long, jaccard double").select(
+        tiles = self.tiles(within_cores=True)
+        return self._verified(tiles, listed, "one long, other long, jaccard double").select(
             F.least("one", "other").alias("doc_id"),
             F.greatest("one", "other").alias("other_id"),
             "jaccard",
         )
 
     def representatives(self) -> DataFrame:
-        """For each document with words, the ``representative_id`` that stands for it in ``pairs``."""
+        """Per document with words, the ``representative_id`` that stands for it in ``pairs``."""
         chosen = self._sets.select("fingerprint", F.col("key.doc_id").alias("representative_id"))
-        return salted_lookup(self._members(), chosen, ["fingerprint"], F.col("key")).select(
+        return salted_lookup(self._documents(), chosen, ["fingerprint"], F.col("key")).select(
             "key.doc_id", "representative_id"
         )
 
-    def _members(self) -> DataFrame:
+    def tiles(self, *, within_cores: bool = False) -> DataFrame:
+        """The work of verifying: each candidate with its text, once for every tile it is in."""
+        members = self._members.select("node", "key.doc_id", "copies", "buckets", "text")
+        return (
+            block_visits(self._placed, within_cores=within_cores)
+            .join(members.hint("merge"), "node")
+            .withColumn("low_block", F.least("block", "visited"))
+            .withColumn("high_block", F.greatest("block", "visited"))
+        )
+
+    def _documents(self) -> DataFrame:
         return self._signed.select("key", "fingerprint")
 
-    def _verified(self, report: Callable[..., pa.Table], schema: str) -> DataFrame:
+    def _verified(self, tiles: DataFrame, report: Callable, schema: str) -> DataFrame:
         similarity = self._similarity
-        tile = ["low_block", "high_block"]
         return (
-            self._tiles.repartition(shuffle_partitions(self._tiles), *tile)
-            .groupBy(*tile)
+            tiles.repartition(shuffle_partitions(tiles), *_TILE)
+            .groupBy(*_TILE)
             .applyInArrow(lambda rows: report(rows, *_links_in_tile(rows, similarity)), schema)
         )
 
     def _classified(self) -> DataFrame:
-        """Per document: its ``key``, that of its class's ``leader``, ``class_size`` and ``n_links``."""
+        """Per document: ``key``, the key of its class's ``leader``, ``class_size``, ``n_links``."""
+        in_cores = self._placed.where(F.col("role") == CORE).select(
+            "node", "first_node", F.col("n_docs") - F.col("copies")
+        )
+        schema = "node long, root long, n_linked long"
         verdicts = materialize(
-            self._verified(_summarize_tile, "node long, root long, n_linked long"), "tile-links"
+            self._verified(self.tiles(), _summarize_tile, schema).union(in_cores), "links"
         )
         linked = connected_components(
             verdicts.groupBy("node").agg(F.sum("n_linked").alias("n_linked")),
@@ -161,7 +184,7 @@ class JaccardJoin:
         )
         alone = {"leader": F.col("key"), "class_size": F.lit(1), "n_links": F.lit(0)}
         return salted_lookup(
-            self._members(), outcomes, ["fingerprint"], F.col("key"), "left"
+            self._documents(), outcomes, ["fingerprint"], F.col("key"), "left"
         ).withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
 
@@ -212,61 +235,22 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 def _candidates(sets: DataFrame) -> DataFrame:
     """The sets with company, reduced to their shared buckets, whose sizes add up to ``reach``."""
     seats = sets.select("node", F.explode("buckets").alias("bucket"))
-    shared = seats.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = materialize(seats.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
+    doubtful, _ = sift(seats, shared, "bucket")
     return (
-        seats.join(shared, "bucket")
+        salted_lookup(doubtful, shared, ["bucket"], F.col("node"))
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("reach"))
         .join(sets.select("node", "key", "copies", "n_bytes"), "node")
     )
 
 
-def _place_in_blocks(candidates: DataFrame) -> DataFrame:
-    """Give each candidate a ``block``, whose members' ``load`` adds up to about 1 at most.
-
-    Any placement would be correct. This one keeps families of near copies together, so that few
-    tiles are needed: each set follows the best-connected set that it shares a bucket with.
-    """
-    seats = candidates.select("node", "reach", "load", F.explode("buckets").alias("bucket"))
-    hubs = seats.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
-    homes = (
-        seats.join(hubs, "bucket").groupBy("node", "load").agg(F.max("hub")["node"].alias("home"))
-    )
-    widths = homes.groupBy("home").agg(F.ceil(F.sum(F.col("load").cast("decimal(20, 9)"))))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("n_blocks").cast("long")))
-    return (
-        homes.join(widths.toDF("home", "n_blocks"), "home")
-        .select("node", block.alias("block"))
-        .join(candidates.select("node", "key", "copies", "buckets"), "node")
-    )
-
-
-def _fill_tiles(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each candidate with its text, once for every block that it shares a bucket with."""
-    seats = placed.select("node", "block", F.explode("buckets").alias("bucket"))
-    present = seats.select("bucket", F.col("block").alias("visited")).distinct()
-    visits = seats.join(present, "bucket").select("node", "visited").distinct()
-    wanted_texts = texts.join(placed.select("key"), "key", "left_semi").dropDuplicates(["key"])
-    return (
-        placed.join(visits, "node")
-        .join(wanted_texts, "key")
-        .select(
-            F.least("block", "visited").alias("low_block"),
-            F.greatest("block", "visited").alias("high_block"),
-            "block",
-            "node",
-            "key.doc_id",
-            "copies",
-            "buckets",
-            "text",
-        )
-    )
-
-
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, ...]:
-    """The row numbers of both ends of each link between the tile's two blocks, and its similarity."""
+    """The row numbers of both ends of each link between the tile's blocks, and its similarity."""
     block = tile["block"].to_numpy()
-    low, high = (np.flatnonzero(block == tile[end][0].as_py()) for end in ("low_block", "high_block"))
+    low, high = (np.flatnonzero(block == tile[end][0].as_py()) for end in _TILE)
+    if not (len(low) and len(high)):
+        return low[:0], high[:0], np.empty(0)
 
     def shared(sets: list[np.ndarray]) -> np.ndarray:
         return overlaps([sets[at] for at in low], [sets[at] for at in high])

@@ -18,7 +18,7 @@ _NGRAMS_AT_ONCE, _COLUMNS_AT_ONCE = 512, 4_096
 
 @dataclass(frozen=True)
 class Banding:
-    """Two sets are candidates if they agree in all ``rows`` min-hashes of any of ``bands`` bands."""
+    """Two sets are candidates if they agree in all ``rows`` min-hashes of any of the ``bands``."""
 
     bands: int
     rows: int
@@ -59,6 +59,21 @@ class Banding:
         return permutations.astype(np.uint32), combiners
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Which documents are linked, and how surely a pair right at the threshold is found."""
+
+    ngram_words: int = 5
+    threshold: float = 0.8
+    recall: float = 0.9999
+    max_hashes: int = 192
+
+    @property
+    def banding(self) -> Banding:
+        """The band and row counts that reach the recall."""
+        return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
+
+
 def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """For each never-null text, the sorted 64-bit hashes of its distinct lower-cased word n-grams.
 
@@ -107,8 +122,10 @@ def _incidences(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(sets)), [len(one) for one in sets])[order], elements[order]
 
 
-def _dense(owners: np.ndarray, elements: np.ndarray, columns: np.ndarray, n_sets: int) -> np.ndarray:
-    span = slice(np.searchsorted(elements, columns[0]), np.searchsorted(elements, columns[-1], "right"))
+def _dense(
+    owners: np.ndarray, elements: np.ndarray, columns: np.ndarray, n_sets: int
+) -> np.ndarray:
+    span = slice(elements.searchsorted(columns[0]), elements.searchsorted(columns[-1], "right"))
     column = np.searchsorted(columns, elements[span])
     wanted = columns[column] == elements[span]
     matrix = np.zeros((n_sets, len(columns)), np.float32)

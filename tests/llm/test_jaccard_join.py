@@ -7,8 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from crosspaths.llm.jaccard_join import JaccardJoin, Similarity
-from crosspaths.llm.minhash import Banding
+from crosspaths.llm.jaccard_join import JaccardJoin
+from crosspaths.llm.minhash import Banding, Similarity
+from crosspaths.llm.sieve import sift
 from tests.llm.corpora import (
     documents,
     edited,
@@ -23,7 +24,8 @@ from tests.support import bag
 
 def ngrams(text, n=5):
     words = words_of(text and text.lower())
-    return frozenset(tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words))))
+    starts = range(max(len(words) - n + 1, bool(words)))
+    return frozenset(tuple(words[at : at + n]) for at in starts)
 
 
 def all_links(rows):
@@ -93,6 +95,28 @@ def test_the_first_document_of_each_class_stays_with_all_its_columns(spark):
     assert bag(kept) == bag(row for row in set(docs.collect()) if row["text"] != text)
 
 
+def test_a_tight_family_and_a_crowd_around_one_passage_need_no_pairs(spark):
+    template, passage = prose(200, "template"), prose(100, "passage")
+    near_copies = [edited(template, 1, at) for at in range(600)]
+    sharers = [f"{passage} {prose(26, at)}" for at in range(600)]
+
+    join = JaccardJoin(documents(spark, numbered(near_copies + sharers)), block_docs=16)
+
+    assert join.tiles().count() < 60
+    assert bag(join.classes()) == bag(
+        [*((at, 0, 600, 599) for at in range(600)), *((at, at, 1, 0) for at in range(600, 1_200))]
+    )
+
+
+@pytest.mark.parametrize("max_pages, most_doubtful", [(100, 1_100), (1, 20_000)])
+def test_the_sieve_never_turns_a_wanted_row_away_however_full(spark, max_pages, most_doubtful):
+    doubtful, others = sift(spark.range(20_000), spark.range(0, 20_000, 20), "id", max_pages)
+
+    kept, turned_away = ([row["id"] for row in rows.collect()] for rows in (doubtful, others))
+    assert sorted(kept + turned_away) == list(range(20_000))
+    assert all(value % 20 for value in turned_away) and len(kept) <= most_doubtful
+
+
 def test_the_banding_is_the_most_selective_that_reaches_the_recall():
     banding = Similarity().banding
 
