@@ -39,7 +39,7 @@ def map_blocks(
     schema: str,
     max_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Apply ``work`` to blocks of a few megabytes. Texts and binaries in ``rows`` are never null."""
+    """Apply ``work`` to blocks of a few megabytes of ``rows``, whose texts are never null."""
     share_library(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(work, blocks(batches, max_bytes)), schema)
 
@@ -76,7 +76,7 @@ def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def flat_values(strings: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, ...]:
-    """The bytes of never-null texts or binaries as one array of ``dtype``, and each row's offsets."""
+    """The bytes of never-null texts or binaries as one array of ``dtype``, and the row offsets."""
     wide = strings.cast(pa.large_binary())
     _, offset_bytes, content = wide.buffers()
     offsets = np.frombuffer(offset_bytes, np.int64)[wide.offset : wide.offset + len(wide) + 1]

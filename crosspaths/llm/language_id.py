@@ -47,7 +47,8 @@ class Features:
             return
         spaced = " " + " ".join(words.to_pylist()) + " " * self.max_order
         letters = _letter_table()[np.frombuffer(spaced.encode("utf-32-le"), "<u4")]
-        owners = np.repeat(np.arange(len(words), dtype=np.int32), pc.utf8_length(words).to_numpy() + 1)
+        lengths = pc.utf8_length(words).to_numpy()
+        owners = np.repeat(np.arange(len(words), dtype=np.int32), lengths + 1)
         for start in range(0, len(owners), _CHARACTERS_AT_ONCE):
             owner = owners[start : start + _CHARACTERS_AT_ONCE]
             hashes, unbroken = np.zeros(len(owner), np.uint64), np.ones(len(owner), bool)
@@ -62,7 +63,7 @@ class Features:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in order, with their log-priors and log-probabilities in small units."""
+    """The learned languages in order, with log-priors and log-probabilities in small units."""
 
     features: Features
     languages: list[str]
@@ -79,7 +80,8 @@ class LanguageModel:
             for total, row in zip(of_words, self.log_probabilities):
                 total += np.bincount(owner, row.take(bucket), len(total))
         text_no = words.text_numbers()
-        of_texts = np.stack([np.bincount(text_no, row[words.codes], len(texts)) for row in of_words])
+        sums = [np.bincount(text_no, row[words.codes], len(texts)) for row in of_words]
+        of_texts = np.stack(sums)
         evidence = (of_texts + self.log_priors[:, None]) * _LOG_UNIT
 
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -149,7 +151,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(block: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch(
-            [block["doc_id"], *shared.value.predict(block["text"])], ["doc_id", "lang_pred", "score"]
+            [block["doc_id"], *shared.value.predict(block["text"])],
+            ["doc_id", "lang_pred", "score"],
         )
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
@@ -163,7 +166,7 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
 
 @cache
 def _letter_table() -> np.ndarray:
-    """For each code point, its lower case if it is a letter or a combining mark, and otherwise 0."""
+    """For each code point, its lower case if it is a letter or a combining mark, or else 0."""
     characters = map(chr, range(sys.maxunicode + 1))
     folded = (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else 0 for c in characters)
     return np.fromiter(folded, np.uint32)

@@ -78,7 +78,8 @@ def pack_examples(
         demands = np.column_stack([lengths, np.ones_like(lengths), losses])
         bins = list(dot_product_bins(demands, np.array(astuple(limits))))
         sequence_ids = np.arange(len(bins)) * n_pools + pool["pool"][0].as_py()
-        return _sequences(pool.take(np.concatenate(bins)), list(map(len, bins)), sequence_ids, dtype)
+        in_order = pool.take(np.concatenate(bins))
+        return _sequences(in_order, list(map(len, bins)), sequence_ids, dtype)
 
     return (
         pieces.withColumn("pool", F.pmod(F.xxhash64("piece_no"), F.lit(n_pools)))
@@ -135,11 +136,12 @@ def _tokenized(
 
 
 def _cut(examples: DataFrame, id_bytes: int, limits: Limits) -> DataFrame:
-    """Pieces that each fit into an empty sequence. Their numbers are stable once they are written."""
+    """Pieces that each fit into an empty sequence. Their numbers are stable once written."""
     total, n_prompt, start, step = map(F.col, ("doc_tokens", "n_prompt", "start", "step"))
     too_much_loss = total - n_prompt > limits.loss_tokens
     longest = F.when(too_much_loss, min(limits.tokens, limits.loss_tokens)).otherwise(limits.tokens)
     length = F.least(step, total - start)
+    first_byte, n_bytes = (start * id_bytes + 1).cast("int"), (step * id_bytes).cast("int")
     return (
         examples.withColumn("doc_tokens", _n_ids("ids", id_bytes))
         .withColumn("step", longest.cast("long"))
@@ -151,9 +153,7 @@ def _cut(examples: DataFrame, id_bytes: int, limits: Limits) -> DataFrame:
             length.alias("length"),
             "doc_tokens",
             F.greatest(F.least(n_prompt - start, length), F.lit(0)).alias("n_prompt_tokens"),
-            F.substr("ids", (start * id_bytes + 1).cast("int"), (step * id_bytes).cast("int")).alias(
-                "ids"
-            ),
+            F.substr("ids", first_byte, n_bytes).alias("ids"),
         )
     )
 

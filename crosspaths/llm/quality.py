@@ -85,7 +85,8 @@ def estimate_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Estimate]:
     while costs:
         n_left = max(sum(row["n_docs"] for row in outcomes), 1)
         shares = {
-            at: sum(row["n_docs"] for row in outcomes if row["rejects"][at]) / n_left for at in costs
+            at: sum(row["n_docs"] for row in outcomes if row["rejects"][at]) / n_left
+            for at in costs
         }
         best = max(costs, key=lambda at: (shares[at] / costs[at], -costs[at]))
         estimates.append(Estimate(rules[best], costs.pop(best), shares[best]))

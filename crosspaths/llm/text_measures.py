@@ -88,7 +88,7 @@ def n_repeat_words(text: Text) -> Column:
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     windows = F.transform(
         starts,
-        lambda start: F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start")),
+        lambda at: F.struct(F.concat_ws(" ", window(at)).alias("words"), at.alias("start")),
     )
     repeated_starts = let(F.sort_array(windows), _starts_of_equal_neighbours)
     return (
@@ -104,7 +104,8 @@ def _lines(text: Text) -> Column:
 
 def _starts_of_equal_neighbours(windows: Column) -> Column:
     def has_twin(window: Column, at: Column) -> Column:
-        return window["words"].isin(F.get(windows, at - 1)["words"], F.get(windows, at + 1)["words"])
+        before, after = F.get(windows, at - 1), F.get(windows, at + 1)
+        return window["words"].isin(before["words"], after["words"])
 
     return F.sort_array(F.filter(windows, has_twin)["start"])
 

@@ -66,7 +66,8 @@ def write_token_files(
         tokens = materialize(_tokenized(docs, tokenizer, end_id), "tokens", compression="zstd")
         counts = _token_counts(tokens, tokenizer)
         ranked_ids = np.argsort(-counts, kind="stable")
-        ranking = {"rank": np.arange(len(counts)), "token_id": ranked_ids, "count": counts[ranked_ids]}
+        ranks = np.arange(len(counts))
+        ranking = {"rank": ranks, "token_id": ranked_ids, "count": counts[ranked_ids]}
         spark.createDataFrame(pa.table(ranking)).coalesce(1).write.parquet(f"{draft}/vocabulary")
 
         code = spark.sparkContext.broadcast(RankedCode(ranked_ids))
@@ -110,7 +111,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def decode_shard(content: bytes, code: RankedCode, first_token: int = 0) -> Iterator[pa.RecordBatch]:
+def decode_shard(
+    content: bytes, code: RankedCode, first_token: int = 0
+) -> Iterator[pa.RecordBatch]:
     """The documents of one shard, a few at a time; a training loader can use this without Spark."""
     magic, n_docs, checksum = _HEADER.unpack_from(content.ljust(_HEADER.size))
     body = np.frombuffer(content, np.uint8)[_HEADER.size :]
@@ -189,11 +192,12 @@ def _encoded(tokens: DataFrame, code: Broadcast, dtype: np.dtype) -> DataFrame:
             }
         )
 
-    return arrow.map_blocks(tokens, encode, "doc_id long, n_tokens long, control binary, data binary")
+    schema = "doc_id long, n_tokens long, control binary, data binary"
+    return arrow.map_blocks(tokens, encode, schema)
 
 
 def _write_shards(rows: arrow.Batches, folder: str, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Write a task's sorted documents under names that no other attempt uses, and list the files."""
+    """Write a task's sorted documents under names that no other attempt uses; list the files."""
     system, path = _open_folder(folder)
     for number, shard in enumerate(_gathered(rows, shard_bytes)):
         control, _ = arrow.flat_values(shard["control"])

@@ -79,7 +79,8 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
         for run in bounded_runs(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            batch = self._tokenizer.encode_batch_fast(texts[run].to_pylist(), add_special_tokens=False)
+            strings = texts[run].to_pylist()
+            batch = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             lists = [encoding.ids for encoding in batch]
             ids = np.fromiter(chain.from_iterable(lists), self._dtype)
             parts.append(binary_rows(ids, offsets_of([len(one) for one in lists])))
@@ -142,7 +143,7 @@ class _WordEncoder(_Encoder):
         return found
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode words in runs, which is faster, and tell their ids apart by the bytes they cover."""
+        """Encode words in runs, which is faster, and tell their ids apart by the bytes covered."""
         content, offsets = flat_values(words)
         starts = offsets[:-1]
         second_bytes = content[np.minimum(starts + 1, offsets[1:] - 1)]

@@ -13,7 +13,7 @@ _TOLERANCE = 1e-8
 
 @dataclass(frozen=True)
 class Classifier:
-    """Each stem adds one weight to a text's log-odds if it occurs, and another times its strength."""
+    """A stem that occurs adds one weight to a text's log-odds, and another times its strength."""
 
     stems: list[str]
     presence_weights: np.ndarray
@@ -23,7 +23,8 @@ class Classifier:
     def scores(self, texts: StemmedTexts) -> np.ndarray:
         """The probability that each text is toxic."""
         hits = texts.hits(self.stems)
-        terms = self.presence_weights[hits.stem_no] + self.strength_weights[hits.stem_no] * hits.strength
+        by_strength = self.strength_weights[hits.stem_no] * hits.strength
+        terms = self.presence_weights[hits.stem_no] + by_strength
         return _sigmoid(self.bias + np.bincount(hits.text_no, terms, len(texts.n_words)))
 
 

@@ -62,7 +62,8 @@ def fit_label_model(
         belief = np.where(is_known, labels, belief)
         model = _estimate(fired, np.stack([1 - belief, belief]) * n_texts, says_toxic)
         clean, toxic = model.log_joint(ballots)
-        observed = np.where(is_known, np.where(labels > 0, toxic, clean), np.logaddexp(clean, toxic))
+        as_labelled = np.where(labels > 0, toxic, clean)
+        observed = np.where(is_known, as_labelled, np.logaddexp(clean, toxic))
         likelihood = n_texts @ observed / max(n_texts.sum(), 1)
         if likelihood - best < _TOLERANCE:
             return model

@@ -79,12 +79,14 @@ class Sample:
                 np.bincount(hits.stem_no, np.rint(hits.strength * share / _UNIT), len(texts.stems))
                 for share in (label, 1 - label)
             )
-            return pa.record_batch({"stem": texts.stems, "toxic": toxic * _UNIT, "clean": clean * _UNIT})
+            columns = [texts.stems, toxic * _UNIT, clean * _UNIT]
+            return pa.record_batch(columns, ["stem", "toxic", "clean"])
 
         toxic, clean = F.col("toxic"), F.col("clean")
         lift = (toxic / (self.n_toxic + 1)) / ((clean + 0.25) / (self.n_clean + 1))
+        schema = "stem string, toxic double, clean double"
         best = (
-            map_blocks(self.texts, strengths, "stem string, toxic double, clean double", _BLOCK_BYTES)
+            map_blocks(self.texts, strengths, schema, _BLOCK_BYTES)
             .groupBy("stem")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
             .where((toxic >= min_strength) & (lift >= min_lift))

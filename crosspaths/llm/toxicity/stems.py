@@ -53,11 +53,12 @@ class StemmedTexts:
         encoded = pa.concat_arrays(forms).dictionary_encode()
 
         self.texts, self.n_words, self.stems = texts, words.lengths, encoded.dictionary
-        self._stems_of_word = encoded.indices.fill_null(-1).to_numpy().reshape(len(forms), len(bare))
+        stem_numbers = encoded.indices.fill_null(-1).to_numpy()
+        self._stems_of_word = stem_numbers.reshape(len(forms), len(bare))
         self._word_no, self._text_no = words.codes, words.text_numbers()
 
     def hits(self, wanted: Sequence[str] | None = None) -> Hits:
-        """The occurrences of the ``wanted`` stems, numbered by their place there, or of all stems."""
+        """The occurrences of all stems, or of the ``wanted`` ones numbered by their place there."""
         if wanted is None:
             numbers, n_stems = self._stems_of_word, len(self.stems)
         else:

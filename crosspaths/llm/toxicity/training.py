@@ -128,7 +128,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _without_false_friends(lexicons: dict[str, list[str]], sample: Sample) -> dict[str, list[str]]:
-    """Drop the terms that stand mostly in clean texts, such as harmless words of another language."""
+    """Drop the terms that stand mostly in clean texts, like harmless words of another language."""
     stems = all_stems(lexicons)
     hits, labels, _ = sample.collect_hits(stems)
     clean_surplus = np.bincount(hits.stem_no, 1 - 2 * labels[hits.text_no], len(stems))
@@ -137,7 +137,7 @@ def _without_false_friends(lexicons: dict[str, list[str]], sample: Sample) -> di
 
 
 def _mined(sample: Sample, bounds: Bounds) -> dict[str, list[str]]:
-    """Pick stems one by one, by the toxic texts that they newly explain less the clean ones they hit.
+    """Pick stems one by one, by the toxic texts they newly explain less the clean ones they hit.
 
     That passes over the rare words which merely happen to stand in a much-copied toxic text.
     """

@@ -28,7 +28,9 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Judge each row of ``pages(page_id, url, html)`` by ``rules(verdict, host, path)``.
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest
@@ -116,7 +118,7 @@ class _Rulebook:
         self._depths = sorted(totals["depths"])
 
     def apply(self, urls: DataFrame) -> DataFrame:
-        """Add the ``host`` and ``path`` of ``url``, and the deciding ``rule`` and its ``verdict``."""
+        """Add the ``host`` and ``path`` of ``url``, the deciding ``rule`` and its ``verdict``."""
 
         def fits(entry: Column) -> Column:
             return F.col("path").startswith(entry["path"])

@@ -38,7 +38,7 @@ def url_address(url: Column) -> Column:
 
 
 def declared_targets(url: Column, html: Column) -> Column:
-    """The URLs that a page's canonical links and refresh tags point to; null where one is no URL."""
+    """What a page's canonical links and refresh tags point to; null where that is no URL."""
 
     def reference(tag: Column) -> Column:
         found = F.concat(F.regexp_extract(tag, _CANONICAL, 1), F.regexp_extract(tag, _REFRESH, 1))
@@ -49,7 +49,7 @@ def declared_targets(url: Column, html: Column) -> Column:
 
 
 def resolve_url(base: Column, reference: Column) -> Column:
-    """The URL that a possibly relative ``reference`` means on the page ``base``, up to its scheme."""
+    """The URL, up to its scheme, that a possibly relative ``reference`` means on page ``base``."""
     path, rest = F.regexp_extract(reference, "^[^?#]*", 0), F.regexp_extract(reference, "[?#].*", 0)
     folder = F.regexp_extract(url_path(base), "(?s)^(.*)/", 1)
     merged = (

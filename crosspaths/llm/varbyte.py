@@ -29,7 +29,7 @@ _WIDTHS, _FIRST_RANKS, _MASKS = _WIDTH[_CODES], _FIRST_RANK[_CODES], _MASK[_CODE
 
 
 class RankedCode:
-    """The code in which ``ranked_ids``, a whole vocabulary with its commonest id first, is written."""
+    """The code for ``ranked_ids``, a whole vocabulary with its commonest id first."""
 
     def __init__(self, ranked_ids: np.ndarray) -> None:
         self._ranked_ids = ranked_ids.astype("<u4")
@@ -47,7 +47,8 @@ class RankedCode:
         """The control bytes and data bytes of a multiple of four ids."""
         codes = self._code_of.take(ids)
         control = codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
-        return control, self._payload_of.take(ids).view(np.uint8)[self._used_bytes_of.take(ids).view(bool)]
+        is_used = self._used_bytes_of.take(ids).view(bool)
+        return control, self._payload_of.take(ids).view(np.uint8)[is_used]
 
     def decode(self, control: np.ndarray, data: np.ndarray) -> np.ndarray:
         """The ids that ``encode`` was given, as little-endian unsigned 32-bit integers."""

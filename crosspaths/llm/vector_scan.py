@@ -78,7 +78,8 @@ def _scan(
         hopeful = np.flatnonzero(queries.norms * run.norms[0] * (1 + SLACK) >= floors)
         if not hopeful.size:
             break
-        rows, columns = np.nonzero(queries.sketches[hopeful] @ run.sketches.T >= floors[hopeful, None])
+        bounds = queries.sketches[hopeful] @ run.sketches.T
+        rows, columns = np.nonzero(bounds >= floors[hopeful, None])
         rows = hopeful[rows]
         scores = _exact_scores(queries.values, rows, run.values, columns)
         wanted = scores >= floors[rows]

@@ -28,7 +28,8 @@ def prose(n_words: int, seed: object, letters: str = "aeioubdgklmnprst") -> str:
     """Sentences of invented words, which hardly ever repeat a word pair."""
     rng = random.Random(str(seed))
     words = ["".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(n_words)]
-    return "".join(word + (".\n" if at % 17 == 16 else " ") for at, word in enumerate(words)).strip()
+    spaced = (word + (".\n" if at % 17 == 16 else " ") for at, word in enumerate(words))
+    return "".join(spaced).strip()
 
 
 def edited(text: str, n_edits: int, seed: object) -> str:

@@ -17,7 +17,8 @@ LETTERS = {"aa": "aaeiobdgk", "bb": "aeiiobdkk", "cy": "аеиобдгк"}
 
 
 def labelled(n_each):
-    texts = [(prose(30, (lang, at), LETTERS[lang]), lang) for lang in LETTERS for at in range(n_each)]
+    seeds = [(lang, at) for lang in LETTERS for at in range(n_each)]
+    texts = [(prose(30, (lang, at), LETTERS[lang]), lang) for lang, at in seeds]
     return [(doc_id, *row) for doc_id, row in enumerate(texts)]
 
 
@@ -29,7 +30,9 @@ def ngrams(text):
 
 def test_posteriors_equal_those_of_a_plain_naive_bayes(spark):
     rows = labelled(3)[1:]
-    counts = {lang: Counter(g for _, t, own in rows if own == lang for g in ngrams(t)) for lang in LETTERS}
+    counts = {lang: Counter() for lang in LETTERS}
+    for _, text, lang in rows:
+        counts[lang].update(ngrams(text))
     seen = set().union(*counts.values())
 
     def log_joint(text, lang):

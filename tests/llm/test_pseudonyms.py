@@ -6,6 +6,7 @@ import hashlib
 import ipaddress
 import re
 from datetime import datetime
+from string import ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,7 +83,8 @@ def test_equal_values_stay_linked_across_spellings_but_not_across_secrets(spark)
     assert [len(found) for found in others] == [2, 3, 2, 2]
     assert all(len({re.sub(r"\W", "", one).lower() for one in found}) == 1 for found in others)
     assert ipaddress.ip_address(others[-1][0]) != ipaddress.ip_address("192.0.2.1")
-    assert not {row["text"] for row in rows} & {row["text"] for row in replaced(spark, texts, "other")}
+    under_another_secret = replaced(spark, texts, "other")
+    assert not {row["text"] for row in rows} & {row["text"] for row in under_another_secret}
 
 
 def test_invalid_candidates_and_ordinary_numbers_stay(spark):
@@ -135,7 +137,7 @@ def test_numbers_are_permuted_and_the_secret_undoes_it(spark):
 
 
 def test_strings_of_one_shape_are_permuted_among_themselves(spark):
-    values = [f"{letter}-{number:02d}" for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for number in range(100)]
+    values = [f"{letter}-{number:02d}" for letter in ascii_uppercase for number in range(100)]
 
     images = table(spark, zip(values), "value string").select(
         Cipher.from_secret(SECRET).permute_characters(F.col("value"))

@@ -12,7 +12,8 @@ from crosspaths.llm import tokenizing
 from tests.llm.corpora import plain_ids, prose
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000", "  ", "'s", "'", "<|endoftext|>"]
-PIECES = st.sampled_from([*TRICKY, " the", "a", "é", "€", "語", "😀", "12", "!"]) | st.text(max_size=3)
+ORDINARY = [" the", "a", "é", "€", "語", "😀", "12", "!"]
+PIECES = st.sampled_from([*TRICKY, *ORDINARY]) | st.text(max_size=3)
 
 
 def encoded(tokenizer, texts):

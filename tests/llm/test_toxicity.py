@@ -36,7 +36,8 @@ def test_abuse_in_an_unknown_language_is_learned_from_a_few_labels(cluster_like)
     )
     at_the_very_end = (-5, prose(30_000, 1) + " idiot moron scum" * 200)
 
-    unseen = with_clashing_columns(documents(cluster_like, [*rows[400:], *odd_rows(), at_the_very_end]))
+    later_rows = [*rows[400:], *odd_rows(), at_the_very_end]
+    unseen = with_clashing_columns(documents(cluster_like, later_rows))
     scores = score_toxicity(unseen, model).collect()
 
     assert len(scores) == unseen.count()
@@ -57,7 +58,9 @@ def test_the_built_in_voters_suffice_without_any_label(spark):
 def test_a_corpus_without_abuse_scores_as_clean(spark):
     docs = documents(spark, numbered([prose(30, 1), None]))
 
-    assert all(row["score"] < 0.5 for row in score_toxicity(docs, train_toxicity_model(docs)).collect())
+    scores = score_toxicity(docs, train_toxicity_model(docs)).collect()
+
+    assert all(row["score"] < 0.5 for row in scores)
 
 
 def test_the_label_model_finds_accuracies_and_an_echo_without_labels():

@@ -62,7 +62,7 @@ def test_blocks_reach_all_aliases_but_those_explicitly_allowed(cluster_like):
         (6, "http://clean.test/x", f"<!-- {canonical('http://spam.net/')} -->"),
         (7, "http://example.com/de/", refresh("http://landing.test")),
         (8, "https://landing.test/", None),
-        *((100 + at, f"http://copy.test/{at}", canonical("http://spam.net/a")) for at in range(200)),
+        *((at, f"http://copy.test/{at}", canonical("http://spam.net/a")) for at in range(100, 300)),
     ]
     chain = [(f"http://short.test/{at}", f"http://short.test/{at + 1}") for at in range(12)]
     redirects = [*chain, ("http://short.test/12", "http://mirror.test/old/b"), (None, "x://net/")]

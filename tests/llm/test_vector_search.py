@@ -95,7 +95,8 @@ def test_the_bounds_spare_most_exact_scores():
     candidates = vector_scan.Vectors.of(rows.sort_by([("norm", "descending")]), rotation, 3)
 
     with patch.object(vector_scan, "_exact_scores", wraps=vector_scan._exact_scores) as scoring:
-        found = vector_scan.best_matches(queries, np.full(100, vector_scan.NO_FLOOR), candidates, 5, False)
+        floors = np.full(100, vector_scan.NO_FLOOR)
+        found = vector_scan.best_matches(queries, floors, candidates, 5, False)
 
     assert found[2].tolist() == (-np.sort(-values[:100] @ values.T)[:, :5]).ravel().tolist()
     assert sum(len(call.args[1]) for call in scoring.call_args_list) < 0.1 * 100 * 5_000
