@@ -17,6 +17,7 @@ from crosspaths.plans.contact_list import ContactList
 from crosspaths.plans.exploration_job import run_exploration_job
 from crosspaths.plans.feed_merge import MergedEvents
 from crosspaths.plans.health_codes import HealthCodes
+from crosspaths.plans.linkage_job import run_linkage_job
 from crosspaths.plans.log_load import LoadedLog
 from crosspaths.plans.retention import StayArchive
 from crosspaths.plans.tracing_job import run_tracing_job
@@ -94,6 +95,11 @@ def _export(spark: SparkSession, args: Namespace) -> None:
         write_single_csv(seed_events(raw_log, seeds), draft)
 
 
+def _link_phones(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the log and the infected list with one id per phone, ready for tracing."""
+    run_linkage_job(Tables(spark, args.tables), args.out)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load new and changed log files into a typed table, setting unusable rows aside."""
     LoadedLog(spark, args.store).load(LogFiles(args.log, args.strict, args.multiline))
@@ -190,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     explore.add_argument("--preview", action="store_true", help="print five rows of the log")
 
     command("export", _export, "log", "infected", "out")
+    command("link-phones", _link_phones, "tables", "out")
     command("load", _load, "log", "store")
     command("merge-feed", _merge_feed, "tables", "store")
     command("update-contacts", _update_contacts, "tables", "store")

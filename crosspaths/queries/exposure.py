@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosspaths.analysis import exposure, screening, variants
+from crosspaths.analysis import exposure, screening, screening_sites, variants
 from crosspaths.queries.definitions import (
     MEETINGS_SQL,
     RECORDS_SQL,
@@ -13,6 +13,7 @@ from crosspaths.queries.definitions import (
     floor_div_sql,
     length_sum_sql,
 )
+from crosspaths.sources.side_results import write_side_table
 from crosspaths.sources.tables import Tables
 
 _NON_CASE_HITS_SQL = f"""{TRACED_LOG_SQL},
@@ -194,3 +195,12 @@ def positivity_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.positivity_by_exposure(
         tables.events, tables.infected_list, tables.test_results
     )
+
+
+def screening_site_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screening site near each contact's home; the sites' loads are a side result."""
+    tables = Tables(spark, data_dir)
+    homes = screening_sites.contact_homes(tables.events, tables.infected_list)
+    plan = screening_sites.plan_screening_sites(homes, tables.stations)
+    write_side_table(screening_sites.site_loads(plan), "screening-sites")
+    return plan

@@ -16,6 +16,7 @@ from crosspaths.operators.events import seed_events
 from crosspaths.operators.joins import flag_matching
 from crosspaths.operators.windows import MAIN_RULES, TOLERANT_RULES, Rules
 from crosspaths.plans.exploration_job import run_exploration_job
+from crosspaths.plans.linkage_job import run_linkage_job
 from crosspaths.plans.tracing_job import COLOCATED, CONTACTS, DRAFTED, run_record, run_tracing_job
 from crosspaths.queries.definitions import (
     CASES_SQL,
@@ -186,3 +187,25 @@ def log_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, out = Tables(spark, data_dir), f"{scratch_path(spark, 'exploration')}/findings"
     with scratch_scope(spark):
         return run_exploration_job(spark, _log_files(tables), _seed_files(tables), out)
+
+
+PHONE_ID_LINKAGE_SQL = r"""WITH ids AS (
+  SELECT person_id FROM presence_log UNION SELECT person_id FROM presence_feed
+  UNION SELECT person_id FROM infected_list UNION SELECT person_id FROM case_reports
+  UNION SELECT person_id FROM test_results),
+spellings AS (
+  SELECT person_id,
+         ltrim(translate(regexp_extract(person_id, '^[\s\v]*([^;]*?)[\s\v]*(;|$)', 1),
+                         '０１２３４５６７８９abcdefghijklmnopqrstuvwxyz',
+                         '0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '+0') AS plain,
+         (SELECT count(*) FROM presence_log l WHERE l.person_id = ids.person_id) AS n_log_rows,
+         EXISTS (FROM infected_list i WHERE i.person_id = ids.person_id) AS listed
+  FROM ids WHERE person_id IS NOT NULL)
+SELECT person_id, first(person_id ORDER BY n_log_rows DESC, person_id) OVER phone AS main_id,
+       n_log_rows, NOT listed AND bool_or(listed) OVER phone AS missed_case
+FROM spellings WINDOW phone AS (PARTITION BY plain, if(plain = '', person_id, ''))"""
+
+
+def phone_id_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of a phone with its main id, after rewriting the tracing inputs with those."""
+    return run_linkage_job(Tables(spark, data_dir), f"{scratch_path(spark, 'linkage')}/linked")

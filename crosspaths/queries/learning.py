@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosspaths.functions.times import HOUR
 from crosspaths.models import station_usage, unusual_phones
 from crosspaths.models.infection_risk import infection_risk
+from crosspaths.models.station_positions import estimate_positions
 from crosspaths.models.stay_length import estimate_stay_lengths
 from crosspaths.models.traffic_forecast import forecast_station_traffic
 from crosspaths.operators.stays import repaired_stays
@@ -66,3 +67,12 @@ def unusual_phone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike a person each phone moves, and the strongest reason for thinking so."""
     tables = Tables(spark, data_dir)
     return unusual_phones.unusual_phone_scores(tables.events, tables.stations)
+
+
+def station_position_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where people's moves suggest each station lies; a completed register is a side result."""
+    tables = Tables(spark, data_dir)
+    found = estimate_positions(tables.events, tables.stations)
+    write_side_table(found.completed_register(tables.stations), "completed-register")
+    write_figures(spark, "position-offsets", found.evaluate())
+    return found.estimates
