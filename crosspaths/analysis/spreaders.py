@@ -33,7 +33,8 @@ def top_spreaders(events: DataFrame, seeds: DataFrame, n: int = 100) -> DataFram
         Coverage.of_stays(case_stays, hot).last_exposure(cases.stays_nearby(known)), "exposed-stays"
     )
     people = exposed.groupBy("person_id").agg((F.count("*") > 1).alias("is_regular"))
-    met = materialize(lookup(exposed, of_non_cases(people, seeds, hot), "person_id", hot=hot), "met")
+    others = of_non_cases(people, seeds, hot)
+    met = materialize(lookup(exposed, others, "person_id", hot=hot), "stays-of-contacts")
     regulars = met.where("is_regular")
     bounds = materialize(
         _bounds(case_stays, met.where(~F.col("is_regular")), regulars, hot), "bounds"

@@ -73,7 +73,7 @@ def sums_during(
 
 
 def _in_groups(ranked: DataFrame) -> DataFrame:
-    """Per digit, put a stay under its own prefix, and a span under those with a higher last digit."""
+    """Per digit, put a stay under its prefix, and a span under those with a higher last digit."""
 
     def prefix_of(number: str) -> Column:
         return F.call_function("shiftright", F.col(number), 4 * F.col("digit_no"))

@@ -85,7 +85,9 @@ def with_case_flag(rows: DataFrame, seeds: DataFrame, hot: HotKeys | None = None
     return _with_flag(rows, distinct_seeds(seeds), "is_case", hot)
 
 
-def with_exposed_flag(rows: DataFrame, stations: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def with_exposed_flag(
+    rows: DataFrame, stations: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the never-null column ``exposed``: whether the row is at one of distinct ``stations``."""
     return _with_flag(rows, stations.select("station_id"), "exposed", hot)
 

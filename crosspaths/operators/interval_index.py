@@ -79,7 +79,7 @@ class IntervalIndex:
         met_by = F.when(F.col("starts_here"), F.lit([True, False])).otherwise(F.lit([True]))
         targets = join_on(
             probes.select(*_CELL, "part").distinct(),
-            self._busy.withColumn("starts_here", F.explode(met_by)),
+            self._busy.withColumn("starts_here", F.explode(met_by)).hint("merge"),
             _CELL,
         )
         at_busy_stations = join_on(probes, targets, [*_CELL, "part"], "inner", meet)

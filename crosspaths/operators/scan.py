@@ -108,7 +108,11 @@ class Following(Measure):
 
 
 def ordered_scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Split | None, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot: Split | None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add a column per measure, taken along each key's rows in ``order``.
 
@@ -156,7 +160,8 @@ def step_at(
     if hot is not None:
         keys.append("_slice")
         asking = asking.withColumn("_slice", hot.slice_of(F.col("_at"), F.spark_partition_id()))
-        steps = steps.withColumn("_slice", F.explode(hot.slices_of(F.col("from_ts"), F.col("to_ts"))))
+        reached = hot.slices_of(F.col("from_ts"), F.col("to_ts"))
+        steps = steps.withColumn("_slice", F.explode(reached))
     answers = steps.select(
         *keys,
         F.col("from_ts").alias("_at"),

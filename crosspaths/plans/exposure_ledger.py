@@ -10,6 +10,7 @@ from crosspaths.operators.events import (
     EVENT_COLUMNS,
     TIMELINE,
     changed_seeds,
+    exposed_stations,
     timed,
     with_case_flag,
 )
@@ -75,13 +76,13 @@ class ExposureLedger:
         self.marked.append(label, marked_events(fresh, self.seeds))
         with scratch_scope(self.spark):
             cases = CaseScan(self.marked.near(fresh))
-            stations = materialize(
+            touched = (
                 with_case_flag(fresh, self.seeds, cases.hot)
                 .groupBy("station_id")
                 .agg(F.bool_or("is_case").alias("by_case"))
-                .transform(keep_matching, cases.events.select("station_id").distinct(), "station_id"),
-                "affected-stations",
             )
+            exposed = keep_matching(touched, exposed_stations(cases.events), "station_id")
+            stations = materialize(exposed, "affected-stations")
 
             def affected(table: StoredTable) -> DataFrame:
                 rows = lookup(table.near(stations), stations, "station_id", hot=cases.hot)

@@ -82,7 +82,7 @@ class LoadedLog:
 
 
 def _replace_files(table: StoredTable, label: str, files: DataFrame, rows: DataFrame) -> None:
-    """Swap the stored rows of ``files`` for ``rows``, rewriting only the buckets that hold either."""
+    """Swap the stored rows of ``files`` for ``rows``, rewriting only the buckets of either."""
     outdated = lookup(table.read(), files, "file", "left_semi")
     buckets = table.buckets_of(outdated.unionByName(rows))
     others = lookup(table.read(buckets), files, "file", "left_anti")

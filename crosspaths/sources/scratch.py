@@ -50,7 +50,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _remove_scratch_tables(own_folder: Path) -> None:
-    """Empty the folder that this process made for itself, except for results that are to be kept."""
+    """Empty the folder that this process made for itself, except for any side results."""
     has_results = any(own_folder.glob(f"*/{_RESULT}-*"))
     for path in own_folder.glob(f"*/{_SCRATCH}-*") if has_results else [own_folder]:
         shutil.rmtree(path, ignore_errors=True)

@@ -208,7 +208,8 @@ class StoredTable:
         if not paths:
             empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in self._file_schema]
             return self.spark.range(0).select(empty).limit(0)
-        return self.spark.read.schema(self._file_schema).option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
+        return reader.parquet(*paths)
 
     def _commit(
         self,

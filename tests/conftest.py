@@ -46,11 +46,6 @@ def cluster_like(spark) -> SparkSession:
     return session
 
 
-@pytest.fixture(params=["spark", "cluster_like"])
-def either_session(request) -> SparkSession:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(autouse=True)
 def clean_scratch(spark):
     with scratch_scope(spark):

@@ -88,23 +88,28 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-_recording = threading.local()
+_plans_by_thread: dict[int, list[str]] = {}
 
 
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
-    """Collect the plan of every table that this thread writes inside the block."""
-    _recording.plans = []
+    """Collect the plan of every table that this thread, or any stream, writes inside the block."""
     try:
-        yield _recording.plans
+        yield _plans_by_thread.setdefault(threading.get_ident(), [])
     finally:
-        del _recording.plans
+        del _plans_by_thread[threading.get_ident()]
 
 
 def recording_writer(rows: DataFrame) -> DataFrameWriter:
-    """What ``DataFrame.write`` is replaced with, so that ``recorded_plans`` sees every write."""
-    if hasattr(_recording, "plans"):
-        _recording.plans.append(physical_plan(rows))
+    """What ``DataFrame.write`` is replaced with, so that ``recorded_plans`` sees every write.
+
+    Streams write from threads of their own, so their plans go to everyone who is recording.
+    """
+    own = _plans_by_thread.get(threading.get_ident())
+    if listeners := list(_plans_by_thread.values()) if own is None else [own]:
+        plan = physical_plan(rows)
+        for plans in listeners:
+            plans.append(plan)
     return DataFrameWriter(rows)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from crosspaths.queries.catalog import QUERIES
 from crosspaths.sources.csv_files import read_seed_list
 from crosspaths.sources.tables import Tables
 from tests.support import bag, snapshot, stop_before_commit, visit
+from tests.worlds import write_tables
 
 LOG = (
     visit("A", "100", 100, 200)
@@ -101,6 +103,27 @@ def test_a_stopped_trace_resumes_without_rewriting_the_finished_list(spark, inpu
     assert snapshot(outputs[0].parent) == both
 
 
+@pytest.mark.parametrize("edited", [0, 1])
+def test_a_trace_is_not_resumed_after_an_edit_that_keeps_the_size(inputs, outputs, edited):
+    with stop_before_commit(2):
+        run("trace", *inputs, *outputs)
+
+    inputs[edited].write_text(inputs[edited].read_text().replace("100\n", "101\n"))
+
+    assert run("trace", *inputs, *outputs, "--resume") == 1
+    assert [path.name for path in outputs[0].parent.iterdir()] == ["colocated"]
+
+
+def test_a_case_whose_id_has_a_line_break_keeps_their_contacts(spark, tmp_path):
+    people = ["a\nb", "p", "url-encoded:%"]
+    log = [("A", ts, ts, person) for person in people for ts in "12"]
+    folder = write_tables(tmp_path, presence_log=log, infected_list=[("a\nb",)])
+
+    assert bag(QUERIES["tracing_job"](spark, folder)) == bag(
+        (name, *line) for name in ("colocated", "contacts") for line in enumerate(people, 1)
+    )
+
+
 @pytest.mark.parametrize("options", [[], ["--preview"]])
 def test_explore_delivers_its_findings_and_shows_rows_only_on_request(
     spark, inputs, tmp_path, capsys, options
@@ -145,6 +168,13 @@ def test_upkeep_commands_create_their_store(empty_tables, tmp_path, command):
     assert list(tmp_path.rglob("_commits/*.json"))
 
 
+def test_a_purge_that_cannot_erase_earlier_files_says_so_in_its_status(awkward_tables, tmp_path):
+    assert run("purge", awkward_tables, tmp_path / "first", "--cutoff", 0) == 0
+    shutil.copytree(tmp_path / "first", tmp_path / "inherited")
+
+    assert run("purge", awkward_tables, tmp_path / "inherited", "--cutoff", 2**31) == 3
+
+
 def test_stream_takes_in_a_folder_and_asks_for_the_tables_it_needs(spark, small_sample, tmp_path):
     Tables(spark, small_sample).presence_feed.write.parquet(f"{tmp_path}/inbox")
     folders = [tmp_path / "inbox", tmp_path / "store"]

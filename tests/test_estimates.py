@@ -90,7 +90,12 @@ def test_similar_routes_in_the_sample(spark, medium_sample):
     assert_pairs_are_true_and_nearly_complete(rows, known_events(medium_sample))
 
 
-def test_similar_routes_at_the_threshold_among_twins_and_with_a_restless_phone(either_session):
+@pytest.mark.parametrize(
+    ("session_name", "band_length"), [("spark", 4), ("cluster_like", 4), ("spark", 6), ("spark", 8)]
+)
+def test_similar_routes_at_the_threshold_among_twins_and_with_a_restless_phone(
+    request, session_name, band_length
+):
     rng = random.Random(4)
     too_short = [("hub", hour) for hour in range(9)]
     routes = {"restless": [(f"s{n % 9}", n) for n in range(300)], "x": too_short, "": too_short}
@@ -107,7 +112,9 @@ def test_similar_routes_at_the_threshold_among_twins_and_with_a_restless_phone(e
     ]
     nameless = [("hub", 0, 1, None), (None, 0, 1, "0 a"), ("hub", None, 1, "0 b")]
 
-    rows = approx_similar_routes(table(either_session, events + nameless, EVENTS)).collect()
+    log = table(request.getfixturevalue(session_name), events + nameless, EVENTS)
+
+    rows = approx_similar_routes(log, band_length=band_length).collect()
 
     assert_pairs_are_true_and_nearly_complete(rows, events)
     assert sum(row["similarity"] == 1 for row in rows) == 15

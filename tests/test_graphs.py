@@ -102,6 +102,16 @@ def test_communities_in_a_ring_of_cliques_are_the_cliques(spark):
     assert bag(found) == bag((node, clique[0], 6) for clique in cliques for node in clique)
 
 
+def test_without_tolerance_communities_settle_until_no_move_pays(spark):
+    rng = random.Random(3)
+    weights = Counter(tuple(f"n{n}" for n in rng.sample(range(24), 2)) for _ in range(90))
+
+    group_of = dict(modularity_communities(edge_table(spark, weights), tolerance=0).collect())
+
+    moved = ({**group_of, node: group} for node in group_of for group in set(group_of.values()))
+    assert max(modularity(weights, tried) for tried in moved) < modularity(weights, group_of) + 1e-7
+
+
 @pytest.mark.parametrize("tables", ["medium_sample", "awkward_tables"])
 def test_zones_come_close_to_the_modularity_of_the_louvain_method(request, spark, tables):
     folder = request.getfixturevalue(tables)

@@ -28,7 +28,7 @@ class Outcome:
 
 
 def run_query(session, name: str, folder: str) -> Outcome:
-    """The query's rows, and the plans of its result and of every table that it writes on the way."""
+    """The query's rows, and the plans of its result and of every table that it writes."""
     with scratch_scope(session), recorded_plans() as plans:
         result = QUERIES[name](session, folder)
         plan = "\n".join([*plans, physical_plan(result)])

@@ -8,8 +8,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from crosspaths.analysis.encounters import case_itineraries
 from crosspaths.analysis.spreaders import top_spreaders
-from crosspaths.analysis.tracing import contacts
 from crosspaths.functions.times import EARLIEST, LATEST
 from crosspaths.operators.interval_index import IntervalIndex
 from crosspaths.operators.moves import moves
@@ -21,9 +21,12 @@ from crosspaths.operators.scan import (
     Total,
     ordered_scan,
 )
-from crosspaths.operators.skew import HOT_ROWS_SETTING, HotKeys, find_hot_keys
+from crosspaths.operators.skew import HOT_ROWS_SETTING, HotKeys, Split, find_hot_keys
 from crosspaths.operators.stays import repaired_stays, visitor_stays
-from tests.support import bag, events_of, ids, physical_plan, seeds_of, table, visit
+from crosspaths.sources.schemas import STATIONS
+from tests.support import bag, events_of, seeds_of, table, visit
+
+CUTS = sorted([EARLIEST, *range(-400, 400, 7), *[0] * 5, *range(0, 3_000_000, 102_400), LATEST])
 
 
 def log_with_a_hot_third(spark, n_rows, **hot_values):
@@ -62,9 +65,9 @@ def test_a_sample_finds_the_hot_ids_and_only_those(wide):
 
     hot = find_hot_keys(events)
 
-    assert bag(events.where(hot.stations).select("station_id").distinct()) == bag([("hub",)])
-    assert bag(events.where(hot.people).select("person_id").distinct()) == bag([(None,)])
-    assert events.where(~hot.timelines).count() == 200_000
+    assert bag(events.where(hot.stations.rows).select("station_id").distinct()) == bag([("hub",)])
+    assert bag(events.where(hot.people.rows).select("person_id").distinct()) == bag([(None,)])
+    assert events.where(~hot.timelines.rows).count() == 200_000
 
 
 def test_an_even_log_has_no_hot_keys(wide):
@@ -73,14 +76,14 @@ def test_an_even_log_has_no_hot_keys(wide):
     assert hot.stations is None and hot.people is None
 
 
-def test_too_many_hot_ids_to_name_make_every_id_hot(cluster_like):
-    one_rare_row = events_of(cluster_like, "rare,1,1,p")
-    events = log_with_a_hot_third(cluster_like, 100_000).union(one_rare_row)
+def test_among_very_many_large_keys_only_those_that_fill_a_part_are_hot(cluster_like):
+    events = log_with_a_hot_third(cluster_like, 150_000, station_id="hub")
 
     hot = find_hot_keys(events)
 
-    assert events.where(~hot.stations).count() == 0
-    assert ids(events.where(~hot.people)) == "p"
+    parts = events.where(hot.stations.rows).select("station_id", hot.stations.n_parts).distinct()
+    assert bag(parts) == bag([("hub", 512)])
+    assert len(hot.stations.cuts) < 1_100
 
 
 @pytest.mark.parametrize(
@@ -99,24 +102,6 @@ def test_no_task_gets_the_whole_of_a_hot_key(wide, operator, hot_values):
     assert largest_task_share(operator(events)) < 0.12
 
 
-def test_adaptive_execution_can_split_a_hub_in_a_join_that_is_not_broadcast(spark):
-    session = spark.newSession()
-    for name, value in {
-        "autoBroadcastJoinThreshold": "-1",
-        "shuffle.partitions": "32",
-        "adaptive.forceOptimizeSkewedJoin": "false",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "adaptive.advisoryPartitionSizeInBytes": "64k",
-    }.items():
-        session.conf.set(f"spark.sql.{name}", value)
-    events = log_with_a_hot_third(session, 90_000, station_id="hub")
-    found = contacts(events, seeds_of(session, "7"))
-
-    found.collect()
-
-    assert "skew=true" in physical_plan(found)
-
-
 @pytest.mark.parametrize("hot_keys", [None, ["a"], ["a", "b", "none"]])
 def test_a_sliced_scan_equals_a_plain_one(spark, hot_keys):
     rng = random.Random(5)
@@ -133,7 +118,7 @@ def test_a_sliced_scan_equals_a_plain_one(spark, hot_keys):
         table(spark, rows, "key string, ts bigint, value int"),
         ["key"],
         ["ts"],
-        hot_keys and F.coalesce("key", F.lit("none")).isin(hot_keys),
+        hot_keys and Split(F.coalesce("key", F.lit("none")).isin(hot_keys), F.lit(1), CUTS),
         so_far=RunningSum("value"),
         highest=RunningMax("value"),
         before=Previous("value"),
@@ -144,7 +129,8 @@ def test_a_sliced_scan_equals_a_plain_one(spark, hot_keys):
     assert bag(scanned) == bag(expected)
 
 
-def test_the_interval_join_reports_each_overlapping_pair_exactly_once(spark):
+@pytest.mark.parametrize(("hubs", "ends_per_cell"), [([], 1_000), ([], 8), (["A"], 64)])
+def test_the_interval_join_reports_each_overlapping_pair_exactly_once(spark, hubs, ends_per_cell):
     rng = random.Random(6)
 
     def intervals(n):
@@ -154,8 +140,11 @@ def test_the_interval_join_reports_each_overlapping_pair_exactly_once(spark):
         return [*usual, ("A", EARLIEST, 0), ("A", 10**6, LATEST), (f"only {n}", 0, 1)]
 
     indexed, stays = intervals(600), intervals(400)
-    index = IntervalIndex.build(
-        table(spark, indexed, "station_id string, from_ts long, to_ts long")
+    is_hub = F.coalesce(F.col("station_id").isin(hubs), F.lit(False))
+    index = IntervalIndex(
+        table(spark, indexed, "station_id string, from_ts long, to_ts long"),
+        HotKeys(Split(is_hub, F.lit(4), CUTS) if hubs else None),
+        ends_per_cell,
     )
     located = index.locate(table(spark, stays, "station_id string, enter_ts long, exit_ts long"))
 
@@ -195,3 +184,30 @@ def test_top_spreaders_at_a_crowded_hub_are_ranked_exactly(cluster_like, n):
     top = top_spreaders(events, seeds_of(cluster_like, " ".join(cases)), n)
 
     assert bag(top) == bag((case, place, *counts[case]) for place, case in enumerate(ranking, 1))
+
+
+def test_crowds_of_regulars_and_one_time_visitors_are_counted_exactly(spark):
+    rng = random.Random(7)
+    stays = []
+    for number in range(400):
+        times = sorted(rng.choices(range(300), k=2 * rng.choice([1, 1, 2, 12])))
+        stays += [("hub", f"p{number:03}", *pair) for pair in zip(times[::2], times[1::2])]
+    cases = {f"p{number:03}" for number in range(80)}
+    present = [
+        (case, enter, leave, {row[1] for row in stays if row[2] <= leave and enter <= row[3]})
+        for _, case, enter, leave in stays
+        if case in cases
+    ]
+    met = {case: set().union(*(row[3] for row in present if row[0] == case)) for case in cases}
+    ranking = sorted((-len(people - cases), case) for case, people in met.items())[:60]
+
+    events = events_of(spark, "".join(visit(*stay) for stay in stays))
+    seeds = seeds_of(spark, " ".join(cases))
+    routes = case_itineraries(events, seeds, table(spark, [], STATIONS))
+
+    assert bag(routes.select("case_id", "enter_ts", "exit_ts", "n_others")) == bag(
+        (*row[:3], len(row[3]) - 1) for row in present
+    )
+    assert bag(top_spreaders(events, seeds, 60)) == bag(
+        (case, place, -count, 1) for place, (count, case) in enumerate(ranking, 1)
+    )

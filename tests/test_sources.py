@@ -229,7 +229,7 @@ class TestStoredTable:
         assert stored.changes().count() == 13
         assert len(list(Path(stored.path).glob("commit=*"))) == 13 + 2
 
-    def test_opening_a_table_reads_the_same_few_records_however_long_its_past(self, open_table, rows):
+    def test_opening_a_table_reads_few_records_however_long_its_past(self, open_table, rows):
         stored = open_table()
         for value in range(7):
             stored.append(f"change-{value}", rows(("a", value)))

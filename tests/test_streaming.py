@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from crosspaths.operators.events import TIMELINE
+from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE
 from crosspaths.sources.schemas import CASE_REPORTS, FEED
 from crosspaths.sources.tables import Tables
 from crosspaths.streaming.alerts import ContactAlerts
 from crosspaths.streaming.colocation import LiveColocation
-from crosspaths.streaming.ingest import FeedIngest
+from crosspaths.streaming.ingest import FeedIngest, route_messages
 from crosspaths.streaming.job import StreamJob, read_inbox
 from crosspaths.streaming.lookback import CaseLookback
 from crosspaths.streaming.presence import CurrentPresence
@@ -143,3 +145,30 @@ def test_ingest_gives_each_route_a_folder_and_keeps_the_text_of_rejects(spark, t
         ]
     )
     assert len(list(tmp_path.glob("store/messages/route=*"))) == 3
+
+
+def test_an_ingest_that_dies_while_writing_a_batch_loses_and_doubles_nothing(
+    spark, awkward_tables, tmp_path
+):
+    deliver_in_disorder(f"{awkward_tables}/presence_feed.parquet", tmp_path / "later")
+    (tmp_path / "inbox").mkdir()
+
+    def take_in(*parts: int) -> FeedIngest:
+        for part in parts:
+            (tmp_path / f"later/{part}.parquet").rename(tmp_path / f"inbox/{part}.parquet")
+        job = FeedIngest(spark, f"{tmp_path}/store")
+        job.catch_up(read_inbox(spark, f"{tmp_path}/inbox", FEED))
+        return job
+
+    def failing_in_one_task(feed):
+        survives = F.assert_true(F.spark_partition_id() != 7, "stopped by the test")
+        return route_messages(feed).where(survives.isNull())
+
+    first_batch = bag(take_in(0).result())
+    with patch("crosspaths.streaming.ingest.route_messages", failing_in_one_task):
+        with pytest.raises(Exception, match="stopped by the test"):
+            take_in(1)
+
+    assert bag(FeedIngest(spark, f"{tmp_path}/store").result()) == first_batch
+    routed = take_in(2).result().select("record_id", "route", *EVENT_COLUMNS)
+    assert bag(routed) == stated("stream_feed_ingest", awkward_tables)
