@@ -181,7 +181,7 @@ def test_stream_takes_in_a_folder_and_asks_for_the_tables_it_needs(spark, small_
 
     assert run("stream", "traffic", *folders) == 1
     assert run("stream", "traffic", *folders, "--tables", small_sample) == 0
-    assert list(tmp_path.glob("store/hours/*/*.parquet"))
+    assert list(tmp_path.glob("store/hours/*/bucket=*/*.parquet"))
 
 
 def test_query_writes_parquet(spark, small_sample, tmp_path):
