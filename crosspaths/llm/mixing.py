@@ -5,28 +5,23 @@ length. Every slot of every output shard then draws a source, which makes a shar
 multinomial. A source's n-th slot gets the block that a pseudorandom permutation puts n-th, so no
 block comes twice before all have come once, and slots and blocks meet in a join on that index.
 
-No step gathers a source in one task, every choice is a hash of the seed, and no Python runs on the
-executors.
+No step gathers a source, or the list of sources, in one place. Every choice is a hash of the seed,
+and no Python runs on the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosspaths.llm.columns import BLANK, WORD, let, row_hash, uniform, whole_row, words
+from crosspaths.llm.columns import BLANK, WORD, or_empty, row_hash, uniform, whole_row
 from crosspaths.llm.offsets import with_offsets
-from crosspaths.sources.scratch import materialize, release
-
-MAX_SOURCES = 10_000
-
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+from crosspaths.llm.source_targets import source_targets
+from crosspaths.operators.joins import join_on, salted_lookup
+from crosspaths.session import shuffle_partitions
+from crosspaths.sources.scratch import materialize, materialize_with_totals, release
 
 _SWAPS = 48
 
@@ -40,24 +35,16 @@ class Layout:
     seed: int = 0
 
 
-@dataclass(frozen=True)
-class Share:
-    """A source, its number of words and the number of words that the mix should take from it."""
-
-    source: Source
-    size: int
-    target: float
-
-
 @dataclass(frozen=True)
 class Mix:
     """The outcome of ``mix_sources``.
 
-    ``pieces`` says what stands where: at word ``offset`` of ``slot`` in ``shard`` come ``length``
-    words of the document ``doc_id``, from its word ``start`` on, in pass ``epoch`` over its source.
+    ``sources`` lists each ``source`` with its ``source_size`` and ``target``. ``pieces`` says what
+    stands where: at word ``offset`` of ``slot`` in ``shard`` come ``length`` words of the document
+    ``doc_id``, from its word ``start`` on, in pass ``epoch`` over its source.
     """
 
-    shares: list[Share]
+    sources: DataFrame
     pieces: DataFrame
     _docs: DataFrame
     _placed: DataFrame
@@ -65,13 +52,11 @@ class Mix:
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id, source, size, source_size, target`` and the words ``taken``."""
         taken = self.pieces.groupBy("key", "origin").agg(F.sum("length").alias("taken"))
-        return self._placed.join(taken, ["key", "origin"], "left").select(
-            F.col("key.doc_id").alias("doc_id"),
-            "source",
-            "size",
-            _of_source([share.size for share in self.shares], "long").alias("source_size"),
-            _of_source([share.target for share in self.shares], "double").alias("target"),
-            F.coalesce("taken", F.lit(0)).alias("taken"),
+        listed = salted_lookup(self._placed, self.sources, ["source"], F.col("key"))
+        return (
+            listed.join(taken, ["key", "origin"], "left")
+            .fillna(0, ["taken"])
+            .select("key.doc_id", "source", "size", "source_size", "target", "taken")
         )
 
     def excerpts(self) -> DataFrame:
@@ -88,15 +73,17 @@ class Mix:
             .groupBy("key", "origin", "epoch", "run", "size")
             .agg(F.min("start").alias("start"), F.sum("length").alias("length"))
         )
-        row = whole_row(self._docs)
-        originals = self._docs.select(_row_key(self._docs).alias("key"), row.alias("row"))
+        docs = self._docs
+        originals = docs.select(_row_key(docs).alias("key"), whole_row(docs).alias("row"))
         spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G{BLANK}*+{WORD}"), 0)
-        part = F.array_join(F.slice(spaced_words, (start + 1).cast("int"), _int("length")), "")
+        taken_words = F.slice(spaced_words, (start + 1).cast("int"), F.col("length").cast("int"))
         text = F.when(F.col("length") == F.col("size"), F.col("row.text")).otherwise(
-            F.regexp_replace(part, f"^{BLANK}+", "")
+            F.regexp_replace(F.array_join(taken_words, ""), f"^{BLANK}+", "")
         )
         return (
-            runs.join(originals.dropDuplicates(["key"]), "key")
+            originals.repartition("key")
+            .dropDuplicates(["key"])
+            .join(runs, "key")
             .select(F.col("row").withField("text", text).alias("row"))
             .select("row.*")
         )
@@ -104,7 +91,7 @@ class Mix:
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights,
+    weight: Column,
     *,
     volume: float = 1.0,
     max_epochs: int = 1,
@@ -112,11 +99,9 @@ def mix_sources(
 ) -> Mix:
     """Mix ``docs(doc_id, source, text)`` into ``volume`` times their number of words.
 
-    ``weights`` maps each source to its weight, or makes that mapping from the list of sources,
-    sorted by code point with null last. A source without a weight is left out. No source is taken
-    more than ``max_epochs`` times, and what it cannot give is shared among the others by weight.
-    Each source gives exactly its target, to the nearest word. More than ``MAX_SOURCES`` sources are
-    an error.
+    ``weight`` is an expression over ``source``, ``source_no`` and ``source_size``, from which
+    ``source_targets`` sets each source's target. No source is taken more than ``max_epochs`` times,
+    and each gives exactly its target, to the nearest word.
 
     The null source is a source like any other. Null and empty texts have no words and are never
     taken, and a long text just spans many blocks. Repeated rows and rows with a null or shared id
@@ -127,51 +112,29 @@ def mix_sources(
         docs.select(
             _row_key(docs).alias("key"),
             F.col("source").cast("string").alias("source"),
-            F.size(words("text")).cast("long").alias("size"),
+            F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size"),
         ),
         "sizes",
     )
-    shares = _shares(sized, weights, volume, max_epochs)
-    sources = F.lit([share.source for share in shares]).cast("array<string>")
-    source_no = F.coalesce(F.array_position(sources, F.col("source")), F.lit(len(shares))) - 1
-    streams = with_offsets(
-        sized.withColumn("source_no", source_no.cast("int")),
-        origin=F.col("size"),
-        order=[F.xxhash64(F.lit(layout.seed), "key.doc_id", "size"), "key"],
-        keys=["source_no"],
-    )
-    placed = materialize(streams, "streams")
+    sources = source_targets(sized, weight, volume, max_epochs)
+    shuffled = [F.xxhash64(F.lit(layout.seed), "key.doc_id", "size"), "key"]
+    placed = materialize(with_offsets(sized, shuffled, ["source"], origin=F.col("size")), "streams")
     release(sized)
 
-    slots = _fill_slots(_draw_counts(docs.sparkSession, shares, layout), shares, layout)
+    # Spark takes the slots for as small as the counts they come from, and would broadcast them.
+    slots = _fill_slots(_draws(sources, layout), layout).hint("merge")
     pieces = (
-        _cut_into_blocks(placed, layout.block_words)
-        .join(slots, ["source_no", "block"])
+        join_on(_cut_into_blocks(placed, layout.block_words), slots, ["source", "block"])
         .withColumn("length", F.least("length", F.col("n_words") - F.col("offset")))
         .where(F.col("length") > 0)
         .withColumn("doc_id", F.col("key.doc_id"))
         .drop("n_words")
     )
-    return Mix(shares, pieces, docs, placed)
-
-
-def capped_targets(
-    sizes: Sequence[int], weights: Sequence[float], volume: float, max_epochs: int
-) -> list[float]:
-    """Share ``volume`` times all sizes by weight, none getting over ``max_epochs`` times its own."""
-    left, weight_left = Fraction(volume) * sum(sizes), sum(map(Fraction, weights))
-    targets = [0.0] * len(sizes)
-    weighted = [at for at, weight in enumerate(weights) if weight > 0]
-    # The sources that run out first come first, so whatever they leave is shared by the rest.
-    for at in sorted(weighted, key=lambda at: sizes[at] / Fraction(weights[at])):
-        weight = Fraction(weights[at])
-        target = min(left * weight / weight_left, max_epochs * sizes[at])
-        targets[at], left, weight_left = float(target), left - target, weight_left - weight
-    return targets
+    return Mix(sources, pieces, docs, placed)
 
 
 def permuted_index(index: Column, n: Column, key: Column) -> Column:
-    """The image of ``index`` under the pseudorandom permutation of 0 to ``n - 1`` that ``key`` picks.
+    """The image of ``index`` under a pseudorandom permutation of 0 to ``n - 1``, picked by ``key``.
 
     This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012), which needs no table and
     works for any ``n``: each step pairs all indexes off, and a coin decides whether a pair swaps.
@@ -184,24 +147,6 @@ def permuted_index(index: Column, n: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAPS)), index.cast("long"), step)
 
 
-def _shares(sized: DataFrame, weights: Weights, volume: float, max_epochs: int) -> list[Share]:
-    totals = (
-        sized.groupBy("source")
-        .agg(F.sum("size").alias("size"))
-        .orderBy(F.asc_nulls_last("source"))
-        .limit(MAX_SOURCES + 1)
-        .collect()
-    )
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    sources, sizes = [row["source"] for row in totals], [row["size"] for row in totals]
-    weight_of = weights(sources) if callable(weights) else weights
-    if min(*weight_of.values(), volume, max_epochs) < 0:
-        raise ValueError("weights, volume and epochs cannot be negative")
-    in_order = [weight_of.get(source, 0) for source in sources]
-    return list(map(Share, sources, sizes, capped_targets(sizes, in_order, volume, max_epochs)))
-
-
 def _cut_into_blocks(placed: DataFrame, block_words: int) -> DataFrame:
     """A row for each block of a source's stream that each document reaches into."""
     origin, end = F.col("origin"), F.col("origin") + F.col("size")
@@ -221,95 +166,100 @@ def _cut_into_blocks(placed: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _draw_counts(spark: SparkSession, shares: Sequence[Share], layout: Layout) -> DataFrame:
-    """Per shard and source, the range ``first <= draw < stop`` of the source's slots there.
+def _draws(sources: DataFrame, layout: Layout) -> DataFrame:
+    """A row per slot: its ``shard``, its source, and which ``draw`` of that source it is.
 
-    Independent draws miss each quota by about its square root. A source's draws beyond its quota
-    lapse, and one closing shard makes up for the sources that fell short.
+    Independent draws miss each source's quota of blocks by about its square root. Draws beyond the
+    quota lapse, and a few closing shards make up for the sources that fell short.
     """
-    quotas = [_blocks_needed(share, layout.block_words) for share in shares]
-    n_slots = sum(quotas)
-    ticket = F.floor(uniform(F.lit(layout.seed), "id") * n_slots)
-    drawn = (
-        spark.range(n_slots)
-        .groupBy(
-            _div(F.col("id"), layout.shard_blocks).alias("shard"),
-            let(ticket, lambda drawn: _bisect(list(accumulate(quotas)), drawn)).alias("source_no"),
-        )
-        .count()
+    quota = F.col("quota")
+    wanted = sources.withColumn("quota", _blocks_needed(layout.block_words)).where(quota > 0)
+    urn, totals = materialize_with_totals(
+        with_offsets(wanted, ["source_no"], first_ticket=quota),
+        "urn",
+        n_sources=F.count("*"),
+        n_slots=F.coalesce(F.sum(quota), F.lit(0)),
     )
-    quota = _of_source(quotas, "long")
-    closing = (
-        spark.range(len(shares), numPartitions=1)
-        .select(_int("id").alias("source_no"))
-        .withColumns({"shard": F.lit(-(-n_slots // layout.shard_blocks)), "count": quota})
+    n_shards = -(-totals["n_slots"] // layout.shard_blocks)
+    closing = urn.withColumns({"shard": F.lit(n_shards), "count": quota})
+    counts = _multinomial_counts(urn, layout, **totals).unionByName(closing)
+
+    first, stop, is_closing = F.col("first"), F.col("stop"), F.col("shard") == n_shards
+    ranges, missing = materialize_with_totals(
+        with_offsets(counts, ["shard"], ["source_no"], first=F.col("count"))
+        .withColumn("stop", F.least(first + F.col("count"), quota))
+        .where(first < stop),
+        "draws",
+        n_slots=F.coalesce(F.sum(F.when(is_closing, stop - first)), F.lit(1)),
     )
-    so_far = F.sum("count").over(Window.partitionBy("source_no").orderBy("shard"))
+    n_closing = -(-missing["n_slots"] // layout.shard_blocks)
+    closing_no = F.pmod(F.xxhash64(F.lit(layout.seed), "source_no", "draw"), F.lit(n_closing))
     return (
-        drawn.unionByName(closing)
-        .withColumns({"first": so_far - F.col("count"), "stop": F.least(so_far, quota)})
-        .where(F.col("first") < F.col("stop"))
+        ranges.repartition(shuffle_partitions(ranges), "shard", "source_no")
+        .withColumn("draw", F.explode(F.sequence(first, stop - 1)))
+        .withColumn("shard", F.col("shard") + F.when(is_closing, closing_no).otherwise(0))
     )
 
 
-def _fill_slots(counts: DataFrame, shares: Sequence[Share], layout: Layout) -> DataFrame:
+def _multinomial_counts(urn: DataFrame, layout: Layout, n_sources: int, n_slots: int) -> DataFrame:
+    """How many slots of each shard drew each source, which holds a ticket per block of its quota.
+
+    The tickets are cut into at least as many ranges as there are sources. A slot is joined to the
+    sources in its ticket's range, which are two on average.
+    """
+    width = max(n_slots // max(n_sources, 4 * shuffle_partitions(urn)), 1)
+    first, last = F.col("first_ticket"), F.col("first_ticket") + F.col("quota") - 1
+    holders = urn.withColumn("range", F.explode(F.sequence(_div(first, width), _div(last, width))))
+    return (
+        urn.sparkSession.range(n_slots)
+        .withColumn("ticket", F.floor(uniform(F.lit(layout.seed), "id") * n_slots))
+        .withColumn("range", _div(F.col("ticket"), width))
+        .join(holders, "range")
+        .where(F.col("ticket").between(first, last))
+        .groupBy(_div(F.col("id"), layout.shard_blocks).alias("shard"), *urn.columns)
+        .count()
+    )
+
+
+def _fill_slots(draws: DataFrame, layout: Layout) -> DataFrame:
     """Per slot, the block that fills it and how many of its words are still wanted.
 
-    A stream's last block is short. It closes each pass, so that the words before any draw are known.
+    A stream's last block is short. It closes each pass, so the words before any draw are known.
     """
-    draw, epoch, turn = F.col("draw"), F.col("epoch"), F.col("turn")
-    size = _of_source([share.size for share in shares], "long")
-    wanted = _of_source([round(share.target) for share in shares], "long")
-    n_full = _div(size, layout.block_words)
-    n_blocks = _div(size + (layout.block_words - 1), layout.block_words)
+    draw, epoch, turn, size = map(F.col, ("draw", "epoch", "turn", "source_size"))
+    n_full, n_blocks = _div(size, layout.block_words), _div_up(size, layout.block_words)
     seed = F.lit(layout.seed)
+    shuffled = permuted_index(turn, F.col("n_full"), F.col("pass_key"))
     in_shard = Window.partitionBy("shard").orderBy(
         F.xxhash64(seed, "source_no", draw), "source_no", draw
     )
-    shuffled = permuted_index(turn, F.col("n_full"), F.col("pass_key"))
     return (
-        counts.repartition("shard")
-        .withColumn("draw", F.explode(F.sequence("first", F.col("stop") - 1)))
-        .withColumns({"epoch": _div(draw, n_blocks), "turn": draw % n_blocks, "n_full": n_full})
-        .withColumn("pass_key", F.xxhash64(seed, "source_no", epoch))
-        .select(
-            "shard",
-            (F.row_number().over(in_shard) - 1).alias("slot"),
-            "source_no",
-            "epoch",
-            F.when(turn < F.col("n_full"), shuffled).otherwise(turn).alias("block"),
-            (wanted - epoch * size - turn * layout.block_words).alias("n_words"),
-        )
+        draws.withColumns({"epoch": _div(draw, n_blocks), "turn": draw % n_blocks})
+        .withColumns({"n_full": n_full, "pass_key": F.xxhash64(seed, "source_no", epoch)})
+        .withColumn("block", F.when(turn < F.col("n_full"), shuffled).otherwise(turn))
+        .withColumn("n_words", _words_wanted() - epoch * size - turn * layout.block_words)
+        .withColumn("slot", F.row_number().over(in_shard) - 1)
+        .select("shard", "slot", "source", "epoch", "block", "n_words")
     )
 
 
-def _blocks_needed(share: Share, block_words: int) -> int:
-    passes, rest = divmod(round(share.target), max(share.size, 1))
-    return passes * -(-share.size // block_words) + -(-rest // block_words)
-
+def _words_wanted() -> Column:
+    return F.rint("target").cast("long")
 
-def _bisect(bounds: list[int], value: Column) -> Column:
-    """How many of the ascending ``bounds`` are at most ``value``."""
-    table = F.lit(bounds).cast("array<long>")
-    strides = [1 << bit for bit in range(len(bounds).bit_length(), -1, -1)]
 
-    def step(found: Column, stride: Column) -> Column:
-        return F.when(F.get(table, found + stride - 1) <= value, found + stride).otherwise(found)
-
-    return F.aggregate(F.lit(strides), F.lit(0), step)
+def _blocks_needed(block_words: int) -> Column:
+    size = F.greatest("source_size", F.lit(1))
+    passes, rest = _div(_words_wanted(), size), _words_wanted() % size
+    return passes * _div_up(size, block_words) + _div_up(rest, block_words)
 
 
 def _row_key(docs: DataFrame) -> Column:
     return F.struct("doc_id", row_hash(docs).alias("row_hash"))
 
 
-def _of_source(values: list, kind: str) -> Column:
-    return F.lit(values).cast(f"array<{kind}>")[F.col("source_no")]
-
-
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _int(name: str) -> Column:
-    return F.col(name).cast("int")
+def _div_up(dividend: Column, divisor: int) -> Column:
+    return _div(dividend + (divisor - 1), divisor)

@@ -7,13 +7,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosspaths.llm.jaccard_join import JaccardJoin
-from crosspaths.llm.mixing import Mix, Source, mix_sources
+from crosspaths.llm.mixing import Mix, mix_sources
 from crosspaths.llm.packing import pack_examples
 from crosspaths.llm.pseudonyms import pseudonymize
 from crosspaths.llm.quality import keep_good_documents, tune_cascade
@@ -78,8 +77,9 @@ def run_stages(
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, with no source taken more than twice."""
-    return mix_sources(docs, _rotating_weights, volume=1.5, max_epochs=2)
+    """One and a half times the corpus: sources weigh 3, 1, 2 in turn, and none comes over twice."""
+    weight = F.get(F.lit([3, 1, 2]), (F.col("source_no") % 3).cast("int"))
+    return mix_sources(docs, weight, volume=1.5, max_epochs=2)
 
 
 def standard_tokenizer(spark: SparkSession) -> SharedTokenizer:
@@ -95,10 +95,6 @@ def pseudonym_secret(spark: SparkSession) -> str:
     return "not a secret"
 
 
-def _rotating_weights(sources: list[Source]) -> dict[Source, float]:
-    return dict(zip(sources, cycle((3, 1, 2))))
-
-
 def _with_true_length(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date, where there is such a column and a text."""
     if "n_chars" not in docs.columns:

@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crosspaths.llm import mixing
-from crosspaths.llm.mixing import Layout, capped_targets, mix_sources, permuted_index
+from crosspaths.llm.mixing import Layout, mix_sources, permuted_index
+from crosspaths.llm.source_targets import source_targets, weights_by_name
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
-from tests.support import bag
+from tests.support import bag, table
 
 WEIGHTS = {"hot": 1, "mid": 3, "tiny": 3, None: 2}
 LAYOUT = Layout(block_words=16, shard_blocks=100)
@@ -25,7 +25,17 @@ def corpus():
 
 def mixed(spark, partitions=3, layout=LAYOUT):
     docs = with_clashing_columns(documents(spark, corpus(), partitions))
-    return mix_sources(docs, WEIGHTS, volume=0.6, max_epochs=2, layout=layout)
+    return mix_sources(docs, weights_by_name(WEIGHTS), volume=0.6, max_epochs=2, layout=layout)
+
+
+def reshared_targets(sizes, weights):
+    """One and a half times all sizes, capped at twice each size and shared again until all fit."""
+    caps, weights, is_capped = 2.0 * np.array(sizes), np.array(weights), np.zeros(len(sizes), bool)
+    while True:
+        level = (0.75 * caps.sum() - caps[is_capped].sum()) / weights[~is_capped].sum()
+        if not (level * weights > caps)[~is_capped].any():
+            return np.where(is_capped, caps, level * weights)
+        is_capped |= level * weights > caps
 
 
 @pytest.mark.parametrize(
@@ -37,8 +47,12 @@ def mixed(spark, partitions=3, layout=LAYOUT):
         ([], [], []),
     ],
 )
-def test_what_a_capped_source_cannot_give_is_shared_again(sizes, weights, expected):
-    assert capped_targets(sizes, weights, volume=1.5, max_epochs=2) == expected
+def test_what_a_capped_source_cannot_give_is_shared_again(spark, sizes, weights, expected):
+    sized = table(spark, zip("abc", sizes), "source string, size long")
+
+    targets = source_targets(sized, weights_by_name(dict(zip("abc", weights))), 1.5, max_epochs=2)
+
+    assert [row["target"] for row in sorted(targets.collect())] == expected
 
 
 def test_each_source_gives_its_target_and_no_word_twice_before_all_once(spark, cluster_like):
@@ -52,7 +66,8 @@ def test_each_source_gives_its_target_and_no_word_twice_before_all_once(spark, c
         passes = own[0]["target"] / own[0]["source_size"]
         assert sum(row["size"] for row in own) == own[0]["source_size"]
         assert sum(row["taken"] for row in own) == round(own[0]["target"])
-        assert all(passes // 1 * r["size"] <= r["taken"] <= -(-passes // 1) * r["size"] for r in own)
+        fewest, most = np.floor(passes), np.ceil(passes)
+        assert all(fewest * row["size"] <= row["taken"] <= most * row["size"] for row in own)
     assert bag(mixed(cluster_like, partitions=7).usage()) == bag(usage)
 
 
@@ -64,8 +79,9 @@ def test_shards_hold_whole_blocks_in_multinomial_numbers(spark):
     lengths = Counter(sum(piece["length"] for piece in pieces) for pieces in slots.values())
     assert max(lengths) == 16 and lengths[16] >= len(slots) - 2 * len(WEIGHTS)
     for pieces in slots.values():
-        assert [p["offset"] for p in pieces] == [0, *(p["offset"] + p["length"] for p in pieces[:-1])]
-    from_mid = Counter(shard for (shard, _), pieces in slots.items() if pieces[0]["source"] == "mid")
+        ends = [piece["offset"] + piece["length"] for piece in pieces]
+        assert [piece["offset"] for piece in pieces] == [0, *ends[:-1]]
+    from_mid = Counter(shard for (shard, _), held in slots.items() if held[0]["source"] == "mid")
     counts = [from_mid[shard] for shard in range(20)]
     assert all((shard, 99) in slots for shard in range(20))
     assert np.mean(counts) == pytest.approx(50, abs=4) and 2.5 < np.std(counts) < 8
@@ -100,11 +116,21 @@ def test_indexes_are_permuted_for_any_count_and_differently_by_key(spark):
     assert np.abs(np.corrcoef(np.array(rows[-1_000:])[:, 1:].T) - np.eye(3)).max() < 0.1
 
 
-def test_too_many_sources_and_negative_weights_are_refused(spark, monkeypatch):
-    docs = documents(spark, corpus()[:20])
+def test_tens_of_thousands_of_sources_all_give_their_targets_in_shards_of_usual_size(spark):
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"),
+        F.format_string("site %05d", "id").alias("source"),
+        F.repeat(F.lit("word "), (F.col("id") % 40).cast("int")).alias("text"),
+    )
+
+    mix = mix_sources(docs, 1 + F.col("source_no") % 7, volume=1.5, max_epochs=2, layout=LAYOUT)
+
+    usage = mix.usage().toArrow().sort_by("doc_id").to_pandas()
+    assert np.allclose(usage.target, reshared_targets(usage["size"], 1 + usage.doc_id % 7))
+    assert (usage.taken - usage.target).abs().max() <= 0.5
+    assert mix.pieces.agg(F.max("slot")).first()[0] < 1.5 * LAYOUT.shard_blocks
+
 
+def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
-        mix_sources(docs, {"hot": -1})
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="sources"):
-        mix_sources(docs, WEIGHTS)
+        mix_sources(documents(spark, corpus()[:20]), weights_by_name({"hot": -1}))

@@ -15,7 +15,6 @@ import pytest
 
 import corpus_pipeline
 from crosspaths.llm import queries, stages
-from crosspaths.llm.mixing import capped_targets
 from crosspaths.sources.scratch import scratch_scope
 from tests.llm.corpora import (
     documents,
@@ -27,6 +26,8 @@ from tests.llm.corpora import (
     words_of,
 )
 from tests.llm.test_jaccard_join import brute_force_classes
+from tests.llm.test_mixing import reshared_targets
+from tests.llm.test_pseudonyms import passes_luhn
 from tests.llm.test_quality import counted
 from tests.support import bag, physical_plan, recorded_plans
 
@@ -70,7 +71,8 @@ def outcomes(spark, medium_sample):
 @pytest.fixture(scope="module")
 def result(outcomes, medium_sample):
     """A query's rows beside those of the documents and labels that they are about."""
-    docs, labels = (pd.read_parquet(f"{medium_sample}/{n}.parquet") for n in ("documents", "labels"))
+    docs = pd.read_parquet(f"{medium_sample}/documents.parquet")
+    labels = pd.read_parquet(f"{medium_sample}/labels.parquet")
     known = docs.merge(labels, how="left").sort_values("doc_id")
     return lambda query: known.merge(outcomes[query][0].to_pandas(), how="left")
 
@@ -97,9 +99,10 @@ def test_no_plan_pairs_all_rows_and_four_need_no_python(outcomes):
             assert not any(name in plans for name in ("Python", "Pandas", "Arrow", "ExistingRDD"))
 
 
-def test_empty_tables_give_empty_results_with_the_same_columns(spark, outcomes, medium_sample, tmp_path):
+def test_empty_tables_give_no_rows_but_the_same_columns(spark, outcomes, medium_sample, tmp_path):
     for name in TABLES:
-        pq.write_table(pq.read_table(f"{medium_sample}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+        file = f"{name}.parquet"
+        pq.write_table(pq.read_table(f"{medium_sample}/{file}")[:0], tmp_path / file)
 
     for query, (rows, _) in run_all(spark, str(tmp_path)).items():
         assert (len(rows), rows.column_names) == (0, outcomes[query][0].column_names)
@@ -142,7 +145,7 @@ def test_packed_and_stored_tokens_are_those_of_the_library(result):
     assert stored.n_tokens.tolist() == [len(own) + 1 for own in ids.values()]
     assert stored.start.equals(stored.n_tokens.cumsum() - stored.n_tokens)
     assert pieces.ids_crc32.tolist() == [
-        crc([*ids[row.doc_id], 1][row.start : row.start + row.length]) for row in pieces.itertuples()
+        crc([*ids[row.doc_id], 1][row.start :][: row.length]) for row in pieces.itertuples()
     ]
     lengths = pieces.groupby("sequence_id").length.sum()
     assert lengths.sum() == stored.n_tokens.sum()
@@ -168,12 +171,14 @@ def test_held_out_languages_are_recognised(result):
 def test_no_personal_value_of_the_sample_survives_and_other_texts_stay(outcomes, medium_sample):
     before = pd.read_parquet(f"{medium_sample}/documents.parquet").set_index("doc_id").text
     after = outcomes[queries.pseudonymized_documents][0].to_pandas().set_index("doc_id").text
-    personal = before.str.findall(r"[\w.]+@|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\d+\.\d+\.\d+\.\d+")
+    pattern = r'[\w.]+@|\(\d{3}\) \d{3}-\d{4}|\b[1-9]\d{15}\b|\d+\.\d+\.\d+\.\d+|"\w{40}"'
+    candidates = before.str.findall(pattern)
 
-    assert personal.str.len().sum() > 50
-    for doc_id, values in personal.items():
-        assert not any(value in after[doc_id] for value in values)
-        assert values or after[doc_id] == before[doc_id]
+    assert candidates.str.len().sum() > 50
+    for doc_id, values in candidates.items():
+        no_cards = [value for value in values if value.isdigit() and not passes_luhn(value)]
+        assert [value for value in values if value in after[doc_id]] == no_cards
+        assert (after[doc_id] == before[doc_id]) == (values == no_cards)
 
 
 def test_the_standard_mix_takes_its_targets(result):
@@ -181,7 +186,7 @@ def test_the_standard_mix_takes_its_targets(result):
     sources = rows.groupby("source").agg({"size": "sum", "taken": "sum", "target": "max"})
     weights = [weight for weight, _ in zip(cycle((3, 1, 2)), sources.index)]
 
-    assert sources.target.tolist() == capped_targets(sources["size"].tolist(), weights, 1.5, 2)
+    assert np.allclose(sources.target, reshared_targets(sources["size"], weights), rtol=1e-14)
     assert sources.target.sum() == pytest.approx(1.5 * rows["size"].sum())
     assert (sources.taken - sources.target).abs().max() <= 0.5
     assert (rows.taken <= 2 * rows["size"]).all()
@@ -192,11 +197,13 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, tmp_path):
     private = prose(200, "private") + " 4111111111111111"
     rows = [(at, prose(100 + at, at), None, "abc"[at % 3]) for at in range(60)]
     rows += [(100, private, None, "a"), (101, private), (102, edited(private, 1, 1))]
-    docs = with_clashing_columns(documents(spark, [*rows, (103, prose(99, 103).upper()), *odd_rows()]))
+    rows += [(103, prose(99, 103).upper()), *odd_rows()]
+    docs = with_clashing_columns(documents(spark, rows))
 
     packed = stages.run_stages(corpus_pipeline.STAGES, docs, "", str(tmp_path)).collect()
 
-    good, unique, masked, mixed = (pq.read_table(path).to_pylist() for path in sorted(tmp_path.glob("[1-4]-*")))
+    folders = sorted(tmp_path.glob("[1-4]-*"))
+    good, unique, masked, mixed = (pq.read_table(path).to_pylist() for path in folders)
     survivors = [*range(60), 100, 9_003, 9_004, 9_005, 9_005, None]
     assert all(list(stage[0]) == docs.columns for stage in (good, unique, masked, mixed))
     assert Counter(row["doc_id"] for row in good) == Counter([*survivors, 101, 102, 9_004])
@@ -205,6 +212,7 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, tmp_path):
     n_words = [sum(len(words_of(row["text"])) for row in stage) for stage in (masked, mixed)]
     assert n_words[1] == pytest.approx(1.5 * n_words[0], abs=2)
     assert all(row["n_chars"] == len(row["text"]) for row in mixed)
-    assert Counter(token for row in packed for token in np.frombuffer(row["ids"], "<u4")) == Counter(
+    packed_ids = np.frombuffer(b"".join(row["ids"] for row in packed), "<u4")
+    assert Counter(packed_ids.tolist()) == Counter(
         token for row in mixed for token in [*plain_ids(row["text"]), stages.PACKED_END_ID]
     )
