@@ -68,7 +68,8 @@ def top_inner_products(
 
     def side(n_rows: int) -> int:
         """Rows per tile side: as many as fit, unless that would leave tasks idle."""
-        return max(min(tile_values // width, -(-n_rows // math.isqrt(shuffle_partitions(asked)))), 1)
+        even_share = -(-n_rows // math.isqrt(shuffle_partitions(asked)))
+        return max(min(tile_values // width, even_share), 1)
 
     shard_rows, n_blocks = max(side(n_candidates), 2 * k), max(-(-n_queries // side(n_queries)), 1)
     by_length = with_offsets(offered, [F.desc("norm"), "vec_id"], place=F.lit(1))
@@ -86,17 +87,20 @@ def top_inner_products(
         )
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
-    def search(visits: DataFrame) -> DataFrame:
-        tiles = visits.select("block", "shard").distinct()
-        return (
-            visits.groupBy("block", "shard")
-            .cogroup(shards.join(tiles.toDF("visitor", "shard"), "shard").groupBy("visitor", "shard"))
-            .applyInArrow(search_tile, "query_id long, vec_id long, score long")
-        )
+    def search(visits: DataFrame, hosts: DataFrame) -> DataFrame:
+        tile, n_tasks = ["block", "shard"], shuffle_partitions(asked)
+        sides = [rows.repartition(n_tasks, *tile).groupBy(*tile) for rows in (visits, hosts)]
+        schema = "query_id long, vec_id long, score long"
+        return sides[0].cogroup(sides[1]).applyInArrow(search_tile, schema)
 
     opening = blocks.withColumns({"shard": F.lit(0).cast("long"), "floor": F.lit(NO_FLOOR)})
-    first = materialize(search(opening), "first-matches")
-    later = search(_later_visits(blocks, first, shards, k, shard_rows, n_candidates))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1).cast("long")))
+    longest = shards.where(F.col("shard") == 0).repartition(shuffle_partitions(shards))
+    first = materialize(search(opening, longest.withColumn("block", every_block)), "first-matches")
+
+    visits = _later_visits(blocks, first, shards, k, shard_rows, n_candidates)
+    tiles = visits.select(F.col("block").alias("visitor"), "shard").distinct()
+    later = search(visits, shards.join(tiles, "shard").withColumnRenamed("visitor", "block"))
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         first.unionByName(later)
@@ -120,7 +124,7 @@ def _prepare(vectors: DataFrame) -> tuple[DataFrame, int, int]:
     vector = F.col("vector").cast("array<long>")
     squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable, totals = materialize_with_totals(
-        vectors.where(F.col("vec_id").isNotNull() & F.forall(vector, lambda x: x.isNotNull())).select(
+        vectors.where(F.col("vec_id").isNotNull() & F.forall(vector, F.isnotnull)).select(
             F.col("vec_id").cast("long"), vector.alias("vector"), F.sqrt(squares).alias("norm")
         ),
         "vectors",
