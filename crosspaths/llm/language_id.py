@@ -51,11 +51,13 @@ class Features:
         owners = np.repeat(np.arange(len(words), dtype=np.int32), lengths + 1)
         for start in range(0, len(owners), _CHARACTERS_AT_ONCE):
             owner = owners[start : start + _CHARACTERS_AT_ONCE]
-            hashes, unbroken = np.zeros(len(owner), np.uint64), np.ones(len(owner), bool)
+            hashes = np.full(len(owner), _MULTIPLIER)
+            unbroken, has_letter = np.ones(len(owner), bool), np.zeros(len(owner), bool)
             for shift in range(self.max_order):
                 last = letters[start + shift :][: len(owner)]
                 hashes = (hashes + last) * _MULTIPLIER
-                wanted = unbroken & (hashes != 0)
+                has_letter |= last != 0
+                wanted = unbroken & has_letter
                 yield owner[wanted], (hashes[wanted] >> np.uint64(64 - self.bits)).astype(np.intp)
                 if shift:
                     unbroken &= last != 0
