@@ -29,18 +29,26 @@ class Classifier:
 
 
 def fit_classifier(
-    stems: list[str], hits: Hits, labels: np.ndarray, weights: np.ndarray, penalty: float
+    stems: list[str],
+    n_listed: int,
+    hits: Hits,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    penalty: float,
 ) -> Classifier:
     """Minimize weighted cross-entropy plus an L2 ``penalty``, by damped Newton steps.
 
-    One clean text without any stem is imagined as well, so that no evidence means not toxic.
+    The first ``n_listed`` stems come from the lexicons and have a part of their weight in common,
+    so a term that few texts show still counts like the others. One clean text without any stem is
+    imagined as well, so that no evidence means not toxic.
     """
     n_stems = len(stems)
     # All texts without any of the stems look the same, and share the last row.
     telling, row_no = np.unique(hits.text_no, return_inverse=True)
-    features = np.zeros((len(telling) + 1, 2 * n_stems + 1))
+    features = np.zeros((len(telling) + 1, 2 * n_stems + 2))
     features[row_no, hits.stem_no] = 1
     features[row_no, n_stems + hits.stem_no] = hits.strength
+    features[:, -2] = features[:, n_stems : n_stems + n_listed].sum(axis=1)
     features[:, -1] = 1
 
     weights = weights * len(weights) / max(weights.sum(), 1)
@@ -66,7 +74,9 @@ def fit_classifier(
             step /= 2
         coefficients -= step
         if before - loss(coefficients) <= _TOLERANCE * before:
-            return Classifier(stems, *np.split(coefficients[:-1], 2), float(coefficients[-1]))
+            by_presence, by_strength = np.split(coefficients[:-2], 2)
+            by_strength[:n_listed] += coefficients[-2]
+            return Classifier(stems, by_presence, by_strength, float(coefficients[-1]))
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:

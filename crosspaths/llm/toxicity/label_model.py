@@ -1,9 +1,9 @@
 """A generative model of how voters fire, which turns their ballots into probabilities of toxicity.
 
-The class is hidden. Given the class, each voter depends on at most one other, along the tree of the
+The class is hidden. Given the class, each voter depends on at most one other, along a forest of the
 strongest correlations (Chow and Liu, 1968), so voters that echo each other are not counted twice.
-Tree and firing rates are estimated together by expectation-maximization from the number of texts
-with each ballot. Known labels help where there are any, but none are needed.
+The firing rates are estimated by expectation-maximization from the number of texts with each
+ballot. Known labels help where there are any, but none are needed.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 
 # Each class starts with this many imagined texts, which keeps rates away from 0 and 1.
 _PRIOR_TEXTS = 0.1
+_FIRST_ODDS_PER_VOTE = 50.0
 _TOLERANCE = 1e-7
 
 
@@ -23,7 +24,7 @@ class LabelModel:
     """What was estimated about the voters, in their order.
 
     ``rates[c, v, p]`` is the chance that voter ``v`` fires on a text of class ``c`` when its parent
-    fired (``p`` is 1) or did not. The first voter is its own parent and depends on nobody.
+    fired (``p`` is 1) or did not. A voter that depends on nobody is its own parent.
     ``accuracies`` says how often each voter is right when it fires, and ``correlations`` how each
     two go together within a class.
     """
@@ -52,15 +53,22 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to ``n_texts`` per combination of ballot and label, where an unknown label is NaN.
 
-    The search starts from a majority vote and goes on until the likelihood stops rising.
+    The search starts from a majority vote, with some doubt left since a firing rate of zero could
+    never move again, and goes on until the likelihood stops rising. The forest is always chosen
+    with each text in its likelier class only. Within blurred classes all voters seem correlated,
+    and the forest would take over the agreement that the hidden class has to explain.
     """
     fired, polarity = _unpack(ballots, len(says_toxic)), np.where(says_toxic, 1, -1)
     is_known = ~np.isnan(labels)
-    belief = np.where(fired @ polarity > 0, 1.0, 0.0)
+
+    def estimate(belief: np.ndarray, parents: np.ndarray | None = None) -> LabelModel:
+        belief = np.where(is_known, labels, belief)
+        return _estimate(fired, np.stack([1 - belief, belief]) * n_texts, says_toxic, parents)
+
+    belief = 1 / (1 + _FIRST_ODDS_PER_VOTE ** (0.5 - fired @ polarity))
     best = -np.inf
     while True:
-        belief = np.where(is_known, labels, belief)
-        model = _estimate(fired, np.stack([1 - belief, belief]) * n_texts, says_toxic)
+        model = estimate(belief, estimate(belief.round()).parents)
         clean, toxic = model.log_joint(ballots)
         as_labelled = np.where(labels > 0, toxic, clean)
         observed = np.where(is_known, as_labelled, np.logaddexp(clean, toxic))
@@ -74,8 +82,10 @@ def _unpack(ballots: np.ndarray, n_voters: int) -> np.ndarray:
     return (ballots[:, None] >> np.arange(n_voters)) & 1
 
 
-def _estimate(fired: np.ndarray, weights: np.ndarray, says_toxic: Sequence[bool]) -> LabelModel:
-    """The best model for ballots that belong to each class with the given ``weights``."""
+def _estimate(
+    fired: np.ndarray, weights: np.ndarray, says_toxic: Sequence[bool], parents: np.ndarray | None
+) -> LabelModel:
+    """The best model, with any given ``parents``, for ballots with these ``weights`` per class."""
     states = np.stack([1 - fired, fired]).astype(float)
     # pairs[c, a, b, u, v]: texts of class c on which voter u is in state a and voter v in state b.
     pairs = np.array(
@@ -91,11 +101,14 @@ def _estimate(fired: np.ndarray, weights: np.ndarray, says_toxic: Sequence[bool]
     if_independent = np.einsum("cau,cbv->cabuv", margins, margins)
     pairs += _PRIOR_TEXTS * if_independent
     joint = pairs / totals[:, None, None, None, None]
-    parents = _strongest_tree((pairs * np.log(joint / if_independent)).sum(axis=(0, 1, 2)))
+    if parents is None:
+        information = (pairs * np.log(joint / if_independent)).sum(axis=(0, 1, 2))
+        parents = _strongest_forest(information, np.log1p(totals.sum()))
 
     with_parent = pairs[:, :, :, parents, np.arange(len(parents))]
     rates = (with_parent[:, :, 1] / with_parent.sum(axis=2)).transpose(0, 2, 1)
-    rates[:, 0, :] = alone[:, :1]
+    is_root = parents == np.arange(len(parents))
+    rates[:, is_root] = alone[:, is_root, None]
 
     covariance = np.tensordot(totals, joint[:, 1, 1] - if_independent[:, 1, 1], 1)
     spread = np.sqrt(totals @ (alone * (1 - alone)))
@@ -109,12 +122,13 @@ def _estimate(fired: np.ndarray, weights: np.ndarray, says_toxic: Sequence[bool]
     )
 
 
-def _strongest_tree(information: np.ndarray) -> np.ndarray:
-    """Each voter's parent in a maximum spanning tree that grows from the first."""
+def _strongest_forest(information: np.ndarray, by_chance: float) -> np.ndarray:
+    """Each voter's parent in a maximum spanning tree, less the links that chance could explain."""
     parents = np.zeros(len(information), int)
     inside = np.arange(len(information)) == 0
     while not inside.all():
         crossing = np.where(inside[:, None] & ~inside, information, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        parents[child] = parent if information[parent, child] > by_chance else child
+        inside[child] = True
     return parents

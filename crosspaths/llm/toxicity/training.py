@@ -101,8 +101,9 @@ def train_toxicity_model(
 
     sample = Sample.draw(hashed, posteriors, "text_hash", bounds.texts_per_class)
     further = sample.telling_stems(bounds.further_stems, _LEXICON_LIFT, _LEXICON_GAIN)
-    stems = sorted({*all_stems(lexicons), *further})
-    classifier = fit_classifier(stems, *sample.collect_hits(stems), penalty)
+    listed = all_stems(lexicons)
+    stems = listed + sorted(set(further) - set(listed))
+    classifier = fit_classifier(stems, len(listed), *sample.collect_hits(stems), penalty)
     release(known, examples.texts, voted, sample.texts)
     return ToxicityModel(lexicons, voters, label_model, classifier)
 
