@@ -18,14 +18,18 @@ Batches = Iterable[pa.RecordBatch]
 
 BLOCK_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BULKY_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from where the application found it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, and have Spark send them batches of a block's size.
 
-    That suffices on one machine or a shared file system. Elsewhere, ship it with ``--py-files``.
+    They look for the library where the application found it. That suffices on one machine or a
+    shared file system; elsewhere, ship it with ``--py-files``. A session's own batch size is kept.
     """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
     root = str(Path(crosspaths.__file__).resolve().parents[1])
     environment = spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
@@ -40,17 +44,23 @@ def map_blocks(
     max_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Apply ``work`` to blocks of a few megabytes of ``rows``, whose texts are never null."""
-    share_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(work, blocks(batches, max_bytes)), schema)
 
 
 def blocks(batches: Batches, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slice batches by the size of their texts and binaries. No row is ever cut."""
+    """Slice batches evenly, to about ``max_bytes`` of texts and binaries. No row is ever cut.
+
+    A worker outlives its tasks, so the memory that a block needed goes back to the system.
+    """
     for batch in batches:
         bulky = (column for column in batch.columns if column.type in _BULKY_TYPES)
         sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in bulky)
-        for run in bounded_runs(sizes, max_bytes):
+        n_blocks = max(round(sizes.sum() / max_bytes), 1)
+        for run in bounded_runs(sizes, sizes.sum() / n_blocks):
             yield batch[run]
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:

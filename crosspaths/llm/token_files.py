@@ -104,7 +104,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 content = stream.read()
             yield from decode_shard(content, code.value, entry["first_token"])
 
-    arrow.share_library(spark)
+    arrow.prepare_workers(spark)
     index = spark.read.parquet(f"{folder}/index")
     return index.repartition(shuffle_partitions(index)).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids binary"

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from crosspaths.llm.batches import binary_rows, bounded_runs, flat_values, offsets_of
 
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 32 << 20
 _WORDS_PER_RUN, _BYTES_PER_CALL = 256, 1 << 18
 
 # Bytes that cannot begin a white-space character in UTF-8.

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosspaths.llm.batches import Batches, share_library
+from crosspaths.llm.batches import Batches, prepare_workers
 from crosspaths.llm.offsets import with_offsets
 from crosspaths.llm.vector_scan import NO_FLOOR, SLACK, Vectors, best_matches, padded
 from crosspaths.session import shuffle_partitions
@@ -60,7 +60,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    share_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     asked, n_queries, query_width = _prepare(queries.select("vec_id", "vector").distinct())
     offered, n_candidates, candidate_width = _prepare(_first_copies(candidates, k + 1))
     width = max(query_width, candidate_width)
