@@ -17,7 +17,7 @@ from crosspaths.graphs.forests import describe_forest
 from crosspaths.operators.case_scan import CaseScan
 from crosspaths.operators.events import distinct_seeds, entries, identified, with_case_flag
 from crosspaths.operators.interval_index import IntervalIndex
-from crosspaths.operators.joins import flag_matching, join_on
+from crosspaths.operators.joins import lookup, salted_lookup
 from crosspaths.operators.meetings import (
     as_case_intervals,
     clipped,
@@ -47,7 +47,7 @@ def multi_hop_contacts(events: DataFrame, seeds: DataFrame) -> DataFrame:
 
     def with_latest_ring(candidates: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         return materialize_with_totals(
-            flag_matching(candidates, rings[-1], "person_id", name="in_ring"),
+            with_case_flag(candidates, rings[-1], hot).withColumnRenamed("is_case", "in_ring"),
             "stays",
             n_in_ring=F.count_if("in_ring"),
             n_unreached=F.count_if(~F.col("in_ring")),
@@ -91,7 +91,7 @@ def earliest_exposure_chains(events: DataFrame, seeds: DataFrame, max_links: int
     best = earliest(arrivals(stays, case_stays, 1))
     for n_links in range(2, max_links + 1):
         best = materialize(best, "arrivals")
-        known = join_on(stays, best, ["person_id"], "left")
+        known = lookup(stays, best, "person_id", "left", hot)
         since = F.col("exposed_ts")
         earlier = known.where(since.isNull() | (F.col("enter_ts") < since))
         infectious = clipped(known.where(F.col("n_links") == n_links - 1), since)
@@ -133,7 +133,7 @@ def _gathering_links(stays: DataFrame, hot: HotKeys) -> DataFrame:
     gathering = ["station_id", "gathering_no"]
     members = materialize(members.select(*gathering, F.col("person_id").alias("source")), "members")
     hosts = members.groupBy(*gathering).agg(F.min("source").alias("target"))
-    return join_on(members, hosts, gathering).select("source", "target")
+    return salted_lookup(members, hosts, gathering, F.col("source")).select("source", "target")
 
 
 def transmission_trees(events: DataFrame, reports: DataFrame) -> DataFrame:
@@ -178,13 +178,16 @@ def common_source_stations(
     )
     incubating = F.col("day_no").between(F.col("onset_day") - days_before, F.col("onset_day") - 1)
     suspects = (
-        join_on(visits, onsets, ["person_id"], "inner", incubating)
+        lookup(visits, onsets, "person_id")
+        .where(incubating)
         .groupBy("station_id", "day_no")
         .agg(F.count_distinct("person_id").alias("n_cases"))
         .where(F.col("n_cases") >= min_cases)
+        .withColumnRenamed("day_no", "suspect_day")
     )
     return (
-        join_on(visits, materialize(suspects, "suspects"), ["station_id", "day_no"])
+        lookup(visits, materialize(suspects, "suspects"), "station_id")
+        .where(F.col("day_no") == F.col("suspect_day"))
         .groupBy("station_id", "day_no", "n_cases")
         .agg(F.count_distinct("person_id").alias("n_visitors"))
     )

@@ -100,7 +100,8 @@ def isolation_breaches(events: DataFrame, reports: DataFrame, days: int = 7) ->
     during = entries(case_events.where(F.col("ts").between(start, start + days * DAY - 1)))
     away = F.col("station_id") != F.col("home_station_id")
     return (
-        join_on(during.distinct(), homes, ["person_id"], "inner", away)
+        lookup(during.distinct(), homes, "person_id")
+        .where(away)
         .groupBy("person_id", "home_station_id")
         .agg(
             F.count("*").alias("n_breaches"),

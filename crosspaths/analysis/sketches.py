@@ -14,7 +14,7 @@ from crosspaths.operators.events import (
     seed_events,
     timed,
 )
-from crosspaths.operators.joins import join_on
+from crosspaths.operators.joins import join_on, salted_lookup
 from crosspaths.operators.stays import stay_length, visitor_stays
 from crosspaths.sources.scratch import materialize, materialize_with_totals
 
@@ -97,13 +97,14 @@ def approx_case_reach(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     visits = identified(events).select(*TIMELINE)
     case_visits = materialize(seed_events(visits, seeds).distinct(), "case-visits")
+    stations = materialize(exposed_stations(case_visits), "exposed-stations")
     sketches = (
-        exposed_station_events(visits, exposed_stations(case_visits))
+        exposed_station_events(visits, stations)
         .groupBy("station_id")
         .agg(_people_sketch())
     )
     return (
-        join_on(case_visits, sketches, ["station_id"])
+        salted_lookup(case_visits, sketches, ["station_id"], F.col("person_id"))
         .groupBy(F.col("person_id").alias("case_id"))
         .agg(F.count("*").alias("n_stations"), _people_in_sketches())
     )

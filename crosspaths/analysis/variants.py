@@ -10,9 +10,9 @@ from crosspaths.functions.times import DAY, MINUTE, seconds_between
 from crosspaths.operators.case_scan import CaseScan
 from crosspaths.operators.coverage import Coverage, covered_spans
 from crosspaths.operators.events import identified
-from crosspaths.operators.joins import drop_matching, join_on, lookup
+from crosspaths.operators.joins import drop_matching, join_on, lookup, salted_lookup
 from crosspaths.operators.meetings import clipped, stays_of
-from crosspaths.operators.positions import positions, within_radius
+from crosspaths.operators.positions import AXES, positions, within_radius
 from crosspaths.operators.reports import case_records, confirmed_cases
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.operators.stays import stays_at
@@ -74,8 +74,8 @@ def contacts_nearby_stations(
     """
     cases = CaseScan.of(events, seeds)
     placed = positions(stations)
-    names = placed.groupBy("x_m", "y_m").agg(F.min("station_id").alias("site_id"))
-    sites = materialize(join_on(placed, names, ["x_m", "y_m"]), "sites")
+    names = placed.groupBy(*AXES).agg(F.min("station_id").alias("site_id"))
+    sites = materialize(salted_lookup(placed, names, AXES, F.col("station_id")), "sites")
     spans = lookup(covered_spans(cases.events, cases.hot), sites, "station_id", "left", cases.hot)
     site_spans = materialize(
         spans.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosspaths.functions.times import LATEST
 from crosspaths.operators.events import TIMELINE
-from crosspaths.operators.joins import join_on
+from crosspaths.operators.joins import lookup, salted_lookup
 from crosspaths.operators.stays import NO_ENTRY, NO_EXIT, PAIRED, stay_length
 from crosspaths.sources.scratch import materialize, materialize_with_totals
 
@@ -17,8 +17,7 @@ from crosspaths.sources.scratch import materialize, materialize_with_totals
 # needs under a thousand counters however many stays a station has.
 _BINS_PER_LOG_UNIT = 20
 
-# From coarse to fine. Each level's estimate weighs as much as this many stays of the next level.
-_LEVELS = (["station_id"], TIMELINE)
+# A coarser level's estimate weighs as much as this many stays of the next finer one.
 _PRIOR_STAYS = 0.5
 
 
@@ -73,22 +72,23 @@ def estimate_stay_lengths(repaired: DataFrame, train_before_ts: int = LATEST) ->
     )
     overall_median = overall["median"] or 0.0
 
+    def level(name: str, *keys: str) -> DataFrame:
+        trust = F.count("*") / (F.count("*") + _PRIOR_STAYS)
+        opinion = F.struct(median.alias("median"), trust.alias("trust"))
+        return stays.dropna(subset="bin").groupBy(*keys).agg(opinion.alias(name))
+
     wanted = stays.where((F.col("status") == NO_EXIT) | (F.col("enter_ts") >= train_before_ts))
-    wanted = wanted.withColumn("estimate", F.lit(overall_median))
-    training = stays.where(F.col("bin").isNotNull())
-    for keys in _LEVELS:
-        level = training.groupBy(*keys).agg(
-            median.alias("median"), (F.count("*") / (F.count("*") + _PRIOR_STAYS)).alias("trust")
-        )
-        step = F.coalesce(F.col("trust") * (F.col("median") - F.col("estimate")), F.lit(0.0))
-        wanted = join_on(wanted, level, keys, "left")
-        wanted = wanted.withColumn("estimate", F.col("estimate") + step).drop("median", "trust")
+    wanted = salted_lookup(wanted, level("own", *TIMELINE), TIMELINE, F.col("enter_ts"), "left")
+    wanted = lookup(wanted, level("local", "station_id"), "station_id", "left")
+    estimate = F.lit(overall_median)
+    for opinion in (F.col("local"), F.col("own")):
+        estimate += F.coalesce(opinion["trust"] * (opinion["median"] - estimate), F.lit(0.0))
 
     estimated = wanted.select(
         *TIMELINE,
         "enter_ts",
         (F.col("status") == PAIRED).alias("held_out"),
-        F.expm1("estimate").alias("predicted_seconds"),
+        F.expm1(estimate).alias("predicted_seconds"),
         "log_length",
     )
     return StayLengths(materialize(estimated, "stay-lengths"), overall_median)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crosspaths.analysis.quality import double_presence
 from crosspaths.functions.times import HOUR, hour_of_day, is_plausible
 from crosspaths.operators.events import TIMELINE
-from crosspaths.operators.joins import join_on
+from crosspaths.operators.joins import lookup
 from crosspaths.operators.moves import moves
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.operators.stays import PAIRED, repaired_stays
@@ -53,8 +53,9 @@ def movement_signs(events: DataFrame, stations: DataFrame) -> DataFrame:
     positions = stations.select("station_id", *(F.col(c).cast("double") for c in ("x_m", "y_m")))
     legs = moves(credible, hot)
     for end in ("from", "to"):
-        key = f"{end}_station_id"
-        legs = join_on(legs, positions.toDF(key, f"{end}_x", f"{end}_y"), [key], "left")
+        ends = legs.withColumn("station_id", F.col(f"{end}_station_id"))
+        places = positions.toDF("station_id", f"{end}_x", f"{end}_y")
+        legs = lookup(ends, places, "station_id", "left", hot)
     metres = F.hypot(F.col("to_x") - F.col("from_x"), F.col("to_y") - F.col("from_y"))
     reachable = _HANDOVER_METRES + _MAX_METRES_PER_SECOND * (F.col("to_ts") - F.col("from_ts"))
     travel = legs.groupBy("person_id").agg(

@@ -15,6 +15,7 @@ from crosspaths.operators.events import (
     with_case_flag,
 )
 from crosspaths.operators.joins import flag_matching, keep_matching, lookup
+from crosspaths.operators.skew import HotKeys
 from crosspaths.operators.stays import counted_stays
 from crosspaths.sources import schemas
 from crosspaths.sources.scratch import materialize, scratch_scope
@@ -86,7 +87,7 @@ class ExposureLedger:
 
             def affected(table: StoredTable) -> DataFrame:
                 rows = lookup(table.near(stations), stations, "station_id", hot=cases.hot)
-                rows = flag_matching(rows, fresh, *TIMELINE, name="by_visitor")
+                rows = _with_visitor_flag(rows, fresh, cases.hot)
                 return rows.where(F.col("by_case") | F.col("by_visitor"))
 
             now = cases.coverage().first_exposure(counted_stays(affected(self.events), cases.hot))
@@ -94,6 +95,19 @@ class ExposureLedger:
             self.exposures.upsert(label, changes, remove=F.col("change") == WITHDRAWN)
 
 
+def _with_visitor_flag(rows: DataFrame, fresh: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add ``by_visitor``: whether the row's timeline has a fresh event, or is hot.
+
+    The rows of a hot timeline need no partner, so the join can scatter them over its tasks.
+    """
+    is_hot = hot.timelines.rows if hot.timelines else F.lit(False)
+    scattered = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id()).otherwise(0))
+    flagged = flag_matching(
+        scattered, fresh.withColumn("salt", F.lit(0)), *TIMELINE, "salt", name="by_visitor"
+    )
+    return flagged.withColumn("by_visitor", F.col("by_visitor") | is_hot).drop("salt")
+
+
 def _changes(stored: DataFrame, exposed_now: DataFrame) -> DataFrame:
     old, new = F.col("old_ts"), F.col("new_ts")
     change = F.when(old.isNull(), RAISED).when(new.isNull(), WITHDRAWN).otherwise(REVISED)

@@ -59,6 +59,7 @@ class StoredTable:
         wanted = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
         self._n_hash_buckets = self._log.latest.n_hash_buckets if self._log.latest else wanted
         self._bucket_column = partition_by or "bucket"
+        self._gather_by = [self._bucket_column] if partition_by or bucket_by else []
         if partition_by:
             self._bucket_value = F.col(partition_by)
         else:
@@ -230,7 +231,7 @@ class StoredTable:
             self._bucket_column: self._bucket_value,
         }
         stamped = rows.withColumns(stamps).select(self._file_schema.names).to(self._file_schema)
-        by_bucket = stamped.hint("rebalance", self._bucket_column)
+        by_bucket = stamped.hint("rebalance", *self._gather_by)
         by_bucket.write.partitionBy(self._bucket_column).parquet(path)
 
         buckets = filesystem.child_names(self.spark, path, f"{self._bucket_column}=")
