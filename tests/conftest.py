@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from crosspaths.operators.skew import HOT_ROWS_SETTING
 from crosspaths.session import local_session
 from crosspaths.sources.scratch import CHECKPOINT_SETTING, scratch_scope
+from crosspaths.sources.stored_table import BUCKETS_SETTING
 from tests.support import recording_writer
 from tests.worlds import awkward_world, write_tables
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # On tiny inputs the optimizing compiler costs more than it ever returns.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        BUCKETS_SETTING: "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = local_session(8, settings)
