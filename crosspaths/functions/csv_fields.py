@@ -32,10 +32,10 @@ def field_at(line: Column, number: int) -> Column:
     """
     padded = F.concat(line, F.lit("," * (number + 1)))
     plain = F.substring_index(F.substring_index(padded, ",", number + 1), ",", -1)
-    raw = F.regexp_extract(padded, rf"\A(?:{_FIELD_AND_COMMA}){{{number + 1}}}", 1)
-    inner = F.replace(F.regexp_extract(raw, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
-    value = F.when(~line.contains('"'), plain).when(raw.rlike(_ENCLOSED), inner).otherwise(raw)
-    return F.nullif(value, F.lit(""))
+    pattern = rf'\A(?:{_FIELD_AND_COMMA}){{{number}}}(?:"({_INSIDE_QUOTES})"|([^,]*+)),'
+    enclosed, bare = (F.regexp_extract(padded, pattern, group) for group in (2, 3))
+    unquoted = F.concat(F.replace(enclosed, F.lit('""'), F.lit('"')), bare)
+    return F.nullif(F.when(line.contains('"'), unquoted).otherwise(plain), F.lit(""))
 
 
 def split_fields(line: Column) -> Column:
