@@ -147,7 +147,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Texts of any length are scored whole. A text that is null or has no letter gets ``und`` with
     score 0, as does every text if the model knows no language. A tie goes to the language that
-    sorts first. Repeated rows and null ids are passed on, and other columns are ignored.
+    sorts first. Repeated rows and null ids are passed on, other columns are ignored, and an empty
+    table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

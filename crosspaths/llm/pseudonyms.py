@@ -39,7 +39,8 @@ def pseudonymize(
     stay as they are. With ``findings``, a column of that name lists each replacement's ``kind`` and
     ``pseudonym`` in text order; it replaces any column of the same name. All other columns and all
     rows, repeated ones too, are passed on unchanged. A null text stays null and has no findings, an
-    empty one stays empty, and a text of any length is searched to its end.
+    empty one stays empty, and a text of any length is searched to its end. Where several formats
+    fit, the first of ``FORMATS`` counts. An empty table gives no rows.
 
     Whoever has the secret can undo the replacement. Keys derived from it appear in the query plan,
     so protect the application's logs as you protect the secret.

@@ -73,7 +73,8 @@ def estimate_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Estimate]:
     """Time every rule on every text of ``sample``, and order them by rejection per cost.
 
     Rules overlap, so each is credited only with the documents that the rules before it let through.
-    Those that reject nothing more come last, cheapest first. An empty sample keeps the given order.
+    Those that reject nothing more come last, cheapest first. Ties, and an empty sample, keep the
+    given order.
     """
     outcomes = _trial_outcomes(sample, rules).collect() if rules else []
     n_sampled = max(sum(row["n_docs"] for row in outcomes), 1)
@@ -101,7 +102,8 @@ def judge_quality(
 
     Reported measures are worked out once for every row, and the rules reuse them. A null text is
     an empty one, every text is read to its end, and repeated rows are judged one by one. Other
-    columns are passed on, except that the new ones replace any of the same name.
+    columns are passed on, except that the new ones replace any of the same name. An empty table
+    gives no rows.
     """
 
     def verdict(text: Text, measured: Column) -> Column:

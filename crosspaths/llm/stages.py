@@ -1,6 +1,8 @@
 """The steps that turn raw documents into training sequences, with their production settings.
 
-A stage is a function of the session, the documents so far and the folder of tables.
+A stage is a function of the session, the documents so far and the folder of tables. Every stage
+reads texts of any length whole, accepts nulls in any column, and turns an empty table into an empty
+one. All but packing return exactly the columns that they are given, whatever those are called.
 """
 
 from __future__ import annotations
@@ -30,7 +32,10 @@ logger = logging.getLogger(__name__)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the rows that pass every quality rule, unchanged. Null and empty texts go."""
+    """Keep the rows that pass every quality rule, unchanged. Null and empty texts go.
+
+    Repeated rows are judged one by one, so all of them stay or all go.
+    """
     return keep_good_documents(docs, tune_cascade(docs))
 
 

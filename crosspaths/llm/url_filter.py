@@ -44,8 +44,8 @@ def filter_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path and no aliases, and is allowed.
     Null HTML declares nothing, and HTML of any length is read to its end. Repeated rows are each
-    returned, and other columns are ignored. A rule without a host or with an unknown verdict is
-    ignored, and one without a path fits every path.
+    returned, other columns are ignored, and an empty table gives no rows. A rule without a host or
+    with an unknown verdict is ignored, and one without a path fits every path.
     """
     rulebook = _Rulebook(rules)
     declared = declared_targets(F.col("url"), F.col("html"))

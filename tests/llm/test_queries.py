@@ -216,3 +216,24 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, tmp_path):
     assert Counter(packed_ids.tolist()) == Counter(
         token for row in mixed for token in [*plain_ids(row["text"]), stages.PACKED_END_ID]
     )
+
+
+def test_every_stage_takes_odd_rows_directly(spark):
+    docs = with_clashing_columns(documents(spark, odd_rows())).selectExpr("*", "map(1, 2) AS tags")
+    with_words = [9_003, 9_004, 9_004, 9_005, 9_005, None]
+    everyone = Counter([9_000, 9_001, 9_002, *with_words])
+
+    def apply(named_stage):
+        with scratch_scope(spark):
+            return named_stage[1](spark, docs, "").collect()
+
+    with ThreadPoolExecutor() as pool:
+        good, unique, masked, mixed, packed = pool.map(apply, corpus_pipeline.STAGES)
+
+    assert all(rows[0].__fields__ == docs.columns for rows in (good, unique, masked, mixed))
+    assert Counter(row["doc_id"] for row in good) == Counter(with_words)
+    assert Counter(row["doc_id"] for row in unique) == everyone - Counter([9_004])
+    assert Counter(row[:2] for row in masked) == Counter(odd_rows())
+    assert {row["doc_id"] for row in mixed} == set(with_words)
+    firsts = (part["doc_id"] for row in packed for part in row["segments"] if part["start"] == 0)
+    assert Counter(firsts) == everyone
