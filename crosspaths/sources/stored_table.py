@@ -207,8 +207,7 @@ class StoredTable:
             parts = [""] if len(layer.buckets) == layer.n_written else layer.buckets
             paths += [f"{self.path}/{layer.folder}/{part}" for part in parts]
         if not paths:
-            empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in self._file_schema]
-            return self.spark.range(0).select(empty).limit(0)
+            return self.spark.createDataFrame([], self._file_schema).limit(0)
         reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
         return reader.parquet(*paths)
 
