@@ -14,12 +14,17 @@ from crosspaths.operators.interval_index import IntervalIndex
 from crosspaths.operators.joins import lookup
 from crosspaths.operators.meetings import clipped
 from crosspaths.operators.scan import Following, RunningSum, ordered_scan, ready_for_slicing
-from crosspaths.operators.skew import HotKeys
+from crosspaths.operators.skew import NO_HOT_KEYS, HotKeys
+from crosspaths.session import fits_broadcast
+from crosspaths.sources.scratch import materialize
 
 
 def with_district(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the ``district`` of each row's station, null if the register does not know it."""
-    return lookup(rows, stations.select("station_id", "district"), "station_id", "left")
+    districts = stations.select("station_id", "district")
+    if not fits_broadcast(districts):
+        rows = materialize(rows, "without-districts")
+    return lookup(rows, districts, "station_id", "left")
 
 
 def contact_evidence(events: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def contact_evidence(events: DataFrame, seeds: DataFrame) -> DataFrame:
         F.max("last_ts").alias("last_ts"),
         F.count("*").alias("n_stations"),
     )
-    return with_case_flag(people, seeds)
+    return with_case_flag(people, seeds, NO_HOT_KEYS)
 
 
 def contact_exposure_time(events: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -139,7 +144,7 @@ def district_daily_contacts(events: DataFrame, seeds: DataFrame, stations: DataF
     )
     days_so_far = Window.partitionBy("district").orderBy("day_no")
     return (
-        with_district(of_non_cases(first_exposures, seeds), stations)
+        with_district(of_non_cases(first_exposures, seeds, NO_HOT_KEYS), stations)
         .groupBy("district", day_number(F.col("first_ts")).alias("day_no"))
         .agg(F.count("*").alias("n_new"))
         .withColumn("n_total", F.sum("n_new").over(days_so_far))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from crosspaths.analysis.exposure import contact_exposure_time
 from crosspaths.analysis.mobility import home_stations
-from crosspaths.analysis.tracing import coverage_and_stays, written_exposed_stations
+from crosspaths.analysis.tracing import coverage_and_stays
 from crosspaths.functions.times import DAY, MINUTE, floor_div, seconds_between
-from crosspaths.operators.events import entries, of_non_cases, with_exposed_flag
+from crosspaths.operators.case_scan import CaseScan
+from crosspaths.operators.events import entries, of_non_cases
 from crosspaths.operators.joins import join_on, lookup
 from crosspaths.operators.reports import case_records, confirmed_cases
+from crosspaths.operators.skew import NO_HOT_KEYS
 from crosspaths.sources.scratch import materialize
 
 POSITIVE, NEGATIVE = "positive", "negative"
@@ -36,12 +38,11 @@ def screening_follow_up(events: DataFrame, seeds: DataFrame, tests: DataFrame) -
     exposures = (
         coverage.last_exposure(stays).groupBy("person_id").agg(F.max("last_ts").alias("exposed_ts"))
     )
+    exposures = of_non_cases(exposures, seeds, NO_HOT_KEYS)
     in_time = F.col("sampled_ts") >= F.col("exposed_ts")
     wait = seconds_between(F.col("exposed_ts"), F.col("first.sampled_ts"))
     return (
-        join_on(
-            of_non_cases(exposures, seeds), conclusive_tests(tests), ["person_id"], "left", in_time
-        )
+        join_on(exposures, conclusive_tests(tests), ["person_id"], "left", in_time)
         .groupBy("person_id", "exposed_ts")
         .agg(F.min(F.struct("sampled_at", "test_id", "outcome", "sampled_ts")).alias("first"))
         .select(
@@ -62,7 +63,8 @@ def positivity_by_exposure(
     If tracing works, positivity falls from band to band. Cases are left out.
     """
     people = (
-        with_exposed_flag(events, written_exposed_stations(events, seeds))
+        CaseScan.of(events, seeds)
+        .flag_nearby(events)
         .groupBy("person_id")
         .agg(F.bool_or("exposed").alias("colocated"))
         .join(contact_exposure_time(events, seeds), "person_id", "left")
@@ -75,7 +77,7 @@ def positivity_by_exposure(
         .otherwise("none")
     )
     return (
-        of_non_cases(people, seeds)
+        of_non_cases(people, seeds, NO_HOT_KEYS)
         .groupBy(band.alias("band"))
         .agg(
             F.count("*").alias("n_people"),

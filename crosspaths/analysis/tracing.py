@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 from crosspaths.operators.case_scan import CaseScan
 from crosspaths.operators.coverage import Coverage, is_exposed
-from crosspaths.operators.events import (
-    TIMELINE,
-    exposed_station_events,
-    exposed_stations,
-    seed_events,
-    with_exposed_flag,
-)
+from crosspaths.operators.events import TIMELINE
 from crosspaths.operators.stays import (
     PAIRED,
     STAY_COLUMNS,
@@ -31,19 +25,14 @@ from crosspaths.operators.windows import MAIN_RULES, TOLERANT_RULES, Rules
 from crosspaths.sources.scratch import materialize
 
 
-def written_exposed_stations(events: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The stations that a case touched, written out so that Spark plans with their true size."""
-    return materialize(exposed_stations(seed_events(events, seeds)), "exposed-stations")
-
-
 def colocated_events(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """Everyone's rows at the stations that a case touched: all that a trace needs of the log."""
-    return exposed_station_events(events, written_exposed_stations(events, seeds))
+    return CaseScan.of(events, seeds).events_nearby(events)
 
 
 def colocated_people(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """Everyone with any row at a station where a case has any row, at whatever time."""
-    return colocated_events(events, seeds).select("person_id").distinct()
+    return CaseScan.of(events, seeds).people_nearby(events)
 
 
 def coverage_and_stays(
@@ -87,7 +76,7 @@ def exposed_or_open(coverage: Coverage, stays: DataFrame) -> DataFrame:
 
 def unpaired_visits_with_exposure(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """All odd timelines, marked ``exposed`` where the tolerant rules list them as contacts."""
-    return with_exposed_flag(unpaired_visits(events), written_exposed_stations(events, seeds))
+    return CaseScan.of(events, seeds).flag_nearby(unpaired_visits(events))
 
 
 def contact_rule_comparison(events: DataFrame, seeds: DataFrame) -> DataFrame:

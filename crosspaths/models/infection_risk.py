@@ -90,7 +90,7 @@ def exposure_features(events: DataFrame, seeds: DataFrame, as_of_ts: int) -> Dat
             F.count_if("exposed").alias("n_case_stations"),
         )
     )
-    return of_non_cases(movement.join(exposure, "person_id", "left"), seeds).fillna(0)
+    return of_non_cases(movement.join(exposure, "person_id", "left"), seeds, hot).fillna(0)
 
 
 def infection_risk(

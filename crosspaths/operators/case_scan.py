@@ -12,11 +12,15 @@ from crosspaths.operators.events import (
     EVENT_COLUMNS,
     exposed_station_events,
     exposed_stations,
+    people_at,
     with_case_flag,
+    with_exposed_flag,
 )
+from crosspaths.operators.sieve import DOUBTFUL, flag_doubtful
 from crosspaths.operators.skew import HotKeys, hot_keys_in, sampled_share
 from crosspaths.operators.stays import stays_at
 from crosspaths.operators.windows import MAIN_RULES, Rules
+from crosspaths.session import fits_broadcast
 from crosspaths.sources import schemas
 from crosspaths.sources.scratch import materialize
 
@@ -24,12 +28,22 @@ MARKED_EVENTS = f"{schemas.EVENTS}, is_case boolean, is_sampled boolean"
 
 
 def marked_events(events: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The events of the cases and a thin sample of all events, as ``MARKED_EVENTS``."""
-    return (
-        with_case_flag(events.select(EVENT_COLUMNS), seeds)
-        .withColumn("is_sampled", F.rand(seed=0) < sampled_share(events))
-        .where(F.col("is_case") | F.col("is_sampled"))
-    )
+    """The events of the cases and a thin sample of all events, as ``MARKED_EVENTS``.
+
+    The log is scanned once and never shuffled. A list that is too large to broadcast is joined only
+    to the sample and to the rows that pass its sieve.
+    """
+
+    def flagged_or_sampled(rows: DataFrame, flag: str) -> DataFrame:
+        sampled = rows.withColumn("is_sampled", F.rand(seed=0) < sampled_share(events))
+        return sampled.where(F.col(flag) | F.col("is_sampled"))
+
+    rows, listed = events.select(EVENT_COLUMNS), seeds.select("person_id")
+    if fits_broadcast(listed):
+        return flagged_or_sampled(with_case_flag(rows, listed), "is_case")
+    candidates = flagged_or_sampled(flag_doubtful(rows, listed, "person_id"), DOUBTFUL)
+    checked = with_case_flag(materialize(candidates.drop(DOUBTFUL), "probable-cases"), listed)
+    return checked.where(F.col("is_case") | F.col("is_sampled"))
 
 
 class CaseScan:
@@ -51,8 +65,9 @@ class CaseScan:
 
     @cached_property
     def stations(self) -> DataFrame:
-        """The exposed stations, written out so that Spark plans with their true size."""
-        return materialize(exposed_stations(self.events), "exposed-stations")
+        """The exposed stations, written out if Spark needs their true size to plan with."""
+        stations = exposed_stations(self.events)
+        return stations if fits_broadcast(self.events) else materialize(stations, "stations")
 
     def coverage(self, rules: Rules = MAIN_RULES, *, with_lengths: bool = False) -> Coverage:
         """The cases' pooled windows."""
@@ -60,8 +75,21 @@ class CaseScan:
 
     def events_nearby(self, events: DataFrame) -> DataFrame:
         """Those of the events that happened at an exposed station."""
-        return exposed_station_events(events, self.stations, self.hot)
+        return exposed_station_events(events, self.stations, self._hot_if_needed)
+
+    def people_nearby(self, events: DataFrame) -> DataFrame:
+        """The distinct people of those events."""
+        return people_at(events, self.stations, self._hot_if_needed)
+
+    def flag_nearby(self, rows: DataFrame) -> DataFrame:
+        """Add the never-null column ``exposed``: whether the row is at an exposed station."""
+        return with_exposed_flag(rows, self.stations, self._hot_if_needed)
 
     def stays_nearby(self, events: DataFrame, *, keep_open: bool = False) -> DataFrame:
         """The counted stays that the events make at the exposed stations."""
         return stays_at(events, self.stations, self.hot, keep_open=keep_open)
+
+    @property
+    def _hot_if_needed(self) -> HotKeys | None:
+        """A broadcast station list has no lanes to size."""
+        return None if fits_broadcast(self.stations) else self.hot

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from crosspaths.functions.evaluation import evaluated_once
 from crosspaths.functions.parsing import ENTRY, EXIT, is_known_kind, parse_kind, parse_time
-from crosspaths.operators.joins import lookup
+from crosspaths.operators.joins import lookup, probably_listed
 from crosspaths.operators.skew import HotKeys
+from crosspaths.session import fits_broadcast
+from crosspaths.sources.scratch import materialize
 
 EVENT_COLUMNS = ["station_id", "ts", "kind", "person_id"]
 
@@ -71,8 +73,12 @@ def changed_seeds(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def seed_events(events: DataFrame, seeds: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """The rows of the listed people."""
-    return lookup(named(events), seeds.select("person_id"), "person_id", "left_semi", hot)
+    """The rows of the listed people, from one scan that shuffles hardly anybody else's."""
+    listed = seeds.select("person_id")
+    candidates = probably_listed(named(events), listed, "person_id")
+    if hot is None and not fits_broadcast(listed):
+        candidates = materialize(candidates, "probable-cases")
+    return lookup(candidates, listed, "person_id", "left_semi", hot)
 
 
 def of_non_cases(rows: DataFrame, seeds: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -105,8 +111,22 @@ def exposed_stations(case_events: DataFrame) -> DataFrame:
 def exposed_station_events(
     events: DataFrame, stations: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Everyone's rows at the given stations."""
-    return lookup(events, stations.select("station_id"), "station_id", "left_semi", hot)
+    """Everyone's rows at the given stations, each as often as in ``events``."""
+    listed = stations.select("station_id")
+    candidates = probably_listed(events, listed, "station_id")
+    return lookup(candidates, listed, "station_id", "left_semi", hot)
+
+
+def people_at(events: DataFrame, stations: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Each ``person_id`` that has any row at the given stations, once.
+
+    Log rows are never shuffled by station. If the list cannot be broadcast, they are first reduced
+    to one row per station and person, a key that no hub or busy phone can make hot.
+    """
+    listed, visits = stations.select("station_id"), events.select(TIMELINE)
+    if not fits_broadcast(listed):
+        visits = probably_listed(visits, listed, "station_id").distinct()
+    return lookup(visits, listed, "station_id", "left_semi", hot).select("person_id").distinct()
 
 
 def sorted_person_ids(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Equi-joins on ids, where a missing id equals a missing id.
 
-Nothing here forces a broadcast. Where one id may hold a large part of the rows, ``lookup`` and
-``salted_lookup`` split it themselves, and adaptive execution may split the parts further.
+No table is broadcast unless Spark finds it small enough. Where one id may hold a large part of the
+rows, ``lookup`` and ``salted_lookup`` split it themselves, without help from adaptive execution.
 """
 
 from __future__ import annotations
@@ -13,14 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosspaths.operators.skew import HotKeys
+from crosspaths.operators.sieve import sift
+from crosspaths.operators.skew import HotKeys, measured_parts
 from crosspaths.session import fits_broadcast, shuffle_partitions
 
 LANE = "_lane"
 
-# A list of ids is a thousand times smaller than the log, so this many copies of it cost little.
-_LANES_FOR_ANY_ID = 64
-
 
 def join_on(
     left: DataFrame,
@@ -57,34 +55,58 @@ def flag_matching(rows: DataFrame, members: DataFrame, *keys: str, name: str) ->
 
 
 def lookup(
-    rows: DataFrame, listed: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    listed: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join a list of stations or people to a log, in which any id may hold very many rows.
+    """Join a list of stations, people or timelines to a log, in which any may hold very many rows.
 
-    Spark broadcasts a list that is small enough. Beyond that, the rows of an id are dealt into
-    lanes: as many as it needs if the ``hot`` keys are known, and otherwise a fixed number.
+    Spark broadcasts a list that is small enough. Beyond that, the rows of a hot key are dealt into
+    lanes in proportion to their number, and only its entry in the list is copied. If the ``hot``
+    keys are not known, one more pass over the key columns of ``rows`` finds them.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(listed):
-        return join_on(rows, listed, [key], how)
-    n_lanes = hot.n_parts(key) if hot else F.lit(min(_LANES_FOR_ANY_ID, shuffle_partitions(rows)))
-    return join_in_lanes(rows, listed, key, how, n_lanes, F.spark_partition_id()).drop(LANE)
+        return join_on(rows, listed, keys, how)
+    n_lanes = hot.n_parts(*keys) if hot else measured_parts(rows, keys)
+    # Unlike a running number, this sends a row the same way when its task has to be run again.
+    ids = (name for name in ("station_id", "person_id") if name in rows.columns)
+    spread_by = F.hash(F.spark_partition_id(), *ids)
+    return join_in_lanes(rows, listed, keys, how, n_lanes, spread_by).drop(LANE)
+
+
+def probably_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose ``key`` is not listed, if a ``lookup`` would have to shuffle them."""
+    return rows if fits_broadcast(listed) else sift(rows, listed, key)[0]
 
 
 def join_in_lanes(
-    rows: DataFrame, listed: DataFrame, key: str, how: str, n_lanes: Column, spread_by: Column
+    rows: DataFrame,
+    listed: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    n_lanes: Column,
+    spread_by: Column,
 ) -> DataFrame:
-    """Deal each id's rows into ``n_lanes`` by a number, and join each lane to a copy of its entry.
+    """Deal each key's rows into ``n_lanes`` by a number, and join each to a copy of its entry.
 
-    The result is partitioned by its column ``LANE``, which a later step can build on.
+    The result is partitioned by its column ``LANE`` and the keys after the first, which a later
+    step can build on.
     """
 
     def lane(number: Column) -> Column:
-        return F.concat_ws(":", key, number.cast("string"))
+        return F.concat_ws(":", keys[0], number.cast("string"))
 
-    copies = listed.withColumn(LANE, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return rows.withColumn(LANE, lane(F.pmod(spread_by, n_lanes))).join(
-        copies.withColumn(LANE, lane(F.col(LANE))).drop(key).hint("shuffle_hash"), LANE, how
+    copies = (
+        listed.withColumn("_copy", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+        .withColumn("_copy", lane(F.col("_copy")))
+        .drop(keys[0])
+        .hint("shuffle_hash")
     )
+    dealt = rows.withColumn(LANE, lane(F.pmod(spread_by, n_lanes)))
+    return join_on(dealt, copies, keys[1:], how, F.col(LANE) == F.col("_copy")).drop("_copy")
 
 
 def salted_lookup(

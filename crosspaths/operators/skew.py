@@ -25,6 +25,8 @@ _SAMPLED_TIMES_PER_CUT = 4
 # Hot keys are cut into parts so small that the whole log would make this many.
 _PARTS_PER_TASK, _MIN_PARTS = 4, 1_000
 
+_IdsByParts = dict[int, list[str | None]]
+
 
 @dataclass(frozen=True)
 class Split:
@@ -93,10 +95,16 @@ class HotKeys:
             return None
         return replace(self.people, rows=self.stations.rows & self.people.rows)
 
-    def n_parts(self, id_column: str) -> Column:
-        """Into how many parts a join on ``id_column`` should deal the rows of a row's id."""
-        split = dict(zip(_ID_COLUMNS, (self.stations, self.people)))[id_column]
-        return F.lit(1) if split is None else split.n_parts
+    def n_parts(self, *id_columns: str) -> Column:
+        """Into how many parts a join on ``id_columns`` should deal the rows of a row's ids."""
+        splits = dict(zip(_ID_COLUMNS, (self.stations, self.people)))
+        if any(splits[column] is None for column in id_columns):
+            return F.lit(1)
+        return reduce(F.least, (splits[column].n_parts for column in id_columns))
+
+
+# For tables that have few rows per id by construction.
+NO_HOT_KEYS = HotKeys()
 
 
 def sampled_share(events: DataFrame) -> float:
@@ -124,26 +132,10 @@ def hot_keys_in(sample: DataFrame) -> HotKeys:
     An id is hot if it has ``spark.crosspaths.hotKeyRows`` rows and also fills a whole part of the
     log. So the number of parts bounds the ids and times that are collected, however large the log.
     """
-    n_parts = max(_PARTS_PER_TASK * shuffle_partitions(sample), _MIN_PARTS)
-    frequent = (
-        sample.withColumn("any_id", F.lit(""))
-        .unpivot([], ["any_id", *_ID_COLUMNS], "column", "id")
-        .groupBy("column", "id")
-        .count()
-        .where(F.col("count") >= min(_hot_key_rows(sample), _SAMPLED_ROWS_PER_HOT_KEY))
-        .orderBy(F.desc("count"))
-        .limit(1 + len(_ID_COLUMNS) * n_parts)
-        .collect()
-    )
-    part_rows = frequent[0]["count"] / n_parts if frequent else 0
-    ids_by_parts = defaultdict(lambda: defaultdict(list))
-    for column, value, count in frequent:
-        if column in _ID_COLUMNS and count >= part_rows:
-            ids_by_parts[column][1 << math.ceil(math.log2(count / part_rows))].append(value)
-    if not ids_by_parts:
-        return HotKeys()
-
-    splits = {column: _uncut_split(column, ids) for column, ids in ids_by_parts.items()}
+    splits, part_rows = _uncut_splits(sample, _ID_COLUMNS, F.count("*"), _hot_sample_rows(sample))
+    if not splits:
+        return NO_HOT_KEYS
+
     times = (
         sample.where(reduce(operator.or_, (split.rows for split in splits.values())))
         .select("ts")
@@ -155,6 +147,21 @@ def hot_keys_in(sample: DataFrame) -> HotKeys:
     return HotKeys(*map(splits.get, _ID_COLUMNS))
 
 
+def hot_stations(station_sizes: DataFrame) -> HotKeys:
+    """The hot keys for joins on the station, given every station's exact ``n_rows``."""
+    threshold = _hot_key_rows(station_sizes)
+    splits, _ = _uncut_splits(station_sizes, ["station_id"], F.sum("n_rows"), threshold)
+    return HotKeys(stations=splits.get("station_id"))
+
+
+def measured_parts(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """``HotKeys.n_parts`` for any table and keys, from one pass over just those columns."""
+    key = F.concat_ws(":", *keys)
+    sample = rows.select(key.alias("key")).sample(fraction=sampled_share(rows), seed=0)
+    hot_ids, _ = _hot_ids(sample, ["key"], F.count("*"), _hot_sample_rows(rows))
+    return _uncut_split(key, hot_ids["key"]).n_parts if hot_ids else F.lit(1)
+
+
 def without_hot_copies(rows: DataFrame, hot: Split | None) -> DataFrame:
     """Drop repeated rows of hot keys only, for steps that repeats slow down but do not change."""
     if hot is None:
@@ -166,10 +173,44 @@ def _hot_key_rows(rows: DataFrame) -> int:
     return max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), 1)
 
 
-def _uncut_split(column: str, ids_by_parts: dict[int, list[str | None]]) -> Split:
+def _hot_sample_rows(rows: DataFrame) -> int:
+    return min(_hot_key_rows(rows), _SAMPLED_ROWS_PER_HOT_KEY)
+
+
+def _hot_ids(
+    rows: DataFrame, columns: Sequence[str], size: Column, min_size: int
+) -> tuple[dict[str, _IdsByParts], float]:
+    """The ids of each column whose aggregate ``size`` makes them hot, and the size of one part."""
+    n_parts = max(_PARTS_PER_TASK * shuffle_partitions(rows), _MIN_PARTS)
+    largest = (
+        rows.withColumn("any_id", F.lit(""))
+        .unpivot(rows.drop(*columns).columns, ["any_id", *columns], "column", "id")
+        .groupBy("column", "id")
+        .agg(size.alias("size"))
+        .where(F.col("size") >= min_size)
+        .orderBy(F.desc("size"))
+        .limit(1 + len(columns) * n_parts)
+        .collect()
+    )
+    part_size = largest[0]["size"] / n_parts if largest else 0
+    hot_ids = defaultdict(lambda: defaultdict(list))
+    for column, value, own_size in largest:
+        if column in columns and own_size >= part_size:
+            hot_ids[column][1 << math.ceil(math.log2(own_size / part_size))].append(value)
+    return hot_ids, part_size
+
+
+def _uncut_splits(
+    rows: DataFrame, columns: Sequence[str], size: Column, min_size: int
+) -> tuple[dict[str, Split], float]:
+    hot_ids, part_size = _hot_ids(rows, columns, size, min_size)
+    return {column: _uncut_split(F.col(column), ids) for column, ids in hot_ids.items()}, part_size
+
+
+def _uncut_split(key: Column, ids_by_parts: _IdsByParts) -> Split:
     def is_among(ids: list[str | None]) -> Column:
-        named = F.col(column).isin([value for value in ids if value is not None])
-        return F.when(F.col(column).isNull(), None in ids).otherwise(named)
+        named = key.isin([value for value in ids if value is not None])
+        return F.when(key.isNull(), None in ids).otherwise(named)
 
     n_parts = (F.when(is_among(ids), parts) for parts, ids in ids_by_parts.items())
     every_id = [value for ids in ids_by_parts.values() for value in ids]

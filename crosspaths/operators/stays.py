@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crosspaths.functions.parsing import ENTRY, EXIT
 from crosspaths.functions.times import MINUTE, int_div, seconds_between
 from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, crossings, identified, timed
-from crosspaths.operators.joins import LANE, join_in_lanes, join_on
+from crosspaths.operators.joins import LANE, join_in_lanes, join_on, probably_listed
 from crosspaths.operators.scan import Following, Previous, RunningSum, ordered_scan, sorted_groups
 from crosspaths.operators.skew import HotKeys, Split, find_hot_keys, without_hot_copies
 from crosspaths.session import fits_broadcast, shuffle_partitions
@@ -73,8 +73,9 @@ def stays_at(
 ) -> DataFrame:
     """The counted stays at the given distinct ``stations``, with that table's other columns.
 
-    The events are shuffled once either way. A small list is broadcast and filters them first. A
-    large one is joined in lanes that keep timelines together, and the pairing reuses those.
+    The events are shuffled once either way. A small list is broadcast and filters them first. Of a
+    large one only a sieve is, and the rows that pass it are joined in lanes that keep timelines
+    together, so that the pairing can reuse those.
     """
     options = {"keep_open": keep_open, "carry": stations.drop("station_id").columns}
     if fits_broadcast(stations):
@@ -82,8 +83,8 @@ def stays_at(
     spread_by = F.hash("person_id")
     if hot.timelines is not None:
         spread_by = F.when(hot.timelines.rows, F.spark_partition_id()).otherwise(spread_by)
-    n_lanes = hot.n_parts("station_id")
-    laned = join_in_lanes(events, stations, "station_id", "inner", n_lanes, spread_by)
+    nearby, n_lanes = probably_listed(events, stations, "station_id"), hot.n_parts("station_id")
+    laned = join_in_lanes(nearby, stations, ["station_id"], "inner", n_lanes, spread_by)
     return counted_stays(laned, hot, shuffled_by=[LANE], **options)
 
 

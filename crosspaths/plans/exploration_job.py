@@ -14,6 +14,9 @@ from crosspaths.operators.events import (
     normalize_events,
     with_case_flag,
 )
+from crosspaths.operators.sieve import DOUBTFUL, flag_doubtful
+from crosspaths.operators.skew import hot_stations
+from crosspaths.session import fits_broadcast
 from crosspaths.sources.csv_files import ListFiles, LogFiles, read_logs
 from crosspaths.sources.filesystem import published
 from crosspaths.sources.id_lists import read_id_list, write_id_list
@@ -46,23 +49,31 @@ def run_exploration_job(
         exposed = stations.where(F.col("n_case_rows") > 0).select("station_id")
         write_id_list(exposed.toDF("person_id"), f"{draft}/exposed_stations", single_file=False)
         exposed = read_id_list(spark, f"{draft}/exposed_stations").toDF("station_id")
-        exposed_station_events(events, exposed).write.parquet(f"{draft}/exposed_rows")
+        hot = None if fits_broadcast(exposed) else hot_stations(stations)
+        exposed_station_events(events, exposed, hot).write.parquet(f"{draft}/exposed_rows")
         summary = _summary(stations, cases)
         summary.write.parquet(f"{draft}/summary")
     return spark.read.schema(summary.schema).parquet(f"{out}/summary")
 
 
 def _station_totals(events: DataFrame, cases: DataFrame) -> DataFrame:
-    return (
-        with_case_flag(events, cases)
-        .groupBy("station_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("ts").alias("min_ts"),
-            F.max("ts").alias("max_ts"),
-            F.count_if("is_case").alias("n_case_rows"),
-        )
-    )
+    """Each station's rows, time extent and rows of cases.
+
+    A list that is too large to broadcast meets only subtotals: one per station for the people that
+    its sieve rules out, and one for each other person there.
+    """
+    totals = [
+        F.sum("n_rows").alias("n_rows"),
+        F.min("min_ts").alias("min_ts"),
+        F.max("max_ts").alias("max_ts"),
+    ]
+    rows = events.withColumns({"n_rows": F.lit(1), "min_ts": F.col("ts"), "max_ts": F.col("ts")})
+    if not fits_broadcast(cases):
+        suspect = F.when(F.col(DOUBTFUL), F.col("person_id")).alias("person_id")
+        subtotals = flag_doubtful(rows, cases, "person_id").groupBy("station_id", suspect)
+        rows = materialize(subtotals.agg(*totals), "subtotals")
+    of_cases = F.sum(F.when(F.col("is_case"), F.col("n_rows")).otherwise(0)).alias("n_case_rows")
+    return with_case_flag(rows, cases).groupBy("station_id").agg(*totals, of_cases)
 
 
 def _summary(stations: DataFrame, cases: DataFrame) -> DataFrame:

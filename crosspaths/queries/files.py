@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosspaths.analysis.tracing import colocated_events
+from crosspaths.analysis.tracing import colocated_people
 from crosspaths.operators.events import seed_events
 from crosspaths.operators.joins import flag_matching
 from crosspaths.operators.windows import MAIN_RULES, TOLERANT_RULES, Rules
@@ -105,7 +105,7 @@ FROM colocated c"""
 def write_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-located people written as one sorted text file, line by line."""
     tables, path = Tables(spark, data_dir), scratch_path(spark, "id-list")
-    id_lists.write_id_list(colocated_events(tables.presence_log, tables.infected_list), path)
+    id_lists.write_id_list(colocated_people(tables.events, tables.infected_list), path)
     return id_lists.read_numbered_id_list(spark, path)
 
 

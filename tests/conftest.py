@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -13,6 +14,7 @@ from crosspaths.session import local_session
 from crosspaths.sources.scratch import CHECKPOINT_SETTING, scratch_scope
 from crosspaths.sources.stored_table import BUCKETS_SETTING
 from tests.support import recording_writer
+from tests.workload import measure
 from tests.worlds import awkward_world, write_tables
 
 
@@ -48,6 +50,27 @@ def cluster_like(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def unaided(spark) -> SparkSession:
+    """A session in which Spark neither broadcasts nor splits or merges any partition."""
+    session = spark.newSession()
+    session.conf.set(HOT_ROWS_SETTING, "5000")
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "shuffle.partitions": "24",
+        "adaptive.skewJoin.enabled": "false",
+        "adaptive.coalescePartitions.enabled": "false",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return session
+
+
+@pytest.fixture
+def measured(spark, tmp_path):
+    """Run a function with an event log of its own, and sum up what its tasks did."""
+    return partial(measure, spark, tmp_path)
+
+
 @pytest.fixture(autouse=True)
 def clean_scratch(spark):
     with scratch_scope(spark):

@@ -2,95 +2,23 @@
 
 from __future__ import annotations
 
-import json
-import uuid
-from dataclasses import dataclass
-
 import pytest
-from pyspark.sql import DataFrame
 
 from crosspaths.analysis.encounters import case_itineraries, contact_pairs
 from crosspaths.analysis.spreaders import top_spreaders
 from crosspaths.analysis.tracing import colocated_people, contacts
-from crosspaths.operators.skew import HOT_ROWS_SETTING
 from crosspaths.plans.contact_list import ContactList
 from crosspaths.plans.health_codes import HealthCodes
 from crosspaths.sources.schemas import CASE_REPORTS, FEED, STATIONS
-from crosspaths.sources.scratch import materialize
 from crosspaths.sources.stored_table import BUCKETS_SETTING
 from crosspaths.sources.tables import Tables
 from crosspaths.streaming.job import read_inbox
 from crosspaths.streaming.lookback import CaseLookback
 from tests.support import bag, physical_plan, raw_rows, seeds_of, table, visit
+from tests.workload import every, written_log
 from tests.worlds import MONDAY, MONDAY_TS
 
 
-@dataclass
-class Workload:
-    result: object
-    scanned: int
-    shuffled: int
-    most_in_one_task: int
-
-
-@pytest.fixture
-def measured(spark, tmp_path):
-    """Run a function with an event log of its own, and sum up what its tasks did."""
-    java, context = spark._jvm, spark.sparkContext._jsc.sc()
-    settings = context.getConf().set("spark.eventLog.rolling.enabled", "false")
-    settings.set("spark.eventLog.compress", "false")
-
-    def run(work) -> Workload:
-        name = uuid.uuid4().hex
-        recorder = java.org.apache.spark.scheduler.EventLoggingListener(
-            name, java.scala.Option.empty(), java.java.net.URI(tmp_path.as_uri()), settings
-        )
-        recorder.start()
-        context.addSparkListener(recorder)
-        try:
-            result = work()
-            context.listenerBus().waitUntilEmpty()
-        finally:
-            context.removeSparkListener(recorder)
-            recorder.stop()
-        lines = (line for line in (tmp_path / name).open() if "SparkListenerTaskEnd" in line[:40])
-        tasks = [task for line in lines if (task := json.loads(line).get("Task Metrics"))]
-        fetched = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
-        scanned = sum(task["Input Metrics"]["Records Read"] for task in tasks)
-        return Workload(result, scanned, sum(fetched), max(fetched))
-
-    return run
-
-
-@pytest.fixture
-def unaided(spark):
-    """A session in which Spark neither broadcasts nor splits or merges any partition."""
-    session = spark.newSession()
-    session.conf.set(HOT_ROWS_SETTING, "5000")
-    for name, value in {
-        "autoBroadcastJoinThreshold": "-1",
-        "shuffle.partitions": "24",
-        "adaptive.skewJoin.enabled": "false",
-        "adaptive.coalescePartitions.enabled": "false",
-    }.items():
-        session.conf.set(f"spark.sql.{name}", value)
-    return session
-
-
-def written_log(spark, n_stays, station, person, enter, length) -> DataFrame:
-    """A log in several files, whose stays are described by SQL expressions over their ``id``."""
-    rows = spark.range(n_stays).selectExpr(
-        f"string({station}) AS station_id",
-        f"stack(2, bigint({enter}), 1, bigint({enter}) + {length}, 2) AS (ts, kind)",
-        f"string({person}) AS person_id",
-    )
-    return materialize(rows, "log")
-
-
-def every(spark, step, n_people) -> DataFrame:
-    return spark.range(0, n_people, step).selectExpr("string(id) AS person_id")
-
-
 @pytest.mark.parametrize(
     ("query", "person", "enter", "n_scans"),
     [
