@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -22,6 +23,9 @@ _WORDS_PER_RUN, _BYTES_PER_CALL = 256, 1 << 18
 # Bytes that cannot begin a white-space character in UTF-8.
 _BEGINS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
+# Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
+_PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -31,14 +35,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class SharedTokenizer:
     """A tokenizer file, read where the application runs and usable inside any task.
 
-    No special tokens are added, and the spelling of one inside a text is ordinary text.
+    No special tokens are added. The spelling of one inside a text gets that token's id, as it does
+    from the library itself, or with ``specials_as_text`` the ids of ordinary text.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, *, specials_as_text: bool = False) -> None:
         definition = Path(path).read_text(encoding="utf-8")
         self.vocabulary_size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._definition = spark.sparkContext.broadcast(definition)
+        self._specials_as_text = specials_as_text
 
     def id_bytes(self, token_id: int) -> bytes:
         """One id, written as ``encode`` writes it."""
@@ -48,11 +54,28 @@ class SharedTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each never-null text, a binary value that holds its ids as ``dtype``."""
-        return _encoder(self._definition.value, self.dtype).encode(texts)
+        return _encoder(self._definition.value, self.dtype, self._specials_as_text).encode(texts)
+
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for. Only a byte-level tokenizer has such a table."""
+        return _spellings(self._definition.value)
+
+
+@lru_cache(maxsize=1)
+def _spellings(definition: str) -> pa.Array:
+    settings = json.loads(definition)
+    if settings.get("normalizer") or (settings.get("decoder") or {}).get("type") != "ByteLevel":
+        raise ValueError("only the ids of a byte-level tokenizer can be turned back into its text")
+    hidden = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
+    as_latin_1 = dict(enumerate(hidden, start=256))
+    vocabulary = settings["model"]["vocab"]
+    known = {at: token.translate(as_latin_1).encode("latin-1") for token, at in vocabulary.items()}
+    known |= {token["id"]: token["content"].encode() for token in settings.get("added_tokens", [])}
+    return pa.array([known.get(at, b"") for at in range(max(known) + 1)], pa.binary())
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, dtype: np.dtype) -> _Encoder:
+def _encoder(definition: str, dtype: np.dtype, specials_as_text: bool) -> _Encoder:
     """The encoder of this worker process, which keeps its memory of words from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     settings = json.loads(definition)
@@ -64,15 +87,21 @@ def _encoder(definition: str, dtype: np.dtype) -> _Encoder:
         and not splitter.get("add_prefix_space")
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and all(token["special"] for token in settings.get("added_tokens", []))
+        and all(map(_lies_within_a_word, settings.get("added_tokens", [])))
     )
-    return (_WordEncoder if words_stand_alone else _Encoder)(definition, dtype)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = specials_as_text
+    return (_WordEncoder if words_stand_alone else _Encoder)(tokenizer, dtype)
+
+
+def _lies_within_a_word(added_token: dict) -> bool:
+    looks_around = any(map(added_token.get, ("lstrip", "rstrip", "single_word")))
+    return not looks_around and re.fullmatch("[!-~]+", added_token["content"]) is not None
 
 
 class _Encoder:
-    def __init__(self, definition: str, dtype: np.dtype) -> None:
-        self._tokenizer, self._dtype = Tokenizer.from_str(definition), dtype
-        self._tokenizer.encode_special_tokens = True
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
+        self._tokenizer, self._dtype = tokenizer, dtype
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
@@ -91,12 +120,16 @@ class _WordEncoder(_Encoder):
     """Byte-level BPE that hands each distinct word to the library once and remembers its ids.
 
     Such a tokenizer never merges across a space that a visible character follows. A text's ids are
-    therefore those of its words end to end, where a word runs from one such space to the next. The
+    therefore those of its words end to end, where a word runs from one such space to the next. A
+    space before a special token belongs to the text in front of it, so no word begins there. The
     memory is bounded; when it is full, the words that were used least make room.
     """
 
-    def __init__(self, definition: str, dtype: np.dtype) -> None:
-        super().__init__(definition, dtype)
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
+        super().__init__(tokenizer, dtype)
+        self._begins_word = _BEGINS_VISIBLE.copy()
+        for special in tokenizer.get_added_tokens_decoder().values():
+            self._begins_word[ord(special.content[0])] = False
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -108,7 +141,7 @@ class _WordEncoder(_Encoder):
         if not len(content):
             return binary_rows(content, offsets)
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = (content[:-1] == ord(" ")) & _BEGINS_VISIBLE[content[1:]]
+        is_cut[:-2] = (content[:-1] == ord(" ")) & self._begins_word[content[1:]]
         is_cut[offsets[offsets > 0] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -147,7 +180,7 @@ class _WordEncoder(_Encoder):
         content, offsets = flat_values(words)
         starts = offsets[:-1]
         second_bytes = content[np.minimum(starts + 1, offsets[1:] - 1)]
-        can_follow = (content[starts] == ord(" ")) & _BEGINS_VISIBLE[second_bytes]
+        can_follow = (content[starts] == ord(" ")) & self._begins_word[second_bytes]
         can_follow[::_WORDS_PER_RUN] = False
         runs = binary_rows(content, offsets[np.append(~can_follow, True)]).cast(pa.string())
 

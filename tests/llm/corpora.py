@@ -67,9 +67,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 @cache
 def plain_tokenizer(name: str = TOKENIZER_NAME) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_file(name))
 
 
 def plain_ids(text: str | None, name: str = TOKENIZER_NAME) -> list[int]:

@@ -7,8 +7,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from crosspaths.llm import tokenizing
+from crosspaths.llm.stages import TOKENIZER_NAME
 from tests.llm.corpora import plain_ids, prose
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000", "  ", "'s", "'", "<|endoftext|>"]
@@ -27,6 +29,33 @@ def test_any_text_gets_the_ids_of_the_library(tokenizer, texts):
     assert encoded(tokenizer, texts) == [plain_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize("before", ["before ", "before  ", "before\n\n ", "\xa0 ", "", "<"])
+def test_a_special_token_in_a_text_gets_its_own_id(tokenizer, before):
+    text = f"{before}<|endoftext|> after <|endoftext|><|endoftext|>"
+
+    assert encoded(tokenizer, [text]) == [plain_ids(text)]
+    assert plain_ids(text).count(50_256) == 3
+
+
+def test_special_tokens_can_be_read_as_ordinary_text(spark):
+    path, text = tokenizing.tokenizer_file(TOKENIZER_NAME), "before  <|endoftext|> after"
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+
+    (ids,) = encoded(tokenizing.SharedTokenizer(spark, path, specials_as_text=True), [text])
+
+    assert ids == library.encode(text, add_special_tokens=False).ids
+    assert 50_256 not in ids
+
+
+@settings(max_examples=200, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(PIECES, max_size=12).map("".join))
+def test_the_spellings_of_the_ids_make_up_the_text(tokenizer, text):
+    ids = pa.array(plain_ids(text), pa.int32())
+
+    assert b"".join(tokenizer.spellings().take(ids).to_pylist()) == text.encode()
+
+
 def test_forgetting_words_changes_no_ids(tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 5_000)
 
@@ -39,6 +68,8 @@ def test_other_kinds_of_tokenizer_encode_whole_texts(spark):
     tokenizer = tokenizing.SharedTokenizer(spark, tokenizing.tokenizer_file(name))
 
     assert encoded(tokenizer, texts) == [plain_ids(text, name) for text in texts]
+    with pytest.raises(ValueError, match="byte-level"):
+        tokenizer.spellings()
 
 
 def test_an_end_id_outside_the_vocabulary_is_refused(tokenizer):
