@@ -11,8 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import crosspaths
+from crosspaths.llm.columns import whole_row
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -48,6 +50,26 @@ def map_blocks(
     return rows.mapInArrow(lambda batches: map(work, blocks(batches, max_bytes)), schema)
 
 
+def map_column(
+    rows: DataFrame, name: str, work: Callable[[pa.Array], list[pa.Array]], results: str
+) -> DataFrame:
+    """Replace the column ``name`` by the ``results`` of ``work``, batch by batch.
+
+    The other columns are passed on, except for those that have the name of a result.
+    """
+    prepare_workers(rows.sparkSession)
+    fields = StructType.fromDDL(results)
+    others = rows.drop(name, *fields.names)
+    packed = rows.select(whole_row(others).alias("_others"), name)
+
+    def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch([batch[0], *work(batch[1])], ["_others", *fields.names])
+
+    schema = StructType([packed.schema[0], *fields])
+    mapped = packed.mapInArrow(lambda batches: map(apply, batches), schema)
+    return mapped.select("_others.*", *fields.names)
+
+
 def blocks(batches: Batches, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slice batches evenly, to about ``max_bytes`` of texts and binaries. No row is ever cut.
 
