@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosspaths.llm import quality, stages
 from crosspaths.llm import text_measures as measures
+from crosspaths.llm.chats import format_conversations, read_conversations
 from crosspaths.llm.jaccard_join import JaccardJoin
 from crosspaths.llm.language_id import identify_languages, train_language_model
 from crosspaths.llm.pseudonyms import pseudonymize
+from crosspaths.llm.source_audit import SourceAudit
 from crosspaths.llm.token_files import read_token_files, write_token_files
 from crosspaths.llm.toxicity.training import score_toxicity, train_toxicity_model
 from crosspaths.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from crosspaths.llm.vector_codes import encode_vectors, train_codebooks
 from crosspaths.llm.vector_search import quantize, top_inner_products
-from crosspaths.sources.scratch import scratch_path
+from crosspaths.operators.joins import lookup
+from crosspaths.sources.scratch import materialize, scratch_path
 
 STORED_END_ID = 2
 
@@ -164,5 +170,88 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's eight-byte code and error, its label's error and the codebooks' digest."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", "label", quantize("embedding", 4_096).alias("vector")
+    )
+    codebooks = train_codebooks(vectors, n_parts=8, n_entries=16, n_rounds=6)
+    codes = materialize(encode_vectors(vectors, codebooks), "codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return lookup(codes, materialize(by_label, "label-errors"), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source: how far it lies from each other source, and ten telling terms."""
+    audit = SourceAudit(read_table(spark, folder, "documents"), min_docs=10, smoothing=2)
+    pairs, terms = (
+        rows.toDF("lang", "source", "item", "value", "rank").withColumn("part", F.lit(part))
+        for part, rows in (("pair", audit.pair_divergences()), ("term", audit.telling_terms(10)))
+    )
+    return pairs.union(terms).select("lang", "source", "part", "item", "value", "rank")
+
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc_no, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           translate(coalesce(text, ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc_no, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT doc_no) >= 10
+), sources AS (SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, count(doc_no)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), usual AS (
+    SELECT lang, term,
+           1 + 1000000000 * (sum(n) + 2) // sum(sum(n) + 2) OVER (PARTITION BY lang) AS q
+    FROM counts GROUP BY lang, term
+), sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), findings AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN sums USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares JOIN usual USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 10
+"""
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and list each as it is read back from the sequences, with digests."""
+    tokenizer = stages.standard_tokenizer(turns.sparkSession)
+    seen = read_conversations(format_conversations(turns, tokenizer), tokenizer)
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return seen.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def _in_fold(fold: int, *, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -47,6 +47,8 @@ ALL_QUERIES = [
     queries.packed_pieces,
     queries.stored_tokens,
     queries.predicted_languages,
+    queries.compressed_embeddings,
+    queries.source_divergences,
     *WITHOUT_PYTHON,
 ]
 
@@ -181,6 +183,19 @@ def test_no_personal_value_of_the_sample_survives_and_other_texts_stay(outcomes,
         assert (after[doc_id] == before[doc_id]) == (values == no_cards)
 
 
+def test_packed_and_stored_ids_keep_a_special_token_whole(spark, tmp_path):
+    rows = [(1, "before <|endoftext|> after"), (2, "next")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    ids = [19_052, 220, 50_256, 706]
+
+    packed = queries.packed_pieces(spark, str(tmp_path)).where("doc_id = 1").first()
+    stored = queries.stored_tokens(spark, str(tmp_path)).orderBy("doc_id").collect()
+
+    assert packed["ids_crc32"] == zlib.crc32(np.array([*ids, 1], "<u4"))
+    assert stored[0]["ids_crc32"] == zlib.crc32(np.array([*ids, 2], "<u4"))
+    assert (packed["doc_tokens"], stored[1]["start"]) == (5, 5)
+
+
 def test_the_standard_mix_takes_its_targets(result):
     rows = result(queries.mixed_usage)
     sources = rows.groupby("source").agg({"size": "sum", "taken": "sum", "target": "max"})
