@@ -12,7 +12,7 @@ from crosspaths.graphs.pagerank import pagerank
 from crosspaths.operators.events import TIMELINE, identified, with_case_flag
 from crosspaths.operators.moves import move_counts, moves
 from crosspaths.operators.scan import RunningSum, ordered_scan
-from crosspaths.operators.skew import find_hot_keys
+from crosspaths.operators.skew import HotKeys, find_hot_keys
 from crosspaths.operators.stays import counted_stays, stay_length, with_neighbours
 
 
@@ -71,10 +71,10 @@ def station_flows(events: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def home_stations(events: DataFrame) -> DataFrame:
+def home_stations(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Where each phone spends most of its nights: ``(person_id, station_id, night_seconds)``."""
     nights = (
-        counted_stays(identified(events), find_hot_keys(events))
+        counted_stays(identified(events), hot or find_hot_keys(events))
         .withColumn("night_seconds", night_seconds(F.col("enter_ts"), F.col("exit_ts")))
         .where(F.col("night_seconds") > 0)
         .groupBy(*TIMELINE)

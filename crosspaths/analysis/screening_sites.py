@@ -11,12 +11,13 @@ from crosspaths.graphs.set_cover import greedy_cover
 from crosspaths.operators.events import of_non_cases, seed_events
 from crosspaths.operators.joins import keep_matching, lookup, salted_lookup
 from crosspaths.operators.positions import AXES, positions, within_radius
+from crosspaths.operators.skew import NO_HOT_KEYS
 from crosspaths.sources.scratch import materialize
 
 
 def contact_homes(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each contact who is no case, with the ``station_id`` of their home, or null."""
-    people = materialize(of_non_cases(contacts(events, seeds), seeds), "contacts")
+    people = materialize(of_non_cases(contacts(events, seeds), seeds, NO_HOT_KEYS), "contacts")
     homes = home_stations(materialize(seed_events(events, people), "contact-events"))
     return people.join(homes.select("person_id", "station_id"), "person_id", "left")
 
@@ -26,8 +27,8 @@ def plan_screening_sites(homes: DataFrame, stations: DataFrame, reach_m: int = 1
 
     Returns ``(person_id, home_station_id, site_id, distance_m)``; the last two are null unless the
     register places the home. Sites are stations, chosen greedily by the home stations that they
-    newly reach. Stations at one position are planned as one, under their smallest id, so a default
-    position in the register cannot multiply the work.
+    newly reach, in all parts of a large map at once. Stations at one position are planned as one,
+    under their smallest id, so a default position in the register cannot multiply the work.
     """
     homes, placed = materialize(homes, "homes"), positions(stations)
     placed_homes = materialize(
@@ -37,8 +38,8 @@ def plan_screening_sites(homes: DataFrame, stations: DataFrame, reach_m: int = 1
     options = placed.groupBy(*AXES).agg(F.min("station_id").alias("site_id"))
     reach = materialize(within_radius(demand, options, reach_m), "reach")
 
-    memberships = reach.select("site_id", F.struct(*AXES), "weight")
-    opened = greedy_cover(memberships.toDF("set_id", "element", "weight")).toDF("site_id")
+    memberships = reach.select(F.col("site_id").alias("set_id"), *AXES, "weight")
+    opened = greedy_cover(memberships).select(F.col("set_id").alias("site_id"))
     nearest = (
         keep_matching(reach, opened, "site_id")
         .groupBy(*AXES)

@@ -1,4 +1,14 @@
-"""Greedy set cover, with all the choices that do not compete made at once."""
+"""Greedy set cover of points on a map, worked out in all tiles of the map at once.
+
+The greedy rule takes, again and again, the set with the most uncovered weight, with ties going to
+the smallest id. Each choice may depend on the one before, as along a road, so it is made inside
+tasks: a pass cuts the map into tiles of bounded load, and each tile covers its own points greedily.
+A set that reaches into several tiles is taken if all of them chose it. What then stays uncovered
+lies along the seams, and is so little that the next pass can use much larger tiles.
+
+While everything fits one tile, the result is exactly that of the rule. Beyond that it differs only
+near the seams. The best set of all is every tile's first choice, so each pass makes progress.
+"""
 
 from __future__ import annotations
 
@@ -7,40 +17,49 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosspaths.operators.joins import drop_matching, join_on, keep_matching
+from crosspaths.graphs.within_task import greedy_choices
+from crosspaths.operators.joins import drop_matching, keep_matching
+from crosspaths.operators.positions import AXES, with_tiles
 from crosspaths.sources.scratch import materialize, materialize_with_count, release
 
+TILE_ROWS = 500_000
+
 
-def greedy_cover(memberships: DataFrame) -> DataFrame:
-    """The ``set_id`` values that cover every ``element`` of ``(set_id, element, weight)``.
+def greedy_cover(memberships: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """``(set_id, pass_no)`` for sets that cover every point of ``(set_id, x_m, y_m, weight)``.
 
-    They are exactly those of taking, again and again, the set with the most uncovered weight, with
-    ties going to the smallest id. A set that leads all sets with which it shares an uncovered
-    element would be taken before any of them, so each pass takes every such set.
+    Ids are text and weights are positive. A task holds at most ``tile_rows`` memberships, or those
+    of a single point. The result depends on neither row order nor partitioning.
     """
     uncovered, n_left = materialize_with_count(memberships, "uncovered")
-    taken = [memberships.select("set_id").limit(0)]
+    taken = [memberships.select("set_id", F.lit(0).alias("pass_no")).limit(0)]
     while n_left:
-        taken.append(materialize(_leading_sets(uncovered), "taken-sets"))
+        if n_left > tile_rows:
+            tiled = with_tiles(uncovered, tile_rows)
+        else:
+            tiled = uncovered.withColumn("tile", F.lit("whole map"))
+        agreed = _agreed_sets(uncovered, tiled).withColumn("pass_no", F.lit(len(taken)))
+        taken.append(materialize(agreed, "taken-sets"))
         covered, earlier = keep_matching(uncovered, taken[-1], "set_id"), uncovered
         uncovered, n_left = materialize_with_count(
-            drop_matching(uncovered, covered, "element"), "uncovered"
+            drop_matching(uncovered, covered, *AXES), "uncovered"
         )
         release(earlier)
     return reduce(DataFrame.union, taken)
 
 
-def _leading_sets(uncovered: DataFrame) -> DataFrame:
-    """The sets that are the first choice of each of their elements."""
+def _agreed_sets(uncovered: DataFrame, tiled: DataFrame) -> DataFrame:
+    """The sets that are chosen by every tile in which they have an uncovered point."""
     gains = uncovered.groupBy("set_id").agg(
-        (-F.sum("weight")).alias("loss"), F.count("*").alias("n_elements")
+        F.sum("weight").alias("gain"), F.count("*").alias("n_elements")
     )
     return (
-        join_on(uncovered, gains, ["set_id"])
-        .groupBy("element")
-        .agg(F.min(F.struct("loss", "set_id", "n_elements")).alias("choice"))
-        .groupBy("choice.set_id", "choice.n_elements")
-        .count()
-        .where(F.col("count") == F.col("n_elements"))
+        tiled.select("tile", "set_id", F.concat_ws(" ", *AXES).alias("element"), "weight")
+        .join(gains, "set_id")
+        .groupBy("tile")
+        .applyInArrow(greedy_choices, "set_id string, n_elements long, n_votes long")
+        .groupBy("set_id", "n_elements")
+        .agg(F.sum("n_votes").alias("n_votes"))
+        .where(F.col("n_votes") == F.col("n_elements"))
         .select("set_id")
     )

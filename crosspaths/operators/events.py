@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosspaths.functions.evaluation import evaluated_once
 from crosspaths.functions.parsing import ENTRY, EXIT, is_known_kind, parse_kind, parse_time
-from crosspaths.operators.joins import lookup, probably_listed
+from crosspaths.operators.joins import keep_listed, lookup, probably_listed
 from crosspaths.operators.skew import HotKeys
 from crosspaths.session import fits_broadcast
 from crosspaths.sources.scratch import materialize
@@ -112,9 +112,7 @@ def exposed_station_events(
     events: DataFrame, stations: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """Everyone's rows at the given stations, each as often as in ``events``."""
-    listed = stations.select("station_id")
-    candidates = probably_listed(events, listed, "station_id")
-    return lookup(candidates, listed, "station_id", "left_semi", hot)
+    return keep_listed(events, stations, ["station_id"], hot)
 
 
 def people_at(events: DataFrame, stations: DataFrame, hot: HotKeys | None = None) -> DataFrame:

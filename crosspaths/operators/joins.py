@@ -77,11 +77,19 @@ def lookup(
     return join_in_lanes(rows, listed, keys, how, n_lanes, spread_by).drop(LANE)
 
 
-def probably_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+def probably_listed(rows: DataFrame, listed: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Drop most rows whose ``key`` is not listed, if a ``lookup`` would have to shuffle them."""
     return rows if fits_broadcast(listed) else sift(rows, listed, key)[0]
 
 
+def keep_listed(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
+    """``keep_matching`` for a log: rows that are not listed are hardly shuffled, hot keys split."""
+    listed = listed.select(*keys)
+    return lookup(probably_listed(rows, listed, keys), listed, keys, "left_semi", hot)
+
+
 def join_in_lanes(
     rows: DataFrame,
     listed: DataFrame,

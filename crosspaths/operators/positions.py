@@ -1,4 +1,4 @@
-"""Points on the register's flat grid, and the join of those that lie near each other."""
+"""Points on the register's flat grid, the join of near ones, and tiles of bounded load."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from crosspaths.functions.times import floor_div
 
 AXES = ["x_m", "y_m"]
 
+# A tile is a single position, or a square whose side is one of these powers of two, in metres.
+_TILE_POWERS = [0, *range(6, 31, 2)]
+
 
 def positions(stations: DataFrame) -> DataFrame:
     """``(station_id, x_m, y_m)`` for the stations that the register gives both coordinates."""
@@ -32,3 +35,23 @@ def within_radius(centres: DataFrame, others: DataFrame, radius_m: int) -> DataF
         .where(F.col("distance_m") <= radius_m)
         .drop(*squares, *twins.values())
     )
+
+
+def with_tiles(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Add each row's ``tile``: the largest square of a nested grid that has ``max_rows`` at most.
+
+    So tiles are small where the map is crowded and vast where it is empty. The rows of one position
+    always stay together.
+    """
+    power = F.col("power")
+    corner = (F.call_function("shiftright", axis, power) for axis in AXES)
+    squares = (
+        rows.groupBy(*AXES)
+        .count()
+        .withColumn("power", F.explode(F.lit(_TILE_POWERS)))
+        .withColumn("tile", F.concat_ws(" ", power, *corner))
+    )
+    loads = squares.groupBy("tile", "power").agg(F.sum("count").alias("load"))
+    fitting = loads.where((F.col("load") <= max_rows) | (power == 0)).select("tile")
+    tiles = squares.join(fitting, "tile").groupBy(*AXES).agg(F.max_by("tile", power).alias("tile"))
+    return rows.join(tiles, AXES)

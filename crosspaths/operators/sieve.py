@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ _WORDS_PER_PAGE, _VALUES_PER_PAGE = 16, 32
 
 
 def flag_doubtful(
-    rows: DataFrame, wanted: DataFrame, key: str, max_pages: int = MAX_PAGES
+    rows: DataFrame, wanted: DataFrame, key: str | Sequence[str], max_pages: int = MAX_PAGES
 ) -> DataFrame:
     """Add the never-null column ``DOUBTFUL``: whether the row's ``key`` may occur in ``wanted``.
 
@@ -24,7 +25,7 @@ def flag_doubtful(
     at most ``max_pages``. If more values are wanted than suit that size, more rows are doubtful,
     so an exact join must always follow.
     """
-    hashed = F.xxhash64(key)
+    hashed = F.xxhash64(key) if isinstance(key, str) else F.xxhash64(*key)
     n_pages = min(wanted.count() // _VALUES_PER_PAGE + 1, max_pages)
 
     def bits(first: int, n_values: int) -> Column:
@@ -51,7 +52,7 @@ def flag_doubtful(
 
 
 def sift(
-    rows: DataFrame, wanted: DataFrame, key: str, max_pages: int = MAX_PAGES
+    rows: DataFrame, wanted: DataFrame, key: str | Sequence[str], max_pages: int = MAX_PAGES
 ) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows`` into those whose ``key`` may occur in ``wanted`` and those whose does not."""
     flagged, doubtful = flag_doubtful(rows, wanted, key, max_pages), F.col(DOUBTFUL)

@@ -98,7 +98,7 @@ class HotKeys:
     def n_parts(self, *id_columns: str) -> Column:
         """Into how many parts a join on ``id_columns`` should deal the rows of a row's ids."""
         splits = dict(zip(_ID_COLUMNS, (self.stations, self.people)))
-        if any(splits[column] is None for column in id_columns):
+        if any(splits.get(column) is None for column in id_columns):
             return F.lit(1)
         return reduce(F.least, (splits[column].n_parts for column in id_columns))
 

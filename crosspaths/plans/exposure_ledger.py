@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosspaths.functions.parsing import ENTRY
 from crosspaths.operators.case_scan import MARKED_EVENTS, CaseScan, marked_events
-from crosspaths.operators.events import (
-    EVENT_COLUMNS,
-    TIMELINE,
-    changed_seeds,
-    exposed_stations,
-    timed,
-    with_case_flag,
-)
-from crosspaths.operators.joins import flag_matching, keep_matching, lookup
+from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, changed_seeds, crossings, timed
+from crosspaths.operators.joins import keep_listed, keep_matching, lookup
 from crosspaths.operators.skew import HotKeys
 from crosspaths.operators.stays import counted_stays
+from crosspaths.operators.windows import case_instants
+from crosspaths.plans.timeline_heads import (
+    as_heads,
+    continued_timelines,
+    has_late_event,
+    open_entries,
+    stored_heads,
+)
 from crosspaths.sources import schemas
-from crosspaths.sources.scratch import materialize, scratch_scope
+from crosspaths.sources.scratch import materialize, materialize_with_totals, scratch_scope
 from crosspaths.sources.stored_table import StoredTable
 
 RAISED, REVISED, WITHDRAWN = "raised", "revised", "withdrawn"
@@ -30,17 +32,21 @@ class ExposureLedger:
 
     ``exposures`` holds ``(station_id, person_id, first_ts)``. Its changes are the exposures that
     each delivery ``raised``, ``revised`` or ``withdrawn``: a late event can shift a visitor's pairs
-    or close a case's window. The events, and apart from them the cases' events with a sample for
-    the hot keys, are stored in buckets of stations, so a delivery reads only the buckets that it
-    touches. Going on with another history or other cases than at the start is refused.
+    or close a case's window. Going on with another history or other cases than at the start is
+    refused.
+
+    All tables lie in the same buckets of stations. In those that it touches, a delivery reads the
+    timelines' heads, the exposures, and the cases' events with a sample for the hot keys. Everyone
+    else's stored events are read only where it changes the past of a timeline.
     """
 
     def __init__(self, spark: SparkSession, path: str, seeds: DataFrame) -> None:
         self.spark = spark
         self.seeds = seeds
-        by_station = {"bucket_by": ["station_id"]}
         self.cases = StoredTable(spark, f"{path}/cases", schemas.ID_LIST)
-        self.events = StoredTable(spark, f"{path}/events", schemas.EVENTS, **by_station)
+        self.events = StoredTable(spark, f"{path}/events", schemas.EVENTS, bucket_by=["station_id"])
+        self.heads = stored_heads(spark, f"{path}/heads", self.events.n_buckets)
+        by_station = {"bucket_by": ["station_id"], "n_buckets": self.events.n_buckets}
         self.marked = StoredTable(spark, f"{path}/marked_events", MARKED_EVENTS, **by_station)
         self.exposures = StoredTable(
             spark,
@@ -56,56 +62,84 @@ class ExposureLedger:
         """Store the history, and raise the exposures that it alone shows."""
         self.cases.replace(HISTORY, self.seeds)
         self.events.fill(HISTORY, timed(history).select(EVENT_COLUMNS))
-        if self.exposures.has(HISTORY):
+        if self.heads.has(HISTORY):
             return
-        self.marked.replace(HISTORY, marked_events(self.events.read(), self.seeds))
         with scratch_scope(self.spark):
+            self.marked.replace(HISTORY, marked_events(self.events.read(), self.seeds))
             cases = CaseScan(self.marked.read())
             exposed = cases.coverage().first_exposure(cases.stays_nearby(self.events.read()))
             self.exposures.upsert(HISTORY, _changes(self.exposures.read(), exposed))
+        self.heads.append(HISTORY, as_heads(self.events.read()))
 
     def append(self, label: str, new_events: DataFrame) -> None:
-        """Add typed events to a started ledger and record what they change.
-
-        A visitor's event can change only that visitor's timeline, and a case's event only that
-        station, so nothing else is paired or compared again.
-        """
-        if self.exposures.has(label):
+        """Add typed events to a started ledger and record what they change."""
+        if self.heads.has(label):
             return
         self.events.append(label, timed(new_events))
         fresh = self.events.changes(label)
-        self.marked.append(label, marked_events(fresh, self.seeds))
-        with scratch_scope(self.spark):
-            cases = CaseScan(self.marked.near(fresh))
-            touched = (
-                with_case_flag(fresh, self.seeds, cases.hot)
-                .groupBy("station_id")
-                .agg(F.bool_or("is_case").alias("by_case"))
-            )
-            exposed = keep_matching(touched, exposed_stations(cases.events), "station_id")
-            stations = materialize(exposed, "affected-stations")
-
-            def affected(table: StoredTable) -> DataFrame:
-                rows = lookup(table.near(stations), stations, "station_id", hot=cases.hot)
-                rows = _with_visitor_flag(rows, fresh, cases.hot)
-                return rows.where(F.col("by_case") | F.col("by_visitor"))
-
-            now = cases.coverage().first_exposure(counted_stays(affected(self.events), cases.hot))
-            changes = _changes(affected(self.exposures), now)
-            self.exposures.upsert(label, changes, remove=F.col("change") == WITHDRAWN)
+        if not self.exposures.has(label):
+            with scratch_scope(self.spark):
+                self.marked.append(label, marked_events(fresh, self.seeds))
+                changes = self._changes_by(label, fresh.select(*TIMELINE, "ts"))
+                self.exposures.upsert(label, changes, remove=F.col("change") == WITHDRAWN)
+        # The heads move last, so that a delivery which is replayed finds them as it did before.
+        self.heads.append(label, as_heads(fresh))
+
+    def _changes_by(self, label: str, new_times: DataFrame) -> DataFrame:
+        """Pair the unsettled timelines, from their heads or from their start, and compare."""
+        cases = CaseScan(self.marked.read(self.events.buckets_changed_by(label)))
+        unsettled, reach = materialize_with_totals(
+            self._unsettled_timelines(label, new_times, cases.hot),
+            "unsettled-timelines",
+            buckets=F.collect_set(F.when(F.col("past_changed"), self.events.bucket)),
+        )
+        continued, redone = unsettled.where("NOT past_changed"), unsettled.where("past_changed")
+        times = keep_listed(new_times, continued, TIMELINE, cases.hot).union(open_entries(continued))
+        if reach["buckets"]:
+            all_times = self.events.read(reach["buckets"]).select(times.columns)
+            times = times.union(keep_listed(all_times, redone, TIMELINE, cases.hot))
+        return _changes(unsettled, cases.coverage().first_exposure(counted_stays(times, cases.hot)))
+
+    def _unsettled_timelines(self, label: str, new_times: DataFrame, hot: HotKeys) -> DataFrame:
+        """The heads and exposures of the timelines whose first exposure the delivery may change.
+
+        A timeline's finished stays keep their verdict unless ``past_changed``: a new event of its
+        own, or a change of the station's windows, lies before its last time. Even then, an exposure
+        that comes before all such changes stands.
+        """
+        buckets = self.events.buckets_changed_by(label)
+        earlier, arrived = self.marked.read(buckets, before=label), self.marked.changes(label)
+        windows = _window_changes(CaseScan(earlier).events, CaseScan(arrived).events, hot)
+        touched = new_times.select("station_id").distinct()
+        stations = materialize(keep_matching(windows, touched, "station_id"), "affected-stations")
+
+        exposures = self.exposures.read(buckets).drop("change")
+        known = self.heads.increments(buckets).unionByName(exposures, allowMissingColumns=True)
+        timelines = continued_timelines(
+            *(lookup(rows, stations, "station_id", hot=hot) for rows in (known, new_times))
+        )
+        first_ts, changed_from = F.col("first_ts"), F.col("changed_from")
+        past_changed = has_late_event() | F.coalesce(changed_from <= F.col("last_ts"), F.lit(False))
+        may_begin = first_ts.isNull() & (past_changed | F.col("new_from").isNotNull())
+        may_move = past_changed & (first_ts >= F.least("new_from", changed_from))
+        return timelines.withColumn("past_changed", past_changed).where(may_begin | may_move)
 
 
-def _with_visitor_flag(rows: DataFrame, fresh: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``by_visitor``: whether the row's timeline has a fresh event, or is hot.
+def _window_changes(earlier: DataFrame, arrived: DataFrame, hot: HotKeys) -> DataFrame:
+    """The stations where cases have crossed, with the time ``changed_from`` or null for no change.
 
-    The rows of a hot timeline need no partner, so the join can scatter them over its tasks.
+    Newly ``arrived`` events of cases leave the coverage before them as it was. The exception is an
+    entry where exits were in surplus: its window reaches back to the first exit without a partner.
     """
-    is_hot = hot.timelines.rows if hot.timelines else F.lit(False)
-    scattered = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id()).otherwise(0))
-    flagged = flag_matching(
-        scattered, fresh.withColumn("salt", F.lit(0)), *TIMELINE, "salt", name="by_visitor"
+    spare_exit = F.when(F.col("exited") > F.col("n_entries"), F.col("from_ts")).alias("spare_ts")
+    spare_taken = F.when(F.bool_or(F.col("kind") == ENTRY), F.min("spare_ts"))
+    return (
+        case_instants(earlier, hot)
+        .select("station_id", spare_exit)
+        .unionByName(crossings(arrived), allowMissingColumns=True)
+        .groupBy("station_id")
+        .agg(F.least(F.min("ts"), spare_taken).alias("changed_from"))
     )
-    return flagged.withColumn("by_visitor", F.col("by_visitor") | is_hot).drop("salt")
 
 
 def _changes(stored: DataFrame, exposed_now: DataFrame) -> DataFrame:

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosspaths.analysis import mobility, screening, similar_routes, sketches
+from crosspaths.analysis import mobility, network, screening, similar_routes, sketches
 from crosspaths.analysis.exposure import with_district
+from crosspaths.analysis.mobility_release import district_mobility
 from crosspaths.queries.definitions import (
     KNOWN_STAYS_SQL,
+    LOG_SQL,
     RECORDS_SQL,
+    REPAIRED_SQL,
     floor_div_sql,
     length_sum_sql,
 )
 from crosspaths.sources.scratch import materialize
+from crosspaths.sources.side_results import write_side_table
 from crosspaths.sources.tables import Tables
 
 _MOVES_SQL = f"""{KNOWN_STAYS_SQL},
@@ -90,6 +94,46 @@ def isolation_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.isolation_breaches(tables.events, tables.case_reports)
 
 
+DISTRICT_MOBILITY_RELEASE_SQL = f"""WITH {_HOMES_SQL},
+residents AS (SELECT person_id, district FROM homes JOIN stations USING (station_id)),
+places AS (
+  SELECT *, x_m - avg(x_m) OVER own_day AS dx, y_m - avg(y_m) OVER own_day AS dy
+  FROM (SELECT DISTINCT person_id, {floor_div_sql("ts", 86_400)} AS day_no, station_id FROM log)
+  JOIN stations USING (station_id)
+  WHERE day_no IS NOT NULL AND x_m IS NOT NULL AND y_m IS NOT NULL
+  WINDOW own_day AS (PARTITION BY person_id, day_no)),
+days AS (
+  SELECT r.district, day_no, person_id, sqrt(avg(dx * dx + dy * dy)) AS radius_m,
+         bool_or(p.district <> r.district) AS away
+  FROM places p JOIN residents r USING (person_id) WHERE r.district IS NOT NULL GROUP BY ALL),
+published AS (
+  SELECT district, day_no, count(*) AS n_people, count(*) FILTER (away) / count(*) AS away_share,
+         median(radius_m) AS median_radius_m
+  FROM days GROUP BY ALL HAVING count(*) >= 15)
+SELECT a.*, a.median_radius_m / nullif(b.median_radius_m, 0) AS week_ratio
+FROM published a LEFT JOIN published b ON a.district = b.district AND a.day_no = b.day_no + 7"""
+
+
+def district_mobility_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each district's residents move per day, as a release without small groups."""
+    tables = Tables(spark, data_dir)
+    return write_side_table(district_mobility(tables.events, tables.stations), "mobility-release")
+
+
+CLOSE_LINKS_SQL = f"""WITH {LOG_SQL}, {REPAIRED_SQL},
+paired AS (FROM repaired WHERE status = 'paired')
+SELECT DISTINCT a.person_id, b.person_id AS other_id
+FROM paired a JOIN paired b ON a.station_id = b.station_id AND a.person_id < b.person_id
+WHERE CAST(least(a.exit_ts, b.exit_ts) AS HUGEINT) - greatest(a.enter_ts, b.enter_ts) >= 900"""
+
+
+def contact_network_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each phone sits in the network of close meetings, which is a side result."""
+    events = Tables(spark, data_dir).events
+    links = write_side_table(network.close_links(events), "contact-network")
+    return network.network_cores(events, links)
+
+
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each station is in people's movement, by PageRank over the moves."""
     return mobility.station_flow_rank(Tables(spark, data_dir).events)

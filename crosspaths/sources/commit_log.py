@@ -24,6 +24,11 @@ class Layer:
     is_upsert: bool
     buckets: list[str]
     n_written: int
+    n_bytes: int = 0
+
+    @property
+    def bytes_per_bucket(self) -> float:
+        return self.n_bytes / self.n_written
 
 
 @dataclass(frozen=True)

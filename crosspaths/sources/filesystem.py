@@ -48,6 +48,12 @@ def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     system, target = _resolve(spark, path)

@@ -21,8 +21,9 @@ def write_figures(spark: SparkSession, label: str, figures: Mapping[str, float |
     logger.info("%s: %s, written to %s", label, figures, path)
 
 
-def write_side_table(rows: DataFrame, label: str) -> None:
-    """Write a table as Parquet."""
+def write_side_table(rows: DataFrame, label: str) -> DataFrame:
+    """Write a table as Parquet, and return it as it was written."""
     path = side_result_path(rows.sparkSession, label)
     rows.write.parquet(path)
     logger.info("%s: written to %s", label, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import dataclasses
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosspaths.operators.joins import join_on, keep_matching
+from crosspaths.operators.joins import join_on, keep_listed
+from crosspaths.operators.skew import NO_HOT_KEYS
 from crosspaths.sources import filesystem
 from crosspaths.sources.commit_log import Commit, CommitLog, Layer
 from crosspaths.sources.digests import content_digest, files_digest
@@ -20,6 +21,8 @@ BUCKETS_SETTING = "spark.crosspaths.storeBuckets"
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+_Scan = Callable[[Sequence[Layer]], DataFrame]
+
 
 class StoredTable:
     """A table made of one Parquet folder per change, for a single writer at a time.
@@ -29,11 +32,17 @@ class StoredTable:
     skipped, which makes replays harmless. An upsert writes only the rows that it changes; readers
     drop the older rows of those keys with one anti join.
 
+    A table with ``totals`` is changed by appending increments, which needs no read at all. The rows
+    of one key are combined, each column by its aggregate, when they are read or compacted.
+
     The rows lie in buckets, so that a small change reads and writes little: one for each date or
     number in the column ``partition_by``, or by a hash of the columns ``bucket_by``. All rows of a
-    key must share a bucket. A new table gets ``spark.crosspaths.storeBuckets`` hash buckets, by
-    default one per core of the cluster. A bucket that more than ``compact_after`` changes wrote to
-    is written afresh, a quarter of the buckets at most with any one change.
+    key must share a bucket. A new table gets ``n_buckets`` hash buckets, or else
+    ``spark.crosspaths.storeBuckets``, by default one per core of the cluster.
+
+    In a bucket that more than ``compact_after`` changes wrote to, the newest layers are merged, in
+    a quarter of the buckets at most with any one change. An older layer joins them only once they
+    are half its size, so a row is rewritten a few times in its life and not once per compaction.
     """
 
     def __init__(
@@ -43,21 +52,24 @@ class StoredTable:
         schema: str,
         *,
         key: Sequence[str] = (),
+        totals: Mapping[str, Callable[[str], Column]] | None = None,
         bucket_by: Sequence[str] = (),
+        n_buckets: int | None = None,
         partition_by: str | None = None,
         compact_after: int = 16,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self._totals = totals
         self._compact_after = compact_after
         self._log = CommitLog(spark, self.path)
         self._own_copies: list[str] = []
         self._file_schema = StructType.fromDDL(f"{schema}, _commit_no int, _removed boolean")
         self._columns = self._file_schema.names[:-2]
 
-        wanted = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-        self._n_hash_buckets = self._log.latest.n_hash_buckets if self._log.latest else wanted
+        usual = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+        self.n_buckets = self._log.latest.n_hash_buckets if self._log.latest else n_buckets or usual
         self._bucket_column = partition_by or "bucket"
         self._gather_by = [self._bucket_column] if partition_by or bucket_by else []
         if partition_by:
@@ -65,7 +77,7 @@ class StoredTable:
         else:
             self._file_schema.add(self._bucket_column, "integer")
             hashed = F.xxhash64(*bucket_by) if bucket_by else F.lit(0)
-            self._bucket_value = F.pmod(hashed, F.lit(self._n_hash_buckets)).cast("int")
+            self._bucket_value = F.pmod(hashed, F.lit(self.n_buckets)).cast("int")
 
     @property
     def bucket(self) -> Column:
@@ -86,6 +98,10 @@ class StoredTable:
         """The buckets that ``rows`` belong in."""
         return {name for (name,) in rows.select(self.bucket).distinct().collect()}
 
+    def buckets_changed_by(self, label: str) -> set[str]:
+        """The buckets that a finished change wrote to."""
+        return set(self._log.find(label).layers[-1].buckets)
+
     def read(
         self, buckets: Collection[str] | None = None, *, before: str | None = None
     ) -> DataFrame:
@@ -98,6 +114,10 @@ class StoredTable:
             commit = self._log.read(change.number - 1) if change.number else None
         return self._resolve(_layers(commit, buckets), self._scan)
 
+    def increments(self, buckets: Collection[str]) -> DataFrame:
+        """The rows of a table with ``totals`` as they lie, for a reader that aggregates anyway."""
+        return self._scan(_layers(self._log.latest, buckets)).select(self._columns)
+
     def near(self, rows: DataFrame) -> DataFrame:
         """The current rows of the buckets that ``rows`` belong in."""
         return self.read(self.buckets_of(rows) if self.n_changes else ())
@@ -108,17 +128,19 @@ class StoredTable:
         Only their buckets are read, and only the rows that are wanted have to be reconciled.
         """
         keys = wanted.select(*(key_columns or self.key)).distinct()
+        hot = None if key_columns else NO_HOT_KEYS
 
         def scan_wanted(layers: Sequence[Layer]) -> DataFrame:
-            return keep_matching(self._scan(layers), keys, *keys.columns)
+            return keep_listed(self._scan(layers), keys, keys.columns, hot)
 
-        buckets = self.buckets_of(wanted) if self.n_changes else ()
-        return self._resolve(_layers(self._log.latest, buckets), scan_wanted)
+        concerned = _layers(self._log.latest, self.buckets_of(wanted) if self.n_changes else ())
+        return self._resolve(concerned, scan_wanted if concerned else self._scan)
 
     def changes(self, label: str | None = None) -> DataFrame:
         """The rows handed to one change, or to every upsert so far, removals included."""
         if label is None:
-            written = (self._log.read(number).layers[-1] for number in range(len(self._log)))
+            commits = map(self._log.read, range(len(self._log)))
+            written = (commit.layers[-1] for commit in commits if commit.label is not None)
             chosen = [layer for layer in written if layer.is_upsert]
         else:
             chosen = change.layers[-1:] if (change := self._log.find(label)) else []
@@ -141,16 +163,15 @@ class StoredTable:
         filesystem.make_folder(self.spark, origin)
 
     def append(self, label: str, rows: DataFrame) -> None:
-        """Add rows."""
-        self._commit(label, rows)
+        """Add rows, or increments to the ``totals``."""
+        self._commit(label, self._combined(rows))
         self._compact()
 
     def replace(self, label: str, rows: DataFrame, buckets: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the whole table, or of just the given ``buckets``."""
-        if buckets is None:
-            self._commit(label, rows, replaced=self._depths())
-        else:
-            self._commit(label, rows.where(self.bucket.isin(list(buckets))), replaced=buckets)
+        if buckets is not None:
+            rows = rows.where(self.bucket.isin(list(buckets)))
+        self._commit(label, self._combined(rows), replaced=_layers(self._log.latest, buckets))
 
     def upsert(self, label: str, rows: DataFrame, remove: Column | None = None) -> None:
         """Replace all stored rows of the keys in ``rows``; where ``remove`` holds, with nothing."""
@@ -175,31 +196,64 @@ class StoredTable:
                 unused.append(path)
         return [folder for folder in unused if not filesystem.discard(self.spark, folder)]
 
-    def _depths(self) -> Counter[str]:
-        """For each bucket, the number of layers that a read of it has to open."""
-        return Counter(name for layer in _layers(self._log.latest) for name in layer.buckets)
-
     def _compact(self) -> None:
-        depths = self._depths()
-        deepest = depths.most_common((len(depths) + 3) // 4)
-        if due := {name for name, depth in deepest if depth > self._compact_after}:
-            # Copies that counted until now stay, since a reader may still be using them.
-            in_use = {layer.folder for layer in _layers(self._log.latest)}
-            self._commit(None, self.read(due), replaced=due)
-            for outdated in set(self._own_copies) - in_use:
-                filesystem.discard(self.spark, f"{self.path}/{outdated}")
-                self._own_copies.remove(outdated)
-            self._own_copies.append(self._log.latest.layers[-1].folder)
-
-    def _resolve(
-        self, layers: Sequence[Layer], scan: Callable[[Sequence[Layer]], DataFrame]
-    ) -> DataFrame:
+        live, stacks = _layers(self._log.latest), defaultdict(list)
+        for layer in live:
+            for name in layer.buckets:
+                stacks[name].append(layer)
+        deepest = sorted(stacks, key=lambda name: -len(stacks[name]))[: (len(stacks) + 3) // 4]
+        if not (due := [name for name in deepest if len(stacks[name]) > self._compact_after]):
+            return
+
+        has_upserts = any(layer.is_upsert for layer in live)
+        n_kept = {name: self._n_worth_keeping(stacks[name], has_upserts) for name in due}
+        merging = defaultdict(list)
+        for name in due:
+            for layer in stacks[name][n_kept[name] :]:
+                merging[layer.folder].append(name)
+        merged = [replace(one, buckets=merging[one.folder]) for one in live if merging[one.folder]]
+        # Where older layers stay, the merged one has to go on hiding what was removed from them.
+        partly = [name for name in due if n_kept[name]]
+        if has_upserts and partly:
+            removed = F.col("_removed")
+            rows = self._newest(merged, self._scan).where(~removed | self.bucket.isin(partly))
+            self._commit(None, rows, is_upsert=True, remove=removed, replaced=merged)
+        else:
+            self._commit(None, self._resolve(merged, self._scan), replaced=merged)
+
+        # Copies that counted until now stay, since a reader may still be using them.
+        for outdated in set(self._own_copies) - {layer.folder for layer in live}:
+            filesystem.discard(self.spark, f"{self.path}/{outdated}")
+            self._own_copies.remove(outdated)
+        self._own_copies.append(self._log.latest.layers[-1].folder)
+
+    def _n_worth_keeping(self, stack: Sequence[Layer], has_upserts: bool) -> int:
+        """How many of a bucket's oldest layers are too large to be merged with the newer ones."""
+        sizes = [layer.bytes_per_bucket for layer in stack]
+        n_kept = self._compact_after // 2
+        while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
+            n_kept -= 1
+        # One layer cannot both add to the older rows of a key and replace those of another.
+        return n_kept if all(layer.is_upsert == has_upserts for layer in stack[n_kept:]) else 0
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        if not self._totals:
+            return rows
+        totals = (total(name).alias(name) for name, total in self._totals.items())
+        return rows.groupBy(self.key).agg(*totals)
+
+    def _resolve(self, layers: Sequence[Layer], scan: _Scan) -> DataFrame:
+        rows = self._newest(layers, scan).where(~F.col("_removed"))
+        return (self._combined(rows) if len(layers) > 1 else rows).select(self._columns)
+
+    def _newest(self, layers: Sequence[Layer], scan: _Scan) -> DataFrame:
+        """The rows, removals included, whose key no later upsert has."""
         rows = scan(layers)
         if upserts := [layer for layer in layers[1:] if layer.is_upsert]:
             newer = scan(upserts).select(*self.key, F.col("_commit_no").alias("_newer_no"))
             outdated = F.col("_newer_no") > F.col("_commit_no")
             rows = join_on(rows, newer.distinct(), self.key, "left_anti", outdated)
-        return rows.where(~F.col("_removed")).select(self._columns)
+        return rows
 
     def _scan(self, layers: Sequence[Layer]) -> DataFrame:
         paths = []
@@ -218,7 +272,7 @@ class StoredTable:
         *,
         is_upsert: bool = False,
         remove: Column | None = None,
-        replaced: Collection[str] = (),
+        replaced: Sequence[Layer] = (),
     ) -> None:
         if label is not None and self.has(label):
             return
@@ -234,10 +288,21 @@ class StoredTable:
         by_bucket.write.partitionBy(self._bucket_column).parquet(path)
 
         buckets = filesystem.child_names(self.spark, path, f"{self._bucket_column}=")
-        layer = Layer(path.rpartition("/")[2], is_upsert, buckets, len(buckets))
-        kept = _layers(self._log.latest, set(self._depths()).difference(replaced))
+        n_bytes = filesystem.folder_bytes(self.spark, path)
+        layer = Layer(path.rpartition("/")[2], is_upsert, buckets, len(buckets), n_bytes)
+        kept = _without(_layers(self._log.latest), replaced)
         n_changes = self.n_changes + (label is not None)
-        self._log.add(Commit(number, label, n_changes, self._n_hash_buckets, [*kept, layer]))
+        self._log.add(Commit(number, label, n_changes, self.n_buckets, [*kept, layer]))
+
+
+def _without(layers: Sequence[Layer], replaced: Sequence[Layer]) -> list[Layer]:
+    """The layers less the buckets that ``replaced`` names, without those that are then empty."""
+    gone = {layer.folder: layer.buckets for layer in replaced}
+    rest = (
+        replace(layer, buckets=sorted(set(layer.buckets).difference(gone.get(layer.folder, ()))))
+        for layer in layers
+    )
+    return [layer for layer in rest if layer.buckets]
 
 
 def _layers(commit: Commit | None, buckets: Collection[str] | None = None) -> list[Layer]:
@@ -245,8 +310,5 @@ def _layers(commit: Commit | None, buckets: Collection[str] | None = None) -> li
     layers = commit.layers if commit else []
     if buckets is not None:
         wanted = set(buckets)
-        layers = [
-            dataclasses.replace(layer, buckets=sorted(wanted.intersection(layer.buckets)))
-            for layer in layers
-        ]
+        layers = [replace(one, buckets=sorted(wanted.intersection(one.buckets))) for one in layers]
     return [layer for layer in layers if layer.buckets]

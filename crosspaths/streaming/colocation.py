@@ -5,15 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosspaths.operators.events import (
-    TIMELINE,
-    exposed_station_events,
-    exposed_stations,
-    seed_events,
-    with_exposed_flag,
-)
-from crosspaths.operators.joins import drop_matching, flag_matching, join_on
-from crosspaths.sources.scratch import materialize
+from crosspaths.operators.events import TIMELINE, exposed_stations, seed_events, with_exposed_flag
+from crosspaths.operators.joins import drop_matching
 from crosspaths.sources.stored_table import StoredTable
 from crosspaths.streaming.job import UpsertingJob
 
@@ -21,16 +14,17 @@ from crosspaths.streaming.job import UpsertingJob
 class LiveColocation(UpsertingJob):
     """Keeps ``(person_id, n_stations)`` for everyone seen at a station that a case was seen at.
 
-    A visit is counted once: when it is first seen, if the station is already exposed, or else when
-    the first case shows up there. Repeated messages are visits seen before, so no ids are kept.
+    The stream's state lets each person through once per station, so it also drops repeated
+    messages. Such a first visit counts at once if the station is exposed. Otherwise it waits in a
+    table that is read only for the stations where the first case has just shown up.
     """
 
     def __init__(self, spark: SparkSession, path: str, seeds: DataFrame) -> None:
         super().__init__(spark, path)
         self.seeds = seeds
         by_station = {"bucket_by": ["station_id"]}
-        self.visits = StoredTable(
-            spark, f"{path}/visits", "station_id string, person_id string", **by_station
+        self.waiting = StoredTable(
+            spark, f"{path}/waiting", "station_id string, person_id string", **by_station
         )
         self.exposed = StoredTable(spark, f"{path}/exposed", "station_id string", **by_station)
         self.people = StoredTable(
@@ -38,30 +32,23 @@ class LiveColocation(UpsertingJob):
             f"{path}/people",
             "person_id string, n_stations bigint",
             key=["person_id"],
+            totals={"n_stations": F.sum},
             bucket_by=["person_id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*TIMELINE)
+        return stream.select(*TIMELINE).dropDuplicates()
 
     def apply(self, label: str, batch: DataFrame) -> None:
+        buckets = self.exposed.buckets_of(batch)
         touched = exposed_stations(seed_events(batch, self.seeds))
-        self.exposed.append(label, drop_matching(touched, self.exposed.near(batch), "station_id"))
+        self.exposed.append(label, drop_matching(touched, self.exposed.read(buckets), "station_id"))
 
-        # One pass over the batch's buckets finds the visits that it repeats or newly exposes.
-        stored = self.visits.read(self.visits.buckets_of(batch), before=label)
-        stored = with_exposed_flag(stored, self.exposed.changes(label))
-        stored = flag_matching(stored, batch, *TIMELINE, name="repeated")
-        known = materialize(stored.where(F.col("exposed") | F.col("repeated")), "known-visits")
-        self.visits.append(label, drop_matching(batch.distinct(), known, *TIMELINE))
-
-        new_visits = exposed_station_events(self.visits.changes(label), self.exposed.near(batch))
-        counted = new_visits.unionByName(known.where("exposed").select(*TIMELINE))
-        gains = materialize(counted.groupBy("person_id").count(), "gains")
-        totals = join_on(gains, self.people.near(gains), ["person_id"], "left").withColumn(
-            "n_stations", F.coalesce("n_stations", F.lit(0)) + F.col("count")
-        )
-        self.people.upsert(label, totals)
+        visits = with_exposed_flag(batch, self.exposed.read(buckets))
+        self.waiting.append(label, visits.where(~F.col("exposed")))
+        waited = self.waiting.lookup(self.exposed.changes(label), "station_id")
+        counted = visits.where("exposed").select(*TIMELINE).union(waited)
+        self.people.append(label, counted.withColumn("n_stations", F.lit(1)))
 
     def result(self) -> DataFrame:
         return self.people.read()

@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosspaths.functions.times import int_div
 from crosspaths.operators.events import TIMELINE, normalize_events, timed
-from crosspaths.operators.joins import drop_matching
-from crosspaths.operators.stays import visitor_stays
+from crosspaths.operators.joins import drop_matching, lookup
+from crosspaths.operators.skew import find_hot_keys
+from crosspaths.operators.stays import STAY_COLUMNS, visitor_stays
+from crosspaths.plans.timeline_heads import (
+    as_heads,
+    continued_timelines,
+    has_late_event,
+    open_entries,
+    stored_heads,
+)
 from crosspaths.sources import schemas
 from crosspaths.sources.scratch import materialize
 from crosspaths.sources.stored_table import StoredTable
@@ -17,8 +26,9 @@ from crosspaths.streaming.job import UpsertingJob, each_message_once
 class LiveStays(UpsertingJob):
     """Keeps every stay in its latest form; an open stay has a null ``exit_ts``.
 
-    The stored stays hold every time seen so far. So a batch takes apart the timelines that it
-    touches, pairs them again with its own times, and writes the stays that came out differently.
+    A timeline whose new events come in order is continued from its head, without reading a stored
+    stay. Only one with a late event is taken apart and paired again, and of its stays only those
+    that come out differently are written.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -30,15 +40,29 @@ class LiveStays(UpsertingJob):
             key=[*TIMELINE, "stay_no"],
             bucket_by=["station_id"],
         )
+        self.heads = stored_heads(spark, f"{path}/heads")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed(normalize_events(each_message_once(stream))).select(*TIMELINE, "ts")
 
     def apply(self, label: str, batch: DataFrame) -> None:
-        touched = materialize(self.stays.lookup(batch, *TIMELINE), "touched-stays")
-        known_times = touched.select(*TIMELINE, F.explode(F.array("enter_ts", "exit_ts")))
-        paired = visitor_stays(batch.union(known_times), keep_open=True)
-        self.stays.upsert(label, drop_matching(paired, touched, *paired.columns))
+        if not self.stays.has(label):
+            self.stays.upsert(label, self._changed_stays(batch))
+        # The heads move last, so that a batch which is replayed finds them as it did before.
+        self.heads.append(label, as_heads(batch))
 
     def result(self) -> DataFrame:
         return self.stays.read()
+
+    def _changed_stays(self, batch: DataFrame) -> DataFrame:
+        touched = materialize(continued_timelines(self.heads.lookup(batch), batch), "timelines")
+        in_order, late = touched.where(~has_late_event()), touched.where(has_late_event())
+        reopened = materialize(self.stays.lookup(late, *TIMELINE), "reopened-stays")
+        old_times = reopened.select(*TIMELINE, F.explode(F.array("enter_ts", "exit_ts")))
+        times = batch.union(open_entries(in_order)).union(old_times)
+
+        hot = find_hot_keys(times)
+        finished = in_order.select(*TIMELINE, int_div(F.col("n_times"), 2).alias("n_finished"))
+        paired = lookup(visitor_stays(times, hot, keep_open=True), finished, TIMELINE, "left", hot)
+        numbered = paired.withColumn("stay_no", F.col("stay_no") + F.zeroifnull("n_finished"))
+        return drop_matching(numbered, reopened, *STAY_COLUMNS)

@@ -18,6 +18,7 @@ class StationTraffic(UpsertingJob):
     """Keeps hourly counts by event time, so that a late event corrects its own hour.
 
     No hour is ever final, so the counts live in the stored table and not in the stream's state.
+    A batch only appends what it adds to each hour, and reads nothing that was stored before.
     """
 
     def __init__(self, spark: SparkSession, path: str, seeds: DataFrame) -> None:
@@ -29,6 +30,7 @@ class StationTraffic(UpsertingJob):
             "station_id string, hour_no bigint, "
             "n_entries bigint, n_exits bigint, n_case_entries bigint",
             key=_HOUR_AT_STATION,
+            totals=dict.fromkeys(["n_entries", "n_exits", "n_case_entries"], F.sum),
             bucket_by=["station_id"],
         )
 
@@ -46,12 +48,7 @@ class StationTraffic(UpsertingJob):
         increments = with_case_flag(events, self.seeds).select(
             *_HOUR_AT_STATION, *(test.cast("bigint").alias(name) for name, test in counted.items())
         )
-        totals = (
-            increments.unionByName(self.hours.lookup(events))
-            .groupBy(*_HOUR_AT_STATION)
-            .agg(*(F.sum(name).alias(name) for name in counted))
-        )
-        self.hours.upsert(label, totals)
+        self.hours.append(label, increments)
 
     def result(self) -> DataFrame:
         return self.hours.read()

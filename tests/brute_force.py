@@ -112,3 +112,28 @@ def best_kmeans_spread(points: np.ndarray, k: int, n_starts: int) -> float:
 def area_under_roc(positives: list[float], negatives: list[float]) -> float:
     """The chance that a positive scores above a negative, ties counting half."""
     return float((np.sign(np.subtract.outer(positives, negatives)).mean() + 1) / 2)
+
+
+def peeled_cores(links: list[tuple]) -> list[tuple]:
+    """``(node, degree, core)``, by removing a node with the fewest links again and again."""
+    neighbours = defaultdict(set)
+    for one, other in links:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    degrees, core, found = {node: len(own) for node, own in neighbours.items()}, 0, []
+    while neighbours:
+        node = min(neighbours, key=lambda candidate: len(neighbours[candidate]))
+        core = max(core, len(neighbours[node]))
+        found.append((node, degrees[node], core))
+        for other in neighbours.pop(node):
+            neighbours[other].remove(node)
+    return found
+
+
+def sequential_cover(sets: dict[str, set]) -> list[str]:
+    """The sets that the greedy rule takes, one at a time, with ties going to the smallest id."""
+    uncovered, taken = set().union(*sets.values()), []
+    while uncovered:
+        taken.append(min(sets, key=lambda name: (-len(sets[name] & uncovered), name)))
+        uncovered -= sets[taken[-1]]
+    return taken

@@ -259,3 +259,41 @@ class TestStoredTable:
         assert set(stored.lookup(changed).inputFiles()) == files - first_files
         assert bag(stored.lookup(changed)) == bag([("name 7", -2)])
         assert stored.read().count() == 100
+
+    def test_increments_are_combined_when_read_and_when_compacted(self, spark, rows, tmp_path):
+        options = {"key": ["name"], "totals": {"value": F.max}, "compact_after": 2}
+        stored = StoredTable(spark, str(tmp_path), self.SCHEMA, **options)
+
+        for value in (3, 9, 5, 4):
+            stored.append(f"change-{value}", rows(("a", value), ("a", 0), (None, -value)))
+
+        assert bag(stored.read()) == bag([("a", 9), (None, -3)])
+        assert bag(stored.lookup(rows((None, 0)))) == bag([(None, -3)])
+        assert stored.increments(["bucket=0"]).count() == 4
+
+    def test_a_compaction_leaves_a_large_old_layer_and_keeps_hiding_its_rows(self, open_table, rows):
+        first = {f"name {n}": n for n in range(5_000)}
+        stored = open_table()
+        stored.replace("all", rows(*first.items()))
+        large_files = set(stored.read().inputFiles())
+        changes = [("name 1", None), ("name 2", -2), ("name 3", None), ("name 3", -3), ("new", 0)]
+
+        for number, change in enumerate(changes):
+            stored.upsert(f"change-{number}", rows(change), remove=F.col("value").isNull())
+
+        current = open_table().read()
+        expected = first | dict(changes)
+        assert large_files < set(current.inputFiles()) and len(current.inputFiles()) <= 3
+        assert bag(current) == bag(row for row in expected.items() if row[1] is not None)
+        assert bag(stored.changes()) == bag(changes)
+
+    def test_a_compaction_of_appends_and_upserts_together_loses_no_row(self, open_table, rows):
+        stored = open_table()
+        stored.replace("all", rows(*((f"name {n}", n) for n in range(5_000))))
+
+        stored.upsert("replaces", rows(("name 1", -1)))
+        stored.append("adds", rows(("name 2", -2)))
+        stored.append("adds again", rows(("name 1", -3)))
+
+        found = stored.lookup(rows(("name 1", 0), ("name 2", 0)))
+        assert bag(found) == bag([("name 1", -1), ("name 1", -3), ("name 2", 2), ("name 2", -2)])

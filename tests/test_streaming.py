@@ -64,8 +64,10 @@ def deliver(job: StreamJob, inbox, first_id: int, text: str) -> None:
     ("name", "failing_commit"),
     [
         ("stream_colocated_people", 6),
-        ("stream_stays", 2),
-        ("stream_contact_alerts", 10),
+        ("stream_stays", 3),
+        ("stream_stays", 4),
+        ("stream_contact_alerts", 12),
+        ("stream_contact_alerts", 13),
         ("stream_station_traffic", 2),
         ("stream_current_presence", 2),
         ("stream_case_lookback", 9),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, timedelta, timezone
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,6 +48,8 @@ _WILD_TIMES = [-(2**63), -(2**63) + 30, -90_000, -1, 0, MONDAY_TS * 1000, 2**63
 _BAD_TIMES = [None, "", "n/a", "1e9", "2022-03-07", "9" * 30]
 _ODD_KINDS = [None, "", "0", "3", "in", "01", "2.0", " 1"]
 
+_SUBURB = [("estate", "east", "residential", 9_000, -70), ("shop", "east", "market", 9_301, 15)]
+
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write the given rows as Parquet tables; the tables that are not given are empty."""
@@ -58,7 +61,7 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 
 def awkward_world(seed: int) -> dict[str, list[tuple]]:
-    """A crowded little town with a hub, a wedding, a restless phone and every kind of dirt."""
+    """A crowded little town with a hub, a wedding, a suburb, a restless phone and much dirt."""
     rng = random.Random(seed)
     people = [f"p{number}" for number in range(45)] + _ODD_IDS
     stations = [f"s{number}" for number in range(14)] + _ODD_IDS
@@ -70,7 +73,7 @@ def awkward_world(seed: int) -> dict[str, list[tuple]]:
         fell_ill = date(2022, 3, 11 + n)
         reports.append((100 + n, guest, "confirmed", fell_ill, MONDAY + timedelta(days=19)))
     return {
-        "presence_log": log,
+        "presence_log": log + _suburb_events(),
         "infected_list": [(who,) for who in [*people[:6], "p0", "7 ", "😀", None, "absent"]],
         "log_lines": _lines(lines),
         "presence_feed": _with_repeats(
@@ -78,7 +81,7 @@ def awkward_world(seed: int) -> dict[str, list[tuple]]:
         ),
         "case_reports": _with_repeats(rng, reports),
         "test_results": _with_repeats(rng, [_test(rng, n, people) for n in range(120)]),
-        "stations": [_station(rng, name) for name in stations[:-3] if name is not None],
+        "stations": [_station(rng, name) for name in stations[:-3] if name is not None] + _SUBURB,
     }
 
 
@@ -104,6 +107,18 @@ def _events(rng: random.Random, people: list, stations: list) -> list[tuple]:
     return rows + [stuck_message] * 42
 
 
+def _suburb_events() -> list[tuple]:
+    """Sixteen neighbours on three days, each with a night at home and a few errands."""
+    rows = []
+    for day, neighbour in product((0, 1, 7), range(16)):
+        midnight = MONDAY_TS + day * 86_400
+        route = ["estate", "estate", "shop", f"s{neighbour}"][: 2 + (neighbour + day) % 3]
+        times = [midnight, midnight + 500 + 100 * neighbour, midnight + 30_000, midnight + 40_000]
+        if neighbour >= 2 * (day == 1):
+            rows += zip(route, map(str, times), "1211", [f"n{neighbour}"] * 4)
+    return rows
+
+
 def _time_text(rng: random.Random, ts: int) -> str | None:
     forms = [str(ts), f" +{ts}.9 ", rng.choice(_BAD_TIMES), str(rng.choice(_WILD_TIMES))]
     return rng.choices(forms, [90, 6, 2, 2])[0]
