@@ -43,7 +43,9 @@ def core_numbers(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     while True:
         earlier = arcs, bounds
         moving = bounds.where(is_moving).select("node", "bound")
-        arcs, n_arcs = materialize_with_count(lookup(arcs.drop("bound"), moving, "node"), "arcs")
+        arcs, n_arcs = materialize_with_count(
+            lookup(arcs.drop("bound"), moving, "node", deal_by=["neighbour"]), "arcs"
+        )
         n_blocks = max(math.ceil(n_arcs / block_links), 1)
         lowered = _lowered(arcs, bounds.select("node", "bound", is_moving), n_blocks)
         fell_from = F.when(F.col("core").isNotNull(), F.col("bound")).alias("fell_from")
@@ -66,8 +68,9 @@ def _lowered(arcs: DataFrame, neighbours: DataFrame, n_blocks: int) -> DataFrame
     """``(node, core)`` for the nodes whose bound one pass lowers."""
     block, far_block = (F.pmod(F.xxhash64(end), F.lit(n_blocks)) for end in ("node", "neighbour"))
     is_near = F.col("is_moving") & (far_block == block)
+    far_ends = neighbours.toDF("neighbour", "far_bound", "is_moving")
     return (
-        lookup(arcs, neighbours.toDF("neighbour", "far_bound", "is_moving"), "neighbour")
+        lookup(arcs, far_ends, "neighbour", deal_by=["node"])
         .groupBy(
             "node",
             "bound",

@@ -60,19 +60,22 @@ def lookup(
     key: str | Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    *,
+    deal_by: Sequence[str] = ("station_id", "person_id"),
 ) -> DataFrame:
     """Join a list of stations, people or timelines to a log, in which any may hold very many rows.
 
     Spark broadcasts a list that is small enough. Beyond that, the rows of a hot key are dealt into
     lanes in proportion to their number, and only its entry in the list is copied. If the ``hot``
-    keys are not known, one more pass over the key columns of ``rows`` finds them.
+    keys are not known, one more pass over the key columns of ``rows`` finds them. A row's lane
+    follows from its partition and from those of the columns ``deal_by`` that it has.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(listed):
         return join_on(rows, listed, keys, how)
     n_lanes = hot.n_parts(*keys) if hot else measured_parts(rows, keys)
     # Unlike a running number, this sends a row the same way when its task has to be run again.
-    ids = (name for name in ("station_id", "person_id") if name in rows.columns)
+    ids = (name for name in deal_by if name in rows.columns)
     spread_by = F.hash(F.spark_partition_id(), *ids)
     return join_in_lanes(rows, listed, keys, how, n_lanes, spread_by).drop(LANE)
 
