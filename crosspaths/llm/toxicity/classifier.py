@@ -1,82 +1,118 @@
-"""A logistic regression on stems, fitted to labels that are probabilities."""
+"""A sparse logistic regression on stems and patterns, fitted to labels that are probabilities."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-from crosspaths.llm.toxicity.stems import Hits, StemmedTexts
+from crosspaths.llm.toxicity.stems import Cues, Hits, StemmedTexts
 
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-9
+
+# A Newton step is solved until this share of its squared residual is left.
+_STEP_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A stem that occurs adds one weight to a text's log-odds, and another times its strength."""
+    """A cue that occurs adds one weight to a text's log-odds, and another times its strength."""
 
-    stems: list[str]
+    cues: Cues
     presence_weights: np.ndarray
     strength_weights: np.ndarray
     bias: float
 
     def scores(self, texts: StemmedTexts) -> np.ndarray:
         """The probability that each text is toxic."""
-        hits = texts.hits(self.stems)
-        by_strength = self.strength_weights[hits.stem_no] * hits.strength
-        terms = self.presence_weights[hits.stem_no] + by_strength
+        hits = self.cues.find(texts)
+        by_strength = self.strength_weights[hits.cue_no] * hits.strength
+        terms = self.presence_weights[hits.cue_no] + by_strength
         return _sigmoid(self.bias + np.bincount(hits.text_no, terms, len(texts.n_words)))
 
 
+@dataclass(frozen=True)
+class _SparseMatrix:
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    n_rows: int
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * vector[self.column], self.n_rows)
+
+
 def fit_classifier(
-    stems: list[str],
-    n_listed: int,
+    cues: Cues,
+    is_listed: np.ndarray,
     hits: Hits,
     labels: np.ndarray,
     weights: np.ndarray,
     penalty: float,
 ) -> Classifier:
-    """Minimize weighted cross-entropy plus an L2 ``penalty``, by damped Newton steps.
+    """Minimize weighted cross-entropy plus an L2 ``penalty``, by truncated Newton steps.
 
-    The first ``n_listed`` stems come from the lexicons and have a part of their weight in common,
-    so a term that few texts show still counts like the others. One clean text without any stem is
+    Time and memory follow the number of ``hits``, so there may be any number of cues. The listed
+    ones, which the voters count as abuse, have a part of their weight in common: a term or pattern
+    that few texts show, or none, still counts like the others. One clean text without any cue is
     imagined as well, so that no evidence means not toxic.
     """
-    n_stems = len(stems)
-    # All texts without any of the stems look the same, and share the last row.
-    telling, row_no = np.unique(hits.text_no, return_inverse=True)
-    features = np.zeros((len(telling) + 1, 2 * n_stems + 2))
-    features[row_no, hits.stem_no] = 1
-    features[row_no, n_stems + hits.stem_no] = hits.strength
-    features[:, -2] = features[:, n_stems : n_stems + n_listed].sum(axis=1)
-    features[:, -1] = 1
-
-    weights = weights * len(weights) / max(weights.sum(), 1)
-    row_of_text = np.full(len(labels), len(telling))
-    row_of_text[telling] = np.arange(len(telling))
-    n_toxic = np.bincount(row_of_text, weights * labels, len(features))
-    n_texts = np.bincount(row_of_text, weights, len(features)).astype(float)
-    n_texts[-1] += 1
+    weights = np.append(weights * len(weights) / max(weights.sum(), 1), 1)
+    labels = np.append(labels, 0)
+    n_cues, texts = len(is_listed), np.arange(len(labels))
+    listed_strength = np.bincount(hits.text_no, hits.strength * is_listed[hits.cue_no], len(texts))
+    blocks = [
+        (hits.text_no, hits.cue_no, np.ones(len(hits.cue_no))),
+        (hits.text_no, n_cues + hits.cue_no, hits.strength),
+        (texts, np.full(len(texts), 2 * n_cues), listed_strength),
+        (texts, np.full(len(texts), 2 * n_cues + 1), np.ones(len(texts))),
+    ]
+    features = _SparseMatrix(*map(np.concatenate, zip(*blocks)), len(texts))
+
+    coefficients = _minimize(features, 2 * n_cues + 2, labels, weights, penalty)
+    (by_presence, by_strength), (common, bias) = np.split(coefficients[:-2], 2), coefficients[-2:]
+    return Classifier(cues, by_presence, by_strength + common * is_listed, float(bias))
+
+
+def _minimize(
+    features: _SparseMatrix, n_columns: int, labels: np.ndarray, weights: np.ndarray, penalty: float
+) -> np.ndarray:
+    transposed = _SparseMatrix(features.column, features.row, features.value, n_columns)
 
     def loss(coefficients: np.ndarray) -> float:
         odds = features @ coefficients
-        fit = n_texts @ np.logaddexp(0, odds) - n_toxic @ odds
+        fit = weights @ (np.logaddexp(0, odds) - labels * odds)
         return fit + penalty / 2 * coefficients @ coefficients
 
-    coefficients = np.zeros(features.shape[1])
-    while True:
+    def newton_step(coefficients: np.ndarray) -> np.ndarray:
         chance = _sigmoid(features @ coefficients)
-        slope = features.T @ (n_texts * chance - n_toxic) + penalty * coefficients
-        curvature = (features.T * (n_texts * chance * (1 - chance))) @ features
-        step = np.linalg.solve(curvature + penalty * np.eye(len(slope)), slope)
-        before = loss(coefficients)
-        while loss(coefficients - step) > before:
+        slope = transposed @ (weights * (chance - labels)) + penalty * coefficients
+        spread = weights * chance * (1 - chance)
+        return _solve(lambda x: transposed @ (spread * (features @ x)) + penalty * x, slope)
+
+    coefficients = np.zeros(n_columns)
+    while True:
+        step, before = newton_step(coefficients), loss(coefficients)
+        while (after := loss(coefficients - step)) > before:
             step /= 2
         coefficients -= step
-        if before - loss(coefficients) <= _TOLERANCE * before:
-            by_presence, by_strength = np.split(coefficients[:-2], 2)
-            by_strength[:n_listed] += coefficients[-2]
-            return Classifier(stems, by_presence, by_strength, float(coefficients[-1]))
+        if before - after <= _TOLERANCE * before:
+            return coefficients
+
+
+def _solve(apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """What a positive definite map takes near to ``target``, by conjugate gradients."""
+    solution, residual, direction = np.zeros(len(target)), target.copy(), target
+    enough = _STEP_TOLERANCE * (left := residual @ residual)
+    while left > enough:
+        image = apply(direction)
+        length = left / (direction @ image)
+        solution += length * direction
+        residual -= length * image
+        before, left = left, residual @ residual
+        direction = residual + left / before * direction
+    return solution
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.llm.batches import map_blocks, offsets_of
 from crosspaths.llm.columns import uniform
-from crosspaths.llm.toxicity.stems import PREFIX_LENGTHS, Hits, StemmedTexts
+from crosspaths.llm.toxicity.stems import PREFIX_LENGTHS, Cues, Hits, StemmedTexts
 from crosspaths.sources.scratch import materialize_with_totals
 
 # Listing every stem of every word takes some hundred times the text's own memory.
@@ -22,12 +22,27 @@ _BLOCK_BYTES = 1 << 20
 # Sums of multiples of this are exact, so they do not depend on the order of the tasks.
 _UNIT = 2.0**-20
 
+# A telling stem has this strength in the toxic texts together, and is this many times as strong in
+# an average toxic text as in an average clean one.
+MIN_STRENGTH, _MIN_LIFT = 1.5, 20.0
+
+_Values = TypeVar("_Values", Column, np.ndarray)
+
+
+class Evidence(NamedTuple):
+    """Where some cues occur in a sample, and what is known of each text."""
+
+    hits: Hits
+    labels: np.ndarray
+    weights: np.ndarray
+    is_witness: np.ndarray
+
 
 @dataclass(frozen=True)
 class Sample:
-    """Distinct ``texts(text, label, weight)``, and the sums of their labels and of the rest.
+    """Distinct ``texts(text, label, weight, is_witness)``, and the sums of labels and of the rest.
 
-    A text's weight is the number of texts that it stands for.
+    A text's weight is the number of texts that it stands for. Every fifth, by hash, is a witness.
     """
 
     texts: DataFrame
@@ -57,18 +72,23 @@ class Sample:
             .groupBy("text")
             .agg(F.avg("label").alias("label"), F.max("weight").alias("weight"))
             .withColumn("label", F.rint(F.col("label") / _UNIT) * _UNIT)
+            .withColumn("is_witness", F.xxhash64("text") % 5 == 0)
         )
         written, totals = materialize_with_totals(
             drawn, "text-sample", n=F.count("*"), n_toxic=F.coalesce(F.sum("label"), F.lit(0.0))
         )
         return cls(written, totals["n_toxic"], totals["n"] - totals["n_toxic"])
 
-    def telling_stems(self, limit: int, min_lift: float, min_strength: float) -> list[str]:
-        """The stems that speak most for toxicity, best first.
+    def is_telling(self, toxic: _Values, clean: _Values) -> _Values:
+        """Whether a stem with these strengths in the toxic and clean texts speaks for toxicity."""
+        return (toxic >= MIN_STRENGTH) & (self._lift(toxic, clean) >= _MIN_LIFT)
+
+    def telling_stems(self) -> list[str]:
+        """All stems that speak for toxicity, best first.
 
-        Each must have ``min_strength`` in the toxic texts together, and be ``min_lift`` times as
-        strong in an average toxic text as in an average clean one. Of stems that begin alike and
-        always occur together, only the most specific is listed.
+        Of stems that begin alike and always occur together, only the most specific is listed. The
+        strengths in one text add up to 700 at most, whatever its length, so the size of the sample
+        bounds the number of stems.
         """
 
         def strengths(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -76,46 +96,46 @@ class Sample:
             hits = texts.hits()
             label = block["label"].to_numpy()[hits.text_no]
             toxic, clean = (
-                np.bincount(hits.stem_no, np.rint(hits.strength * share / _UNIT), len(texts.stems))
+                np.bincount(hits.cue_no, np.rint(hits.strength * share / _UNIT), len(texts.stems))
                 for share in (label, 1 - label)
             )
             columns = [texts.stems, toxic * _UNIT, clean * _UNIT]
             return pa.record_batch(columns, ["stem", "toxic", "clean"])
 
         toxic, clean = F.col("toxic"), F.col("clean")
-        lift = (toxic / (self.n_toxic + 1)) / ((clean + 0.25) / (self.n_clean + 1))
         schema = "stem string, toxic double, clean double"
-        best = (
+        telling = (
             map_blocks(self.texts, strengths, schema, _BLOCK_BYTES)
             .groupBy("stem")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where((toxic >= min_strength) & (lift >= min_lift))
+            .where(self.is_telling(toxic, clean))
             .groupBy(F.substring("stem", 1, PREFIX_LENGTHS[0]), toxic, clean)
             .agg(F.max("stem").alias("stem"))
-            .orderBy(F.desc(toxic * F.log(lift)), "stem")
-            .limit(limit)
+            .select(-toxic * F.log(self._lift(toxic, clean)), "stem")
         )
-        return [row["stem"] for row in best.collect()]
+        return [stem for _, stem in sorted(telling.collect())]
 
-    def collect_hits(self, stems: Sequence[str]) -> tuple[Hits, np.ndarray, np.ndarray]:
-        """Where the ``stems`` occur in the sample, with each text's label and weight."""
+    def collect(self, cues: Cues) -> Evidence:
+        """Where the ``cues`` occur, with the texts numbered in the order of their hashes."""
 
         def find(block: pa.RecordBatch) -> pa.RecordBatch:
-            hits = StemmedTexts(block["text"]).hits(stems)
-            found = pa.StructArray.from_arrays(
-                [hits.stem_no, hits.count, hits.strength], ["stem_no", "count", "strength"]
-            )
+            hits = cues.find(StemmedTexts(block["text"]))
+            found = pa.StructArray.from_arrays(hits[1:], Hits._fields[1:])
             offsets = offsets_of(np.bincount(hits.text_no, minlength=len(block))).astype(np.int32)
             rows = block.drop_columns("text")
             return rows.append_column("hits", pa.ListArray.from_arrays(offsets, found))
 
         schema = (
-            "label double, weight double, text_hash long, "
-            "hits array<struct<stem_no: long, count: long, strength: double>>"
+            "label double, weight double, is_witness boolean, text_hash long, "
+            "hits array<struct<cue_no: long, count: long, strength: double>>"
         )
         hashed = self.texts.withColumn("text_hash", F.xxhash64("text"))
         rows = map_blocks(hashed, find, schema).toArrow().sort_by("text_hash")
         per_text = rows["hits"].combine_chunks()
         columns = [pc.list_parent_indices(per_text), *per_text.flatten().flatten()]
         hits = Hits(*(column.to_numpy() for column in columns))
-        return hits, rows["label"].to_numpy(), rows["weight"].to_numpy()
+        known = (rows[name].to_numpy() for name in ("label", "weight", "is_witness"))
+        return Evidence(hits, *known)
+
+    def _lift(self, toxic: _Values, clean: _Values) -> _Values:
+        return (toxic / (self.n_toxic + 1)) / ((clean + 0.25) / (self.n_clean + 1))

@@ -1,4 +1,4 @@
-"""Word stems, which are both what lexicons list and what the classifier weighs.
+"""Word stems and patterns, the cues that voters look for and that the classifier weighs.
 
 A stem is the first three to eight characters of a lower-cased word, or the whole word followed by
 a space. So ``"idiot"`` also covers "idiots" and "idiotic", while ``"scum "`` is that word alone.
@@ -9,6 +9,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from crosspaths.llm.batches import Words, binary_rows, flat_values
 
 PREFIX_LENGTHS = range(3, 9)
 
-# A stem counts in full once it makes up this share of a text's words.
+# A cue counts in full once it makes up this share of a text's words.
 _FULL_STRENGTH = 0.01
 
 _OUTER_PUNCTUATION = "«»‹›“”„‘’‚¡¿…–—·"
@@ -27,12 +28,11 @@ _WITHOUT_PUNCTUATION = np.frombuffer(
 )
 
 
-@dataclass(frozen=True)
-class Hits:
-    """A sparse matrix of texts by stems: how often a stem occurs, and with what strength."""
+class Hits(NamedTuple):
+    """A sparse matrix of texts by cues: how often a cue occurs, and with what strength."""
 
     text_no: np.ndarray
-    stem_no: np.ndarray
+    cue_no: np.ndarray
     count: np.ndarray
     strength: np.ndarray
 
@@ -65,14 +65,36 @@ class StemmedTexts:
             places = pc.index_in(self.stems, pa.array(wanted, pa.string())).fill_null(-1).to_numpy()
             numbers, n_stems = np.append(places, -1)[self._stems_of_word], len(wanted)
         relevant = (numbers >= 0).any(axis=0)[self._word_no]
-        stem_no = numbers[:, self._word_no[relevant]]
-        cells = (self._text_no[relevant] * n_stems + stem_no)[stem_no >= 0]
+        cue_no = numbers[:, self._word_no[relevant]]
+        cells = (self._text_no[relevant] * n_stems + cue_no)[cue_no >= 0]
         cells, count = np.unique(cells, return_counts=True)
-        text_no, stem_no = np.divmod(cells, max(n_stems, 1))
-        strength = np.minimum(count / (self.n_words[text_no] * _FULL_STRENGTH), 1)
-        return Hits(text_no, stem_no, count, strength)
+        return self._weighed(*np.divmod(cells, max(n_stems, 1)), count)
+
+    def matches(self, pattern: str, cue_no: int) -> Hits:
+        """The occurrences of a pattern in RE2 syntax, under the given number."""
+        count = pc.count_substring_regex(self.texts, pattern).to_numpy().astype(np.int64)
+        text_no = np.flatnonzero(count)
+        return self._weighed(text_no, np.full(len(text_no), cue_no), count[text_no])
 
     def count(self, wanted: Sequence[str]) -> np.ndarray:
         """How often any of the ``wanted`` stems occurs in each text."""
         hits = self.hits(wanted)
         return np.bincount(hits.text_no, hits.count, len(self.texts))
+
+    def _weighed(self, text_no: np.ndarray, cue_no: np.ndarray, count: np.ndarray) -> Hits:
+        full_count = self.n_words[text_no] * _FULL_STRENGTH
+        return Hits(text_no, cue_no, count, count / np.maximum(full_count, count))
+
+
+@dataclass(frozen=True)
+class Cues:
+    """Stems and then patterns, numbered through."""
+
+    stems: Sequence[str]
+    patterns: Sequence[str] = ()
+
+    def find(self, texts: StemmedTexts) -> Hits:
+        """Where the cues occur."""
+        numbered = enumerate(self.patterns, len(self.stems))
+        found = [texts.hits(self.stems), *(texts.matches(pattern, at) for at, pattern in numbered)]
+        return Hits(*map(np.concatenate, zip(*found)))

@@ -4,10 +4,11 @@
    texts there are, which is how abuse in other languages gets a voice.
 2. A generative label model estimates the voters' accuracies and correlations from the ballots of
    the whole corpus, and gives every text a posterior label.
-3. A linear classifier is fitted to those posterior labels. It weighs each stem on its own and
-   picks up further stems that keep company with the listed ones.
+3. A linear classifier is fitted to those posterior labels. It weighs each stem and pattern on its
+   own and picks up further stems that keep company with the listed ones.
 
-The approach is that of Ratner et al., "Snorkel" (2017).
+No list has a fixed length: every stem that the evidence supports is taken. The approach is that of
+Ratner et al., "Snorkel" (2017).
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from crosspaths.llm.batches import map_blocks
 from crosspaths.llm.columns import or_empty
 from crosspaths.llm.toxicity.classifier import Classifier, fit_classifier
 from crosspaths.llm.toxicity.label_model import LabelModel, fit_label_model
+from crosspaths.llm.toxicity.mining import mine_stems
 from crosspaths.llm.toxicity.samples import Sample
-from crosspaths.llm.toxicity.stems import StemmedTexts
+from crosspaths.llm.toxicity.stems import Cues, StemmedTexts
 from crosspaths.llm.toxicity.voters import (
+    PATTERNS,
     Voter,
     all_stems,
     ballots,
@@ -34,31 +37,10 @@ from crosspaths.llm.toxicity.voters import (
 )
 from crosspaths.sources.scratch import materialize, release
 
-# A mined stem is this many times as strong in toxic texts as in clean ones, and explains at least
-# this many toxic texts that earlier stems left unexplained.
-_LEXICON_LIFT, _LEXICON_GAIN = 20.0, 1.5
-
-# What remains to be explained of a toxic text after a stem of full strength was found in it.
-_LEFT_UNEXPLAINED = 0.25
-
 # Mined stems are dealt among several voters, so that each gets an accuracy of its own.
 _N_MINED_LEXICONS = 6
 
 
-@dataclass(frozen=True)
-class Bounds:
-    """The sizes that keep training independent of the size of the corpus.
-
-    Lexicons are mined from, and the classifier is fitted to, at most ``texts_per_class`` toxic and
-    as many clean texts each. The label model always sees the whole corpus.
-    """
-
-    texts_per_class: int = 10_000
-    candidate_stems: int = 2_000
-    lexicon_stems: int = 120
-    further_stems: int = 120
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The classifier that scores texts, and for inspection the steps that led to it."""
@@ -72,14 +54,20 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame | None = None,
-    bounds: Bounds = Bounds(),
+    *,
+    texts_per_class: int = 10_000,
     penalty: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs(doc_id, text)`` and any ``labels(doc_id, toxic)``.
 
+    Lexicons are mined from, and the classifier is fitted to, at most ``texts_per_class`` toxic and
+    as many clean texts each. That is the only bound; the label model sees the whole corpus.
+
     The id serves only to attach labels. Labels that are null or have a null id are ignored, and of
-    several for one id the highest counts. A null text is an empty one, and other columns are
-    ignored. Without labels only the built-in voters vote, and without texts the model scores
+    several for one id the highest counts. A null text is an empty one, a long one is read to its
+    end, and other columns are ignored. Repeated rows each have a ballot, but a text enters a sample
+    once, with the mean of its labels. Of stems that tie, the first in alphabetical order is mined
+    first. Without labels only the built-in voters vote, and without texts the model scores
     everything as clean.
     """
     texts = _texts(docs)
@@ -91,19 +79,21 @@ def train_toxicity_model(
         .agg(F.max(F.col("toxic").cast("int") > 0).cast("double").alias("label")),
         "labels",
     )
-    examples = Sample.draw(texts, known, "doc_id", bounds.texts_per_class)
-    lexicons = _without_false_friends(built_in_lexicons(), examples) | _mined(examples, bounds)
+    examples = Sample.draw(texts, known, "doc_id", texts_per_class)
+    lexicons = _without_false_friends(built_in_lexicons(), examples) | _mined(examples)
 
     voters = build_voters(lexicons)
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     voted = materialize(_vote(hashed, voters), "ballots")
     label_model, posteriors = _posterior_labels(voted, known, voters)
 
-    sample = Sample.draw(hashed, posteriors, "text_hash", bounds.texts_per_class)
-    further = sample.telling_stems(bounds.further_stems, _LEXICON_LIFT, _LEXICON_GAIN)
+    sample = Sample.draw(hashed, posteriors, "text_hash", texts_per_class)
     listed = all_stems(lexicons)
-    stems = listed + sorted(set(further) - set(listed))
-    classifier = fit_classifier(stems, len(listed), *sample.collect_hits(stems), penalty)
+    further = sorted(set(sample.telling_stems()) - set(listed))
+    cues = Cues(further + listed, list(PATTERNS.values()))
+    is_listed = np.arange(len(cues.stems) + len(cues.patterns)) >= len(further)
+    hits, posterior, weights, _ = sample.collect(cues)
+    classifier = fit_classifier(cues, is_listed, hits, posterior, weights, penalty)
     release(known, examples.texts, voted, sample.texts)
     return ToxicityModel(lexicons, voters, label_model, classifier)
 
@@ -112,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: ``doc_id`` and the probability ``score`` that it is toxic.
 
     The score depends on the whole text and on nothing else. Null and empty texts get the score of a
-    text without any known stem. Repeated rows and null ids are passed on, other columns are
+    text without any known cue. Repeated rows and null ids are passed on, other columns are
     ignored, and an empty table gives no rows.
     """
     classifier = model.classifier
@@ -131,32 +121,15 @@ def _texts(docs: DataFrame) -> DataFrame:
 def _without_false_friends(lexicons: dict[str, list[str]], sample: Sample) -> dict[str, list[str]]:
     """Drop the terms that stand mostly in clean texts, like harmless words of another language."""
     stems = all_stems(lexicons)
-    hits, labels, _ = sample.collect_hits(stems)
-    clean_surplus = np.bincount(hits.stem_no, 1 - 2 * labels[hits.text_no], len(stems))
+    hits, labels, *_ = sample.collect(Cues(stems))
+    clean_surplus = np.bincount(hits.cue_no, 1 - 2 * labels[hits.text_no], len(stems))
     refuted = {stem for stem, surplus in zip(stems, clean_surplus) if surplus > 1}
     return {name: [stem for stem in own if stem not in refuted] for name, own in lexicons.items()}
 
 
-def _mined(sample: Sample, bounds: Bounds) -> dict[str, list[str]]:
-    """Pick stems one by one, by the toxic texts they newly explain less the clean ones they hit.
-
-    That passes over the rare words which merely happen to stand in a much-copied toxic text.
-    """
-    candidates = sample.telling_stems(bounds.candidate_stems, _LEXICON_LIFT, _LEXICON_GAIN)
-    hits, labels, _ = sample.collect_hits(candidates)
-    unexplained, is_open, chosen = labels.copy(), np.ones(len(candidates), bool), []
-    while is_open.any() and len(chosen) < bounds.lexicon_stems:
-        worth = (unexplained - (1 - labels))[hits.text_no]
-        gains = np.bincount(hits.stem_no, hits.strength * worth, len(candidates)) * is_open
-        best = int(gains.argmax())
-        if gains[best] < _LEXICON_GAIN:
-            break
-        stem = candidates[best]
-        chosen.append(stem)
-        is_open &= [not (other.startswith(stem) or stem.startswith(other)) for other in candidates]
-        own = hits.stem_no == best
-        unexplained[hits.text_no[own]] *= _LEFT_UNEXPLAINED ** hits.strength[own]
-    return {f"mined_{at + 1}": chosen[at::_N_MINED_LEXICONS] for at in range(_N_MINED_LEXICONS)}
+def _mined(sample: Sample) -> dict[str, list[str]]:
+    stems = mine_stems(sample)
+    return {f"mined_{at + 1}": stems[at::_N_MINED_LEXICONS] for at in range(_N_MINED_LEXICONS)}
 
 
 def _vote(texts: DataFrame, voters: list[Voter]) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+import string
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from crosspaths.llm.toxicity.classifier import fit_classifier
 from crosspaths.llm.toxicity.label_model import fit_label_model
-from crosspaths.llm.toxicity.stems import StemmedTexts
-from crosspaths.llm.toxicity.training import Bounds, score_toxicity, train_toxicity_model
+from crosspaths.llm.toxicity.stems import Cues, StemmedTexts
+from crosspaths.llm.toxicity.training import score_toxicity, train_toxicity_model
 from crosspaths.llm.toxicity.voters import all_stems, build_voters, built_in_lexicons
 from tests.llm.corpora import documents, numbered, odd_rows, prose, with_clashing_columns
 from tests.support import table
@@ -32,7 +37,7 @@ def test_abuse_in_an_unknown_language_is_learned_from_a_few_labels(cluster_like)
     model = train_toxicity_model(
         with_clashing_columns(documents(cluster_like, rows[:400] + odd_rows())),
         with_clashing_columns(table(cluster_like, labels, "doc_id long, toxic int")),
-        Bounds(texts_per_class=100),
+        texts_per_class=100,
     )
     at_the_very_end = (-5, prose(30_000, 1) + " idiot moron scum" * 200)
 
@@ -46,6 +51,96 @@ def test_abuse_in_an_unknown_language_is_learned_from_a_few_labels(cluster_like)
     assert "zhuq" in all_stems(model.lexicons) and "vile " not in all_stems(model.lexicons)
 
 
+def plain_score(text, classifier):
+    """The classifier's verdict, worked out word by word."""
+    spaced = re.sub(f"[{re.escape(string.punctuation)}]", " ", text or "")
+    words = [word.strip("“”") + " " for word in spaced.lower().split()]
+    counts = [sum(word.startswith(stem) for word in words) for stem in classifier.cues.stems]
+    counts += [len(re.findall(pattern, text or "")) for pattern in classifier.cues.patterns]
+    odds = classifier.bias + sum(
+        by_presence + by_strength * min(100 * count / len(words), 1)
+        for count, by_presence, by_strength in zip(
+            counts, classifier.presence_weights, classifier.strength_weights, strict=True
+        )
+        if count
+    )
+    return 1 / (1 + math.exp(-odds))
+
+
+@pytest.fixture(scope="module")
+def varied(spark):
+    """A model of 18,000 texts in which 600 slurs stand ten times each, and the held-out fifth."""
+    slurs = prose(600, "slurs", "aeiouyzxqjvwf").replace(".", "").split()
+    rows = [
+        (at, f"{prose(15, at)} {slurs[at // 30] if at % 3 == 0 else ''} {prose(15, -at)}")
+        for at in range(18_000)
+    ]
+    labels = spark.range(18_000).where("id % 5 > 0").selectExpr("id", "int(id % 3 = 0)")
+    return train_toxicity_model(documents(spark, rows), labels.toDF("doc_id", "toxic")), rows[::5]
+
+
+def test_the_vocabulary_grows_with_the_variety_of_the_abuse(spark, varied):
+    model, held_out = varied
+
+    scores = score_toxicity(documents(spark, held_out), model).collect()
+
+    assert np.mean([score >= 0.5 for doc_id, score in scores if doc_id % 3 == 0]) > 0.98
+    assert np.mean([score >= 0.5 for doc_id, score in scores if doc_id % 3]) < 0.01
+
+
+def test_a_plain_threat_is_toxic_although_no_training_text_held_one(varied):
+    texts = pa.array(["", "I will kill you. I hope you die. Go to hell.", "I will call you."])
+
+    empty, threat, promise = varied[0].classifier.scores(StemmedTexts(texts))
+
+    assert empty == promise < 0.5 < threat
+
+
+def test_scores_equal_a_reading_word_by_word(spark, varied):
+    model, held_out = varied
+    texts = [text for _, text in [*held_out[:30], *corpus(30, [ENGLISH])]]
+    texts += [None, "", "!!!", "Shut up, you moron. SHUT UP!!", prose(900, 1) + " get lost, idiots"]
+
+    scores = dict(score_toxicity(documents(spark, numbered(texts)), model).collect())
+
+    expected = [plain_score(text, model.classifier) for text in texts]
+    assert scores == pytest.approx(dict(enumerate(expected)), rel=1e-9)
+
+
+def test_the_sparse_fit_equals_newton_steps_on_a_dense_matrix():
+    rng, cues = np.random.default_rng(0), Cues(["aaa", "bbb", "ccc ", "never"], ["ddd eee"])
+    vocabulary, shares = ["aaa", "bbbs", "ccc", "ddd eee", "plain"], [0.003] * 4 + [0.988]
+    texts = StemmedTexts(pa.array(map(" ".join, rng.choice(vocabulary, (300, 250), p=shares))))
+    hits, is_listed = cues.find(texts), np.array([0, 1, 1, 1, 1], bool)
+    strengths = np.zeros((301, 5))
+    strengths[hits.text_no, hits.cue_no] = hits.strength
+    labels = np.minimum(strengths @ [0.1, 1, 0.5, 0, 2], 1)
+
+    classifier = fit_classifier(cues, is_listed, hits, labels[:300], np.ones(300), penalty=0.1)
+
+    dense = np.column_stack([strengths > 0, strengths, strengths @ is_listed, np.ones(301)])
+    coefficients = np.zeros(12)
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-dense @ coefficients))
+        curvature = (dense.T * chance * (1 - chance)) @ dense + 0.1 * np.eye(12)
+        coefficients -= np.linalg.solve(curvature, dense.T @ (chance - labels) + 0.1 * coefficients)
+    assert classifier.scores(texts) == pytest.approx(chance[:300], abs=1e-5)
+
+
+def test_posteriors_equal_the_product_of_the_firing_rates():
+    rng, everything = np.random.default_rng(1), np.arange(16)
+    n_texts = rng.integers(1, 50, 16) * np.where(everything % 4 % 3, 1, 100)
+
+    model = fit_label_model(everything, np.full(16, np.nan), n_texts, [True, True, True, False])
+
+    joint = np.ones((2, 16)) * [[1 - model.toxic_share], [model.toxic_share]]
+    for toxic, ballot, voter in product(range(2), range(16), range(4)):
+        rate = model.rates[toxic, voter, ballot >> model.parents[voter] & 1]
+        joint[toxic, ballot] *= rate if ballot >> voter & 1 else 1 - rate
+    assert joint.sum() == pytest.approx(1) and model.parents[1] == 0
+    assert model.posterior(everything) == pytest.approx(joint[1] / joint.sum(axis=0))
+
+
 def test_the_built_in_voters_suffice_without_any_label(spark):
     rows = [row for row in corpus(300, [ENGLISH]) if "vile" not in row[1]]
     docs = documents(spark, rows)
