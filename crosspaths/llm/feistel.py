@@ -8,14 +8,18 @@ can be undone, so different values never get the same image. SHA-256 is the keye
 from __future__ import annotations
 
 import hashlib
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crosspaths.llm.columns import let, or_empty
+from crosspaths.llm.alphabets import ASCII, Alphabets
+from crosspaths.llm.columns import let
+from crosspaths.llm.spans import replace_matches
 
-ALPHANUMERIC = "[0-9A-Za-z]"
+_LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
+_ALPHABET = "struct<first: int, last: int, step: int, size: int>"
 
 _STEPS = 10
 
@@ -50,50 +54,67 @@ class Cipher:
 
         return F.aggregate(_step_numbers(), number.cast("long"), step)
 
-    def permute_characters(self, text: Column, n_letters: Column | int = 26) -> Column:
-        """The image of a short text in which digits stay digits and ASCII letters keep their case.
+    def permute_characters(self, text: Column, alphabets: Alphabets = ASCII) -> Column:
+        """The image of a text of any length, in which each letter and digit keeps to its alphabet.
 
-        Every other character stays as it is. Neither those nor the case influence the image, so
-        two spellings of one value get two spellings of one pseudonym. Text and image use only the
-        first ``n_letters`` of the alphabet.
+        Every other character stays as it is. Neither punctuation nor case influences the image, so
+        two spellings of one value get two spellings of one pseudonym.
         """
 
-        def permuted(codes: Column) -> Column:
-            def step(values: Column, step_no: Column) -> Column:
-                def moved(value: Column, at: Column, other_half: Column) -> Column:
-                    radix = F.when(codes[at] <= ord("9"), 10).otherwise(n_letters)
-                    shifted = (value + self._hash(step_no, at, other_half)) % radix
-                    return F.when(at % 2 == step_no % 2, shifted).otherwise(value)
+        def permuted(places: Column) -> Column:
+            def step(ranks: Column, step_no: Column) -> Column:
+                def moved(rank: Column, at: Column, other_half: Column) -> Column:
+                    size = places[at]["alphabet"]["size"]
+                    shifted = (rank + self._hash(step_no, at, other_half)) % size
+                    return F.when(at % 2 == step_no % 2, shifted).otherwise(rank)
 
-                resting = F.filter(values, lambda _, at: at % 2 != step_no % 2)
+                resting = F.filter(ranks, lambda _, at: at % 2 != step_no % 2)
                 return let(
-                    F.array_join(resting.cast("array<string>"), ","),
-                    lambda half: F.transform(values, lambda value, at: moved(value, at, half)),
+                    F.sha2(F.array_join(resting.cast("array<string>"), ","), 256),
+                    lambda half: F.transform(ranks, lambda rank, at: moved(rank, at, half)),
                 )
 
-            ranks = F.transform(codes, lambda code: (code - _first_of_class(code)).cast("long"))
-            images = F.aggregate(_step_numbers(), ranks, step)
-            return F.zip_with(codes, images, lambda code, new: F.char(_first_of_class(code) + new))
+            images = F.aggregate(_step_numbers(), places["rank"], step)
+            return F.zip_with(places["alphabet"], images, _character)
 
-        characters = F.regexp_extract_all(text, F.lit(ALPHANUMERIC), 0)
+        characters = F.regexp_extract_all(text, F.lit(_LETTER_OR_DIGIT), 0)
         codes = F.transform(characters, lambda character: F.ascii(character))
-        return replace_matches(text, ALPHANUMERIC, let(codes, permuted))
+        new = let(F.transform(codes, lambda code: _place(code, alphabets)), permuted)
+        either = F.zip_with(new, characters, lambda image, own: F.coalesce(image, own))
+        return replace_matches(text, _LETTER_OR_DIGIT, either)
 
     def _hash(self, *parts: Column) -> Column:
         message = F.concat_ws("|", F.lit(self.key), *(part.cast("string") for part in parts))
         return F.conv(F.substring(F.sha2(message, 256), 1, 15), 16, 10).cast("long")
 
 
-def replace_matches(text: Column, pattern: str, replacements: Column) -> Column:
-    """The text with its n-th match of ``pattern`` replaced by the n-th of ``replacements``."""
-    between = F.split(text, pattern)
-    pieces = F.zip_with(between, replacements, lambda gap, new: F.concat(gap, or_empty(new)))
-    return F.array_join(pieces, "")
-
-
 def _step_numbers() -> Column:
     return F.sequence(F.lit(0), F.lit(_STEPS - 1))
 
 
-def _first_of_class(code: Column) -> Column:
-    return F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A")).otherwise(ord("0"))
+def _place(code: Column, alphabets: Alphabets) -> Column:
+    """A code point's ``alphabet``, which may be itself alone, and its ``rank`` there."""
+
+    def among(runs: list[range]) -> Column:
+        def holds(run: Column) -> Column:
+            is_on_step = (code - run["first"]) % run["step"] == 0
+            return code.between(run["first"], run["last"]) & is_on_step
+
+        rows = [dict(first=run[0], last=run[-1], step=run.step, size=len(run)) for run in runs]
+        listed = F.from_json(F.lit(json.dumps(rows)), f"array<{_ALPHABET}>")
+        return F.get(F.filter(listed, holds), 0)
+
+    def ranked(alphabet: Column) -> Column:
+        rank = F.call_function("div", code - alphabet["first"], alphabet["step"])
+        return F.struct(alphabet.alias("alphabet"), rank.alias("rank"))
+
+    # Most characters are ASCII, and are spared the search through all other scripts.
+    common, rare = ([run for run in alphabets if (run[0] < 128) == low] for low in (True, False))
+    alone = F.struct(code, code, F.lit(1), F.lit(1)).cast(_ALPHABET)
+    return let(F.coalesce(*(among(runs) for runs in (common, rare) if runs), alone), ranked)
+
+
+def _character(alphabet: Column, rank: Column) -> Column:
+    """The character of that rank, or null if the alphabet offers no choice."""
+    code = F.lpad(F.hex(alphabet["first"] + rank * alphabet["step"]), 4, "0")
+    return F.when(alphabet["size"] > 1, F.decode(F.unhex(code), "UTF-16BE"))

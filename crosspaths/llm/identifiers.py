@@ -1,65 +1,63 @@
-"""The formats of personal data: how each is spotted, validated and permuted within itself."""
+"""The formats of personal data: how a value of each is validated, and permuted within its format."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crosspaths.llm.alphabets import HEXADECIMAL, all_scripts
 from crosspaths.llm.columns import let
-from crosspaths.llm.feistel import ALPHANUMERIC, Cipher, replace_matches
+from crosspaths.llm.feistel import Cipher
+from crosspaths.llm.spans import replace_matches
 
 
 @dataclass(frozen=True)
 class Format:
-    """A ``pattern`` for candidates, and their ``pseudonym``, which is null for an invalid one."""
+    """The ``pseudonym`` of a value, and any test that it must pass besides looking right."""
 
     kind: str
-    pattern: str
     pseudonym: Callable[[Column, Cipher], Column]
+    is_valid: Callable[[Column], Column] = F.isnotnull
 
 
-# The countries whose IBANs have each length, from the public IBAN registry.
-_IBAN_COUNTRIES = {
-    15: "NO",
-    16: "BE",
-    18: "DK FI NL",
-    19: "SI",
-    20: "AT EE LT LU",
-    21: "CH HR LI LV",
-    22: "BG DE GB IE",
-    24: "CZ ES RO SE SK",
-    25: "PT",
-    26: "IS TR",
-    27: "FR GR IT MC",
-    28: "CY HU PL",
-    31: "MT",
-}
-
 _MONTHS = "January February March April May June July August September October November December"
 _MONTH = f"(?:{'|'.join(_MONTHS.split())})"
-
-# How dates are written: a pattern, and the same as a Spark date format.
-_DATE_LAYOUTS = {
-    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
-    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-    r"\d\d?\.\d\d?\.\d{4}": "d.M.yyyy",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-    r"\d\d?/\d\d?/\d{4}": "M/d/yyyy",
-    rf"{_MONTH} \d\d?, \d{{4}}": "MMMM d, yyyy",
-    rf"\d\d? {_MONTH} \d{{4}}": "d MMMM yyyy",
+_SHORT_MONTH = f"(?:{'|'.join(month[:3] for month in _MONTHS.split())})"
+
+# How dates are written, as Spark date formats and as patterns. The first that gives a day counts.
+DATE_LAYOUTS = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "dd-MM-yyyy": r"\d\d-\d\d-\d{4}",
+    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "d.M.yyyy": r"\d\d?\.\d\d?\.\d{4}",
+    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+    "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
+    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, \d{{4}}",
+    "d MMMM yyyy": rf"\d\d? {_MONTH} \d{{4}}",
+    "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} \d{{4}}",
 }
 
 # How an access key is introduced in code and in settings.
-_KEY_LABEL = r"""(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?"""
+KEY_LABEL = r"""(?i:token|secret|password|api[_-]?key)["']?[ \t]*+[=:][ \t]*+["']?"""
+
+# A calling code outside North America, of one, two or three digits, and any bracketed trunk zero.
+COUNTRY_PREFIX = (
+    r"\+(?>7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)(?: ?\(0\))?+"
+)
 
 # The years 1900 to 2099 have 17 * 4297 days.
-_FIRST_DAY, _DAY_FACTORS = date(1900, 1, 1), (17, 4297)
+_FIRST_DAY, _LAST_DAY, _DAY_FACTORS = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
+
+# A walk from day to day misses the first twelve of a month this often with a chance of 1 in 10^21.
+_LONGEST_WALK = 100
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
@@ -68,52 +66,65 @@ def _email(value: Column, cipher: Cipher) -> Column:
         F.regexp_extract(value, r"(.*)(@.*)(\.[^.]*)", group) for group in (1, 2, 3)
     )
     return F.concat(
-        let(mailbox, cipher.permute_characters),
-        let(domain, cipher.tweaked("domain").permute_characters),
+        cipher.permute_characters(mailbox, all_scripts()),
+        cipher.tweaked("domain").permute_characters(domain, all_scripts()),
         ending,
     )
 
 
+def _iban_remainder(characters: Column) -> Column:
+    def step(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    return F.aggregate(F.split(F.replace(characters, F.lit(" ")), ""), F.lit(0), step)
+
+
+def _is_iban(value: Column) -> Column:
+    return _iban_remainder(F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4)))) == 1
+
+
 def _iban(value: Column, cipher: Cipher) -> Column:
-    """Valid by the mod-97 check. The country stays and the check digits are worked out anew."""
-    country, compact = F.left(value, F.lit(2)), F.replace(value, F.lit(" "))
+    """The country stays and the mod-97 check digits are worked out anew."""
+    country = F.left(value, F.lit(2))
 
     def completed(account: Column) -> Column:
-        def step(remainder: Column, character: Column) -> Column:
-            return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
-
-        characters = F.split(F.concat(account, country, F.lit("00")), "")
-        check = 98 - F.aggregate(characters, F.lit(0), step)
+        check = 98 - _iban_remainder(F.concat(account, country, F.lit("00")))
         return F.format_string("%s%02d%s", country, check, account)
 
-    account = F.substr(compact, F.lit(5))
-    image = let(cipher.permute_characters(account), completed)
-    return F.when(completed(account) == compact, _laid_out_like(value, image))
+    return let(cipher.permute_characters(F.substr(value, F.lit(5))), completed)
+
+
+def _luhn_shortfall(digits: Column) -> Column:
+    def weighted(digit: Column, at: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(at % 2 == 1, doubled).otherwise(digit).cast("int")
+
+    terms = F.transform(F.split(F.reverse(digits), ""), weighted)
+    return F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), F.lit(10))
+
+
+def _is_card(value: Column) -> Column:
+    return _luhn_shortfall(_digits(value)) == 0
 
 
 def _card(value: Column, cipher: Cipher) -> Column:
-    """Valid by the Luhn check. The first digit stays and the last is worked out anew."""
-    digits = _digits(value)
+    """The first digit stays and the Luhn check digit is worked out anew."""
+
+    def completed(body: Column) -> Column:
+        return F.concat(body, _luhn_shortfall(F.concat(body, F.lit("0"))).cast("string"))
 
-    def completed(middle: Column) -> Column:
-        def weighted(digit: Column, at: Column) -> Column:
-            doubled = F.translate(digit, "0123456789", "0246813579")
-            return F.when(at % 2 == 0, doubled).otherwise(digit).cast("int")
+    middle = F.regexp_extract(_digits(value), ".(.*).", 1)
+    body = F.concat(F.left(value, F.lit(1)), cipher.permute_characters(middle))
+    return _laid_out_like(value, let(body, completed))
 
-        body = F.concat(F.left(digits, F.lit(1)), middle)
-        terms = F.transform(F.split(F.reverse(body), ""), weighted)
-        check = F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), F.lit(10))
-        return F.concat(body, check.cast("string"))
 
-    middle = F.substr(digits, F.lit(2), F.length(digits) - 2)
-    image = let(cipher.permute_characters(middle), completed)
-    return F.when(completed(middle) == digits, _laid_out_like(value, image))
+def _is_social_security_number(value: Column) -> Column:
+    area, group, serial = (_numbers(value)[at] for at in range(3))
+    return area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
 
 
 def _social_security_number(value: Column, cipher: Cipher) -> Column:
-    """Valid with an area from 001 to 899 but not 666, and a group and serial that are not zero."""
-    area, group, serial = (F.split(value, "-")[at].cast("long") for at in range(3))
-    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    area, group, serial = (_numbers(value)[at] for at in range(3))
     rank = ((area - 1 - (area > 666).cast("int")) * 99 + group - 1) * 9999 + serial - 1
 
     def written(image: Column) -> Column:
@@ -123,14 +134,16 @@ def _social_security_number(value: Column, cipher: Cipher) -> Column:
             "%03d-%02d-%04d", new_area, F.floor(image / 9999) % 99 + 1, image % 9999 + 1
         )
 
-    return F.when(valid, let(cipher.permute_number(rank, 898 * 99, 9999), written))
+    return let(cipher.permute_number(rank, 898 * 99, 9999), written)
 
 
-def _north_american_phone(value: Column, cipher: Cipher) -> Column:
-    """Valid after ``+1``, or else with an area code and an exchange that can be assigned.
+def _is_north_american_phone(value: Column) -> Column:
+    """Valid after ``+1``, or else with an area code and an exchange from 200 up."""
+    return value.startswith("+") | _digits(value).rlike(r"[2-9]\d\d[2-9]\d{6}$")
 
-    Those are the codes from 200 up. Each code stays on its side of 200, and a leading 1 stays.
-    """
+
+def _north_american_phone(value: Column, cipher: Cipher) -> Column:
+    """Area code and exchange each stay on their side of 200, and a leading 1 stays."""
     prefix, area, exchange, line = (
         F.regexp_extract(_digits(value), r"^(1?)(...)(...)(....)$", group) for group in (1, 2, 3, 4)
     )
@@ -147,87 +160,96 @@ def _north_american_phone(value: Column, cipher: Cipher) -> Column:
         return _laid_out_like(value, digits)
 
     rank = code_rank * 10_000 + line.cast("long")
-    image = let(
+    return let(
         F.array(100 * n_areas, 100 * n_exchanges),
         lambda sizes: let(cipher.permute_number(rank, sizes[0], sizes[1]), written),
     )
-    return F.when(value.startswith("+") | (F.least(*codes) >= 200), image)
 
 
 def _international_phone(value: Column, cipher: Cipher) -> Column:
-    """Valid with 8 to 15 digits after the plus sign. The first two stay."""
-    digits = _digits(value)
-    country, number = F.left(digits, F.lit(2)), F.substr(digits, F.lit(3))
-    return _laid_out_like(value, F.concat(country, cipher.permute_characters(number)))
+    """The calling code stays."""
+    country, number = _after_label(value, COUNTRY_PREFIX)
+    return F.concat(country, cipher.permute_characters(number))
 
 
 def _ip_address(value: Column, cipher: Cipher) -> Column:
-    """Valid with four numbers up to 255."""
-    octets = F.split(value, r"\.").cast("array<long>")
-    number = F.aggregate(octets, F.lit(0).cast("long"), lambda total, octet: total * 256 + octet)
-
     def written(image: Column) -> Column:
-        new_octets = (F.shiftright(image, bits) % 256 for bits in (24, 16, 8, 0))
-        return F.format_string("%d.%d.%d.%d", *new_octets)
+        octets = (F.shiftright(image, bits) % 256 for bits in (24, 16, 8, 0))
+        return F.format_string("%d.%d.%d.%d", *octets)
+
+    zero = F.lit(0).cast("long")
+    number = F.aggregate(_numbers(value), zero, lambda total, octet: total * 256 + octet)
+    return let(cipher.permute_number(number, 1 << 16, 1 << 16), written)
+
+
+def _read_date(value: Column) -> Column:
+    """The ``day`` and its ``layout``, or null if the calendar has no such day."""
+    readings = (
+        F.struct(
+            F.when(value.rlike(f"^{pattern}$"), F.try_to_date(value, layout)).alias("day"),
+            F.lit(layout).alias("layout"),
+        )
+        for layout, pattern in DATE_LAYOUTS.items()
+    )
+    return F.get(F.filter(F.array(*readings), lambda read: read["day"].isNotNull()), 0)
+
+
+def _is_date(value: Column) -> Column:
+    return let(_read_date(value), lambda read: read["day"].between(_FIRST_DAY, _LAST_DAY))
 
-    image = let(cipher.permute_number(number, 1 << 16, 1 << 16), written)
-    return F.when(F.array_max(octets) <= 255, image)
 
+def _date(value: Column, cipher: Cipher) -> Column:
+    """A day has one image, whatever its layout.
+
+    The permutation is repeated until the image lies on the same side of the 12th of its month. So
+    a date that can only be read with the day first has a pseudonym that can only be read that way.
+    """
 
-def _date(layout: str, value: Column, cipher: Cipher) -> Column:
-    """Valid as a calendar day from 1900 to 2099. Its image is the same day in every layout."""
-    high, low = _DAY_FACTORS
+    def rewritten(read: Column) -> Column:
+        def walk(day: Column, n_steps: Column) -> Column:
+            has_arrived = (n_steps > 0) & ((F.day(day) > 12) == (F.day(read["day"]) > 12))
+            day_no = cipher.permute_number(F.datediff(day, F.lit(_FIRST_DAY)), *_DAY_FACTORS)
+            next_day = F.date_add(F.lit(_FIRST_DAY), day_no.cast("int"))
+            return F.when(has_arrived, day).otherwise(next_day)
 
-    def written(day_no: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), cipher.permute_number(day_no, high, low).cast("int"))
-        return F.when(day_no.between(0, high * low - 1), F.date_format(day, layout))
+        image = F.aggregate(F.sequence(F.lit(0), F.lit(_LONGEST_WALK)), read["day"], walk)
+        return F.call_function("date_format", image, read["layout"])
 
-    return let(F.datediff(F.try_to_date(value, layout), F.lit(_FIRST_DAY)), written)
+    return let(_read_date(value), rewritten)
 
 
 def _access_key(value: Column, cipher: Cipher) -> Column:
-    """Valid with a digit in the key. The label stays, and a hexadecimal key stays hexadecimal."""
-    label, key = (F.regexp_extract(value, f"^({_KEY_LABEL})(.*)", group) for group in (1, 2))
-    n_letters = F.when(key.rlike("[G-Zg-z]"), 26).otherwise(6)
-    image = let(n_letters, lambda n: cipher.permute_characters(key, n))
-    return F.when(key.rlike(r"\d"), F.concat(label, image))
+    """The label stays, and a hexadecimal key stays hexadecimal."""
+    label, key = _after_label(value, KEY_LABEL)
+    image = F.when(key.rlike("[G-Zg-z]"), cipher.permute_characters(key))
+    return F.concat(label, image.otherwise(cipher.permute_characters(key, HEXADECIMAL)))
+
+
+def _after_label(value: Column, label: str) -> tuple[Column, ...]:
+    return tuple(F.regexp_extract(value, f"^({label})(.*)", group) for group in (1, 2))
 
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
-def _laid_out_like(value: Column, compact: Column) -> Column:
-    """``compact`` with the spaces and punctuation of ``value`` put back."""
-    return replace_matches(value, ALPHANUMERIC, F.split(compact, ""))
+def _numbers(value: Column) -> Column:
+    return F.split(value, r"\D").cast("array<long>")
 
 
-_IBAN = "|".join(
-    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
-    for length, countries in _IBAN_COUNTRIES.items()
-)
+def _laid_out_like(value: Column, digits: Column) -> Column:
+    """The ``digits`` with the spaces and punctuation of ``value`` put back."""
+    return replace_matches(value, r"\d", F.split(digits, ""))
+
 
-# Where several patterns fit at one place, the first counts.
-FORMATS = (
-    Format(
-        "email",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
-        _email,
-    ),
-    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban),
-    Format(
-        "card",
-        r"(?<!\d\.)[1-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
-        _card,
-    ),
-    Format("social_security_number", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    Format(
-        "phone",
-        r"\+1\d{10}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
-        _north_american_phone,
-    ),
-    Format("phone", r"\+[2-9](?:\)?[ .-]?\(?\d){7,14}", _international_phone),
-    Format("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
-    *(Format("date", pattern, partial(_date, layout)) for pattern, layout in _DATE_LAYOUTS.items()),
-    Format("access_key", rf"{_KEY_LABEL}[0-9A-Za-z_+/-]{{16,256}}+", _access_key),
+ACCESS_KEY = Format("access_key", _access_key, lambda value: value.rlike(r"\d"))
+CARD = Format("card", _card, _is_card)
+DATE = Format("date", _date, _is_date)
+EMAIL = Format("email", _email)
+IBAN = Format("iban", _iban, _is_iban)
+INTERNATIONAL_PHONE = Format("phone", _international_phone)
+IP_ADDRESS = Format("ip_address", _ip_address, lambda value: F.array_max(_numbers(value)) <= 255)
+NORTH_AMERICAN_PHONE = Format("phone", _north_american_phone, _is_north_american_phone)
+SOCIAL_SECURITY_NUMBER = Format(
+    "social_security_number", _social_security_number, _is_social_security_number
 )

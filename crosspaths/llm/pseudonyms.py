@@ -8,63 +8,55 @@ and no Python runs on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosspaths.llm.columns import let
-from crosspaths.llm.feistel import Cipher, replace_matches
-from crosspaths.llm.identifiers import FORMATS, Format
+from crosspaths.llm.feistel import Cipher
+from crosspaths.llm.identifiers import Format
+from crosspaths.llm.notations import AFTER, BEFORE, NOTATIONS
+from crosspaths.llm.spans import all_matches, splice, without_overlaps
 
-# A value is not part of a longer word or number, though the time of day may follow a date.
-_BEFORE, _AFTER = r"(?<![0-9A-Za-z])", r"(?:(?![0-9A-Za-z])|(?=T\d\d:))"
+KINDS = frozenset(known.kind for known, _ in NOTATIONS)
 
 # Every format has one of these, so other texts need not be searched.
 _TELLTALE = "[0-9@]"
 
-_FINDINGS = "array<struct<kind: string, pseudonym: string>>"
+_OUTCOME = "struct<text: string, findings: array<struct<kind: string, pseudonym: string>>>"
 
 
 def pseudonymize(
     docs: DataFrame,
     secret: str,
     *,
-    kinds: Sequence[str] | None = None,
+    kinds: Collection[str] = KINDS,
     findings: str | None = None,
 ) -> DataFrame:
     """Replace the personal data in the column ``text``, or only that of the given ``kinds``.
 
-    Candidates that fail their format's validation, such as sixteen digits with a wrong check digit,
-    stay as they are. With ``findings``, a column of that name lists each replacement's ``kind`` and
-    ``pseudonym`` in text order; it replaces any column of the same name. All other columns and all
-    rows, repeated ones too, are passed on unchanged. A null text stays null and has no findings, an
-    empty one stays empty, and a text of any length is searched to its end. Where several formats
-    fit, the first of ``FORMATS`` counts. An empty table gives no rows.
+    Every notation is tried at every place. Candidates that fail their format's validation, such as
+    sixteen digits with a wrong check digit, stay as they are and hide nothing. Where valid ones
+    overlap, the earlier of ``NOTATIONS`` wins, and of two alike the one that starts first. So a
+    value keeps its pseudonym whatever stands beside it, unless the two together are just as good a
+    reading: a short phone number of a country without a fixed length takes in a number after it.
+
+    With ``findings``, a column of that name lists each replacement's ``kind`` and ``pseudonym`` in
+    text order; it replaces any column of the same name. All other columns and all rows, repeated
+    ones too, are passed on unchanged. A null text stays null and has no findings, and an empty one
+    stays empty. A text of any length is searched to its end, and an access key of any length is
+    replaced whole. An empty table gives no rows.
 
     Whoever has the secret can undo the replacement. Keys derived from it appear in the query plan,
     so protect the application's logs as you protect the secret.
     """
-    formats = [known for known in FORMATS if kinds is None or known.kind in kinds]
-    if not formats or set(kinds or ()) - {known.kind for known in FORMATS}:
-        raise ValueError(f"choose kinds among {sorted({known.kind for known in FORMATS})}")
-    cipher = Cipher.from_secret(secret)
-    pattern = _BEFORE + "(?:" + "|".join(known.pattern for known in formats) + ")" + _AFTER
-    text = F.col("text")
-
-    def rewritten(matches: Column) -> Column:
-        values = F.transform(matches, lambda m: F.coalesce(m["finding"]["pseudonym"], m["value"]))
-        return F.struct(replace_matches(text, pattern, values), F.array_compact(matches["finding"]))
-
-    matches = F.transform(
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda value: F.struct(
-            value.alias("value"), _finding(value, formats, cipher).alias("finding")
-        ),
-    )
-    shape = f"struct<text: string, findings: {_FINDINGS}>"
-    outcome = F.when(text.rlike(_TELLTALE), let(matches, rewritten).cast(shape)).otherwise(
-        F.struct(text, F.array()).cast(shape)
+    if not kinds or set(kinds) - KINDS:
+        raise ValueError(f"choose kinds among {sorted(KINDS)}")
+    cipher, text = Cipher.from_secret(secret), F.col("text")
+    rewritten = let(F.make_valid_utf8(text), lambda valid: _rewritten(valid, kinds, cipher))
+    outcome = F.coalesce(
+        F.when(text.rlike(_TELLTALE), rewritten), F.struct(text, F.array()).cast(_OUTCOME)
     )
     if findings is None:
         return docs.withColumn("text", outcome["text"])
@@ -72,13 +64,30 @@ def pseudonymize(
     return both.withColumns({"text": text["text"], findings: text["findings"]})
 
 
-def _finding(value: Column, formats: Sequence[Format], cipher: Cipher) -> Column:
-    """The kind and pseudonym of a candidate, or null if it is not valid."""
+def _rewritten(text: Column, kinds: Collection[str], cipher: Cipher) -> Column:
+    """The new ``text`` and its ``findings``, or null if nothing is to be replaced."""
+    formats, patterns = zip(*(notation for notation in NOTATIONS if notation[0].kind in kinds))
+
+    def by_format(span: Column, result: Callable[[Format, Column], Column]) -> Column:
+        def attempt(known: Format) -> Column:
+            ranks = [rank for rank, listed in enumerate(formats) if listed is known]
+            return F.when(span["rank"].isin(ranks), result(known, span["value"]))
 
-    def attempt(known: Format) -> Column:
+        return F.coalesce(*map(attempt, dict.fromkeys(formats)))
+
+    def is_valid(span: Column) -> Column:
+        return by_format(span, lambda known, value: known.is_valid(value))
+
+    def finding(known: Format, value: Column) -> Column:
         pseudonym = known.pseudonym(value, cipher.tweaked(known.kind))
-        finding = F.struct(F.lit(known.kind).alias("kind"), pseudonym.alias("pseudonym"))
-        return F.when(value.rlike(rf"^(?:{known.pattern})\z"), finding)
+        return F.struct(F.lit(known.kind).alias("kind"), pseudonym.alias("pseudonym"))
+
+    def replaced(spans: Column) -> Column:
+        outcome = let(
+            F.transform(spans, lambda span: by_format(span, finding)),
+            lambda found: F.struct(splice(text, spans, found["pseudonym"]), found),
+        )
+        return F.when(F.size(spans) > 0, outcome.cast(_OUTCOME))
 
-    first = F.coalesce(*map(attempt, formats))
-    return let(first, lambda finding: F.when(finding["pseudonym"].isNotNull(), finding))
+    candidates = all_matches(text, patterns, BEFORE, AFTER)
+    return let(without_overlaps(F.filter(candidates, is_valid)), replaced)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import ipaddress
+import random
 import re
-from datetime import datetime
+import unicodedata
+from datetime import date, datetime, timedelta
+from itertools import product
 from string import ascii_uppercase
 
 import pytest
@@ -14,21 +17,17 @@ from pyspark.sql import functions as F
 from crosspaths.llm.feistel import Cipher
 from crosspaths.llm.pseudonyms import pseudonymize
 from tests.llm.corpora import documents, numbered, odd_rows, prose, with_clashing_columns
+from tests.llm.plain_pseudonyms import (
+    passes_luhn,
+    passes_mod_97,
+    permuted_characters,
+    plainly_pseudonymized,
+)
 from tests.support import bag, table
 
 SECRET = "a secret for the tests"
 
 
-def passes_luhn(value):
-    digits = [int(digit) for digit in re.findall(r"\d", value)][::-1]
-    return sum(sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits)) % 10 == 0
-
-
-def passes_mod_97(value):
-    compact = value.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
-
-
 def shape(value):
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", value)))
 
@@ -101,6 +100,84 @@ def test_invalid_candidates_and_ordinary_numbers_stay(spark):
     assert [row[1:] for row in replaced(spark, texts)] == [(text, []) for text in texts]
 
 
+def test_a_value_keeps_its_pseudonym_whatever_stands_beside_it(spark):
+    values = [*VALUES, "+49 30 1234567", "05.03.1984", "25/12/1984", "5 Mar 1984", "192.0.2.1"]
+    values += ["иван.петров@example.com", "anna@bücher.de"]
+    words = ["now", "24 hours", "in 300 456", "(7)", *map(str, range(2015, 2027))]
+    pairs = [*product(values, values + words), *product(words, values)]
+
+    rows = replaced(spark, [*values, *map(" ".join, pairs)])
+
+    alone = {value: row["text"] for value, row in zip(values, rows)}
+    assert all(pseudonym != value for value, pseudonym in alone.items())
+    for pair, row in zip(pairs, rows[len(values) :], strict=True):
+        assert row["text"] == " ".join(alone.get(part, part) for part in pair)
+
+
+def test_a_phone_number_ends_by_its_country_or_before_the_next_value(spark):
+    texts = ["+44 20 7946 0958 1234", "+44 (0)20 7946 0958", "+49 30 123456 05.03.1984"]
+
+    long, with_zero, short = (row["findings"] for row in replaced(spark, texts))
+
+    assert long[0]["pseudonym"] == with_zero[0]["pseudonym"].replace("(0)", "")
+    assert [shape(pseudonym) for _, pseudonym in short] == ["+99 99 999999", "99.99.9999"]
+
+
+def test_letters_of_any_script_are_permuted_within_it(spark):
+    values = ["иван.петров@example.com", "ИВАН.Петров@example.com", "anna@bücherstraße.de"]
+    values += ["Γιώργος@παράδειγμα.ελ", "żółć@example.pl", "张伟@例子.中国", "𝐚nna@example.com"]
+
+    *rows, unspaced = replaced(spark, [*values, f"请联系{values[2]}谢谢"])
+
+    def scripts(text):
+        return [(unicodedata.name(c).split()[0], unicodedata.category(c)) for c in text]
+
+    for value, row in zip(values, rows, strict=True):
+        assert scripts(row["text"]) == scripts(value)
+        assert not any(part in row["text"] for part in re.split("[.@]", value)[:-1])
+    assert rows[0]["text"] == rows[1]["text"].lower()
+    assert unspaced["text"] == f"请联系{rows[2]['text']}谢谢"
+
+
+@pytest.mark.parametrize("length", [300, 5_000])
+def test_a_key_of_any_length_is_replaced_whole_and_can_be_restored(spark, length):
+    characters = random.Random(length).choices(ascii_uppercase + "0123456789", k=length)
+    key = "".join(characters[:256] + ["-"] + characters[256:-20] + ["."] + characters[-20:])
+
+    (row,) = replaced(spark, [f"token = {key}"], kinds=["access_key"])
+
+    image, cipher = row["text"].removeprefix("token = "), Cipher.from_secret(SECRET)
+    assert not any(key[at : at + 8] in image for at in range(len(key) - 7))
+    assert permuted_characters(image, cipher.tweaked("access_key").key, backwards=True) == key
+
+
+def test_different_dates_never_share_a_pseudonym_in_either_order_of_day_and_month(spark):
+    days = [date(1984, 1, 1) + timedelta(at) for at in range(1_500)]
+    texts = {day.strftime(layout) for day in days for layout in ("%m/%d/%Y", "%d/%m/%Y")}
+
+    rows = replaced(spark, texts, kinds=["date"])
+
+    assert len({row["findings"][0]["pseudonym"] for row in rows}) == len(texts)
+
+
+def test_whole_texts_equal_a_plain_reading(spark):
+    rng = random.Random(0)
+    parts = [*VALUES, "+49 30 123456", "+351", "25/12/1984", "3/5/2020", "Mar 5, 1984", "31.4.2001"]
+    parts += ["1.2.3.4", "юля@почта.рф", "5 May", "é😀", "2021-03-05T10:00", "4242 4242", "secret:"]
+
+    def scrap():
+        number = str(rng.randrange(10 ** rng.choice([1, 2, 3, 4, 4, 4, 16])))
+        return rng.choice([number, rng.choice(parts)]) + rng.choice([*"      .-/\n,(", ""])
+
+    texts = ["".join(scrap() for _ in range(rng.randrange(25))) for _ in range(400)]
+
+    rows = replaced(spark, texts)
+
+    assert sum(len(row["findings"]) for row in rows) > 1_000
+    for text, row in zip(texts, rows, strict=True):
+        assert row[1:] == plainly_pseudonymized(text, SECRET)
+
+
 def test_odd_rows_and_other_columns_pass_unchanged(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
 
@@ -146,7 +223,7 @@ def test_strings_of_one_shape_are_permuted_among_themselves(spark):
     assert sorted(row[0] for row in images.collect()) == values
 
 
-@pytest.mark.parametrize("secret, kinds", [("", None), (SECRET, ["shoe_size"])])
+@pytest.mark.parametrize("secret, kinds", [("", ["card"]), (SECRET, ["shoe_size"]), (SECRET, [])])
 def test_a_missing_secret_or_an_unknown_kind_is_refused(spark, secret, kinds):
     with pytest.raises(ValueError):
         pseudonymize(documents(spark, []), secret, kinds=kinds)

@@ -25,9 +25,9 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
+from tests.llm.plain_pseudonyms import passes_luhn
 from tests.llm.test_jaccard_join import brute_force_classes
 from tests.llm.test_mixing import reshared_targets
-from tests.llm.test_pseudonyms import passes_luhn
 from tests.llm.test_quality import counted
 from tests.support import bag, physical_plan, recorded_plans
 
