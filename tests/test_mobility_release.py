@@ -31,7 +31,8 @@ def test_a_small_district_worked_out_by_hand(spark):
     )
     errands = [(0, "park", "a"), (0, "park", "a"), (0, "mall", "b"), (0, "unplaced", "c")]
     errands += [(day, "mall", who) for day in (1, 7, 8, 9) for who in "ab"]
-    log += " ".join(f"{place},{day * DAY + 40_000},0,{who}" for day, place, who in errands)
+    for day, place, who in errands:
+        log += visit(place, who, day * DAY + 40_000, day * DAY + 40_099)
     log += visit("park", "homeless", 0, 99) + "home,40000,1,homeless"
 
     found = district_mobility(events_of(spark, log), table(spark, register, STATIONS), min_people=3)
