@@ -7,11 +7,14 @@ common kinds of crowd exactly, without looking at any pair:
 - *Core* members lie so near the template that any two of them must be similar.
 - *Loners* have so many n-grams of their own that they cannot be similar to any other member.
 
-Only the pairs that remain open are verified. Any arrangement would give the same links.
+Only the pairs that remain open are verified. Within such a family that takes no texts: two members
+differ from each other exactly as their differences from the template do, and those are small.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,13 +23,19 @@ from pyspark.sql import functions as F
 from crosspaths.llm.batches import map_blocks
 from crosspaths.llm.minhash import Similarity, ngram_sets
 from crosspaths.operators.joins import salted_lookup
+from crosspaths.session import shuffle_partitions
 from crosspaths.sources.scratch import materialize
 
 CORE, LONER, OPEN = "core", "loner", "open"
 
+TILE = ["low_block", "high_block"]
+
 # A bound has to hold by this many n-grams, so that rounding cannot decide it.
 _MARGIN = 1e-6
 
+# What a member's row weighs beside its difference, in numbers of eight bytes.
+_FIXED_NUMBERS = 8
+
 
 def with_families(candidates: DataFrame) -> DataFrame:
     """Add to ``candidates(node, buckets, reach, load)`` a ``family``, its size and its load.
@@ -51,61 +60,82 @@ def with_families(candidates: DataFrame) -> DataFrame:
     return candidates.join(salted_lookup(followers.drop("load"), sizes, ["family"], node), "node")
 
 
-def place_in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each member of a family, which has its ``text`` by now, a ``group`` and a ``block``.
+def place_in_blocks(members: DataFrame, compared: DataFrame, block_bytes: int) -> DataFrame:
+    """Give each member a ``group``: the members of one ``family`` with one ``role``.
 
-    A group is the members of one ``family`` with one ``role``, in ``n_blocks`` whose load is about
-    1 at most. ``first_node`` is its smallest node, and ``n_docs`` counts its documents.
+    Their texts fill ``n_blocks`` whose load is about 1 at most. Those that were ``compared`` with a
+    template also make ``n_inner_blocks`` of differences: enough to keep every task busy, and beyond
+    that only as many as their bytes need. ``first_node`` is the group's smallest node, and
+    ``n_docs`` counts its documents.
     """
-    roles = _roles(members.where(F.col("family_load") > 1), similarity)
+    n_bytes = 8 * (F.array_size("difference") + _FIXED_NUMBERS)
     cast = materialize(
         members.select("node", "family", "copies", "load", "buckets")
-        .join(roles, "node", "left")
+        .join(compared.select("node", "role", n_bytes.alias("n_bytes")), "node", "left")
         .fillna(OPEN, ["role"]),
         "roles",
     )
+    n_blocks = F.ceil(F.sum("load")).cast("long")
+    n_needed = F.ceil(F.sum("n_bytes") / block_bytes)
+    n_useful = F.least(n_blocks, F.lit(math.ceil(math.sqrt(2 * shuffle_partitions(members)))))
     groups = cast.groupBy("family", "role").agg(
-        F.ceil(F.sum("load")).cast("long").alias("n_blocks"),
+        n_blocks.alias("n_blocks"),
+        F.when(n_needed > 0, F.greatest(n_needed, n_useful)).alias("n_inner_blocks"),
         F.min("node").alias("first_node"),
         F.sum("copies").alias("n_docs"),
     )
-    return (
-        salted_lookup(cast, groups, ["family", "role"], F.col("node"))
-        .withColumn("group", F.struct("family", "role", "n_blocks"))
-        .withColumn("block", _block("group", F.pmod(F.xxhash64("node"), F.col("n_blocks"))))
+    return salted_lookup(cast, groups, ["family", "role"], F.col("node")).withColumn(
+        "group", F.struct("family", "role", "n_blocks", "n_inner_blocks")
     )
 
 
-def block_visits(placed: DataFrame, *, within_cores: bool) -> DataFrame:
-    """``(node, block, visited)``: the blocks that each member has to be compared with.
+def deal_into_tiles(placed: DataFrame, contents: DataFrame, *, within_cores: bool) -> DataFrame:
+    """Each member's ``contents`` and ``block``, once for each block that it is compared with.
 
     Those are the blocks of every group that it shares a bucket with, unless the roles settle it.
+    A member brings its ``difference`` to an inner block, and ``text`` and ``buckets`` to any other.
     """
-    seats = placed.select("node", "block", "group", F.explode("buckets").alias("bucket"))
+    seats = placed.select("node", "group", F.explode("buckets").alias("bucket"))
     present = seats.select("bucket", F.col("group").alias("other")).distinct()
+    is_kin = F.col("group.family") == F.col("other.family")
+    is_inner = is_kin & F.col("group.n_inner_blocks").isNotNull()
     own, other = F.col("group.role"), F.col("other.role")
     is_settled = (own == LONER) | (other == LONER)
     if not within_cores:
         is_settled |= (own == CORE) & (other == CORE)
+
+    def n_blocks(group: str) -> Column:
+        return F.when(is_inner, F.col(group)["n_inner_blocks"]).otherwise(F.col(group)["n_blocks"])
+
+    block = F.xxhash64("group", is_inner, F.pmod(F.xxhash64("node"), n_blocks("group")))
+    visited = F.xxhash64("other", is_inner, "block_no")
     return (
         salted_lookup(seats, present, ["bucket"], F.col("node"))
-        .where((F.col("group.family") != F.col("other.family")) | ~is_settled)
-        .select("node", "block", "other")
+        .where(~(is_kin & is_settled))
+        .select("node", "group", "other")
         .distinct()
-        .withColumn("block_no", F.explode(F.sequence(F.lit(0), F.col("other.n_blocks") - 1)))
-        .select("node", "block", _block("other", F.col("block_no")).alias("visited"))
+        .join(contents.hint("merge"), "node")
+        .withColumn("block_no", F.explode(F.sequence(F.lit(0), n_blocks("other") - 1)))
+        .withColumns(
+            {
+                "difference": F.when(is_inner, F.col("difference")),
+                "text": F.when(~is_inner, F.col("text")),
+                "buckets": F.when(~is_inner, F.col("buckets")),
+                "block": block,
+                "low_block": F.least(block, visited),
+                "high_block": F.greatest(block, visited),
+            }
+        )
+        .drop("group", "other", "block_no")
     )
 
 
-def _block(group: str, block_no: Column) -> Column:
-    return F.xxhash64(group, block_no)
-
-
-def _roles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's ``role`` in its family.
+def compare_with_templates(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member's ``role``, ``n_ngrams`` and, but for loners, ``difference`` from the template.
 
-    Two members share at least the template less what either lacks, and their union is at most the
-    template plus what either adds. A core member uses up no more than half of the slack in that.
+    The difference is the n-grams that only one of the two has. Two members share at least the
+    template less what either lacks, and their union is at most the template plus what either adds.
+    A core member uses up no more than half of the slack in that.
     """
     n_uses = F.col("n_uses")
     telling = materialize(
@@ -124,21 +154,26 @@ def _roles(members: DataFrame, similarity: Similarity) -> DataFrame:
     templates = telling.where(F.col("node").isNull()).select("family", "template")
     texts = members.select("node", "family", "text")
     compared = salted_lookup(texts, templates, ["family"], F.col("node"), "left")
+    ngrams, template = F.col("ngrams"), F.coalesce("template", F.array())
     sizes = _with_ngrams(compared, similarity).select(
         "node",
-        F.array_size("ngrams").alias("n_ngrams"),
-        F.array_size("template").alias("n_template"),
-        F.array_size(F.array_intersect("ngrams", "template")).alias("n_shared"),
+        F.array_size(ngrams).alias("n_ngrams"),
+        F.array_size(template).alias("n_template"),
+        F.array_except(template, ngrams).alias("lacking"),
+        F.array_except(ngrams, template).alias("added"),
     )
 
-    n_ngrams, n_template, n_shared = map(F.col, sizes.columns[1:])
+    n_ngrams, n_template, lacking, added = map(F.col, sizes.columns[1:])
     threshold = similarity.threshold
-    slack_used = n_template - n_shared + threshold * (n_ngrams - n_shared)
-    role = F.when(slack_used + _MARGIN < (1 - threshold) * n_template / 2, CORE).when(
-        n_ngrams - F.col("n_own") + _MARGIN < threshold * n_ngrams, LONER
+    slack_used = F.array_size(lacking) + threshold * F.array_size(added)
+    role = (
+        F.when(slack_used + _MARGIN < (1 - threshold) * n_template / 2, CORE)
+        .when(n_ngrams - F.col("n_own") + _MARGIN < threshold * n_ngrams, LONER)
+        .otherwise(OPEN)
     )
+    difference = F.when(role != LONER, F.concat(lacking, added))
     return sizes.join(telling.select("node", "n_own"), "node", "left").select(
-        "node", role.alias("role")
+        "node", role.alias("role"), "n_ngrams", difference.alias("difference")
     )
 
 

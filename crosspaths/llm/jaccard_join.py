@@ -5,7 +5,8 @@
 3. Only the candidates' texts are fetched. They are gathered into blocks of bounded size, and
    ``families`` settles what it can of a crowd by comparing each member with a common template.
 4. Two blocks with open pairs make a tile. A task verifies a tile's candidate pairs on their full
-   n-gram sets. Every pair lies in one tile at most, whatever the number of bands it shares.
+   n-gram sets, which within a crowd are given as differences from its template. Every pair lies in
+   one tile at most, whatever the number of bands it shares.
 
 No bucket is capped and no candidate pair ever becomes a row: a crowded bucket just spans more
 blocks, and a tile reports one row per document.
@@ -15,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -23,17 +23,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosspaths.graphs.components import connected_components
+from crosspaths.llm import families
 from crosspaths.llm.batches import map_blocks
 from crosspaths.llm.columns import document_key, or_empty, row_hash, whole_row
-from crosspaths.llm.families import CORE, block_visits, place_in_blocks, with_families
-from crosspaths.llm.minhash import Similarity, ngram_sets, overlaps
+from crosspaths.llm.minhash import Similarity, ngram_sets
+from crosspaths.llm.tiles import links_in_tile, list_links, summarize_links
 from crosspaths.operators.joins import salted_lookup
 from crosspaths.operators.sieve import sift
 from crosspaths.session import shuffle_partitions
 from crosspaths.sources.scratch import materialize, release
 
-_TILE = ["low_block", "high_block"]
-
 
 class JaccardJoin:
     """The links among ``docs(doc_id, text)``. Creating it finds the candidates.
@@ -43,8 +42,9 @@ class JaccardJoin:
     Repeated rows and rows with a null or shared id are each a document. Other columns are ignored,
     and an empty table gives empty results.
 
-    A block holds about ``block_docs`` documents and ``block_bytes`` of text at most. Those two
-    bound a task's memory and do not change any result.
+    A block holds about ``block_docs`` documents and ``block_bytes`` of text at most, or as many
+    bytes of differences. Those two bound a task's memory. No link depends on them, except that a
+    crowd also yields the rare links that the banding misses.
     """
 
     def __init__(
@@ -55,7 +55,7 @@ class JaccardJoin:
         block_docs: int = 1_024,
         block_bytes: int = 2 << 20,
     ) -> None:
-        self._docs, self._similarity = docs, similarity
+        self._docs, self._similarity, self._block_docs = docs, similarity, block_docs
         texts = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
         self._signed = materialize(_sign(texts, similarity), "signatures")
         self._sets = materialize(_distinct_sets(self._signed), "ngram-sets")
@@ -65,8 +65,12 @@ class JaccardJoin:
         )
         doubtful, _ = sift(texts, candidates, "key")
         own_texts = doubtful.repartition("key").dropDuplicates(["key"])
-        self._members = materialize(own_texts.join(with_families(candidates), "key"), "members")
-        self._placed = materialize(place_in_blocks(self._members, similarity), "blocks")
+        members = own_texts.join(families.with_families(candidates), "key")
+        self._members = materialize(members, "members")
+        crowds = self._members.where(F.col("family_load") > 1)
+        self._compared = materialize(families.compare_with_templates(crowds, similarity), "crowds")
+        placed = families.place_in_blocks(self._members, self._compared, block_bytes)
+        self._placed = materialize(placed, "blocks")
         release(candidates)
 
     def classes(self) -> DataFrame:
@@ -111,13 +115,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between representatives, as ``doc_id <= other_id`` with their ``jaccard``."""
-
-        def listed(tile: pa.Table, left: np.ndarray, right: np.ndarray, jaccard: np.ndarray):
-            ids = tile["doc_id"]
-            return pa.table([ids.take(left), ids.take(right), jaccard], ["one", "other", "jaccard"])
-
         tiles = self.tiles(within_cores=True)
-        return self._verified(tiles, listed, "one long, other long, jaccard double").select(
+        return self._verified(tiles, list_links, "one long, other long, jaccard double").select(
             F.least("one", "other").alias("doc_id"),
             F.greatest("one", "other").alias("other_id"),
             "jaccard",
@@ -131,34 +130,31 @@ class JaccardJoin:
         )
 
     def tiles(self, *, within_cores: bool = False) -> DataFrame:
-        """The work of verifying: each candidate with its text, once for every tile it is in."""
+        """The work of verifying: each candidate's text or difference, once per tile it is in."""
         members = self._members.select("node", "key.doc_id", "copies", "buckets", "text")
-        return (
-            block_visits(self._placed, within_cores=within_cores)
-            .join(members.hint("merge"), "node")
-            .withColumn("low_block", F.least("block", "visited"))
-            .withColumn("high_block", F.greatest("block", "visited"))
-        )
+        contents = members.join(self._compared.drop("role").hint("merge"), "node", "left")
+        return families.deal_into_tiles(self._placed, contents, within_cores=within_cores)
 
     def _documents(self) -> DataFrame:
         return self._signed.select("key", "fingerprint")
 
     def _verified(self, tiles: DataFrame, report: Callable, schema: str) -> DataFrame:
-        similarity = self._similarity
-        return (
-            tiles.repartition(shuffle_partitions(tiles), *_TILE)
-            .groupBy(*_TILE)
-            .applyInArrow(lambda rows: report(rows, *_links_in_tile(rows, similarity)), schema)
-        )
+        similarity, block_docs = self._similarity, self._block_docs
+
+        def verify(tile: pa.Table) -> pa.Table:
+            return report(tile, links_in_tile(tile, similarity, block_docs))
+
+        dealt = tiles.repartition(shuffle_partitions(tiles), *families.TILE)
+        return dealt.groupBy(families.TILE).applyInArrow(verify, schema)
 
     def _classified(self) -> DataFrame:
         """Per document: ``key``, the key of its class's ``leader``, ``class_size``, ``n_links``."""
-        in_cores = self._placed.where(F.col("role") == CORE).select(
+        in_cores = self._placed.where(F.col("role") == families.CORE).select(
             "node", "first_node", F.col("n_docs") - F.col("copies")
         )
         schema = "node long, root long, n_linked long"
         verdicts = materialize(
-            self._verified(self.tiles(), _summarize_tile, schema).union(in_cores), "links"
+            self._verified(self.tiles(), summarize_links, schema).union(in_cores), "links"
         )
         linked = connected_components(
             verdicts.groupBy("node").agg(F.sum("n_linked").alias("n_linked")),
@@ -243,37 +239,3 @@ def _candidates(sets: DataFrame) -> DataFrame:
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("reach"))
         .join(sets.select("node", "key", "copies", "n_bytes"), "node")
     )
-
-
-def _links_in_tile(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, ...]:
-    """The row numbers of both ends of each link between the tile's blocks, and its similarity."""
-    block = tile["block"].to_numpy()
-    low, high = (np.flatnonzero(block == tile[end][0].as_py()) for end in _TILE)
-    if not (len(low) and len(high)):
-        return low[:0], high[:0], np.empty(0)
-
-    def shared(sets: list[np.ndarray]) -> np.ndarray:
-        return overlaps([sets[at] for at in low], [sets[at] for at in high])
-
-    is_candidate = shared(list(tile["buckets"].to_numpy())) > 0
-    if low[0] == high[0]:
-        is_candidate = np.triu(is_candidate, 1)
-    rows, columns = np.nonzero(is_candidate)
-    left, right = low[rows], high[columns]
-
-    ngrams = ngram_sets(tile["text"].combine_chunks(), similarity.ngram_words)
-    sizes, common = np.array([len(one) for one in ngrams]), shared(ngrams)[rows, columns]
-    jaccard = common / (sizes[left] + sizes[right] - common)
-    similar = jaccard >= similarity.threshold
-    return left[similar], right[similar], jaccard[similar]
-
-
-def _summarize_tile(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
-    """Per linked set, its number of linked documents and a ``root`` that the tile joins it to."""
-    ends, others = np.concatenate([left, right]), np.concatenate([right, left])
-    n_linked = np.bincount(ends, tile["copies"].to_numpy()[others], len(tile)).astype(np.int64)
-    nodes = tile["node"].to_numpy()
-    roots = nodes.copy()
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, ends, roots[others])
-    return pa.table({"node": nodes, "root": roots, "n_linked": n_linked}).filter(n_linked > 0)

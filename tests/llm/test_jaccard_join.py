@@ -108,6 +108,19 @@ def test_a_tight_family_and_a_crowd_around_one_passage_need_no_pairs(spark):
     )
 
 
+def test_a_family_around_the_threshold_is_verified_on_differences_in_proportion_to_its_size(spark):
+    rows = numbered(edited(prose(200, "template"), 3, at) for at in range(800))
+
+    half, whole = (JaccardJoin(documents(spark, rows[:n]), block_docs=32) for n in (400, 800))
+
+    few, many = (
+        join.tiles().selectExpr("count(*)", "count(text)", "max(size(difference))").first()
+        for join in (half, whole)
+    )
+    assert many[0] < 2.1 * few[0] and many[1] < 0.05 * many[0] and many[2] <= 30
+    assert bag(whole.classes()) == bag(brute_force_classes(rows))
+
+
 @pytest.mark.parametrize("max_pages, most_doubtful", [(100, 1_100), (1, 20_000)])
 def test_the_sieve_never_turns_a_wanted_row_away_however_full(spark, max_pages, most_doubtful):
     doubtful, others = sift(spark.range(20_000), spark.range(0, 20_000, 20), "id", max_pages)
