@@ -27,7 +27,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; by default, write to the shared folder."""
+    """Apply all stages to the documents in ``sf_dir``, and return the packed sequences.
+
+    A corpus that is kept, under ``output``, needs a real secret for its pseudonyms. Without
+    ``output`` this is a trial in the scratch folder, for which a public stand-in will do.
+    """
+    if output is not None and not spark.conf.get(stages.SECRET_SETTING, None):
+        raise ValueError(f"set {stages.SECRET_SETTING} before writing a corpus to keep")
     docs = read_table(spark, sf_dir, "documents")
     return stages.run_stages(STAGES, docs, sf_dir, output or scratch_path(spark, "corpus"))
 
@@ -38,10 +44,7 @@ def main() -> None:
     parser.add_argument("tables", help="folder that holds documents.parquet")
     parser.add_argument("output", help="folder in which each stage makes a new subfolder")
     arguments = parser.parse_args()
-    spark = build_session("corpus-pipeline")
-    if not spark.conf.get(stages.SECRET_SETTING, None):
-        parser.error(f"set {stages.SECRET_SETTING}")
-    run(spark, arguments.tables, arguments.output)
+    run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":

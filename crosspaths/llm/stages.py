@@ -48,7 +48,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep every row, with pseudonyms in its text. Null and empty texts stay as they are."""
+    """Keep every row, with pseudonyms in its text. Null and empty texts stay as they are.
+
+    Of valid values that overlap, the one less likely to arise by chance is replaced, and of two
+    alike the first. Repeated rows get the same pseudonyms.
+    """
     return _with_true_length(pseudonymize(docs, pseudonym_secret(spark)))
 
 

@@ -59,10 +59,12 @@ def write_token_files(
     last. Other columns are ignored, and an empty table gives a folder without shards.
 
     ``folder`` appears only when it is complete, and an existing one is an error. A shard counts
-    only if the index lists it, so attempts of lost tasks do no harm.
+    only if the index lists it, so attempts of lost tasks do no harm. Shards go through Arrow's file
+    systems and credentials; a scheme that Arrow lacks is refused before any text is read.
     """
     spark = docs.sparkSession
     with filesystem.published(spark, folder) as draft:
+        _open_folder(draft)
         tokens = materialize(_tokenized(docs, tokenizer, end_id), "tokens", compression="zstd")
         counts = _token_counts(tokens, tokenizer)
         ranked_ids = np.argsort(-counts, kind="stable")

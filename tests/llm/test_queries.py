@@ -252,3 +252,10 @@ def test_every_stage_takes_odd_rows_directly(spark):
     assert {row["doc_id"] for row in mixed} == set(with_words)
     firsts = (part["doc_id"] for row in packed for part in row["segments"] if part["start"] == 0)
     assert Counter(firsts) == everyone
+
+
+def test_a_corpus_to_keep_is_refused_without_a_secret(spark, small_sample, tmp_path):
+    with pytest.raises(ValueError, match=stages.SECRET_SETTING):
+        corpus_pipeline.run(spark, small_sample, str(tmp_path))
+
+    assert not any(tmp_path.iterdir())
