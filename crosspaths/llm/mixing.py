@@ -105,8 +105,10 @@ def mix_sources(
 
     The null source is a source like any other. Null and empty texts have no words and are never
     taken, and a long text just spans many blocks. Repeated rows and rows with a null or shared id
-    are each a document. Other columns are only passed on. An empty table gives an empty mix. The
-    result depends on the rows and the layout, not on how the input is partitioned.
+    are each a document. Documents that tie in id and size follow each other by a hash of their
+    whole rows, and a target halfway between two words goes to the even one. Other columns are only
+    passed on. An empty table gives an empty mix. The result depends on the rows and the layout, not
+    on how the input is partitioned.
     """
     sized = materialize(
         docs.select(

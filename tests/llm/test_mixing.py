@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from crosspaths.llm.mixing import Layout, mix_sources, permuted_index
@@ -71,6 +72,41 @@ def test_each_source_gives_its_target_and_no_word_twice_before_all_once(spark, c
     assert bag(mixed(cluster_like, partitions=7).usage()) == bag(usage)
 
 
+def spark_hash(*numbers):
+    """Spark's ``xxhash64`` of integers, which have 64 bits unless they are ``np.int32``."""
+    digest = 42
+    for number in numbers:
+        digest = xxhash.xxh64_intdigest(np.array(number).tobytes(), digest)
+    return digest - (digest >> 63 << 64)
+
+
+def shuffled_deck(n, key):
+    """All ``n`` indexes, swapped pair by pair."""
+    deck = list(range(n))
+    for step in map(np.int32, range(1, 49)):
+        pairs = ((at, (spark_hash(key, step) - at) % n) for at in deck)
+        deck = [pair[spark_hash(key, step, max(pair)) < 0] for pair in pairs]
+    return deck
+
+
+def test_each_document_gives_the_words_that_a_mix_by_hand_takes(spark):
+    mix, seed, expected = mixed(spark), np.int32(LAYOUT.seed), Counter()
+    for source in mix.sources.collect():
+        own = [row for row in corpus() if (*row, None, None)[3] == source["source"]]
+        sized = [(doc_id, len(words_of(text))) for doc_id, text, *_ in own]
+        sized.sort(key=lambda doc: spark_hash(seed, *(part for part in doc if part is not None)))
+        stream, taken = [doc for doc in sized for _ in range(doc[1])], []
+        for epoch in range(2):
+            n_full = len(stream) // 16
+            deck = shuffled_deck(n_full, spark_hash(seed, source["source_no"], epoch))
+            taken += [doc for at in [*deck, n_full] for doc in stream[16 * at : 16 * at + 16]]
+        expected.update(taken[: round(source["target"])])
+
+    usage = mix.usage().groupBy("doc_id", "size").sum("taken").collect()
+
+    assert Counter({(doc_id, size): taken for doc_id, size, taken in usage}) == expected
+
+
 def test_shards_hold_whole_blocks_in_multinomial_numbers(spark):
     slots = defaultdict(list)
     for piece in mixed(spark).pieces.orderBy("offset").collect():

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import astuple
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -71,6 +73,40 @@ def test_instruction_examples_respect_the_limits_on_segments_and_loss(spark, tok
     assert len(sequences) < 1.3 * fewest
 
 
+def packed_by_hand(demands, capacity):
+    """The dot-product rule in exact arithmetic, trying every waiting item for every place."""
+    weights = [Fraction(sum(needs), limit**3) for needs, limit in zip(zip(*demands), capacity)]
+    waiting = list(demands)
+    while waiting:
+        room, contents = capacity, []
+        while fitting := [item for item in waiting if all(map(int.__le__, item, room))]:
+            prices = [weight * free for weight, free in zip(weights, room)]
+            contents.append(max(fitting, key=lambda item: sum(map(Fraction.__mul__, prices, item))))
+            waiting.remove(contents[-1])
+            room = [free - need for free, need in zip(room, contents[-1])]
+        yield contents
+
+
+def test_chat_exchanges_are_placed_as_by_hand_with_all_limits_binding(
+    spark, tokenizer, medium_sample
+):
+    asked = "lag(text) OVER (PARTITION BY conv_id ORDER BY turn) AS question"
+    turns = spark.read.parquet(f"{medium_sample}/conversations.parquet")
+    answers = turns.selectExpr("conv_id AS doc_id", "*", asked).where("role = 'assistant'")
+    limits = Limits(tokens=1_024, segments=5, loss_tokens=768)
+
+    sequences = sorted(pack_examples(answers, tokenizer, END, limits, prompt="question").collect())
+
+    placed = [
+        [(part["length"], 1, part["length"] - part["n_prompt_tokens"]) for part in row["segments"]]
+        for row in sequences
+    ]
+    loads = np.array([np.sum(contents, axis=0) for contents in placed])
+    assert placed == list(packed_by_hand(sorted(sum(placed, [])), astuple(limits)))
+    assert all(0.99 < fullest <= 1 for fullest in loads.max(axis=0) / astuple(limits))
+    assert loads[:, 2].sum() == sum(len(plain_ids(row["text"])) + 1 for row in answers.collect())
+
+
 def test_the_heuristic_pairs_items_that_complement_each_other():
     demands = np.array([[8, 2], [7, 3], [2, 8], [3, 7]])
 
