@@ -36,6 +36,10 @@ WHOLE = 1_000_000_000
 
 _GROUP, _PAIR = ["lang", "source"], ["group_no", "other_no"]
 
+# Rows that agree in this many first items meet in one task, and so in one tree. A shorter beginning
+# may be common to very many rows, and has few pairs to share.
+_ITEMS_KEPT_TOGETHER = 8
+
 # A task sums the corrections of this many pairs of sources at a time.
 _PAIRS_AT_ONCE = 1 << 21
 
@@ -133,7 +137,8 @@ class SourceAudit:
             .where(F.size("row") > 1)
             .groupBy("row")
             .agg(F.count("*").alias("multiplicity"))
-            .orderBy("row")
+            .repartition(F.hash(F.slice("row", 1, _ITEMS_KEPT_TOGETHER)))
+            .sortWithinPartitions("row")
             .mapInArrow(_sum_corrections, "group_no long, other_no long, amount long")
         )
 
