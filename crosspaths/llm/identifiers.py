@@ -1,4 +1,4 @@
-"""The formats of personal data: how a value of each is validated, and permuted within its format."""
+"""The formats of personal data: how a value of each is validated and permuted."""
 
 from __future__ import annotations
 

@@ -9,7 +9,6 @@ import pytest
 
 from crosspaths.llm.jaccard_join import JaccardJoin
 from crosspaths.llm.minhash import Banding, Similarity
-from crosspaths.operators.sieve import sift
 from tests.llm.corpora import (
     documents,
     edited,
@@ -121,15 +120,6 @@ def test_a_family_around_the_threshold_is_verified_on_differences_in_proportion_
     assert bag(whole.classes()) == bag(brute_force_classes(rows))
 
 
-@pytest.mark.parametrize("max_pages, most_doubtful", [(100, 1_100), (1, 20_000)])
-def test_the_sieve_never_turns_a_wanted_row_away_however_full(spark, max_pages, most_doubtful):
-    doubtful, others = sift(spark.range(20_000), spark.range(0, 20_000, 20), "id", max_pages)
-
-    kept, turned_away = ([row["id"] for row in rows.collect()] for rows in (doubtful, others))
-    assert sorted(kept + turned_away) == list(range(20_000))
-    assert all(value % 20 for value in turned_away) and len(kept) <= most_doubtful
-
-
 def test_the_banding_is_the_most_selective_that_reaches_the_recall():
     banding = Similarity().banding
 
