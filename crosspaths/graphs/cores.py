@@ -1,4 +1,4 @@
-"""Core numbers: the largest k for which a node lies in a group whose members all have k links in it.
+"""Core numbers: the largest k for which a node lies in a group where all have k inner links.
 
 Every node starts with its degree as an upper bound, and bounds are lowered until each node has as
 many neighbours with a bound as high as its own (Montresor, De Pellegrini and Miorandi, "Distributed

@@ -94,7 +94,8 @@ class ExposureLedger:
             buckets=F.collect_set(F.when(F.col("past_changed"), self.events.bucket)),
         )
         continued, redone = unsettled.where("NOT past_changed"), unsettled.where("past_changed")
-        times = keep_listed(new_times, continued, TIMELINE, cases.hot).union(open_entries(continued))
+        times = keep_listed(new_times, continued, TIMELINE, cases.hot)
+        times = times.union(open_entries(continued))
         if reach["buckets"]:
             all_times = self.events.read(reach["buckets"]).select(times.columns)
             times = times.union(keep_listed(all_times, redone, TIMELINE, cases.hot))

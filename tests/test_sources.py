@@ -271,7 +271,7 @@ class TestStoredTable:
         assert bag(stored.lookup(rows((None, 0)))) == bag([(None, -3)])
         assert stored.increments(["bucket=0"]).count() == 4
 
-    def test_a_compaction_leaves_a_large_old_layer_and_keeps_hiding_its_rows(self, open_table, rows):
+    def test_compaction_leaves_a_large_old_layer_and_keeps_hiding_its_rows(self, open_table, rows):
         first = {f"name {n}": n for n in range(5_000)}
         stored = open_table()
         stored.replace("all", rows(*first.items()))

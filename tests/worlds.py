@@ -112,10 +112,11 @@ def _suburb_events() -> list[tuple]:
     rows = []
     for day, neighbour in product((0, 1, 7), range(16)):
         midnight = MONDAY_TS + day * 86_400
-        route = ["estate", "estate", "shop", f"s{neighbour}"][: 2 + (neighbour + day) % 3]
-        times = [midnight, midnight + 500 + 100 * neighbour, midnight + 30_000, midnight + 40_000]
-        if neighbour >= 2 * (day == 1):
-            rows += zip(route, map(str, times), "1211", [f"n{neighbour}"] * 4)
+        route = [("estate", 0), ("shop", 30_000), (f"s{neighbour}", 40_000)]
+        n_stays = 1 + (neighbour + day) % 3 if neighbour >= 2 * (day == 1) else 0
+        for place, second in route[:n_stays]:
+            times = {"1": midnight + second, "2": midnight + second + 500 + 100 * neighbour}
+            rows += [(place, str(ts), kind, f"n{neighbour}") for kind, ts in times.items()]
     return rows
 
 
