@@ -87,7 +87,7 @@ def packed_by_hand(demands, capacity):
         yield contents
 
 
-def test_chat_exchanges_are_placed_as_by_hand_with_all_limits_binding(
+def test_chat_exchanges_are_placed_as_by_hand_under_a_binding_loss_limit(
     spark, tokenizer, medium_sample
 ):
     asked = "lag(text) OVER (PARTITION BY conv_id ORDER BY turn) AS question"
@@ -103,7 +103,9 @@ def test_chat_exchanges_are_placed_as_by_hand_with_all_limits_binding(
     ]
     loads = np.array([np.sum(contents, axis=0) for contents in placed])
     assert placed == list(packed_by_hand(sorted(sum(placed, [])), astuple(limits)))
-    assert all(0.99 < fullest <= 1 for fullest in loads.max(axis=0) / astuple(limits))
+    assert (loads <= astuple(limits)).all() and loads[:, 2].max() == limits.loss_tokens
+    refusals = (load + item for at, load in enumerate(loads) for item in sum(placed[at + 1 :], []))
+    assert [False, False, True] in ((load > astuple(limits)).tolist() for load in refusals)
     assert loads[:, 2].sum() == sum(len(plain_ids(row["text"])) + 1 for row in answers.collect())
 
 
