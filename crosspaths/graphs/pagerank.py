@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosspaths.operators.joins import join_on
+from crosspaths.operators.joins import LANE, join_in_lanes, join_on, lookup
+from crosspaths.operators.skew import measured_parts
+from crosspaths.session import fits_broadcast
 from crosspaths.sources.scratch import materialize, materialize_with_totals, release
 
 _ITERATIONS_PER_WRITE = 5
 
+_Join = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score every node that an edge touches; the result is ``(node, score)`` and sums to 1.
 
     A node passes its score on in proportion to its edges' weights. A dead end spreads its score
-    evenly over all nodes.
+    evenly over all nodes. The edges of a hub are dealt over many tasks, and only its score is
+    copied to each.
     """
     edges = materialize(edges, "edges")
     ends = F.stack(F.lit(2), "source", "weight", "target", F.lit(0).cast("bigint"))
@@ -29,15 +36,16 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     )
     even_share = 1 / max(totals["n_nodes"], 1)
     transitions = materialize(
-        _transitions(edges, nodes, even_share, totals["n_dead_ends"] > 0), "transitions"
+        _transitions(edges, nodes, even_share, totals["n_dead_ends"]), "transitions"
     )
+    at_source = _source_join(transitions, nodes)
     release(edges, nodes)
 
     earlier = []
     scores = transitions.groupBy("target").agg(F.sum("restart")).toDF("source", "score")
     inflow = (1 - damping) * F.col("restart") + damping * F.col("share") * F.col("score")
     for iteration in range(1, iterations + 1):
-        passed_on = join_on(transitions, scores, ["source"])
+        passed_on = at_source(transitions, scores)
         scores = passed_on.groupBy("target").agg(F.sum(inflow)).toDF("source", "score")
         if iteration % _ITERATIONS_PER_WRITE == 0 and iteration < iterations:
             scores = materialize(scores, "scores")
@@ -46,29 +54,46 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     return scores.where(F.col("source").isNotNull()).toDF("node", "score")
 
 
+def _source_join(edges: DataFrame, nodes: DataFrame) -> _Join:
+    """The join of rows that are as skewed as ``edges`` with one row for each ``source``.
+
+    The hubs are measured once, however many joins follow.
+    """
+    key = ["source"]
+    if fits_broadcast(nodes):
+        return lambda rows, per_node: join_on(rows, per_node, key)
+    lanes = measured_parts(edges, key), F.hash("target")
+    return lambda rows, per_node: join_in_lanes(rows, per_node, key, "inner", *lanes).drop(LANE)
+
+
 def _transitions(
-    edges: DataFrame, nodes: DataFrame, even_share: float, has_dead_ends: bool
+    edges: DataFrame, nodes: DataFrame, even_share: float, n_dead_ends: int
 ) -> DataFrame:
     """Rows ``(source, target, share, restart)`` that make an iteration one join and one sum.
 
     Every node has one row for its ``restart`` probability. The null node stands for all dead ends
-    together: it receives a copy of whatever they receive and hands it out evenly, which saves
+    together: it receives the sum of whatever they receive and hands it out evenly, which saves
     adding up their scores in a separate job per iteration.
     """
-    along_edges = join_on(edges, nodes.toDF("source", "outflow"), ["source"]).select(
+    at_source = _source_join(edges, nodes)
+    if n_dead_ends:
+        edges = edges.unionByName(_weights_into_dead_ends(edges, nodes), allowMissingColumns=True)
+        to_itself = edges.sparkSession.range(1).select(F.lit(None), F.lit(n_dead_ends * even_share))
+        handed_out = nodes.select("node", F.lit(even_share).alias("share")).union(to_itself)
+        restarts = handed_out.select(F.lit(None), "node", "share", "share")
+    else:
+        restarts = nodes.select("node", "node", F.lit(0.0), F.lit(even_share))
+    along_edges = at_source(edges, nodes.toDF("source", "outflow")).select(
         "source",
         "target",
         (F.col("weight") / F.col("outflow")).alias("share"),
         F.lit(0.0).alias("restart"),
     )
-    if not has_dead_ends:
-        return along_edges.union(nodes.select("node", "node", F.lit(0.0), F.lit(even_share)))
-    handed_out = nodes.select(F.lit(None), "node", F.lit(even_share), F.lit(even_share))
-    receivers = F.when(F.col("outflow") == 0, F.array("target", F.lit(None))).otherwise(
-        F.array("target")
-    )
-    return (
-        join_on(along_edges.union(handed_out), nodes.toDF("target", "outflow"), ["target"])
-        .withColumn("target", F.explode(receivers))
-        .drop("outflow")
-    )
+    return along_edges.union(restarts)
+
+
+def _weights_into_dead_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(source, weight)`` for the nodes that have an edge to a dead end."""
+    dead_ends = nodes.where(F.col("outflow") == 0).select(F.col("node").alias("target"))
+    ending = lookup(edges, dead_ends, "target", "left_semi", deal_by=["source"])
+    return ending.groupBy("source").agg(F.sum("weight").alias("weight"))

@@ -86,6 +86,28 @@ def test_pagerank_equals_the_matrix_form_with_and_without_dead_ends(spark, edges
     assert scores == pytest.approx(matrix_pagerank(weights, iterations=7), rel=1e-12)
 
 
+def test_pagerank_in_lanes_keeps_hubs_apart_from_the_dead_ends_and_from_each_other(cluster_like):
+    hubs, stops = ["", "0", "0:0"], [str(number) for number in range(1, 200)]
+    weights = Counter({(hub, stop): len(hub + stop) for hub in hubs for stop in stops})
+    weights.update((stop, hub) for hub in hubs[:2] for stop in stops[::2])
+
+    scores = dict(pagerank(edge_table(cluster_like, weights), iterations=3).collect())
+
+    assert scores == pytest.approx(matrix_pagerank(weights, iterations=3), rel=1e-12)
+
+
+def test_no_task_of_pagerank_gets_all_edges_of_a_hub_or_all_dead_ends(spark, unaided, measured):
+    n_stops = 24_000
+    weights = Counter(("hub", f"s{number}") for number in range(n_stops))
+    weights.update((f"s{number}", "hub") for number in range(n_stops) if number % 4)
+
+    work = measured(lambda: dict(pagerank(edge_table(unaided, weights), iterations=2).collect()))
+
+    assert work.most_in_one_task < n_stops / 3
+    in_one_piece = dict(pagerank(edge_table(spark, weights), iterations=2).collect())
+    assert work.result == pytest.approx(in_one_piece, rel=1e-9)
+
+
 def test_station_ranks_equal_the_matrix_form(cluster_like, awkward_tables):
     scores = dict(station_flow_rank(cluster_like, awkward_tables).collect())
 
