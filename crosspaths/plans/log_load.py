@@ -11,8 +11,11 @@ from crosspaths.sources import schemas
 from crosspaths.sources.csv_files import LogFiles, read_presence_log
 from crosspaths.sources.digests import FILE_STATES, file_states
 from crosspaths.sources.filesystem import literal_path
+from crosspaths.sources.scratch import materialize_with_count, release
 from crosspaths.sources.stored_table import StoredTable
 
+FILES_PER_LOAD = 10_000
+
 
 class LoadedLog:
     """The typed ``events`` and the ``quarantine`` of raw rows, in one folder.
@@ -20,10 +23,18 @@ class LoadedLog:
     ``files`` remembers the length and time of every file taken in. Pointing the load at the same
     folder every day therefore reads only the files that are new or have changed. A load notes its
     files first, so one that was stopped is completed by the next.
+
+    A backlog is taken in ``files_per_load`` files at a time. That bounds the names that are
+    collected for the reader, and the work that a stop can undo.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, files_per_load: int = FILES_PER_LOAD
+    ) -> None:
+        if files_per_load < 1:
+            raise ValueError("a load must take at least one file")
         self.spark = spark
+        self._files_per_load = files_per_load
         origin = "file string, event_date date"
         self.events = StoredTable(
             spark, f"{path}/events", f"{schemas.EVENTS}, {origin}", partition_by="event_date"
@@ -45,13 +56,18 @@ class LoadedLog:
         """Take in the new files, and replace the rows of changed ones; repeated rows are kept."""
         self._finish_last_load(log.strict)
         found, known = file_states(self.spark, log.path), self.files.read()
-        due = flag_matching(
-            drop_matching(found, known, *found.columns), known, "file", name="loaded_before"
+        unseen = drop_matching(found, known, *found.columns)
+        due, n_due = materialize_with_count(
+            flag_matching(unseen, known, "file", name="loaded_before"), "due-files"
         )
-        if not due.isEmpty():
+        for _ in range(0, n_due, self._files_per_load):
+            waiting = drop_matching(due, self.files.read(), *found.columns)
+            # Changed files stay together, as every load with one has to search the stored rows.
+            taken = waiting.orderBy("loaded_before", "file").limit(self._files_per_load)
             label = f"load-{self.files.n_changes + 1}"
-            self.files.upsert(label, due.withColumn("multiline", F.lit(log.multiline)))
+            self.files.upsert(label, taken.withColumn("multiline", F.lit(log.multiline)))
             self._finish_last_load(log.strict)
+        release(due)
 
     def _finish_last_load(self, strict: bool) -> None:
         label = f"load-{self.files.n_changes}"

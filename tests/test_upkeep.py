@@ -79,6 +79,22 @@ def test_a_file_that_grew_or_was_corrected_is_loaded_in_its_new_form(spark, tmp_
     assert loaded.quarantine.read().isEmpty()
 
 
+def test_a_backlog_is_loaded_in_bounded_parts_and_a_stop_keeps_the_finished_ones(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    for person in "abcde":
+        (inbox / f"{person}.txt").write_text(f"A,1646611200,1,{person}\n")
+
+    with stop_before_commit(5):
+        LoadedLog(spark, store, files_per_load=2).load(LogFiles(str(inbox)))
+    loaded = LoadedLog(spark, store, files_per_load=2)
+    assert ids(loaded.events.read()) == "a b"
+    loaded.load(LogFiles(str(inbox)))
+
+    assert ids(loaded.events.read()) == "a b c d e"
+    assert [loaded.files.changes(f"load-{no}").count() for no in range(1, 5)] == [2, 2, 1, 0]
+
+
 def test_a_late_message_of_a_batch_that_came_before_is_applied_once(spark, tmp_path):
     log, seeds = visit("A", "s", 1, 9), seeds_of(spark, "s")
     messages = [(at, 1, MONDAY, *row) for at, row in enumerate(raw_rows(visit("A", "p", 2, 3)))]
