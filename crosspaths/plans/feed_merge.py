@@ -17,7 +17,9 @@ _LOG, _LOG_BATCH_NO = "log", 0
 class MergedEvents:
     """Distinct ``events`` with the batches that carried them, and the ``rejected`` raw rows.
 
-    A merge reads only the days that its batch touches and writes only the batch's events.
+    A merge writes only its batch's events and reads no stored one, however late they are. A known
+    event is updated by an increment, which reading and compaction fold into its row. Days that one
+    layer holds whole are read without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -26,7 +28,8 @@ class MergedEvents:
             spark,
             f"{path}/events",
             f"{schemas.EVENTS}, first_batch int, last_batch int, n_copies bigint, event_date date",
-            key=EVENT_COLUMNS,
+            key=[*EVENT_COLUMNS, "event_date"],
+            totals={"first_batch": F.min, "last_batch": F.max, "n_copies": F.sum},
             partition_by="event_date",
         )
         self.rejected = StoredTable(
@@ -39,7 +42,7 @@ class MergedEvents:
     def start(self, raw_log: DataFrame) -> None:
         """Fill the table from the exported log, as batch 0. Another log than before is refused."""
         rows = judged(raw_log, allow_implausible=True)
-        self.events.fill(_LOG, _combined(_sightings(rows, _LOG_BATCH_NO)))
+        self.events.fill(_LOG, _sightings(rows, _LOG_BATCH_NO))
         self.rejected.append(_LOG, _rejected(rows, _LOG_BATCH_NO))
 
     def merge_feed(self, feed: DataFrame) -> None:
@@ -51,9 +54,7 @@ class MergedEvents:
     def _merge(self, delivery: Delivery) -> None:
         rows = judged(delivery.messages, allow_implausible=True)
         self.rejected.append(delivery.label, _rejected(rows, delivery.batch_no))
-        incoming = _sightings(rows, delivery.batch_no)
-        merged = _combined(incoming.unionByName(self.events.lookup(incoming)))
-        self.events.upsert(delivery.label, merged)
+        self.events.append(delivery.label, _sightings(rows, delivery.batch_no))
 
 
 def _rejected(judged_rows: DataFrame, batch_no: int) -> DataFrame:
@@ -64,11 +65,3 @@ def _sightings(judged_rows: DataFrame, batch_no: int) -> DataFrame:
     return usable_rows(judged_rows).withColumns(
         {"first_batch": F.lit(batch_no), "last_batch": F.lit(batch_no), "n_copies": F.lit(1)}
     )
-
-
-def _combined(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*EVENT_COLUMNS, "event_date").agg(
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
-        F.sum("n_copies").alias("n_copies"),
-    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 
@@ -38,7 +38,8 @@ class StoredTable:
     The rows lie in buckets, so that a small change reads and writes little: one for each date or
     number in the column ``partition_by``, or by a hash of the columns ``bucket_by``. All rows of a
     key must share a bucket. A new table gets ``n_buckets`` hash buckets, or else
-    ``spark.crosspaths.storeBuckets``, by default one per core of the cluster.
+    ``spark.crosspaths.storeBuckets``, by default one per core of the cluster. A bucket that only
+    one change wrote to is read as it lies, without a join or an aggregation.
 
     In a bucket that more than ``compact_after`` changes wrote to, the newest layers are merged, in
     a quarter of the buckets at most with any one change. An older layer joins them only once they
@@ -152,13 +153,14 @@ class StoredTable:
         The rows are compared only if they do not come from the same unchanged files as before.
         """
         origin = f"{self.path}/_origins/{files_digest(rows)}"
+        as_stored = self._combined(rows).select(self._columns)
         if not self.has(label):
             if self.n_changes:
                 raise ValueError(f"{self.path} must be filled before it is changed")
             self.replace(label, rows)
         elif rows.inputFiles() and filesystem.exists(self.spark, origin):
             return
-        elif content_digest(rows.select(self._columns)) != content_digest(self.changes(label)):
+        elif content_digest(as_stored) != content_digest(self.changes(label)):
             raise ValueError(f"{self.path} was started from another log")
         filesystem.make_folder(self.spark, origin)
 
@@ -243,8 +245,13 @@ class StoredTable:
         return rows.groupBy(self.key).agg(*totals)
 
     def _resolve(self, layers: Sequence[Layer], scan: _Scan) -> DataFrame:
-        rows = self._newest(layers, scan).where(~F.col("_removed"))
-        return (self._combined(rows) if len(layers) > 1 else rows).select(self._columns)
+        """The current rows. Only the buckets that lie in several layers are reconciled."""
+        stacked, is_present = _stacked(layers) if self.key else [], ~F.col("_removed")
+        if not stacked:
+            return scan(layers).where(is_present).select(self._columns)
+        rows = self._combined(self._newest(stacked, scan).where(is_present)).select(self._columns)
+        settled = _without(layers, stacked)
+        return rows.union(self._resolve(settled, scan)) if settled else rows
 
     def _newest(self, layers: Sequence[Layer], scan: _Scan) -> DataFrame:
         """The rows, removals included, whose key no later upsert has."""
@@ -305,9 +312,19 @@ def _without(layers: Sequence[Layer], replaced: Sequence[Layer]) -> list[Layer]:
     return [layer for layer in rest if layer.buckets]
 
 
+def _stacked(layers: Sequence[Layer]) -> list[Layer]:
+    """The layers, reduced to the buckets that lie in more than one."""
+    depths = Counter(name for layer in layers for name in layer.buckets)
+    return _within(layers, [name for name, depth in depths.items() if depth > 1])
+
+
 def _layers(commit: Commit | None, buckets: Collection[str] | None = None) -> list[Layer]:
-    """The commit's layers, reduced to the given buckets, without those that are then empty."""
-    layers = commit.layers if commit else []
+    """The layers that hold the given buckets after a commit."""
+    return _within(commit.layers if commit else [], buckets)
+
+
+def _within(layers: Sequence[Layer], buckets: Collection[str] | None) -> list[Layer]:
+    """The layers, reduced to the given buckets, without those that are then empty."""
     if buckets is not None:
         wanted = set(buckets)
         layers = [replace(one, buckets=sorted(wanted.intersection(one.buckets))) for one in layers]

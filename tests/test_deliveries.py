@@ -8,14 +8,18 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from crosspaths.operators.events import EVENT_COLUMNS
 from crosspaths.plans.exposure_ledger import ExposureLedger
+from crosspaths.plans.feed_merge import MergedEvents
 from crosspaths.sources.schemas import FEED
+from crosspaths.sources.scratch import materialize
+from crosspaths.sources.stored_table import StoredTable
 from crosspaths.streaming.alerts import ContactAlerts
 from crosspaths.streaming.colocation import LiveColocation
 from crosspaths.streaming.job import read_inbox
 from crosspaths.streaming.stays import LiveStays
 from crosspaths.streaming.traffic import StationTraffic
-from tests.support import bag, events_of, raw_rows, seeds_of, stated, visit
+from tests.support import bag, events_of, raw_rows, seeds_of, stated, table, visit
 from tests.workload import every
 from tests.worlds import write_tables
 
@@ -56,6 +60,47 @@ def test_a_delivery_in_order_to_all_stations_costs_the_same_after_a_longer_histo
     assert long.scanned < 15 * 2 * N_PEOPLE
 
 
+def test_a_merge_reads_no_history_even_if_it_repeats_events_of_every_day(spark, measured, tmp_path):
+    history = commuter_feed(spark, 11_000, 20)
+    repeats = history.where(F.col("record_id") % 100 == 0)
+    delivery = materialize(commuter_feed(spark, 11_020, 1).union(repeats), "delivery")
+    merged = MergedEvents(spark, f"{tmp_path}/store")
+    merged.start(history.select(*EVENT_COLUMNS))
+
+    work = measured(lambda: merged.merge_feed(delivery))
+
+    assert len(merged.events.buckets_changed_by("delivery-1")) == 21
+    assert work.scanned <= 4 * delivery.count() < history.count() / 4
+    by_origin = merged.events.read().groupBy("first_batch", "last_batch", "n_copies").count()
+    assert bag(by_origin) == bag([(0, 0, 1, 118_800), (0, 1, 2, 1_200), (1, 1, 1, 6_000)])
+
+
+def test_a_merge_knows_its_log_by_the_copies_of_each_event_too(spark, tmp_path):
+    day = commuter_feed(spark, 11_000, 1).select(*EVENT_COLUMNS)
+    MergedEvents(spark, str(tmp_path)).start(day.union(day))
+
+    MergedEvents(spark, str(tmp_path)).start(day.union(day))
+    with pytest.raises(ValueError, match="another log"):
+        MergedEvents(spark, str(tmp_path)).start(day)
+
+
+@pytest.mark.parametrize("totals, changed_to", [(None, 5), ({"n": F.sum}, 6)])
+def test_a_reader_shuffles_only_the_buckets_that_changed(
+    unaided, measured, tmp_path, totals, changed_to
+):
+    schema, options = "id long, day long, n long", {"key": ["id", "day"], "partition_by": "day"}
+    stored = StoredTable(unaided, f"{tmp_path}/store", schema, totals=totals, **options)
+    stored.fill("first", unaided.range(10_000).selectExpr("id", "id % 20 AS day", "1 AS n"))
+    change = stored.append if totals else stored.upsert
+    change("second", table(unaided, [(3, 3, 5), (10_000, 20, 7)], schema))
+
+    work = measured(lambda: bag(stored.read()))
+
+    untouched = ((number, number % 20, 1) for number in range(10_000) if number != 3)
+    assert work.result == bag([*untouched, (3, 3, changed_to), (10_000, 20, 7)])
+    assert work.shuffled < 1.1 * 10_000 / 20
+
+
 def exposures(ledger: ExposureLedger):
     return bag(ledger.exposures.read().where(~F.col("person_id").startswith("s")).drop("change"))
 
