@@ -11,8 +11,10 @@ shares nothing are shuffled once, and those of the others twice.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -94,6 +96,21 @@ def read_conversations(
     )
 
 
+def attention_mask(turns: Sequence[Mapping]) -> np.ndarray:
+    """Expand one sequence's ``turns`` for a trainer: whether token ``i`` attends to token ``j``.
+
+    A learned token never opens a turn, so it is predicted from the place before it, as usual.
+    """
+    n_tokens = max((turn["end"] for turn in turns), default=0)
+    mask = np.zeros((n_tokens, n_tokens), bool)
+    for turn in turns:
+        own = slice(turn["start"], turn["end"])
+        mask[own, own] = np.tri(own.stop - own.start, dtype=bool)
+        for span in turn["ancestors"]:
+            mask[own, span["start"] : span["end"]] = True
+    return mask
+
+
 def _in_order(*ties: Column | str) -> Column:
     return F.struct(F.col("turn").isNull().alias("is_last"), "turn", *ties)
 

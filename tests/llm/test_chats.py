@@ -8,13 +8,14 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crosspaths.llm.chat_template import ChatTemplate
-from crosspaths.llm.chats import format_conversations, read_conversations
+from crosspaths.llm.chats import attention_mask, format_conversations, read_conversations
 from tests.llm.corpora import plain_ids, prose, with_clashing_columns
 from tests.support import table
 
@@ -52,6 +53,19 @@ def visible(turn):
     return [at for span in [*turn["ancestors"], turn] for at in range(span["start"], span["end"])]
 
 
+def toy_model_loss(ids, position_ids, loss_weights, mask):
+    """The weighted next-token loss of two attention layers with fixed random parameters."""
+    rng, ids = np.random.default_rng(0), np.asarray(ids) % 509
+    words, places = rng.normal(size=(2, 509, 8))
+    state = words[ids] + places[np.asarray(position_ids)]
+    for asking, offering, telling in rng.normal(scale=0.3, size=(2, 3, 8, 8)):
+        attention = np.exp((state @ asking) @ (state @ offering).T) * mask
+        state = state + attention / attention.sum(axis=1, keepdims=True) @ state @ telling
+    logits = state[:-1] @ words.T
+    surprise = np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(logits)), ids[1:]]
+    return surprise @ np.asarray(loss_weights[1:])
+
+
 FRAGMENTS = st.sampled_from([*CONTROLS, *(one[1:] for one in CONTROLS), *"<[\\|>a\n"])
 
 
@@ -125,6 +139,25 @@ def test_a_token_sees_what_it_would_in_its_own_conversation(request, tokenizer,
     assert n_prefixes < n_laid_out < turns.count() / 2 if limits else n_laid_out == n_prefixes
 
 
+def test_a_model_has_the_same_loss_on_trees_as_on_separate_conversations(spark, tokenizer):
+    chats = branching_chats(60, seed=3)
+    apart = [list(zip(*flat_tokens(turns))) for turns in chats.values()]
+    expected = sum(
+        toy_model_loss(ids, range(len(ids)), learned, np.tri(len(ids))) for ids, learned in apart
+    )
+
+    turns = table(spark, as_rows(chats), TURNS)
+    trees = format_conversations(turns, tokenizer, max_tokens=400).collect()
+
+    def loss(mask_of):
+        per_token = ("ids", "position_ids", "loss_weights")
+        return sum(toy_model_loss(*(row[key] for key in per_token), mask_of(row)) for row in trees)
+
+    assert loss(lambda row: attention_mask(row["turns"])) == pytest.approx(expected, rel=1e-9)
+    assert loss(lambda row: np.tri(len(row["ids"]))) != pytest.approx(expected, rel=1e-4)
+    assert sum(len(row["ids"]) for row in trees) < sum(len(ids) for ids, _ in apart) / 2
+
+
 def test_trees_grow_on_across_batches(spark, tokenizer):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
