@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crosspaths.operators.case_scan import CaseScan
 from crosspaths.operators.coverage import Coverage, is_exposed
 from crosspaths.operators.events import TIMELINE
+from crosspaths.operators.station_scan import StationScan
 from crosspaths.operators.stays import (
     PAIRED,
     STAY_COLUMNS,
@@ -27,12 +28,12 @@ from crosspaths.sources.scratch import materialize
 
 def colocated_events(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """Everyone's rows at the stations that a case touched: all that a trace needs of the log."""
-    return CaseScan.of(events, seeds).events_nearby(events)
+    return StationScan(events, seeds).events_nearby()
 
 
 def colocated_people(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """Everyone with any row at a station where a case has any row, at whatever time."""
-    return CaseScan.of(events, seeds).people_nearby(events)
+    return StationScan(events, seeds).people_nearby()
 
 
 def coverage_and_stays(
@@ -76,7 +77,7 @@ def exposed_or_open(coverage: Coverage, stays: DataFrame) -> DataFrame:
 
 def unpaired_visits_with_exposure(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """All odd timelines, marked ``exposed`` where the tolerant rules list them as contacts."""
-    return CaseScan.of(events, seeds).flag_nearby(unpaired_visits(events))
+    return StationScan(events, seeds).flag_nearby(unpaired_visits(events))
 
 
 def contact_rule_comparison(events: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from crosspaths.operators.coverage import Coverage
 from crosspaths.operators.events import (
     EVENT_COLUMNS,
+    case_list,
     exposed_station_events,
     exposed_stations,
-    people_at,
     with_case_flag,
     with_exposed_flag,
 )
-from crosspaths.operators.sieve import DOUBTFUL, flag_doubtful
+from crosspaths.operators.sieve import DOUBTFUL, fits_sieve, flag_doubtful
 from crosspaths.operators.skew import HotKeys, hot_keys_in, sampled_share
 from crosspaths.operators.stays import stays_at
 from crosspaths.operators.windows import MAIN_RULES, Rules
@@ -31,15 +31,16 @@ def marked_events(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """The events of the cases and a thin sample of all events, as ``MARKED_EVENTS``.
 
     The log is scanned once and never shuffled. A list that is too large to broadcast is joined only
-    to the sample and to the rows that pass its sieve.
+    to the sample and to the rows that pass its sieve. Only a list that would overfill the sieve
+    meets the whole log, in lanes.
     """
 
     def flagged_or_sampled(rows: DataFrame, flag: str) -> DataFrame:
         sampled = rows.withColumn("is_sampled", F.rand(seed=0) < sampled_share(events))
         return sampled.where(F.col(flag) | F.col("is_sampled"))
 
-    rows, listed = events.select(EVENT_COLUMNS), seeds.select("person_id")
-    if fits_broadcast(listed):
+    rows, listed = events.select(EVENT_COLUMNS), case_list(seeds)
+    if fits_broadcast(listed) or not fits_sieve(listed):
         return flagged_or_sampled(with_case_flag(rows, listed), "is_case")
     candidates = flagged_or_sampled(flag_doubtful(rows, listed, "person_id"), DOUBTFUL)
     checked = with_case_flag(materialize(candidates.drop(DOUBTFUL), "probable-cases"), listed)
@@ -77,10 +78,6 @@ class CaseScan:
         """Those of the events that happened at an exposed station."""
         return exposed_station_events(events, self.stations, self._hot_if_needed)
 
-    def people_nearby(self, events: DataFrame) -> DataFrame:
-        """The distinct people of those events."""
-        return people_at(events, self.stations, self._hot_if_needed)
-
     def flag_nearby(self, rows: DataFrame) -> DataFrame:
         """Add the never-null column ``exposed``: whether the row is at an exposed station."""
         return with_exposed_flag(rows, self.stations, self._hot_if_needed)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crosspaths.functions.evaluation import evaluated_once
 from crosspaths.functions.parsing import ENTRY, EXIT, is_known_kind, parse_kind, parse_time
 from crosspaths.operators.joins import keep_listed, lookup, probably_listed
+from crosspaths.operators.sieve import fits_sieve
 from crosspaths.operators.skew import HotKeys
 from crosspaths.session import fits_broadcast
 from crosspaths.sources.scratch import materialize
@@ -66,6 +67,16 @@ def distinct_seeds(seeds: DataFrame) -> DataFrame:
     return named(seeds).select("person_id").distinct()
 
 
+def case_list(seeds: DataFrame) -> DataFrame:
+    """The listed ids, ready for a sieve and a join in lanes.
+
+    A list that is too large to broadcast is written without repeats and blank lines, which would
+    otherwise meet in one task, and be copied into every lane of a busy phone.
+    """
+    listed = seeds.select("person_id")
+    return listed if fits_broadcast(listed) else materialize(distinct_seeds(listed), "cases")
+
+
 def changed_seeds(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ids that are on only one of two lists."""
     listings = distinct_seeds(before).union(distinct_seeds(after)).groupBy("person_id").count()
@@ -73,17 +84,18 @@ def changed_seeds(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def seed_events(events: DataFrame, seeds: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """The rows of the listed people, from one scan that shuffles hardly anybody else's."""
-    listed = seeds.select("person_id")
-    candidates = probably_listed(named(events), listed, "person_id")
-    if hot is None and not fits_broadcast(listed):
-        candidates = materialize(candidates, "probable-cases")
+    """The rows of the listed people. Hardly any others are shuffled while the list fits a sieve."""
+    candidates, listed = named(events), case_list(seeds)
+    if not fits_broadcast(listed) and fits_sieve(listed):
+        candidates = probably_listed(candidates, listed, "person_id")
+        if hot is None:
+            candidates = materialize(candidates, "probable-cases")
     return lookup(candidates, listed, "person_id", "left_semi", hot)
 
 
 def of_non_cases(rows: DataFrame, seeds: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows of known people who are not listed."""
-    return lookup(named(rows), seeds.select("person_id"), "person_id", "left_anti", hot)
+    return lookup(named(rows), distinct_seeds(seeds), "person_id", "left_anti", hot)
 
 
 def with_case_flag(rows: DataFrame, seeds: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -15,6 +15,14 @@ MAX_PAGES = 1 << 19
 
 _WORDS_PER_PAGE, _VALUES_PER_PAGE = 16, 32
 
+# A page with this many values lets about half of all other values pass.
+_MOST_VALUES_PER_PAGE = 512
+
+
+def fits_sieve(wanted: DataFrame) -> bool:
+    """Whether the largest sieve would still turn away most of the rows that are not ``wanted``."""
+    return wanted.count() <= MAX_PAGES * _MOST_VALUES_PER_PAGE
+
 
 def flag_doubtful(
     rows: DataFrame, wanted: DataFrame, key: str | Sequence[str], max_pages: int = MAX_PAGES

@@ -154,6 +154,13 @@ def hot_stations(station_sizes: DataFrame) -> HotKeys:
     return HotKeys(stations=splits.get("station_id"))
 
 
+def sampled_hot_stations(stations: DataFrame) -> HotKeys:
+    """``hot_stations`` from ``n_sampled``, each station's rows in a ``thin_sample`` of the log."""
+    threshold = _hot_sample_rows(stations)
+    splits, _ = _uncut_splits(stations, ["station_id"], F.sum("n_sampled"), threshold)
+    return HotKeys(stations=splits.get("station_id"))
+
+
 def measured_parts(rows: DataFrame, keys: Sequence[str]) -> Column:
     """``HotKeys.n_parts`` for any table and keys, from one pass over just those columns."""
     key = F.concat_ws(":", *keys)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from crosspaths.analysis.tracing import colocated_events
 from crosspaths.operators import joins, sieve
 from crosspaths.operators.case_scan import CaseScan
-from crosspaths.operators.events import TIMELINE, seed_events
+from crosspaths.operators.events import TIMELINE, of_non_cases, seed_events
 from crosspaths.operators.skew import hot_stations
 from crosspaths.queries import files, tracing
-from tests.support import bag, stated, table
+from tests.support import bag, physical_plan, recorded_plans, stated, table
 from tests.workload import every, written_log
 from tests.worlds import write_tables
 
@@ -43,6 +45,13 @@ def laned_joins():
         yield planned
 
 
+@pytest.fixture
+def overfull_sieve():
+    """Makes every infected list count as too long for a sieve."""
+    with patch.object(sieve, "_MOST_VALUES_PER_PAGE", 0):
+        yield
+
+
 def task_sizes(rows, wanted) -> list[int]:
     """How many of the ``wanted`` rows each task holds, for the tasks that hold any."""
     placed = rows.withColumn("task", F.spark_partition_id()).where(wanted)
@@ -121,6 +130,65 @@ def test_an_overfull_sieve_costs_work_but_changes_no_result(cluster_like, tmp_pa
             assert bag(getattr(tracing, name)(cluster_like, folder)) == stated(name, folder)
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_colocation_reads_neither_times_nor_kinds(request, session, awkward_tables):
+    with recorded_plans() as plans:
+        people = tracing.colocated_people(request.getfixturevalue(session), awkward_tables)
+
+    read = ",".join(re.findall("ReadSchema: struct<(.*)>", "".join(plans) + physical_plan(people)))
+    assert "station_id:string,person_id:string" in read
+    assert not re.search(r"\b(ts|kind):", read)
+    assert bag(people) == stated("colocated_people", awkward_tables)
+
+
+def test_without_a_sieve_colocation_scans_once_and_moves_only_visits(
+    unaided, overfull_sieve, measured, tmp_path
+):
+    folder = town(tmp_path / "town", "hub", hub_every=3, n_people=1_999)
+
+    work = measured(lambda: bag(tracing.colocated_people(unaided, folder)))
+
+    assert work.result == stated("colocated_people", folder)
+    assert work.scanned < 1.2 * N_ROWS
+    assert work.shuffled < N_ROWS / 5
+    assert work.written < N_ROWS / 20
+
+
+def test_without_a_sieve_the_cases_rows_are_found_without_copying_the_log(
+    unaided, overfull_sieve, measured
+):
+    events = written_log(unaided, N_ROWS // 2, "id % 997", "if(id % 3 = 0, 1, id)", "id", 5)
+
+    work = measured(lambda: CaseScan.of(events, every(unaided, 100, 60_000)).events.count())
+
+    assert work.result == N_ROWS / 150
+    assert work.written < N_ROWS / 10
+    assert work.most_in_one_task < N_ROWS / 8
+
+
+@pytest.mark.parametrize(
+    "name", ["colocated_people", "exposed_station_events", "seed_events", "contacts"]
+)
+def test_a_list_too_long_for_a_sieve_gives_the_same_results(
+    cluster_like, overfull_sieve, awkward_tables, name
+):
+    assert bag(getattr(tracing, name)(cluster_like, awkward_tables)) == stated(name, awkward_tables)
+
+
+@pytest.mark.parametrize(
+    ("select", "n_rows"), [(seed_events, 2_080), (of_non_cases, 3_920), (colocated_events, 2_080)]
+)
+def test_repeats_and_blank_lines_of_a_long_list_meet_in_no_task(unaided, measured, select, n_rows):
+    events = written_log(unaided, 3_000, "id", "if(id % 3 = 0, 0, id)", "id", 5)
+    line = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 61 * 50 END"
+    seeds = unaided.range(N_ROWS).selectExpr(f"string({line}) AS person_id")
+
+    work = measured(lambda: select(events, seeds).count())
+
+    assert work.result == n_rows
+    assert work.most_in_one_task < N_ROWS / 30
+
+
 @pytest.mark.parametrize(("max_pages", "most_doubtful"), [(1, 20_000), (sieve.MAX_PAGES, 1_100)])
 def test_the_sieve_never_turns_a_wanted_row_away_however_full(spark, max_pages, most_doubtful):
     rows, wanted = spark.range(20_000), spark.range(0, 20_000, 20)

@@ -19,6 +19,7 @@ class Workload:
     scanned: int
     shuffled: int
     most_in_one_task: int
+    written: int
 
 
 def measure(spark: SparkSession, folder: Path, work: Callable[[], object]) -> Workload:
@@ -42,7 +43,8 @@ def measure(spark: SparkSession, folder: Path, work: Callable[[], object]) -> Wo
     tasks = [task for line in lines if (task := json.loads(line).get("Task Metrics"))]
     fetched = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
     scanned = sum(task["Input Metrics"]["Records Read"] for task in tasks)
-    return Workload(result, scanned, sum(fetched), max(fetched))
+    written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    return Workload(result, scanned, sum(fetched), max(fetched), written)
 
 
 def written_log(spark, n_stays, station, person, enter, length) -> DataFrame:
