@@ -139,7 +139,6 @@ def _purge(spark: SparkSession, args: Namespace) -> int:
     """Delete stored stays that are neither recent nor evidence of an exposure."""
     tables = Tables(spark, args.tables)
     archive = StayArchive(spark, args.store, tables.events)
-    archive.start()
     left_over = archive.purge(tables.infected_list, args.cutoff)
     for folder in left_over:
         logger.warning("an earlier run left purged stays in %s; delete that folder", folder)

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from crosspaths.functions.times import DAY, utc_date
 from crosspaths.operators.case_scan import CaseScan
 from crosspaths.operators.coverage import is_exposed
-from crosspaths.operators.events import with_case_flag
+from crosspaths.operators.events import EVENT_COLUMNS, with_case_flag
 from crosspaths.operators.stays import visitor_stays
-from crosspaths.sources import schemas
+from crosspaths.sources import filesystem, schemas
+from crosspaths.sources.digests import content_digest, files_digest
 from crosspaths.sources.scratch import materialize, scratch_scope
 from crosspaths.sources.stored_table import StoredTable
 
-_LOG = "log"
-
 
 class StayArchive:
     """Everyone's ``stays`` in one log, divided by the ``exit_date`` on which they ended."""
@@ -28,10 +27,21 @@ class StayArchive:
         )
 
     def start(self) -> None:
-        """Write all stays of the log."""
-        if not self.stays.has(_LOG):
+        """Write all stays of the log, unless an earlier run did.
+
+        An archive of another log is refused, since a purge looks for evidence in the log and would
+        delete what this one does not show. Unchanged files are recognised without being read.
+        """
+        origin = f"{self.stays.path}/_origins/{files_digest(self.events)}"
+        if self.events.inputFiles() and filesystem.exists(self.spark, origin):
+            return
+        label = f"log-{content_digest(self.events.select(EVENT_COLUMNS))}"
+        if not self.stays.has(label):
+            if self.stays.n_changes:
+                raise ValueError(f"{self.stays.path} was started from another log")
             stays = visitor_stays(self.events)
-            self.stays.replace(_LOG, stays.withColumn("exit_date", utc_date(F.col("exit_ts"))))
+            self.stays.replace(label, stays.withColumn("exit_date", utc_date(F.col("exit_ts"))))
+        filesystem.make_folder(self.spark, origin)
 
     def purge(self, seeds: DataFrame, cutoff_ts: int) -> list[str]:
         """Delete stays that ended before the cutoff, except a case's and those meeting a window.
@@ -41,6 +51,7 @@ class StayArchive:
         Folders that earlier runs wrote are returned instead: no reader sees them any more, but they
         hold personal data until they are deleted.
         """
+        self.start()
         midnight = F.unix_date("exit_date").cast("bigint") * DAY
         early = self.stays.read().where(midnight.isNull() | (midnight < cutoff_ts))
         with scratch_scope(self.spark):

@@ -152,6 +152,5 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays left in storage once those that are neither recent nor evidence are deleted."""
     tables = Tables(spark, data_dir)
     archive = StayArchive(spark, scratch_path(spark, "stay-archive"), tables.events)
-    archive.start()
     archive.purge(tables.infected_list, RETENTION_CUTOFF_TS)
     return archive.stays.read().drop("exit_date")

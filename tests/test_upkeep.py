@@ -251,6 +251,19 @@ def test_a_purge_leaves_no_expired_stay_on_disk_and_can_be_repeated(tables, tmp_
     assert snapshot(tmp_path) == before
 
 
+def test_a_purge_refuses_a_log_that_no_longer_shows_the_evidence(spark, tmp_path):
+    of_case, of_contact = visit("A", "case", 1, 9), visit("A", "contact", 2, 3)
+    StayArchive(spark, str(tmp_path), events_of(spark, of_case + of_contact)).start()
+    shortened = StayArchive(spark, str(tmp_path), events_of(spark, of_contact))
+    reordered = StayArchive(spark, str(tmp_path), events_of(spark, of_contact + of_case))
+
+    with pytest.raises(ValueError, match="another log"):
+        shortened.purge(seeds_of(spark, "case"), 100)
+    reordered.purge(seeds_of(spark, "case"), 100)
+
+    assert ids(reordered.stays.read()) == "case contact"
+
+
 def test_a_purge_names_the_files_of_earlier_runs_instead_of_deleting_them(tables, tmp_path):
     StayArchive(tables.spark, f"{tmp_path}/first", tables.events).start()
     shutil.copytree(tmp_path / "first", tmp_path / "inherited")
