@@ -85,15 +85,16 @@ def read_conversations(
 
     Returns ``conv_id``, the ``formatted`` text, its ``turns`` with their original ``role`` and
     ``text``, and ``loss_text``: all text under the loss mask, unescaped and with nothing between.
-    This needs a byte-level tokenizer. Other columns are ignored, and no sequences give no rows.
+    This needs a byte-level tokenizer. A sequence whose ids, weights, turns or conversations are
+    null is skipped, and a repeated one is read each time. Other columns are ignored, and no
+    sequences give no rows.
     """
     prepare_workers(sequences.sparkSession)
     trace_back = partial(
         chat_trees.trace_back, tokenizer=tokenizer, template=template, max_bytes=BLOCK_BYTES
     )
-    return sequences.select("ids", "loss_weights", "turns", "conversations").mapInArrow(
-        trace_back, from_arrow_schema(chat_trees.CONVERSATIONS)
-    )
+    whole = sequences.select("ids", "loss_weights", "turns", "conversations").dropna()
+    return whole.mapInArrow(trace_back, from_arrow_schema(chat_trees.CONVERSATIONS))
 
 
 def attention_mask(turns: Sequence[Mapping]) -> np.ndarray:

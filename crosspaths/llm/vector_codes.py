@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosspaths.llm.batches import Batches, binary_rows, flat_values, map_column, prepare_workers
+from crosspaths.llm.batches import (
+    Batches,
+    binary_rows,
+    flat_values,
+    map_column,
+    offsets_of,
+    prepare_workers,
+)
 from crosspaths.llm.orchard import OrchardIndex
 from crosspaths.sources.scratch import materialize_with_totals, release
 
@@ -104,14 +111,21 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
 
 
 def decode_vectors(codes: DataFrame, codebooks: Codebooks) -> DataFrame:
-    """Replace ``code`` by the ``vector`` that it stands for. Rows with a null code are dropped."""
+    """Replace ``code`` by the ``vector`` that it stands for. Rows with a null code are dropped.
+
+    A code that is empty, has another length or names an entry that the codebooks lack gives null.
+    Repeated rows and other columns are passed on, except a column that is called ``vector``.
+    """
     entries = codebooks.entries
-    n_parts, _, width = entries.shape
+    n_parts, n_entries, width = entries.shape
 
     def decode(column: pa.Array) -> list[pa.Array]:
-        chosen = entries[np.arange(n_parts), flat_values(column)[0].reshape(len(column), n_parts)]
-        offsets = np.arange(len(column) + 1, dtype=np.int32) * n_parts * width
-        return [pa.ListArray.from_arrays(offsets, chosen.ravel())]
+        content, bounds = flat_values(column)
+        indexes = np.pad(content, (0, n_parts))[bounds[:-1, None] + np.arange(n_parts)]
+        fits = (np.diff(bounds) == n_parts) & (indexes < n_entries).all(axis=1)
+        chosen = entries[np.arange(n_parts), indexes[fits]]
+        offsets = offsets_of(fits * n_parts * width)
+        return [pa.ListArray.from_arrays(offsets, chosen.ravel(), mask=pa.array(~fits))]
 
     return map_column(codes.where(F.col("code").isNotNull()), "code", decode, "vector array<long>")
 

@@ -210,6 +210,18 @@ def test_odd_rows_are_read_back_as_they_went_in(spark, tokenizer):
         assert [formatted.count(one) for one in CONTROLS] == [len(turns)] * 3 + [0] * 5
 
 
+def test_a_sequence_with_a_null_column_holds_no_conversation(spark, tokenizer):
+    formatted = format_conversations(table(spark, [(1, 0, "assistant", "yes")], TURNS), tokenizer)
+    whole = spark.createDataFrame(formatted.toArrow())
+    sequences = whole.union(whole)
+    for name in ("ids", "loss_weights", "turns", "conversations"):
+        sequences = sequences.union(whole.withColumn(name, F.lit(None)))
+
+    found = read_conversations(sequences, tokenizer)
+
+    assert found.select("conv_id", "loss_text").collect() == [(1, "yes")] * 2
+
+
 def test_an_empty_table_gives_no_sequences(spark, tokenizer):
     sequences = format_conversations(table(spark, [], TURNS), tokenizer)
 

@@ -107,6 +107,18 @@ def test_stored_codebooks_decode_each_code_to_within_its_error(spark, tmp_path):
         assert ((originals[row["vec_id"]] - row["vector"]) ** 2).sum() == row["error"]
 
 
+def test_a_code_of_other_codebooks_stands_for_no_vector_and_shifts_no_neighbour(spark):
+    codebooks = Codebooks(np.array([[[1], [2]], [[30], [40]]]))
+    # The damaged codes are made up for the test.
+    meanings = {b"\0": None, b"\1\0": (2, 30), b"\0\0\1": None, b"\0\1": (1, 40)}
+
+    for cases in (meanings, {**meanings, b"": None, b"\0\2": None}):
+        rows = [*enumerate(cases), (-1, None)]
+        decoded = decode_vectors(table(spark, rows, "n long, code binary").coalesce(1), codebooks)
+
+        assert bag(decoded) == bag(enumerate(cases.values()))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(2, [4, 4]), (1, [-1, 0])], [(1, [])]])
 def test_fewer_vectors_than_entries_are_coded_without_loss(spark, rows):
     vectors, usable = table(spark, rows, VECTORS), sorted(row for row in rows if row[1] is not None)
