@@ -15,7 +15,6 @@ from crosspaths.operators.events import TIMELINE, named
 from crosspaths.operators.interval_index import IntervalIndex
 from crosspaths.operators.skew import find_hot_keys
 from crosspaths.operators.stays import PAIRED, repaired_stays, stay_length
-from crosspaths.sources.scratch import materialize
 
 
 def close_links(events: DataFrame, min_seconds: int = 15 * MINUTE) -> DataFrame:
@@ -26,15 +25,14 @@ def close_links(events: DataFrame, min_seconds: int = 15 * MINUTE) -> DataFrame:
     hub, drop out first, and the join meets little besides the pairs that it reports.
     """
     hot = find_hot_keys(events)
-    shortened = materialize(
+    shortened = (
         repaired_stays(events, hot)
         .where((F.col("status") == PAIRED) & (stay_length() >= min_seconds))
-        .select(*TIMELINE, "enter_ts", (F.col("exit_ts") - min_seconds).alias("exit_ts")),
-        "long-stays",
+        .select(*TIMELINE, "enter_ts", (F.col("exit_ts") - min_seconds).alias("exit_ts"))
     )
     index = IntervalIndex(shortened.toDF("station_id", "other_id", "from_ts", "to_ts"), hot)
     return (
-        index.overlapping(index.locate(shortened))
+        index.overlapping_each_other(other_id="person_id")
         .where(F.col("person_id") < F.col("other_id"))
         .select("person_id", "other_id")
         .distinct()

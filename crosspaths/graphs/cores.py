@@ -2,12 +2,13 @@
 
 Every node starts with its degree as an upper bound, and bounds are lowered until each node has as
 many neighbours with a bound as high as its own (Montresor, De Pellegrini and Miorandi, "Distributed
-k-Core Decomposition", 2013). A pass deals the nodes into blocks of bounded size, and a task peels
-its whole block against the bounds outside it, so a chain of consequences within a block costs no
-further pass.
+k-Core Decomposition", 2013). Each node keeps the number of those neighbours, its support, and a
+pass takes up only the nodes that are short of it. So a node's links move when its bound falls, and
+not once per pass. Those nodes are dealt into blocks of bounded size, and a task peels its whole
+block against the bounds outside it.
 
-If no bound falls below k in a pass, the k-core is final. Nodes outside the range of levels that
-still move therefore drop out, the rest make ever fewer blocks, and a single block ends the work.
+If no bound falls below k in a pass, the k-core is final. Once the levels that still move fit a
+single block, that block ends the work, however long the chains of consequences in it are.
 """
 
 from __future__ import annotations
@@ -19,15 +20,15 @@ from pyspark.sql import functions as F
 
 from crosspaths.graphs.within_task import peel
 from crosspaths.operators.joins import lookup
-from crosspaths.sources.scratch import (
-    materialize,
-    materialize_with_count,
-    materialize_with_totals,
-    release,
-)
+from crosspaths.session import fits_broadcast
+from crosspaths.sources.scratch import materialize, materialize_with_totals, release
 
 BLOCK_LINKS = 1_000_000
 
+_ARCS_PER_RUN = 256
+
+_FEW_ARCS = 250_000
+
 
 def core_numbers(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """``(node, degree, core)`` for the ends of distinct undirected ``links(source, target)``.
@@ -35,33 +36,85 @@ def core_numbers(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     A task gets about ``block_links`` ends of links, which changes no result. A node with very many
     neighbours is no exception, since those outside its block are counted before the shuffle.
     """
-    ends = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
-    arcs = materialize(links.select(ends), "arcs")
-    degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
-    bounds = materialize(degrees.withColumn("bound", F.col("degree")), "bounds")
-    is_moving = F.lit(True)
+    ends = links.select(F.explode(F.array("source", "target")).alias("name"))
+    degrees = ends.groupBy("name").agg(F.count("*").alias("degree"))
+    nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    arcs = materialize(_numbered_arcs(links, nodes), "arcs", compression="zstd")
+    cores = _settled_bounds(arcs, block_links)
+    release(arcs)
+    return nodes.join(cores, "node").select(F.col("name").alias("node"), "degree", "core")
+
+
+def _numbered_arcs(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Both directions of each link, and whether at first the ``neighbour`` supports the ``node``.
+
+    A node's arcs lie together in runs of bounded length, so that counts combine before a shuffle.
+    """
+    for end, other in (("source", "target"), ("target", "source")):
+        links = lookup(links, nodes.toDF(end, f"{end}_degree", f"{end}_no"), end, deal_by=[other])
+    source, target = F.col("source_degree"), F.col("target_degree")
+    there = "source_no", "target_no", source, target >= source
+    back = "target_no", "source_no", target, source >= target
+    arcs = F.stack(F.lit(2), *there, *back).alias("node", "neighbour", "degree", "supports")
+    run = F.pmod(F.hash("neighbour"), F.ceil(F.col("degree") / _ARCS_PER_RUN))
+    return links.select(arcs).repartition("node", run).drop("degree").sortWithinPartitions("node")
+
+
+def _settled_bounds(arcs: DataFrame, block_links: int) -> DataFrame:
+    """``(node, core)``, by lowering bounds until no node is short of support."""
+    degrees = arcs.groupBy("node").agg(
+        F.count("*").alias("degree"), F.count_if("supports").alias("support")
+    )
+    bounds = degrees.withColumn("bound", F.col("degree"))
+    is_hub = (F.col("degree") > _ARCS_PER_RUN).alias("is_hub")
+    is_short, may_move, earlier = F.col("support") < F.col("bound"), F.lit(True), ()
     while True:
-        earlier = arcs, bounds
-        moving = bounds.where(is_moving).select("node", "bound")
-        arcs, n_arcs = materialize_with_count(
-            lookup(arcs.drop("bound"), moving, "node", deal_by=["neighbour"]), "arcs"
-        )
-        n_blocks = max(math.ceil(n_arcs / block_links), 1)
-        lowered = _lowered(arcs, bounds.select("node", "bound", is_moving), n_blocks)
-        fell_from = F.when(F.col("core").isNotNull(), F.col("bound")).alias("fell_from")
-        bounds, levels = materialize_with_totals(
-            bounds.select("node", "degree", "bound")
-            .join(lowered, "node", "left")
-            .select("node", "degree", F.coalesce("core", "bound").alias("bound"), fell_from),
+        bounds, totals = materialize_with_totals(
+            bounds,
             "bounds",
-            lowest=F.min(F.when(F.col("fell_from").isNotNull(), F.col("bound") + 1)),
-            highest=F.max("fell_from"),
+            short_arcs=F.sum(F.when(is_short, F.col("degree"))),
+            unsettled_arcs=F.sum(F.when(may_move, F.col("degree"))),
+            highest=F.max(F.when(is_short, F.col("bound"))),
         )
         release(*earlier)
-        if n_blocks == 1 or levels["highest"] is None:
-            release(arcs)
-            return bounds.select("node", "degree", F.col("bound").alias("core"))
-        is_moving = F.col("bound").between(levels["lowest"], levels["highest"])
+        if not totals["short_arcs"]:
+            return bounds.select("node", F.col("bound").alias("core"))
+
+        is_last = totals["unsettled_arcs"] <= block_links
+        is_moving = may_move if is_last else is_short
+        n_blocks = 1 if is_last else math.ceil(totals["short_arcs"] / block_links)
+        moving = bounds.where(is_moving).select("node", "bound", is_hub)
+        # Written out, the few nodes of a late pass are broadcast and the arcs stay where they are.
+        written = [] if fits_broadcast(moving) else [moving := materialize(moving, "moving")]
+        own_arcs = materialize(
+            _with_end(arcs.drop("supports"), moving, "node"), "moving-arcs", compression="zstd"
+        )
+        lowered, levels = materialize_with_totals(
+            _lowered(own_arcs, bounds.select("node", "bound", is_moving), n_blocks),
+            "lowered",
+            lowest=F.min("core") + 1,
+        )
+        after = bounds.join(lowered, "node", "left").withColumn("core", F.coalesce("core", "bound"))
+        if is_last:
+            release(own_arcs, *written)
+            return after.select("node", "core")
+
+        changes = _support_changes(own_arcs, totals["short_arcs"], lowered, after)
+        earlier = bounds, own_arcs, lowered, changes, *written
+        support = F.when(is_short, 0).otherwise(F.col("support")) + F.zeroifnull("change")
+        bounds = after.join(changes, "node", "left").select(
+            "node", "degree", support.alias("support"), F.col("core").alias("bound")
+        )
+        may_move = F.col("bound").between(levels["lowest"], totals["highest"])
+
+
+def _with_end(arcs: DataFrame, nodes: DataFrame, end: str) -> DataFrame:
+    """Join ``nodes`` to one ``end`` of the arcs, without a shuffle if either table is small."""
+    if fits_broadcast(nodes):
+        return arcs.join(F.broadcast(nodes), end)
+    if fits_broadcast(arcs):
+        return arcs.join(nodes, end)
+    return lookup(arcs, nodes, end, deal_by=["node", "neighbour"])
 
 
 def _lowered(arcs: DataFrame, neighbours: DataFrame, n_blocks: int) -> DataFrame:
@@ -69,15 +122,42 @@ def _lowered(arcs: DataFrame, neighbours: DataFrame, n_blocks: int) -> DataFrame
     block, far_block = (F.pmod(F.xxhash64(end), F.lit(n_blocks)) for end in ("node", "neighbour"))
     is_near = F.col("is_moving") & (far_block == block)
     far_ends = neighbours.toDF("neighbour", "far_bound", "is_moving")
+    ends = _with_end(arcs, far_ends, "neighbour").select(
+        "node",
+        "bound",
+        F.when(is_near, F.col("neighbour")).alias("neighbour"),
+        F.when(~is_near, F.least("far_bound", "bound")).alias("far_bound"),
+        "is_hub",
+    )
+    of_hubs = ends.where("is_hub").groupBy(ends.columns).agg(F.count("*").alias("n_links"))
     return (
-        lookup(arcs, far_ends, "neighbour", deal_by=["node"])
-        .groupBy(
-            "node",
-            "bound",
-            F.when(is_near, F.col("neighbour")).alias("neighbour"),
-            F.when(~is_near, F.least("far_bound", "bound")).alias("far_bound"),
-        )
-        .agg(F.count("*").alias("n_links"))
+        of_hubs.union(ends.where("NOT is_hub").withColumn("n_links", F.lit(1)))
+        .drop("is_hub")
         .groupBy(block.alias("block"))
-        .applyInArrow(peel, f"node {dict(arcs.dtypes)['node']}, core long")
+        .applyInArrow(peel, "node long, core long")
     )
+
+
+def _support_changes(
+    arcs: DataFrame, n_arcs: int, lowered: DataFrame, nodes: DataFrame
+) -> DataFrame:
+    """Write ``(node, change)``: the whole support of a lowered node, and what any other has lost.
+
+    ``arcs`` are those of the ``lowered`` nodes. ``nodes`` has everyone's ``bound`` before the pass,
+    and that after it as ``core``.
+    """
+    bound, core, far_core = F.col("bound"), F.col("core"), F.col("far_core")
+    far_ends = nodes.select("node", "core", core == bound).toDF("neighbour", "far_core", "stayed")
+    fallen, written = _with_end(arcs, lowered, "node"), []
+    if n_arcs <= _FEW_ARCS and fits_broadcast(arcs):
+        # Spark cannot tell that a join with one row per node leaves the arcs as few as they were.
+        both = F.broadcast(fallen).join(far_ends, "neighbour")
+    else:
+        written.append(far_ends := materialize(far_ends, "far-ends"))
+        both = _with_end(fallen, far_ends, "neighbour")
+    is_lost = F.col("stayed") & (core < far_core) & (far_core <= bound)
+    changes = F.stack(F.lit(2), "node", F.lit(1), "neighbour", F.when(is_lost, -1))
+    counted = both.where(far_core >= core).select(changes.alias("node", "change")).dropna()
+    summed = materialize(counted.groupBy("node").agg(F.sum("change").alias("change")), "changes")
+    release(*written)
+    return summed

@@ -63,19 +63,29 @@ class IntervalIndex:
         through a cell is therefore compared with just the intervals that start in it. The stays in
         a hub's cell are divided further, and each part gets a copy of the cell's intervals.
         """
-        meet = intervals_overlap(*map(F.col, ("from_ts", "to_ts", "enter_ts", "exit_ts")))
-
-        def at_quiet_stations(stays: DataFrame) -> DataFrame:
-            return join_on(stays, self._quiet, ["station_id"], "inner", meet)
-
         if self._busy is None:
-            return at_quiet_stations(located_stays.drop("is_busy"))
+            return self._joined(located_stays.drop("is_busy"), None)
         quiet, busy = _quiet_and_busy(materialize(located_stays, "stays"))
+        return self._joined(quiet, self._over_cells(busy, "enter_ts", "exit_ts"))
+
+    def overlapping_each_other(self, **stay_names: str) -> DataFrame:
+        """``overlapping`` with the intervals themselves as the stays, without copying them.
+
+        ``stay_names`` gives each of their further columns the name that it has in the stays.
+        """
+        names = {"from_ts": "enter_ts", "to_ts": "exit_ts", **stay_names}
+        in_cells = None if self._busy is None else self._busy.withColumnsRenamed(names)
+        return self._joined(self._quiet.withColumnsRenamed(names), in_cells)
+
+    def _joined(self, quiet: DataFrame, in_cells: DataFrame | None) -> DataFrame:
+        """Join the intervals to the stays at ``quiet`` stations, and to any others by cell."""
+        meet = intervals_overlap(*map(F.col, ("from_ts", "to_ts", "enter_ts", "exit_ts")))
+        at_quiet_stations = join_on(quiet, self._quiet, ["station_id"], "inner", meet)
+        if in_cells is None:
+            return at_quiet_stations
         hubs = self._hot.stations
         part = hubs.slice_of(F.col("enter_ts"), F.spark_partition_id()) if hubs else F.lit(0)
-        probes = materialize(
-            self._over_cells(busy, "enter_ts", "exit_ts").withColumn("part", part), "probes"
-        )
+        probes = materialize(in_cells.withColumn("part", part), "probes")
         met_by = F.when(F.col("starts_here"), F.lit([True, False])).otherwise(F.lit([True]))
         targets = join_on(
             probes.select(*_CELL, "part").distinct(),
@@ -83,7 +93,7 @@ class IntervalIndex:
             _CELL,
         )
         at_busy_stations = join_on(probes, targets, [*_CELL, "part"], "inner", meet)
-        return at_quiet_stations(quiet).unionByName(at_busy_stations.drop(*_CELL[1:], "part"))
+        return at_quiet_stations.unionByName(at_busy_stations.drop(*_CELL[1:], "part"))
 
     def _over_cells(self, rows: DataFrame, start: str, end: str) -> DataFrame:
         """Repeat each row for every ``cell`` from its start to its end, flagging ``starts_here``.

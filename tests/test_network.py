@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -103,6 +103,20 @@ def test_a_long_chain_costs_no_more_passes_once_the_dense_part_has_settled(spark
     assert passes.call_count <= 4
 
 
+def test_links_that_have_settled_do_not_move_again_with_every_pass(spark, measured):
+    cliques = [link for at in range(0, 600, 40) for link in combinations(range(at, at + 40), 2)]
+    # A chain and a thick band unravel from their ends, below and above the level of the cliques.
+    chain = list(pairwise(range(-14, 0)))
+    layers = [range(at, at + 25) for at in range(1_000, 1_300, 25)]
+    band = [link for one, following in pairwise(layers) for link in product(one, following)]
+    links = cliques + chain + band
+
+    work = measured(lambda: bag(cores.core_numbers(table(spark, links, LINKS), block_links=1_000)))
+
+    assert work.result == bag(peeled_cores(links))
+    assert work.written < 3 * 2 * len(links)
+
+
 def test_a_node_with_half_of_all_links_is_not_brought_to_one_task(unaided, measured):
     star = unaided.range(1, 40_001).selectExpr("0L AS source", "id AS target")
 
