@@ -27,6 +27,8 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_FILE_BYTES_PER_TASK, _MOST_TASKS = 8 << 20, 20_000
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, leaving master and resources to ``spark-submit``."""
@@ -58,7 +60,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of a table's size, which follows from the files that it reads."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark, going by its own estimate and limit, would broadcast ``table`` in a join."""
-    n_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(n_bytes)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A width of shuffle that grows with the input, so that a task's share fits in memory."""
+    by_size = _estimated_bytes(rows) // _FILE_BYTES_PER_TASK
+    # For a join, or rows that come from no files, the estimate is far beyond any real size.
+    if by_size > _MOST_TASKS:
+        return shuffle_partitions(rows)
+    return max(by_size, rows.sparkSession.sparkContext.defaultParallelism)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosspaths.operators.joins import join_on, keep_listed
-from crosspaths.operators.skew import NO_HOT_KEYS
+from crosspaths.operators.sieve import MAX_PAGES, fits_sieve, sift
+from crosspaths.operators.skew import NO_HOT_KEYS, measured_parts
+from crosspaths.session import partitions_for
 from crosspaths.sources import filesystem
 from crosspaths.sources.commit_log import Commit, CommitLog, Layer
 from crosspaths.sources.digests import content_digest, files_digest
@@ -21,6 +23,9 @@ BUCKETS_SETTING = "spark.crosspaths.storeBuckets"
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# A sieve with so many keys on a page is small, and still turns away all but a few in a hundred.
+_KEYS_PER_SIEVE_PAGE = 128
+
 _Scan = Callable[[Sequence[Layer]], DataFrame]
 
 
@@ -33,7 +38,8 @@ class StoredTable:
     drop the older rows of those keys with one anti join.
 
     A table with ``totals`` is changed by appending increments, which needs no read at all. The rows
-    of one key are combined, each column by its aggregate, when they are read or compacted.
+    of one key are combined, each column by its aggregate, when they are read or compacted. Of a
+    large first layer, a reader shuffles little more than the rows that have increments.
 
     The rows lie in buckets, so that a small change reads and writes little: one for each date or
     number in the column ``partition_by``, or by a hash of the columns ``bucket_by``. All rows of a
@@ -113,7 +119,10 @@ class StoredTable:
         commit = self._log.latest
         if before is not None and (change := self._log.find(before)):
             commit = self._log.read(change.number - 1) if change.number else None
-        return self._resolve(_layers(commit, buckets), self._scan)
+        layers = _layers(commit, buckets)
+        if not self._has_few_increments(stacked := _stacked(layers)):
+            return self._resolve(layers, self._scan)
+        return self._folded(stacked).union(self._resolve(_without(layers, stacked), self._scan))
 
     def increments(self, buckets: Collection[str]) -> DataFrame:
         """The rows of a table with ``totals`` as they lie, for a reader that aggregates anyway."""
@@ -157,7 +166,10 @@ class StoredTable:
         if not self.has(label):
             if self.n_changes:
                 raise ValueError(f"{self.path} must be filled before it is changed")
-            self.replace(label, rows)
+            if self._totals:
+                self._commit(label, self._combined_in_ranges(rows), is_gathered=True)
+            else:
+                self.replace(label, rows)
         elif rows.inputFiles() and filesystem.exists(self.spark, origin):
             return
         elif content_digest(as_stored) != content_digest(self.changes(label)):
@@ -238,11 +250,41 @@ class StoredTable:
         # One layer cannot both add to the older rows of a key and replace those of another.
         return n_kept if all(layer.is_upsert == has_upserts for layer in stack[n_kept:]) else 0
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
+    def _combined(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         if not self._totals:
             return rows
         totals = (total(name).alias(name) for name, total in self._totals.items())
-        return rows.groupBy(self.key).agg(*totals)
+        return rows.groupBy(*(by or self.key)).agg(*totals)
+
+    def _combined_in_ranges(self, rows: DataFrame) -> DataFrame:
+        """``_combined`` for keys that seldom repeat, by one shuffle that also gathers the buckets.
+
+        Combining all rows before the shuffle would only spill them, so that is left to hot keys.
+        """
+        is_hot = measured_parts(rows, self.key) > 1
+        rows = rows.select(self._columns)
+        ranges = (
+            rows.where(~is_hot)
+            .unionByName(self._combined(rows.where(is_hot)))
+            .withColumn(self._bucket_column, self._bucket_value)
+        )
+        order = list(dict.fromkeys([self._bucket_column, *self.key]))
+        return self._combined(ranges.repartitionByRange(partitions_for(rows), *order), order)
+
+    def _has_few_increments(self, stacked: Sequence[Layer]) -> bool:
+        """Whether the first of these layers is worth keeping out of the shuffle by a sieve."""
+        if not (self._totals and stacked) or any(layer.is_upsert for layer in stacked):
+            return False
+        first, later = self._scan(stacked[:1]), self._scan(stacked[1:])
+        return first.count() > 2 * later.count() and fits_sieve(later)
+
+    def _folded(self, stacked: Sequence[Layer]) -> DataFrame:
+        """The current rows of a first layer and its increments; most of the first never move."""
+        first = self._scan(stacked[:1]).select(self._columns)
+        later = self._scan(stacked[1:]).select(self._columns)
+        n_pages = min(later.count() // _KEYS_PER_SIEVE_PAGE + 1, MAX_PAGES)
+        doubtful, untouched = sift(first, later, self.key, n_pages)
+        return untouched.unionByName(self._combined(doubtful.union(later)))
 
     def _resolve(self, layers: Sequence[Layer], scan: _Scan) -> DataFrame:
         """The current rows. Only the buckets that lie in several layers are reconciled."""
@@ -278,6 +320,7 @@ class StoredTable:
         rows: DataFrame,
         *,
         is_upsert: bool = False,
+        is_gathered: bool = False,
         remove: Column | None = None,
         replaced: Sequence[Layer] = (),
     ) -> None:
@@ -291,7 +334,7 @@ class StoredTable:
             self._bucket_column: self._bucket_value,
         }
         stamped = rows.withColumns(stamps).select(self._file_schema.names).to(self._file_schema)
-        by_bucket = stamped.hint("rebalance", *self._gather_by)
+        by_bucket = stamped if is_gathered else stamped.hint("rebalance", *self._gather_by)
         by_bucket.write.partitionBy(self._bucket_column).parquet(path)
 
         buckets = filesystem.child_names(self.spark, path, f"{self._bucket_column}=")

@@ -75,6 +75,33 @@ def test_a_merge_reads_no_history_even_if_it_repeats_events_of_every_day(spark,
     assert bag(by_origin) == bag([(0, 0, 1, 118_800), (0, 1, 2, 1_200), (1, 1, 1, 6_000)])
 
 
+def test_merging_and_reading_shuffle_the_history_once_in_all(spark, measured, tmp_path):
+    history = commuter_feed(spark, 11_000, 10)
+    repeats = materialize(history.where(F.col("record_id") % 100 == 0), "delivery")
+    merged = MergedEvents(spark, f"{tmp_path}/store")
+
+    starting = measured(lambda: merged.start(history.select(*EVENT_COLUMNS)))
+    merged.merge_feed(repeats)
+    reading = measured(lambda: bag(merged.events.read().select("last_batch", "n_copies")))
+
+    assert reading.result == {(0, 1): 59_400, (1, 2): 600}
+    assert starting.shuffled < 1.1 * 60_000
+    assert reading.shuffled < 0.1 * 60_000
+
+
+def test_an_endlessly_repeated_event_of_the_log_is_counted_before_the_shuffle(
+    unaided, measured, tmp_path
+):
+    days = commuter_feed(unaided, 11_000, 5).select(*EVENT_COLUMNS)
+    copies = unaided.range(30_000).select(*map(F.lit, days.first()))
+    merged = MergedEvents(unaided, f"{tmp_path}/store")
+
+    work = measured(lambda: merged.start(days.union(copies)))
+
+    assert bag(merged.events.read().select("n_copies")) == {(1,): 29_999, (30_001,): 1}
+    assert work.most_in_one_task < 30_000 / 4
+
+
 def test_a_merge_knows_its_log_by_the_copies_of_each_event_too(spark, tmp_path):
     day = commuter_feed(spark, 11_000, 1).select(*EVENT_COLUMNS)
     MergedEvents(spark, str(tmp_path)).start(day.union(day))
