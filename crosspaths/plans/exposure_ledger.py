@@ -7,21 +7,30 @@ from pyspark.sql import functions as F
 
 from crosspaths.functions.parsing import ENTRY
 from crosspaths.operators.case_scan import MARKED_EVENTS, CaseScan, marked_events
-from crosspaths.operators.events import EVENT_COLUMNS, TIMELINE, changed_seeds, crossings, timed
+from crosspaths.operators.events import (
+    EVENT_COLUMNS,
+    TIMELINE,
+    changed_seeds,
+    crossings,
+    seed_events,
+    timed,
+)
 from crosspaths.operators.joins import keep_listed, keep_matching, lookup
-from crosspaths.operators.skew import HotKeys
+from crosspaths.operators.runs import RUNS, as_runs, events_in
+from crosspaths.operators.skew import HotKeys, sampled_share
 from crosspaths.operators.stays import counted_stays
 from crosspaths.operators.windows import case_instants
 from crosspaths.plans.timeline_heads import (
     as_heads,
     continued_timelines,
     has_late_event,
+    heads_of_runs,
     open_entries,
     stored_heads,
 )
 from crosspaths.sources import schemas
 from crosspaths.sources.scratch import materialize, materialize_with_totals, scratch_scope
-from crosspaths.sources.stored_table import StoredTable
+from crosspaths.sources.stored_table import Packing, StoredTable
 
 RAISED, REVISED, WITHDRAWN = "raised", "revised", "withdrawn"
 HISTORY = "history"
@@ -37,14 +46,22 @@ class ExposureLedger:
 
     All tables lie in the same buckets of stations. In those that it touches, a delivery reads the
     timelines' heads, the exposures, and the cases' events with a sample for the hot keys. Everyone
-    else's stored events are read only where it changes the past of a timeline.
+    else's stored events are read only where it changes the past of a timeline. The ``history`` lies
+    in runs, so only the wanted timelines are taken apart; ``events`` holds what came after it.
     """
 
     def __init__(self, spark: SparkSession, path: str, seeds: DataFrame) -> None:
         self.spark = spark
         self.seeds = seeds
         self.cases = StoredTable(spark, f"{path}/cases", schemas.ID_LIST)
-        self.events = StoredTable(spark, f"{path}/events", schemas.EVENTS, bucket_by=["station_id"])
+        self.history = StoredTable(spark, f"{path}/history", RUNS, bucket_by=["station_id"])
+        self.events = StoredTable(
+            spark,
+            f"{path}/events",
+            schemas.EVENTS,
+            bucket_by=["station_id"],
+            n_buckets=self.history.n_buckets,
+        )
         self.heads = stored_heads(spark, f"{path}/heads", self.events.n_buckets)
         by_station = {"bucket_by": ["station_id"], "n_buckets": self.events.n_buckets}
         self.marked = StoredTable(spark, f"{path}/marked_events", MARKED_EVENTS, **by_station)
@@ -61,15 +78,16 @@ class ExposureLedger:
     def start(self, history: DataFrame) -> None:
         """Store the history, and raise the exposures that it alone shows."""
         self.cases.replace(HISTORY, self.seeds)
-        self.events.fill(HISTORY, timed(history).select(EVENT_COLUMNS))
+        runs = self._stored_history(timed(history).select(EVENT_COLUMNS))
         if self.heads.has(HISTORY):
             return
         with scratch_scope(self.spark):
-            self.marked.replace(HISTORY, marked_events(self.events.read(), self.seeds))
+            self.marked.replace(HISTORY, _marked_in_runs(runs, self.seeds))
             cases = CaseScan(self.marked.read())
-            exposed = cases.coverage().first_exposure(cases.stays_nearby(self.events.read()))
+            stays = counted_stays(events_in(cases.events_nearby(runs)), cases.hot)
+            exposed = cases.coverage().first_exposure(stays)
             self.exposures.upsert(HISTORY, _changes(self.exposures.read(), exposed))
-        self.heads.append(HISTORY, as_heads(self.events.read()))
+        self.heads.append(HISTORY, heads_of_runs(runs))
 
     def append(self, label: str, new_events: DataFrame) -> None:
         """Add typed events to a started ledger and record what they change."""
@@ -85,6 +103,15 @@ class ExposureLedger:
         # The heads move last, so that a delivery which is replayed finds them as it did before.
         self.heads.append(label, as_heads(fresh))
 
+    def _stored_history(self, events: DataFrame) -> DataFrame:
+        """The runs of the history, once it is stored or found to be the one that is stored."""
+        if self.events.has(HISTORY):
+            # A store that was started without runs keeps its history among the single events.
+            self.events.fill(HISTORY, events)
+            return as_runs(self.events.read())
+        self.history.fill(HISTORY, events, Packing(TIMELINE, as_runs, events_in))
+        return self.history.read()
+
     def _changes_by(self, label: str, new_times: DataFrame) -> DataFrame:
         """Pair the unsettled timelines, from their heads or from their start, and compare."""
         cases = CaseScan(self.marked.read(self.events.buckets_changed_by(label)))
@@ -97,8 +124,10 @@ class ExposureLedger:
         times = keep_listed(new_times, continued, TIMELINE, cases.hot)
         times = times.union(open_entries(continued))
         if reach["buckets"]:
-            all_times = self.events.read(reach["buckets"]).select(times.columns)
-            times = times.union(keep_listed(all_times, redone, TIMELINE, cases.hot))
+            later = self.events.read(reach["buckets"]).select(*TIMELINE, F.array("ts"))
+            runs = self.history.read(reach["buckets"]).select(*TIMELINE, "times").union(later)
+            wanted = keep_listed(runs, redone, TIMELINE, cases.hot)
+            times = times.union(wanted.select(*TIMELINE, F.explode("times")))
         return _changes(unsettled, cases.coverage().first_exposure(counted_stays(times, cases.hot)))
 
     def _unsettled_timelines(self, label: str, new_times: DataFrame, hot: HotKeys) -> DataFrame:
@@ -126,6 +155,14 @@ class ExposureLedger:
         return timelines.withColumn("past_changed", past_changed).where(may_begin | may_move)
 
 
+def _marked_in_runs(runs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``marked_events`` for runs. An event that is both a case's and sampled gets two rows."""
+    of_cases = events_in(seed_events(runs, seeds)).withColumn("is_case", F.lit(True))
+    sample = events_in(runs).sample(fraction=sampled_share(runs), seed=0)
+    marked = of_cases.union(sample.withColumn("is_case", F.lit(False)))
+    return marked.withColumn("is_sampled", ~F.col("is_case"))
+
+
 def _window_changes(earlier: DataFrame, arrived: DataFrame, hot: HotKeys) -> DataFrame:
     """The stations where cases have crossed, with the time ``changed_from`` or null for no change.
 

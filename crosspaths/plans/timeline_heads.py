@@ -33,6 +33,12 @@ def as_heads(events: DataFrame) -> DataFrame:
     return events.select(*TIMELINE, F.lit(1).alias("n_times"), F.col("ts").alias("last_ts"))
 
 
+def heads_of_runs(runs: DataFrame) -> DataFrame:
+    """What runs of timed events add to the heads."""
+    n_times, last_ts = F.size("times").alias("n_times"), F.array_max("times").alias("last_ts")
+    return runs.select(*TIMELINE, n_times, last_ts)
+
+
 def continued_timelines(heads: DataFrame, new_times: DataFrame) -> DataFrame:
     """One row per timeline of either table: its head so far, and ``new_from``, its first new time.
 

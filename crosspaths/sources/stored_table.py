@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,20 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # A sieve with so many keys on a page is small, and still turns away all but a few in a hundred.
 _KEYS_PER_SIEVE_PAGE = 128
 
+_LANES_PER_TASK = 8
+
 _Scan = Callable[[Sequence[Layer]], DataFrame]
 
 
+@dataclass(frozen=True)
+class Packing:
+    """How each task stores rows that agree in the columns ``by`` as fewer, and the way back."""
+
+    by: Sequence[str]
+    pack: Callable[[DataFrame], DataFrame]
+    unpack: Callable[[DataFrame], DataFrame]
+
+
 class StoredTable:
     """A table made of one Parquet folder per change, for a single writer at a time.
 
@@ -156,24 +167,28 @@ class StoredTable:
             chosen = change.layers[-1:] if (change := self._log.find(label)) else []
         return self._scan(chosen).select(self._columns)
 
-    def fill(self, label: str, rows: DataFrame) -> None:
+    def fill(self, label: str, rows: DataFrame, packing: Packing | None = None) -> None:
         """Write the table's first content, or make sure that an earlier run wrote the same.
 
         The rows are compared only if they do not come from the same unchanged files as before.
         """
         origin = f"{self.path}/_origins/{files_digest(rows)}"
-        as_stored = self._combined(rows).select(self._columns)
+        given = rows if packing else self._combined(rows).select(self._columns)
         if not self.has(label):
             if self.n_changes:
                 raise ValueError(f"{self.path} must be filled before it is changed")
-            if self._totals:
+            if packing:
+                self._commit(label, packing.pack(self._in_lanes(rows, packing)), is_gathered=True)
+            elif self._totals:
                 self._commit(label, self._combined_in_ranges(rows), is_gathered=True)
             else:
                 self.replace(label, rows)
         elif rows.inputFiles() and filesystem.exists(self.spark, origin):
             return
-        elif content_digest(as_stored) != content_digest(self.changes(label)):
-            raise ValueError(f"{self.path} was started from another log")
+        else:
+            stored = packing.unpack(self.changes(label)) if packing else self.changes(label)
+            if content_digest(given) != content_digest(stored):
+                raise ValueError(f"{self.path} was started from another log")
         filesystem.make_folder(self.spark, origin)
 
     def append(self, label: str, rows: DataFrame) -> None:
@@ -271,6 +286,13 @@ class StoredTable:
         order = list(dict.fromkeys([self._bucket_column, *self.key]))
         return self._combined(ranges.repartitionByRange(partitions_for(rows), *order), order)
 
+    def _in_lanes(self, rows: DataFrame, packing: Packing) -> DataFrame:
+        """Give each task a few parts of buckets, with the rows that can be packed side by side."""
+        n_tasks = partitions_for(rows)
+        n_lanes = _LANES_PER_TASK * n_tasks // self.n_buckets + 1
+        lane = F.hash(self._bucket_value, F.pmod(F.hash(*packing.by), F.lit(n_lanes)))
+        return rows.withColumn("_lane", lane).hint("rebalance", n_tasks, "_lane").drop("_lane")
+
     def _has_few_increments(self, stacked: Sequence[Layer]) -> bool:
         """Whether the first of these layers is worth keeping out of the shuffle by a sieve."""
         if not (self._totals and stacked) or any(layer.is_upsert for layer in stacked):

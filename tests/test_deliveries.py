@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosspaths.operators.events import EVENT_COLUMNS
-from crosspaths.plans.exposure_ledger import ExposureLedger
+from crosspaths.operators.runs import LONGEST_RUN, as_runs, events_in
+from crosspaths.plans.exposure_ledger import HISTORY, ExposureLedger
 from crosspaths.plans.feed_merge import MergedEvents
 from crosspaths.sources.schemas import FEED
 from crosspaths.sources.scratch import materialize
@@ -20,7 +21,7 @@ from crosspaths.streaming.job import read_inbox
 from crosspaths.streaming.stays import LiveStays
 from crosspaths.streaming.traffic import StationTraffic
 from tests.support import bag, events_of, raw_rows, seeds_of, stated, table, visit
-from tests.workload import every
+from tests.workload import every, written_log
 from tests.worlds import write_tables
 
 N_PEOPLE, N_STATIONS = 3_000, 20
@@ -143,6 +144,49 @@ def test_an_entry_in_order_reaches_back_to_an_exit_that_had_no_partner(spark, tm
     assert exposures(ledger) == bag([("A", "p", 20), ("A", "open", 35)])
 
 
+def test_a_late_event_is_traced_without_a_row_for_every_event_of_the_history(
+    spark, measured, tmp_path
+):
+    history = written_log(spark, 40_000, "id % 10", "id % 100", "100 * id", 10)
+    case = events_of(spark, visit("0", "s", 50, 60))
+    ledger = ExposureLedger(spark, f"{tmp_path}/store", seeds_of(spark, "s"))
+
+    starting = measured(lambda: ledger.start(history.union(case)))
+    late = measured(lambda: ledger.append("late", events_of(spark, "0,5,1,0")))
+
+    assert exposures(ledger) == bag([("0", "0", 50)])
+    assert starting.scanned < 1.1 * 80_000
+    assert late.scanned < 0.1 * 80_000
+
+
+def test_runs_are_bounded_and_keep_repeats_and_nulls(spark):
+    events = events_of(spark, "A,1,1,p " * 1_200 + "A,2,,p ,3,2,p A,4,2, ,5,1, B,6,1,p").coalesce(1)
+
+    runs = as_runs(events)
+
+    assert bag(events_in(runs)) == bag(events)
+    assert runs.count() == 7
+    assert runs.agg(F.max(F.size("times"))).first()[0] == LONGEST_RUN
+
+
+@pytest.mark.parametrize("as_single_events", [False, True])
+def test_a_ledger_knows_its_history_in_any_order_and_counts_it_once(
+    spark, tmp_path, as_single_events
+):
+    history, seeds = events_of(spark, visit("A", "s", 1, 9) + "A,20,2,p"), seeds_of(spark, "s")
+    if as_single_events:
+        ExposureLedger(spark, str(tmp_path), seeds).events.fill(HISTORY, history)
+    ExposureLedger(spark, str(tmp_path), seeds).start(history)
+
+    ledger = ExposureLedger(spark, str(tmp_path), seeds)
+    ledger.start(history.orderBy(F.desc("ts")))
+    ledger.append("late", events_of(spark, "A,5,1,p"))
+
+    assert exposures(ledger) == bag([("A", "p", 5)])
+    with pytest.raises(ValueError, match="another log"):
+        ledger.start(history.union(history))
+
+
 @pytest.mark.parametrize("session", ["spark", "cluster_like"])
 def test_the_ledger_equals_a_full_trace_after_each_of_many_small_histories(
     request, tmp_path, session
